@@ -1,0 +1,69 @@
+"""Answering page requests from landed responses, so that a pull can be run again without the service."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import pyarrow.dataset as ds
+from pyarrow import fs
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from hourloom.sources.paging import Request, Response, RetryPolicy
+from hourloom.storage import scratch_folder
+
+NO_WAITING = RetryPolicy(first_wait=0, throttle_wait=0)
+
+# A request reads one row group, so they are kept about as small as a large page.
+_ROW_GROUP_BYTES = 256 << 10
+
+
+class RecordedService:
+    """A fetch function that looks each attempt up in sorted Parquet files on shared storage."""
+
+    def __init__(self, folder: str, parameter: str):
+        self._folder = folder
+        self._parameter = parameter
+        self._files: list[str] = []
+        self._recording: ds.Dataset | None = None
+
+    def __call__(self, request: Request) -> Response | None:
+        value = request.parameters[self._parameter]
+        key = request.chain["recording"] + ("" if value is None else f"={value}")
+        recording = self._open(request.chain["files"])
+        wanted = (ds.field("request") == key) & (ds.field("attempt") == request.attempt)
+        columns = [name for name in Response._fields if name in recording.schema.names]
+        found = recording.to_table(columns, wanted, use_threads=False).to_pylist()
+        return Response(**found[0]) if found else None
+
+    def _open(self, files: list[str]) -> ds.Dataset:
+        if files != self._files:
+            file_system, path = fs.FileSystem.from_uri(self._folder)
+            self._recording = ds.dataset([f"{path}/{name}" for name in files], filesystem=file_system)
+            self._files = files
+        return self._recording
+
+
+def record_service(
+    responses: DataFrame, chain_key: Sequence[str], request_column: str, parameter: str
+) -> tuple[DataFrame, RecordedService]:
+    """The chains that the responses belong to, and a fetch function that plays them back.
+
+    A request is known by its chain and the value of `parameter`, which `request_column` recorded.
+    Its responses are given in their order of arrival. They are sorted into ranges once, and each
+    chain is told its files, so that no task holds or scans a whole chain.
+    """
+    spark = responses.sparkSession
+    chain = F.to_json(F.struct(*chain_key))
+    keyed = responses.withColumn("request", F.concat_ws("=", chain, request_column))
+    place = F.row_number().over(Window.partitionBy("request").orderBy("seq"))
+    attempts = keyed.withColumn("place", place).where(F.col("place") <= NO_WAITING.attempts)
+    attempts = attempts.withColumn("attempt", F.col("place") - 1)
+
+    folder = f"{scratch_folder(spark, 'recording')}/responses"
+    attempts.sort("request").write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+
+    stored = spark.read.schema(attempts.schema).parquet(folder)
+    files = stored.groupBy(*chain_key).agg(F.sort_array(F.collect_set("_metadata.file_name")).alias("files"))
+    chains = responses.groupBy(*chain_key).agg(F.min("pulled_at").alias("pulled_at"))
+    return chains.join(files, list(chain_key)).withColumn("recording", chain), RecordedService(folder, parameter)
