@@ -1,0 +1,147 @@
+"""Tables kept current from streams of landed responses.
+
+Whether a response counts can change after it was merged: an earlier copy of its page may arrive, or a
+short page before it. So the records of all good responses go to an append-only log, and a ledger with
+one small row per response says which count. Only the keys of an overturned response are worked out
+again from the log.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
+
+from hourloom.entries.facts import ENTRY_KEY, flatten, latest_sightings
+from hourloom.functions.columns import column
+from hourloom.operators.dedupe import UPDATE_TIME_COLUMNS, keep_first
+from hourloom.operators.joins import lookup_join, stack
+from hourloom.operators.merge import replace_groups
+from hourloom.operators.schema import conform, evolve_type, widen_type
+from hourloom.sources import pages
+from hourloom.sources.inference import any_value_as_text, as_stored, infer_schemas, with_documented_types
+from hourloom.storage import materialize
+from hourloom.streaming.batches import BatchTables, for_each_batch
+from hourloom.streaming.entries import ORIGIN, outranking, replace_entries
+from hourloom.warehouse import Warehouse
+
+
+def quarantine_log(table: str) -> str:
+    """The log that holds the responses which were not good."""
+    return f"{table}__quarantine"
+
+
+@contextmanager
+def _good_responses(batch: DataFrame, tables: BatchTables, table: str) -> Iterator[DataFrame]:
+    parsed = pages.parse_responses(batch).persist()
+    try:
+        tables.append(quarantine_log(table), parsed.where(~F.col("good")).select(*batch.columns))
+        yield parsed.where("good")
+    finally:
+        parsed.unpersist()
+
+
+def _update_ledger(
+    tables: BatchTables, table: str, arrivals: DataFrame, choose: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Every good `response` so far: whether it `counts`, and whether it `counted` before (null if new)."""
+    name = f"{table}__pages"
+    known = arrivals.withColumn("counted", F.lit(None).cast("boolean"))
+    if (previous := tables.previous(name)) is not None:
+        known = known.unionByName(previous.drop("counted").withColumnRenamed("counts", "counted"))
+    known = keep_first(known, ["response"], [F.desc_nulls_last("counted")])
+    chosen = choose(known).select("response", F.lit(True).alias("counts"))
+    return tables.replace(name, known.join(chosen, "response", "left").fillna({"counts": False}))
+
+
+def _from_responses(records: DataFrame, ledger_rows: DataFrame) -> DataFrame:
+    return records.join(ledger_rows.select("response"), "response", "left_semi")
+
+
+def _report_pages(responses: DataFrame) -> DataFrame:
+    firsts = keep_first(responses, pages.REPORT_PAGE, ["response"])
+    return firsts.join(pages.pages_past_the_end(firsts, firsts.where("short")), list(pages.REPORT_PAGE), "left_anti")
+
+
+def fact_table(responses: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWriter:
+    """Keep one fact per entry from the tracker's responses: its first record in the last pull that had it."""
+    record_log = f"{table}__records"
+
+    def merge(batch: DataFrame, tables: BatchTables) -> None:
+        with _good_responses(batch, tables, table) as good:
+            raw = pages.as_raw_entries(pages.explode_records(good, pages.REPORT_RECORDS))
+            contenders = tables.append(record_log, flatten(raw, ["response", *ORIGIN]))
+            arrivals = good.select(F.col("seq").alias("response"), *pages.REPORT_PAGE, pages.is_short_page().alias("short"))
+            ledger = _update_ledger(tables, table, arrivals, _report_pages)
+
+        stored = tables.previous(table)
+        overturned = ledger.where(F.col("counts") != F.col("counted"))
+        if not overturned.isEmpty():
+            earlier = tables.logged(record_log, like=contenders)
+            disputed = materialize(_from_responses(earlier, overturned).select(ENTRY_KEY).distinct())
+            stored = stored.join(disputed, ENTRY_KEY, "left_anti")
+            contenders = contenders.unionByName(lookup_join(earlier, disputed, ENTRY_KEY, "left_semi"))
+
+        counting = _from_responses(contenders.dropna(subset=ENTRY_KEY), ledger.where("counts")).drop("response")
+        tables.replace(table, replace_entries(stored, outranking(latest_sightings(counting), stored)))
+
+    return for_each_batch(responses, warehouse, table, merge)
+
+
+def _pull_columns(ledger: DataFrame) -> DataFrame:
+    """Per pull, the `columns` that its pages have, and whether this batch `reshaped` them."""
+    fields = ledger.withColumn("field", F.explode("fields"))
+    now, before = (F.sort_array(F.collect_set(F.when(F.col(flag), F.col("field")))) for flag in ("counts", "counted"))
+    return materialize(fields.groupBy("extract_no").agg(now.alias("columns"), (now != before).alias("reshaped")))
+
+
+def _merge_pulls(records: DataFrame, pulls: DataFrame, schema: StructType) -> DataFrame:
+    """One row per id. Each column is from the id's newest record in the last pull that has that column."""
+    rows = records.withColumn("row", F.struct(*pages.typed_fields(F.col("record"), schema, wrap=True)))
+    newest = [F.col("row")[name].desc_nulls_last() for name in UPDATE_TIME_COLUMNS if name in schema.names]
+    sightings = keep_first(rows.drop("record"), ["id", "extract_no"], [*newest[:1], "seq"]).join(pulls, "extract_no")
+    values = [
+        F.max_by(F.col("row")[name], F.when(F.array_contains("columns", name), F.col("extract_no"))).alias(name)
+        for name in schema.names
+        if name not in ("id", "extract_no")
+    ]
+    return sightings.groupBy("id").agg(F.max("extract_no").alias("extract_no"), *values)
+
+
+def collection_table(responses: DataFrame, warehouse: Warehouse, table: str, endpoint: str) -> DataStreamWriter:
+    """Keep one row per id of a planner collection, as merging its pulls in order would.
+
+    Columns are added as they appear, and one whose type changes is widened.
+    """
+    record_log = f"{table}__records"
+
+    def merge(batch: DataFrame, tables: BatchTables) -> None:
+        with _good_responses(batch, tables, table) as good:
+            records = pages.explode_records(good, pages.COLLECTION_RECORDS)
+            record_id = pages.typed_fields(F.col("record"), "id bigint")
+            new = tables.append(record_log, records.select(*record_id, "response", *ORIGIN, "record"))
+            keys = new.select("response", F.explode(F.map_keys("record")).alias("key"))
+            fields = keys.groupBy("response").agg(F.collect_set("key").alias("fields"))
+            arrivals = good.select(F.col("seq").alias("response"), *pages.COLLECTION_PAGE).join(fields, "response", "left")
+            ledger = _update_ledger(tables, table, arrivals, lambda known: keep_first(known, pages.COLLECTION_PAGE, ["response"]))
+
+        pulls = _pull_columns(ledger)
+        earlier = tables.logged(record_log, like=new)
+        unsettled = ledger.join(pulls, "extract_no").where((F.col("counts") != F.col("counted")) | F.col("reshaped"))
+        touched = materialize(stack([new, _from_responses(earlier, unsettled)]).select("id").dropna().distinct())
+        history = lookup_join(stack([earlier, new]), touched, "id", "left_semi")
+
+        stored = tables.previous(table)
+        schema = StructType.fromDDL("id bigint, extract_no bigint") if stored is None else stored.schema
+        for inferred in infer_schemas(new, ["extract_no"]).values():
+            schema = evolve_type(schema, as_stored(with_documented_types(inferred, endpoint)), widen_type)
+        reading = with_documented_types(any_value_as_text(schema), endpoint)
+        rows = _merge_pulls(_from_responses(history, ledger.where("counts")), pulls, reading)
+        kept = None if stored is None else conform(stored, schema)
+        tables.replace(table, replace_groups(kept, touched, rows.select(*map(column, schema.names))))
+
+    return for_each_batch(responses.where(F.col("endpoint") == endpoint), warehouse, table, merge)
