@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from hourloom.entries.facts import EDITABLE_FIELDS, ENTRY_KEY, first_arrivals, flatten, with_entry_id
 from hourloom.functions.columns import names_where
 from hourloom.functions.numbers import or_zero, total
-from hourloom.functions.times import window_start
+from hourloom.functions.times import month_start, window_start
 from hourloom.operators.dedupe import keep_first, newest_first
-from hourloom.sources.extracts import pull_calendar
+from hourloom.sources.extracts import pull_calendar, pull_dates
 from hourloom.storage import materialize
 
 
@@ -119,3 +119,38 @@ def record_versions(rows: DataFrame, tracked: Sequence[str]) -> DataFrame:
         )
         .withColumn("is_current", F.col("to_extract").isNull())
     )
+
+
+def month_restatements(raw: DataFrame) -> DataFrame:
+    """Each month's totals as they stood after each pull that changed them.
+
+    A sighting adds its entry to a month and takes back the sighting before it, so one pass gives every
+    past state. `after_close` marks a change by a pull made after the month had ended.
+    """
+    billable = F.when(F.col("is_billable"), F.col("duration_seconds")).otherwise(0)
+    state = F.struct(month_start("date").alias("month_start"), "duration_seconds", billable.alias("billable"))
+    state_before = F.lag(state).over(Window.partitionBy(ENTRY_KEY).orderBy("extract_no"))
+    sightings = flatten(first_arrivals(with_entry_id(raw)), ["extract_no"])
+    sign = F.col("sign")
+    terms = {
+        "entries": sign,
+        "seconds": sign * F.col("state.duration_seconds"),
+        "billable_seconds": sign * F.col("state.billable"),
+    }
+    changes = (
+        sightings.withColumn("signed", F.create_map(F.lit(1), state, F.lit(-1), state_before))
+        .select("extract_no", F.explode("signed").alias("sign", "state"))
+        .where(F.col("state.month_start").isNotNull())
+        .groupBy("state.month_start", "extract_no")
+        .agg(*[F.sum(term).alias(f"{name}_change") for name, term in terms.items()])
+        .where(F.greatest(*[F.abs(f"{name}_change") for name in terms]) > 0)
+        .join(pull_dates(raw), "extract_no")
+    )
+    so_far = Window.partitionBy("month_start").orderBy("extract_no")
+    return changes.select(
+        "month_start",
+        "extract_no",
+        *[F.sum(f"{name}_change").over(so_far).alias(name) for name in terms],
+        *[f"{name}_change" for name in terms],
+        (month_start("pulled_on") > F.col("month_start")).alias("after_close"),
+    )

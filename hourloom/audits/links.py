@@ -5,28 +5,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourloom.entries.lookups import is_plan_id
+from hourloom.entries.lookups import Lookups, is_plan_id
 from hourloom.functions.text import blank_to_null, fold
 from hourloom.operators.components import group_by_shared_values
-from hourloom.operators.joins import lookup_join
+from hourloom.operators.joins import lookup_join, stack_named
 from hourloom.operators.similarity import nearest_texts
 from hourloom.storage import materialize
 
 
-def unlinked_values(facts: DataFrame, field: str, lookup: DataFrame, ever_used: DataFrame) -> DataFrame:
-    """The values of a fact `field` that are no key of the lookup, each with the likely `reason`.
+def unlinked_values(facts: DataFrame, lookups: Lookups, people: DataFrame, projects: DataFrame) -> DataFrame:
+    """The emails and project names that are no lookup key, each with the likely `reason`.
 
-    `ever_used` has one column: every value that the planner has held, in any pull and for any id.
+    `people` and `projects` hold every pull. Entries are summed per value before anything is joined.
     """
+    keys = stack_named({"person": lookups.people, "project": lookups.projects}, "kind")
+    values = F.create_map(F.lit("person"), "user_email", F.lit("project"), "project_name")
     unlinked = (
-        facts.groupBy(F.col(field).alias("raw_value"))
-        .agg(F.count("*").alias("entries"), F.sum("duration_seconds").alias("seconds"), F.max("date").alias("last_date"))
-        .join(lookup.select(F.col("lookup_key").alias("raw_value")), "raw_value", "left_anti")
+        facts.select(F.explode(values).alias("kind", "raw_value"), "duration_seconds", "date")
+        .groupBy("kind", "raw_value")
+        .agg(
+            F.count("*").alias("entries"),
+            F.sum("duration_seconds").alias("seconds"),
+            F.max("date").alias("last_date"),
+        )
+        .join(keys.withColumnRenamed("lookup_key", "raw_value"), ["kind", "raw_value"], "left_anti")
     )
     spellings = (
-        lookup.select(fold("lookup_key").alias("folded"), F.lit(True).alias("is_key"))
-        .union(ever_used.select(fold(ever_used[0]), F.lit(False)))
-        .groupBy("folded")
+        keys.select("kind", fold("lookup_key").alias("folded"), F.lit(True).alias("is_key"))
+        .union(people.select(F.lit("person"), fold("email"), F.lit(False)))
+        .union(projects.select(F.lit("project"), fold("name"), F.lit(False)))
+        .groupBy("kind", "folded")
         .agg(F.max("is_key").alias("is_key"))
     )
     reason = (
@@ -35,8 +43,8 @@ def unlinked_values(facts: DataFrame, field: str, lookup: DataFrame, ever_used:
         .when(~F.col("is_key"), "former_or_invalid")
         .otherwise("unknown")
     )
-    explained = lookup_join(unlinked.withColumn("folded", fold("raw_value")), spellings, "folded")
-    return explained.select("raw_value", reason.alias("reason"), "entries", "seconds", "last_date")
+    explained = lookup_join(unlinked.withColumn("folded", fold("raw_value")), spellings, ["kind", "folded"])
+    return explained.select("kind", "raw_value", reason.alias("reason"), "entries", "seconds", "last_date")
 
 
 def closest_projects(facts: DataFrame, lookup: DataFrame, max_distance: int) -> DataFrame:

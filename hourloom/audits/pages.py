@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourloom.functions.numbers import ratio
 from hourloom.sources.inference import profile_fields
-from hourloom.sources.pages import HTTP_OK, parse_responses
+from hourloom.sources.pages import HTTP_OK, REPORT_SLICE, first_report_pages, parse_responses
+from hourloom.storage import materialize
 
 HTTP_THROTTLED = 429
 
@@ -52,3 +54,51 @@ def field_drift(records: DataFrame) -> DataFrame:
         .withColumns({"drift": drift, "old_kind": old_kind, "new_kind": new_kind})
         .drop("old", "new")
     )
+
+
+def missing_report_pages(responses: DataFrame) -> DataFrame:
+    """The ranges of page numbers to request again before each slice of the report is whole.
+
+    `to_page` is null where the slice never reached a short page, so that its end is unknown. Only the
+    edges of gaps are sorted per slice, however long the slice is.
+    """
+    key = list(REPORT_SLICE)
+    pages = materialize(first_report_pages(responses).where(F.col("page_no") >= 1).select(*key, "page_no", "short"))
+    ends = pages.where("short").groupBy(*key).agg(F.min("page_no").alias("last_page"))
+    # Each slice is given a page 0, so that a missing first page is a gap like any other.
+    present = pages.select(*key, "page_no").union(responses.select(*key, F.lit(0)).distinct())
+    # A page marks its own number and the next. A number marked just once starts or ends a gap.
+    edges = (
+        present.select(*key, F.posexplode(F.array("page_no", F.col("page_no") + 1)).alias("opens_gap", "from_page"))
+        .groupBy(*key, "from_page")
+        .agg(F.count("*").alias("marks"), F.max("opens_gap").alias("opens_gap"))
+        .where(F.col("marks") == 1)
+    )
+    return (
+        edges.withColumn("to_page", F.lead("from_page").over(Window.partitionBy(*key).orderBy("from_page")) - 1)
+        .join(ends, key, "left")
+        .where((F.col("opens_gap") == 1) & (F.col("last_page").isNull() | (F.col("from_page") < F.col("last_page"))))
+        .select(*key, "from_page", "to_page")
+    )
+
+
+def fill_rates(records: DataFrame, alarming_drop: float) -> DataFrame:
+    """Per pull and field of a collection, the share of records with a value, and its change.
+
+    A field that keeps its type can still go empty for most records, which `field_drift` cannot see.
+    The change is since the last pull that had the field.
+    """
+    batch = ["endpoint", "extract_no"]
+    # Every record also counts under a null field, which gives the batch's size in the same pass.
+    fields = F.explode(F.array_append(F.map_entries("record"), None))
+    counts = (
+        records.select(*batch, fields.alias("field"))
+        .groupBy(*batch, F.col("field.key").alias("field_name"))
+        .agg(F.count("*").alias("present"), F.count_if(~F.is_variant_null("field.value")).alias("filled"))
+        .withColumn("records", F.max("present").over(Window.partitionBy(*batch)))
+        .where(F.col("field_name").isNotNull())
+    )
+    rate = ratio("filled", "records")
+    change = rate - F.lag(rate).over(Window.partitionBy("endpoint", "field_name").orderBy("extract_no"))
+    rates = counts.select(*batch, "field_name", "records", "filled", rate.alias("fill_rate"), change.alias("change"))
+    return rates.withColumn("alarming", (F.col("change") <= -alarming_drop).eqNullSafe(True))

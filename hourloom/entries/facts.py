@@ -13,6 +13,7 @@ from hourloom.functions.times import instant, iso_date, utc_date, window_start
 from hourloom.operators.dedupe import keep_first
 
 ENTRY_KEY = "entry_id"
+SURROGATE_PREFIX = "surrogate:"
 
 FACT_SCHEMA = """
     entry_id string, user_id string, project_id string, client_id string,
@@ -38,7 +39,9 @@ def _field(raw: DataFrame, name: str, default: object = "") -> Column:
 
 
 def entry_id(raw: DataFrame) -> Column:
-    """`_id` unless blank, else `id`. Entries with neither share the id ''."""
+    """`_id` unless blank, else `id`, or the id already given. Entries without any share the id ''."""
+    if ENTRY_KEY in raw.columns:
+        return F.col(ENTRY_KEY)
     return F.coalesce(blank_to_null("_id"), _field(raw, "id"))
 
 
@@ -46,6 +49,17 @@ def with_entry_id(raw: DataFrame) -> DataFrame:
     return raw.withColumn(ENTRY_KEY, entry_id(raw))
 
 
+def with_surrogate_ids(raw: DataFrame) -> DataFrame:
+    """Like `with_entry_id`, but an entry without an id gets one made from its user, project and start.
+
+    Such entries otherwise collapse into a single row. The surrogate stays the same from pull to pull
+    while the entry's duration or text is edited, so that corrections still overwrite it.
+    """
+    parts = [F.sha2(F.coalesce(name, F.lit("")), 256) for name in ("userId", "projectId", "timeInterval.start")]
+    surrogate = F.concat(F.lit(SURROGATE_PREFIX), F.sha2(F.concat(*parts), 256))
+    return raw.withColumn(ENTRY_KEY, F.coalesce(blank_to_null(entry_id(raw)), surrogate))
+
+
 def flatten(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One unlinked fact per raw entry, after the raw columns named in `keep`.
 
@@ -58,7 +72,7 @@ def flatten(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     seconds = or_zero("timeInterval.duration")
     tag_names = F.transform("tags.name", lambda name: F.coalesce(name, F.lit("")))
     columns = {
-        ENTRY_KEY: F.col(ENTRY_KEY) if ENTRY_KEY in raw.columns else entry_id(raw),
+        ENTRY_KEY: entry_id(raw),
         "user_id": _field(raw, "userId"),
         "project_id": _field(raw, "projectId"),
         "client_id": _field(raw, "clientId"),

@@ -11,7 +11,6 @@ from hourloom.functions.text import is_blank
 from hourloom.functions.times import MICROS_PER_SECOND, instant
 from hourloom.operators.dedupe import first_of_repeats
 from hourloom.operators.joins import lookup_join
-from hourloom.storage import materialize_by
 
 
 def _broken_rules() -> dict[str, Column]:
@@ -38,9 +37,3 @@ def with_broken_rules(raw: DataFrame) -> DataFrame:
     repeats = first_of_repeats(entries.where(~is_blank(ENTRY_KEY)), key, "seq")
     names = F.array_compact(F.array(*[F.when(broken, name) for name, broken in _broken_rules().items()]))
     return lookup_join(entries, repeats, key).select(*entries.columns, names.alias("broken_rules"))
-
-
-def split_off_broken(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sound entries as they came, and all others with their broken rules. Rules are checked once."""
-    checked = materialize_by(with_broken_rules(raw).withColumn("sound", F.size("broken_rules") == 0), "sound")
-    return checked.where("sound").select(*raw.columns), checked.where(~F.col("sound")).drop("sound")

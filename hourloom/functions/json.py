@@ -35,6 +35,11 @@ def member(document: Column | str, key: str, as_type: str) -> Column:
     return F.try_variant_get(document, f'$[0]["{key}"]', as_type)
 
 
+def _field(value: Column, name: str) -> Column:
+    # Unlike a JSON path, a cast can name any key.
+    return value.try_cast(T.StructType([T.StructField(name, T.VariantType())]))[name]
+
+
 def typed(value: Column, data_type: T.DataType, wrap: bool = False) -> Column:
     """A variant as the given type, with null at each place where the JSON has another type.
 
@@ -66,8 +71,7 @@ def typed(value: Column, data_type: T.DataType, wrap: bool = False) -> Column:
                 items = F.coalesce(items, F.when(kind != "VOID", F.array(value)))
             return F.transform(items, lambda item: typed(item, element_type, wrap))
         case T.StructType(fields=fields):
-            members = value.try_cast(T.StructType([T.StructField(f.name, T.VariantType()) for f in fields]))
-            values = [typed(members[f.name], f.dataType, wrap).alias(f.name) for f in fields]
-            return F.when(members.isNotNull(), F.struct(*values))
+            values = [typed(_field(value, f.name), f.dataType, wrap).alias(f.name) for f in fields]
+            return F.when(value.try_cast("struct<>").isNotNull(), F.struct(*values))
         case _:
             return value.try_cast(data_type)

@@ -90,5 +90,8 @@ class Period:
         if self.last < self.first:
             raise ValueError(f"the period ends on {self.last}, before it starts on {self.first}")
 
+    def __str__(self) -> str:
+        return f"{self.first}..{self.last}"
+
     def contains(self, day: Column | str) -> Column:
         return as_column(day).between(F.lit(self.first), F.lit(self.last))

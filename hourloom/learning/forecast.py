@@ -24,7 +24,7 @@ RECENT_WEEKS = 3
 PLAN_CHECK_WEEKS = 8
 
 # A project's own record of following its plan outweighs the firm's once it has this much planned.
-_PRIOR_PLAN_SECONDS = 80 * SECONDS_PER_HOUR
+_PRIOR_SECONDS = 80 * SECONDS_PER_HOUR
 _BLEND_STEPS = 6
 _BLENDS = [
     [step / _BLEND_STEPS for step in steps]
@@ -35,7 +35,8 @@ _BLENDS = [
 
 def _weekly(linked: DataFrame, assignments: DataFrame, first_week: date, weeks: int) -> DataFrame:
     """Seconds `logged` and `planned` per project and `week`, which counts from 0 at `first_week`."""
-    period = Period(first_week - timedelta(weeks=weeks + PLAN_CHECK_WEEKS), first_week + timedelta(weeks=weeks, days=-1))
+    back, ahead = timedelta(weeks=weeks + PLAN_CHECK_WEEKS), timedelta(weeks=weeks, days=-1)
+    period = Period(first_week - back, first_week + ahead)
     planned = assigned_weeks(assignments, period).select(
         F.col("projectId").alias("project_id"), "week_start", (F.col("minutes") * SECONDS_PER_MINUTE).alias("planned")
     )
@@ -58,8 +59,8 @@ def _outlook(weekly: DataFrame, origin: int, weeks: int) -> DataFrame:
         return week.between(origin - count, origin - 1)
 
     ahead = [
-        F.struct(total("logged", week == origin + step).alias("actual"), total("planned", week == origin + step).alias("plan"))
-        for step in range(weeks)
+        F.struct(total("logged", week == number).alias("actual"), total("planned", week == number).alias("plan"))
+        for number in range(origin, origin + weeks)
     ]
     lately = last(PLAN_CHECK_WEEKS)
     on_plan = lately & (F.col("planned") > 0)
@@ -72,11 +73,12 @@ def _outlook(weekly: DataFrame, origin: int, weeks: int) -> DataFrame:
         F.array(*ahead).alias("ahead"),
     )
     firm_uptake = weekly.select(or_zero(ratio(total("logged", on_plan), total("planned", lately)))).scalar()
-    uptake = (F.col("lately_logged") + firm_uptake * _PRIOR_PLAN_SECONDS) / (F.col("lately_planned") + _PRIOR_PLAN_SECONDS)
+    uptake = (F.col("lately_logged") + firm_uptake * _PRIOR_SECONDS) / (F.col("lately_planned") + _PRIOR_SECONDS)
+    signals = F.array("long_run", "recent", F.col("then.plan") * uptake)
     return (
         projects.where(F.col("weeks_known") > 0)
         .select("*", F.posexplode("ahead").alias("step", "then"))
-        .select("project_id", "step", "then.actual", "long_run", F.array("long_run", "recent", F.col("then.plan") * uptake).alias("signals"))
+        .select("project_id", "step", "then.actual", "long_run", signals.alias("signals"))
     )
 
 
@@ -99,7 +101,8 @@ def forecast_hours(linked: DataFrame, assignments: DataFrame, first_week: date,
     errors = backtest.groupBy("blend").agg(F.sum(error).alias("error"))
     best_blend = errors.select(F.min(F.struct("error", "blend"))["blend"]).scalar()
 
-    return _outlook(weekly, 0, weeks).withColumn("blend", best_blend).select(
+    outlook = _outlook(weekly, 0, weeks).withColumn("blend", best_blend)
+    return outlook.select(
         "project_id",
         F.date_add(F.lit(first_week), F.col("step") * 7).alias("week_start"),
         (_blended(F.col("blend")) / SECONDS_PER_HOUR).alias("forecast_hours"),

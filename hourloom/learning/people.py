@@ -16,7 +16,7 @@ from hourloom.entries.lookups import is_plan_id
 from hourloom.learning.features import words
 from hourloom.learning.logistic import fit_logistic, with_probability
 from hourloom.operators.dedupe import keep_first
-from hourloom.operators.joins import lookup_join, stack
+from hourloom.operators.joins import lookup_join
 from hourloom.storage import materialize
 
 CLUE_KINDS = ("name", "near_name", "name_part", "project", "name_on_project", "name_part_on_project")
@@ -42,15 +42,17 @@ def _describe(names: DataFrame, projects: DataFrame, owner: str) -> DataFrame:
         name_on_project=F.array(F.concat(project, F.lit(" "), F.nullif(whole, F.lit("")))),
         name_part_on_project=F.transform(parts, lambda part: F.concat_ws(" ", project, part)),
     )
-    return stack([names.select(owner, by_name), projects.select(owner, by_project)]).where(F.col("clue") != "").distinct()
+    clues = names.select(owner, by_name).union(projects.select(owner, by_project))
+    return clues.where(F.col("clue") != "").distinct()
 
 
 def _candidates(activity: DataFrame, persons: DataFrame, assignments: DataFrame) -> DataFrame:
     """Each user and `person_id` that some clue connects, with the kinds of clue as `evidence`."""
     assigned = assignments.select(F.col("personId").alias("person_id"), F.col("projectId").alias("project"))
-    person_clues = _describe(persons, lookup_join(assigned.dropna().distinct(), persons, "person_id", "inner"), "person_id")
+    staffed = lookup_join(assigned.dropna().distinct(), persons, "person_id", "inner")
     telling = (
-        person_clues.groupBy("kind", "clue")
+        _describe(persons, staffed, "person_id")
+        .groupBy("kind", "clue")
         .agg(F.min("person_id").alias("person_id"), F.count("*").alias("fits"))
         .where(F.col("fits") == 1)
     )
@@ -74,7 +76,8 @@ def propose_people(linked: DataFrame, people: DataFrame, assignments: DataFrame,
     """One row per user none of whose entries link, with the likeliest planner person if one is likely enough."""
     activity = materialize(
         linked.where(F.col("user_id") != "")
-        .groupBy("user_id", F.col("user_name").alias("name"), F.col("plan_project_id").alias("project"), "plan_person_id")
+        .withColumnsRenamed({"user_name": "name", "plan_project_id": "project"})
+        .groupBy("user_id", "name", "project", "plan_person_id")
         .agg(F.count("*").alias("entries"))
     )
     full_name = F.concat_ws(" ", "firstName", "lastName")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.functions.times import Period, is_workday, week_start
@@ -50,3 +50,28 @@ def join_covered_days(ranges: DataFrame, days: DataFrame, on: Sequence[str]) ->
     however many entries lie behind each day.
     """
     return lookup_join(ranges, days, on, "inner").where(F.col("date").between(F.col("startDate"), F.col("endDate")))
+
+
+def coverage_steps(ranges: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """One row per key, with the dates on which the number of its ranges changes, for `is_covered`.
+
+    Changes are netted per date first, so the array is bounded by the calendar. A key whose ranges
+    cover nothing still has a row.
+    """
+    opens = F.when(F.col("startDate") <= F.col("endDate"), 1)
+    start = F.struct(F.col("startDate").alias("date"), opens.alias("change"))
+    end = F.struct(F.date_add("endDate", 1).alias("date"), (-opens).alias("change"))
+    return (
+        ranges.select(*keys, F.inline(F.array(start, end)))
+        .groupBy(*keys, "date")
+        .agg(F.sum("change").alias("change"))
+        .groupBy(*keys)
+        .agg(F.collect_list(F.when(F.col("change") != 0, F.struct("date", "change"))).alias(name))
+    )
+
+
+def is_covered(day: Column, steps: str) -> Column:
+    """Whether any of the ranges behind `steps` covers the date. Never null."""
+    so_far = F.filter(steps, lambda step: step["date"] <= day)
+    open_ranges = F.aggregate(so_far, F.lit(0).cast("bigint"), lambda count, step: count + step["change"])
+    return F.coalesce(open_ranges > 0, F.lit(False))

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourloom.functions.columns import column, unused_name
-from hourloom.operators.joins import lookup_join
+from hourloom.operators.joins import lookup_join, stack
 from hourloom.operators.schema import TypePolicy, conform, evolve_type, refuse_change
 
 
 def upsert_rows(
-    target: DataFrame | None, batch: DataFrame, key: str, policy: TypePolicy = refuse_change
+    target: DataFrame | None, batch: DataFrame, key: str, policy: TypePolicy = refuse_change, unique: bool = False
 ) -> DataFrame:
     """Merge a batch with one row per non-null key into the target, which may be missing.
 
@@ -20,28 +20,32 @@ def upsert_rows(
     columns that only the target has. Other target rows stay, repeated and keyless ones included.
     New keys are inserted, and new columns are appended.
 
-    This is a left join plus an anti join. A full outer join could neither broadcast a small batch
-    nor split a hot key of the target.
+    If the target's keys are known to be `unique`, one full outer join does it, and reuses the shuffles
+    that made both sides unique. Such a join cannot split a hot key, so any other target gets a left
+    join for its own rows and an anti join for the new ones.
     """
     if target is None:
         return batch
     schema = evolve_type(target.schema, batch.schema, policy)
     target = conform(target, schema)
-    batch = conform(batch, StructType([schema[name] for name in batch.columns]))
-
     update = unused_name("update", schema.names)
-    updates = batch.select(column(key), F.struct(*map(column, batch.columns)).alias(update))
-    matched = F.col(update).isNotNull()
-    existing = lookup_join(target, updates, key).select(
-        *[
-            F.when(matched, F.col(update)[name]).otherwise(column(name)).alias(name)
-            if name in batch.columns and name != key
-            else column(name)
-            for name in schema.names
-        ]
+    updates = conform(batch, StructType([schema[name] for name in batch.columns])).select(
+        column(key), F.struct(*map(column, batch.columns)).alias(update)
     )
-    inserted = batch.join(target.select(column(key)).distinct(), [key], "left_anti")
-    return existing.union(conform(inserted, schema))
+
+    if unique:
+        keyed = column(key).isNotNull()
+        parts = [target.where(keyed).join(updates, [key], "full"), target.where(~keyed)]
+    else:
+        stored_keys = target.select(column(key)).distinct()
+        parts = [lookup_join(target, updates, key), updates.join(stored_keys, [key], "left_anti")]
+
+    def merged(name: str) -> Column:
+        if name == key or name not in batch.columns:
+            return column(name)
+        return F.when(F.col(update).isNotNull(), F.col(update)[name]).otherwise(column(name)).alias(name)
+
+    return stack(parts).select(*map(merged, schema.names))
 
 
 def refresh_rows(target: DataFrame | None, batch: DataFrame, policy: TypePolicy = refuse_change) -> DataFrame:

@@ -51,6 +51,10 @@ def nearest_texts(probes: DataFrame, choices: DataFrame, max_distance: int) -> D
     `choices` has the `text` to compare and a sortable `choice` to return; ties go to the smallest.
     Probes without a match give no row.
     """
+    # Texts are small but their variants are many, so they are spread over the cores before they expand.
+    cores = probes.sparkSession.sparkContext.defaultParallelism
+    probes, choices = probes.repartition(cores, "probe"), choices.repartition(cores, "choice")
+
     is_short = F.length("text") <= _LONGEST_BY_DELETION
     # Choices that differ only in the deleted characters are equally many edits from a probe by this
     # route, so only the smallest can win by it. That bounds the partners of a signature.

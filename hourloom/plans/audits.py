@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourloom.audits.changes import entry_changes, lateness_per_user, record_versions, vanished_records
-from hourloom.audits.pages import field_drift, response_health
+from hourloom.audits.changes import (
+    entry_changes,
+    lateness_per_user,
+    month_restatements,
+    record_versions,
+    vanished_records,
+)
+from hourloom.audits.pages import field_drift, fill_rates, missing_report_pages, response_health
+from hourloom.audits.stored_entries import differences_per_day
 from hourloom.audits.tables import dangling_ids, first_rows, merge_effects, rows_per_extract
 from hourloom.entries.facts import ENTRY_KEY
 from hourloom.operators.dedupe import keep_latest, key_duplication
@@ -99,6 +106,27 @@ def deleted_upstream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the history of each person's email, team, manager and archiving, which the sync overwrites."""
-    warehouse = Warehouse(spark, out_dir)
-    warehouse.replace("people_history", record_versions(Landing(spark, data_dir).table("people"), TRACKED_PERSON_FIELDS))
+    people, warehouse = Landing(spark, data_dir).table("people"), Warehouse(spark, out_dir)
+    warehouse.replace("people_history", record_versions(people, TRACKED_PERSON_FIELDS))
     return warehouse.read("people_history")
+
+
+def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report pages to request again, so that a pull can be completed without repeating it."""
+    return missing_report_pages(Landing(spark, data_dir).responses("report_pages"))
+
+
+def field_fill_rates(spark: SparkSession, data_dir: str, alarming_drop: float = 0.25) -> DataFrame:
+    """The share of records in which each planner field has a value, flagged where it falls sharply."""
+    return fill_rates(collection_records(Landing(spark, data_dir).responses("collection_pages")), alarming_drop)
+
+
+def verify_stored_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the stored entry table is from the tracker's newest pull, day by day."""
+    landing = Landing(spark, data_dir)
+    return differences_per_day(landing.table("stored_entries"), landing.newest("time_entries"))
+
+
+def restated_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's totals after every pull, which shows how figures moved after they were reported."""
+    return month_restatements(Landing(spark, data_dir).table("time_entries"))

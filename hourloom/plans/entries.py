@@ -9,10 +9,19 @@ from pyspark.sql import functions as F
 
 from hourloom.audits.billable import flag_census, flag_examples
 from hourloom.audits.tables import repeat_positions
-from hourloom.entries.facts import ENTRY_KEY, first_arrivals, flatten, starts_in_window, with_entry_id
+from hourloom.entries.facts import (
+    ENTRY_KEY,
+    current_facts,
+    entry_id,
+    first_arrivals,
+    flatten,
+    starts_in_window,
+    with_entry_id,
+    with_surrogate_ids,
+)
 from hourloom.entries.lookups import Lookups, look_up, person_lookup, project_lookup
 from hourloom.entries.profile import coverage, profile, reconcile, user_and_project_lists
-from hourloom.entries.validation import split_off_broken
+from hourloom.entries.validation import with_broken_rules
 from hourloom.functions.text import fold, strip
 from hourloom.functions.times import range_end_text, range_start_text, window_start
 from hourloom.operators.dedupe import UPDATE_TIME_COLUMNS, copies_per_key, keep_latest, version_column
@@ -158,9 +167,15 @@ def reconcile_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sort raw entries into an accepted and a quarantine table, and list each rule that was broken."""
     warehouse = Warehouse(spark, out_dir)
-    accepted, broken = split_off_broken(Landing(spark, data_dir).table("time_entries"))
-    drafts = [warehouse.draft("accepted_entries", accepted), warehouse.draft("quarantined_entries", broken)]
-    for draft in drafts:
-        warehouse.publish(draft)
+    checked = with_broken_rules(Landing(spark, data_dir).table("time_entries"))
+    is_broken = F.size("broken_rules") > 0
+    warehouse.replace_each(["accepted_entries", "quarantined_entries"], checked, is_broken.cast("int"))
     rule_name = F.explode("broken_rules").alias("rule_name")
     return warehouse.read("quarantined_entries").select("seq", rule_name, "extract_no", ENTRY_KEY)
+
+
+def recover_idless_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries that the sync loses because they have no id, as linked facts under surrogate ids."""
+    landing = Landing(spark, data_dir)
+    raw = landing.table("time_entries")
+    return landing.lookups().link(current_facts(with_surrogate_ids(raw.where(entry_id(raw) == ""))))

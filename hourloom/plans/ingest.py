@@ -29,7 +29,13 @@ FLAT_PROJECT_SCHEMA = """
     tags string, customFields string, updatedAt date
 """
 
-_STAGED_KINDS = {LongType: "bigint", DoubleType: "double", BooleanType: "boolean", ArrayType: "array", StructType: "struct"}
+_STAGED_KINDS = {
+    LongType: "bigint",
+    DoubleType: "double",
+    BooleanType: "boolean",
+    ArrayType: "array",
+    StructType: "struct",
+}
 
 
 def fetch_collections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -78,7 +84,8 @@ def load_inferred_json(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     def stage(endpoint: str, schema: StructType) -> list[tuple]:
         filled = F.array(*[F.count(column(name)) for name in schema.names])
-        staged = warehouse.replace(staging_table(endpoint), staging_rows(batches.records(endpoint), schema), filled=filled)
+        rows = staging_rows(batches.records(endpoint), schema)
+        staged = warehouse.replace(staging_table(endpoint), rows, filled=filled)
         return [
             (endpoint, field.name, _STAGED_KINDS.get(type(field.dataType), "string"), staged.rows, filled_rows)
             for field, filled_rows in zip(staged.schema, staged.measures["filled"])

@@ -6,17 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourloom.audits.links import closest_projects, person_identities, project_aliases, unlinked_values
 from hourloom.entries.facts import flatten
-from hourloom.operators.joins import stack_named
 from hourloom.sources.landing import Landing
 
 
 def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The emails and project names that fail to link, with the likely reason and the time affected."""
     landing = Landing(spark, data_dir)
-    facts, lookups = landing.current_entries(), landing.lookups()
-    emails = unlinked_values(facts, "user_email", lookups.people, landing.table("people").select("email"))
-    names = unlinked_values(facts, "project_name", lookups.projects, landing.table("projects").select("name"))
-    return stack_named({"person": emails, "project": names}, "kind")
+    people, projects = landing.table("people"), landing.table("projects")
+    return unlinked_values(landing.current_entries(), landing.lookups(), people, projects)
 
 
 def fuzzy_project_matches(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hourloom.audits.stored_entries import with_deletions_marked
 from hourloom.entries.facts import ENTRY_KEY, FACT_SCHEMA
 from hourloom.entries.lookups import is_linked
 from hourloom.functions.numbers import total
@@ -36,6 +37,11 @@ def _assignment_warehouse(landing: Landing, out_dir: str | None) -> Warehouse:
     return Warehouse(landing.spark, out_dir, {ASSIGNMENT_TABLE: landing.table("stored_assignments")})
 
 
+def _with_columns(table: DataFrame, columns: str) -> DataFrame:
+    """The table with the given columns appended where it lacks them, as it does if no batch had any rows."""
+    return conform(table, evolve_type(table.schema, StructType.fromDDL(columns)))
+
+
 def sync_entity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the newest landed pages of assignments into the stored assignment table."""
     landing = Landing(spark, data_dir)
@@ -52,7 +58,7 @@ def sync_time_entries(spark: SparkSession, data_dir: str, out_dir: str | None =
     warehouse = _entry_warehouse(landing, out_dir)
     lookups = lookups_from_records(collection_records(landing.newest("collection_pages")))
     sync_entries(warehouse, ENTRY_TABLE, report_entries(newest_extract(landing.responses("report_pages"))), lookups)
-    return warehouse.read(ENTRY_TABLE)
+    return _with_columns(warehouse.read(ENTRY_TABLE), FACT_SCHEMA)
 
 
 def sync_time_entries_full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -60,7 +66,7 @@ def sync_time_entries_full_refresh(spark: SparkSession, data_dir: str, out_dir:
     landing = Landing(spark, data_dir)
     warehouse = _entry_warehouse(landing, out_dir)
     sync_entries(warehouse, ENTRY_TABLE, landing.newest("time_entries"), landing.lookups(), full_refresh=True)
-    return warehouse.read(ENTRY_TABLE)
+    return _with_columns(warehouse.read(ENTRY_TABLE), FACT_SCHEMA)
 
 
 def backfill_time_entries(
@@ -74,11 +80,12 @@ def backfill_time_entries(
     landing = Landing(spark, data_dir)
     warehouse = _entry_warehouse(landing, out_dir)
     ids_before = warehouse.read(ENTRY_TABLE).select(ENTRY_KEY).distinct().withColumn("existed", F.lit(True))
-    load = backfill_entries(warehouse, ENTRY_TABLE, landing.table("time_entries"), landing.lookups(), start_date, end_date)
+    raw = landing.table("time_entries")
+    load = backfill_entries(warehouse, ENTRY_TABLE, raw, landing.lookups(), start_date, end_date)
 
     table = conform(warehouse.read(ENTRY_TABLE), StructType.fromDDL(FACT_SCHEMA))
     batch = warehouse.read(staging_table(ENTRY_TABLE)) if load.draft else table.limit(0)
-    loaded = batch.select(ENTRY_KEY).join(ids_before, ENTRY_KEY, "left").fillna({"existed": False})
+    loaded = batch.select(ENTRY_KEY).distinct().join(ids_before, ENTRY_KEY, "left").fillna({"existed": False})
     return (
         lookup_join(table, loaded, ENTRY_KEY)
         .groupBy("date")
@@ -122,8 +129,17 @@ def relink_stored_entries(spark: SparkSession, data_dir: str, out_dir: str | Non
     landing = Landing(spark, data_dir)
     warehouse = _entry_warehouse(landing, out_dir)
     warehouse.replace(ENTRY_TABLE, landing.lookups().link(warehouse.read(ENTRY_TABLE)))
+    shown = [ENTRY_KEY, "user_email", "project_name", "date", "duration_seconds"]
     links = ["plan_person_id", "plan_project_id", "person_matched_by_email", "project_matched_by_name"]
-    return warehouse.read(ENTRY_TABLE).select(ENTRY_KEY, "user_email", "project_name", "date", "duration_seconds", *links)
+    return warehouse.read(ENTRY_TABLE).select(*shown, *links)
+
+
+def mark_deleted_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mark the stored entries that were deleted in the tracker, so that reports can leave them out."""
+    landing = Landing(spark, data_dir)
+    warehouse = _entry_warehouse(landing, out_dir)
+    warehouse.replace(ENTRY_TABLE, with_deletions_marked(warehouse.read(ENTRY_TABLE), landing.newest("time_entries")))
+    return warehouse.read(ENTRY_TABLE)
 
 
 def export_monthly_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -26,7 +26,9 @@ def _split(facts: DataFrame, has_label: Column, cutoff: date) -> tuple[DataFrame
     return stored.where("known"), stored.where(~F.col("known"))
 
 
-def predict_billable(spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = CUTOFF) -> DataFrame:
+def predict_billable(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
     """The chance that each recent or unflagged entry is billable, to propose flags and question them."""
     facts = current_facts(Landing(spark, data_dir).table("time_entries"), ["billable"]).select(
         "entry_id", "billable", "is_billable", "date", "project_id", "client_id", "task_name", "tags", "description"
@@ -39,7 +41,8 @@ def predict_billable(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def suggest_project(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """A project for each recent entry and each one logged without, from what people logged before."""
-    facts = Landing(spark, data_dir).current_entries().select("entry_id", "project_id", "date", "user_id", "description")
+    used = ["entry_id", "project_id", "date", "user_id", "description"]
+    facts = Landing(spark, data_dir).current_entries().select(*used)
     known, others = _split(facts, F.col("project_id") != "", cutoff)
     return suggest_projects(others, learn_project_rules(known, cutoff))
 

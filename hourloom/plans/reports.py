@@ -51,7 +51,8 @@ def contract_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_projects_per_team(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
     """The projects that took most of each team's time in each month."""
     landing = Landing(spark, data_dir)
-    return billing.top_projects(landing.linked_entries(), landing.current("people"), landing.current("projects"), places)
+    people, projects = landing.current("people"), landing.current("projects")
+    return billing.top_projects(landing.linked_entries(), people, projects, places)
 
 
 def planned_vs_actual(spark: SparkSession, data_dir: str, period: Period = HALF_YEAR) -> DataFrame:
@@ -80,6 +81,12 @@ def unplanned_work(spark: SparkSession, data_dir: str) -> DataFrame:
     return adherence.work_without_assignment(landing.linked_entries(), landing.current("assignments"))
 
 
+def billable_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time that was logged as billable on unbilled assignments, or left unbilled on billable ones."""
+    landing = Landing(spark, data_dir)
+    return adherence.flags_against_plan(landing.linked_entries(), landing.current("assignments"))
+
+
 def work_during_time_off(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leave, rostered days off and holidays during which the person logged time anyway."""
     landing = Landing(spark, data_dir)

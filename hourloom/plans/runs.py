@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from hourloom.session import small_table
 from hourloom.sources.extracts import earlier_extracts, oldest_extract
 from hourloom.sources.landing import Landing
 from hourloom.sync.collections import RECORD_KEY
-from hourloom.sync.manifest import RETIRED_TABLES, RunReport, sync_manifest
+from hourloom.sync.manifest import RETIRED_TABLES, RunReport, sync_landing
 from hourloom.sync.migration import migrate_collections
 from hourloom.sync.tables import STAGING_PREFIX, Load, staging_table
 from hourloom.warehouse import Warehouse
@@ -26,14 +26,6 @@ class RunStopped(RuntimeError):
     """A run was stopped on purpose."""
 
 
-def run_manifest(
-    landing: Landing, warehouse: Warehouse, landed: Callable[[DataFrame], DataFrame] | None = None, **options
-) -> RunReport:
-    """Sync the landing folder's manifest. `landed` picks the pages to take as landed so far."""
-    pages = [landing.responses(name) for name in ("collection_pages", "report_pages")]
-    return sync_manifest(landing.table("sync_manifest"), *(map(landed, pages) if landed else pages), warehouse, **options)
-
-
 def _live_tables(report: RunReport) -> list[str]:
     return [table for table in report.loads if table not in RETIRED_TABLES]
 
@@ -64,12 +56,14 @@ def _compare_keys(spark: SparkSession, before: Mapping[str, DataFrame], after: M
     )
 
 
-def sync_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None, full_refresh: bool = False) -> DataFrame:
+def sync_dataset(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, full_refresh: bool = False
+) -> DataFrame:
     """Sync every manifest table from the newest pull, taking over the two stored tables, and count the rows."""
     landing = Landing(spark, data_dir)
     stored = {ENTRY_TABLE: landing.table("stored_entries"), ASSIGNMENT_TABLE: landing.table("stored_assignments")}
     warehouse = Warehouse(spark, out_dir, stored)
-    report = run_manifest(landing, warehouse, full_refresh=full_refresh).raise_for_error()
+    report = sync_landing(landing, warehouse, full_refresh=full_refresh).raise_for_error()
 
     counts = [(table, load.rows_processed, warehouse.count(table)) for table, load in report.loads.items()]
     sums = [total("rows_processed").alias("rows_processed"), F.sum("target_rows").alias("target_rows")]
@@ -80,15 +74,15 @@ def sync_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 def sync_dataset_full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the oldest pull, rebuild every table from the newest, and show what the rebuild shed."""
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark, out_dir)
-    run_manifest(landing, warehouse, oldest_extract).raise_for_error()
+    sync_landing(landing, warehouse, oldest_extract).raise_for_error()
     before = _targets(warehouse)
     rows_before = {table: warehouse.count(table) for table in before}
 
-    run_manifest(landing, warehouse, full_refresh=True).raise_for_error()
+    sync_landing(landing, warehouse, full_refresh=True).raise_for_error()
     after = _targets(warehouse)
     sizes = small_table(
         spark,
-        [(table, rows_before.get(table, 0), warehouse.count(table), len(rows.columns)) for table, rows in after.items()],
+        [(name, rows_before.get(name, 0), warehouse.count(name), len(rows.columns)) for name, rows in after.items()],
         "table_name string, rows_before bigint, rows_after bigint, column_count bigint",
     )
     compared = sizes.join(_compare_keys(spark, before, after), "table_name", "left").fillna(0)
@@ -100,19 +94,19 @@ def sync_dataset_restart(
 ) -> DataFrame:
     """A recovery drill: stop the newest pull's run just before one table commits, then run it again."""
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark, out_dir)
-    tables = _live_tables(run_manifest(landing, warehouse, earlier_extracts).raise_for_error())
+    tables = _live_tables(sync_landing(landing, warehouse, earlier_extracts).raise_for_error())
     before = _targets(warehouse)
 
     def stop(load: Load) -> None:
         if load.table == stop_at:
             raise RunStopped(f"stopped after staging {stop_at}")
 
-    interrupted = run_manifest(landing, warehouse, before_commit=stop)
+    interrupted = sync_landing(landing, warehouse, before_commit=stop)
     if not isinstance(interrupted.error, RunStopped):
         interrupted.raise_for_error()
     rows_at_stop = {table: warehouse.count(table) for table in tables}
 
-    restarted = run_manifest(landing, warehouse).raise_for_error()
+    restarted = sync_landing(landing, warehouse).raise_for_error()
     staged = {table: warehouse.read(staging_table(table)) for table in before if restarted.loads[table].draft}
     sizes = small_table(
         spark,

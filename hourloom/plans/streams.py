@@ -10,10 +10,11 @@ from pyspark.sql.types import StructType
 from hourloom.entries.facts import FACT_SCHEMA
 from hourloom.operators.schema import conform
 from hourloom.sources.landing import Landing
+from hourloom.streaming.collections import collection_table
 from hourloom.streaming.entries import ORIGIN, daily_project_totals, entry_sightings, entry_table, revised_entries
 from hourloom.streaming.inbox import replay
-from hourloom.streaming.pages import collection_table, fact_table
 from hourloom.streaming.quality import quality_counters
+from hourloom.streaming.report_pages import fact_table
 from hourloom.streaming.sessions import work_sessions
 from hourloom.warehouse import Warehouse
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.entries.lookups import is_linked
 from hourloom.functions.numbers import SECONDS_PER_MINUTE, ratio, total
 from hourloom.functions.times import Period, month_start, week_start
-from hourloom.operators.date_ranges import join_covered_days, per_workday
-from hourloom.operators.joins import stack
+from hourloom.operators.date_ranges import coverage_steps, is_covered, join_covered_days, per_workday
+from hourloom.operators.joins import lookup_join, stack
 from hourloom.reports.capacity import assigned_weeks, contracted_workdays, person_ranges
 
 
@@ -24,19 +24,19 @@ def _logged(linked: DataFrame) -> DataFrame:
     )
 
 
-def _logged_days(logged: DataFrame, *keys: str) -> DataFrame:
-    return logged.groupBy(*keys, "date").agg(
+def _time_measures() -> list[Column]:
+    return [
         F.count("*").alias("entries"),
         total("duration_seconds").alias("seconds"),
         total("duration_seconds", "is_billable").alias("billable_seconds"),
-    )
+    ]
 
 
 def _days_off(time_offs: DataFrame, period: Period) -> DataFrame:
     """A time off without minutes takes the whole day."""
     minutes = F.col("minutesPerDay")
-    ranges = person_ranges(time_offs, minutes.alias("minutes_off"), minutes.isNull().cast("int").alias("whole_days_off"))
-    return per_workday(ranges, period)
+    whole_day = minutes.isNull().cast("int").alias("whole_days_off")
+    return per_workday(person_ranges(time_offs, minutes.alias("minutes_off"), whole_day), period)
 
 
 def plan_variance(linked: DataFrame, assignments: DataFrame, period: Period) -> DataFrame:
@@ -99,25 +99,42 @@ def weeks_with_missing_days(linked: DataFrame, contracts: DataFrame, time_offs:
 def work_without_assignment(linked: DataFrame, assignments: DataFrame) -> DataFrame:
     """Per person and project, the time logged on days that none of their assignments to it covers."""
     pair = ["person_id", "project_id"]
-    days = _logged_days(_logged(linked.where(is_linked())), *pair)
-    ranges = person_ranges(assignments, F.col("projectId").alias("project_id"))
-    covered = join_covered_days(ranges, days, pair).select(*pair, "date").distinct()
+    assigned = coverage_steps(person_ranges(assignments, F.col("projectId").alias("project_id")), pair, "assigned")
     return (
-        days.join(covered, [*pair, "date"], "left_anti")
+        lookup_join(_logged(linked.where(is_linked())), assigned, pair)
+        .where(~is_covered(F.col("date"), "assigned"))
         .groupBy(*pair)
         .agg(
-            *[F.sum(name).alias(name) for name in ("entries", "seconds", "billable_seconds")],
+            *_time_measures(),
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
+            F.bool_or(F.col("assigned").isNotNull()).alias("ever_assigned"),
         )
-        .join(ranges.select(*pair).distinct().withColumn("ever_assigned", F.lit(True)), pair, "left")
-        .fillna({"ever_assigned": False})
+    )
+
+
+def flags_against_plan(linked: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Per person and project, the entries whose billable flag contradicts the plan for their date.
+
+    An entry conflicts if assignments with the opposite flag cover its date and none with its own does.
+    """
+    pair = ["person_id", "project_id"]
+    entries = _logged(linked.where(is_linked()))
+    for name, flag in (("billable_plan", True), ("other_plan", False)):
+        ranges = person_ranges(assignments.where(F.col("isBillable") == flag), F.col("projectId").alias("project_id"))
+        entries = lookup_join(entries, coverage_steps(ranges, pair, name), pair)
+    to_bill, not_to_bill = (is_covered(F.col("date"), name) for name in ("billable_plan", "other_plan"))
+    return (
+        entries.where((to_bill != not_to_bill) & (F.col("is_billable") != to_bill))
+        .groupBy(*pair, F.col("is_billable").alias("logged_as_billable"))
+        .agg(*_time_measures(), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+        .drop("billable_seconds")
     )
 
 
 def work_in_time_off(linked: DataFrame, time_offs: DataFrame) -> DataFrame:
     """The whole-day time offs during which the person logged time."""
-    days = _logged_days(_logged(linked).where(F.col("duration_seconds") > 0), "person_id")
+    days = _logged(linked).where(F.col("duration_seconds") > 0).groupBy("person_id", "date").agg(*_time_measures())
     ranges = person_ranges(time_offs.where(F.col("minutesPerDay").isNull()), F.col("id").alias("time_off_id"), "kind")
     return (
         join_covered_days(ranges, days, ["person_id"])

@@ -12,7 +12,7 @@ from hourloom.functions.numbers import SECONDS_PER_HOUR, hour_hundredths, money,
 from hourloom.functions.times import month_start
 from hourloom.operators.joins import lookup_join
 from hourloom.operators.totals import with_totals
-from hourloom.reports.capacity import contracts_on_days
+from hourloom.reports.capacity import contract_on, contract_timelines
 
 
 def _level(names: Sequence[str]) -> Column:
@@ -104,9 +104,9 @@ def budget_burn(linked: DataFrame, projects: DataFrame) -> DataFrame:
 
 def cost_at_contract_rate(linked: DataFrame, contracts: DataFrame) -> DataFrame:
     """Every entry, costed at the hourly rate of its person's work contract on its date."""
-    entries = linked.withColumn("person_id", F.col("plan_person_id"))
-    rates = contracts_on_days(contracts, entries.select("person_id", "date").distinct())
-    return lookup_join(entries, rates, ["person_id", "date"]).select(
+    timelines = contract_timelines(contracts).withColumnRenamed("person_id", "plan_person_id")
+    entries = lookup_join(linked, timelines, "plan_person_id")
+    return entries.withColumn("contract", contract_on(F.col("date"))).select(
         "entry_id",
         "plan_person_id",
         "date",

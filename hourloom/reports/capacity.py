@@ -31,10 +31,26 @@ def _contract_ranges(contracts: DataFrame, *terms: str) -> DataFrame:
     return ranges.withColumn("endDate", F.coalesce("endDate", F.lit(date.max)))
 
 
-def contracts_on_days(contracts: DataFrame, days: DataFrame) -> DataFrame:
-    """The `contract` in force for each distinct `person_id` and `date` that has one."""
-    covering = join_covered_days(_contract_ranges(contracts, "costPerHour"), days, ["person_id"])
-    return covering.groupBy("person_id", "date").agg(F.max("contract").alias("contract"))
+def contract_timelines(contracts: DataFrame) -> DataFrame:
+    """Per person, the `timeline` of dates on which the `contract` in force may change, oldest first.
+
+    It holds each date once, so its length is bounded by the calendar and not by the number of contracts.
+    """
+    ranges = _contract_ranges(contracts, "costPerHour")
+    turning_points = F.array_compact(F.array("startDate", F.date_add("endDate", 1)))
+    days = ranges.select("person_id", F.explode(turning_points).alias("date")).distinct()
+    return (
+        stack([days, join_covered_days(ranges, days, ["person_id"])])
+        .groupBy("person_id", "date")
+        .agg(F.max("contract").alias("contract"))
+        .groupBy("person_id")
+        .agg(F.sort_array(F.collect_list(F.struct("date", "contract"))).alias("timeline"))
+    )
+
+
+def contract_on(day: Column) -> Column:
+    """The contract in force on a date, from the row's `timeline`."""
+    return F.try_element_at(F.filter("timeline", lambda change: change["date"] <= day), F.lit(-1))["contract"]
 
 
 def contracted_workdays(contracts: DataFrame, period: Period, *daily: DataFrame) -> DataFrame:

@@ -32,10 +32,14 @@ def last_pull_date(rows: DataFrame) -> Column:
     return rows.select(utc_date(F.max("pulled_at"))).scalar()
 
 
+def pull_dates(rows: DataFrame) -> DataFrame:
+    """One row per `extract_no`, with the UTC date that it was `pulled_on`."""
+    return rows.groupBy("extract_no").agg(utc_date(F.max("pulled_at")).alias("pulled_on"))
+
+
 def pull_calendar(rows: DataFrame) -> DataFrame:
     """One row per `extract_no`, with the `previous` and `next` pull's `extract_no` and `pulled_on`."""
-    pulls = rows.groupBy("extract_no").agg(utc_date(F.max("pulled_at")).alias("pulled_on"))
-    in_order = pulls.agg(F.sort_array(F.collect_list(F.struct("extract_no", "pulled_on"))).alias("pulls"))
+    in_order = pull_dates(rows).agg(F.sort_array(F.collect_list(F.struct("extract_no", "pulled_on"))).alias("pulls"))
     return in_order.select("pulls", F.posexplode("pulls")).select(
         "col.extract_no",
         F.get("pulls", F.col("pos") - 1).alias("previous"),

@@ -28,16 +28,20 @@ class Landing:
         path = self._path(name)
         return reader.format(path.rpartition(".")[2]).load(path)
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._path(name))
+
     def responses(self, name: str) -> DataFrame:
         """A table of landed responses, ready for parsing.
 
         JSON compresses so well that a few small files can hold minutes of parsing. A table that
         would leave cores idle is therefore spread over all of them; a larger one is not shuffled.
         """
+        responses = self.table(name)
         files, size = self._files.usage(self._path(name))
         cores = self.spark.sparkContext.defaultParallelism
         leaves_cores_idle = files < cores and size < cores * _BYTES_PER_SCAN_TASK
-        return self.table(name).repartition(cores, "seq") if leaves_cores_idle else self.table(name)
+        return responses.repartition(cores, "seq") if leaves_cores_idle else responses
 
     def newest(self, name: str) -> DataFrame:
         return newest_extract(self.table(name))

@@ -31,6 +31,9 @@ REPORT_PAGE = (*REPORT_SLICE, "page_no")
 COLLECTION_CHAIN = ("extract_no", "endpoint", "slice_no")
 COLLECTION_PAGE = (*COLLECTION_CHAIN, "page_no")
 
+# Read as this type, an element that is no object is null.
+_RECORDS_TYPE = "array<map<string, variant>>"
+
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add each response's parsed `document`, and whether the response is `good`."""
@@ -47,12 +50,18 @@ def record_count(array_key: str) -> Column:
     return or_zero(F.array_size(F.array_compact(member("document", array_key, "array<struct<>>"))))
 
 
+def record_keys(array_key: str) -> Column:
+    """The distinct top-level keys of the records in a parsed response."""
+    records = F.array_compact(member("document", array_key, _RECORDS_TYPE))
+    return F.array_distinct(F.flatten(F.transform(records, F.map_keys)))
+
+
 def explode_records(parsed: DataFrame, array_key: str) -> DataFrame:
     """One row per `record`, a map of its keys to JSON values.
 
     `seq` becomes the record's order of arrival within its pull; the response's own is `response`.
     """
-    elements = member("document", array_key, "array<map<string, variant>>")
+    elements = member("document", array_key, _RECORDS_TYPE)
     return (
         parsed.select("*", F.posexplode(elements).alias("pos", "record"))
         .where(F.col("record").isNotNull())
@@ -70,7 +79,7 @@ def collection_record_texts(responses: DataFrame) -> DataFrame:
     """Like `collection_records`, but with each `record` as JSON text, its `id` and its `field_count`."""
     # The text is cut from the body, since a variant would print 9600.0 as the integer 9600.
     texts = F.from_json("body", f"{COLLECTION_RECORDS} array<string>")[COLLECTION_RECORDS]
-    fields = member("document", COLLECTION_RECORDS, "array<map<string, variant>>")
+    fields = member("document", COLLECTION_RECORDS, _RECORDS_TYPE)
     return (
         _pages(responses, COLLECTION_PAGE)
         .select(*COLLECTION_PAGE, F.posexplode(F.arrays_zip(texts.alias("text"), fields.alias("fields"))))
@@ -96,6 +105,12 @@ def is_short_page() -> Column:
     return record_count(REPORT_RECORDS) < F.col("page_size")
 
 
+def first_report_pages(responses: DataFrame) -> DataFrame:
+    """The first good response to each request for a report page, parsed, and whether it is `short`."""
+    good = parse_responses(responses).where("good").withColumn("short", is_short_page())
+    return keep_first(good, REPORT_PAGE, ["seq"])
+
+
 def pages_past_the_end(requests: DataFrame, short_pages: DataFrame) -> DataFrame:
     """The keys of the requested report pages that follow the first short page of their slice."""
     ends = short_pages.groupBy(*REPORT_SLICE).agg(F.min("page_no").alias("last_page"))
@@ -109,8 +124,7 @@ def report_records(responses: DataFrame) -> DataFrame:
     Bodies are shuffled once, by page. Only page numbers are compared within a slice, so a slice of
     any length is spread over the cluster.
     """
-    good = parse_responses(responses).where("good").withColumn("short", is_short_page())
-    pages = keep_first(good, REPORT_PAGE, ["seq"])
+    pages = first_report_pages(responses)
     surplus = pages_past_the_end(responses, pages.where("short"))
     return explode_records(pages.join(surplus, list(REPORT_PAGE), "left_anti"), REPORT_RECORDS).drop("short")
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
+from functools import lru_cache
+from typing import NamedTuple
 
-import pyarrow.dataset as ds
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.sources.paging import Request, Response, RetryPolicy
@@ -14,34 +18,74 @@ from hourloom.storage import scratch_folder
 
 NO_WAITING = RetryPolicy(first_wait=0, throttle_wait=0)
 
-# A request reads one row group, so they are kept about as small as a large page.
+# A task holds the bodies of only this many small row groups at a time.
 _ROW_GROUP_BYTES = 256 << 10
+_CACHED_ROW_GROUPS = 8
+
+
+class _RowGroup(NamedTuple):
+    first_chain: str
+    last_chain: str
+    file: pq.ParquetFile
+    number: int
+
+
+def _row_groups(uri: str) -> list[_RowGroup]:
+    file_system, path = fs.FileSystem.from_uri(uri)
+    file = pq.ParquetFile(path, filesystem=file_system)
+    chains = [file.metadata.row_group(number).column(0).statistics for number in range(file.num_row_groups)]
+    return [_RowGroup(chain.min, chain.max, file, number) for number, chain in enumerate(chains)]
+
+
+def _read(group: _RowGroup) -> pa.Table:
+    return group.file.read_row_group(group.number, use_threads=False)
+
+
+class _Recording:
+    """One task's view of the stored responses, which are sorted by chain and arrival."""
+
+    def __init__(self, folder: str):
+        self._folder = folder
+        self._row_groups = lru_cache(_row_groups)
+        self._read = lru_cache(_CACHED_ROW_GROUPS)(_read)
+        self._places = lru_cache(1)(self._find_places)
+
+    def response(self, chain: str, files: Sequence[str], request: str | None, attempt: int) -> Response | None:
+        places = self._places(chain, tuple(files)).get(request, [])
+        if attempt >= len(places):
+            return None
+        group, offset = places[attempt]
+        row = self._read(group).slice(offset, 1).to_pylist()[0]
+        return Response(*map(row.get, Response._fields))
+
+    def _find_places(self, chain: str, files: Sequence[str]) -> dict[str | None, list[tuple[_RowGroup, int]]]:
+        """Where the responses to each request of a chain lie, as far as any retry could reach them."""
+        places = {}
+        for name in files:
+            groups = self._row_groups(f"{self._folder}/{name}")
+            first = bisect_left(groups, chain, key=lambda group: group.last_chain)
+            end = bisect_right(groups, chain, key=lambda group: group.first_chain)
+            for group in groups[first:end]:
+                keys = self._read(group).select(["chain", "request"]).to_pydict()
+                for offset, (owner, request) in enumerate(zip(*keys.values(), strict=True)):
+                    if owner == chain and len(places.setdefault(request, [])) < NO_WAITING.attempts:
+                        places[request].append((group, offset))
+        return places
 
 
 class RecordedService:
-    """A fetch function that looks each attempt up in sorted Parquet files on shared storage."""
+    """A fetch function that gives the recorded responses to a request one by one."""
 
     def __init__(self, folder: str, parameter: str):
         self._folder = folder
         self._parameter = parameter
-        self._files: list[str] = []
-        self._recording: ds.Dataset | None = None
+        self._recording: _Recording | None = None
 
     def __call__(self, request: Request) -> Response | None:
+        self._recording = self._recording or _Recording(self._folder)
         value = request.parameters[self._parameter]
-        key = request.chain["recording"] + ("" if value is None else f"={value}")
-        recording = self._open(request.chain["files"])
-        wanted = (ds.field("request") == key) & (ds.field("attempt") == request.attempt)
-        columns = [name for name in Response._fields if name in recording.schema.names]
-        found = recording.to_table(columns, wanted, use_threads=False).to_pylist()
-        return Response(**found[0]) if found else None
-
-    def _open(self, files: list[str]) -> ds.Dataset:
-        if files != self._files:
-            file_system, path = fs.FileSystem.from_uri(self._folder)
-            self._recording = ds.dataset([f"{path}/{name}" for name in files], filesystem=file_system)
-            self._files = files
-        return self._recording
+        asked = None if value is None else str(value)
+        return self._recording.response(request.chain["chain"], request.chain["files"], asked, request.attempt)
 
 
 def record_service(
@@ -50,20 +94,18 @@ def record_service(
     """The chains that the responses belong to, and a fetch function that plays them back.
 
     A request is known by its chain and the value of `parameter`, which `request_column` recorded.
-    Its responses are given in their order of arrival. They are sorted into ranges once, and each
-    chain is told its files, so that no task holds or scans a whole chain.
+    Spark sorts the responses into shared storage and tells each chain its files, so that no task
+    holds a chain's bodies or scans those of another.
     """
     spark = responses.sparkSession
-    chain = F.to_json(F.struct(*chain_key))
-    keyed = responses.withColumn("request", F.concat_ws("=", chain, request_column))
-    place = F.row_number().over(Window.partitionBy("request").orderBy("seq"))
-    attempts = keyed.withColumn("place", place).where(F.col("place") <= NO_WAITING.attempts)
-    attempts = attempts.withColumn("attempt", F.col("place") - 1)
-
+    keyed = responses.select(
+        F.to_json(F.struct(*chain_key)).alias("chain"), F.col(request_column).cast("string").alias("request"), "*"
+    )
     folder = f"{scratch_folder(spark, 'recording')}/responses"
-    attempts.sort("request").write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+    keyed.sort("chain", "seq").write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
 
-    stored = spark.read.schema(attempts.schema).parquet(folder)
-    files = stored.groupBy(*chain_key).agg(F.sort_array(F.collect_set("_metadata.file_name")).alias("files"))
-    chains = responses.groupBy(*chain_key).agg(F.min("pulled_at").alias("pulled_at"))
-    return chains.join(files, list(chain_key)).withColumn("recording", chain), RecordedService(folder, parameter)
+    stored = spark.read.schema(keyed.schema).parquet(folder)
+    chains = stored.groupBy(*chain_key, "chain").agg(
+        F.min("pulled_at").alias("pulled_at"), F.sort_array(F.collect_set("_metadata.file_name")).alias("files")
+    )
+    return chains, RecordedService(folder, parameter)

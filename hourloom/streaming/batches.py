@@ -47,9 +47,9 @@ def for_each_batch(
     stream: DataFrame, warehouse: Warehouse, table: str, apply: Callable[[DataFrame, BatchTables], None]
 ) -> DataStreamWriter:
     """A writer that maintains `table`. Its checkpoint lies in the warehouse, as the two belong together."""
-    return stream.writeStream.foreachBatch(lambda rows, batch_id: apply(rows, BatchTables(warehouse, batch_id))).option(
-        "checkpointLocation", f"{warehouse.root}/_checkpoints/stream-{quote(table, safe='')}"
-    )
+    checkpoint = f"{warehouse.root}/_checkpoints/stream-{quote(table, safe='')}"
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
+    return writer.foreachBatch(lambda rows, batch_id: apply(rows, BatchTables(warehouse, batch_id)))
 
 
 def drain(writer: DataStreamWriter) -> None:

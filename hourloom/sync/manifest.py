@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Row
 from hourloom.operators.schema import TypePolicy, keep_type
 from hourloom.session import run_concurrently
 from hourloom.sources.extracts import newest_extract
+from hourloom.sources.landing import Landing
 from hourloom.sources.pages import report_entries
 from hourloom.sync.collections import CollectionBatches, lookups_from_records, prepare_collection
 from hourloom.sync.tables import Load, retire_tables
@@ -25,6 +26,9 @@ log = logging.getLogger(__name__)
 # The planner's own record of logged time, which the tracker has replaced.
 RETIRED_TABLES = ("plan_actuals",)
 
+# The `source_kind` of a manifest row for time entries. Any other value means the planner.
+TRACKER = "tracker"
+
 
 @dataclass
 class RunReport:
@@ -66,7 +70,7 @@ def sync_manifest(
         table = spec.table_name
         if table in retired:
             return Load(warehouse, table)
-        if spec.source_kind == "tracker":
+        if spec.source_kind == TRACKER:
             raw, lookups = report_entries(newest_extract(report_pages)), lookups_from_records(batches.all_records)
             return prepare_entries(warehouse, table, raw, lookups, full_refresh=full_refresh)
         if not batches.extracts(spec.endpoint):
@@ -91,3 +95,13 @@ def sync_manifest(
     else:
         log.info("run finished: %s", report.as_dict())
     return report
+
+
+def sync_landing(
+    landing: Landing, warehouse: Warehouse, landed: Callable[[DataFrame], DataFrame] | None = None, **options: Any
+) -> RunReport:
+    """`sync_manifest` on a landing folder. `landed` narrows its pages, to run as of an earlier pull."""
+    pages = [landing.responses(name) for name in ("collection_pages", "report_pages")]
+    if landed:
+        pages = map(landed, pages)
+    return sync_manifest(landing.table("sync_manifest"), *pages, warehouse, **options)

@@ -56,5 +56,6 @@ def migrate_collections(responses: DataFrame, warehouse: Warehouse) -> DataFrame
     """
     batches = CollectionBatches(responses)
     changing = [endpoint for endpoint in batches.endpoints() if _changes_type(batches, endpoint)]
-    reports = run_concurrently(warehouse.spark, [partial(_sync_and_report, warehouse, batches, name) for name in changing])
+    syncs = [partial(_sync_and_report, warehouse, batches, endpoint) for endpoint in changing]
+    reports = run_concurrently(warehouse.spark, syncs)
     return small_table(warehouse.spark, [row for report in reports for row in report], _REPORT_COLUMNS)

@@ -15,9 +15,8 @@ from hourloom.functions.times import Period, utc_date
 from hourloom.operators.dedupe import keep_first, keep_latest
 from hourloom.operators.merge import refresh_rows, upsert_rows
 from hourloom.session import run_concurrently
-from hourloom.storage import materialize
 from hourloom.sync.tables import Load, audit_key, staging_table
-from hourloom.warehouse import Draft, Warehouse
+from hourloom.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -35,38 +34,41 @@ def _report(table: str, findings: dict[str, Any]) -> None:
             log.warning("%s: %s", table, warning.format(**findings))
 
 
-def _stage_and_merge(warehouse: Warehouse, table: str, facts: DataFrame, full_refresh: bool) -> tuple[int, Draft]:
-    staging = warehouse.replace(staging_table(table), keep_first(facts, [ENTRY_KEY], ["seq"]).drop("seq"))
-    batch = warehouse.read(staging.table).dropna(subset=ENTRY_KEY)
+def _merged(warehouse: Warehouse, table: str, staged: DataFrame, full_refresh: bool) -> DataFrame:
+    batch = keep_first(staged.dropna(subset=ENTRY_KEY), [ENTRY_KEY], ["seq"]).drop("seq")
     target = warehouse.get(table)
     if full_refresh:
-        return staging.rows, warehouse.draft(table, refresh_rows(target, batch))
+        return refresh_rows(target, batch)
     if target is not None and audit_key(table, target, ENTRY_KEY).duplicates:
         target = keep_latest(target, ENTRY_KEY)
-    return staging.rows, warehouse.draft(table, upsert_rows(target, batch, ENTRY_KEY))
+    return upsert_rows(target, batch, ENTRY_KEY, unique=True)
 
 
 def prepare_facts(warehouse: Warehouse, table: str, facts: DataFrame, *, full_refresh: bool = False) -> Load:
     """Stage linked facts that have their `seq`, and write the table's next contents.
 
-    The first copy of each id is kept, and duplicates that the table has gathered go in the same
-    write. The batch's profile, match coverage and hour reconciliation are logged and returned as
-    `findings`; none of them stops the load.
+    Staging holds every copy of an id, and the first is merged. Duplicates that the table has gathered
+    go in the same write. The batch's profile, match coverage and hour reconciliation are logged and
+    returned as `findings`; none of them stops the load.
     """
-    facts = materialize(facts)
-    if facts.isEmpty():
+    staging = warehouse.draft(staging_table(table), facts)
+    if not staging.rows:
+        staging.folder.remove()
         return Load(warehouse, table)
-    measured, reconciled, (rows_processed, draft) = run_concurrently(
+    warehouse.publish(staging)
+    staged = warehouse.read(staging.table)
+
+    measured, reconciled, draft = run_concurrently(
         warehouse.spark,
         [
-            facts.agg(*profile_measures(), *coverage_measures()).first,
-            reconcile(facts).first,
-            lambda: _stage_and_merge(warehouse, table, facts, full_refresh),
+            staged.agg(*profile_measures(), *coverage_measures()).first,
+            reconcile(staged).first,
+            lambda: warehouse.draft(table, _merged(warehouse, table, staged, full_refresh)),
         ],
     )
     findings = measured.asDict() | reconciled.asDict()
     _report(table, findings)
-    return Load(warehouse, table, rows_processed, draft, findings)
+    return Load(warehouse, table, staging.rows - reconciled.dropped_rows, draft, findings)
 
 
 def prepare_entries(

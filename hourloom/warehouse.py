@@ -8,7 +8,7 @@ Each table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import quote, unquote
@@ -104,6 +104,21 @@ class Warehouse:
         self.publish(draft)
         return draft
 
+    def replace_each(self, tables: Sequence[str], rows: DataFrame, choice: Column) -> None:
+        """Replace several tables in one pass. `choice` is the index in `tables` that each row goes to."""
+        work = self._files.new_folder(f"{self.root}/_work", "split")
+        try:
+            rows.withColumn("choice", choice).write.partitionBy("choice").parquet(f"{work.path}/rows")
+            for index, table in enumerate(tables):
+                part, folder = f"{work.path}/rows/choice={index}", self._new_version(table).path
+                if self._files.exists(part):
+                    self._files.move(part, f"{folder}/data")
+                else:
+                    rows.limit(0).write.parquet(f"{folder}/data")
+                self._files.touch(f"{folder}/{PUBLISHED}")
+        finally:
+            work.remove()
+
     def drop(self, table: str) -> bool:
         """Drop the table by publishing a version without data. Tells whether it existed."""
         existed = self.exists(table)
