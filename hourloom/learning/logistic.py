@@ -6,12 +6,14 @@ from run to run. They are rounded here, and rows are scored with plain column ar
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourloom.functions.numbers import or_zero
 from hourloom.session import small_table
 from hourloom.storage import materialize_measured
 
@@ -41,12 +43,13 @@ def fit_logistic(examples: DataFrame, penalty: float) -> DataFrame:
 
 def with_probability(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Add the model's `probability` for each row's `features` vector, which may be sparse or dense."""
+    fitted = model.first()
+    # One constant in the plan. As a column, the weights would be copied into every row.
+    weights = F.from_json(F.lit(json.dumps(fitted.weights)), "array<double>")
     vector = F.unwrap_udt("features")
 
     def term(value: Column, place: Column) -> Column:
-        weight = F.get("model.weights", F.coalesce(F.get(vector["indices"], place), place))
-        return value * F.coalesce(weight, F.lit(0.0))
+        return value * or_zero(F.get(weights, F.coalesce(F.get(vector["indices"], place), place)))
 
-    margin = F.aggregate(F.transform(vector["values"], term), F.col("model.intercept"), lambda total, x: total + x)
-    with_model = rows.withColumn("model", model.select(F.struct("intercept", "weights")).scalar())
-    return with_model.withColumn("probability", 1 / (1 + F.exp(-margin))).drop("model")
+    margin = F.aggregate(F.transform(vector["values"], term), F.lit(fitted.intercept), lambda total, x: total + x)
+    return rows.withColumn("probability", 1 / (1 + F.exp(-margin)))

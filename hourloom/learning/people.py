@@ -58,12 +58,23 @@ def _candidates(activity: DataFrame, persons: DataFrame, assignments: DataFrame)
     )
     user_clues = _describe(activity.select("user_id", "name").distinct(), activity.dropna(subset="project"), "user_id")
     evidence = F.sort_array(F.collect_set("kind")).alias("evidence")
-    features = F.array(*[F.array_contains("evidence", kind).cast("double") for kind in CLUE_KINDS])
-    return (
-        lookup_join(user_clues, telling, ["kind", "clue"], "inner")
-        .groupBy("user_id", "person_id")
-        .agg(evidence)
-        .withColumn("features", array_to_vector(features))
+    return lookup_join(user_clues, telling, ["kind", "clue"], "inner").groupBy("user_id", "person_id").agg(evidence)
+
+
+def _with_features(candidates: DataFrame) -> DataFrame:
+    present = [F.array_contains("evidence", kind).cast("double") for kind in CLUE_KINDS]
+    return candidates.withColumn("features", array_to_vector(F.array(*present)))
+
+
+def _examples(candidates: DataFrame) -> DataFrame:
+    """The candidates of linked users, each as it is and as it would be with the name mistyped.
+
+    Users whose email is right mostly have their name right too, and would teach nothing about near misses.
+    """
+    mistyped = F.array_except("evidence", F.lit(["name", "name_on_project"]))
+    return candidates.dropna(subset="plan_person_id").select(
+        F.explode(F.array("evidence", mistyped)).alias("evidence"),
+        (F.col("person_id") == F.col("plan_person_id")).alias("label"),
     )
 
 
@@ -85,9 +96,8 @@ def propose_people(linked: DataFrame, people: DataFrame, assignments: DataFrame,
     known = _most_used(activity, "plan_person_id")
     candidates = materialize(_candidates(activity, persons, assignments).join(known, "user_id", "left"))
 
-    is_right = F.col("person_id") == F.col("plan_person_id")
-    model = fit_logistic(candidates.withColumn("label", is_right).dropna(subset="label"), _PENALTY)
-    scored = with_probability(candidates.where(F.col("plan_person_id").isNull()), model)
+    model = fit_logistic(_with_features(_examples(candidates)), _PENALTY)
+    scored = with_probability(_with_features(candidates.where(F.col("plan_person_id").isNull())), model)
     likely = scored.where(F.col("probability") >= min_probability)
     best = keep_first(likely, ["user_id"], [F.desc("probability"), F.size("evidence").desc(), "person_id"])
 

@@ -1,25 +1,21 @@
 """Suggesting the project of an entry, with a decision list.
 
-Each context, such as a user or a word, has one rule: the project seen with it most, recent entries
-counting more. An entry takes the most reliable rule among its contexts. So the work per entry does
-not grow with the number of projects that a user or a word has been seen with.
+Each context, such as a user or a word, has one rule: the project seen with it most. An entry takes
+the most reliable rule among its contexts. So the work per entry does not grow with the number of
+projects that a user or a word has been seen with.
 """
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.learning.features import words
-from hourloom.operators.dedupe import keep_first
+from hourloom.operators.dedupe import copies_per_key, keep_first
 from hourloom.operators.joins import lookup_join
 
-HALF_LIFE_DAYS = 10
-
-# Weights are whole numbers, so that their sums are the same in any order. Today's entry has this one.
-_FULL_WEIGHT = 1 << 20
+# A rule is judged as if this many more entries contradicted it, which discounts those with few entries.
+_ASSUMED_MISSES = 2
 
 
 def _contexts() -> Column:
@@ -27,16 +23,13 @@ def _contexts() -> Column:
     return F.explode(F.concat(F.array_compact(F.array(F.lit("anyone:"), user)), words("description")))
 
 
-def learn_project_rules(facts: DataFrame, today: date) -> DataFrame:
+def learn_project_rules(facts: DataFrame) -> DataFrame:
     """Per `context`, its `suggested_project_id` and the `confidence`: that project's discounted share."""
-    weight = F.ceil(_FULL_WEIGHT * F.pow(0.5, F.datediff(F.lit(today), "date") / HALF_LIFE_DAYS))
-    seen = facts.withColumn("weight", weight).withColumn("context", _contexts())
-    pairs = seen.groupBy("context", "project_id").agg(F.sum("weight").alias("weight"), F.count("*").alias("entries"))
-    totals = pairs.groupBy("context").agg(F.sum("weight").alias("all_weight"))
-    # A rule that rests on a handful of entries is discounted, as its share may be chance.
-    confidence = F.col("weight") / F.col("all_weight") * F.col("entries") / (F.col("entries") + 0.5)
+    pairs = copies_per_key(facts.withColumn("context", _contexts()), ["context", "project_id"])
+    totals = pairs.groupBy("context").agg(F.sum("copies").alias("entries"))
+    confidence = F.col("copies") / (F.col("entries") + _ASSUMED_MISSES)
     return (
-        keep_first(pairs, ["context"], [F.desc("weight"), "project_id"])
+        keep_first(pairs, ["context"], [F.desc("copies"), "project_id"])
         .join(totals, "context")
         .select("context", F.col("project_id").alias("suggested_project_id"), confidence.alias("confidence"))
     )

@@ -44,7 +44,7 @@ def suggest_project(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -
     used = ["entry_id", "project_id", "date", "user_id", "description"]
     facts = Landing(spark, data_dir).current_entries().select(*used)
     known, others = _split(facts, F.col("project_id") != "", cutoff)
-    return suggest_projects(others, learn_project_rules(known, cutoff))
+    return suggest_projects(others, learn_project_rules(known))
 
 
 def forecast_project_hours(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, weeks: int = 4) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hourloom.entries.lookups import Lookups, person_lookup, project_lookup
 from hourloom.sources.schemas import LANDED_TABLES
 
 PULLED_AT = datetime(2024, 6, 30, 23, 30, tzinfo=UTC)
@@ -59,6 +60,16 @@ def write_landing(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def entry(entry_id: str, seconds: int, day: str = "2024-06-03", **fields: Any) -> dict:
+    return {"_id": entry_id, "timeInterval": {"start": f"{day}T09:00:00Z", "duration": seconds}} | fields
+
+
+def lookups_of(spark: SparkSession, emails: dict[int, str], names: dict[int, str]) -> Lookups:
+    people = landed(spark, "people", [{"id": person, "email": email} for person, email in emails.items()])
+    projects = landed(spark, "projects", [{"id": project, "name": name} for project, name in names.items()])
+    return Lookups(person_lookup(people), project_lookup(projects))
+
+
 def report_page(entries: list, page_no: int = 1, **columns: Any) -> dict:
     body = json.dumps({"timeentries": entries})
     return {"slice_no": 0, "page_no": page_no, "page_size": 1000, "status": 200, "body": body} | columns
