@@ -10,13 +10,27 @@ from hourloom.functions.numbers import hour_hundredths, rounded_hours, total
 from hourloom.operators.dedupe import keep_first
 
 
+# What an example shows of an entry before and after flattening.
+_RAW_FIELDS = ("billable", "seq", "userName", "projectName", "billableAmount", "duration")
+_FACT_FIELDS = ("user_name", "project_name", "billable_amount", "duration_hours")
+
+
+def _before_and_after(raw: DataFrame, *keep: str) -> DataFrame:
+    return flatten(raw.withColumn("duration", F.col("timeInterval.duration")), ["extract_no", *_RAW_FIELDS, *keep])
+
+
 def flag_census(raw: DataFrame) -> DataFrame:
-    """Per pull of JSON entries: the raw flag's values beside the fact's, and the hours by either."""
+    """Per pull of JSON entries: the raw flag's values beside the fact's, and the hours by either.
+
+    `examples` holds the first billable and the first non-billable entry, found in the same pass.
+    """
     has_key = F.array_contains("present_keys", "billable")
     fact_all, fact_billable = total("hundredths"), total("hundredths", "is_billable")
     raw_all, raw_billable = total("duration_seconds"), total("duration_seconds", "billable")
+    example = F.struct(F.struct(*_RAW_FIELDS).alias("raw"), F.struct("is_billable", *_FACT_FIELDS).alias("fact"))
+    firsts = [F.min_by(example, F.when(F.col("billable") == flag, F.col("seq"))) for flag in (True, False)]
     return (
-        flatten(raw, ["extract_no", "billable", "present_keys"])
+        _before_and_after(raw, "present_keys")
         .withColumn("hundredths", hour_hundredths("duration_seconds"))
         .groupBy("extract_no")
         .agg(
@@ -31,6 +45,7 @@ def flag_census(raw: DataFrame) -> DataFrame:
             ((fact_all - fact_billable) / 100).alias("fact_non_billable_hours"),
             rounded_hours(raw_billable).alias("raw_billable_hours"),
             rounded_hours(raw_all - raw_billable).alias("raw_non_billable_hours"),
+            F.array_compact(F.array(*firsts)).alias("examples"),
         )
     )
 
@@ -38,6 +53,4 @@ def flag_census(raw: DataFrame) -> DataFrame:
 def flag_examples(raw: DataFrame) -> DataFrame:
     """Each pull's first billable and first non-billable entry: some raw fields, then their facts."""
     firsts = keep_first(raw.where(F.col("billable").isNotNull()), ["extract_no", "billable"], ["seq"])
-    before = ["extract_no", "billable", "seq", "userName", "projectName", "billableAmount", "duration"]
-    facts = flatten(firsts.withColumn("duration", F.col("timeInterval.duration")), before)
-    return facts.select(*before, "user_name", "project_name", "billable_amount", "duration_hours")
+    return _before_and_after(firsts).select("extract_no", *_RAW_FIELDS, *_FACT_FIELDS)

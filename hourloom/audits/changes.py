@@ -13,7 +13,6 @@ from hourloom.functions.numbers import or_zero, total
 from hourloom.functions.times import month_start, window_start
 from hourloom.operators.dedupe import keep_first, newest_first
 from hourloom.sources.extracts import pull_calendar, pull_dates
-from hourloom.storage import materialize
 
 
 def _identified(raw: DataFrame) -> DataFrame:
@@ -21,8 +20,8 @@ def _identified(raw: DataFrame) -> DataFrame:
 
 
 def _with_neighbouring_pulls(rows: DataFrame, raw: DataFrame) -> DataFrame:
-    # Stored first, so that the planner sees how small the calendar is and broadcasts it.
-    return rows.join(materialize(pull_calendar(raw)), "extract_no")
+    # The calendar has one row per pull, however large the pulls are.
+    return rows.join(F.broadcast(pull_calendar(raw)), "extract_no")
 
 
 def _change(extract_no: str, kind: str, fields: Column, seconds: Column) -> Column:

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.entries.facts import ENTRY_KEY
+from hourloom.entries.lookups import Lookups
+from hourloom.entries.totals import sum_entries
 from hourloom.functions.numbers import hour_hundredths, percentage_text, rounded_hours, total
 from hourloom.functions.text import blank_to_null
 from hourloom.operators.numbering import number_rows
@@ -53,11 +55,11 @@ def profile_measures() -> list[Column]:
     ]
 
 
-def coverage_measures() -> list[Column]:
-    entries = F.count("*")
+def coverage_measures(entries_per_row: Column) -> list[Column]:
+    entries = total(entries_per_row)
     measures = [entries.alias("entries")]
     for kind, flag in (("people", "person_matched_by_email"), ("projects", "project_matched_by_name")):
-        matched = F.count_if(flag)
+        matched = total(entries_per_row, flag)
         measures += [
             matched.alias(f"matched_{kind}"),
             (entries - matched).alias(f"unmatched_{kind}"),
@@ -71,9 +73,10 @@ def profile(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return facts.groupBy(*by).agg(*profile_measures())
 
 
-def coverage(linked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def coverage(facts: DataFrame, lookups: Lookups, by: Sequence[str] = ()) -> DataFrame:
     """How many entries found their planner person and project."""
-    return linked.groupBy(*by).agg(*coverage_measures())
+    linked = lookups.link(sum_entries(facts, *by, "user_email", "project_name"))
+    return linked.groupBy(*by).agg(*coverage_measures(F.col("entries")))
 
 
 def reconcile(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -95,3 +95,7 @@ class Period:
 
     def contains(self, day: Column | str) -> Column:
         return as_column(day).between(F.lit(self.first), F.lit(self.last))
+
+    def week_start(self, day: Column | str) -> Column:
+        """The first date of the period that is in the same week as a date of the period."""
+        return F.greatest(week_start(day), F.lit(self.first))

@@ -58,7 +58,9 @@ def _candidates(activity: DataFrame, persons: DataFrame, assignments: DataFrame)
     )
     user_clues = _describe(activity.select("user_id", "name").distinct(), activity.dropna(subset="project"), "user_id")
     evidence = F.sort_array(F.collect_set("kind")).alias("evidence")
-    return lookup_join(user_clues, telling, ["kind", "clue"], "inner").groupBy("user_id", "person_id").agg(evidence)
+    # Spark's size estimates ignore `explode`, so it must not pick a broadcast from them.
+    pointers = lookup_join(user_clues, telling.hint("merge"), ["kind", "clue"], "inner")
+    return pointers.groupBy("user_id", "person_id").agg(evidence)
 
 
 def _with_features(candidates: DataFrame) -> DataFrame:

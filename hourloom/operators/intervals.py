@@ -43,7 +43,7 @@ def overlapping_pairs(intervals: DataFrame, key: str, identifier: str) -> DataFr
     )
 
     first, second = (F.struct(f"{side}.start_time", f"{side}.{identifier}") for side in ("first", "second"))
-    # The planner's size estimates ignore `explode`, so it must not pick a broadcast from them.
+    # Spark's size estimates ignore `explode`, so it must not pick a broadcast from them.
     return (
         spans.join(starts.hint("merge"), [key, "grid", "cell"])
         .where((first < second) & (F.col("second.start_time") < F.col("first.end_time")))

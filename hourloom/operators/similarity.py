@@ -71,7 +71,7 @@ def nearest_texts(probes: DataFrame, choices: DataFrame, max_distance: int) -> D
     near_short = _deletion_signatures(probes.where(excess <= max_distance), "probe", max_distance).drop("gaps")
     near_long = _piece_signatures(probes.where(excess > -max_distance), "probe", max_distance, slack=max_distance)
 
-    # The planner's size estimates ignore `explode`, so it must not pick a broadcast from them.
+    # Spark's size estimates ignore `explode`, so it must not pick a broadcast from them.
     matches = (
         near_short.unionByName(near_long)
         .join(index.hint("merge"), "signature")

@@ -31,7 +31,6 @@ from hourloom.sources.extracts import last_pull_date
 from hourloom.sources.landing import Landing
 from hourloom.sources.pages import report_entries
 from hourloom.sources.paging import REPORT_PAGE_SIZE
-from hourloom.storage import materialize
 from hourloom.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -135,10 +134,13 @@ def first_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def billable_diagnostic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the billable flag from the raw pages to the facts. Two examples per pull are logged."""
-    raw = materialize(report_entries(Landing(spark, data_dir).responses("report_pages")))
-    for example in sorted(flag_examples(raw).collect()):
-        log.info("first entry with billable=%s, raw and flattened: %s", example.billable, example.asDict())
-    return flag_census(raw)
+    census = flag_census(report_entries(Landing(spark, data_dir).responses("report_pages")))
+    # One row per pull. Keeping these spares a second parse of every page for the result.
+    pulls = census.toArrow()
+    for pull in pulls.sort_by("extract_no").to_pylist():
+        for example in pull["examples"]:
+            log.info("pull %d: %s is flattened to %s", pull["extract_no"], example["raw"], example["fact"])
+    return spark.createDataFrame(pulls.drop_columns("examples"))
 
 
 def profile_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +158,7 @@ def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(spark, data_dir)
     people = person_lookup(landing.table("people"), PER_PULL)
     projects = project_lookup(landing.table("projects"), PER_PULL)
-    return coverage(Lookups(people, projects).link(_all_facts(spark, data_dir)), PER_PULL)
+    return coverage(_all_facts(spark, data_dir), Lookups(people, projects), PER_PULL)
 
 
 def reconcile_hours(spark: SparkSession, data_dir: str) -> DataFrame:

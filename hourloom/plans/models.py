@@ -50,7 +50,7 @@ def suggest_project(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -
 def forecast_project_hours(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, weeks: int = 4) -> DataFrame:
     """Each project's hours for the coming weeks, from its history and the plan."""
     landing = Landing(spark, data_dir)
-    return forecast_hours(landing.entries_with_projects(), landing.current("assignments"), cutoff, weeks)
+    return forecast_hours(landing.daily_project_time(), landing.current("assignments"), cutoff, weeks)
 
 
 def cluster_work_patterns(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:

@@ -7,7 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hourloom.entries.facts import flatten, starts_in_window
-from hourloom.functions.times import Period
+from hourloom.entries.lookups import link_people
+from hourloom.entries.totals import sum_entries
+from hourloom.functions.times import Period, month_start
 from hourloom.reports import activity, adherence, billing, capacity, estimates
 from hourloom.sources.extracts import last_pull_date
 from hourloom.sources.landing import Landing
@@ -21,7 +23,8 @@ THIRTEEN_WEEKS_AHEAD = Period(date(2024, 7, 1), date(2024, 9, 29))
 
 def person_project_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The billable and other hours that each planner person logged on each planner project."""
-    return billing.hours_per_person_and_project(Landing(spark, data_dir).linked_entries())
+    landing = Landing(spark, data_dir)
+    return billing.hours_per_person_and_project(landing.current_entries(), landing.lookups())
 
 
 def user_project_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +42,7 @@ def client_billing_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_budget_burn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's billed amount to date against its budget, and the day it first overran."""
     landing = Landing(spark, data_dir)
-    return billing.budget_burn(landing.entries_with_projects(), landing.current("projects"))
+    return billing.budget_burn(landing.daily_project_time(), landing.current("projects"))
 
 
 def contract_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +55,16 @@ def top_projects_per_team(spark: SparkSession, data_dir: str, places: int = 3) -
     """The projects that took most of each team's time in each month."""
     landing = Landing(spark, data_dir)
     people, projects = landing.current("people"), landing.current("projects")
-    return billing.top_projects(landing.linked_entries(), people, projects, places)
+    months = sum_entries(landing.current_entries(), "user_email", "project_name", per=month_start)
+    return billing.top_projects(landing.lookups().link(months), people, projects, places)
 
 
 def planned_vs_actual(spark: SparkSession, data_dir: str, period: Period = HALF_YEAR) -> DataFrame:
     """Assigned time beside logged time, per person, project and week."""
     landing = Landing(spark, data_dir)
-    return adherence.plan_variance(landing.linked_entries(), landing.current("assignments"), period)
+    entries = landing.current_entries().where(period.contains("date"))
+    weeks = sum_entries(entries, "user_email", "project_name", per=period.week_start)
+    return adherence.plan_variance(landing.lookups().link(weeks), landing.current("assignments"), period)
 
 
 def person_utilization(spark: SparkSession, data_dir: str, period: Period = HALF_YEAR) -> DataFrame:
@@ -136,7 +142,8 @@ def duration_outliers(spark: SparkSession, data_dir: str, threshold: float = 5.0
 def manager_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount and logged time, summed up the reporting lines to any depth."""
     landing = Landing(spark, data_dir)
-    return activity.time_per_reporting_line(landing.entries_with_people(), landing.current("people"))
+    logged = link_people(sum_entries(landing.current_entries(), "user_email"), landing.person_lookup())
+    return activity.time_per_reporting_line(logged, landing.current("people"))
 
 
 def approx_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

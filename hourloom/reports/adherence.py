@@ -15,13 +15,8 @@ from hourloom.reports.capacity import assigned_weeks, contracted_workdays, perso
 
 def _logged(linked: DataFrame) -> DataFrame:
     """The dated entries that have a planner person, under the plan's names for their ids."""
-    return linked.where(F.col("plan_person_id").isNotNull() & F.col("date").isNotNull()).select(
-        F.col("plan_person_id").alias("person_id"),
-        F.col("plan_project_id").alias("project_id"),
-        "date",
-        "duration_seconds",
-        "is_billable",
-    )
+    ids = {"person_id": F.col("plan_person_id"), "project_id": F.col("plan_project_id")}
+    return linked.dropna(subset=["plan_person_id", "date"]).withColumns(ids)
 
 
 def _time_measures() -> list[Column]:

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourloom.entries.lookups import is_linked
-from hourloom.functions.numbers import SECONDS_PER_HOUR, hour_hundredths, money, ratio, rounded_hours, total
+from hourloom.entries.lookups import Lookups, is_linked
+from hourloom.entries.totals import sum_entries
+from hourloom.functions.numbers import SECONDS_PER_HOUR, money, ratio, rounded_hours, total
 from hourloom.functions.times import month_start
 from hourloom.operators.joins import lookup_join
 from hourloom.operators.totals import with_totals
@@ -19,18 +20,15 @@ def _level(names: Sequence[str]) -> Column:
     return F.get(F.lit(list(names)), "depth").alias("summary_level")
 
 
-def hours_per_person_and_project(linked: DataFrame) -> DataFrame:
+def hours_per_person_and_project(facts: DataFrame, lookups: Lookups) -> DataFrame:
     """The entries' rounded hours, summed exactly per pair of planner ids. Unlinked entries stay."""
-    every, billable = total("hundredths"), total("hundredths", "is_billable")
-    return (
-        linked.withColumn("hundredths", hour_hundredths("duration_seconds"))
-        .groupBy("plan_person_id", "plan_project_id")
-        .agg(
-            F.count("*").alias("entries"),
-            (every / 100).alias("total_hours"),
-            (billable / 100).alias("billable_hours"),
-            ((every - billable) / 100).alias("non_billable_hours"),
-        )
+    linked = lookups.link(sum_entries(facts, "user_email", "project_name", "is_billable"))
+    every, billable = total("hour_hundredths"), total("hour_hundredths", "is_billable")
+    return linked.groupBy("plan_person_id", "plan_project_id").agg(
+        total("entries").alias("entries"),
+        (every / 100).alias("total_hours"),
+        (billable / 100).alias("billable_hours"),
+        ((every - billable) / 100).alias("non_billable_hours"),
     )
 
 

@@ -14,7 +14,7 @@ from hourloom.reports.activity import trailing_days
 SKETCH_PRECISION = 14
 
 # The rank of an estimated quantile is off by at most one part in this many.
-QUANTILE_ACCURACY = 2000
+QUANTILE_ACCURACY = 1000
 PERCENTILES = (50, 90, 99)
 
 

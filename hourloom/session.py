@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-CONCURRENT_JOBS = 8
+CONCURRENT_JOBS = 16
 
 RUNTIME_SETTINGS = {
     # Split a hot join key over several tasks even where that costs the next step a shuffle.
@@ -52,6 +52,15 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return configure(builder.getOrCreate())
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session like the given one but for some settings. The given one is left as it is."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | settings).items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> Generator[Any, None, None]:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle.
 

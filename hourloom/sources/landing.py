@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourloom.entries.facts import current_facts
 from hourloom.entries.lookups import Lookups, link_people, link_projects, person_lookup, project_lookup
+from hourloom.entries.totals import sum_entries
 from hourloom.session import configure
 from hourloom.sources.extracts import current_rows, newest_extract
 from hourloom.sources.schemas import LANDED_TABLES, PLANNER_TABLES
@@ -65,12 +66,14 @@ class Landing:
         """The latest state of every time entry, as unlinked facts."""
         return current_facts(self.table("time_entries"))
 
+    def daily_project_time(self) -> DataFrame:
+        """The current entries summed per project name, billable flag and date, with `plan_project_id`."""
+        days = sum_entries(self.current_entries(), "project_name", "is_billable", "date")
+        return link_projects(days, self.project_lookup())
+
     def entries_with_people(self) -> DataFrame:
         return link_people(self.current_entries(), self.person_lookup())
 
-    def entries_with_projects(self) -> DataFrame:
-        return link_projects(self.current_entries(), self.project_lookup())
-
     def linked_entries(self) -> DataFrame:
         """The current entries with their planner person and project."""
         return self.lookups().link(self.current_entries())

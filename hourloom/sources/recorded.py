@@ -37,8 +37,13 @@ def _row_groups(uri: str) -> list[_RowGroup]:
     return [_RowGroup(chain.min, chain.max, file, number) for number, chain in enumerate(chains)]
 
 
-def _read(group: _RowGroup) -> pa.Table:
-    return group.file.read_row_group(group.number, use_threads=False)
+def _read_keys(group: _RowGroup) -> list[tuple[str, str | None]]:
+    keys = group.file.read_row_group(group.number, ["chain", "request"], use_threads=False).to_pydict()
+    return list(zip(keys["chain"], keys["request"], strict=True))
+
+
+def _read_responses(group: _RowGroup) -> pa.Table:
+    return group.file.read_row_group(group.number, Response._fields, use_threads=False)
 
 
 class _Recording:
@@ -47,7 +52,8 @@ class _Recording:
     def __init__(self, folder: str):
         self._folder = folder
         self._row_groups = lru_cache(_row_groups)
-        self._read = lru_cache(_CACHED_ROW_GROUPS)(_read)
+        self._keys = lru_cache(_CACHED_ROW_GROUPS)(_read_keys)
+        self._responses = lru_cache(_CACHED_ROW_GROUPS)(_read_responses)
         self._places = lru_cache(1)(self._find_places)
 
     def response(self, chain: str, files: Sequence[str], request: str | None, attempt: int) -> Response | None:
@@ -55,8 +61,7 @@ class _Recording:
         if attempt >= len(places):
             return None
         group, offset = places[attempt]
-        row = self._read(group).slice(offset, 1).to_pylist()[0]
-        return Response(*map(row.get, Response._fields))
+        return Response(**self._responses(group).slice(offset, 1).to_pylist()[0])
 
     def _find_places(self, chain: str, files: Sequence[str]) -> dict[str | None, list[tuple[_RowGroup, int]]]:
         """Where the responses to each request of a chain lie, as far as any retry could reach them."""
@@ -66,8 +71,7 @@ class _Recording:
             first = bisect_left(groups, chain, key=lambda group: group.last_chain)
             end = bisect_right(groups, chain, key=lambda group: group.first_chain)
             for group in groups[first:end]:
-                keys = self._read(group).select(["chain", "request"]).to_pydict()
-                for offset, (owner, request) in enumerate(zip(*keys.values(), strict=True)):
+                for offset, (owner, request) in enumerate(self._keys(group)):
                     if owner == chain and len(places.setdefault(request, [])) < NO_WAITING.attempts:
                         places[request].append((group, offset))
         return places

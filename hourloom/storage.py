@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
+class Usage(NamedTuple):
+    files: int
+    size: int
+
+
 class FileSystem:
     """The file system that holds `root`, reached with the session's own Hadoop configuration."""
 
@@ -23,10 +28,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def usage(self, path: str) -> tuple[int, int]:
+    def usage(self, path: str) -> Usage:
         """The number of files at or under the path, and their bytes."""
         summary = self._fs.getContentSummary(self._path(path))
-        return summary.getFileCount(), summary.getLength()
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def children(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it is missing."""
@@ -108,7 +113,7 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into shared scratch space and return them as a scan.
 
-    This cuts the lineage, survives the loss of any executor, and tells the planner the true size
+    This cuts the lineage, survives the loss of any executor, and tells the optimizer the true size
     of the rows, so that it broadcasts them only if they are small.
     """
     return materialize_measured(rows)[0]

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from hourloom.session import session_with
 from hourloom.storage import FileSystem, scratch_folder
 from hourloom.streaming.batches import drain
 
+_BYTES_PER_PARTITION = 64 << 20
+
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str, **options: str) -> DataFrame:
     """The Parquet files that arrive in or under a folder. `maxBytesPerTrigger` bounds a batch."""
@@ -32,7 +35,11 @@ def replay(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], delive
 
     files = FileSystem(spark, folder)
     files.make_folder(inbox)
-    writer = job(read_inbox(spark, inbox, rows.schema))
+    # Adaptive execution cannot merge partitions of streaming state, so a small table gets few.
+    needed = max(spark.sparkContext.defaultParallelism, files.usage(waiting).size // _BYTES_PER_PARTITION)
+    partitions = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    sized = session_with(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+    writer = job(read_inbox(sized, inbox, rows.schema))
     parts = [name for name in files.children(waiting) if name.startswith("delivery=")]
     for number, name in enumerate(parts):
         files.move(f"{waiting}/{name}", f"{inbox}/{number}")

@@ -31,7 +31,8 @@ class CollectionBatches:
 
     def __init__(self, responses: DataFrame):
         records = collection_records(responses).select("extract_no", "seq", "record", "endpoint")
-        self.all_records = materialize_by(records, "endpoint")
+        # A folder cannot be named after empty text, and reads back as null.
+        self.all_records = materialize_by(records, "endpoint").fillna({"endpoint": ""})
         self.schemas = infer_schemas(self.all_records, ["endpoint", "extract_no"])
 
     def endpoints(self) -> list[str]:

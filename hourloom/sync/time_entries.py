@@ -7,6 +7,7 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hourloom.entries.facts import ENTRY_KEY, current_facts, flatten
 from hourloom.entries.lookups import Lookups
@@ -15,7 +16,7 @@ from hourloom.functions.times import Period, utc_date
 from hourloom.operators.dedupe import keep_first, keep_latest
 from hourloom.operators.merge import refresh_rows, upsert_rows
 from hourloom.session import run_concurrently
-from hourloom.sync.tables import Load, audit_key, staging_table
+from hourloom.sync.tables import Load, audit_key, remove_duplicates, staging_table
 from hourloom.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -61,7 +62,7 @@ def prepare_facts(warehouse: Warehouse, table: str, facts: DataFrame, *, full_re
     measured, reconciled, draft = run_concurrently(
         warehouse.spark,
         [
-            staged.agg(*profile_measures(), *coverage_measures()).first,
+            staged.agg(*profile_measures(), *coverage_measures(F.lit(1))).first,
             reconcile(staged).first,
             lambda: warehouse.draft(table, _merged(warehouse, table, staged, full_refresh)),
         ],
@@ -88,6 +89,12 @@ def sync_entries(
 def backfill_entries(
     warehouse: Warehouse, table: str, raw: DataFrame, lookups: Lookups, start_date: date, end_date: date
 ) -> Load:
-    """Load the latest state of the entries, of any pull, that start on the given UTC days."""
+    """Load the latest state of the entries, of any pull, that start on the given UTC days.
+
+    A backfill is a repair, so it rids the table of duplicates even if those days have no entries.
+    """
     facts = current_facts(raw, ["seq"]).where(Period(start_date, end_date).contains(utc_date("start_time")))
-    return prepare_facts(warehouse, table, lookups.link(facts)).commit()
+    load = prepare_facts(warehouse, table, lookups.link(facts)).commit()
+    if load.draft is None:
+        remove_duplicates(warehouse, table, ENTRY_KEY)
+    return load

@@ -111,4 +111,4 @@ def test_validation_puts_every_row_into_exactly_one_table(spark, dirty_landing,
 def test_the_diagnostic_logs_an_example_of_each_flag(spark, dirty_landing, caplog):
     caplog.set_level("INFO", "hourloom")
     billable_diagnostic(spark, dirty_landing)
-    assert "billable=True" in caplog.text and "billable=False" in caplog.text
+    assert all(f"{{'{name}': {flag}" in caplog.text for name in ("billable", "is_billable") for flag in (True, False))

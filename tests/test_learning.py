@@ -74,13 +74,13 @@ def test_the_forecast_beats_the_long_run_mean_without_seeing_the_future(spark, l
     errors = {name: (weeks[name] - weeks.actual_hours).abs().sum() for name in ("forecast_hours", "baseline_hours")}
     assert errors["forecast_hours"] < errors["baseline_hours"] and (weeks.forecast_hours >= 0).all()
 
-    history = landing.entries_with_projects().where(F.col("date") < CUTOFF)
+    history = landing.linked_entries().where(F.col("date") < CUTOFF)
     blind = forecast_hours(history, landing.current("assignments"), CUTOFF, 4)
     assert rows_of(blind.drop("actual_hours")) == rows_of(forecast.drop("actual_hours"))
 
 
 def test_actual_and_baseline_hours_are_plain_sums(spark, dirty_landing):
-    linked = Landing(spark, dirty_landing).entries_with_projects().dropna(subset=["plan_project_id", "date"])
+    linked = Landing(spark, dirty_landing).linked_entries().dropna(subset=["plan_project_id", "date"])
     logged = rows_of(linked, "plan_project_id", "date", "duration_seconds")
 
     def hours(project, since, days):
