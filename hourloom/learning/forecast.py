@@ -1,8 +1,9 @@
 """Forecasting each project's weekly hours.
 
-A forecast blends three signals: the project's long-run weekly mean, its recent mean, and its planned
-time scaled by how much of the plan it has lately turned into logged time. The blend is the one that
-would have had the least absolute error over the last weeks of the history.
+A forecast blends three signals: the project's long-run weekly mean, its recent mean, and its plan. The
+last is the planned time, scaled by how much of it the project has lately logged, plus the time that it
+usually takes beyond any plan. The blend is the one that would have had the least absolute error over
+the last weeks of the history.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ PLAN_CHECK_WEEKS = 8
 
 # A project's own record of following its plan outweighs the firm's once it has this much planned.
 _PRIOR_SECONDS = 80 * SECONDS_PER_HOUR
+# Logged time counts as following the plan up to this multiple of it.
+_MOST_UPTAKE = 1.5
 _BLEND_STEPS = 6
 _BLENDS = [
     [step / _BLEND_STEPS for step in steps]
@@ -51,6 +54,11 @@ def _weekly(linked: DataFrame, assignments: DataFrame, first_week: date, weeks:
     )
 
 
+def _median(values: list[Column]) -> Column:
+    in_order = F.sort_array(F.array(*values))
+    return (in_order[(len(values) - 1) // 2] + in_order[len(values) // 2]) / 2
+
+
 def _outlook(weekly: DataFrame, origin: int, weeks: int) -> DataFrame:
     """Per project known before week `origin` and week from then on: the `signals` and the `actual` seconds."""
     week = F.col("week")
@@ -63,18 +71,20 @@ def _outlook(weekly: DataFrame, origin: int, weeks: int) -> DataFrame:
         for number in range(origin, origin + weeks)
     ]
     lately = last(PLAN_CHECK_WEEKS)
-    on_plan = lately & (F.col("planned") > 0)
+    on_plan = F.least(or_zero("logged"), F.floor(or_zero("planned") * _MOST_UPTAKE))
+    beyond_plan = [total(F.col("logged") - on_plan, week == origin - 1 - back) for back in range(PLAN_CHECK_WEEKS)]
     projects = weekly.groupBy("project_id").agg(
         F.count_if((week < origin) & F.col("logged").isNotNull()).alias("weeks_known"),
         (total("logged", last(LONG_RUN_WEEKS + origin)) / (LONG_RUN_WEEKS + origin)).alias("long_run"),
         (total("logged", last(RECENT_WEEKS)) / RECENT_WEEKS).alias("recent"),
-        total("logged", on_plan).alias("lately_logged"),
-        total("planned", lately).alias("lately_planned"),
+        total(on_plan, lately).alias("followed"),
+        total("planned", lately).alias("planned"),
+        _median(beyond_plan).alias("unplanned"),
         F.array(*ahead).alias("ahead"),
     )
-    firm_uptake = weekly.select(or_zero(ratio(total("logged", on_plan), total("planned", lately)))).scalar()
-    uptake = (F.col("lately_logged") + firm_uptake * _PRIOR_SECONDS) / (F.col("lately_planned") + _PRIOR_SECONDS)
-    signals = F.array("long_run", "recent", F.col("then.plan") * uptake)
+    firm_uptake = weekly.select(or_zero(ratio(total(on_plan, lately), total("planned", lately)))).scalar()
+    uptake = (F.col("followed") + firm_uptake * _PRIOR_SECONDS) / (F.col("planned") + _PRIOR_SECONDS)
+    signals = F.array("long_run", "recent", F.col("then.plan") * uptake + F.col("unplanned"))
     return (
         projects.where(F.col("weeks_known") > 0)
         .select("*", F.posexplode("ahead").alias("step", "then"))

@@ -14,7 +14,7 @@ from hourloom.learning.features import words
 from hourloom.operators.dedupe import copies_per_key, keep_first
 from hourloom.operators.joins import lookup_join
 
-# A rule is judged as if this many more entries contradicted it, which discounts those with few entries.
+# A rule is scored as if this many more entries contradicted it, which discounts those with few entries.
 _ASSUMED_MISSES = 2
 
 

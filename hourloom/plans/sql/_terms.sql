@@ -11,7 +11,8 @@ constants AS (
 responses AS (
     SELECT *, CASE WHEN good THEN body::JSON END AS document
     FROM (
-        SELECT *, coalesce(CASE WHEN status = 200 AND json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS good
+        SELECT *, coalesce(CASE WHEN status = 200 AND json_valid(body) THEN json_type(body) = 'OBJECT' END, false)
+            AS good
         FROM (
             SELECT 'planner' AS source_kind, * FROM collection_pages
             UNION ALL BY NAME
@@ -33,7 +34,8 @@ landed_pages AS (
         SELECT * FROM parsed_responses WHERE good
         QUALIFY seq = min(seq) OVER (PARTITION BY source_kind, extract_no, endpoint, slice_no, page_no)
     )
-    QUALIFY (page_no > min(page_no) FILTER (record_count < page_size) OVER (PARTITION BY source_kind, extract_no, slice_no))
+    QUALIFY (page_no > min(page_no) FILTER (record_count < page_size)
+        OVER (PARTITION BY source_kind, extract_no, slice_no))
         IS NOT TRUE
 ),
 landed_records AS (
@@ -58,8 +60,10 @@ record_fields AS (
 field_kinds AS (
     SELECT endpoint, extract_no, field, count(*) FILTER (type <> 'NULL') AS filled,
         CASE coalesce(string_agg(DISTINCT type, '+' ORDER BY type) FILTER (type <> 'NULL'), '')
-            WHEN '' THEN 'void' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'BIGINT+DOUBLE' THEN 'double'
-            WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'struct'
+            WHEN '' THEN 'void' WHEN 'BIGINT' THEN 'bigint'
+            WHEN 'DOUBLE' THEN 'double' WHEN 'BIGINT+DOUBLE' THEN 'double'
+            WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+            WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'struct'
             ELSE 'mixed' END AS kind
     FROM record_fields GROUP BY endpoint, extract_no, field
 ),
@@ -82,13 +86,16 @@ tracker_records AS (
         try_cast((record -> 'billableAmount')::VARCHAR AS DOUBLE) AS billableAmount,
         try_cast((record -> 'costAmount')::VARCHAR AS DOUBLE) AS costAmount,
         {
-            'start': CASE WHEN json_type(record, '$.timeInterval.start') = 'VARCHAR' THEN record ->> '$.timeInterval.start' END,
-            'end': CASE WHEN json_type(record, '$.timeInterval.end') = 'VARCHAR' THEN record ->> '$.timeInterval.end' END,
+            'start': CASE WHEN json_type(record, '$.timeInterval.start') = 'VARCHAR'
+                THEN record ->> '$.timeInterval.start' END,
+            'end': CASE WHEN json_type(record, '$.timeInterval.end') = 'VARCHAR'
+                THEN record ->> '$.timeInterval.end' END,
             'duration': CASE WHEN json_type(record, '$.timeInterval.duration') LIKE '%INT'
                 THEN try_cast(record ->> '$.timeInterval.duration' AS BIGINT) END
         } AS timeInterval,
         list_transform(json_extract(record, '$.tags[*]'),
-            lambda tag: {'name': CASE WHEN json_type(tag, 'name') = 'VARCHAR' THEN json_extract_string(tag, 'name') END}) AS tags
+            lambda tag: {'name': CASE WHEN json_type(tag, 'name') = 'VARCHAR'
+                THEN json_extract_string(tag, 'name') END}) AS tags
     FROM landed_records WHERE source_kind = 'tracker'
 ),
 
@@ -106,8 +113,10 @@ all_facts AS NOT MATERIALIZED (
         CASE WHEN coalesce(timeInterval.start, '') = '' THEN make_timestamp(epoch_us(pulled_at))::DATE
             WHEN regexp_full_match(split_part(timeInterval.start, 'T', 1), iso_date)
             THEN try_cast(split_part(timeInterval.start, 'T', 1) AS DATE) END AS date,
-        CASE WHEN regexp_full_match(timeInterval.start, iso_instant) THEN try_cast(timeInterval.start AS TIMESTAMPTZ) END AS start_time,
-        CASE WHEN regexp_full_match(timeInterval.end, iso_instant) THEN try_cast(timeInterval.end AS TIMESTAMPTZ) END AS end_time,
+        CASE WHEN regexp_full_match(timeInterval.start, iso_instant)
+            THEN try_cast(timeInterval.start AS TIMESTAMPTZ) END AS start_time,
+        CASE WHEN regexp_full_match(timeInterval.end, iso_instant)
+            THEN try_cast(timeInterval.end AS TIMESTAMPTZ) END AS end_time,
         coalesce(timeInterval.duration, 0) AS duration_seconds,
         duration_seconds // 60 AS duration_minutes,
         printf('%.2f', duration_seconds / 3600)::DOUBLE + 0 AS duration_hours,
@@ -195,12 +204,14 @@ contract_days AS (
     QUALIFY row_number() OVER (PARTITION BY c.personId, w.day ORDER BY c.startDate DESC, c.id DESC) = 1
 ),
 assigned_days AS (
-    SELECT a.personId AS person_id, a.projectId AS project_id, a.roleId AS role_id, a.isBillable, a.minutesPerDay AS minutes, w.*
+    SELECT a.personId AS person_id, a.projectId AS project_id, a.roleId AS role_id, a.isBillable,
+        a.minutesPerDay AS minutes, w.*
     FROM current_assignments a JOIN workdays w ON w.day BETWEEN a.startDate AND a.endDate WHERE a.minutesPerDay > 0
 ),
 daily_loads AS (SELECT person_id, day, sum(minutes) AS load FROM assigned_days GROUP BY ALL),
 days_off AS (
-    SELECT t.personId AS person_id, w.day, bool_or(t.minutesPerDay IS NULL) AS whole_day, sum(t.minutesPerDay) AS minutes_off
+    SELECT t.personId AS person_id, w.day, bool_or(t.minutesPerDay IS NULL) AS whole_day,
+        sum(t.minutesPerDay) AS minutes_off
     FROM current_time_offs t JOIN workdays w ON w.day BETWEEN t.startDate AND t.endDate GROUP BY ALL
 ),
 
@@ -216,7 +227,8 @@ deduplicated_entries AS (
             approval_state NULLS FIRST, createdAt NULLS FIRST) = 1
 ),
 live_tables AS (
-    SELECT *, source_kind IS NOT DISTINCT FROM 'tracker' AS is_tracker FROM sync_manifest WHERE table_name <> 'plan_actuals'
+    SELECT *, source_kind IS NOT DISTINCT FROM 'tracker' AS is_tracker FROM sync_manifest
+    WHERE table_name <> 'plan_actuals'
 ),
 page_pulls AS (
     SELECT source_kind = 'tracker' AS is_tracker, extract_no,
@@ -230,6 +242,7 @@ batch_keys AS (
         SELECT t.table_name, t.is_tracker, r.extract_no, r.id::VARCHAR AS key
         FROM live_tables t JOIN planner_records r USING (endpoint) WHERE NOT t.is_tracker
         UNION ALL
-        SELECT t.table_name, t.is_tracker, f.extract_no, f.entry_id FROM live_tables t, record_facts f WHERE t.is_tracker
+        SELECT t.table_name, t.is_tracker, f.extract_no, f.entry_id FROM live_tables t, record_facts f
+        WHERE t.is_tracker
     ) JOIN page_pulls USING (is_tracker, extract_no)
 )

@@ -1,5 +1,7 @@
 -- The entries that each pull added, edited or deleted.
-WITH later AS (SELECT s.* FROM sightings s JOIN pulls p USING (extract_no) WHERE previous_no IS NOT NULL AND entry_id <> ''),
+WITH later AS (
+    SELECT s.* FROM sightings s JOIN pulls p USING (extract_no) WHERE previous_no IS NOT NULL AND entry_id <> ''
+),
 earlier AS (
     SELECT s.* REPLACE (p.extract_no AS extract_no), p.pulled_on
     FROM sightings s JOIN pulls p ON s.extract_no = p.previous_no WHERE entry_id <> ''

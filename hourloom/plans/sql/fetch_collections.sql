@@ -5,7 +5,8 @@ WITH RECURSIVE tries AS (
 ),
 requests AS (
     SELECT extract_no, endpoint, slice_no, request_cursor, good, attempt, record_count,
-        nullif(CASE WHEN json_type(document, 'nextCursor') = 'VARCHAR' THEN json_extract_string(document, 'nextCursor') END, '') AS next_cursor
+        nullif(CASE WHEN json_type(document, 'nextCursor') = 'VARCHAR'
+            THEN json_extract_string(document, 'nextCursor') END, '') AS next_cursor
     FROM tries
     QUALIFY row_number() OVER (PARTITION BY extract_no, endpoint, slice_no, request_cursor
         ORDER BY good DESC, if(good, attempt, -attempt)) = 1
@@ -22,5 +23,6 @@ SELECT extract_no, endpoint, slice_no,
         WHEN bool_or(list_contains(requested, next_cursor)) THEN 'loop' ELSE 'failed' END AS outcome,
     count(*) FILTER (good) AS pages, coalesce(sum(attempt), 0)::BIGINT AS attempts,
     coalesce(sum(record_count), 0)::BIGINT AS records
-FROM (SELECT DISTINCT extract_no, endpoint, slice_no FROM collection_pages) LEFT JOIN walk USING (extract_no, endpoint, slice_no)
+FROM (SELECT DISTINCT extract_no, endpoint, slice_no FROM collection_pages)
+LEFT JOIN walk USING (extract_no, endpoint, slice_no)
 GROUP BY extract_no, endpoint, slice_no

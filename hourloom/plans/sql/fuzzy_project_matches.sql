@@ -1,7 +1,8 @@
 -- The closest lookup key to each unlinked project name, found by comparing it with every key.
 -- DuckDB measures edits in bytes, so each pair is first respelled with one byte per code point.
 WITH names AS (
-    SELECT project_name, count(*) AS entries, string_split(regexp_replace(lower(project_name), padding, '', 'g'), '') AS letters
+    SELECT project_name, count(*) AS entries,
+        string_split(regexp_replace(lower(project_name), padding, '', 'g'), '') AS letters
     FROM linked_facts, constants WHERE project_name <> '' AND plan_project_id IS NULL GROUP BY ALL
 ),
 distances AS (

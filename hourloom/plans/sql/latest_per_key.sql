@@ -1,6 +1,7 @@
 -- The newest version of each planner record over all pulls.
 WITH versions AS (
-    SELECT 'people' AS table_name, id, 'updatedAt' AS version_column, seq, extract_no, updatedAt AS version_time FROM people
+    SELECT 'people' AS table_name, id, 'updatedAt' AS version_column, seq, extract_no, updatedAt AS version_time
+    FROM people
     UNION ALL SELECT 'projects', id, 'updatedAt', seq, extract_no, updatedAt FROM projects
     UNION ALL SELECT 'assignments', id, 'updatedAt', seq, extract_no, updatedAt FROM assignments
     UNION ALL SELECT 'work_contracts', id, 'updated_at', seq, extract_no, updated_at FROM work_contracts

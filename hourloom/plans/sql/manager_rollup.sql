@@ -10,6 +10,9 @@ chain AS (
     FROM chain c JOIN own o ON o.id = c.above WHERE NOT list_contains(c.path, o.id)
 ),
 tops AS (SELECT person_id, ancestor AS top_id, len(path) - 1 AS depth FROM chain ANTI JOIN own ON own.id = above),
-below AS (SELECT ancestor AS person_id, count(*) - 1 AS reports, sum(seconds)::BIGINT AS org_seconds FROM chain GROUP BY ancestor)
+below AS (
+    SELECT ancestor AS person_id, count(*) - 1 AS reports, sum(seconds)::BIGINT AS org_seconds FROM chain
+    GROUP BY ancestor
+)
 SELECT person_id, top_id, depth, reports, seconds AS own_seconds, org_seconds
 FROM below LEFT JOIN tops USING (person_id) JOIN own ON id = person_id

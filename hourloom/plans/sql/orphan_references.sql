@@ -1,6 +1,7 @@
 -- The ids that current planner rows point to and that no record has.
 WITH pointers AS (
-    SELECT 'assignments.personId' AS reference_name, 'people' AS target, personId AS missing_id, id FROM current_assignments
+    SELECT 'assignments.personId' AS reference_name, 'people' AS target, personId AS missing_id, id
+    FROM current_assignments
     UNION ALL SELECT 'assignments.projectId', 'projects', projectId, id FROM current_assignments
     UNION ALL SELECT 'assignments.roleId', 'job_roles', roleId, id FROM current_assignments
     UNION ALL SELECT 'work_contracts.personId', 'people', personId, id FROM current_contracts

@@ -8,8 +8,10 @@ WITH capacity AS (
 logged AS (
     SELECT plan_person_id AS person_id, date_trunc('month', date)::DATE AS month_start,
         sum(duration_seconds) AS seconds, sum(duration_seconds) FILTER (is_billable) AS billed
-    FROM linked_entries WHERE person_matched_by_email AND date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30' GROUP BY 1, 2
+    FROM linked_entries WHERE person_matched_by_email AND date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'
+    GROUP BY 1, 2
 )
-SELECT person_id, month_start, coalesce(available, 0)::BIGINT AS capacity_minutes, coalesce(seconds, 0)::BIGINT AS logged_seconds,
+SELECT person_id, month_start, coalesce(available, 0)::BIGINT AS capacity_minutes,
+    coalesce(seconds, 0)::BIGINT AS logged_seconds,
     coalesce(billed, 0)::BIGINT AS billable_seconds, billable_seconds / (60 * available) AS utilization
 FROM capacity FULL JOIN logged USING (person_id, month_start)

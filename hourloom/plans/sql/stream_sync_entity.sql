@@ -11,9 +11,11 @@ SELECT id, max(extract_no) AS extract_no,
         extract_no) FILTER ('lastName' IN fields) AS lastName,
     arg_max_null(CASE WHEN json_type(record, 'email') = 'VARCHAR' THEN json_extract_string(record, 'email') END,
         extract_no) FILTER ('email' IN fields) AS email,
-    arg_max_null(CASE WHEN json_type(record, 'teamId') LIKE '%INT' THEN try_cast(json_extract_string(record, 'teamId') AS BIGINT) END,
+    arg_max_null(CASE WHEN json_type(record, 'teamId') LIKE '%INT'
+        THEN try_cast(json_extract_string(record, 'teamId') AS BIGINT) END,
         extract_no) FILTER ('teamId' IN fields) AS teamId,
-    arg_max_null(CASE WHEN json_type(record, 'managerId') LIKE '%INT' THEN try_cast(json_extract_string(record, 'managerId') AS BIGINT) END,
+    arg_max_null(CASE WHEN json_type(record, 'managerId') LIKE '%INT'
+        THEN try_cast(json_extract_string(record, 'managerId') AS BIGINT) END,
         extract_no) FILTER ('managerId' IN fields) AS managerId,
     arg_max_null(CASE WHEN json_type(record, 'isArchived') = 'BOOLEAN' THEN (record ->> 'isArchived') = 'true' END,
         extract_no) FILTER ('isArchived' IN fields) AS isArchived,

@@ -23,5 +23,6 @@ per_table AS (
             THEN (SELECT count(*) FROM merged WHERE merged.table_name = m.table_name) END AS target_rows
     FROM sync_manifest m LEFT JOIN batches b ON b.table_name = m.table_name
 )
-SELECT table_name, coalesce(sum(rows_processed), 0)::BIGINT AS rows_processed, coalesce(sum(target_rows), if(table_name IS NULL, 0, NULL))::BIGINT AS target_rows
+SELECT table_name, coalesce(sum(rows_processed), 0)::BIGINT AS rows_processed,
+    coalesce(sum(target_rows), if(table_name IS NULL, 0, NULL))::BIGINT AS target_rows
 FROM per_table GROUP BY ROLLUP (table_name)

@@ -10,6 +10,7 @@ widths AS (
     GROUP BY endpoint
 )
 SELECT table_name, count(key) FILTER (before) AS rows_before, count(key) FILTER (after) AS rows_after,
-    count(key) FILTER (before AND NOT after) AS removed_keys, if(is_tracker, 27, coalesce(width, 0))::BIGINT AS column_count
+    count(key) FILTER (before AND NOT after) AS removed_keys,
+    if(is_tracker, 27, coalesce(width, 0))::BIGINT AS column_count
 FROM keys JOIN live_tables USING (table_name) LEFT JOIN widths USING (endpoint)
 GROUP BY ALL

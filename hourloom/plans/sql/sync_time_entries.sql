@@ -1,12 +1,17 @@
 -- The stored entries after the tracker's newest landed records are linked and merged into them.
 WITH keys AS (
     SELECT endpoint, id, arrival, regexp_replace(CASE endpoint
-        WHEN 'people' THEN lower(CASE WHEN json_type(record, 'email') = 'VARCHAR' THEN json_extract_string(record, 'email') END)
-        WHEN 'projects' THEN CASE WHEN json_type(record, 'name') = 'VARCHAR' THEN json_extract_string(record, 'name') END
+        WHEN 'people' THEN lower(CASE WHEN json_type(record, 'email') = 'VARCHAR'
+            THEN json_extract_string(record, 'email') END)
+        WHEN 'projects' THEN CASE WHEN json_type(record, 'name') = 'VARCHAR'
+            THEN json_extract_string(record, 'name') END
         END, padding, '', 'g') AS lookup_key
     FROM planner_records, constants WHERE extract_no = (SELECT max(extract_no) FROM collection_pages)
 ),
-lookup AS (SELECT endpoint, lookup_key, arg_max(id, arrival) AS plan_id FROM keys WHERE lookup_key <> '' AND id <> 0 GROUP BY ALL),
+lookup AS (
+    SELECT endpoint, lookup_key, arg_max(id, arrival) AS plan_id FROM keys WHERE lookup_key <> '' AND id <> 0
+    GROUP BY ALL
+),
 batch AS (
     SELECT f.* EXCLUDE (arrival, extract_no, pulled_at, billable, present_keys) REPLACE (
         p.plan_id AS plan_person_id, p.plan_id IS NOT NULL AS person_matched_by_email,

@@ -5,7 +5,8 @@ WITH sums AS (
     FROM linked_entries JOIN current_people p ON p.id = plan_person_id JOIN current_projects j ON j.id = plan_project_id
     WHERE date IS NOT NULL GROUP BY ALL
 )
-SELECT team_id, month_start, row_number() OVER (PARTITION BY team_id, month_start ORDER BY seconds DESC, id) AS project_rank,
+SELECT team_id, month_start,
+    row_number() OVER (PARTITION BY team_id, month_start ORDER BY seconds DESC, id) AS project_rank,
     id AS project_id, name AS project_name, seconds,
     seconds / nullif(sum(seconds) OVER (PARTITION BY team_id, month_start), 0) AS time_share
 FROM sums QUALIFY project_rank <= 3

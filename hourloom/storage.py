@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -83,19 +85,30 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_scratch(spark: SparkSession, label: str) -> OwnFolder:
+    root = _checkpoint_root(spark)
+    return FileSystem(spark, root).new_folder(root, f"hourloom-{label}")
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder under `spark.checkpoint.dir` that lasts until the application ends."""
-    root = _checkpoint_root(spark)
-    folder = FileSystem(spark, root).new_folder(root, f"hourloom-{label}")
+    folder = _new_scratch(spark, label)
     folder.remove_at_exit()
     return folder.path
 
 
+@contextmanager
+def brief_scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Like `scratch_folder`, but removed at the end of the block, for code that runs again and again."""
+    folder = _new_scratch(spark, label)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def write_measured(rows: DataFrame, path: str, **measures: Column) -> dict[str, Any]:
     """Write Parquet to a new path, computing the given aggregates in the same pass."""
-    if not measures:
-        rows.write.parquet(path)
-        return {}
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     rows.observe(observation, *named).write.parquet(path)
@@ -110,13 +123,16 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return spark.read.schema(rows.schema).parquet(path), values
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into shared scratch space and return them as a scan.
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute the rows once into shared scratch space, or under `folder`, and return them as a scan.
 
     This cuts the lineage, survives the loss of any executor, and tells the optimizer the true size
     of the rows, so that it broadcasts them only if they are small.
     """
-    return materialize_measured(rows)[0]
+    spark = rows.sparkSession
+    path = f"{folder or scratch_folder(spark, 'step')}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_by(rows: DataFrame, column: str) -> DataFrame:

@@ -9,6 +9,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from hourloom.storage import FileSystem, brief_scratch_folder, materialize
 from hourloom.warehouse import Warehouse
 
 
@@ -22,6 +23,11 @@ class BatchTables:
 
     warehouse: Warehouse
     batch_id: int
+    scratch: str
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once for use within this batch."""
+        return materialize(rows, self.scratch)
 
     def previous(self, table: str) -> DataFrame | None:
         return self.warehouse.get(table, before=self.batch_id)
@@ -32,24 +38,20 @@ class BatchTables:
         self.warehouse.discard_own_versions(table, keep=2)
         return self.warehouse.read(table)
 
-    def append(self, log: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a log without rewriting it, and return those rows as stored."""
-        self.warehouse.replace(log, rows, self.batch_id)
-        return self.warehouse.read(log)
-
-    def logged(self, log: str, like: DataFrame) -> DataFrame:
-        """What earlier batches added to a log; for the first batch, no rows with the columns of `like`."""
-        rows = self.warehouse.get_increments(log, before=self.batch_id)
-        return like.limit(0) if rows is None else rows
-
 
 def for_each_batch(
     stream: DataFrame, warehouse: Warehouse, table: str, apply: Callable[[DataFrame, BatchTables], None]
 ) -> DataStreamWriter:
     """A writer that maintains `table`. Its checkpoint lies in the warehouse, as the two belong together."""
+
+    def apply_batch(rows: DataFrame, batch_id: int) -> None:
+        with brief_scratch_folder(warehouse.spark, "batch") as scratch:
+            apply(rows, BatchTables(warehouse, batch_id, scratch))
+
     checkpoint = f"{warehouse.root}/_checkpoints/stream-{quote(table, safe='')}"
-    writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(lambda rows, batch_id: apply(rows, BatchTables(warehouse, batch_id)))
+    if warehouse.exists(table) and not FileSystem(warehouse.spark, checkpoint).exists(checkpoint):
+        raise ValueError(f"{table!r} exists without a checkpoint, so a stream would start it afresh")
+    return stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
 
 
 def drain(writer: DataStreamWriter) -> None:

@@ -13,7 +13,6 @@ from hourloom.operators.merge import replace_groups
 from hourloom.operators.schema import conform, evolve_type, widen_type
 from hourloom.sources import pages
 from hourloom.sources.inference import any_value_as_text, as_stored, infer_schemas, with_documented_types
-from hourloom.storage import materialize
 from hourloom.streaming.batches import BatchTables, for_each_batch
 from hourloom.streaming.page_ledger import good_responses, is_overturned, record_log, records_of, update_ledger
 from hourloom.warehouse import Warehouse
@@ -29,7 +28,7 @@ def _pull_columns(ledger: DataFrame) -> DataFrame:
     """Per pull, the `columns` that its pages have, and whether this batch `reshaped` them."""
     fields = ledger.withColumn("field", F.explode("fields"))
     now, before = (F.sort_array(F.collect_set(F.when(F.col(flag), F.col("field")))) for flag in ("counts", "counted"))
-    return materialize(fields.groupBy("extract_no").agg(now.alias("columns"), (now != before).alias("reshaped")))
+    return fields.groupBy("extract_no").agg(now.alias("columns"), (now != before).alias("reshaped"))
 
 
 def _widened(stored: DataFrame | None, records: DataFrame, endpoint: str) -> StructType:
@@ -60,19 +59,20 @@ def collection_table(responses: DataFrame, warehouse: Warehouse, table: str, end
     Columns are added as they appear, and one whose type changes is widened. A batch works out again
     only the ids that it brings, and those of pages or pulls that it unsettles.
     """
+    log = record_log(warehouse, table)
 
     def merge(batch: DataFrame, tables: BatchTables) -> None:
         with good_responses(batch, tables, table) as good:
             records = pages.explode_records(good, pages.COLLECTION_RECORDS).select(
                 *pages.typed_fields(F.col("record"), "id bigint"), "response", "extract_no", "seq", "record"
             )
-            new = tables.append(record_log(table), records)
+            new = log.append(records, tables.batch_id)
             fields = pages.record_keys(pages.COLLECTION_RECORDS).alias("fields")
             ledger = update_ledger(tables, table, good.select("response", *pages.COLLECTION_PAGE, fields), _counting)
 
-        pulls, earlier = _pull_columns(ledger), tables.logged(record_log(table), like=new)
+        pulls, earlier = tables.materialize(_pull_columns(ledger)), log.read_before(tables.batch_id, like=new)
         unsettled = ledger.join(pulls, "extract_no").where(is_overturned() | F.col("reshaped"))
-        touched = materialize(new.unionByName(records_of(earlier, unsettled)).select("id").dropna().distinct())
+        touched = tables.materialize(new.unionByName(records_of(earlier, unsettled)).select("id").dropna().distinct())
         history = records_of(lookup_join(earlier.union(new), touched, "id", "left_semi"), ledger.where("counts"))
 
         stored = tables.previous(table)

@@ -18,7 +18,6 @@ from hourloom.entries.lookups import Lookups
 from hourloom.functions.numbers import total
 from hourloom.operators.joins import stack
 from hourloom.operators.merge import replace_groups
-from hourloom.storage import materialize
 from hourloom.streaming.batches import BatchTables, for_each_batch
 from hourloom.warehouse import Warehouse
 
@@ -26,14 +25,14 @@ from hourloom.warehouse import Warehouse
 ORIGIN = ("extract_no", "seq")
 
 
-def outranking(arrivals: DataFrame, stored: DataFrame | None) -> DataFrame:
+def outranking(arrivals: DataFrame, stored: DataFrame | None, tables: BatchTables) -> DataFrame:
     """Of one arrival per entry, those that are new, from a later pull, or earlier in the same pull."""
     if stored is None:
         return arrivals
     origins = stored.select(ENTRY_KEY, F.struct(*ORIGIN).alias("stored"))
     pull, stored_pull = F.col("extract_no"), F.col("stored.extract_no")
     wins = stored_pull.isNull() | (pull > stored_pull) | ((pull == stored_pull) & (F.col("seq") < F.col("stored.seq")))
-    return materialize(arrivals.join(origins, ENTRY_KEY, "left").where(wins).select(*arrivals.columns))
+    return tables.materialize(arrivals.join(origins, ENTRY_KEY, "left").where(wins).select(*arrivals.columns))
 
 
 def replace_entries(stored: DataFrame | None, winners: DataFrame) -> DataFrame:
@@ -45,7 +44,7 @@ def entry_table(raw: DataFrame, warehouse: Warehouse, table: str, lookups: Looku
 
     def merge(batch: DataFrame, tables: BatchTables) -> None:
         stored = tables.previous(table)
-        winners = outranking(current_facts(batch, ORIGIN), stored)
+        winners = outranking(current_facts(batch, ORIGIN), stored, tables)
         tables.replace(table, replace_groups(stored, winners.select(ENTRY_KEY), lookups.link(winners)))
 
     return for_each_batch(raw, warehouse, table, merge)
@@ -69,7 +68,7 @@ def daily_project_totals(raw: DataFrame, warehouse: Warehouse, table: str) -> Da
     def update(batch: DataFrame, tables: BatchTables) -> None:
         counted = tables.previous(ledger)
         columns = [ENTRY_KEY, *ORIGIN, "project_id", "date", "duration_seconds", "is_billable"]
-        winners = outranking(current_facts(batch, ORIGIN).select(*columns), counted)
+        winners = outranking(current_facts(batch, ORIGIN).select(*columns), counted, tables)
         tables.replace(ledger, replace_entries(counted, winners))
 
         terms = [_contribution(winners, +1)]

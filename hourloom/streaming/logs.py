@@ -1,0 +1,42 @@
+"""Append-only logs, which a micro-batch adds to without rewriting anything."""
+
+from __future__ import annotations
+
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame
+
+from hourloom.storage import FileSystem
+from hourloom.warehouse import PUBLISHED, Warehouse
+
+
+class BatchLog:
+    """One Parquet folder per batch. Of the folders of a batch that was repeated, only one counts."""
+
+    def __init__(self, warehouse: Warehouse, name: str):
+        self._spark = warehouse.spark
+        self._folder = f"{warehouse.root}/_logs/log-{quote(name, safe='')}"
+        self._files = FileSystem(self._spark, self._folder)
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch's rows, and return them as stored."""
+        folder = self._files.new_folder(self._folder, str(batch_id)).path
+        rows.write.parquet(f"{folder}/data")
+        self._files.touch(f"{folder}/{PUBLISHED}")
+        return self._spark.read.schema(rows.schema).parquet(f"{folder}/data")
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self._spark.read.parquet(*self._batches().values())
+
+    def read_before(self, batch_id: int, like: DataFrame) -> DataFrame:
+        """The rows of earlier batches, with the columns of `like`."""
+        earlier = [folder for number, folder in self._batches().items() if number < batch_id]
+        return self._spark.read.schema(like.schema).parquet(*earlier) if earlier else like.limit(0)
+
+    def _batches(self) -> dict[int, str]:
+        return {
+            int(name.partition("-")[0]): f"{self._folder}/{name}/data"
+            for name in self._files.children(self._folder)
+            if self._files.exists(f"{self._folder}/{name}/{PUBLISHED}")
+        }

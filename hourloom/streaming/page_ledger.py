@@ -16,16 +16,18 @@ from pyspark.sql import functions as F
 from hourloom.operators.dedupe import keep_first
 from hourloom.sources.pages import parse_responses
 from hourloom.streaming.batches import BatchTables
+from hourloom.streaming.logs import BatchLog
+from hourloom.warehouse import Warehouse
 
 
-def quarantine_log(table: str) -> str:
-    """The log of the responses that were not good."""
-    return f"{table}__quarantine"
+def quarantine_log(warehouse: Warehouse, table: str) -> BatchLog:
+    """The responses for a table that were not good."""
+    return BatchLog(warehouse, f"{table}__quarantine")
 
 
-def record_log(table: str) -> str:
-    """The log of the records of all good responses."""
-    return f"{table}__records"
+def record_log(warehouse: Warehouse, table: str) -> BatchLog:
+    """The records of all good responses for a table."""
+    return BatchLog(warehouse, f"{table}__records")
 
 
 @contextmanager
@@ -33,7 +35,8 @@ def good_responses(batch: DataFrame, tables: BatchTables, table: str) -> Iterato
     """Parse the batch once, put its bad responses into quarantine, and give the others."""
     parsed = parse_responses(batch).withColumn("body", F.when(~F.col("good"), F.col("body"))).persist()
     try:
-        tables.append(quarantine_log(table), parsed.where(~F.col("good")).select(*batch.columns))
+        bad = parsed.where(~F.col("good")).select(*batch.columns)
+        quarantine_log(tables.warehouse, table).append(bad, tables.batch_id)
         yield parsed.where("good").withColumn("response", F.col("seq"))
     finally:
         parsed.unpersist()

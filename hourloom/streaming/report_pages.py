@@ -9,7 +9,6 @@ from hourloom.entries.facts import ENTRY_KEY, flatten, latest_sightings
 from hourloom.operators.dedupe import keep_first
 from hourloom.operators.joins import lookup_join
 from hourloom.sources import pages
-from hourloom.storage import materialize
 from hourloom.streaming.batches import BatchTables, for_each_batch
 from hourloom.streaming.entries import ORIGIN, outranking, replace_entries
 from hourloom.streaming.page_ledger import good_responses, is_overturned, record_log, records_of, update_ledger
@@ -23,22 +22,23 @@ def _counting(responses: DataFrame) -> DataFrame:
 
 def fact_table(responses: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWriter:
     """Keep one fact per entry: its first record in the last pull that had it."""
+    log = record_log(warehouse, table)
 
     def merge(batch: DataFrame, tables: BatchTables) -> None:
         with good_responses(batch, tables, table) as good:
             raw = pages.as_raw_entries(pages.explode_records(good, pages.REPORT_RECORDS))
-            contenders = tables.append(record_log(table), flatten(raw, ["response", *ORIGIN]))
+            contenders = log.append(flatten(raw, ["response", *ORIGIN]), tables.batch_id)
             arrivals = good.select("response", *pages.REPORT_PAGE, pages.is_short_page().alias("short"))
             ledger = update_ledger(tables, table, arrivals, _counting)
 
         stored, overturned = tables.previous(table), ledger.where(is_overturned())
         if stored is not None and not overturned.isEmpty():
-            earlier = tables.logged(record_log(table), like=contenders)
-            disputed = materialize(records_of(earlier, overturned).select(ENTRY_KEY).distinct())
+            earlier = log.read_before(tables.batch_id, like=contenders)
+            disputed = tables.materialize(records_of(earlier, overturned).select(ENTRY_KEY).distinct())
             stored = stored.join(disputed, ENTRY_KEY, "left_anti")
             contenders = contenders.unionByName(lookup_join(earlier, disputed, ENTRY_KEY, "left_semi"))
 
         counting = records_of(contenders.dropna(subset=ENTRY_KEY), ledger.where("counts")).drop("response")
-        tables.replace(table, replace_entries(stored, outranking(latest_sightings(counting), stored)))
+        tables.replace(table, replace_entries(stored, outranking(latest_sightings(counting), stored, tables)))
 
     return for_each_batch(responses, warehouse, table, merge)

@@ -39,6 +39,7 @@ def work_sessions(raw: DataFrame, warehouse: Warehouse, table: str, gap: timedel
     """Keep each user's sessions. New intervals are merged with stored sessions, so a late one can join two."""
 
     def merge(batch: DataFrame, tables: BatchTables) -> None:
+        # Stored at once: each use of the batch would run its stateful steps again.
         intervals = tables.replace(f"{table}__arrivals", batch)
         users = intervals.select("user_id").distinct()
         if (stored := tables.previous(table)) is not None:

@@ -8,7 +8,7 @@ Each table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import quote, unquote
@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from hourloom.storage import FileSystem, OwnFolder, scratch_folder, write_measured
 
 PUBLISHED = "_PUBLISHED"
+DROPPED = "_DROPPED"
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,7 @@ class Warehouse:
             return self._inherited.get(table)
         if folder in self._written:
             return self.spark.read.schema(self._written[folder].schema).parquet(f"{folder}/data")
-        return self.spark.read.parquet(f"{folder}/data") if self._files.exists(f"{folder}/data") else None
+        return None if self._files.exists(f"{folder}/{DROPPED}") else self.spark.read.parquet(f"{folder}/data")
 
     def read(self, table: str) -> DataFrame:
         rows = self.get(table)
@@ -63,17 +64,9 @@ class Warehouse:
             raise LookupError(f"no table {table!r} in {self.root}")
         return rows
 
-    def get_increments(self, table: str, before: int | None = None) -> DataFrame | None:
-        """Like `get`, for a log: a table in which each version adds rows to the earlier ones."""
-        newest = self.get(table, before)
-        if newest is None:
-            return None
-        one_per_version = {_version(folder): f"{folder}/data" for folder in self._all_published(table, before)}
-        return self.spark.read.schema(newest.schema).parquet(*one_per_version.values())
-
     def exists(self, table: str) -> bool:
         folder = self._published(table)
-        return table in self._inherited if folder is None else self._files.exists(f"{folder}/data")
+        return table in self._inherited if folder is None else not self._files.exists(f"{folder}/{DROPPED}")
 
     def tables(self) -> list[str]:
         names = {unquote(name) for name in self._files.children(self.root)} | set(self._inherited)
@@ -92,6 +85,7 @@ class Warehouse:
         return Draft(table, folder, rows.schema, values["rows_written"], values)
 
     def publish(self, draft: Draft) -> None:
+        """Make the draft the table's contents, unless a later version has overtaken it."""
         current = self._published(draft.table)
         if current is not None and _version(current) > _version(draft.folder.path):
             raise RuntimeError(f"{draft.table!r} already has the newer version {_version(current)}")
@@ -120,10 +114,12 @@ class Warehouse:
             work.remove()
 
     def drop(self, table: str) -> bool:
-        """Drop the table by publishing a version without data. Tells whether it existed."""
+        """Drop the table by publishing a version that says so. Tells whether it existed."""
         existed = self.exists(table)
         if existed:
-            self._files.touch(f"{self._new_version(table).path}/{PUBLISHED}")
+            folder = self._new_version(table).path
+            for marker in (DROPPED, PUBLISHED):
+                self._files.touch(f"{folder}/{marker}")
         return existed
 
     def register_views(self) -> None:
@@ -132,9 +128,14 @@ class Warehouse:
             self.read(table).createOrReplaceTempView(f"`{table}`")
 
     def superseded(self, table: str) -> list[str]:
-        """The table's folders that no new reader will use, for the storage's retention rules."""
+        """The table's folders that retention rules may delete.
+
+        The version before the current one is not among them: running queries may still read it, and so
+        does a streaming batch that is repeated after a crash.
+        """
         current = self._published(table)
-        return [folder for folder in self._folders(table) if current is not None and folder < current]
+        previous = current and self._published(table, before=_version(current))
+        return [folder for folder in self._folders(table) if previous and folder < previous]
 
     def discard_own_versions(self, table: str, keep: int) -> None:
         """Free the table's versions that this very object wrote, but for the last `keep` numbers."""
@@ -151,13 +152,11 @@ class Warehouse:
         parent = self._table_folder(table)
         return [f"{parent}/{name}" for name in self._files.children(parent) if name[0].isdigit()]
 
-    def _all_published(self, table: str, before: int | None) -> Iterator[str]:
+    def _published(self, table: str, before: int | None = None) -> str | None:
         for folder in reversed(self._folders(table)):
             if (before is None or _version(folder) < before) and self._files.exists(f"{folder}/{PUBLISHED}"):
-                yield folder
-
-    def _published(self, table: str, before: int | None = None) -> str | None:
-        return next(self._all_published(table, before), None)
+                return folder
+        return None
 
     def _new_version(self, table: str, version: int | None = None) -> OwnFolder:
         if version is None:

@@ -55,6 +55,12 @@ def test_the_latest_pull_and_its_first_arrival_win_in_any_order(spark, feed):
     assert rows_of(deliver(entry("a", 60, seq=10), entry("a", 90, extract_no=2, seq=21)), "duration_seconds") == [(30,)]
 
 
+def test_a_stream_refuses_a_table_that_it_did_not_build(spark, feed, warehouse):
+    warehouse.replace("t", spark.range(1))
+    with pytest.raises(ValueError, match="without a checkpoint"):
+        feed("time_entries", daily_project_totals)(entry("a", 1))
+
+
 def test_moved_time_is_taken_back_once_even_across_a_crash(feed):
     deliver = feed("time_entries", daily_project_totals)
     deliver(entry("a", 60, "2024-06-03"), entry("b", 5, "2024-06-04"))
@@ -102,7 +108,7 @@ def test_pages_are_withdrawn_and_reinstated_as_better_ones_arrive(feed, warehous
     assert seconds(deliver(page(1, 1, "c", extract_no=1), page(30, 2, "c", "d"), throttled)) == {"c": 30, "d": 30}
     assert seconds(deliver(page(20, 1, "x"))) == {"c": 1, "x": 20}
     assert seconds(deliver(page(10, 1, "a", "b"), page(20, 1, "x"))) == {"a": 10, "b": 10, "c": 30, "d": 30}
-    assert rows_of(warehouse.get_increments(quarantine_log("t")), "seq", "body") == [(99, throttled["body"])]
+    assert rows_of(quarantine_log(warehouse, "t").read(), "seq", "body") == [(99, throttled["body"])]
 
 
 def test_a_column_is_overwritten_only_by_pulls_that_have_it(feed):

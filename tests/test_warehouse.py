@@ -14,6 +14,10 @@ from hourloom.warehouse import Warehouse
 from tests.support import rows_of
 
 
+def writes(warehouse):
+    return len(list(Path(warehouse.root).rglob("data")))
+
+
 def test_a_table_can_be_rewritten_from_itself_and_reopened(spark, warehouse):
     warehouse.replace("t", spark.range(2))
     before = warehouse.read("t")
@@ -23,7 +27,12 @@ def test_a_table_can_be_rewritten_from_itself_and_reopened(spark, warehouse):
     reopened.register_views()
     assert rows_of(spark.sql("SELECT * FROM t")) == [(10,), (11,)]
     assert rows_of(before) == [(0,), (1,)]
-    assert (reopened.count("t"), reopened.count("other"), len(reopened.superseded("t"))) == (2, None, 1)
+    assert (reopened.count("t"), reopened.count("other")) == (2, None)
+
+
+def test_retention_spares_the_current_and_the_previous_version(spark, warehouse):
+    folders = [warehouse.replace("t", spark.range(size)).folder.path for size in range(3)]
+    assert (warehouse.superseded("t"), warehouse.superseded("other")) == (folders[:1], [])
 
 
 def test_a_write_that_fails_or_is_not_published_changes_nothing(spark, warehouse):
@@ -93,7 +102,7 @@ def test_deduplication_rewrites_only_a_table_with_repeated_keys(spark, warehouse
 
     warehouse.replace("t", small_table(spark, [(1,), (2,), (None,)], "id int"))
     assert remove_duplicates(warehouse, "t", "id").duplicates == 0
-    assert (warehouse.count("t"), warehouse.superseded("t")) == (3, [])
+    assert (warehouse.count("t"), writes(warehouse)) == (3, 1)
 
     warehouse.replace("t", small_table(spark, [(1,), (1,), (None,)], "id int"))
     assert remove_duplicates(warehouse, "t", "id").factor == "2.00x"
@@ -114,4 +123,4 @@ def test_evolving_creates_an_empty_table_and_later_keeps_its_rows(spark, warehou
     for _ in range(2):
         evolve_table(warehouse, "t", StructType.fromDDL("tags array<struct<name: string>>"))
     assert warehouse.read("t").dtypes == [("id", "bigint"), ("tags", "array<struct<name:string>>")]
-    assert (rows_of(warehouse.read("t")), len(warehouse.superseded("t"))) == ([(0, None)], 2)
+    assert (rows_of(warehouse.read("t")), writes(warehouse)) == ([(0, None)], 3)
