@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructType
 
 from hourloom.functions.columns import column
+from hourloom.operators.joins import stack_named
 from hourloom.operators.schema import conform, field_paths
 from hourloom.session import run_concurrently, small_table
 from hourloom.sources import pages
@@ -17,7 +18,8 @@ from hourloom.sources.inference import as_stored, infer_schemas
 from hourloom.sources.landing import Landing
 from hourloom.sources.paging import pull_collections, pull_report, with_trailing_range
 from hourloom.sources.recorded import NO_WAITING, record_service
-from hourloom.sources.schemas import COLLECTION_FIELDS
+from hourloom.sources.schemas import COLLECTION_FIELDS, PLANNER_TABLES
+from hourloom.sources.unpack import typed_tables
 from hourloom.storage import scratch_folder
 from hourloom.sync.collections import CollectionBatches, staging_rows
 from hourloom.sync.tables import evolve_table, staging_table
@@ -135,3 +137,15 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     skill_count = F.array_size("skills").cast("bigint").alias("skill_count")
     people = pages.collection_records(responses).select("extract_no", *fields)
     return people.select("extract_no", "id", "email", "teamId", "managerId", "desk", skill_count, "updatedAt")
+
+
+def unpack_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the landed pages as a new landing folder of typed tables, which all reports and models can read."""
+    landing, folder = Landing(spark, data_dir), out_dir or scratch_folder(spark, "landing")
+    tables = typed_tables(landing.responses("collection_pages"), landing.responses("report_pages"))
+    writes = [partial(rows.write.parquet, f"{folder}/{name}.parquet") for name, rows in tables.items()]
+    list(run_concurrently(spark, writes))
+
+    unpacked = Landing(spark, folder)
+    pulls = {name: unpacked.table(name).select("extract_no") for name in ("time_entries", *PLANNER_TABLES)}
+    return stack_named(pulls, "table_name").groupBy("table_name", "extract_no").agg(F.count("*").alias("row_count"))

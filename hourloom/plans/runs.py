@@ -71,9 +71,9 @@ def sync_dataset(
     return with_totals(per_table, ["table_name"], sums).drop("depth")
 
 
-def sync_dataset_full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the oldest pull, rebuild every table from the newest, and show what the rebuild shed."""
-    landing, warehouse = Landing(spark, data_dir), Warehouse(spark, out_dir)
+def sync_dataset_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the oldest pull into scratch tables, rebuild them from the newest, and show what the rebuild shed."""
+    landing, warehouse = Landing(spark, data_dir), Warehouse(spark)
     sync_landing(landing, warehouse, oldest_extract).raise_for_error()
     before = _targets(warehouse)
     rows_before = {table: warehouse.count(table) for table in before}
@@ -89,11 +89,9 @@ def sync_dataset_full_refresh(spark: SparkSession, data_dir: str, out_dir: str |
     return compared.select("table_name", "rows_before", "rows_after", "removed_keys", "column_count")
 
 
-def sync_dataset_restart(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, stop_at: str = ASSIGNMENT_TABLE
-) -> DataFrame:
+def sync_dataset_restart(spark: SparkSession, data_dir: str, stop_at: str = ASSIGNMENT_TABLE) -> DataFrame:
     """A recovery drill: stop the newest pull's run just before one table commits, then run it again."""
-    landing, warehouse = Landing(spark, data_dir), Warehouse(spark, out_dir)
+    landing, warehouse = Landing(spark, data_dir), Warehouse(spark)
     tables = _live_tables(sync_landing(landing, warehouse, earlier_extracts).raise_for_error())
     before = _targets(warehouse)
 

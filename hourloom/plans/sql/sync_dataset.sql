@@ -3,10 +3,10 @@ WITH stored AS (
     SELECT 'plan_assignments' AS table_name, id::VARCHAR AS key FROM stored_assignments
     UNION ALL
     SELECT 'tracked_time', entry_id FROM deduplicated_entries
-    WHERE EXISTS (FROM batch_keys WHERE age = 1 AND table_name = 'tracked_time')
+    WHERE EXISTS (FROM batch_keys WHERE age = 1 AND is_tracker AND table_name = 'tracked_time')
     UNION ALL
     SELECT 'tracked_time', entry_id FROM stored_entries
-    WHERE NOT EXISTS (FROM batch_keys WHERE age = 1 AND table_name = 'tracked_time')
+    WHERE NOT EXISTS (FROM batch_keys WHERE age = 1 AND is_tracker AND table_name = 'tracked_time')
 ),
 batches AS (
     SELECT table_name, if(is_tracker, count(DISTINCT [key]), count(*)) AS rows_processed

@@ -39,8 +39,8 @@ def stream_sync_time_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sync_report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the entry table current as tracker responses land, setting bad ones aside."""
-    warehouse = Warehouse(spark)
-    replay(Landing(spark, data_dir).table("report_pages"), lambda pages: fact_table(pages, warehouse, "tracked_time"))
+    responses, warehouse = Landing(spark, data_dir).responses("report_pages"), Warehouse(spark)
+    replay(responses, lambda pages: fact_table(pages, warehouse, "tracked_time"))
     return warehouse.read("tracked_time").select(*ENTRY_SUMMARY)
 
 

@@ -21,6 +21,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # JSON allows an object to repeat a key. The last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A landed page can be close to a megabyte, so the usual 4,096 rows would not fit in memory at once.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Unlike the legacy INT96 encoding, this one has statistics that later scans can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state never expires here, so it belongs on disk and not on the executors' heaps.
@@ -43,8 +45,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start a session. Without `master`, the one given to `spark-submit` applies."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
-        # Recording the Python call site of every column expression doubles the time to build a plan.
+        # Recording the Python call site of every column expression makes plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A run of many tables, or of many batches, would otherwise compile the same code again and again.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName("hourloom").config(map=defaults | (settings or {}))
     if master:

@@ -19,7 +19,7 @@ from hourloom.storage import scratch_folder
 NO_WAITING = RetryPolicy(first_wait=0, throttle_wait=0)
 
 # A task holds the bodies of only this many small row groups at a time.
-_ROW_GROUP_BYTES = 256 << 10
+_SMALL_ROW_GROUPS = {"parquet.block.size": 512 << 10, "parquet.page.size.row.check.min": 10}
 _CACHED_ROW_GROUPS = 8
 
 
@@ -31,7 +31,7 @@ class _RowGroup(NamedTuple):
 
 
 def _row_groups(uri: str) -> list[_RowGroup]:
-    file_system, path = fs.FileSystem.from_uri(uri)
+    file_system, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
     file = pq.ParquetFile(path, filesystem=file_system)
     chains = [file.metadata.row_group(number).column(0).statistics for number in range(file.num_row_groups)]
     return [_RowGroup(chain.min, chain.max, file, number) for number, chain in enumerate(chains)]
@@ -106,7 +106,7 @@ def record_service(
         F.to_json(F.struct(*chain_key)).alias("chain"), F.col(request_column).cast("string").alias("request"), "*"
     )
     folder = f"{scratch_folder(spark, 'recording')}/responses"
-    keyed.sort("chain", "seq").write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+    keyed.sort("chain", "seq").write.options(**_SMALL_ROW_GROUPS).parquet(folder)
 
     stored = spark.read.schema(keyed.schema).parquet(folder)
     chains = stored.groupBy(*chain_key, "chain").agg(

@@ -14,12 +14,21 @@ from hourloom.operators.schema import conform, evolve_type, widen_type
 from hourloom.sources import pages
 from hourloom.sources.inference import any_value_as_text, as_stored, infer_schemas, with_documented_types
 from hourloom.streaming.batches import BatchTables, for_each_batch
-from hourloom.streaming.page_ledger import good_responses, is_overturned, record_log, records_of, update_ledger
+from hourloom.streaming.page_ledger import is_overturned, records_of, take_in
 from hourloom.warehouse import Warehouse
 
 _FIRST_COLUMNS = "id bigint, extract_no bigint"
 
 
+def _records(good: DataFrame) -> DataFrame:
+    records = pages.explode_records(good, pages.COLLECTION_RECORDS)
+    return records.select(*pages.typed_fields(F.col("record"), "id bigint"), "response", "extract_no", "seq", "record")
+
+
+def _ledger_rows(good: DataFrame) -> DataFrame:
+    return good.select("response", *pages.COLLECTION_PAGE, pages.record_keys(pages.COLLECTION_RECORDS).alias("fields"))
+
+
 def _counting(responses: DataFrame) -> DataFrame:
     return keep_first(responses, pages.COLLECTION_PAGE, ["response"])
 
@@ -59,18 +68,10 @@ def collection_table(responses: DataFrame, warehouse: Warehouse, table: str, end
     Columns are added as they appear, and one whose type changes is widened. A batch works out again
     only the ids that it brings, and those of pages or pulls that it unsettles.
     """
-    log = record_log(warehouse, table)
 
     def merge(batch: DataFrame, tables: BatchTables) -> None:
-        with good_responses(batch, tables, table) as good:
-            records = pages.explode_records(good, pages.COLLECTION_RECORDS).select(
-                *pages.typed_fields(F.col("record"), "id bigint"), "response", "extract_no", "seq", "record"
-            )
-            new = log.append(records, tables.batch_id)
-            fields = pages.record_keys(pages.COLLECTION_RECORDS).alias("fields")
-            ledger = update_ledger(tables, table, good.select("response", *pages.COLLECTION_PAGE, fields), _counting)
-
-        pulls, earlier = tables.materialize(_pull_columns(ledger)), log.read_before(tables.batch_id, like=new)
+        new, earlier, ledger = take_in(batch, tables, table, _records, _ledger_rows, _counting)
+        pulls = tables.materialize(_pull_columns(ledger))
         unsettled = ledger.join(pulls, "extract_no").where(is_overturned() | F.col("reshaped"))
         touched = tables.materialize(new.unionByName(records_of(earlier, unsettled)).select("id").dropna().distinct())
         history = records_of(lookup_join(earlier.union(new), touched, "id", "left_semi"), ledger.where("counts"))

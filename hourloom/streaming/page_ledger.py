@@ -7,46 +7,40 @@ row per response says which count. Only the keys of an overturned response are w
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.operators.dedupe import keep_first
+from hourloom.session import run_concurrently
 from hourloom.sources.pages import parse_responses
 from hourloom.streaming.batches import BatchTables
 from hourloom.streaming.logs import BatchLog
 from hourloom.warehouse import Warehouse
 
+Step = Callable[[DataFrame], DataFrame]
 
-def quarantine_log(warehouse: Warehouse, table: str) -> BatchLog:
-    """The responses for a table that were not good."""
-    return BatchLog(warehouse, f"{table}__quarantine")
 
+class Intake(NamedTuple):
+    """The records of this batch and of earlier ones, and the ledger.
 
-def record_log(warehouse: Warehouse, table: str) -> BatchLog:
-    """The records of all good responses for a table."""
-    return BatchLog(warehouse, f"{table}__records")
+    The ledger has every good `response` so far: whether it `counts`, and whether it `counted` before
+    this batch, which is null for a new one.
+    """
 
+    new: DataFrame
+    earlier: DataFrame
+    ledger: DataFrame
 
-@contextmanager
-def good_responses(batch: DataFrame, tables: BatchTables, table: str) -> Iterator[DataFrame]:
-    """Parse the batch once, put its bad responses into quarantine, and give the others."""
-    parsed = parse_responses(batch).withColumn("body", F.when(~F.col("good"), F.col("body"))).persist()
-    try:
-        bad = parsed.where(~F.col("good")).select(*batch.columns)
-        quarantine_log(tables.warehouse, table).append(bad, tables.batch_id)
-        yield parsed.where("good").withColumn("response", F.col("seq"))
-    finally:
-        parsed.unpersist()
+
+def quarantine_log(warehouse: Warehouse, table: str) -> BatchLog:
+    """The responses for a table that were not good."""
+    return BatchLog(warehouse, f"{table}__quarantine")
 
 
-def update_ledger(
-    tables: BatchTables, table: str, arrivals: DataFrame, choose: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Every good `response` so far: whether it `counts`, and whether it `counted` before (null if new)."""
-    name = f"{table}__pages"
+def _update_ledger(tables: BatchTables, name: str, arrivals: DataFrame, choose: Step) -> DataFrame:
     known = arrivals.withColumn("counted", F.lit(None).cast("boolean"))
     if (previous := tables.previous(name)) is not None:
         known = known.unionByName(previous.drop("counted").withColumnRenamed("counts", "counted"))
@@ -55,6 +49,27 @@ def update_ledger(
     return tables.replace(name, known.join(chosen, "response", "left").fillna({"counts": False}))
 
 
+def take_in(batch: DataFrame, tables: BatchTables, table: str, unpack: Step, describe: Step, choose: Step) -> Intake:
+    """Parse a batch of responses once: quarantine the bad ones, and log and enter the good ones.
+
+    From good responses, `unpack` makes records and `describe` ledger rows, both with their `response`.
+    From ledger rows, `choose` picks those that count.
+    """
+    log, quarantine = BatchLog(tables.warehouse, f"{table}__records"), quarantine_log(tables.warehouse, table)
+    parsed = parse_responses(batch).withColumn("body", F.when(~F.col("good"), F.col("body"))).persist()
+    good, bad = parsed.where("good").withColumn("response", F.col("seq")), parsed.where(~F.col("good"))
+    writes = [
+        lambda: log.append(unpack(good), tables.batch_id),
+        lambda: _update_ledger(tables, f"{table}__pages", describe(good), choose),
+        lambda: quarantine.append(bad.select(*batch.columns), tables.batch_id),
+    ]
+    try:
+        new, ledger, _ = run_concurrently(batch.sparkSession, writes)
+    finally:
+        parsed.unpersist()
+    return Intake(new, log.read_before(tables.batch_id, like=new), ledger)
+
+
 def is_overturned() -> Column:
     """Whether this batch changed the verdict on a response of an earlier one."""
     return F.col("counts") != F.col("counted")

@@ -11,10 +11,18 @@ from hourloom.operators.joins import lookup_join
 from hourloom.sources import pages
 from hourloom.streaming.batches import BatchTables, for_each_batch
 from hourloom.streaming.entries import ORIGIN, outranking, replace_entries
-from hourloom.streaming.page_ledger import good_responses, is_overturned, record_log, records_of, update_ledger
+from hourloom.streaming.page_ledger import is_overturned, records_of, take_in
 from hourloom.warehouse import Warehouse
 
 
+def _facts(good: DataFrame) -> DataFrame:
+    return flatten(pages.as_raw_entries(pages.explode_records(good, pages.REPORT_RECORDS)), ["response", *ORIGIN])
+
+
+def _ledger_rows(good: DataFrame) -> DataFrame:
+    return good.select("response", *pages.REPORT_PAGE, pages.is_short_page().alias("short"))
+
+
 def _counting(responses: DataFrame) -> DataFrame:
     firsts = keep_first(responses, pages.REPORT_PAGE, ["response"])
     return firsts.join(pages.pages_past_the_end(firsts, firsts.where("short")), list(pages.REPORT_PAGE), "left_anti")
@@ -22,18 +30,11 @@ def _counting(responses: DataFrame) -> DataFrame:
 
 def fact_table(responses: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWriter:
     """Keep one fact per entry: its first record in the last pull that had it."""
-    log = record_log(warehouse, table)
 
     def merge(batch: DataFrame, tables: BatchTables) -> None:
-        with good_responses(batch, tables, table) as good:
-            raw = pages.as_raw_entries(pages.explode_records(good, pages.REPORT_RECORDS))
-            contenders = log.append(flatten(raw, ["response", *ORIGIN]), tables.batch_id)
-            arrivals = good.select("response", *pages.REPORT_PAGE, pages.is_short_page().alias("short"))
-            ledger = update_ledger(tables, table, arrivals, _counting)
-
+        contenders, earlier, ledger = take_in(batch, tables, table, _facts, _ledger_rows, _counting)
         stored, overturned = tables.previous(table), ledger.where(is_overturned())
         if stored is not None and not overturned.isEmpty():
-            earlier = log.read_before(tables.batch_id, like=contenders)
             disputed = tables.materialize(records_of(earlier, overturned).select(ENTRY_KEY).distinct())
             stored = stored.join(disputed, ENTRY_KEY, "left_anti")
             contenders = contenders.unionByName(lookup_join(earlier, disputed, ENTRY_KEY, "left_semi"))

@@ -21,6 +21,9 @@ from hourloom.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Among the findings, the plain names belong to the profile of the raw batch.
+_LOADED_HOURS = {"billable_hours": "fact_billable_hours", "non_billable_hours": "fact_non_billable_hours"}
+
 
 def _report(table: str, findings: dict[str, Any]) -> None:
     log.info("%s: %s", table, ", ".join(f"{name}={value}" for name, value in findings.items()))
@@ -40,7 +43,7 @@ def _merged(warehouse: Warehouse, table: str, staged: DataFrame, full_refresh: b
     target = warehouse.get(table)
     if full_refresh:
         return refresh_rows(target, batch)
-    if target is not None and audit_key(table, target, ENTRY_KEY).duplicates:
+    if target is not None and ENTRY_KEY in target.columns and audit_key(table, target, ENTRY_KEY).duplicates:
         target = keep_latest(target, ENTRY_KEY)
     return upsert_rows(target, batch, ENTRY_KEY, unique=True)
 
@@ -63,7 +66,7 @@ def prepare_facts(warehouse: Warehouse, table: str, facts: DataFrame, *, full_re
         warehouse.spark,
         [
             staged.agg(*profile_measures(), *coverage_measures(F.lit(1))).first,
-            reconcile(staged).first,
+            reconcile(staged).withColumnsRenamed(_LOADED_HOURS).first,
             lambda: warehouse.draft(table, _merged(warehouse, table, staged, full_refresh)),
         ],
     )

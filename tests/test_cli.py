@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -21,6 +22,11 @@ def test_help_lists_every_job(capsys):
     assert set(JOBS) <= set(capsys.readouterr().out.split())
 
 
+def test_the_job_list_in_the_docs_is_up_to_date():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name, job in JOBS.items() if f"**{name}**" not in listing or job.__doc__ not in listing] == []
+
+
 def test_a_job_takes_its_options_and_saves_its_result(spark, dirty_landing, tmp_path):
     result = str(tmp_path / "result")
     options = ["--landing", dirty_landing, "--period", "2024-04-01..2024-04-07", "--save-to", result]

@@ -6,9 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from hourloom.plans.ingest import load_inferred_json, scan_cursor_pages
+from hourloom.plans.ingest import load_inferred_json, scan_cursor_pages, unpack_pages
 from hourloom.sources.inference import infer_schemas, with_documented_types
+from hourloom.sources.landing import Landing
 from hourloom.sources.pages import collection_records, report_entries, typed_fields
+from hourloom.sync.collections import lookups_from_records
 from tests.support import collection_page, landed, report_page, rows_of, sample_data, write_landing
 
 
@@ -91,3 +93,14 @@ def test_a_new_load_replaces_staging_and_an_empty_one_leaves_it(spark, tmp_path,
         load_inferred_json(spark, folder, warehouse.root)
     staged = warehouse.read("_stg__things")
     assert "a" not in staged.columns and staged.dropna(subset="b").count() == staged.count() == 1
+
+
+def test_unpacked_tables_keep_every_value_and_the_order_of_arrival(spark, dirty_landing, tmp_path):
+    unpack_pages(spark, dirty_landing, str(tmp_path))
+    pages, unpacked = Landing(spark, dirty_landing), Landing(spark, tmp_path)
+    typed, parsed = unpacked.table("time_entries"), report_entries(pages.table("report_pages"))
+    columns = typed.drop("seq").columns
+    assert typed.sort("seq").select(columns).collect() == parsed.sort("extract_no", "seq").select(columns).collect()
+
+    from_records = lookups_from_records(collection_records(pages.newest("collection_pages")))
+    assert list(map(rows_of, unpacked.lookups())) == list(map(rows_of, from_records))

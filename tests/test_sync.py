@@ -80,6 +80,7 @@ def test_an_entry_sync_reports_and_warns_but_loads(spark, warehouse, caplog):
         stored = rows_of(warehouse.read("t"), "entry_id", "duration_seconds", "approval", "plan_person_id")
         assert stored == [("a", 600, "approved", 7), ("b", 60, None, None), ("z", 3, None, None)]
     assert (load.rows_processed, load.findings["total_entries"], load.findings["people_percentage"]) == (2, 3, "33.3%")
+    assert (load.findings["non_billable_hours"], load.findings["fact_non_billable_hours"]) == (2.18, 0.19)
     assert "1 entries repeat an id" in caplog.text and "sent 2.18h, but 0.19h are loaded" in caplog.text
 
 
