@@ -41,6 +41,11 @@ def _standardized(name: str, mean: float, deviation: float) -> Column:
     return (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
 
 
+def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
+    # The default block solver fails where there are fewer distinct points than clusters.
+    return KMeans(k=clusters, seed=seed, initSteps=3, maxIter=100, tol=0.005, solver="row").fit(points)
+
+
 def _quality(model: KMeansModel) -> tuple[int, float]:
     """More clusters in use first, then a lower cost. Rounding keeps float noise from breaking a tie."""
     return sum(map(bool, model.summary.clusterSizes)), -float(f"{model.summary.trainingCost:.6g}")
@@ -54,13 +59,13 @@ def with_clusters(habits: DataFrame, clusters: int) -> DataFrame:
         means=F.array(*map(F.mean, HABITS)),
         deviations=F.array(*map(F.stddev_pop, HABITS)),
     )
-    if not stats["users"]:
+    if not any(stats["deviations"]):
         return habits.withColumn("cluster_no", F.lit(0).cast("bigint"))
 
     features = array_to_vector(F.array(*map(_standardized, HABITS, stats["means"], stats["deviations"])))
     # The starting centres are drawn per partition, so the layout must follow from the data alone.
     tasks = max(_FEWEST_TASKS, stats["users"] // _USERS_PER_TASK)
     points = habits.repartition(tasks, "user_id").sortWithinPartitions("user_id").withColumn("features", features)
-    fits = [partial(KMeans(k=clusters, seed=seed, initSteps=3, maxIter=100, tol=0.005).fit, points) for seed in _SEEDS]
+    fits = [partial(_fit, points, clusters, seed) for seed in _SEEDS]
     model = max(run_concurrently(habits.sparkSession, fits), key=_quality)
     return model.transform(points).select(*habits.columns, F.col("prediction").cast("bigint").alias("cluster_no"))

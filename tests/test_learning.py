@@ -105,9 +105,9 @@ def test_clusters_are_tight_and_each_user_is_in_the_nearest(spark, landing):
     assert distances[users.index, users.cluster_no].sum() <= 0.7 * (points**2).sum()
 
 
-@pytest.mark.parametrize("distinct_points", [1, 3, 4])
-def test_every_cluster_is_used_while_there_are_distinct_points(spark, distinct_points):
-    rows = [(f"u{n}", float(min(n, distinct_points - 1)), 0.1, 0.0, 1.0) for n in range(200)]
+@pytest.mark.parametrize(("users", "distinct_points"), [(1, 1), (2, 2), (200, 1), (200, 3), (200, 4)])
+def test_every_cluster_is_used_while_there_are_distinct_points(spark, users, distinct_points):
+    rows = [(f"u{n}", float(min(n, distinct_points - 1)), 0.1, 0.0, 1.0) for n in range(users)]
     habits = small_table(spark, rows, ", ".join(["user_id string", *(f"{name} double" for name in HABITS)]))
     assert set(rows_of(with_clusters(habits, 4), "cluster_no")) == {(n,) for n in range(distinct_points)}
 
