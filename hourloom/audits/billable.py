@@ -24,13 +24,13 @@ def flag_census(raw: DataFrame) -> DataFrame:
 
     `examples` holds the first billable and the first non-billable entry, found in the same pass.
     """
-    has_key = F.array_contains("present_keys", "billable")
+    has_key = F.col("has.billable")
     fact_all, fact_billable = total("hundredths"), total("hundredths", "is_billable")
     raw_all, raw_billable = total("duration_seconds"), total("duration_seconds", "billable")
     example = F.struct(F.struct(*_RAW_FIELDS).alias("raw"), F.struct("is_billable", *_FACT_FIELDS).alias("fact"))
     firsts = [F.min_by(example, F.when(F.col("billable") == flag, F.col("seq"))) for flag in (True, False)]
     return (
-        _before_and_after(raw, "present_keys")
+        _before_and_after(raw, "has")
         .withColumn("hundredths", hour_hundredths("duration_seconds"))
         .groupBy("extract_no")
         .agg(

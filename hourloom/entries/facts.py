@@ -33,8 +33,8 @@ EDITABLE_FIELDS = ("project_id", "date", "duration_seconds", "is_billable", "des
 
 def _field(raw: DataFrame, name: str, default: object = "") -> Column:
     """A top-level field, or its default where the key was absent. Typed rows have only absent keys."""
-    if "present_keys" in raw.columns:
-        return F.when(F.array_contains("present_keys", name), F.col(name)).otherwise(default)
+    if "has" in raw.columns:
+        return F.when(F.col("has")[name], F.col(name)).otherwise(default)
     return F.coalesce(name, F.lit(default))
 
 

@@ -18,7 +18,7 @@ from hourloom.sources.inference import as_stored, infer_schemas
 from hourloom.sources.landing import Landing
 from hourloom.sources.paging import pull_collections, pull_report, with_trailing_range
 from hourloom.sources.recorded import NO_WAITING, record_service
-from hourloom.sources.schemas import COLLECTION_FIELDS, PLANNER_TABLES
+from hourloom.sources.schemas import COLLECTION_FIELDS, ENTRY_FIELDS, PLANNER_TABLES
 from hourloom.sources.unpack import typed_tables
 from hourloom.storage import scratch_folder
 from hourloom.sync.collections import CollectionBatches, staging_rows
@@ -44,15 +44,16 @@ def fetch_collections(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Pull each planner collection again from its landed responses, and report how each chain ends."""
     responses = Landing(spark, data_dir).table("collection_pages")
     chains, service = record_service(responses, pages.COLLECTION_CHAIN, "request_cursor", "cursor")
-    return pull_collections(chains, service, out_dir or scratch_folder(spark, "landing"), retry=NO_WAITING)
+    folder = out_dir or scratch_folder(spark, "landing")
+    return pull_collections(chains, service, f"{folder}/collection_pages.json", retry=NO_WAITING)
 
 
 def fetch_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pull the tracker's report again from its landed responses, and report how each slice ends."""
     responses = Landing(spark, data_dir).table("report_pages")
     slices, service = record_service(responses, pages.REPORT_SLICE, "page_no", "page")
-    landing_dir = out_dir or scratch_folder(spark, "landing")
-    return pull_report(with_trailing_range(slices), service, landing_dir, retry=NO_WAITING)
+    folder = out_dir or scratch_folder(spark, "landing")
+    return pull_report(with_trailing_range(slices), service, f"{folder}/report_pages.json", retry=NO_WAITING)
 
 
 def scan_cursor_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,9 @@ def scan_cursor_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of the landed tracker pages, typed but without defaults, and the keys it had."""
-    return pages.report_entries(Landing(spark, data_dir).responses("report_pages")).select(
+    parsed = pages.report_pages(Landing(spark, data_dir).responses("report_pages"))
+    records = pages.explode_records(parsed, pages.REPORT_RECORDS)
+    return records.select("*", *pages.typed_fields(F.col("record"), ENTRY_FIELDS)).select(
         *pages.REPORT_PAGE,
         F.col("pos").cast("bigint"),
         "_id",
@@ -75,7 +78,7 @@ def scan_report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("timeInterval.start").alias("start_text"),
         F.col("timeInterval.end").alias("end_text"),
         "timeInterval.duration",
-        F.array_join(F.sort_array("present_keys"), ",").alias("present_keys"),
+        F.array_join(F.sort_array(F.map_keys("record")), ",").alias("present_keys"),
     )
 
 

@@ -21,6 +21,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # JSON allows an object to repeat a key. The last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # The JVM never compiles a longer method, so wide projections are better run as several short ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A landed page can be close to a megabyte, so the usual 4,096 rows would not fit in memory at once.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Unlike the legacy INT96 encoding, this one has statistics that later scans can skip by.

@@ -10,7 +10,7 @@ from hourloom.entries.totals import sum_entries
 from hourloom.session import configure
 from hourloom.sources.extracts import current_rows, newest_extract
 from hourloom.sources.schemas import LANDED_TABLES, PLANNER_TABLES
-from hourloom.storage import FileSystem
+from hourloom.storage import FileSystem, format_of
 
 _BYTES_PER_SCAN_TASK = 128 << 20
 
@@ -23,14 +23,19 @@ class Landing:
         self.folder = str(folder)
         self._files = FileSystem(spark, self.folder)
 
+    def path(self, name: str) -> str:
+        """Where a table lies, or where a new one belongs."""
+        parquet, json_lines = (f"{self.folder}/{name}.{extension}" for extension in ("parquet", "json"))
+        return json_lines if not self._files.exists(parquet) and self._files.exists(json_lines) else parquet
+
     def table(self, name: str) -> DataFrame:
         """Every row of a table. Known layouts are declared, which saves reading file footers."""
         reader = self.spark.read.schema(LANDED_TABLES[name]) if name in LANDED_TABLES else self.spark.read
-        path = self._path(name)
-        return reader.format(path.rpartition(".")[2]).load(path)
+        path = self.path(name)
+        return reader.format(format_of(path)).load(path)
 
     def has(self, name: str) -> bool:
-        return self._files.exists(self._path(name))
+        return self._files.exists(self.path(name))
 
     def responses(self, name: str) -> DataFrame:
         """A table of landed responses, ready for parsing.
@@ -39,7 +44,7 @@ class Landing:
         would leave cores idle is therefore spread over all of them; a larger one is not shuffled.
         """
         responses = self.table(name)
-        files, size = self._files.usage(self._path(name))
+        files, size = self._files.usage(self.path(name))
         cores = self.spark.sparkContext.defaultParallelism
         leaves_cores_idle = files < cores and size < cores * _BYTES_PER_SCAN_TASK
         return responses.repartition(cores, "seq") if leaves_cores_idle else responses
@@ -77,7 +82,3 @@ class Landing:
     def linked_entries(self) -> DataFrame:
         """The current entries with their planner person and project."""
         return self.lookups().link(self.current_entries())
-
-    def _path(self, name: str) -> str:
-        parquet, json_lines = (f"{self.folder}/{name}.{extension}" for extension in ("parquet", "json"))
-        return json_lines if not self._files.exists(parquet) and self._files.exists(json_lines) else parquet

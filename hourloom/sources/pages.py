@@ -31,8 +31,8 @@ REPORT_PAGE = (*REPORT_SLICE, "page_no")
 COLLECTION_CHAIN = ("extract_no", "endpoint", "slice_no")
 COLLECTION_PAGE = (*COLLECTION_CHAIN, "page_no")
 
-# Read as this type, an element that is no object is null.
-_RECORDS_TYPE = "array<map<string, variant>>"
+# A record with whatever keys it has. Read as this type or as a struct, an element that is no object is null.
+ANY_RECORD = "map<string, variant>"
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -45,23 +45,27 @@ def _pages(responses: DataFrame, page_key: Sequence[str]) -> DataFrame:
     return keep_first(parse_responses(responses).where("good"), page_key, ["seq"])
 
 
+def _elements(array_key: str, record_type: str = ANY_RECORD) -> Column:
+    return member("document", array_key, f"array<{record_type}>")
+
+
 def record_count(array_key: str) -> Column:
     """The number of records in a parsed response."""
-    return or_zero(F.array_size(F.array_compact(member("document", array_key, "array<struct<>>"))))
+    return or_zero(F.array_size(F.array_compact(_elements(array_key, "struct<>"))))
 
 
 def record_keys(array_key: str) -> Column:
     """The distinct top-level keys of the records in a parsed response."""
-    records = F.array_compact(member("document", array_key, _RECORDS_TYPE))
+    records = F.array_compact(_elements(array_key))
     return F.array_distinct(F.flatten(F.transform(records, F.map_keys)))
 
 
-def explode_records(parsed: DataFrame, array_key: str) -> DataFrame:
-    """One row per `record`, a map of its keys to JSON values.
+def explode_records(parsed: DataFrame, array_key: str, record_type: str = ANY_RECORD) -> DataFrame:
+    """One row per `record`, which holds JSON values by key.
 
     `seq` becomes the record's order of arrival within its pull; the response's own is `response`.
     """
-    elements = member("document", array_key, _RECORDS_TYPE)
+    elements = _elements(array_key, record_type)
     return (
         parsed.select("*", F.posexplode(elements).alias("pos", "record"))
         .where(F.col("record").isNotNull())
@@ -79,7 +83,7 @@ def collection_record_texts(responses: DataFrame) -> DataFrame:
     """Like `collection_records`, but with each `record` as JSON text, its `id` and its `field_count`."""
     # The text is cut from the body, since a variant would print 9600.0 as the integer 9600.
     texts = F.from_json("body", f"{COLLECTION_RECORDS} array<string>")[COLLECTION_RECORDS]
-    fields = member("document", COLLECTION_RECORDS, _RECORDS_TYPE)
+    fields = _elements(COLLECTION_RECORDS)
     return (
         _pages(responses, COLLECTION_PAGE)
         .select(*COLLECTION_PAGE, F.posexplode(F.arrays_zip(texts.alias("text"), fields.alias("fields"))))
@@ -118,24 +122,27 @@ def pages_past_the_end(requests: DataFrame, short_pages: DataFrame) -> DataFrame
     return numbered.where(F.col("page_no") > F.col("last_page")).select(*REPORT_PAGE).distinct()
 
 
-def report_records(responses: DataFrame) -> DataFrame:
-    """The records of the tracker's pages, up to the first short page of each slice.
+def report_pages(responses: DataFrame) -> DataFrame:
+    """The tracker's parsed pages, up to the first short one of each slice.
 
     Bodies are shuffled once, by page. Only page numbers are compared within a slice, so a slice of
     any length is spread over the cluster.
     """
     pages = first_report_pages(responses)
     surplus = pages_past_the_end(responses, pages.where("short"))
-    return explode_records(pages.join(surplus, list(REPORT_PAGE), "left_anti"), REPORT_RECORDS).drop("short")
+    return pages.join(surplus, list(REPORT_PAGE), "left_anti").drop("short")
 
 
-def as_raw_entries(records: DataFrame) -> DataFrame:
-    """Report records as typed entries. `present_keys` tells an explicit null from an absent key."""
-    record = F.col("record")
-    entries = records.select("*", *typed_fields(record, ENTRY_FIELDS), F.map_keys(record).alias("present_keys"))
-    return entries.drop("record")
+def raw_entries(parsed: DataFrame) -> DataFrame:
+    """The typed entries of parsed report pages. `has` says which keys were present, null or not."""
+    schema, record = StructType.fromDDL(ENTRY_FIELDS), F.col("record")
+    # Fields are found faster in a struct of the known keys than in a map of all.
+    known_keys = ", ".join(f"{name}: variant" for name in schema.names)
+    has = F.struct(*[record[name].isNotNull().alias(name) for name in schema.names])
+    records = explode_records(parsed, REPORT_RECORDS, f"struct<{known_keys}>")
+    return records.select("*", *typed_fields(record, schema), has.alias("has")).drop("record")
 
 
 def report_entries(responses: DataFrame) -> DataFrame:
     """The raw time entries in the tracker's landed responses."""
-    return as_raw_entries(report_records(responses))
+    return raw_entries(report_pages(responses))

@@ -28,7 +28,7 @@ import hourloom
 from hourloom.functions.times import INSTANT_FORMAT, range_end_text, range_start_text, utc_date, window_start
 from hourloom.sources.pages import COLLECTION_CHAIN, COLLECTION_RECORDS, NEXT_CURSOR, REPORT_RECORDS, REPORT_SLICE
 from hourloom.sources.schemas import LANDED_TABLES
-from hourloom.storage import materialize
+from hourloom.storage import format_of, materialize
 
 # The records per page that each service is asked for by default.
 COLLECTION_PAGE_LIMIT = 200
@@ -157,7 +157,7 @@ def _walk_chains(walk: Callable, schema: pa.Schema, work: Iterator[pa.RecordBatc
 
 
 def _pull(
-    chains: DataFrame, chain_key: Sequence[str], walk: Callable, table: str, landing_dir: str, tasks: int | None
+    chains: DataFrame, chain_key: Sequence[str], walk: Callable, table: str, destination: str, tasks: int | None
 ) -> DataFrame:
     """Walk every chain once, land its answered pages, and sum up how it went."""
     landed = StructType.fromDDL(LANDED_TABLES[table])
@@ -171,7 +171,7 @@ def _pull(
     requests = materialize(requests.withColumn("seq", F.monotonically_increasing_id()))
 
     answered = requests.where(F.col("body").isNotNull()).select(*landed.names)
-    answered.write.json(f"{landing_dir}/{table}.json", mode="append", timestampFormat=INSTANT_FORMAT)
+    answered.write.save(destination, format_of(destination), mode="append", timestampFormat=INSTANT_FORMAT)
     return requests.groupBy(*chain_key).agg(
         F.max("outcome").alias("outcome"),
         F.count("status").alias("pages"),
@@ -183,40 +183,40 @@ def _pull(
 def pull_collections(
     chains: DataFrame,
     fetch: Fetch,
-    landing_dir: str,
+    destination: str,
     *,
     limit: int = COLLECTION_PAGE_LIMIT,
     parameters: Mapping[str, Any] | None = None,
     retry: RetryPolicy = RetryPolicy(),
     tasks: int | None = None,
 ) -> DataFrame:
-    """Follow each chain's cursors, and add its pages to `collection_pages.json` in `landing_dir`.
+    """Follow each chain's cursors, and add its pages to the landed table at `destination`.
 
     `chains` has `extract_no`, `pulled_at`, `endpoint` and `slice_no`. Each request carries `cursor`,
     `limit` and any further `parameters`; `tasks` caps how many are under way at once. Returns a row
     per chain with its counts and `outcome`: 'complete', 'failed', or 'loop' if a cursor came back.
     """
     walk = partial(_follow_cursors, partial(_ask, fetch, retry), {"limit": limit, **(parameters or {})})
-    return _pull(chains, COLLECTION_CHAIN, walk, "collection_pages", landing_dir, tasks)
+    return _pull(chains, COLLECTION_CHAIN, walk, "collection_pages", destination, tasks)
 
 
 def pull_report(
     slices: DataFrame,
     fetch: Fetch,
-    landing_dir: str,
+    destination: str,
     *,
     page_size: int = REPORT_PAGE_SIZE,
     retry: RetryPolicy = RetryPolicy(),
     tasks: int | None = None,
 ) -> DataFrame:
-    """Read each slice up to its first short page, and add them to `report_pages.json` in `landing_dir`.
+    """Read each slice up to its first short page, and add them to the landed table at `destination`.
 
     `slices` has `extract_no`, `pulled_at`, `slice_no`, `range_start` and `range_end`. Each request
     carries that range, `page` and `page_size`. Returns a row per slice with its counts and its
     `outcome`, 'complete' or 'failed'.
     """
     walk = partial(_count_pages, partial(_ask, fetch, retry), page_size)
-    summary = _pull(slices, (*REPORT_SLICE, "range_start", "range_end"), walk, "report_pages", landing_dir, tasks)
+    summary = _pull(slices, (*REPORT_SLICE, "range_start", "range_end"), walk, "report_pages", destination, tasks)
     return summary.withColumnRenamed("records", "entries")
 
 

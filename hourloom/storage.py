@@ -74,6 +74,11 @@ class OwnFolder:
         self._fs.deleteOnExit(self._hadoop_path)
 
 
+def format_of(path: str) -> str:
+    """A table is JSON lines if its path ends in `.json`, and otherwise Parquet."""
+    return "json" if path.endswith(".json") else "parquet"
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -16,7 +16,7 @@ from hourloom.warehouse import Warehouse
 
 
 def _facts(good: DataFrame) -> DataFrame:
-    return flatten(pages.as_raw_entries(pages.explode_records(good, pages.REPORT_RECORDS)), ["response", *ORIGIN])
+    return flatten(pages.raw_entries(good), ["response", *ORIGIN])
 
 
 def _ledger_rows(good: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ def pull_manifest(
     endpoint = F.explode(F.lit(sorted({*listed, *_LOOKUP_ENDPOINTS}))).alias("endpoint")
 
     chains = pull.select("*", endpoint, F.lit(0).cast("bigint").alias("slice_no"))
-    collections = pull_collections(chains, planner, landing.folder, retry=retry, tasks=tasks)
-    report = pull_report(daily_slices(pull, first_day, last_day), tracker, landing.folder, retry=retry, tasks=tasks)
+    slices = daily_slices(pull, first_day, last_day)
+    collections = pull_collections(chains, planner, landing.path("collection_pages"), retry=retry, tasks=tasks)
+    report = pull_report(slices, tracker, landing.path("report_pages"), retry=retry, tasks=tasks)
     report = report.withColumns({"endpoint": F.lit("report"), "records": F.col("entries")})
     return collections.union(report.select(*collections.columns))

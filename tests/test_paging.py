@@ -31,7 +31,8 @@ def test_cursors_are_followed_past_an_empty_page_and_pages_land_in_order(spark,
         values = [] if cursor == "a" else [dict(request.parameters)]
         return Response(200, json.dumps({"values": values, "nextCursor": {None: "a", "a": "b", "b": ""}[cursor]}))
 
-    outcomes = pull_collections(chains_for(spark, "people"), fetch, str(tmp_path), parameters={"archived": True})
+    destination = f"{tmp_path}/collection_pages.json"
+    outcomes = pull_collections(chains_for(spark, "people"), fetch, destination, parameters={"archived": True})
     assert rows_of(outcomes, "outcome", "pages", "attempts", "records") == [("complete", 3, 3, 2)]
     pages = Landing(spark, tmp_path).table("collection_pages")
     assert [row[1:] for row in rows_of(pages, "seq", "page_no", "pulled_at")] == [(n, PULLED_AT) for n in (1, 2, 3)]
