@@ -108,6 +108,18 @@ def starts_in_window(last_day: Column) -> Column:
     return utc_date("start_time").between(window_start(last_day), last_day)
 
 
+def facts_in_window(raw: DataFrame, last_day: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """The facts of the raw entries that start in the trailing window ending on `last_day`.
+
+    An offset moves a start by less than a day, so the start's text rules most entries out already.
+    For a literal `last_day` that comparison reaches the scan, which then skips older history.
+    """
+    start = F.col("timeInterval.start")
+    earliest, too_late = F.date_sub(window_start(last_day), 1), F.date_add(last_day, 2)
+    near = raw.where((start >= earliest.cast("string")) & (start < too_late.cast("string")))
+    return flatten(near, keep).where(starts_in_window(last_day))
+
+
 def first_arrivals(entries: DataFrame) -> DataFrame:
     """One row per pull and entry id: the first copy counts, even if a later one differs."""
     return keep_first(entries, ["extract_no", ENTRY_KEY], ["seq"])

@@ -23,11 +23,10 @@ from hourloom.entries.lookups import Lookups, look_up, person_lookup, project_lo
 from hourloom.entries.profile import coverage, profile, reconcile, user_and_project_lists
 from hourloom.entries.validation import with_broken_rules
 from hourloom.functions.text import fold, strip
-from hourloom.functions.times import range_end_text, range_start_text, window_start
+from hourloom.functions.times import range_end_text, range_start_text, utc_date, window_start
 from hourloom.operators.dedupe import UPDATE_TIME_COLUMNS, copies_per_key, keep_latest, version_column
 from hourloom.operators.joins import stack_named
 from hourloom.operators.numbering import paginate
-from hourloom.sources.extracts import last_pull_date
 from hourloom.sources.landing import Landing
 from hourloom.sources.pages import report_entries
 from hourloom.sources.paging import REPORT_PAGE_SIZE
@@ -50,17 +49,13 @@ def flatten_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_date_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw entries, of any pull, that start in the 91 UTC days ending with the last pull."""
     raw = Landing(spark, data_dir).table("time_entries")
-    last_day = last_pull_date(raw)
-    return (
-        flatten(raw, ["seq"])
-        .where(starts_in_window(last_day))
-        .select(
-            "seq",
-            ENTRY_KEY,
-            "start_time",
-            range_start_text(window_start(last_day)).alias("range_start"),
-            range_end_text(last_day).alias("range_end"),
-        )
+    last_day = F.lit(raw.select(utc_date(F.max("pulled_at"))).first()[0]).cast("date")
+    return facts_in_window(raw, last_day, ["seq"]).select(
+        "seq",
+        ENTRY_KEY,
+        "start_time",
+        range_start_text(window_start(last_day)).alias("range_start"),
+        range_end_text(last_day).alias("range_end"),
     )
 
 

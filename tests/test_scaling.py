@@ -11,7 +11,7 @@ from hourloom.operators.dedupe import keep_first, keep_latest
 from hourloom.operators.joins import lookup_join
 from hourloom.operators.merge import upsert_rows
 from hourloom.plans.catalog import JOBS
-from tests.support import executed_plan, settings
+from tests.support import executed_plan, rows_of, settings, write_landing
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SKEW_AT_SMALL_SIZES = NO_BROADCAST | {
@@ -58,6 +58,16 @@ def test_a_report_reads_only_the_columns_and_pulls_that_it_needs(spark, dirty_la
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(extract_no", plan)
 
 
+def test_the_date_window_reaches_the_scan_and_keeps_entries_written_on_other_days(spark, tmp_path):
+    inside = ["2024-03-31T18:00:00-06:00", "2024-07-01T05:29:59.999999+05:30"]
+    outside = ["2024-04-01T05:29:59+05:30", "2024-06-30T18:00:00-06:00"]
+    entries = [{"timeInterval": {"start": start}} for start in inside + outside]
+    window = JOBS["filter_date_window"](spark, write_landing(tmp_path, time_entries=entries))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        assert "GreaterThanOrEqual(timeInterval.start" in executed_plan(window)
+    assert rows_of(window, "seq") == [(1,), (2,)]
+
+
 @pytest.mark.parametrize("job", [name for name, job in JOBS.items() if job.__module__.endswith(("reports", "audits"))])
 def test_reports_and_audits_need_no_python_workers_and_no_nested_loops(spark, empty_landing, job):
     plan = JOBS[job](spark, empty_landing)._jdf.queryExecution().executedPlan().toString()

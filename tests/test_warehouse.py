@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,6 +98,12 @@ def test_scratch_space_is_under_the_sessions_checkpoint_folder(spark):
     assert (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()) in folder
 
 
+def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
+
+
 def test_deduplication_rewrites_only_a_table_with_repeated_keys(spark, warehouse):
     assert remove_duplicates(warehouse, "t", "id") is None
 
