@@ -13,9 +13,9 @@ from hourloom.entries.facts import (
     ENTRY_KEY,
     current_facts,
     entry_id,
+    facts_in_window,
     first_arrivals,
     flatten,
-    starts_in_window,
     with_entry_id,
     with_surrogate_ids,
 )
