@@ -59,7 +59,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
-    """A session like the given one but for some settings. The given one is left as it is."""
+    """A copy of the session with some settings changed. The given one is left as it is."""
     session = spark.newSession()
     for key, value in (spark.conf.getAll | settings).items():
         if session.conf.isModifiable(key):

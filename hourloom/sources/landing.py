@@ -53,6 +53,7 @@ class Landing:
         return newest_extract(self.table(name))
 
     def current(self, name: str) -> DataFrame:
+        """One row per id of a planner table, as syncing every pull would leave it."""
         return current_rows(self.table(name))
 
     def planner_tables(self) -> dict[str, DataFrame]:
@@ -65,6 +66,7 @@ class Landing:
         return project_lookup(self.newest("projects"))
 
     def lookups(self) -> Lookups:
+        """The person and project lookups of the newest pull."""
         return Lookups(self.person_lookup(), self.project_lookup())
 
     def current_entries(self) -> DataFrame:
@@ -77,6 +79,7 @@ class Landing:
         return link_projects(days, self.project_lookup())
 
     def entries_with_people(self) -> DataFrame:
+        """The current entries with their planner person only, which spares a join."""
         return link_people(self.current_entries(), self.person_lookup())
 
     def linked_entries(self) -> DataFrame:

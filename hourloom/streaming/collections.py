@@ -51,9 +51,7 @@ def _merge_pulls(records: DataFrame, pulls: DataFrame, schema: StructType) -> Da
     """One row per id. Each column is from the id's newest record in the last pull that has that column."""
     rows = records.withColumn("row", F.struct(*pages.typed_fields(F.col("record"), schema, wrap=True)))
     newest = [F.col("row")[name].desc_nulls_last() for name in UPDATE_TIME_COLUMNS if name in schema.names]
-    sightings = keep_first(rows.drop("record"), ["id", "extract_no"], [*newest[:1], "seq"])
-    # `pulls` has one row per pull, however large the pulls are.
-    sightings = sightings.join(F.broadcast(pulls), "extract_no")
+    sightings = keep_first(rows.drop("record"), ["id", "extract_no"], [*newest[:1], "seq"]).join(pulls, "extract_no")
     values = [
         F.max_by(F.col("row")[name], F.when(F.array_contains("columns", name), F.col("extract_no"))).alias(name)
         for name in schema.names
@@ -71,7 +69,8 @@ def collection_table(responses: DataFrame, warehouse: Warehouse, table: str, end
 
     def merge(batch: DataFrame, tables: BatchTables) -> None:
         new, earlier, ledger = take_in(batch, tables, table, _records, _ledger_rows, _counting)
-        pulls = tables.materialize(_pull_columns(ledger))
+        # One row per pull, however large the pulls are.
+        pulls = F.broadcast(tables.materialize(_pull_columns(ledger)))
         unsettled = ledger.join(pulls, "extract_no").where(is_overturned() | F.col("reshaped"))
         touched = tables.materialize(new.unionByName(records_of(earlier, unsettled)).select("id").dropna().distinct())
         history = records_of(lookup_join(earlier.union(new), touched, "id", "left_semi"), ledger.where("counts"))

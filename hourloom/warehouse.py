@@ -138,7 +138,7 @@ class Warehouse:
         return [folder for folder in self._folders(table) if previous and folder < previous]
 
     def discard_own_versions(self, table: str, keep: int) -> None:
-        """Free the table's versions that this very object wrote, but for the last `keep` numbers."""
+        """Free the table's versions that this very object wrote, except the newest `keep` of them."""
         own = [folder for folder, draft in list(self._written.items()) if draft.table == table]
         kept = sorted(set(map(_version, own)))[-keep:]
         for folder in own:

@@ -8,6 +8,7 @@ import pytest
 
 from hourloom import cli
 from hourloom.plans.catalog import JOBS
+from hourloom.sources.paging import Response
 from tests.support import collection_page, rows_of, write_landing
 
 
@@ -47,3 +48,18 @@ def test_sync_prints_its_report_and_fails_loudly(tmp_path, warehouse, capsys):
     assert sync("first", 1) == (0, {"status": "ok", "total_rows": 1, "per_table": {"t": 1}})
     code, report = sync("second", "text")
     assert (code, report["message"]) == (1, "v is stored as bigint but arrives as string")
+
+
+def test_pull_sends_headers_from_the_environment_and_reports_what_is_unfinished(tmp_path, monkeypatch, capsys):
+    def service(url, headers, paths=None):
+        return lambda request: Response(200, "{}") if headers == {"Key": "made-up"} else None
+
+    # The key is made up for the test.
+    monkeypatch.setenv("PLANNER_KEY", "made-up")
+    monkeypatch.setattr(cli, "PlannerApi", service)
+    monkeypatch.setattr(cli, "TrackerApi", service)
+    (tmp_path / "sync_manifest.json").write_text("")
+    options = "--planner-url p --planner-header Key=PLANNER_KEY --tracker-url t"
+    options += " --first-day 2024-03-04 --last-day 2024-03-04"
+    assert cli.main(["pull", "--landing", str(tmp_path), *options.split()]) == 1
+    assert [chain["endpoint"] for chain in json.loads(capsys.readouterr().out)["unfinished"]] == ["report"]

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from hourloom.plans.ingest import load_inferred_json, scan_cursor_pages, unpack_pages
+from hourloom.plans.ingest import evolve_schema, load_inferred_json, scan_cursor_pages, unpack_pages
 from hourloom.sources.inference import infer_schemas, with_documented_types
 from hourloom.sources.landing import Landing
 from hourloom.sources.pages import collection_records, report_entries, typed_fields
@@ -95,6 +95,19 @@ def test_a_new_load_replaces_staging_and_an_empty_one_leaves_it(spark, tmp_path,
     assert "a" not in staged.columns and staged.dropna(subset="b").count() == staged.count() == 1
 
 
+def test_records_and_objects_without_fields_are_staged_and_can_gain_some(spark, tmp_path):
+    pages = [
+        collection_page("things", [{"late": None, "bare": {}}]),
+        collection_page("things", [{"late": [{"x": 1}], "bare": {"y": {}}}], extract_no=2),
+        collection_page("nothing", [{}], extract_no=2),
+    ]
+    folder = write_landing(tmp_path, collection_pages=pages)
+    kinds = rows_of(load_inferred_json(spark, folder), "column_name", "data_kind")
+    assert kinds == [("bare", "struct"), ("late", "array")]
+    fields = rows_of(evolve_schema(spark, folder), "field_path", "added_in")
+    assert fields == [("bare", 1), ("bare.y", 2), ("late", 1), ("late.x", 2)]
+
+
 def test_unpacked_tables_keep_every_value_and_the_order_of_arrival(spark, dirty_landing, tmp_path):
     unpack_pages(spark, dirty_landing, str(tmp_path))
     pages, unpacked = Landing(spark, dirty_landing), Landing(spark, tmp_path)

@@ -31,7 +31,7 @@ class CrashingWarehouse(Warehouse):
 
 @pytest.fixture
 def feed(spark, tmp_path, warehouse):
-    """Gives a function that lands one file, runs the job from scratch but for its storage, and reads its table."""
+    """Gives a function that lands one file, restarts the job from its checkpoint, and reads its table."""
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from hourloom.audits.stored_entries import with_deletions_marked
@@ -16,7 +17,17 @@ from hourloom.sync.manifest import sync_landing
 from hourloom.sync.migration import migrate_collections
 from hourloom.sync.time_entries import backfill_entries, sync_entries
 from hourloom.warehouse import Warehouse
-from tests.support import PULLED_AT, collection_page, entry, landed, lookups_of, report_page, rows_of, write_landing
+from tests.support import (
+    PULLED_AT,
+    collection_page,
+    entry,
+    landed,
+    lookups_of,
+    report_page,
+    rows_of,
+    settings,
+    write_landing,
+)
 
 
 def pulls_of(spark, *pulls):
@@ -48,6 +59,16 @@ def test_records_without_any_id_are_counted_but_not_stored(warehouse):
     assert rows_of(warehouse.read("t"), "id", "a") == [(1, None)]
 
 
+def test_keys_that_differ_only_in_case_need_a_case_sensitive_session(spark, warehouse):
+    renamed = [{"id": 1, "userID": "a"}], [{"id": 1, "userId": "b"}]
+    with pytest.raises(AnalysisException):
+        sync_things(warehouse, *renamed)
+    assert rows_of(warehouse.read("t")) == [(1, "a")]
+    with settings(spark, {"spark.sql.caseSensitive": "true"}):
+        sync_things(warehouse, renamed[1])
+        assert rows_of(warehouse.read("t")) == [(1, "a", "b")]
+
+
 def test_a_refused_type_change_leaves_the_table_alone(warehouse):
     with pytest.raises(TypeChangeError):
         sync_things(warehouse, [{"id": 1, "v": 1}], [{"id": 1, "v": "x"}], policy=refuse_change)
