@@ -46,7 +46,7 @@ def _describe(names: DataFrame, projects: DataFrame, owner: str) -> DataFrame:
     return clues.where(F.col("clue") != "").distinct()
 
 
-def _candidates(activity: DataFrame, persons: DataFrame, assignments: DataFrame) -> DataFrame:
+def _candidates(activity: DataFrame, users: DataFrame, persons: DataFrame, assignments: DataFrame) -> DataFrame:
     """Each user and `person_id` that some clue connects, with the kinds of clue as `evidence`."""
     assigned = assignments.select(F.col("personId").alias("person_id"), F.col("projectId").alias("project"))
     staffed = lookup_join(assigned.dropna().distinct(), persons, "person_id", "inner")
@@ -56,7 +56,8 @@ def _candidates(activity: DataFrame, persons: DataFrame, assignments: DataFrame)
         .agg(F.min("person_id").alias("person_id"), F.count("*").alias("fits"))
         .where(F.col("fits") == 1)
     )
-    user_clues = _describe(activity.select("user_id", "name").distinct(), activity.dropna(subset="project"), "user_id")
+    worked_on = lookup_join(activity.select("user_id", "project").dropna().distinct(), users, "user_id", "inner")
+    user_clues = _describe(users, worked_on, "user_id")
     evidence = F.sort_array(F.collect_set("kind")).alias("evidence")
     # Spark's size estimates ignore `explode`, so it must not pick a broadcast from them.
     pointers = lookup_join(user_clues, telling.hint("merge"), ["kind", "clue"], "inner")
@@ -96,7 +97,9 @@ def propose_people(linked: DataFrame, people: DataFrame, assignments: DataFrame,
     full_name = F.concat_ws(" ", "firstName", "lastName")
     persons = people.where(is_plan_id("id")).select(F.col("id").alias("person_id"), full_name.alias("name"))
     known = _most_used(activity, "plan_person_id")
-    candidates = materialize(_candidates(activity, persons, assignments).join(known, "user_id", "left"))
+    # A user goes by their usual name alone. An account that many share would otherwise fit all of them.
+    users = _most_used(activity, "name")
+    candidates = materialize(_candidates(activity, users, persons, assignments).join(known, "user_id", "left"))
 
     model = fit_logistic(_with_features(_examples(candidates)), _PENALTY)
     scored = with_probability(_with_features(candidates.where(F.col("plan_person_id").isNull())), model)
@@ -106,7 +109,7 @@ def propose_people(linked: DataFrame, people: DataFrame, assignments: DataFrame,
     unlinked = activity.groupBy("user_id").agg(F.sum("entries").alias("entries")).join(known, "user_id", "left_anti")
     named = lookup_join(best, persons.withColumnRenamed("name", "person_name"), "person_id")
     return (
-        unlinked.join(_most_used(activity, "name"), "user_id", "left")
+        unlinked.join(users, "user_id", "left")
         .join(named, "user_id", "left")
         .select(
             "user_id",

@@ -112,7 +112,7 @@ def test_every_cluster_is_used_while_there_are_distinct_points(spark, users, dis
     assert set(rows_of(with_clusters(habits, 4), "cluster_no")) == {(n,) for n in range(distinct_points)}
 
 
-def test_users_whose_links_are_hidden_are_matched_again_despite_a_typo(landing):
+def test_users_whose_links_are_hidden_are_matched_again_despite_typos_and_a_shared_account(landing):
     linked = landing.linked_entries()
     truth = dict(rows_of(linked.dropna(subset="plan_person_id").groupBy("user_id").agg(F.mode("plan_person_id", True))))
     hidden = sorted(filter(None, truth))[::3]
@@ -123,6 +123,8 @@ def test_users_whose_links_are_hidden_are_matched_again_despite_a_typo(landing):
             "user_name": F.substr("user_name", F.when(is_mistyped, 2).otherwise(1)),
         }
     )
+    shared_account = linked.withColumn("user_id", F.lit("everyone"))
+    disguised = disguised.union(shared_account)
     proposals = propose_people(disguised, landing.current("people"), landing.current("assignments"), 0.5)
     proposed = dict(rows_of(proposals, "user_id", "plan_person_id"))
     assert np.mean([proposed[user] == truth[user] for user in hidden]) >= 0.8
