@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from hourloom.functions.columns import as_column
 # Every Unicode white-space character; the last one is the ideographic space, U+3000.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
+# The Latin letters beyond ASCII, each with its letter without accents.
+_BARE_LETTERS = {letter: unicodedata.normalize("NFD", letter)[0] for letter in map(chr, range(0xC0, 0x250))}
+
 
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space from both ends. Spark's `trim` removes only plain spaces."""
@@ -21,6 +26,12 @@ def fold(text: Column | str) -> Column:
     return strip(F.lower(text))
 
 
+def unaccent(text: Column | str) -> Column:
+    """Remove the accents from Latin letters."""
+    bare = F.translate(text, "".join(_BARE_LETTERS), "".join(_BARE_LETTERS.values()))
+    return F.regexp_replace(bare, r"[\u0300-\u036F]", "")
+
+
 def is_blank(text: Column | str) -> Column:
     """Whether the text is null or empty. White space alone is not blank."""
     return F.coalesce(text, F.lit("")) == ""

@@ -10,6 +10,7 @@ import json
 import math
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,14 +19,17 @@ from hourloom.session import small_table
 from hourloom.storage import materialize_measured
 
 _WEIGHT_PLACES = 3
-_MAX_ITERATIONS = 25
+# The fit ends when a step improves the loss by less than this share, however many steps that takes.
+_TOLERANCE = 1e-6
+_UNLIMITED = 2**31 - 1
 
 
-def fit_logistic(examples: DataFrame, penalty: float) -> DataFrame:
+def fit_logistic(examples: DataFrame, penalty: float, positive_weights: int = 0) -> DataFrame:
     """Fit a `features` vector to a boolean `label`. The model is one row of `intercept` and `weights`.
 
     `penalty` pulls weights toward 0, and counts for less the more examples there are. Without examples
-    of both labels there is nothing to tell apart, and the model gives their smoothed share.
+    of both labels there is nothing to tell apart, and the model gives their smoothed share. If
+    every feature can only speak for the label, `positive_weights` is their number, and no weight falls below 0.
     """
     examples, counts = materialize_measured(
         examples.select("features", F.col("label").cast("double")),
@@ -35,7 +39,10 @@ def fit_logistic(examples: DataFrame, penalty: float) -> DataFrame:
     intercept, weights = math.log((counts["positives"] + 1) / (counts["negatives"] + 1)), []
     if counts["positives"] and counts["negatives"]:
         strength = penalty / sum(counts.values())
-        fitted = LogisticRegression(regParam=strength, standardization=False, maxIter=_MAX_ITERATIONS).fit(examples)
+        learner = LogisticRegression(regParam=strength, standardization=False, tol=_TOLERANCE, maxIter=_UNLIMITED)
+        if positive_weights:
+            learner.setLowerBoundsOnCoefficients(Matrices.dense(1, positive_weights, [0.0] * positive_weights))
+        fitted = learner.fit(examples)
         intercept, weights = fitted.intercept, fitted.coefficients.toArray().round(_WEIGHT_PLACES).tolist()
     model = [(round(intercept, _WEIGHT_PLACES), weights)]
     return small_table(examples.sparkSession, model, "intercept double, weights array<double>")

@@ -1,115 +1,181 @@
 """Matching tracker users to planner people without their email.
 
-Both sides are described by clues: the full name, each part of it, the name with one letter missing,
-and projects, alone and together with names. A clue that fits exactly one planner person points to that
-person, so a common surname says nothing until a project narrows it down, and each clue of a user
-yields at most one candidate. Users whose email links teach the model what each kind of clue is worth.
+Both sides are described by clues: the full name, the name with one letter missing, an initial with
+another part, each part, and each project. A clue counts for less the more people it fits, and for a
+user it counts by the share of their entries that it stems from. Users whose email links teach the model
+what each kind of clue is worth.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourloom.entries.lookups import is_plan_id
+from hourloom.functions.columns import names_where, with_columns_once
+from hourloom.functions.numbers import total
+from hourloom.functions.text import unaccent
 from hourloom.learning.features import words
 from hourloom.learning.logistic import fit_logistic, with_probability
 from hourloom.operators.dedupe import keep_first
-from hourloom.operators.joins import lookup_join
+from hourloom.operators.joins import lookup_join, stack
 from hourloom.storage import materialize
 
-CLUE_KINDS = ("name", "near_name", "name_part", "project", "name_on_project", "name_part_on_project")
+CLUE_KINDS = ("name", "near_name", "short_name", "name_part", "project")
 
+_CLUE = ["kind", "clue"]
+_FEATURES = [f"{kind}_{measure}" for kind in CLUE_KINDS for measure in ("share", "rarity")]
 _PENALTY = 0.5
+# Up to this many equally used names count in full. More are the sign of an account that several people share.
+_OWN_NAMES = 3
+# No project has this id. A key with it stands for a clue on its own.
+_ANY_PROJECT = 0
+
+
+def _name_clues(rows: DataFrame) -> DataFrame:
+    """One row per `kind` and `clue` of each row's `name`. The order, case and accents of its parts do not count."""
+    parts = F.col("parts")
+    whole = F.array_join(parts, " ")
+
+    def with_initial(first: Column) -> Column:
+        return F.transform(F.array_remove(parts, first), lambda other: F.concat(F.left(first, F.lit(1)), other))
+
+    handle = F.array(F.regexp_replace(whole, "[0-9]", ""))
+    values = {
+        "name": F.array(whole),
+        "near_name": F.transform(
+            F.sequence(F.lit(1), F.length(whole) + 1), lambda at: F.overlay(whole, F.lit(""), at, 1)
+        ),
+        "short_name": F.when(F.size(parts) == 1, handle).otherwise(F.flatten(F.transform(parts, with_initial))),
+        "name_part": parts,
+    }
+    by_kind = F.create_map(*[item for kind, clues in values.items() for item in (F.lit(kind), F.array_distinct(clues))])
+    return (
+        with_columns_once(rows, parts=F.sort_array(words(unaccent("name"))))
+        .select(*rows.columns, F.explode(by_kind).alias("kind", "clues"))
+        .select(*rows.drop("name").columns, "kind", F.explode("clues").alias("clue"))
+        .where(F.col("clue") != "")
+    )
 
 
-def _clues(**values_by_kind: Column) -> Column:
-    def of_kind(kind: str) -> Column:
-        return F.transform(values_by_kind[kind], lambda value: F.struct(F.lit(kind).alias("kind"), value.alias("clue")))
+def _clues(names: DataFrame, projects: DataFrame) -> DataFrame:
+    by_project = projects.withColumns({"kind": F.lit("project"), "clue": F.col("project").cast("string")})
+    return _name_clues(names).unionByName(by_project.drop("project"))
 
-    return F.inline(F.concat(*map(of_kind, values_by_kind)))
 
+def _shares(activity: DataFrame, field: str) -> DataFrame:
+    """Each value of a user's field, with its `share` of their entries that have one."""
+    counted = activity.dropna(subset=field).groupBy("user_id", field).agg(F.sum("entries").alias("uses"))
+    totals = counted.groupBy("user_id").agg(F.sum("uses").alias("all_uses"))
+    share = (F.col("uses") / F.col("all_uses")).cast("decimal(9, 8)")
+    return lookup_join(counted, totals, "user_id", "inner").select("user_id", field, share.alias("share"))
 
-def _describe(names: DataFrame, projects: DataFrame, owner: str) -> DataFrame:
-    """The distinct clues of each owner, from their `name` rows and their `name` and `project` rows."""
-    parts = F.sort_array(words("name"))
-    whole, project = F.array_join(parts, " "), F.col("project").cast("string")
-    near = F.transform(F.sequence(F.lit(1), F.length(whole) + 1), lambda at: F.overlay(whole, F.lit(""), at, 1))
-    by_name = _clues(name=F.array(whole), near_name=near, name_part=parts)
-    by_project = _clues(
-        project=F.array(project),
-        name_on_project=F.array(F.concat(project, F.lit(" "), F.nullif(whole, F.lit("")))),
-        name_part_on_project=F.transform(parts, lambda part: F.concat_ws(" ", project, part)),
-    )
-    clues = names.select(owner, by_name).union(projects.select(owner, by_project))
-    return clues.where(F.col("clue") != "").distinct()
 
+def _keys(clues: DataFrame, named_projects: DataFrame, owner: str) -> DataFrame:
+    """The owner's clues on their own, and their name clues together with each `project`."""
+    alone = clues.select(owner, *_CLUE, F.lit(_ANY_PROJECT).cast("bigint").alias("project"))
+    return materialize(alone.unionByName(_name_clues(named_projects).distinct()))
 
-def _candidates(activity: DataFrame, users: DataFrame, persons: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Each user and `person_id` that some clue connects, with the kinds of clue as `evidence`."""
-    assigned = assignments.select(F.col("personId").alias("person_id"), F.col("projectId").alias("project"))
-    staffed = lookup_join(assigned.dropna().distinct(), persons, "person_id", "inner")
-    telling = (
-        _describe(persons, staffed, "person_id")
-        .groupBy("kind", "clue")
-        .agg(F.min("person_id").alias("person_id"), F.count("*").alias("fits"))
-        .where(F.col("fits") == 1)
+
+def _candidates(user_keys: DataFrame, person_keys: DataFrame) -> DataFrame:
+    """The pairs of `user_id` and `person_id` worth scoring. No key is left out, however many share it.
+
+    People who have only a bare clue in common with a user, or only that and the most crowded project, are
+    alike in it, so two of them stand for all. Anyone with another project in common is reached by its key.
+    """
+    key = [*_CLUE, "project"]
+    holders = person_keys.groupBy(key).agg(
+        F.count("*").alias("fits"), F.array(F.min("person_id"), F.max("person_id")).alias("examples")
+    )
+    bare = F.col("project") == _ANY_PROJECT
+    crowded_first = Window.partitionBy("user_id", *_CLUE, bare).orderBy(F.desc("fits"), "project")
+    hits = lookup_join(user_keys, holders, key, "inner").withColumn("crowded", F.row_number().over(crowded_first) == 1)
+    hits = materialize(hits)
+    some = hits.where("crowded").select("user_id", F.explode("examples").alias("person_id"))
+    every = hits.where(~F.col("crowded")).join(person_keys, key).select("user_id", "person_id")
+    return stack([some, every]).distinct()
+
+
+def _evidence(candidates: DataFrame, user_clues: DataFrame, person_clues: DataFrame) -> DataFrame:
+    """Per candidate and kind of clue: the user's share that fits, and the same divided by the people it fits."""
+    fits = person_clues.groupBy(_CLUE).agg(F.count("*").alias("fits"))
+    weighed = lookup_join(user_clues, fits, _CLUE, "inner")
+    shared = lookup_join(candidates, person_clues, "person_id", "inner").join(weighed, ["user_id", *_CLUE])
+
+    def measure(kind: str, value: Column) -> Column:
+        of_kind = F.col("kind") == kind
+        combined = total(value, of_kind) if kind == "project" else F.max(F.when(of_kind, value).otherwise(0))
+        return combined.cast("double")
+
+    share = F.when(F.col("kind") == "project", F.col("share")).otherwise(F.least(F.col("share") * _OWN_NAMES, F.lit(1)))
+    values = {"share": share, "rarity": share / F.col("fits")}
+    return shared.groupBy("user_id", "person_id").agg(
+        *[measure(kind, value).alias(f"{kind}_{name}") for kind in CLUE_KINDS for name, value in values.items()]
     )
-    worked_on = lookup_join(activity.select("user_id", "project").dropna().distinct(), users, "user_id", "inner")
-    user_clues = _describe(users, worked_on, "user_id")
-    evidence = F.sort_array(F.collect_set("kind")).alias("evidence")
-    # Spark's size estimates ignore `explode`, so it must not pick a broadcast from them.
-    pointers = lookup_join(user_clues, telling.hint("merge"), ["kind", "clue"], "inner")
-    return pointers.groupBy("user_id", "person_id").agg(evidence)
 
 
-def _with_features(candidates: DataFrame) -> DataFrame:
-    present = [F.array_contains("evidence", kind).cast("double") for kind in CLUE_KINDS]
-    return candidates.withColumn("features", array_to_vector(F.array(*present)))
+def _with_features(evidence: DataFrame) -> DataFrame:
+    return evidence.withColumn("features", array_to_vector(F.array(*_FEATURES)))
 
 
-def _examples(candidates: DataFrame) -> DataFrame:
+def _examples(evidence: DataFrame) -> DataFrame:
     """The candidates of linked users, each as it is and as it would be with the name mistyped.
 
     Users whose email is right mostly have their name right too, and would teach nothing about near misses.
     """
-    mistyped = F.array_except("evidence", F.lit(["name", "name_on_project"]))
-    return candidates.dropna(subset="plan_person_id").select(
-        F.explode(F.array("evidence", mistyped)).alias("evidence"),
-        (F.col("person_id") == F.col("plan_person_id")).alias("label"),
+    linked = evidence.dropna(subset="plan_person_id").withColumn("label", F.col("person_id") == F.col("plan_person_id"))
+    return linked.union(linked.withColumns({"name_share": F.lit(0.0), "name_rarity": F.lit(0.0)}))
+
+
+def _best(scored: DataFrame) -> DataFrame:
+    """Each user's likeliest person. Candidates with the very same evidence share their probability."""
+    alike = scored.groupBy("user_id", "probability", *_FEATURES).agg(
+        F.min("person_id").alias("person_id"), F.count("*").alias("alike")
     )
+    order = [F.desc("probability"), F.desc("project_share"), F.desc("name_share"), "person_id"]
+    return keep_first(alike, ["user_id"], order).withColumn("probability", F.col("probability") / F.col("alike"))
 
 
-def _most_used(activity: DataFrame, field: str) -> DataFrame:
-    counted = activity.dropna(subset=field).groupBy("user_id", field).agg(F.sum("entries").alias("uses"))
-    return keep_first(counted, ["user_id"], [F.desc("uses"), field]).drop("uses")
+def _most_used(shares: DataFrame, field: str) -> DataFrame:
+    return keep_first(shares, ["user_id"], [F.desc("share"), field]).drop("share")
 
 
 def propose_people(linked: DataFrame, people: DataFrame, assignments: DataFrame, min_probability: float) -> DataFrame:
     """One row per user none of whose entries link, with the likeliest planner person if one is likely enough."""
     activity = materialize(
         linked.where(F.col("user_id") != "")
-        .withColumnsRenamed({"user_name": "name", "plan_project_id": "project"})
+        .withColumns({"name": F.nullif("user_name", F.lit("")), "project": F.col("plan_project_id")})
         .groupBy("user_id", "name", "project", "plan_person_id")
         .agg(F.count("*").alias("entries"))
     )
     full_name = F.concat_ws(" ", "firstName", "lastName")
-    persons = people.where(is_plan_id("id")).select(F.col("id").alias("person_id"), full_name.alias("name"))
-    known = _most_used(activity, "plan_person_id")
-    # A user goes by their usual name alone. An account that many share would otherwise fit all of them.
-    users = _most_used(activity, "name")
-    candidates = materialize(_candidates(activity, users, persons, assignments).join(known, "user_id", "left"))
-
-    model = fit_logistic(_with_features(_examples(candidates)), _PENALTY)
-    scored = with_probability(_with_features(candidates.where(F.col("plan_person_id").isNull())), model)
-    likely = scored.where(F.col("probability") >= min_probability)
-    best = keep_first(likely, ["user_id"], [F.desc("probability"), F.size("evidence").desc(), "person_id"])
-
-    unlinked = activity.groupBy("user_id").agg(F.sum("entries").alias("entries")).join(known, "user_id", "left_anti")
+    persons = materialize(
+        people.where(is_plan_id("id")).select(F.col("id").alias("person_id"), full_name.alias("name"))
+    )
+    assigned = assignments.select(F.col("personId").alias("person_id"), F.col("projectId").alias("project"))
+    staffed = materialize(lookup_join(assigned.where(is_plan_id("project")).distinct(), persons, "person_id", "inner"))
+
+    names, known = _shares(activity, "name"), _most_used(_shares(activity, "plan_person_id"), "plan_person_id")
+    user_clues = _clues(names, _shares(activity, "project"))
+    user_clues = materialize(user_clues.groupBy("user_id", *_CLUE).agg(F.sum("share").alias("share")))
+    person_clues = materialize(_clues(persons, staffed.drop("name")))
+    worked_on = activity.select("user_id", "name", "project").dropna()
+    candidates = _candidates(_keys(user_clues, worked_on, "user_id"), _keys(person_clues, staffed, "person_id"))
+    evidence = materialize(lookup_join(_evidence(candidates, user_clues, person_clues), known, "user_id"))
+
+    model = fit_logistic(_with_features(_examples(evidence)), _PENALTY, positive_weights=len(_FEATURES))
+    scored = with_probability(_with_features(evidence.where(F.col("plan_person_id").isNull())), model)
+    best = _best(scored).where(F.col("probability") >= min_probability)
+
+    unlinked = activity.groupBy("user_id").agg(
+        F.sum("entries").alias("entries"), F.count("plan_person_id").alias("links")
+    )
+    kinds = names_where({kind: F.col(f"{kind}_share") > 0 for kind in CLUE_KINDS})
     named = lookup_join(best, persons.withColumnRenamed("name", "person_name"), "person_id")
     return (
-        unlinked.join(users, "user_id", "left")
+        unlinked.where(F.col("links") == 0)
+        .join(_most_used(names, "name"), "user_id", "left")
         .join(named, "user_id", "left")
         .select(
             "user_id",
@@ -118,6 +184,6 @@ def propose_people(linked: DataFrame, people: DataFrame, assignments: DataFrame,
             F.col("person_id").alias("plan_person_id"),
             "person_name",
             "probability",
-            F.array_join("evidence", ",").alias("evidence"),
+            F.nullif(kinds, F.lit("")).alias("evidence"),
         )
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourloom.entries.facts import current_facts
+from hourloom.entries.lookups import Lookups, person_lookup, project_lookup
 from hourloom.learning.billable import score_billable, train_billable
 from hourloom.learning.forecast import forecast_hours
 from hourloom.learning.people import propose_people
@@ -63,3 +64,13 @@ def learned_person_matching(spark: SparkSession, data_dir: str, min_probability:
     landing = Landing(spark, data_dir)
     people, assignments = landing.current("people"), landing.current("assignments")
     return propose_people(landing.linked_entries(), people, assignments, min_probability)
+
+
+def match_partner_people(spark: SparkSession, data_dir: str, min_probability: float = 0.5) -> DataFrame:
+    """A planner person for each unlinked user of the partner firm, where names are typed freely and often shared."""
+    landing = Landing(spark, data_dir)
+    named = landing.newest("partner_assignments").selectExpr("seq", "projectId AS id", "projectName AS name")
+    lookups = Lookups(person_lookup(landing.newest("partner_people")), project_lookup(named))
+    linked = lookups.link(current_facts(landing.table("partner_entries")))
+    people, assignments = landing.current("partner_people"), landing.current("partner_assignments")
+    return propose_people(linked, people, assignments, min_probability)

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from hourloom.entries.facts import current_facts
 from hourloom.learning.forecast import forecast_hours
+from hourloom.learning.logistic import fit_logistic
 from hourloom.learning.people import propose_people
 from hourloom.learning.work_patterns import HABITS, with_clusters
 from hourloom.plans import models
 from hourloom.plans.models import CUTOFF
 from hourloom.session import small_table
 from hourloom.sources.landing import Landing
-from tests.support import entry, rows_of, sample_data, settings, write_landing
+from tests.support import entry, landed, rows_of, sample_data, settings, write_landing
 
 OTHER_LAYOUT = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -130,6 +132,43 @@ def test_users_whose_links_are_hidden_are_matched_again_despite_typos_and_a_shar
     assert np.mean([proposed[user] == truth[user] for user in hidden]) >= 0.8
 
 
+def test_namesakes_are_told_apart_by_their_projects_and_by_any_of_a_users_names(spark):
+    names = {n: ("Ann", "Lee") if n <= 3 else (f"First{chr(96 + n) * 3}", f"Last{n % 4}") for n in range(1, 25)}
+    projects = {1: [10, 12], 2: [11, 12], 3: [10, 11]} | {n: [20 + n % 5, 30 + n % 7] for n in range(4, 25)}
+    people = landed(
+        spark, "people", [{"id": n, "firstName": first, "lastName": last} for n, (first, last) in names.items()]
+    )
+    assignments = landed(spark, "assignments", [{"personId": n, "projectId": p} for n in projects for p in projects[n]])
+    rows = [(f"u{n}", " ".join(names[n]), project, n) for n in range(5, 25) for project in projects[n]]
+    rows += [("ann", "lee, ÁNN", 10, None), ("ann", "Ann Lee", 11, None), ("either", "Ann Lee", None, None)]
+    rows += [("renamed", name, project, None) for name in ("Admin", " ".join(names[4])) for project in projects[4]]
+    linked = small_table(spark, rows, "user_id string, user_name string, plan_project_id bigint, plan_person_id bigint")
+    proposed = rows_of(propose_people(linked, people, assignments, 0.5), "user_id", "plan_person_id")
+    assert proposed == [("ann", 3), ("either", None), ("renamed", 4)]
+
+
+def test_the_logistic_fit_runs_until_its_gradient_vanishes(spark):
+    random = np.random.default_rng(0)
+    points = random.normal(size=(400, 12)) @ np.triu(np.ones((12, 12))) @ np.triu(np.ones((12, 12))) / 10
+    labels = points @ random.normal(size=12) + random.logistic(size=400) > 0
+    examples = small_table(
+        spark, zip(points.tolist(), labels.tolist(), strict=True), "point array<double>, label boolean"
+    )
+    intercept, weights = fit_logistic(examples.withColumn("features", array_to_vector("point")), 0.01).first()
+
+    design, penalty = np.c_[points, np.ones(400)], np.diag([0.01] * 12 + [0])
+    best = np.zeros(13)
+    for _ in range(30):
+        chances = 1 / (1 + np.exp(-design @ best))
+        curvature = design.T * (chances * (1 - chances)) @ design + penalty
+        best -= np.linalg.solve(curvature, design.T @ (chances - labels) + penalty @ best)
+
+    def loss(fitted):
+        return (np.logaddexp(0, design @ fitted) - labels * (design @ fitted)).sum() + fitted @ penalty @ fitted / 2
+
+    assert loss(np.array([*weights, intercept])) == pytest.approx(loss(best), rel=1e-3)
+
+
 @pytest.mark.parametrize(
     "job",
     [
