@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from hourloom.functions.times import Period, is_workday, week_start
 from hourloom.operators.joins import lookup_join
 
+_DATE_BITS = 31
+
 
 def _cut_to(ranges: DataFrame, period: Period) -> DataFrame:
     start, end = F.col("startDate"), F.col("endDate")
@@ -52,6 +54,32 @@ def join_covered_days(ranges: DataFrame, days: DataFrame, on: Sequence[str]) ->
     return lookup_join(ranges, days, on, "inner").where(F.col("date").between(F.col("startDate"), F.col("endDate")))
 
 
+def greatest_covering(ranges: DataFrame, days: DataFrame, on: Sequence[str], value: str) -> DataFrame:
+    """Each distinct key and `date` of `days`, with the greatest `value` of the key's ranges that cover it.
+
+    A range is cut into aligned blocks of 1, 2, 4, ... days, two of each size at most, and each block keeps its
+    greatest value. A date then looks up one block per size, however many ranges its key has.
+    """
+    sizes = F.explode(F.sequence(F.lit(0), F.lit(_DATE_BITS))).alias("bits")
+
+    def block(day: Column) -> Column:
+        return F.call_function("shiftright", day, F.col("bits"))
+
+    start, end = (F.unix_date(name).cast("bigint") for name in ("startDate", "endDate"))
+    first, last = block(start - 1) + 1, block(end + 1) - 1
+    blocks = (
+        ranges.select("*", sizes)
+        .where(first <= last)
+        .withColumn("block", F.explode(F.array(first, last)))
+        .groupBy(*on, "bits", "block")
+        .agg(F.max(value).alias(value))
+    )
+    probes = days.select("*", sizes).withColumn("block", block(F.unix_date("date").cast("bigint")))
+    # Spark's size estimates ignore `explode`, so it must not pick a broadcast from them.
+    covering = lookup_join(probes, blocks.hint("merge"), [*on, "bits", "block"])
+    return covering.groupBy(*on, "date").agg(F.max(value).alias(value))
+
+
 def coverage_steps(ranges: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """One row per key, with the dates on which the number of its ranges changes, for `is_covered`.
 

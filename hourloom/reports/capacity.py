@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hourloom.functions.numbers import or_zero, total
 from hourloom.functions.times import Period, week_start, workday_number
-from hourloom.operators.date_ranges import join_covered_days, per_week, per_workday
+from hourloom.operators.date_ranges import greatest_covering, per_week, per_workday
 from hourloom.operators.joins import lookup_join, stack
 
 MINUTES_PER_HOUR = 60
@@ -40,9 +40,7 @@ def contract_timelines(contracts: DataFrame) -> DataFrame:
     turning_points = F.array_compact(F.array("startDate", F.date_add("endDate", 1)))
     days = ranges.select("person_id", F.explode(turning_points).alias("date")).distinct()
     return (
-        stack([days, join_covered_days(ranges, days, ["person_id"])])
-        .groupBy("person_id", "date")
-        .agg(F.max("contract").alias("contract"))
+        greatest_covering(ranges, days, ["person_id"], "contract")
         .groupBy("person_id")
         .agg(F.sort_array(F.collect_list(F.struct("date", "contract"))).alias("timeline"))
     )
