@@ -124,7 +124,8 @@ def month_restatements(raw: DataFrame) -> DataFrame:
     """Each month's totals as they stood after each pull that changed them.
 
     A sighting adds its entry to a month and takes back the sighting before it, so one pass gives every
-    past state. `after_close` marks a change by a pull made after the month had ended.
+    past state. `after_close` marks a change by a pull made after the month had ended. The oldest pull
+    restates nothing, since nothing had been reported before it.
     """
     billable = F.when(F.col("is_billable"), F.col("duration_seconds")).otherwise(0)
     state = F.struct(month_start("date").alias("month_start"), "duration_seconds", billable.alias("billable"))
@@ -145,11 +146,12 @@ def month_restatements(raw: DataFrame) -> DataFrame:
         .where(F.greatest(*[F.abs(f"{name}_change") for name in terms]) > 0)
         .join(pull_dates(raw), "extract_no")
     )
+    first_load = F.col("extract_no") == raw.select(F.min("extract_no")).scalar()
     so_far = Window.partitionBy("month_start").orderBy("extract_no")
     return changes.select(
         "month_start",
         "extract_no",
         *[F.sum(f"{name}_change").over(so_far).alias(name) for name in terms],
         *[f"{name}_change" for name in terms],
-        (month_start("pulled_on") > F.col("month_start")).alias("after_close"),
+        (~first_load & (month_start("pulled_on") > F.col("month_start"))).alias("after_close"),
     )

@@ -82,6 +82,11 @@ def missing_report_pages(responses: DataFrame) -> DataFrame:
     )
 
 
+def is_whole_report(responses: DataFrame) -> bool:
+    """Whether every slice of the report has all its pages, up to a short one."""
+    return missing_report_pages(responses).isEmpty()
+
+
 def fill_rates(records: DataFrame, alarming_drop: float) -> DataFrame:
     """Per pull and field of a collection, the share of records with a value, and its change.
 

@@ -1,44 +1,106 @@
-"""A stored entry table against the tracker's newest pull, which is the truth for its trailing window."""
+"""A stored entry table against the tracker's newest pulls, which are the truth for their trailing window.
+
+The table holds the entries of several business units, each pulled on its own, and does not say which
+unit an entry is from.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourloom.entries.facts import EDITABLE_FIELDS, ENTRY_KEY, current_facts, starts_in_window, with_entry_id
+from hourloom.entries.facts import EDITABLE_FIELDS, ENTRY_KEY, current_facts, starts_within, with_entry_id
 from hourloom.functions.numbers import total
+from hourloom.functions.times import DayRange, utc_date
 from hourloom.operators.joins import lookup_join, stack
-from hourloom.sources.extracts import last_pull_date
+from hourloom.operators.totals import with_totals
+from hourloom.sources.extracts import last_pull_date, newest_extract
+
+# Two sums of time that are at most this far apart agree.
+TOLERATED_SECONDS = 360
+
+_SUMMARY_KEYS = ["user_id", "project_id"]
+
 
+class Unit(NamedTuple):
+    """The `raw` entries of all of a unit's pulls, and whether the newest pull is `whole` or lost pages."""
 
-def _is_due(pull: DataFrame) -> Column:
-    """Whether a stored row has an id and starts in the pull's window, so that the pull should list it."""
-    return (F.col(ENTRY_KEY) != "") & starts_in_window(last_pull_date(pull))
+    raw: DataFrame
+    whole: bool = True
 
 
-def differences_per_day(stored: DataFrame, pull: DataFrame) -> DataFrame:
-    """Per date, the pull's entries that are stored correctly, outdated or missing, and the stored surplus."""
+def _pull_times(units: Sequence[Unit]) -> list[Column]:
+    return [newest_extract(unit.raw).select(F.max("pulled_at")).scalar() for unit in units]
+
+
+def _with_listing(stored: DataFrame, units: Sequence[Unit]) -> DataFrame:
+    """Add whether a newest pull has `listed` the entry, and else when it was `missed_at`, if that is certain.
+
+    An entry may belong to any unit that has ever listed it, or to any at all if none has. It is missed
+    only if the newest pull of each of those units is whole and covers its start.
+    """
+    sightings = stack(
+        with_entry_id(unit.raw).select(
+            ENTRY_KEY,
+            F.lit(1 << number).alias("units"),
+            (F.col("extract_no") == unit.raw.select(F.max("extract_no")).scalar()).alias("listed"),
+        )
+        for number, unit in enumerate(units)
+    )
+    listing = sightings.groupBy(ENTRY_KEY).agg(F.bit_or("units").alias("units"), F.max("listed").alias("listed"))
+
+    listed = F.col("listed").eqNullSafe(True)
+    certain, times = (F.col(ENTRY_KEY) != "") & ~listed, []
+    for number, (unit, pulled_at) in enumerate(zip(units, _pull_times(units), strict=True)):
+        may_own = F.coalesce(F.col("units").bitwiseAND(1 << number) != 0, F.lit(True))
+        covers = pulled_at.isNull() | starts_within(DayRange.trailing(utc_date(pulled_at)))
+        certain &= ~may_own | (covers & unit.whole)
+        times.append(F.when(may_own, pulled_at))
+    findings = {"listed": listed, "missed_at": F.when(certain, F.array_max(F.array(*times)))}
+    return lookup_join(stored, listing, ENTRY_KEY).withColumns(findings).drop("units")
+
+
+def with_deletions_marked(stored: DataFrame, units: Sequence[Unit]) -> DataFrame:
+    """Every stored row, with `deleted_at` set if its unit's newest pull should list it and does not.
+
+    A pull that lost pages marks nothing. An earlier mark keeps its time, and goes if the entry is listed again.
+    """
+    earlier_mark = F.col("deleted_at") if "deleted_at" in stored.columns else F.lit(None)
+    mark = F.when(~F.col("listed"), F.coalesce(earlier_mark, "missed_at"))
+    return _with_listing(stored, units).withColumn("deleted_at", mark).drop("listed", "missed_at")
+
+
+def differences_per_day(stored: DataFrame, units: Sequence[Unit]) -> DataFrame:
+    """Per date, the newest pulls' entries that are stored correctly, outdated or missing, and the stored surplus.
+
+    An entry counts as deleted upstream where `with_deletions_marked` would mark it.
+    """
     content = [ENTRY_KEY, *EDITABLE_FIELDS]
-    kept = stored.select(*content, F.lit(1).alias("copies"), _is_due(pull).alias("due"))
-    listed = current_facts(pull).select(*content, F.lit(1).alias("listed"))
-    # Counting both sides per distinct content needs no join, and combines copies before the shuffle.
+    gone = F.col("missed_at").isNotNull().alias("gone")
+    kept = _with_listing(stored, units).select(*content, F.lit(1).alias("copies"), gone)
+    listed = [current_facts(newest_extract(unit.raw)).select(*content, F.lit(1).alias("listed")) for unit in units]
+    # Counting both sides per distinct content combines copies before the shuffle.
     contents = (
-        stack([kept, listed])
+        stack([kept, *listed])
         .where(F.col(ENTRY_KEY) != "")
         .groupBy(*content)
-        .agg(total("listed").alias("listed"), total("copies").alias("copies"), F.max("due").alias("due"))
+        .agg(total("listed").alias("listed"), total("copies").alias("copies"), F.max("gone").alias("gone"))
     )
     is_listed = F.col("listed") > 0
     entries = contents.groupBy(ENTRY_KEY).agg(
-        F.max(F.struct("listed", "date"))["date"].alias("date"),
+        F.max(F.struct(is_listed, "date"))["date"].alias("date"),
         F.sum("listed").alias("listed"),
         F.sum("copies").alias("copies"),
         total("copies", is_listed).alias("right_copies"),
-        F.max("due").alias("due"),
+        F.max("gone").alias("gone"),
     )
     is_stored, is_right = F.col("copies") > 0, F.col("right_copies") > 0
     return (
-        entries.where(is_listed | F.col("due"))
+        entries.where(is_listed | F.col("gone"))
         .groupBy("date")
         .agg(
             F.count_if(is_right).alias("correct"),
@@ -50,14 +112,45 @@ def differences_per_day(stored: DataFrame, pull: DataFrame) -> DataFrame:
     )
 
 
-def with_deletions_marked(stored: DataFrame, pull: DataFrame) -> DataFrame:
-    """Every stored row, with `deleted_at` set if the pull should list it and does not.
+def _days(pulls: Sequence[DataFrame], start_date: date | None, end_date: date | None) -> DayRange:
+    return DayRange.trailing(last_pull_date(stack(pull.select("pulled_at") for pull in pulls)), start_date, end_date)
+
+
+def _summary(sides: dict[str, DataFrame], days: DayRange) -> DataFrame:
+    """Each side's seconds and billable seconds by user and project, by user, and overall."""
+    keys = [F.coalesce(name, F.lit("")).alias(name) for name in _SUMMARY_KEYS]
+    pairs = stack(
+        facts.where(starts_within(days))
+        .groupBy(*keys)
+        .agg(
+            total("duration_seconds").alias(f"{side}_seconds"),
+            total("duration_seconds", "is_billable").alias(f"{side}_billable_seconds"),
+        )
+        for side, facts in sides.items()
+    )
+    sums = with_totals(pairs, _SUMMARY_KEYS, [total(name).alias(name) for name in pairs.columns[len(keys) :]])
+    return sums.select(F.get(F.lit(["total", "user", "project"]), "depth").alias("summary_level"), *pairs.columns)
+
+
+def _tracked(pulls: Sequence[DataFrame]) -> DataFrame:
+    return stack(current_facts(pull).dropna(subset=ENTRY_KEY) for pull in pulls)
+
 
-    An earlier mark keeps its time, and goes if the entry is listed again. A pull that lost pages
-    therefore does no lasting harm.
+def tracker_summary(
+    pulls: Sequence[DataFrame], start_date: date | None = None, end_date: date | None = None
+) -> DataFrame:
+    """The time in one pull of each unit that starts on the given UTC days, with subtotals.
+
+    The days end with that of the last pull and span the trailing window, unless they are given.
     """
-    listed = with_entry_id(pull).select(ENTRY_KEY).distinct().withColumn("listed", F.lit(True))
-    earlier_mark = F.col("deleted_at") if "deleted_at" in stored.columns else F.lit(None)
-    new_mark = F.when(_is_due(pull), pull.select(F.max("pulled_at")).scalar())
-    mark = F.when(F.col("listed").isNull(), F.coalesce(earlier_mark, new_mark))
-    return lookup_join(stored, listed, ENTRY_KEY).withColumn("deleted_at", mark).drop("listed")
+    return _summary({"tracker": _tracked(pulls)}, _days(pulls, start_date, end_date))
+
+
+def summary_differences(
+    stored: DataFrame, pulls: Sequence[DataFrame], start_date: date | None = None, end_date: date | None = None
+) -> DataFrame:
+    """The `tracker_summary` beside the same sums over every stored row, and whether each line `differs`."""
+    sums = _summary({"tracker": _tracked(pulls), "stored": stored}, _days(pulls, start_date, end_date))
+    gap, billable_gap = (F.col(f"tracker_{name}") - F.col(f"stored_{name}") for name in ("seconds", "billable_seconds"))
+    widest = F.greatest(F.abs(gap), F.abs(billable_gap), F.abs(gap - billable_gap))
+    return sums.withColumn("differs", widest > TOLERATED_SECONDS)

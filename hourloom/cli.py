@@ -19,8 +19,9 @@ from hourloom.plans.catalog import JOBS
 from hourloom.session import build_session
 from hourloom.sources.http import PlannerApi, TrackerApi
 from hourloom.sources.landing import Landing
-from hourloom.sync.manifest import sync_landing
-from hourloom.sync.pull import pull_manifest
+from hourloom.sync.manifest import RunReport, sync_landing
+from hourloom.sync.pull import next_pull, pull_and_sync, pull_sources
+from hourloom.sync.tables import truncate_table
 from hourloom.warehouse import Warehouse
 
 TYPE_POLICIES = {"keep": keep_type, "widen": widen_type, "fail": refuse_change}
@@ -45,10 +46,10 @@ def _period(text: str) -> Period:
     return Period(*map(date.fromisoformat, text.split("..")))
 
 
-def _option_for(default: Any) -> dict[str, Any]:
+def _option_for(name: str, default: Any) -> dict[str, Any]:
     if isinstance(default, bool):
         return {"action": "store_true"}
-    readers = {date: date.fromisoformat, Period: _period, type(None): str}
+    readers = {date: date.fromisoformat, Period: _period, type(None): date.fromisoformat if "date" in name else str}
     return {"type": readers.get(type(default), type(default)), "default": default, "help": "default: %(default)s"}
 
 
@@ -57,15 +58,24 @@ def _job_options(name: str) -> dict[str, Any]:
     return {option.name: option.default for option in options}
 
 
+def _print_report(report: RunReport) -> int:
+    print(json.dumps(report.as_dict()))
+    return 1 if report.error else 0
+
+
+def _sync_options(args: argparse.Namespace) -> dict[str, Any]:
+    return {"full_refresh": args.full_refresh, "policy": TYPE_POLICIES[args.on_type_change]}
+
+
 def _pull(spark: SparkSession, args: argparse.Namespace) -> int:
-    outcomes = pull_manifest(
-        Landing(spark, args.landing),
-        PlannerApi(args.planner_url, dict(args.planner_header), dict(args.planner_path)),
-        TrackerApi(args.tracker_url, dict(args.tracker_header)),
-        first_day=args.first_day,
-        last_day=args.last_day,
-        tasks=args.parallel_requests,
-    )
+    landing, tasks = Landing(spark, args.landing), args.parallel_requests
+    planner = PlannerApi(args.planner_url, dict(args.planner_header), dict(args.planner_path))
+    tracker = TrackerApi(args.tracker_url, dict(args.tracker_header))
+    sources = next_pull(landing, planner, tracker, args.first_day, args.last_day)
+    if args.warehouse:
+        manifest, warehouse = landing.table("sync_manifest"), Warehouse(spark, args.warehouse)
+        return _print_report(pull_and_sync(manifest, *sources, landing, warehouse, tasks=tasks, **_sync_options(args)))
+    outcomes = pull_sources(landing, *sources, tasks=tasks)
     unfinished = [row.asDict() for row in outcomes.where("outcome != 'complete'").collect()]
     print(json.dumps({"status": "error" if unfinished else "ok", "unfinished": unfinished}))
     return 1 if unfinished else 0
@@ -73,9 +83,12 @@ def _pull(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> int:
     landing, warehouse = Landing(spark, args.landing), Warehouse(spark, args.warehouse)
-    report = sync_landing(landing, warehouse, full_refresh=args.full_refresh, policy=TYPE_POLICIES[args.on_type_change])
-    print(json.dumps(report.as_dict()))
-    return 1 if report.error else 0
+    return _print_report(sync_landing(landing, warehouse, **_sync_options(args)))
+
+
+def _truncate(spark: SparkSession, args: argparse.Namespace) -> int:
+    truncate_table(Warehouse(spark, args.warehouse), args.table)
+    return 0
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -88,14 +101,19 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="a Spark master URL; leave it out under spark-submit")
+    common = argparse.ArgumentParser(add_help=False, parents=[session])
     common.add_argument("--landing", required=True, help="the folder of landed tables")
-    common.add_argument("--master", help="a Spark master URL; leave it out under spark-submit")
+    syncing = argparse.ArgumentParser(add_help=False, parents=[common])
+    syncing.add_argument("--full-refresh", action="store_true", help="replace all rows instead of merging")
+    syncing.add_argument("--on-type-change", choices=TYPE_POLICIES, default="fail", help="default: %(default)s")
     parser = argparse.ArgumentParser(prog="hourloom", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    pull = commands.add_parser("pull", parents=[common], help="land a new pull of both services")
+    pull = commands.add_parser("pull", parents=[syncing], help="land a new pull of both services")
     pull.set_defaults(command=_pull)
+    pull.add_argument("--warehouse", help="then sync the pull into this folder of tables")
     for service in ("planner", "tracker"):
         pull.add_argument(f"--{service}-url", required=True)
         pull.add_argument(f"--{service}-header", type=_header, action="append", default=[], metavar="NAME=ENV_VAR")
@@ -104,11 +122,14 @@ def _parser() -> argparse.ArgumentParser:
     pull.add_argument("--last-day", type=date.fromisoformat, help="default: today, in UTC")
     pull.add_argument("--parallel-requests", type=int, default=4, help="default: %(default)s")
 
-    sync = commands.add_parser("sync", parents=[common], help="sync the manifest's tables from the newest pull")
+    sync = commands.add_parser("sync", parents=[syncing], help="sync the manifest's tables from the newest pull")
     sync.set_defaults(command=_sync)
     sync.add_argument("--warehouse", required=True, help="the folder of synced tables")
-    sync.add_argument("--full-refresh", action="store_true", help="replace all rows instead of merging")
-    sync.add_argument("--on-type-change", choices=TYPE_POLICIES, default="keep")
+
+    truncate = commands.add_parser("truncate", parents=[session], help="empty a table and keep its columns")
+    truncate.set_defaults(command=_truncate)
+    truncate.add_argument("--warehouse", required=True, help="the folder of synced tables")
+    truncate.add_argument("table")
 
     jobs = commands.add_parser("run", help="run a named job").add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
@@ -116,7 +137,7 @@ def _parser() -> argparse.ArgumentParser:
         run.set_defaults(command=_run)
         run.add_argument("--save-to", help="write the result as Parquet instead of showing its first rows")
         for option, default in _job_options(name).items():
-            run.add_argument(f"--{option.replace('_', '-')}", **_option_for(default))
+            run.add_argument(f"--{option.replace('_', '-')}", **_option_for(option, default))
     return parser
 
 

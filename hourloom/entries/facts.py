@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hourloom.functions.numbers import SECONDS_PER_MINUTE, or_zero, quotient, rounded_hours
 from hourloom.functions.text import blank_to_null, is_blank
-from hourloom.functions.times import instant, iso_date, utc_date, window_start
+from hourloom.functions.times import DayRange, instant, iso_date, utc_date
 from hourloom.operators.dedupe import keep_first
 
 ENTRY_KEY = "entry_id"
@@ -103,21 +103,21 @@ def flatten(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return raw.select(*keep, *[value.alias(name) for name, value in columns.items()])
 
 
-def starts_in_window(last_day: Column) -> Column:
-    """Whether a fact starts on one of the whole UTC days of the trailing window ending on `last_day`."""
-    return utc_date("start_time").between(window_start(last_day), last_day)
+def starts_within(days: DayRange) -> Column:
+    """Whether a fact starts on one of the days."""
+    return utc_date("start_time").between(*days)
 
 
-def facts_in_window(raw: DataFrame, last_day: Column, keep: Sequence[str] = ()) -> DataFrame:
-    """The facts of the raw entries that start in the trailing window ending on `last_day`.
+def facts_within(raw: DataFrame, days: DayRange, keep: Sequence[str] = ()) -> DataFrame:
+    """The facts of the raw entries that start on one of the days.
 
     An offset moves a start by less than a day, so the start's text rules most entries out already.
-    For a literal `last_day` that comparison reaches the scan, which then skips older history.
+    For literal days that comparison reaches the scan, which then skips older history.
     """
     start = F.col("timeInterval.start")
-    earliest, too_late = F.date_sub(window_start(last_day), 1), F.date_add(last_day, 2)
+    earliest, too_late = F.date_sub(days.first, 1), F.date_add(days.last, 2)
     near = raw.where((start >= earliest.cast("string")) & (start < too_late.cast("string")))
-    return flatten(near, keep).where(starts_in_window(last_day))
+    return flatten(near, keep).where(starts_within(days))
 
 
 def first_arrivals(entries: DataFrame) -> DataFrame:

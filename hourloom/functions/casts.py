@@ -6,8 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hourloom.functions.columns import json_key
 from hourloom.functions.times import instant_text, utc_date
 
+# Where objects and plain values share a column, this field of its struct holds the plain ones as text.
+PLAIN_VALUE = "_plain_value"
+
 _NESTED = (T.StructType, T.ArrayType, T.MapType)
 _WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
 
@@ -42,6 +46,9 @@ def convert(value: Column, source: T.DataType, target: T.DataType) -> Column:
         case T.StructType(), T.StructType():
             fields = [_convert_field(value, source, field).alias(field.name) for field in target]
             return F.when(value.isNotNull(), F.struct(*fields))
+        case _, T.StructType() if PLAIN_VALUE in target.names:
+            boxed = F.when(value.isNotNull(), F.struct(value.alias(PLAIN_VALUE)))
+            return convert(boxed, T.StructType([T.StructField(PLAIN_VALUE, source)]), target)
         case T.StructType() | T.MapType(), T.StringType():
             return json_text(value)
         case T.MapType(), T.MapType():
@@ -52,10 +59,16 @@ def convert(value: Column, source: T.DataType, target: T.DataType) -> Column:
             return _convert_scalar(value, source, target)
 
 
+def field_for(struct: T.StructType, name: str) -> T.StructField | None:
+    """The struct's field for the same JSON key as `name`, if it has one."""
+    key = json_key(name)
+    return next((field for field in struct if field.name.startswith(key) and json_key(field.name) == key), None)
+
+
 def _convert_field(value: Column, source: T.StructType, field: T.StructField) -> Column:
-    if field.name not in source.names:
+    if (own := field_for(source, field.name)) is None:
         return F.lit(None).cast(field.dataType)
-    return convert(value[field.name], source[field.name].dataType, field.dataType)
+    return convert(value[own.name], own.dataType, field.dataType)
 
 
 def _convert_scalar(value: Column, source: T.DataType, target: T.DataType) -> Column:

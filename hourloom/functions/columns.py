@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,17 @@ def unused_name(stem: str, taken: Iterable[str]) -> str:
     return name
 
 
+def marked_name(key: str) -> str:
+    """The name for a JSON key that differs from another only in case, which Spark's column names must not."""
+    return f"{key}~{zlib.crc32(key.encode()):08x}"
+
+
+def json_key(name: str) -> str:
+    """The key that a column or field holds the values of."""
+    key = name.rpartition("~")[0]
+    return key if name == marked_name(key) else name
+
+
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 

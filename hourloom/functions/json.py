@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hourloom.functions.columns import json_key
 from hourloom.functions.times import instant, iso_date
 
 _END_MARK = "end of document"
@@ -71,7 +72,19 @@ def typed(value: Column, data_type: T.DataType, wrap: bool = False) -> Column:
                 items = F.coalesce(items, F.when(kind != "VOID", F.array(value)))
             return F.transform(items, lambda item: typed(item, element_type, wrap))
         case T.StructType(fields=fields):
-            values = [typed(_field(value, f.name), f.dataType, wrap).alias(f.name) for f in fields]
+            values = [typed(_field(value, json_key(f.name)), f.dataType, wrap).alias(f.name) for f in fields]
             return F.when(value.try_cast("struct<>").isNotNull(), F.struct(*values))
         case _:
             return value.try_cast(data_type)
+
+
+def misfits(value: Column, data_type: T.DataType, wrap: bool = False) -> Column:
+    """How many values in a variant, at any depth, `typed` turns into null."""
+    inner = F.lit(0)
+    if isinstance(data_type, T.ArrayType):
+        items = F.coalesce(value.try_cast("array<variant>"), F.array(value))
+        inner = F.aggregate(items, inner, lambda count, item: count + misfits(item, data_type.elementType, wrap))
+    elif isinstance(data_type, T.StructType):
+        inner = sum(misfits(_field(value, json_key(f.name)), f.dataType, wrap) for f in data_type)
+    absent = value.isNull() | F.is_variant_null(value)
+    return F.when(absent, 0).when(typed(value, data_type, wrap).isNull(), 1).otherwise(inner)

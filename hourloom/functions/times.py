@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,6 +53,19 @@ def window_start(last_day: Column | str) -> Column:
     return F.date_sub(last_day, LOOKBACK_DAYS)
 
 
+class DayRange(NamedTuple):
+    """Whole UTC days from `first` to `last`, both included."""
+
+    first: Column
+    last: Column
+
+    @classmethod
+    def trailing(cls, today: Column, start_date: date | None = None, end_date: date | None = None) -> DayRange:
+        """The trailing report window that ends `today`, with either end replaced where it is given."""
+        last = F.lit(end_date) if end_date else today
+        return cls(F.lit(start_date) if start_date else window_start(last), last)
+
+
 def range_start_text(first_day: Column) -> Column:
     return F.concat(first_day.cast("string"), F.lit(RANGE_START_SUFFIX))
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hourloom.functions.casts import convert
-from hourloom.functions.columns import column
+from hourloom.functions.casts import PLAIN_VALUE, convert, field_for
+from hourloom.functions.columns import column, json_key, marked_name
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +32,7 @@ def holds(stored: T.DataType, arriving: T.DataType) -> bool:
     match stored, arriving:
         case T.StringType(), _:
             return not isinstance(arriving, T.ArrayType)
-        case (T.DoubleType(), T.NumericType()) | (T.LongType(), T.IntegralType()):
+        case (T.DoubleType(), T.NumericType()) | (T.LongType() | T.DecimalType(), T.IntegralType()):
             return True
         case _:
             return False
@@ -67,6 +67,22 @@ def widen_type(path: FieldPath, stored: T.DataType, arriving: T.DataType) -> T.D
     return arriving if holds(arriving, stored) else T.StringType()
 
 
+def _innermost(data_type: T.DataType) -> T.DataType:
+    return _innermost(data_type.elementType) if isinstance(data_type, T.ArrayType) else data_type
+
+
+def hold_objects(path: FieldPath, stored: T.DataType, arriving: T.DataType) -> T.DataType:
+    """Keep the stored type, unless plain values meet objects: then make room for both, with all the fields."""
+    if not any(isinstance(_innermost(side), T.StructType) for side in (stored, arriving)):
+        return stored
+    if isinstance(stored, T.ArrayType):
+        return T.ArrayType(evolve_type(stored.elementType, arriving, hold_objects, path))
+    if isinstance(arriving, T.ArrayType):
+        return T.ArrayType(evolve_type(stored, arriving.elementType, hold_objects, path))
+    objects = stored if isinstance(stored, T.StructType) else arriving
+    return evolve_type(objects, struct_of({PLAIN_VALUE: T.StringType()}), keep_type)
+
+
 def evolve_type(
     stored: T.DataType, arriving: T.DataType, policy: TypePolicy = refuse_change, path: FieldPath = ()
 ) -> T.DataType:
@@ -84,15 +100,39 @@ def evolve_type(
             return T.ArrayType(evolve_type(stored.elementType, arriving.elementType, policy, path))
         case T.StructType(), T.StructType():
             types = _field_types(stored)
+            stored_names = {json_key(name): name for name in types}
             for name, new in _field_types(arriving).items():
+                name = stored_names.get(json_key(name), name)
                 types[name] = evolve_type(types.get(name, T.NullType()), new, policy, (*path, name))
             return struct_of(types) if types else EMPTY_OBJECT
         case _:
             return stored if stored.simpleString() == arriving.simpleString() else policy(path, stored, arriving)
 
 
+def same_values(stored: T.DataType, arriving: T.DataType) -> bool:
+    """Whether two types agree wherever both have a typed field, whatever the fields' order."""
+    disagreements = []
+    evolve_type(stored, arriving, lambda path, known, _: disagreements.append(path) or known)
+    return not disagreements
+
+
 def struct_of(types: dict[str, T.DataType]) -> T.StructType:
-    return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
+    """A struct of these fields. One whose name differs from an earlier one only in case gets a marked name."""
+    fields = {}
+    for name, data_type in types.items():
+        if name.upper().casefold() in fields:
+            name = marked_name(name)
+        fields[name.upper().casefold()] = T.StructField(name, data_type)
+    return T.StructType(list(fields.values()))
+
+
+def type_at(data_type: T.DataType, path: FieldPath) -> T.DataType | None:
+    """The type of the values at a path, passing through arrays; None if there is no such field."""
+    data_type = _innermost(data_type)
+    if not path:
+        return data_type
+    field = field_for(data_type, path[0]) if isinstance(data_type, T.StructType) else None
+    return field and type_at(field.dataType, path[1:])
 
 
 def _field_types(struct: T.StructType) -> dict[str, T.DataType]:
@@ -100,23 +140,23 @@ def _field_types(struct: T.StructType) -> dict[str, T.DataType]:
 
 
 def field_paths(data_type: T.DataType, parent: FieldPath = ()) -> Iterator[FieldPath]:
-    """The path of every field at any depth, parents first, passing through arrays."""
+    """The JSON keys that lead to every field at any depth, parents first, passing through arrays."""
     if isinstance(data_type, T.ArrayType):
         yield from field_paths(data_type.elementType, parent)
     elif isinstance(data_type, T.StructType):
         for name, child in _field_types(data_type).items():
-            yield (*parent, name)
-            yield from field_paths(child, (*parent, name))
+            if name != PLAIN_VALUE:
+                yield (*parent, json_key(name))
+                yield from field_paths(child, (*parent, json_key(name)))
 
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """The rows with exactly the given columns. What is missing or cannot be converted is null."""
-    present = _field_types(rows.schema)
-    return rows.select(
-        *[
-            convert(column(f.name), present[f.name], f.dataType).alias(f.name)
-            if f.name in present
-            else F.lit(None).cast(f.dataType).alias(f.name)
-            for f in schema
-        ]
-    )
+    present = {json_key(field.name): field for field in rows.schema}
+
+    def value(wanted: T.StructField) -> Column:
+        if (own := present.get(json_key(wanted.name))) is None:
+            return F.lit(None).cast(wanted.dataType)
+        return convert(column(own.name), own.dataType, wanted.dataType)
+
+    return rows.select(*[value(field).alias(field.name) for field in schema])

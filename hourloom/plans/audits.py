@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +15,14 @@ from hourloom.audits.changes import (
     vanished_records,
 )
 from hourloom.audits.pages import field_drift, fill_rates, missing_report_pages, response_health
-from hourloom.audits.stored_entries import differences_per_day
+from hourloom.audits.stored_entries import differences_per_day, summary_differences
 from hourloom.audits.tables import dangling_ids, first_rows, merge_effects, rows_per_extract
 from hourloom.entries.facts import ENTRY_KEY
 from hourloom.operators.dedupe import keep_latest, key_duplication
 from hourloom.operators.joins import stack_named
+from hourloom.plans.tables import tracker_units
 from hourloom.sources.landing import Landing
-from hourloom.sources.pages import collection_records
+from hourloom.sources.pages import collection_records, report_entries
 from hourloom.warehouse import Warehouse
 
 STORED_TABLE_KEYS = {"stored_entries": ENTRY_KEY, "stored_assignments": "id"}
@@ -60,15 +63,15 @@ def page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health of each pull: throttling, errors, unreadable bodies, and pages lost or landed twice."""
     landing = Landing(spark, data_dir)
     responses = {
-        "planner": landing.responses("collection_pages"),
-        "tracker": landing.responses("report_pages").withColumn("endpoint", F.lit("report")),
+        "planner": landing.table("collection_pages"),
+        "tracker": landing.table("report_pages").withColumn("endpoint", F.lit("report")),
     }
     return stack_named({source: response_health(rows) for source, rows in responses.items()}, "source_kind")
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that appear, vanish or change type from one pull of a collection to the next."""
-    return field_drift(collection_records(Landing(spark, data_dir).responses("collection_pages")))
+    return field_drift(collection_records(Landing(spark, data_dir).table("collection_pages")))
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,18 +116,30 @@ def entity_history(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report pages to request again, so that a pull can be completed without repeating it."""
-    return missing_report_pages(Landing(spark, data_dir).responses("report_pages"))
+    return missing_report_pages(Landing(spark, data_dir).table("report_pages"))
 
 
 def field_fill_rates(spark: SparkSession, data_dir: str, alarming_drop: float = 0.25) -> DataFrame:
     """The share of records in which each planner field has a value, flagged where it falls sharply."""
-    return fill_rates(collection_records(Landing(spark, data_dir).responses("collection_pages")), alarming_drop)
+    return fill_rates(collection_records(Landing(spark, data_dir).table("collection_pages")), alarming_drop)
 
 
 def verify_stored_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the stored entry table is from the tracker's newest pull, day by day."""
     landing = Landing(spark, data_dir)
-    return differences_per_day(landing.table("stored_entries"), landing.newest("time_entries"))
+    return differences_per_day(landing.table("stored_entries"), tracker_units(landing))
+
+
+def reconcile_summary_report(
+    spark: SparkSession,
+    data_dir: str,
+    start_date: date | None = date(2024, 4, 2),
+    end_date: date | None = date(2024, 4, 18),
+) -> DataFrame:
+    """The tracker's billable and other time on the given days beside the warehouse's, by user and project."""
+    landing = Landing(spark, data_dir)
+    pulls = [landing.newest("time_entries"), report_entries(landing.newest("report_pages"))]
+    return summary_differences(landing.table("stored_entries"), pulls, start_date, end_date)
 
 
 def restated_months(spark: SparkSession, data_dir: str) -> DataFrame:

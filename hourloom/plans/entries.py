@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,7 @@ from hourloom.entries.facts import (
     ENTRY_KEY,
     current_facts,
     entry_id,
-    facts_in_window,
-    first_arrivals,
+    facts_within,
     flatten,
     with_entry_id,
     with_surrogate_ids,
@@ -23,8 +23,8 @@ from hourloom.entries.lookups import Lookups, look_up, person_lookup, project_lo
 from hourloom.entries.profile import coverage, profile, reconcile, user_and_project_lists
 from hourloom.entries.validation import with_broken_rules
 from hourloom.functions.text import fold, strip
-from hourloom.functions.times import range_end_text, range_start_text, utc_date, window_start
-from hourloom.operators.dedupe import UPDATE_TIME_COLUMNS, copies_per_key, keep_latest, version_column
+from hourloom.functions.times import DayRange, range_end_text, range_start_text, utc_date
+from hourloom.operators.dedupe import UPDATE_TIME_COLUMNS, version_column
 from hourloom.operators.joins import stack_named
 from hourloom.operators.numbering import paginate
 from hourloom.sources.landing import Landing
@@ -46,16 +46,19 @@ def flatten_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return _all_facts(spark, data_dir).drop("extract_no")
 
 
-def filter_date_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw entries, of any pull, that start in the 91 UTC days ending with the last pull."""
+def filter_date_window(
+    spark: SparkSession, data_dir: str, start_date: date | None = None, end_date: date | None = None
+) -> DataFrame:
+    """The raw entries, of any pull, that start on the given UTC days: by default the 91 up to the last pull."""
     raw = Landing(spark, data_dir).table("time_entries")
-    last_day = F.lit(raw.select(utc_date(F.max("pulled_at"))).first()[0]).cast("date")
-    return facts_in_window(raw, last_day, ["seq"]).select(
+    today = F.lit(end_date or raw.select(utc_date(F.max("pulled_at"))).first()[0]).cast("date")
+    days = DayRange.trailing(today, start_date)
+    return facts_within(raw, days, ["seq"]).select(
         "seq",
         ENTRY_KEY,
         "start_time",
-        range_start_text(window_start(last_day)).alias("range_start"),
-        range_end_text(last_day).alias("range_end"),
+        range_start_text(days.first).alias("range_start"),
+        range_end_text(days.last).alias("range_end"),
     )
 
 
@@ -90,11 +93,13 @@ def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     def winners(rows: DataFrame) -> DataFrame:
         version = version_column(rows)
         version_time = F.col(version) if version in UPDATE_TIME_COLUMNS else F.lit(None).cast("timestamp")
+        standing = F.struct(version_time.alias("version_time"), F.bitwise_not("seq"), "seq", "extract_no")
         return (
-            keep_latest(rows, "id", "seq")
-            .join(copies_per_key(rows, ["id"]), "id")
-            .withColumns({"version_column": F.lit(version), "version_time": version_time})
-            .select("id", "version_column", "seq", "extract_no", "version_time", "copies")
+            rows.where(F.col("id").isNotNull())
+            .groupBy("id")
+            .agg(F.max(standing).alias("best"), F.count("*").alias("copies"))
+            .withColumn("version_column", F.lit(version))
+            .select("id", "version_column", "best.seq", "best.extract_no", "best.version_time", "copies")
         )
 
     tables = Landing(spark, data_dir).planner_tables()
@@ -105,9 +110,9 @@ def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The copy of each entry that counts in each pull, and how many copies there were."""
     entries = with_entry_id(Landing(spark, data_dir).table("time_entries"))
     key = ["extract_no", ENTRY_KEY]
-    firsts = first_arrivals(entries).join(copies_per_key(entries, key), key)
-    start_text = F.col("timeInterval.start").alias("start_text")
-    return firsts.select(*key, "seq", "billable", start_text, "timeInterval.duration", "copies")
+    copy = F.struct("seq", "billable", F.col("timeInterval.start").alias("start_text"), "timeInterval.duration")
+    firsts = entries.groupBy(key).agg(F.min_by(copy, "seq").alias("first"), F.count("*").alias("copies"))
+    return firsts.select(*key, "first.*", "copies")
 
 
 def duplicate_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +134,7 @@ def first_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def billable_diagnostic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the billable flag from the raw pages to the facts. Two examples per pull are logged."""
-    census = flag_census(report_entries(Landing(spark, data_dir).responses("report_pages")))
+    census = flag_census(report_entries(Landing(spark, data_dir).table("report_pages")))
     # One row per pull. Keeping these spares a second parse of every page for the result.
     pulls = census.toArrow()
     for pull in pulls.sort_by("extract_no").to_pylist():

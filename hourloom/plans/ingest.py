@@ -6,18 +6,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DecimalType, DoubleType, LongType, StructType
 
-from hourloom.functions.columns import column
+from hourloom.functions.columns import column, json_key
 from hourloom.operators.joins import stack_named
-from hourloom.operators.schema import conform, field_paths
+from hourloom.operators.schema import conform, field_paths, hold_objects
 from hourloom.session import run_concurrently, small_table
 from hourloom.sources import pages
-from hourloom.sources.extracts import newest_extract
-from hourloom.sources.inference import as_stored, infer_schemas
+from hourloom.sources.inference import as_stored, resolve_mixed
 from hourloom.sources.landing import Landing
-from hourloom.sources.paging import pull_collections, pull_report, with_trailing_range
-from hourloom.sources.recorded import NO_WAITING, record_service
+from hourloom.sources.paging import pull_collections, pull_report
+from hourloom.sources.recorded import NO_WAITING, recorded_planner, recorded_tracker
 from hourloom.sources.schemas import COLLECTION_FIELDS, ENTRY_FIELDS, PLANNER_TABLES
 from hourloom.sources.unpack import typed_tables
 from hourloom.storage import scratch_folder
@@ -33,6 +32,7 @@ FLAT_PROJECT_SCHEMA = """
 
 _STAGED_KINDS = {
     LongType: "bigint",
+    DecimalType: "bigint",
     DoubleType: "double",
     BooleanType: "boolean",
     ArrayType: "array",
@@ -42,28 +42,26 @@ _STAGED_KINDS = {
 
 def fetch_collections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pull each planner collection again from its landed responses, and report how each chain ends."""
-    responses = Landing(spark, data_dir).table("collection_pages")
-    chains, service = record_service(responses, pages.COLLECTION_CHAIN, "request_cursor", "cursor")
+    chains, service = recorded_planner(Landing(spark, data_dir).table("collection_pages"))
     folder = out_dir or scratch_folder(spark, "landing")
     return pull_collections(chains, service, f"{folder}/collection_pages.json", retry=NO_WAITING)
 
 
 def fetch_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pull the tracker's report again from its landed responses, and report how each slice ends."""
-    responses = Landing(spark, data_dir).table("report_pages")
-    slices, service = record_service(responses, pages.REPORT_SLICE, "page_no", "page")
+    slices, service = recorded_tracker(Landing(spark, data_dir).table("report_pages"))
     folder = out_dir or scratch_folder(spark, "landing")
-    return pull_report(with_trailing_range(slices), service, f"{folder}/report_pages.json", retry=NO_WAITING)
+    return pull_report(slices, service, f"{folder}/report_pages.json", retry=NO_WAITING)
 
 
 def scan_cursor_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the landed planner pages, as JSON text with its place in the pull."""
-    return pages.collection_record_texts(Landing(spark, data_dir).responses("collection_pages"))
+    return pages.collection_record_texts(Landing(spark, data_dir).table("collection_pages"))
 
 
 def scan_report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of the landed tracker pages, typed but without defaults, and the keys it had."""
-    parsed = pages.report_pages(Landing(spark, data_dir).responses("report_pages"))
+    parsed = pages.report_pages(Landing(spark, data_dir).table("report_pages"))
     records = pages.explode_records(parsed, pages.REPORT_RECORDS)
     return records.select("*", *pages.typed_fields(F.col("record"), ENTRY_FIELDS)).select(
         *pages.REPORT_PAGE,
@@ -84,7 +82,7 @@ def scan_report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_inferred_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage each collection of the newest pull with an inferred schema, and describe the staged columns."""
-    batches = CollectionBatches(newest_extract(Landing(spark, data_dir).responses("collection_pages")))
+    batches = CollectionBatches(Landing(spark, data_dir).newest("collection_pages"))
     warehouse = Warehouse(spark, out_dir)
 
     def stage(endpoint: str, schema: StructType) -> list[tuple]:
@@ -92,8 +90,8 @@ def load_inferred_json(spark: SparkSession, data_dir: str, out_dir: str | None =
         rows = staging_rows(batches.records(endpoint), schema)
         staged = warehouse.replace(staging_table(endpoint), rows, filled=filled)
         return [
-            (endpoint, field.name, _STAGED_KINDS.get(type(field.dataType), "string"), staged.rows, filled_rows)
-            for field, filled_rows in zip(staged.schema, staged.measures["filled"])
+            (endpoint, json_key(field.name), _STAGED_KINDS.get(type(field.dataType), "string"), staged.rows, count)
+            for field, count in zip(staged.schema, staged.measures["filled"])
         ]
 
     loads = [partial(stage, endpoint, schema) for (endpoint, _), schema in batches.schemas.items()]
@@ -106,21 +104,19 @@ def load_inferred_json(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def evolve_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give each collection a table with every field it has ever had, and say which pull brought each."""
-    records = pages.collection_records(Landing(spark, data_dir).responses("collection_pages"))
-    offers: dict[str, dict[int, StructType]] = {}
-    for (endpoint, extract_no), schema in infer_schemas(records, ["endpoint", "extract_no"]).items():
-        if schema.names:
-            offers.setdefault(endpoint, {})[extract_no] = as_stored(schema)
+    batches = CollectionBatches(Landing(spark, data_dir).table("collection_pages"))
     warehouse = Warehouse(spark, out_dir)
 
     def evolve(endpoint: str) -> list[tuple]:
         added_in = {}
-        for extract_no, schema in offers[endpoint].items():
-            evolve_table(warehouse, endpoint, schema)
-            added_in = dict.fromkeys(field_paths(warehouse.read(endpoint).schema), extract_no) | added_in
+        for extract_no in batches.extracts(endpoint):
+            if inferred := batches.schemas[endpoint, extract_no]:
+                schema = resolve_mixed(batches.records(endpoint, extract_no), inferred, hold_objects)
+                evolve_table(warehouse, endpoint, as_stored(schema), hold_objects)
+                added_in = dict.fromkeys(field_paths(warehouse.read(endpoint).schema), extract_no) | added_in
         return [(endpoint, ".".join(path), extract_no, len(path)) for path, extract_no in added_in.items()]
 
-    evolved = run_concurrently(spark, [partial(evolve, endpoint) for endpoint in offers])
+    evolved = run_concurrently(spark, [partial(evolve, endpoint) for endpoint in batches.endpoints()])
     return small_table(
         spark,
         [row for fields in evolved for row in fields],
@@ -145,7 +141,7 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpack_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the landed pages as a new landing folder of typed tables, which all reports and models can read."""
     landing, folder = Landing(spark, data_dir), out_dir or scratch_folder(spark, "landing")
-    tables = typed_tables(landing.responses("collection_pages"), landing.responses("report_pages"))
+    tables = typed_tables(landing.table("collection_pages"), landing.table("report_pages"))
     writes = [partial(rows.write.parquet, f"{folder}/{name}.parquet") for name, rows in tables.items()]
     list(run_concurrently(spark, writes))
 

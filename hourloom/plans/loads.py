@@ -14,28 +14,20 @@ from hourloom.entries.lookups import is_linked
 from hourloom.functions.numbers import total
 from hourloom.operators.joins import lookup_join
 from hourloom.operators.schema import conform, evolve_type
+from hourloom.plans.tables import ASSIGNMENT_TABLE, ENTRY_TABLE, tracker_units, warehouse_with_stored_tables
 from hourloom.sources.extracts import earlier_extracts, newest_extract
 from hourloom.sources.landing import Landing
+from hourloom.sources.outcomes import require_finished
 from hourloom.sources.pages import collection_records, report_entries
 from hourloom.sources.schemas import ASSIGNMENT_FIELDS
 from hourloom.storage import scratch_folder
 from hourloom.sync.collections import CollectionBatches, lookups_from_records, sync_collection
 from hourloom.sync.export import export_by_month, read_export
+from hourloom.sync.manifest import LOOKUP_ENDPOINTS
 from hourloom.sync.tables import remove_duplicates, staging_table, upsert_table
 from hourloom.sync.time_entries import backfill_entries, sync_entries
 from hourloom.warehouse import Warehouse
 
-ENTRY_TABLE = "tracked_time"
-ASSIGNMENT_TABLE = "plan_assignments"
-
-
-def _entry_warehouse(landing: Landing, out_dir: str | None) -> Warehouse:
-    return Warehouse(landing.spark, out_dir, {ENTRY_TABLE: landing.table("stored_entries")})
-
-
-def _assignment_warehouse(landing: Landing, out_dir: str | None) -> Warehouse:
-    return Warehouse(landing.spark, out_dir, {ASSIGNMENT_TABLE: landing.table("stored_assignments")})
-
 
 def _with_columns(table: DataFrame, columns: str) -> DataFrame:
     """The table with the given columns appended where it lacks them, as it does if no batch had any rows."""
@@ -45,9 +37,10 @@ def _with_columns(table: DataFrame, columns: str) -> DataFrame:
 def sync_entity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the newest landed pages of assignments into the stored assignment table."""
     landing = Landing(spark, data_dir)
-    warehouse = _assignment_warehouse(landing, out_dir)
+    warehouse = warehouse_with_stored_tables(landing, out_dir)
     documented = evolve_type(landing.table("stored_assignments").schema, StructType.fromDDL(ASSIGNMENT_FIELDS))
-    responses = newest_extract(landing.responses("collection_pages")).where(F.col("endpoint") == "assignments")
+    responses = landing.newest("collection_pages").where(F.col("endpoint") == "assignments")
+    require_finished(ASSIGNMENT_TABLE, responses)
     sync_collection(warehouse, ASSIGNMENT_TABLE, CollectionBatches(responses), "assignments")
     return conform(warehouse.read(ASSIGNMENT_TABLE), documented)
 
@@ -55,16 +48,18 @@ def sync_entity(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def sync_time_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check, link and merge the tracker's newest landed pages into the stored entry table."""
     landing = Landing(spark, data_dir)
-    warehouse = _entry_warehouse(landing, out_dir)
-    lookups = lookups_from_records(collection_records(landing.newest("collection_pages")))
-    sync_entries(warehouse, ENTRY_TABLE, report_entries(newest_extract(landing.responses("report_pages"))), lookups)
+    warehouse = warehouse_with_stored_tables(landing, out_dir)
+    planner = landing.newest("collection_pages").where(F.col("endpoint").isin(*LOOKUP_ENDPOINTS))
+    tracker = landing.newest("report_pages")
+    require_finished(ENTRY_TABLE, tracker, planner)
+    sync_entries(warehouse, ENTRY_TABLE, report_entries(tracker), lookups_from_records(collection_records(planner)))
     return _with_columns(warehouse.read(ENTRY_TABLE), FACT_SCHEMA)
 
 
 def sync_time_entries_full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the rows of the stored entry table with the newest typed pull. Its columns stay."""
     landing = Landing(spark, data_dir)
-    warehouse = _entry_warehouse(landing, out_dir)
+    warehouse = warehouse_with_stored_tables(landing, out_dir)
     sync_entries(warehouse, ENTRY_TABLE, landing.newest("time_entries"), landing.lookups(), full_refresh=True)
     return _with_columns(warehouse.read(ENTRY_TABLE), FACT_SCHEMA)
 
@@ -78,7 +73,7 @@ def backfill_time_entries(
 ) -> DataFrame:
     """Reload days that the trailing sync no longer reaches, and show per day what the table then holds."""
     landing = Landing(spark, data_dir)
-    warehouse = _entry_warehouse(landing, out_dir)
+    warehouse = warehouse_with_stored_tables(landing, out_dir)
     ids_before = warehouse.read(ENTRY_TABLE).select(ENTRY_KEY).distinct().withColumn("existed", F.lit(True))
     raw = landing.table("time_entries")
     load = backfill_entries(warehouse, ENTRY_TABLE, raw, landing.lookups(), start_date, end_date)
@@ -102,7 +97,7 @@ def backfill_time_entries(
 def upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the newest version of every landed assignment, of any pull, into the stored table."""
     landing = Landing(spark, data_dir)
-    warehouse = _assignment_warehouse(landing, out_dir)
+    warehouse = warehouse_with_stored_tables(landing, out_dir)
     upsert_table(warehouse, ASSIGNMENT_TABLE, landing.table("assignments"), "id", "seq", unstored=["seq", "extract_no"])
     return warehouse.read(ASSIGNMENT_TABLE)
 
@@ -119,7 +114,7 @@ def upsert_null_safe(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def dedupe_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rid the stored entry table of the duplicates that earlier loaders left, keeping each id's newest row."""
-    warehouse = _entry_warehouse(Landing(spark, data_dir), out_dir)
+    warehouse = warehouse_with_stored_tables(Landing(spark, data_dir), out_dir)
     remove_duplicates(warehouse, ENTRY_TABLE, ENTRY_KEY)
     return warehouse.read(ENTRY_TABLE)
 
@@ -127,7 +122,7 @@ def dedupe_table(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def relink_stored_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Link all stored entries to today's plan, including the old ones that no sync visits any more."""
     landing = Landing(spark, data_dir)
-    warehouse = _entry_warehouse(landing, out_dir)
+    warehouse = warehouse_with_stored_tables(landing, out_dir)
     warehouse.replace(ENTRY_TABLE, landing.lookups().link(warehouse.read(ENTRY_TABLE)))
     shown = [ENTRY_KEY, "user_email", "project_name", "date", "duration_seconds"]
     links = ["plan_person_id", "plan_project_id", "person_matched_by_email", "project_matched_by_name"]
@@ -137,8 +132,8 @@ def relink_stored_entries(spark: SparkSession, data_dir: str, out_dir: str | Non
 def mark_deleted_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Mark the stored entries that were deleted in the tracker, so that reports can leave them out."""
     landing = Landing(spark, data_dir)
-    warehouse = _entry_warehouse(landing, out_dir)
-    warehouse.replace(ENTRY_TABLE, with_deletions_marked(warehouse.read(ENTRY_TABLE), landing.newest("time_entries")))
+    warehouse = warehouse_with_stored_tables(landing, out_dir)
+    warehouse.replace(ENTRY_TABLE, with_deletions_marked(warehouse.read(ENTRY_TABLE), tracker_units(landing)))
     return warehouse.read(ENTRY_TABLE)
 
 

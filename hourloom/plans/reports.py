@@ -6,10 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourloom.entries.facts import flatten, starts_in_window
+from hourloom.entries.facts import flatten, starts_within
 from hourloom.entries.lookups import link_people
 from hourloom.entries.totals import sum_entries
-from hourloom.functions.times import Period, month_start
+from hourloom.functions.times import DayRange, Period, month_start
 from hourloom.reports import activity, adherence, billing, capacity, estimates
 from hourloom.sources.extracts import last_pull_date
 from hourloom.sources.landing import Landing
@@ -27,11 +27,13 @@ def person_project_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.hours_per_person_and_project(landing.current_entries(), landing.lookups())
 
 
-def user_project_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours of the trailing window by user and project, with subtotals and a grand total."""
+def user_project_summary(
+    spark: SparkSession, data_dir: str, start_date: date | None = None, end_date: date | None = None
+) -> DataFrame:
+    """The hours of the given days, by default the trailing window, by user and project with subtotals."""
     landing = Landing(spark, data_dir)
-    recent = starts_in_window(last_pull_date(landing.table("time_entries")))
-    return billing.hours_summary(landing.current_entries().where(recent))
+    days = DayRange.trailing(last_pull_date(landing.table("time_entries")), start_date, end_date)
+    return billing.hours_summary(landing.current_entries().where(starts_within(days)))
 
 
 def client_billing_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,16 @@ from hourloom.entries.facts import ENTRY_KEY
 from hourloom.functions.numbers import total
 from hourloom.operators.joins import stack
 from hourloom.operators.totals import with_totals
-from hourloom.plans.loads import ASSIGNMENT_TABLE, ENTRY_TABLE
+from hourloom.plans.tables import ASSIGNMENT_TABLE, warehouse_with_stored_tables
 from hourloom.session import small_table
-from hourloom.sources.extracts import earlier_extracts, oldest_extract
+from hourloom.sources.extracts import earlier_extracts, newest_extract, oldest_extract
 from hourloom.sources.landing import Landing
-from hourloom.sync.collections import RECORD_KEY
-from hourloom.sync.manifest import RETIRED_TABLES, RunReport, sync_landing
+from hourloom.sources.recorded import NO_WAITING, recorded_planner, recorded_tracker
+from hourloom.sources.schemas import RECORD_KEY
+from hourloom.storage import scratch_folder
+from hourloom.sync.manifest import RETIRED_TABLES, RunReport, in_run_order, sync_landing
 from hourloom.sync.migration import migrate_collections
+from hourloom.sync.pull import pull_and_sync
 from hourloom.sync.tables import STAGING_PREFIX, Load, staging_table
 from hourloom.warehouse import Warehouse
 
@@ -61,8 +64,7 @@ def sync_dataset(
 ) -> DataFrame:
     """Sync every manifest table from the newest pull, taking over the two stored tables, and count the rows."""
     landing = Landing(spark, data_dir)
-    stored = {ENTRY_TABLE: landing.table("stored_entries"), ASSIGNMENT_TABLE: landing.table("stored_assignments")}
-    warehouse = Warehouse(spark, out_dir, stored)
+    warehouse = warehouse_with_stored_tables(landing, out_dir)
     report = sync_landing(landing, warehouse, full_refresh=full_refresh).raise_for_error()
 
     counts = [(table, load.rows_processed, warehouse.count(table)) for table, load in report.loads.items()]
@@ -114,6 +116,37 @@ def sync_dataset_restart(spark: SparkSession, data_dir: str, stop_at: str = ASSI
     return sizes.join(_compare_keys(spark, before, staged), "table_name", "left").fillna(0).drop("removed_keys")
 
 
+def pull_and_sync_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pull and sync from landed responses: the oldest without their faults, then the newest as a full refresh."""
+    recording, warehouse = Landing(spark, data_dir), Warehouse(spark, out_dir)
+    manifest = recording.table("sync_manifest")
+    tables = [spec.table_name for spec in in_run_order(manifest) if spec.table_name not in RETIRED_TABLES]
+    outcomes = []
+    for run_no, extract, first in ((1, oldest_extract, True), (2, newest_extract, False)):
+        planner = recorded_planner(extract(recording.table("collection_pages")), faultless=first)
+        tracker = recorded_tracker(extract(recording.table("report_pages")), faultless=first)
+        landing = Landing(spark, scratch_folder(spark, "landing"))
+        report = pull_and_sync(manifest, planner, tracker, landing, warehouse, full_refresh=not first, retry=NO_WAITING)
+        if not report.stopped_by_failed_pull:
+            report.raise_for_error()
+        for table in tables:
+            load = report.loads.get(table)
+            outcome = "synced" if load else "failed" if table == report.error.table else "skipped"
+            outcomes.append((run_no, table, outcome, load and load.rows_processed, warehouse.count(table)))
+    columns = "run_no bigint, table_name string, outcome string, rows_processed bigint, target_rows bigint"
+    return small_table(spark, outcomes, columns)
+
+
+def _migrated(landing: Landing, pages: str, out_dir: str | None) -> DataFrame:
+    warehouse = warehouse_with_stored_tables(landing, out_dir)
+    return migrate_collections(landing.table("sync_manifest"), landing.table(pages), warehouse)
+
+
 def migrate_changed_types(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Sync the collections whose fields change type between pulls, widening columns so that nothing is lost."""
-    return migrate_collections(Landing(spark, data_dir).responses("collection_pages"), Warehouse(spark, out_dir))
+    """Sync every pull of the manifest's collections, widening stored columns so that no value is lost."""
+    return _migrated(Landing(spark, data_dir), "collection_pages", out_dir)
+
+
+def migrate_retyped_fields(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Carry the stored assignments through newer releases of the planner, which retype fields and the id itself."""
+    return _migrated(Landing(spark, data_dir), "upgraded_pages", out_dir)

@@ -215,7 +215,29 @@ days_off AS (
     FROM current_time_offs t JOIN workdays w ON w.day BETWEEN t.startDate AND t.endDate GROUP BY ALL
 ),
 
--- The warehouse.
+-- The warehouse. A unit vouches for the entries that its newest pull lacks only if that pull is whole.
+units AS (
+    SELECT is_typed, max(extract_no) AS newest_no, max((extract_no, pulled_at))[2] AS last_pulled_at,
+        is_typed OR NOT EXISTS (
+            SELECT 1 FROM report_pages r WHERE extract_no = (SELECT max(extract_no) FROM report_pages) AND (
+                SELECT bool_or(record_count < page_size) AND count(*) = max(page_no) FROM landed_pages p
+                WHERE (source_kind, p.extract_no, p.slice_no) = ('tracker', r.extract_no, r.slice_no)) IS NOT TRUE
+        ) AS whole
+    FROM (VALUES (true), (false)) AS kinds(is_typed) LEFT JOIN all_facts USING (is_typed) GROUP BY is_typed
+),
+listed_entries AS (
+    SELECT f.* FROM all_facts f JOIN units USING (is_typed) WHERE extract_no = newest_no AND entry_id <> ''
+    QUALIFY row_number() OVER (PARTITION BY is_typed, entry_id ORDER BY seq, arrival) = 1
+),
+marked_entries AS (
+    SELECT s.*, (
+        SELECT CASE WHEN bool_and(whole AND (last_pulled_at IS NULL OR (make_timestamp(epoch_us(last_pulled_at))::DATE
+            - make_timestamp(epoch_us(start_time))::DATE BETWEEN 0 AND 90) IS TRUE)) THEN max(last_pulled_at) END
+        FROM units WHERE (owners IS NULL OR is_typed IN owners) AND unlisted) AS deleted_at
+    FROM stored_entries s
+    LEFT JOIN (SELECT entry_id, list(DISTINCT is_typed) AS owners FROM all_facts GROUP BY entry_id) USING (entry_id),
+    LATERAL (SELECT s.entry_id <> '' AND s.entry_id NOT IN (SELECT entry_id FROM listed_entries) AS unlisted)
+),
 deduplicated_entries AS (
     SELECT * FROM stored_entries
     QUALIFY (SELECT count(entry_id) = count(DISTINCT entry_id) FROM stored_entries)

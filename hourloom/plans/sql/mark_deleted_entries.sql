@@ -1,6 +1,2 @@
--- The stored entries, marked where the newest pull covers their start and does not list them.
-WITH pull AS (SELECT * FROM facts WHERE extract_no = (SELECT max(extract_no) FROM pulls))
-SELECT s.*, CASE WHEN entry_id <> '' AND entry_id NOT IN (SELECT entry_id FROM pull)
-    AND make_timestamp(epoch_us(start_time))::DATE BETWEEN today - 90 AND today THEN pulled_at END AS deleted_at
-FROM stored_entries s, (SELECT max(pulled_at) AS pulled_at FROM pull),
-    (SELECT arg_max(pulled_on, extract_no) AS today FROM pulls)
+-- The stored entries, marked where their unit's newest pull is whole, covers their start and does not list them.
+SELECT * FROM marked_entries

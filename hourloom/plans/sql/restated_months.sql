@@ -14,6 +14,6 @@ totals AS (
 SELECT * EXCLUDE (pulled_on), entries - lag(entries, 1, 0) OVER history AS entries_change,
     seconds - lag(seconds, 1, 0) OVER history AS seconds_change,
     billable_seconds - lag(billable_seconds, 1, 0) OVER history AS billable_seconds_change,
-    pulled_on > last_day(month_start) AS after_close
+    pulled_on > last_day(month_start) AND extract_no > (SELECT min(extract_no) FROM pulls) AS after_close
 FROM totals WINDOW history AS (PARTITION BY month_start ORDER BY extract_no)
 QUALIFY entries_change <> 0 OR seconds_change <> 0 OR billable_seconds_change <> 0

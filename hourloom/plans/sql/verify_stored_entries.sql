@@ -1,11 +1,9 @@
--- Per date, how the stored entries compare with the newest pull.
-WITH listed AS (SELECT * FROM sightings WHERE entry_id <> '' AND extract_no = (SELECT max(extract_no) FROM pulls)),
-stored AS (
-    SELECT *, make_timestamp(epoch_us(start_time))::DATE BETWEEN today - 90 AND today AS due
-    FROM stored_entries, (SELECT arg_max(pulled_on, extract_no) AS today FROM pulls) WHERE entry_id <> ''
-),
+-- Per date, how the stored entries compare with the newest pull of each unit.
+WITH listed AS (FROM listed_entries),
+stored AS (SELECT *, deleted_at IS NOT NULL AS due FROM marked_entries),
 entries AS (
-    SELECT entry_id, count(l.entry_id) > 0 AS is_listed, count(s.entry_id) AS copies, bool_or(due) AS is_due,
+    SELECT entry_id, count(l.entry_id) > 0 AS is_listed, bool_or(due) AS is_due,
+        count(s.entry_id) // greatest(count(DISTINCT is_typed), 1) AS copies,
         if(is_listed, max(l.date), max(s.date)) AS day,
         is_listed AND bool_or(json_array(s.project_id, s.date, s.duration_seconds, s.is_billable, s.description)
             = json_array(l.project_id, l.date, l.duration_seconds, l.is_billable, l.description)) AS is_right

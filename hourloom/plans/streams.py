@@ -1,21 +1,35 @@
-"""Jobs that replay a landed table through a streaming job, with restarts, and return the final table."""
+"""Jobs that stream a landed table into a warehouse, and return the final table.
+
+With `out_dir` the tables and checkpoints last, and the next run takes only what has landed since.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from hourloom.entries.facts import FACT_SCHEMA
+from hourloom.entries.facts import ENTRY_KEY, FACT_SCHEMA
+from hourloom.operators.dedupe import UPDATE_TIME_COLUMNS
+from hourloom.operators.joins import stack
 from hourloom.operators.schema import conform
+from hourloom.plans.tables import warehouse_with_stored_tables
+from hourloom.session import small_table
 from hourloom.sources.landing import Landing
+from hourloom.sources.schemas import RECORD_KEY
 from hourloom.streaming.collections import collection_table
+from hourloom.streaming.dataset import PAGE_TABLES, DatasetStream, both_services
 from hourloom.streaming.entries import ORIGIN, daily_project_totals, entry_sightings, entry_table, revised_entries
-from hourloom.streaming.inbox import replay
+from hourloom.streaming.inbox import catch_up, deliver
 from hourloom.streaming.quality import quality_counters
 from hourloom.streaming.report_pages import fact_table
 from hourloom.streaming.sessions import work_sessions
+from hourloom.sync.manifest import TRACKER, last_synced_pull, sync_manifest
 from hourloom.warehouse import Warehouse
 
 PERSON_SUMMARY = """
@@ -28,53 +42,102 @@ ENTRY_SUMMARY = """
     duration_hours is_billable billable_amount description updatedAt
 """.split()
 
-
-def stream_sync_time_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+# Columns that only the earlier loader filled, and that merges must keep.
+_LEGACY_COLUMNS = ("approval_state", "legacyCode")
+
+
+def _streamed(
+    landing: Landing, landed: str, out_dir: str | None, job: Callable[..., DataStreamWriter], table: str, *options: Any
+) -> DataFrame:
+    warehouse = Warehouse(landing.spark, out_dir)
+    catch_up(
+        landing, landed, lambda rows: job(rows, warehouse, table, *options), f"{warehouse.root}/_deliveries/{table}"
+    )
+    return warehouse.read(table)
+
+
+def _stored_keys(warehouse: Warehouse, keys: dict[str, str]) -> DataFrame:
+    def first_of(rows: DataFrame, names: tuple[str, ...]) -> Column:
+        return next((F.col(name) for name in names if name in rows.columns), F.lit(None))
+
+    parts = [small_table(warehouse.spark, [], "table_name string, record_key string, updated timestamp, legacy string")]
+    for table in filter(warehouse.exists, keys):
+        rows = warehouse.read(table)
+        values = F.col(keys[table]).cast("string"), first_of(rows, UPDATE_TIME_COLUMNS), first_of(rows, _LEGACY_COLUMNS)
+        parts.append(rows.select(F.lit(table), *values).toDF(*parts[0].columns))
+    return (
+        stack(parts)
+        .groupBy("table_name", "record_key")
+        .agg(
+            F.count("*").alias("stored_rows"),
+            F.max("updated").alias("update_time"),
+            F.max("legacy").alias("legacy_value"),
+        )
+    )
+
+
+def stream_sync_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sync the oldest pull in a batch run, stream the later ones into the same tables, and list the stored keys."""
+    landing = Landing(spark, data_dir)
+    warehouse, manifest = warehouse_with_stored_tables(landing, out_dir), landing.table("sync_manifest")
+    keys = {spec.table_name: ENTRY_KEY if spec.source_kind == TRACKER else RECORD_KEY for spec in manifest.collect()}
+    pages, pull = [landing.table(name) for name in PAGE_TABLES], F.col("extract_no")
+    responses = both_services(*pages)
+    oldest = responses.agg(F.coalesce(F.min(pull), F.lit(0))).first()[0]
+
+    behind = manifest.where(
+        F.col("table_name").isin([name for name in keys if last_synced_pull(warehouse, name) < oldest])
+    )
+    sync_manifest(behind, *[rows.where(pull == oldest) for rows in pages], warehouse).raise_for_error()
+
+    # Each delivery brings the rest of one pull and half of the next.
+    delivery = pull - oldest + F.pmod(F.xxhash64("seq"), F.lit(2))
+    stream, folder = DatasetStream(manifest, warehouse), f"{warehouse.root}/_deliveries/dataset"
+    deliver(responses.where(pull > oldest), delivery, stream.writer, folder, landing.edition(*PAGE_TABLES))
+    stream.flush()
+    return _stored_keys(warehouse, keys)
+
+
+def stream_sync_time_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the linked entry table current as raw entries arrive, so that later corrections win."""
-    landing, warehouse = Landing(spark, data_dir), Warehouse(spark)
-    lookups = landing.lookups().materialized()
-    replay(landing.table("time_entries"), lambda raw: entry_table(raw, warehouse, "tracked_time", lookups))
-    return warehouse.read("tracked_time").select(*StructType.fromDDL(FACT_SCHEMA).names, *ORIGIN)
+    landing = Landing(spark, data_dir)
+    entries = _streamed(landing, "time_entries", out_dir, entry_table, "tracked_time", landing.lookups().materialized())
+    return entries.select(*StructType.fromDDL(FACT_SCHEMA).names, *ORIGIN)
 
 
-def stream_sync_report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sync_report_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the entry table current as tracker responses land, setting bad ones aside."""
-    responses, warehouse = Landing(spark, data_dir).responses("report_pages"), Warehouse(spark)
-    replay(responses, lambda pages: fact_table(pages, warehouse, "tracked_time"))
-    return warehouse.read("tracked_time").select(*ENTRY_SUMMARY)
+    entries = _streamed(Landing(spark, data_dir), "report_pages", out_dir, fact_table, "tracked_time")
+    return entries.select(ENTRY_SUMMARY)
 
 
-def stream_sync_entity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sync_entity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the people table current as planner responses land, while its fields come and go."""
-    responses, warehouse = Landing(spark, data_dir).table("collection_pages"), Warehouse(spark)
-    replay(responses, lambda pages: collection_table(pages, warehouse, "plan_people", "people"))
-    return conform(warehouse.read("plan_people"), StructType.fromDDL(PERSON_SUMMARY))
+    people = _streamed(Landing(spark, data_dir), "collection_pages", out_dir, collection_table, "plan_people", "people")
+    return conform(people, StructType.fromDDL(PERSON_SUMMARY))
 
 
-def stream_daily_project_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_project_hours(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep daily project totals current, taking back time that later pulls edit or move."""
-    entries, warehouse = Landing(spark, data_dir).table("time_entries"), Warehouse(spark)
-    replay(entries, lambda raw: daily_project_totals(raw, warehouse, "daily_project_hours"))
-    return warehouse.read("daily_project_hours")
+    return _streamed(Landing(spark, data_dir), "time_entries", out_dir, daily_project_totals, "daily_project_hours")
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count each arriving pull's repeats, missing ids and flags, and entries that fail to link."""
-    landing, warehouse = Landing(spark, data_dir), Warehouse(spark)
+    landing = Landing(spark, data_dir)
     lookups = landing.lookups().materialized()
-    replay(landing.table("time_entries"), lambda raw: quality_counters(raw, warehouse, "pull_quality", lookups))
-    return warehouse.read("pull_quality")
+    return _streamed(landing, "time_entries", out_dir, quality_counters, "pull_quality", lookups)
 
 
-def stream_entry_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_entry_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Track which entries are changed after they were first pulled, and by how much."""
-    warehouse = Warehouse(spark)
-    replay(Landing(spark, data_dir).table("time_entries"), lambda raw: entry_sightings(raw, warehouse, "sightings"))
-    return revised_entries(warehouse.read("sightings"))
+    return revised_entries(_streamed(Landing(spark, data_dir), "time_entries", out_dir, entry_sightings, "sightings"))
 
 
-def stream_work_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 15) -> DataFrame:
+def stream_work_sessions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, gap_minutes: int = 15
+) -> DataFrame:
     """Join each user's arriving entries into unbroken stretches of work."""
-    entries, warehouse = Landing(spark, data_dir).table("time_entries"), Warehouse(spark)
-    replay(entries, lambda raw: work_sessions(raw, warehouse, "sessions", timedelta(minutes=gap_minutes)))
-    return warehouse.read("sessions").withColumnsRenamed({"start_time": "session_start", "end_time": "session_end"})
+    gap = timedelta(minutes=gap_minutes)
+    sessions = _streamed(Landing(spark, data_dir), "time_entries", out_dir, work_sessions, "sessions", gap)
+    return sessions.withColumnsRenamed({"start_time": "session_start", "end_time": "session_end"})

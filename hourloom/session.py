@@ -27,11 +27,6 @@ RUNTIME_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Unlike the legacy INT96 encoding, this one has statistics that later scans can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streaming state never expires here, so it belongs on disk and not on the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -58,15 +53,6 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return configure(builder.getOrCreate())
 
 
-def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
-    """A copy of the session with some settings changed. The given one is left as it is."""
-    session = spark.newSession()
-    for key, value in (spark.conf.getAll | settings).items():
-        if session.conf.isModifiable(key):
-            session.conf.set(key, value)
-    return session
-
-
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> Generator[Any, None, None]:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle.
 

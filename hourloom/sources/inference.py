@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hourloom.functions.casts import field_for
+from hourloom.functions.columns import json_key
 from hourloom.functions.times import instant, iso_date
-from hourloom.operators.schema import EMPTY_OBJECT, TypePolicy, evolve_type, struct_of
-from hourloom.sources.schemas import COLLECTION_FIELDS, COMMON_FIELDS
+from hourloom.operators.schema import EMPTY_OBJECT, FieldPath, TypePolicy, evolve_type, keep_type, struct_of, type_at
+from hourloom.sources.schemas import COLLECTION_FIELDS, COMMON_FIELDS, RECORD_KEY
 
 # Spark's names for the types of JSON values, and ours. `VARIANT` means that the values disagree.
 _KINDS = {
@@ -26,6 +28,12 @@ _KINDS = {
     "VARIANT": "mixed",
 }
 
+# Holds whole numbers that are too large for a bigint.
+LARGE_INTEGER = T.DecimalType(38, 0)
+
+# More fields than this mean that the keys are data, and no table could have a column for each.
+_MAX_FIELDS = 1_000_000
+
 
 def _kind(json_type: Column) -> Column:
     names = F.create_map(*[F.lit(word) for pair in _KINDS.items() for word in pair])
@@ -38,7 +46,10 @@ def profile_fields(records: DataFrame, batch_key: Sequence[str]) -> DataFrame:
     `all_dates` and `all_instants` tell whether each non-null value is ISO text of that sort.
     Records without any field give a row with a null `field`.
     """
-    text = F.col("value").cast("string")
+    text, own_type = F.col("value").cast("string"), F.schema_of_variant("value")
+    # A variant keeps both 9600.0 and a 20-digit integer as a decimal without a fraction.
+    too_large = own_type.rlike(r"^DECIMAL\(\d+,0\)") & F.col("value").try_cast("bigint").isNull()
+    only_whole = F.col("all_whole") & F.col("json_type").startswith("DECIMAL")
     return (
         records.select(*batch_key, F.explode_outer("record").alias("field", "value"))
         .groupBy(*batch_key, "field")
@@ -46,8 +57,9 @@ def profile_fields(records: DataFrame, batch_key: Sequence[str]) -> DataFrame:
             F.schema_of_variant_agg("value").alias("json_type"),
             F.bool_and(text.isNull() | iso_date(text).isNotNull()).alias("all_dates"),
             F.bool_and(text.isNull() | instant(text).isNotNull()).alias("all_instants"),
+            F.bool_and(own_type.isin("VOID", "BIGINT") | too_large).alias("all_whole"),
         )
-        .withColumn("kind", _kind(F.col("json_type")))
+        .withColumn("kind", F.when(only_whole, "bigint").otherwise(_kind(F.col("json_type"))))
     )
 
 
@@ -57,7 +69,9 @@ def infer_schemas(records: DataFrame, batch_key: Sequence[str]) -> dict[tuple, T
     A field with only nulls is `void`, and one whose values disagree is `variant`. Only one row per
     batch and field is collected.
     """
-    profile = profile_fields(records, batch_key).collect()
+    profile = profile_fields(records, batch_key).limit(_MAX_FIELDS + 1).collect()
+    if len(profile) > _MAX_FIELDS:
+        raise ValueError(f"the records have more than {_MAX_FIELDS} different fields")
     batches: dict[tuple, dict[str, T.DataType]] = {}
     for row in profile:
         fields = batches.setdefault(tuple(row[name] for name in batch_key), {})
@@ -71,6 +85,8 @@ def _column_type(profile: T.Row) -> T.DataType:
         if profile.all_dates:
             return T.DateType()
         return T.TimestampType() if profile.all_instants else T.StringType()
+    if profile.kind == "bigint":
+        return T.LongType() if profile.json_type == "BIGINT" else LARGE_INTEGER
     # Field names in backticks are passed over, since they may hold anything.
     ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT<", profile.json_type)
     return _replace_types(T.DataType.fromDDL(ddl), T.DecimalType, T.DoubleType())
@@ -94,20 +110,81 @@ def any_value_as_text(data_type: T.DataType) -> T.DataType:
     return _replace_types(data_type, T.StringType, T.VariantType())
 
 
+def _value_kinds(records: DataFrame, keys: Sequence[str]) -> Iterator[T.Row]:
+    """Every `kind` of value under the given keys with its `path`, in which null stands for an array's element."""
+    value = F.col("value")
+    members = F.map_entries(value.try_cast("map<string, variant>"))
+    no_key = F.lit(None).cast("string").alias("key")
+    elements = F.transform(value.try_cast("array<variant>"), lambda item: F.struct(no_key, item.alias("value")))
+    level = records.select(F.explode("record")).where(F.col("key").isin(keys)).withColumn("path", F.array("key"))
+    while found := level.select("path", _kind(F.schema_of_variant(value)).alias("kind")).distinct().collect():
+        yield from sorted(found, key=repr)
+        level = level.select("path", F.inline(F.coalesce(members, elements)))
+        level = level.withColumn("path", F.array_append("path", F.col("key")))
+
+
+def resolve_mixed(records: DataFrame, inferred: T.StructType, policy: TypePolicy) -> T.StructType:
+    """Give the fields whose values disagree the type that `policy` makes of all those values.
+
+    Only such fields are read again, once per level of nesting.
+    """
+    mixed = [json_key(field.name) for field in inferred if as_stored(field.dataType) != field.dataType]
+    schema = struct_of({f.name: T.NullType() if json_key(f.name) in mixed else f.dataType for f in inferred})
+    containers = {"struct": EMPTY_OBJECT, "array": T.ArrayType(T.NullType())}
+    for path, kind in _value_kinds(records, mixed) if mixed else ():
+        found = containers.get(kind) or T.DataType.fromDDL(kind or "void")
+        for key in reversed(path):
+            found = T.ArrayType(found) if key is None else struct_of({key: found})
+        schema = evolve_type(schema, found, policy)
+    return struct_of(
+        {f.name: any_value_as_text(f.dataType) if json_key(f.name) in mixed else f.dataType for f in schema}
+    )
+
+
+def _documented(inferred: T.StructType, endpoint: str) -> T.StructType:
+    """The documented fields of a collection. If its ids are all text, or too large for a bigint, so is the key."""
+    types = {
+        field.name: field.dataType for field in T.StructType.fromDDL(COLLECTION_FIELDS.get(endpoint, COMMON_FIELDS))
+    }
+    key = field_for(inferred, RECORD_KEY)
+    match key and key.dataType:
+        case T.StringType() | T.DateType() | T.TimestampType():
+            types[RECORD_KEY] = T.StringType()
+        case T.DecimalType():
+            types[RECORD_KEY] = LARGE_INTEGER
+    return struct_of(types)
+
+
 def with_documented_types(inferred: T.StructType, endpoint: str) -> T.StructType:
     """Give the documented fields of a collection their documented type and order.
 
     One stray value then cannot turn a whole column into text. Undocumented fields follow, nested
     ones included, and fields that the batch lacks are not added.
     """
-    documented = T.StructType.fromDDL(COLLECTION_FIELDS.get(endpoint, COMMON_FIELDS))
-    return _fields_of(inferred, evolve_type(documented, inferred, lambda path, known, found: known))
+    return _fields_of(inferred, evolve_type(_documented(inferred, endpoint), inferred, _the_first))
+
+
+def reading_schema(inferred: T.StructType, endpoint: str, stored: T.StructType, policy: TypePolicy) -> T.StructType:
+    """How to read a batch's JSON for a table, which has no `stored` fields if it is new.
+
+    A field is expected to have its stored type, or else its documented one, and `policy` decides wherever
+    it arrives as something else. A text column takes any value as text, except that under `keep_type` a
+    field that is documented as text takes only text.
+    """
+    documented = _documented(inferred, endpoint)
+
+    def choose(path: FieldPath, expected: T.DataType, arriving: T.DataType) -> T.DataType:
+        chosen = policy(path, expected, arriving)
+        as_documented = policy is keep_type and type_at(documented, path) == type_at(chosen, ())
+        return chosen if as_documented else any_value_as_text(chosen)
+
+    return _fields_of(inferred, evolve_type(evolve_type(stored, documented, _the_first), inferred, choose))
 
 
-def reading_schema(inferred: T.StructType, stored: T.StructType, policy: TypePolicy) -> T.StructType:
-    """How to read a batch's JSON for an existing table, so that no value that fits it is lost."""
-    return _fields_of(inferred, evolve_type(stored, inferred, lambda *change: any_value_as_text(policy(*change))))
+def _the_first(path: FieldPath, first: T.DataType, second: T.DataType) -> T.DataType:
+    return first
 
 
 def _fields_of(batch: T.StructType, schema: T.StructType) -> T.StructType:
-    return T.StructType([field for field in schema if field.name in batch.names])
+    keys = set(map(json_key, batch.names))
+    return T.StructType([field for field in schema if json_key(field.name) in keys])

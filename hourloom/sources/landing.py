@@ -12,8 +12,6 @@ from hourloom.sources.extracts import current_rows, newest_extract
 from hourloom.sources.schemas import LANDED_TABLES, PLANNER_TABLES
 from hourloom.storage import FileSystem, format_of
 
-_BYTES_PER_SCAN_TASK = 128 << 20
-
 
 class Landing:
     """Reads `<folder>/<table>.parquet`, a file or a folder, or else JSON lines in `<table>.json`."""
@@ -37,17 +35,10 @@ class Landing:
     def has(self, name: str) -> bool:
         return self._files.exists(self.path(name))
 
-    def responses(self, name: str) -> DataFrame:
-        """A table of landed responses, ready for parsing.
-
-        JSON compresses so well that a few small files can hold minutes of parsing. A table that
-        would leave cores idle is therefore spread over all of them; a larger one is not shuffled.
-        """
-        responses = self.table(name)
-        files, size = self._files.usage(self.path(name))
-        cores = self.spark.sparkContext.defaultParallelism
-        leaves_cores_idle = files < cores and size < cores * _BYTES_PER_SCAN_TASK
-        return responses.repartition(cores, "seq") if leaves_cores_idle else responses
+    def edition(self, *names: str) -> str:
+        """A label for the present contents of the tables, which changes when they do."""
+        states = [(self._files.size(path), self._files.modified_at(path)) for path in map(self.path, names)]
+        return "-".join(f"{size:x}.{time:x}" for size, time in states)
 
     def newest(self, name: str) -> DataFrame:
         return newest_extract(self.table(name))

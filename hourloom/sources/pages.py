@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourloom.functions.columns import with_columns_once
+from hourloom.functions.columns import json_key, with_columns_once
 from hourloom.functions.json import is_complete_object, member, parse_document, typed
 from hourloom.functions.numbers import or_zero
 from hourloom.operators.dedupe import keep_first
 from hourloom.operators.joins import lookup_join
 from hourloom.sources.schemas import ENTRY_FIELDS
+from hourloom.storage import materialize
 
 HTTP_OK = 200
 
@@ -70,7 +71,7 @@ def explode_records(parsed: DataFrame, array_key: str, record_type: str = ANY_RE
         parsed.select("*", F.posexplode(elements).alias("pos", "record"))
         .where(F.col("record").isNotNull())
         .withColumns({"response": F.col("seq"), "seq": F.struct("slice_no", "page_no", "pos")})
-        .drop("status", "body", "document", "good")
+        .drop("status", "body", "chain_outcome", "document", "good")
     )
 
 
@@ -101,7 +102,7 @@ def collection_record_texts(responses: DataFrame) -> DataFrame:
 def typed_fields(record: Column, schema: StructType | str, wrap: bool = False) -> list[Column]:
     """The record's fields as columns. Absent, null and wrongly typed values are null."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return [typed(record[field.name], field.dataType, wrap).alias(field.name) for field in fields]
+    return [typed(record[json_key(field.name)], field.dataType, wrap).alias(field.name) for field in fields]
 
 
 def is_short_page() -> Column:
@@ -115,22 +116,27 @@ def first_report_pages(responses: DataFrame) -> DataFrame:
     return keep_first(good, REPORT_PAGE, ["seq"])
 
 
+def _last_pages(short_pages: DataFrame) -> DataFrame:
+    return short_pages.groupBy(*REPORT_SLICE).agg(F.min("page_no").alias("last_page"))
+
+
 def pages_past_the_end(requests: DataFrame, short_pages: DataFrame) -> DataFrame:
     """The keys of the requested report pages that follow the first short page of their slice."""
-    ends = short_pages.groupBy(*REPORT_SLICE).agg(F.min("page_no").alias("last_page"))
-    numbered = lookup_join(requests.select(*REPORT_PAGE), ends, REPORT_SLICE, "inner")
+    numbered = lookup_join(requests.select(*REPORT_PAGE), _last_pages(short_pages), REPORT_SLICE, "inner")
     return numbered.where(F.col("page_no") > F.col("last_page")).select(*REPORT_PAGE).distinct()
 
 
 def report_pages(responses: DataFrame) -> DataFrame:
     """The tracker's parsed pages, up to the first short one of each slice.
 
-    Bodies are shuffled once, by page. Only page numbers are compared within a slice, so a slice of
-    any length is spread over the cluster.
+    Bodies are parsed and shuffled once, and the winning pages stored. Each slice's end is then found from
+    their `short` column alone, so a slice of any length is spread over the cluster.
     """
-    pages = first_report_pages(responses)
-    surplus = pages_past_the_end(responses, pages.where("short"))
-    return pages.join(surplus, list(REPORT_PAGE), "left_anti").drop("short")
+    # Inside an array a variant is stored as it is, not split into typed columns that would have to be joined again.
+    winners = first_report_pages(responses).drop("body").withColumn("document", F.array("document"))
+    pages = materialize(winners).withColumn("document", F.col("document")[0])
+    ended = lookup_join(pages, _last_pages(pages.where("short")), REPORT_SLICE)
+    return ended.where(~(F.col("page_no") > F.col("last_page")).eqNullSafe(True)).drop("short", "last_page")
 
 
 def raw_entries(parsed: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 The work list is a DataFrame with one row per chain of pages: a collection, or a date range of the
 report. Chains run in parallel. Within one, each request depends on the answer before it, so its pages
 are fetched in turn and passed on as they come. The caller supplies the function that makes a request.
+Every attempt is landed, failed ones too, and the last of a chain records how the chain ended.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 from http import HTTPStatus
-from itertools import count
+from itertools import count, groupby
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -25,17 +26,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import hourloom
-from hourloom.functions.times import INSTANT_FORMAT, range_end_text, range_start_text, utc_date, window_start
+from hourloom.functions.numbers import total
+from hourloom.functions.times import INSTANT_FORMAT, DayRange, range_end_text, range_start_text, utc_date
+from hourloom.sources.outcomes import FAILED
 from hourloom.sources.pages import COLLECTION_CHAIN, COLLECTION_RECORDS, NEXT_CURSOR, REPORT_RECORDS, REPORT_SLICE
 from hourloom.sources.schemas import LANDED_TABLES
-from hourloom.storage import format_of, materialize
+from hourloom.storage import FileSystem, format_of
 
 # The records per page that each service is asked for by default.
 COLLECTION_PAGE_LIMIT = 200
 REPORT_PAGE_SIZE = 1000
 
-_LOG_COLUMNS = "attempts bigint, records bigint, outcome string"
+_LOG_COLUMNS = "attempts bigint, records bigint, reference bigint"
 _CHARACTERS_PER_BATCH = 16 << 20
+_CHARACTERS_PER_ROW = 1 << 10
 
 
 class Request(NamedTuple):
@@ -47,11 +51,15 @@ class Request(NamedTuple):
 
 
 class Response(NamedTuple):
-    """`status` is None after a timeout. `page_size` is for a service that overrules the size asked for."""
+    """`status` is None after a timeout. `page_size` is for a service that overrules the size asked for.
+
+    `reference` is for a service that completes its responses later.
+    """
 
     status: int | None
     body: str | None
     page_size: int | None = None
+    reference: int | None = None
 
 
 # Makes a request. It returns None if there is no response and trying again cannot bring one.
@@ -73,17 +81,48 @@ class RetryPolicy:
         return min(self.first_wait * 2**attempt, self.longest_wait) + extra
 
 
+class Service(NamedTuple):
+    """A service that answers from tables, and so needs more than a fetch function.
+
+    `brief` turns the work list into rows with a `briefing`. Inside a task, `connect` makes a chain's fetch
+    function from its briefings, in sorted order. `complete` finishes the responses before they land.
+    """
+
+    connect: Callable[[Iterator[Any]], Fetch]
+    brief: Callable[[DataFrame, RetryPolicy], DataFrame]
+    complete: Callable[[DataFrame], DataFrame]
+
+
+class Source(NamedTuple):
+    """A work list, and what answers its requests."""
+
+    chains: DataFrame
+    service: Fetch | Service
+
+
+def _as_service(fetch: Fetch | Service) -> Service:
+    if isinstance(fetch, Service):
+        return fetch
+    return Service(lambda _: fetch, lambda chains, _: chains.withColumn("briefing", F.lit(0)), lambda landed: landed)
+
+
 class _Answer(NamedTuple):
-    attempts: int
-    response: Response | None = None
+    """The responses to one request, and the last one's document if it was good."""
+
+    responses: list[Response]
     document: dict[str, Any] | None = None
 
-    def as_log_row(self, array_key: str) -> dict[str, Any]:
+    def records(self, array_key: str) -> int | None:
         if self.document is None:
-            return {"attempts": self.attempts, "records": 0, "outcome": "failed"}
+            return None
         items = self.document.get(array_key)
-        records = sum(isinstance(item, dict) for item in items) if isinstance(items, list) else 0
-        return {"attempts": self.attempts, "records": records, "status": HTTPStatus.OK, "body": self.response.body}
+        return sum(isinstance(item, dict) for item in items) if isinstance(items, list) else 0
+
+    def rows(self, request: dict[str, Any], records: int | None, outcome: str | None) -> list[dict[str, Any]]:
+        """One row per attempt. A request that got no response at all still leaves a row, for its outcome."""
+        rows = [response._asdict() | request | {"attempts": 1} for response in self.responses]
+        *failed, last = rows or [request | {"attempts": 0}]
+        return [*failed, last | {"records": records, "chain_outcome": FAILED if self.document is None else outcome}]
 
 
 def _not_json(constant: str) -> None:
@@ -101,88 +140,111 @@ def _good_document(response: Response) -> dict[str, Any] | None:
 
 
 def _ask(fetch: Fetch, retry: RetryPolicy, chain: Mapping[str, Any], parameters: Mapping[str, Any]) -> _Answer:
+    responses = []
     for attempt in range(retry.attempts):
-        response = fetch(Request(chain, parameters, attempt))
-        if response is None:
-            return _Answer(attempt)
+        if responses:
+            time.sleep(retry.wait_after(attempt - 1, responses[-1].status))
+        if (response := fetch(Request(chain, parameters, attempt))) is None:
+            break
+        responses.append(response)
         if (document := _good_document(response)) is not None:
-            return _Answer(attempt + 1, response, document)
+            return _Answer(responses, document)
         if response.status in retry.final_statuses:
-            return _Answer(attempt + 1)
-        if attempt + 1 < retry.attempts:
-            time.sleep(retry.wait_after(attempt, response.status))
-    return _Answer(retry.attempts)
+            break
+    return _Answer(responses)
 
 
-def _follow_cursors(ask: Callable, parameters: Mapping[str, Any], chain: Mapping[str, Any]) -> Iterator[dict]:
-    cursor, requested = None, set()
+def _follow_cursors(parameters: Mapping[str, Any], ask: Callable, chain: Mapping[str, Any]) -> Iterator[dict]:
+    cursor, requested, outcome = None, set(), None
     for page_no in count(1):
         requested.add(cursor)
-        answer = ask(chain, {**parameters, "cursor": cursor})
-        row = answer.as_log_row(COLLECTION_RECORDS) | {"page_no": page_no, "request_cursor": cursor}
+        answer = ask(chain, {**parameters, **dict(chain.get("filters") or ()), "cursor": cursor})
+        request = {"page_no": page_no, "request_cursor": cursor}
         cursor = (answer.document or {}).get(NEXT_CURSOR)
         if not cursor or not isinstance(cursor, str):
-            row.setdefault("outcome", "complete")
+            outcome = "complete"
         elif cursor in requested:
-            row["outcome"] = "loop"
-        yield row
-        if "outcome" in row:
+            outcome = "loop"
+        yield from answer.rows(request, answer.records(COLLECTION_RECORDS), outcome)
+        if outcome:
             return
 
 
-def _count_pages(ask: Callable, page_size: int, chain: Mapping[str, Any]) -> Iterator[dict]:
+def _count_pages(page_size: int, ask: Callable, chain: Mapping[str, Any]) -> Iterator[dict]:
     dates = {name: chain[name] for name in ("range_start", "range_end")}
     for page_no in count(1):
         answer = ask(chain, {**dates, "page": page_no, "page_size": page_size})
-        if answer.response is not None and answer.response.page_size is not None:
-            page_size = answer.response.page_size
-        row = answer.as_log_row(REPORT_RECORDS) | {"page_no": page_no, "page_size": page_size}
-        if row["records"] < page_size:
-            row.setdefault("outcome", "complete")
-        yield row
-        if "outcome" in row:
+        records = answer.records(REPORT_RECORDS)
+        if records is not None and answer.responses[-1].page_size is not None:
+            page_size = answer.responses[-1].page_size
+        outcome = "complete" if not records or records < page_size else None
+        yield from answer.rows({"page_no": page_no, "page_size": page_size}, records, outcome)
+        if outcome:
             return
 
 
-def _walk_chains(walk: Callable, schema: pa.Schema, work: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _walk_chains(
+    walk: Callable, connect: Callable, retry: RetryPolicy, schema: pa.Schema, work: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     rows, characters = [], 0
-    for chain in (chain for batch in work for chain in batch.to_pylist()):
-        for row in walk(chain):
+    briefed = ((row.pop("briefing"), row) for batch in work for row in batch.to_pylist())
+    for chain, own in groupby(briefed, lambda pair: pair[1]):
+        for row in walk(partial(_ask, connect(briefing for briefing, _ in own), retry), chain):
             rows.append(chain | row)
-            characters += len(row.get("body", ""))
+            characters += len(row.get("body") or "") + _CHARACTERS_PER_ROW
             if characters >= _CHARACTERS_PER_BATCH:
                 yield pa.RecordBatch.from_pylist(rows, schema)
                 rows, characters = [], 0
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
+def _land(responses: DataFrame, destination: str) -> DataFrame:
+    """Add the responses to a landed table, and return them as stored, so that no later action calls the service."""
+    spark = responses.sparkSession
+    files, file_format = FileSystem(spark, destination), format_of(destination)
+    before = set(files.children(destination))
+    responses.write.save(destination, file_format, mode="append", timestampFormat=INSTANT_FORMAT)
+    added = [name for name in files.children(destination) if name not in before and name.startswith("part-")]
+    return spark.read.load([f"{destination}/{name}" for name in added], file_format, responses.schema)
+
+
 def _pull(
-    chains: DataFrame, chain_key: Sequence[str], walk: Callable, table: str, destination: str, tasks: int | None
+    source: Source,
+    chain_key: Sequence[str],
+    walk: Callable,
+    table: str,
+    destination: str,
+    retry: RetryPolicy,
+    tasks: int | None,
 ) -> DataFrame:
-    """Walk every chain once, land its answered pages, and sum up how it went."""
+    """Walk every chain once, land its responses, and sum up how it went."""
+    chains, service = source.chains, _as_service(source.service)
     landed = StructType.fromDDL(LANDED_TABLES[table])
     extra = [chains.schema[name] for name in chain_key if name not in landed.names]
     schema = StructType([*landed, *extra, *StructType.fromDDL(_LOG_COLUMNS)])
-    spread = chains.repartition(tasks or chains.sparkSession.sparkContext.defaultParallelism, *chain_key)
+    spread = service.brief(chains, retry).repartition(
+        tasks or chains.sparkSession.sparkContext.defaultParallelism, *chain_key
+    )
     # The paging code travels with the task, so executors need not have the package installed.
     cloudpickle.register_pickle_by_value(hourloom)
-    requests = spread.mapInArrow(partial(_walk_chains, walk, to_arrow_schema(schema)), schema)
-    # Stored first, so that no later action calls the service again.
-    requests = materialize(requests.withColumn("seq", F.monotonically_increasing_id()))
-
-    answered = requests.where(F.col("body").isNotNull()).select(*landed.names)
-    answered.write.save(destination, format_of(destination), mode="append", timestampFormat=INSTANT_FORMAT)
-    return requests.groupBy(*chain_key).agg(
-        F.max("outcome").alias("outcome"),
-        F.count("status").alias("pages"),
-        F.sum("attempts").alias("attempts"),
-        F.sum("records").alias("records"),
+    walker = partial(_walk_chains, walk, service.connect, retry, to_arrow_schema(schema))
+    responses = spread.sortWithinPartitions(*chain_key, "briefing").mapInArrow(walker, schema)
+    responses = service.complete(responses.withColumn("seq", F.monotonically_increasing_id()))
+    return (
+        _land(responses.select(*schema.names).drop("reference"), destination)
+        .groupBy(*chain_key)
+        .agg(
+            F.max("chain_outcome").alias("outcome"),
+            F.count("records").alias("pages"),
+            F.sum("attempts").alias("attempts"),
+            total("records").alias("records"),
+        )
     )
 
 
 def pull_collections(
     chains: DataFrame,
-    fetch: Fetch,
+    fetch: Fetch | Service,
     destination: str,
     *,
     limit: int = COLLECTION_PAGE_LIMIT,
@@ -193,16 +255,17 @@ def pull_collections(
     """Follow each chain's cursors, and add its pages to the landed table at `destination`.
 
     `chains` has `extract_no`, `pulled_at`, `endpoint` and `slice_no`. Each request carries `cursor`,
-    `limit` and any further `parameters`; `tasks` caps how many are under way at once. Returns a row
-    per chain with its counts and `outcome`: 'complete', 'failed', or 'loop' if a cursor came back.
+    `limit`, any further `parameters`, and the chain's own `filters` if it has such a map. `tasks` caps how
+    many are under way at once. Returns a row per chain with its counts and `outcome`: 'complete',
+    'failed', or 'loop' if a cursor came back.
     """
-    walk = partial(_follow_cursors, partial(_ask, fetch, retry), {"limit": limit, **(parameters or {})})
-    return _pull(chains, COLLECTION_CHAIN, walk, "collection_pages", destination, tasks)
+    walk = partial(_follow_cursors, {"limit": limit, **(parameters or {})})
+    return _pull(Source(chains, fetch), COLLECTION_CHAIN, walk, "collection_pages", destination, retry, tasks)
 
 
 def pull_report(
     slices: DataFrame,
-    fetch: Fetch,
+    fetch: Fetch | Service,
     destination: str,
     *,
     page_size: int = REPORT_PAGE_SIZE,
@@ -215,17 +278,15 @@ def pull_report(
     carries that range, `page` and `page_size`. Returns a row per slice with its counts and its
     `outcome`, 'complete' or 'failed'.
     """
-    walk = partial(_count_pages, partial(_ask, fetch, retry), page_size)
-    summary = _pull(slices, (*REPORT_SLICE, "range_start", "range_end"), walk, "report_pages", destination, tasks)
+    key, walk = (*REPORT_SLICE, "range_start", "range_end"), partial(_count_pages, page_size)
+    summary = _pull(Source(slices, fetch), key, walk, "report_pages", destination, retry, tasks)
     return summary.withColumnRenamed("records", "entries")
 
 
 def with_trailing_range(slices: DataFrame) -> DataFrame:
     """Let each slice ask for the whole trailing window that ends on the day of its `pulled_at`."""
-    today = utc_date("pulled_at")
-    return slices.withColumns(
-        {"range_start": range_start_text(window_start(today)), "range_end": range_end_text(today)}
-    )
+    first, last = DayRange.trailing(utc_date("pulled_at"))
+    return slices.withColumns({"range_start": range_start_text(first), "range_end": range_end_text(last)})
 
 
 def daily_slices(pulls: DataFrame, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
@@ -233,8 +294,7 @@ def daily_slices(pulls: DataFrame, first_day: date | None = None, last_day: date
 
     The range ends on the day of `pulled_at` and spans the trailing window, unless its days are given.
     """
-    last = F.lit(last_day) if last_day else utc_date("pulled_at")
-    first = F.lit(first_day) if first_day else window_start(last)
+    first, last = DayRange.trailing(utc_date("pulled_at"), first_day, last_day)
     days = pulls.select("*", F.posexplode(F.when(first <= last, F.sequence(first, last))).alias("slice_no", "day"))
     return days.select(
         *pulls.columns,

@@ -1,115 +1,111 @@
-"""Answering page requests from landed responses, so that a pull can be run again without the service."""
+"""Answering page requests from landed responses, so that a pull can be run again without the service.
+
+Spark ranks each request's attempts and cuts them down to what paging looks at: the status, the number
+of records and the next cursor. The paging code walks those outlines, and the bodies of the responses
+that it used are joined back afterwards. No body passes through a Python worker.
+"""
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
-from functools import lru_cache
+import json
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from hourloom.sources.paging import Request, Response, RetryPolicy
-from hourloom.storage import scratch_folder
+from hourloom.functions.json import member, typed
+from hourloom.operators.joins import lookup_join
+from hourloom.sources import pages
+from hourloom.sources.paging import Fetch, Request, Response, RetryPolicy, Service, Source, with_trailing_range
+from hourloom.storage import materialize
 
 NO_WAITING = RetryPolicy(first_wait=0, throttle_wait=0)
 
-# A task holds the bodies of only this many small row groups at a time.
-_SMALL_ROW_GROUPS = {"parquet.block.size": 512 << 10, "parquet.page.size.row.check.min": 10}
-_CACHED_ROW_GROUPS = 8
-
-
-class _RowGroup(NamedTuple):
-    first_chain: str
-    last_chain: str
-    file: pq.ParquetFile
-    number: int
 
+class _Paging(NamedTuple):
+    """A request is known by its chain and its `parameter`, whose value was landed in `request_column`."""
 
-def _row_groups(uri: str) -> list[_RowGroup]:
-    file_system, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    file = pq.ParquetFile(path, filesystem=file_system)
-    chains = [file.metadata.row_group(number).column(0).statistics for number in range(file.num_row_groups)]
-    return [_RowGroup(chain.min, chain.max, file, number) for number, chain in enumerate(chains)]
+    chain_key: Sequence[str]
+    parameter: str
+    request_column: str
+    array_key: str
 
 
-def _read_keys(group: _RowGroup) -> list[tuple[str, str | None]]:
-    keys = group.file.read_row_group(group.number, ["chain", "request"], use_threads=False).to_pydict()
-    return list(zip(keys["chain"], keys["request"], strict=True))
+_CURSORS = _Paging(pages.COLLECTION_CHAIN, "cursor", "request_cursor", pages.COLLECTION_RECORDS)
+_PAGE_NUMBERS = _Paging(pages.REPORT_SLICE, "page", "page_no", pages.REPORT_RECORDS)
 
 
-def _read_responses(group: _RowGroup) -> pa.Table:
-    return group.file.read_row_group(group.number, Response._fields, use_threads=False)
-
+def _brief(responses: DataFrame, paging: _Paging, faultless: bool, chains: DataFrame, retry: RetryPolicy) -> DataFrame:
+    parsed = pages.parse_responses(responses)
+    outlines = (parsed.where("good") if faultless else parsed).select(
+        *paging.chain_key,
+        "seq",
+        F.col(paging.request_column).alias("request"),
+        "status",
+        "good",
+        (F.col("page_size") if "page_size" in parsed.columns else F.lit(None).cast("bigint")).alias("page_size"),
+        pages.record_count(paging.array_key).alias("records"),
+        typed(member("document", pages.NEXT_CURSOR, "variant"), StringType()).alias("next_cursor"),
+    )
+    attempts = Window.partitionBy(*paging.chain_key, "request").orderBy("seq")
+    reachable = outlines.withColumn("attempt", F.row_number().over(attempts)).where(F.col("attempt") <= retry.attempts)
+    briefing = F.struct(F.min("seq").over(attempts).alias("first_seq"), *outlines.drop(*paging.chain_key).columns)
+    return lookup_join(
+        reachable.select(*paging.chain_key, briefing.alias("briefing")), chains, paging.chain_key, "inner"
+    )
 
-class _Recording:
-    """One task's view of the stored responses, which are sorted by chain and arrival."""
 
-    def __init__(self, folder: str):
-        self._folder = folder
-        self._row_groups = lru_cache(_row_groups)
-        self._keys = lru_cache(_CACHED_ROW_GROUPS)(_read_keys)
-        self._responses = lru_cache(_CACHED_ROW_GROUPS)(_read_responses)
-        self._places = lru_cache(1)(self._find_places)
+def _connect(parameter: str, keys: tuple[str, str], faultless: bool, outlines: Iterator[dict]) -> Fetch:
+    """Play back one chain. Requests mostly come in the order that they landed in, so few outlines are held."""
+    upcoming, passed = groupby(outlines, itemgetter("request")), {}
 
-    def response(self, chain: str, files: Sequence[str], request: str | None, attempt: int) -> Response | None:
-        places = self._places(chain, tuple(files)).get(request, [])
-        if attempt >= len(places):
-            return None
-        group, offset = places[attempt]
-        return Response(**self._responses(group).slice(offset, 1).to_pylist()[0])
+    def fetch(request: Request) -> Response | None:
+        asked = request.parameters[parameter]
+        while asked not in passed and (group := next(upcoming, None)):
+            passed[group[0]] = list(group[1])
+        if request.attempt >= len(passed.get(asked, ())):
+            return Response(200, "{}") if faultless else None
+        outline = passed[asked][request.attempt]
+        if not outline["good"]:
+            return Response(outline["status"], None, reference=outline["seq"])
+        del passed[asked]
+        body = dict(zip(keys, ([{}] * outline["records"], outline["next_cursor"]), strict=True))
+        return Response(outline["status"], json.dumps(body), outline["page_size"], outline["seq"])
 
-    def _find_places(self, chain: str, files: Sequence[str]) -> dict[str | None, list[tuple[_RowGroup, int]]]:
-        """Where the responses to each request of a chain lie, as far as any retry could reach them."""
-        places = {}
-        for name in files:
-            groups = self._row_groups(f"{self._folder}/{name}")
-            first = bisect_left(groups, chain, key=lambda group: group.last_chain)
-            end = bisect_right(groups, chain, key=lambda group: group.first_chain)
-            for group in groups[first:end]:
-                for offset, (owner, request) in enumerate(self._keys(group)):
-                    if owner == chain and len(places.setdefault(request, [])) < NO_WAITING.attempts:
-                        places[request].append((group, offset))
-        return places
+    return fetch
 
 
-class RecordedService:
-    """A fetch function that gives the recorded responses to a request one by one."""
+def _with_bodies(responses: DataFrame, played: DataFrame) -> DataFrame:
+    played = materialize(played)
+    bodies = responses.select(F.col("seq").alias("reference"), "body").dropDuplicates(["reference"])
+    recorded = played.drop("body").join(bodies, "reference")
+    return recorded.unionByName(played.where(F.col("reference").isNull())).sortWithinPartitions("seq")
 
-    def __init__(self, folder: str, parameter: str):
-        self._folder = folder
-        self._parameter = parameter
-        self._recording: _Recording | None = None
 
-    def __call__(self, request: Request) -> Response | None:
-        self._recording = self._recording or _Recording(self._folder)
-        value = request.parameters[self._parameter]
-        asked = None if value is None else str(value)
-        return self._recording.response(request.chain["chain"], request.chain["files"], asked, request.attempt)
+def _recorded(responses: DataFrame, paging: _Paging, faultless: bool) -> Source:
+    service = Service(
+        partial(_connect, paging.parameter, (paging.array_key, pages.NEXT_CURSOR), faultless),
+        partial(_brief, responses, paging, faultless),
+        partial(_with_bodies, responses),
+    )
+    return Source(responses.groupBy(*paging.chain_key).agg(F.min("pulled_at").alias("pulled_at")), service)
 
 
-def record_service(
-    responses: DataFrame, chain_key: Sequence[str], request_column: str, parameter: str
-) -> tuple[DataFrame, RecordedService]:
-    """The chains that the responses belong to, and a fetch function that plays them back.
+def recorded_planner(responses: DataFrame, faultless: bool = False) -> Source:
+    """The chains that the planner's responses belong to, and a service that gives those responses again.
 
-    A request is known by its chain and the value of `parameter`, which `request_column` recorded.
-    Spark sorts the responses into shared storage and tells each chain its files, so that no task
-    holds a chain's bodies or scans those of another.
+    A request gets its landed attempts in order of arrival. If `faultless`, it gets its first good
+    response at once, or else an empty last page.
     """
-    spark = responses.sparkSession
-    keyed = responses.select(
-        F.to_json(F.struct(*chain_key)).alias("chain"), F.col(request_column).cast("string").alias("request"), "*"
-    )
-    folder = f"{scratch_folder(spark, 'recording')}/responses"
-    keyed.sort("chain", "seq").write.options(**_SMALL_ROW_GROUPS).parquet(folder)
+    return _recorded(responses, _CURSORS, faultless)
 
-    stored = spark.read.schema(keyed.schema).parquet(folder)
-    chains = stored.groupBy(*chain_key, "chain").agg(
-        F.min("pulled_at").alias("pulled_at"), F.sort_array(F.collect_set("_metadata.file_name")).alias("files")
-    )
-    return chains, RecordedService(folder, parameter)
+
+def recorded_tracker(responses: DataFrame, faultless: bool = False) -> Source:
+    """Like `recorded_planner`, for the slices of the tracker's report."""
+    slices, service = _recorded(responses, _PAGE_NUMBERS, faultless)
+    return Source(with_trailing_range(slices), service)

@@ -46,19 +46,22 @@ COLLECTION_FIELDS = {
     "holidays": TIME_OFF_FIELDS,
 }
 COMMON_FIELDS = "id bigint, updatedAt timestamp, updated_at timestamp"
+RECORD_KEY = "id"
 
 # `seq` is the order of arrival, and `extract_no` numbers the pulls; greater is later.
 _LANDED = "seq bigint, extract_no bigint"
 
+# In the page tables, the last response of a chain or slice says in `chain_outcome` how it ended. Pages
+# that another loader landed have no such record.
 LANDED_TABLES = {
     "time_entries": f"{_LANDED}, pulled_at timestamp, {ENTRY_FIELDS}",
     "report_pages": f"""
         {_LANDED}, pulled_at timestamp, slice_no bigint, page_no bigint, page_size bigint,
-        status bigint, body string
+        status bigint, body string, chain_outcome string
     """,
     "collection_pages": f"""
         {_LANDED}, pulled_at timestamp, endpoint string, slice_no bigint, page_no bigint,
-        request_cursor string, status bigint, body string
+        request_cursor string, status bigint, body string, chain_outcome string
     """,
     "people": f"{_LANDED}, {PERSON_FIELDS}",
     "projects": f"{_LANDED}, {PROJECT_FIELDS}",
@@ -66,7 +69,17 @@ LANDED_TABLES = {
     "work_contracts": f"{_LANDED}, {WORK_CONTRACT_FIELDS}",
     "time_offs": f"{_LANDED}, {TIME_OFF_FIELDS}, kind string",
     "job_roles": "id bigint, name string, standardRate double",
-    "sync_manifest": "table_name string, run_order bigint, endpoint string, source_kind string",
+    "sync_manifest": """
+        table_name string, run_order bigint, endpoint string, source_kind string, slices array<map<string, string>>
+    """,
+}
+
+# The responses of newer releases of the planner, and the tables of a partner firm, which lands no projects.
+LANDED_TABLES |= {
+    "upgraded_pages": LANDED_TABLES["collection_pages"],
+    "partner_entries": LANDED_TABLES["time_entries"],
+    "partner_people": LANDED_TABLES["people"],
+    "partner_assignments": f"{LANDED_TABLES['assignments']}, projectName string",
 }
 
 PLANNER_TABLES = ("people", "projects", "assignments", "work_contracts", "time_offs")

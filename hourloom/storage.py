@@ -5,15 +5,12 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
-from typing import Any, NamedTuple
+from contextlib import closing, contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-
-class Usage(NamedTuple):
-    files: int
-    size: int
+from hourloom.functions.columns import unused_name
 
 
 class FileSystem:
@@ -30,10 +27,26 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def usage(self, path: str) -> Usage:
-        """The number of files at or under the path, and their bytes."""
-        summary = self._fs.getContentSummary(self._path(path))
-        return Usage(summary.getFileCount(), summary.getLength())
+    def is_folder(self, path: str) -> bool:
+        return self._fs.getFileStatus(self._path(path)).isDirectory()
+
+    def modified_at(self, path: str) -> int:
+        return self._fs.getFileStatus(self._path(path)).getModificationTime()
+
+    def size(self, path: str) -> int:
+        """The bytes at or under the path."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def file_sizes(self, folder: str) -> dict[str, int]:
+        """The bytes of each file under a folder, by its path from there; none if the folder is missing."""
+        sizes = {}
+        for status in self._fs.listStatus(self._path(folder)) if self.exists(folder) else ():
+            name = status.getPath().getName()
+            if status.isDirectory():
+                sizes |= {f"{name}/{path}": size for path, size in self.file_sizes(f"{folder}/{name}").items()}
+            else:
+                sizes[name] = status.getLen()
+        return sizes
 
     def children(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it is missing."""
@@ -48,6 +61,15 @@ class FileSystem:
         """Create an empty file, which must not exist yet."""
         self._fs.create(self._path(path), False).close()
 
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file, which must not exist yet."""
+        with closing(self._fs.create(self._path(path), False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, path: str) -> str:
+        with closing(self._fs.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
+
     def move(self, source: str, destination: str) -> None:
         if not self._fs.rename(self._path(source), self._path(destination)):
             raise OSError(f"could not move {source} to {destination}")
@@ -112,11 +134,15 @@ def brief_scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
         folder.remove()
 
 
-def write_measured(rows: DataFrame, path: str, **measures: Column) -> dict[str, Any]:
-    """Write Parquet to a new path, computing the given aggregates in the same pass."""
+def write_measured(rows: DataFrame, path: str, group_by: Column | None = None, **measures: Column) -> dict[str, Any]:
+    """Write Parquet to a new path, in a folder per value of `group_by`, computing aggregates in the same pass."""
     observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    rows.observe(observation, *named).write.parquet(path)
+    observed = rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()])
+    if group_by is None:
+        observed.write.parquet(path)
+    else:
+        group = unused_name("group", rows.columns)
+        observed.withColumn(group, group_by).write.partitionBy(group).parquet(path)
     return observation.get
 
 

@@ -2,54 +2,93 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from hourloom.operators.joins import lookup_join
+from hourloom.operators.merge import replace_groups
 from hourloom.storage import FileSystem, brief_scratch_folder, materialize
-from hourloom.warehouse import Warehouse
+from hourloom.warehouse import Draft, Warehouse
+
+
+def stream_logs(warehouse: Warehouse) -> Warehouse:
+    """Where the streams of a warehouse keep their append-only logs, apart from its tables."""
+    return Warehouse(warehouse.spark, f"{warehouse.root}/_logs")
+
+
+def _publish(warehouse: Warehouse, draft: Draft) -> None:
+    warehouse.publish(draft)
+    warehouse.discard_own_versions(draft.table, keep=2)
 
 
 @dataclass(frozen=True)
 class BatchTables:
-    """The warehouse as one micro-batch sees it.
+    """The tables and logs as one attempt at a micro-batch sees them.
 
-    A batch writes the table versions that bear its number, and reads only earlier ones. If it is run
-    again after a crash, it therefore starts from the same state and nothing is counted twice.
+    What an earlier attempt at the same batch wrote is hidden, so a batch that is run again after a crash
+    starts from the same state and nothing is counted twice.
     """
 
     warehouse: Warehouse
-    batch_id: int
+    logs: Warehouse
     scratch: str
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute rows once for use within this batch."""
         return materialize(rows, self.scratch)
 
-    def previous(self, table: str) -> DataFrame | None:
-        return self.warehouse.get(table, before=self.batch_id)
+    def stored(self, table: str, keys: DataFrame | None = None) -> DataFrame | None:
+        """The table's rows, or those of the given distinct keys; None if there is no such table yet."""
+        rows = self.warehouse.get(table)
+        return rows if rows is None or keys is None else lookup_join(rows, keys, keys.columns, "left_semi")
+
+    def publish(self, draft: Draft) -> None:
+        _publish(self.warehouse, draft)
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Store the table's new contents and return them as stored."""
-        self.warehouse.replace(table, rows, self.batch_id)
-        self.warehouse.discard_own_versions(table, keep=2)
-        return self.warehouse.read(table)
+    def replace(self, table: str, rows: DataFrame, keeping: Mapping[str, int] | None = None) -> None:
+        self.publish(self.warehouse.draft(table, rows, keeping))
+
+    def replace_keys(self, table: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Put `rows` in place of all rows of the distinct, non-null keys. Files without them are left alone."""
+        part = self.warehouse.part_with(table, keys)
+        self.replace(table, replace_groups(part.rows, keys, rows), part.other_files)
+
+    def logged(self, log: str, like: DataFrame) -> DataFrame:
+        """The rows of a log so far; before its first batch, none, with the columns of `like`."""
+        rows = self.logs.get(log)
+        return like.limit(0) if rows is None else rows
+
+    def append(self, log: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a log, and return them as stored."""
+        draft = self.logs.draft(log, rows, self.logs.data_files(log))
+        _publish(self.logs, draft)
+        return self.logs.drafted_rows(draft)
 
 
 def for_each_batch(
-    stream: DataFrame, warehouse: Warehouse, table: str, apply: Callable[[DataFrame, BatchTables], None]
+    stream: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    apply: Callable[[DataFrame, BatchTables], None],
+    takes_over: bool = False,
 ) -> DataStreamWriter:
-    """A writer that maintains `table`. Its checkpoint lies in the warehouse, as the two belong together."""
+    """A writer that maintains `table`. Its checkpoint lies in the warehouse, as the two belong together.
+
+    Unless the job `takes_over` existing tables, it refuses one that it did not build, whose ledgers it would lack.
+    """
+    name, logs = f"stream-{quote(table, safe='')}", stream_logs(warehouse)
 
     def apply_batch(rows: DataFrame, batch_id: int) -> None:
+        step = f"{name}/{batch_id}"
         with brief_scratch_folder(warehouse.spark, "batch") as scratch:
-            apply(rows, BatchTables(warehouse, batch_id, scratch))
+            apply(rows, BatchTables(warehouse.attempt(step), logs.attempt(step), scratch))
 
-    checkpoint = f"{warehouse.root}/_checkpoints/stream-{quote(table, safe='')}"
-    if warehouse.exists(table) and not FileSystem(warehouse.spark, checkpoint).exists(checkpoint):
+    checkpoint = f"{warehouse.root}/_checkpoints/{name}"
+    if not takes_over and warehouse.exists(table) and not FileSystem(warehouse.spark, checkpoint).exists(checkpoint):
         raise ValueError(f"{table!r} exists without a checkpoint, so a stream would start it afresh")
     return stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from hourloom.functions.columns import json_key
 from hourloom.operators.dedupe import UPDATE_TIME_COLUMNS, keep_first
 from hourloom.operators.joins import lookup_join
 from hourloom.operators.merge import replace_groups
@@ -17,12 +20,10 @@ from hourloom.streaming.batches import BatchTables, for_each_batch
 from hourloom.streaming.page_ledger import is_overturned, records_of, take_in
 from hourloom.warehouse import Warehouse
 
-_FIRST_COLUMNS = "id bigint, extract_no bigint"
-
 
-def _records(good: DataFrame) -> DataFrame:
+def _records(key: str, good: DataFrame) -> DataFrame:
     records = pages.explode_records(good, pages.COLLECTION_RECORDS)
-    return records.select(*pages.typed_fields(F.col("record"), "id bigint"), "response", "extract_no", "seq", "record")
+    return records.select(*pages.typed_fields(F.col("record"), key), "response", "extract_no", "seq", "record")
 
 
 def _ledger_rows(good: DataFrame) -> DataFrame:
@@ -40,10 +41,10 @@ def _pull_columns(ledger: DataFrame) -> DataFrame:
     return fields.groupBy("extract_no").agg(now.alias("columns"), (now != before).alias("reshaped"))
 
 
-def _widened(stored: DataFrame | None, records: DataFrame, endpoint: str) -> StructType:
-    schema = StructType.fromDDL(_FIRST_COLUMNS) if stored is None else stored.schema
+def _widened(schema: StructType, records: DataFrame, endpoint: str) -> StructType:
     for inferred in infer_schemas(records, ["extract_no"]).values():
-        schema = evolve_type(schema, as_stored(with_documented_types(inferred, endpoint)), widen_type)
+        fields = [field for field in as_stored(with_documented_types(inferred, endpoint)) if field.name != "id"]
+        schema = evolve_type(schema, StructType(fields), widen_type)
     return schema
 
 
@@ -52,32 +53,41 @@ def _merge_pulls(records: DataFrame, pulls: DataFrame, schema: StructType) -> Da
     rows = records.withColumn("row", F.struct(*pages.typed_fields(F.col("record"), schema, wrap=True)))
     newest = [F.col("row")[name].desc_nulls_last() for name in UPDATE_TIME_COLUMNS if name in schema.names]
     sightings = keep_first(rows.drop("record"), ["id", "extract_no"], [*newest[:1], "seq"]).join(pulls, "extract_no")
+    pull = F.col("extract_no")
     values = [
-        F.max_by(F.col("row")[name], F.when(F.array_contains("columns", name), F.col("extract_no"))).alias(name)
+        F.max_by(F.col("row")[name], F.when(F.array_contains("columns", json_key(name)), pull)).alias(name)
         for name in schema.names
         if name not in ("id", "extract_no")
     ]
     return sightings.groupBy("id").agg(F.max("extract_no").alias("extract_no"), *values)
 
 
-def collection_table(responses: DataFrame, warehouse: Warehouse, table: str, endpoint: str) -> DataStreamWriter:
-    """Keep one row per id of a collection, as merging its pulls in order would.
+def collection_table(
+    responses: DataFrame, warehouse: Warehouse, table: str, endpoint: str, id_type: str = "bigint"
+) -> DataStreamWriter:
+    """Keep one row per id of a collection, as merging its pulls in order would. Its ids have the `id_type`.
 
     Columns are added as they appear, and one whose type changes is widened. A batch works out again
     only the ids that it brings, and those of pages or pulls that it unsettles.
     """
+    key = f"id {id_type}"
 
     def merge(batch: DataFrame, tables: BatchTables) -> None:
-        new, earlier, ledger = take_in(batch, tables, table, _records, _ledger_rows, _counting)
+        new, earlier, ledger = take_in(batch, tables, table, partial(_records, key), _ledger_rows, _counting)
         # One row per pull, however large the pulls are.
         pulls = F.broadcast(tables.materialize(_pull_columns(ledger)))
         unsettled = ledger.join(pulls, "extract_no").where(is_overturned() | F.col("reshaped"))
         touched = tables.materialize(new.unionByName(records_of(earlier, unsettled)).select("id").dropna().distinct())
         history = records_of(lookup_join(earlier.union(new), touched, "id", "left_semi"), ledger.where("counts"))
 
-        stored = tables.previous(table)
-        schema = _widened(stored, new, endpoint)
+        stored = tables.stored(table)
+        known = StructType.fromDDL(f"{key}, extract_no bigint") if stored is None else stored.schema
+        schema = _widened(known, new, endpoint)
         rows = _merge_pulls(history, pulls, with_documented_types(any_value_as_text(schema), endpoint))
-        tables.replace(table, rows if stored is None else replace_groups(conform(stored, schema), touched, rows))
+        rows = conform(rows, schema)
+        if stored is None or schema.simpleString() == known.simpleString():
+            tables.replace_keys(table, touched, rows)
+        else:
+            tables.replace(table, replace_groups(conform(stored, schema), touched, rows))
 
     return for_each_batch(responses.where(F.col("endpoint") == endpoint), warehouse, table, merge)

@@ -16,38 +16,38 @@ from hourloom.entries.facts import (
 )
 from hourloom.entries.lookups import Lookups
 from hourloom.functions.numbers import total
-from hourloom.operators.joins import stack
-from hourloom.operators.merge import replace_groups
+from hourloom.functions.times import month_start
+from hourloom.operators.joins import lookup_join
 from hourloom.streaming.batches import BatchTables, for_each_batch
+from hourloom.sync.tables import draft_upsert
 from hourloom.warehouse import Warehouse
 
 # Stored with each entry, to tell whether a row that arrives later outranks it.
 ORIGIN = ("extract_no", "seq")
 
 
-def outranking(arrivals: DataFrame, stored: DataFrame | None, tables: BatchTables) -> DataFrame:
-    """Of one arrival per entry, those that are new, from a later pull, or earlier in the same pull."""
-    if stored is None:
+def outranking(arrivals: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Of one arrival per entry, those that are new, from a later pull, or earlier in the same pull.
+
+    A stored entry without an origin, as a batch sync leaves it, gives way to any arrival.
+    """
+    if stored is None or not set(ORIGIN) <= set(stored.columns):
         return arrivals
-    origins = stored.select(ENTRY_KEY, F.struct(*ORIGIN).alias("stored"))
+    rivals = lookup_join(stored, arrivals.select(ENTRY_KEY), ENTRY_KEY, "left_semi")
+    origins = rivals.select(ENTRY_KEY, F.struct(*ORIGIN).alias("stored")).distinct()
     pull, stored_pull = F.col("extract_no"), F.col("stored.extract_no")
     wins = stored_pull.isNull() | (pull > stored_pull) | ((pull == stored_pull) & (F.col("seq") < F.col("stored.seq")))
-    return tables.materialize(arrivals.join(origins, ENTRY_KEY, "left").where(wins).select(*arrivals.columns))
-
-
-def replace_entries(stored: DataFrame | None, winners: DataFrame) -> DataFrame:
-    return replace_groups(stored, winners.select(ENTRY_KEY), winners)
+    return arrivals.join(origins, ENTRY_KEY, "left").where(wins).select(*arrivals.columns)
 
 
 def entry_table(raw: DataFrame, warehouse: Warehouse, table: str, lookups: Lookups) -> DataStreamWriter:
-    """Keep one linked fact per entry, from the last pull that had it."""
+    """Keep one linked fact per entry, from the last pull that had it. An existing table keeps its own columns."""
 
     def merge(batch: DataFrame, tables: BatchTables) -> None:
-        stored = tables.previous(table)
-        winners = outranking(current_facts(batch, ORIGIN), stored, tables)
-        tables.replace(table, replace_groups(stored, winners.select(ENTRY_KEY), lookups.link(winners)))
+        winners = tables.materialize(lookups.link(outranking(current_facts(batch, ORIGIN), tables.stored(table))))
+        tables.publish(draft_upsert(tables.warehouse, table, winners, ENTRY_KEY, group_by=month_start("date")))
 
-    return for_each_batch(raw, warehouse, table, merge)
+    return for_each_batch(raw, warehouse, table, merge, takes_over=True)
 
 
 def _contribution(entries: DataFrame, sign: int) -> DataFrame:
@@ -61,21 +61,28 @@ def _contribution(entries: DataFrame, sign: int) -> DataFrame:
     )
 
 
+def _summed(terms: DataFrame) -> DataFrame:
+    sums = [total(name).alias(name) for name in ("entries", "seconds", "billable_seconds")]
+    return terms.groupBy("project_id", "date").agg(*sums)
+
+
 def daily_project_totals(raw: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWriter:
     """Keep totals per project and date. A corrected entry is taken out of where it was counted before."""
     ledger = f"{table}__entries"
 
     def update(batch: DataFrame, tables: BatchTables) -> None:
-        counted = tables.previous(ledger)
         columns = [ENTRY_KEY, *ORIGIN, "project_id", "date", "duration_seconds", "is_billable"]
-        winners = outranking(current_facts(batch, ORIGIN).select(*columns), counted, tables)
-        tables.replace(ledger, replace_entries(counted, winners))
-
-        terms = [_contribution(winners, +1)]
-        if counted is not None:
-            terms += [tables.previous(table), _contribution(counted.join(winners, ENTRY_KEY, "left_semi"), -1)]
-        sums = [total(name).alias(name) for name in ("entries", "seconds", "billable_seconds")]
-        tables.replace(table, stack(terms).groupBy("project_id", "date").agg(*sums).where(F.col("entries") > 0))
+        winners = tables.materialize(outranking(current_facts(batch, ORIGIN).select(*columns), tables.stored(ledger)))
+        changes = _contribution(winners, +1)
+        if (outranked := tables.stored(ledger, winners.select(ENTRY_KEY))) is not None:
+            changes = changes.union(_contribution(outranked, -1))
+        changes = tables.materialize(_summed(changes))
+        tables.replace_keys(ledger, winners.select(ENTRY_KEY), winners)
+
+        projects = changes.select("project_id").distinct()
+        if (totals := tables.stored(table, projects)) is not None:
+            changes = _summed(changes.union(totals))
+        tables.replace_keys(table, projects, changes.where(F.col("entries") > 0))
 
     return for_each_batch(raw, warehouse, table, update)
 
@@ -91,12 +98,13 @@ def entry_sightings(raw: DataFrame, warehouse: Warehouse, table: str) -> DataStr
     def merge(batch: DataFrame, tables: BatchTables) -> None:
         facts = flatten(first_arrivals(with_entry_id(batch).where(F.col(ENTRY_KEY) != "")), ORIGIN)
         sighting = F.struct(*ORIGIN, F.struct(*EDITABLE_FIELDS).alias("state"))
-        histories = facts.select(ENTRY_KEY, F.array(sighting).alias("history"))
-        if (stored := tables.previous(table)) is not None:
+        histories = tables.materialize(facts.select(ENTRY_KEY, F.array(sighting).alias("history")))
+        seen = histories.select(ENTRY_KEY).distinct()
+        if (stored := tables.stored(table, seen)) is not None:
             histories = histories.union(stored)
         # Repeats are gone, so an entry brings at most two sightings per pull: one stored, one new.
         merged = histories.groupBy(ENTRY_KEY).agg(F.sort_array(F.flatten(F.collect_list("history"))).alias("history"))
-        tables.replace(table, merged.withColumn("history", _where_changed("history", "extract_no")))
+        tables.replace_keys(table, seen, merged.withColumn("history", _where_changed("history", "extract_no")))
 
     return for_each_batch(raw, warehouse, table, merge)
 

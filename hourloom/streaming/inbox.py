@@ -4,47 +4,65 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from hourloom.session import session_with
-from hourloom.storage import FileSystem, scratch_folder
+from hourloom.sources.landing import Landing
+from hourloom.storage import FileSystem, format_of
 from hourloom.streaming.batches import drain
 
-_BYTES_PER_PARTITION = 64 << 20
+Job = Callable[[DataFrame], DataStreamWriter]
 
+DELIVERIES = 3
+BYTES_PER_BATCH = 64 << 30
 
-def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str, **options: str) -> DataFrame:
-    """The Parquet files that arrive in or under a folder. `maxBytesPerTrigger` bounds a batch."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(inbox)
 
+def read_inbox(
+    spark: SparkSession, inbox: str, schema: StructType | str, max_bytes: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """The files that arrive in or under a folder, oldest first, in batches of up to `max_bytes`."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes)
+    return reader.format(format_of(inbox)).load(inbox)
 
-def replay(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], deliveries: int = 3) -> None:
-    """Feed every row of a landed table to a streaming job, as a series of deliveries.
 
-    Rows are dealt to the deliveries by a hash of `seq`, so each one is out of order and spans pulls.
-    The job stops after each delivery and resumes from its checkpoint for the next.
+def deliver(rows: DataFrame, delivery: Column, job: Job, folder: str, edition: str) -> None:
+    """Feed rows to a streaming job in numbered deliveries, with a stop and a restart after each.
+
+    The deliveries are kept under `folder`. An `edition` of the rows that was delivered before is not
+    delivered again, and one that was interrupted is taken up where it stopped.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "replay")
-    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    delivery = F.pmod(F.xxhash64("seq"), F.lit(deliveries))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+    files = FileSystem(rows.sparkSession, folder)
+    waiting, inbox = f"{folder}/waiting-{edition}", f"{folder}/inbox"
+    if not files.exists(waiting):
+        dealt = f"{files.new_folder(folder, 'dealing').path}/rows"
+        rows.withColumn("delivery", F.format_string("%010d", delivery)).write.partitionBy("delivery").parquet(dealt)
+        if not any(name.startswith("delivery=") for name in files.children(dealt)):
+            # An empty table is delivered as one empty file, so that the job still creates its tables.
+            rows.write.parquet(f"{dealt}/delivery=0")
+        files.move(dealt, waiting)
 
-    files = FileSystem(spark, folder)
     files.make_folder(inbox)
-    # Adaptive execution cannot merge partitions of streaming state, so a small table gets few.
-    needed = max(spark.sparkContext.defaultParallelism, files.usage(waiting).size // _BYTES_PER_PARTITION)
-    partitions = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    sized = session_with(spark, {"spark.sql.shuffle.partitions": str(partitions)})
-    writer = job(read_inbox(sized, inbox, rows.schema))
+    writer = job(read_inbox(rows.sparkSession, inbox, rows.schema))
     parts = [name for name in files.children(waiting) if name.startswith("delivery=")]
-    for number, name in enumerate(parts):
-        files.move(f"{waiting}/{name}", f"{inbox}/{number}")
+    for name in parts:
+        files.move(f"{waiting}/{name}", f"{inbox}/{edition}-{name.partition('=')[2]}")
         drain(writer)
     if not parts:
-        # An empty table is delivered as one empty file, so that the job still creates its tables.
-        rows.write.parquet(f"{inbox}/0")
         drain(writer)
+
+
+def catch_up(landing: Landing, table: str, job: Job, folder: str) -> None:
+    """Run a streaming job over whatever it has not seen of a landed table, then stop.
+
+    A table that is a folder is streamed where it lies, in several batches if it has several files. Spark
+    cannot stream a single file, so its rows are dealt to deliveries under `folder`, out of order.
+    """
+    path, rows = landing.path(table), landing.table(table)
+    files = FileSystem(landing.spark, path)
+    if files.is_folder(path):
+        max_bytes = min(BYTES_PER_BATCH, 1 + files.size(path) // DELIVERIES)
+        drain(job(read_inbox(landing.spark, path, rows.schema, max_bytes)))
+    else:
+        deliver(rows, F.pmod(F.xxhash64("seq"), F.lit(DELIVERIES)), job, folder, landing.edition(table))

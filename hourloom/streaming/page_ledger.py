@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.operators.dedupe import keep_first
+from hourloom.operators.joins import lookup_join
 from hourloom.session import run_concurrently
 from hourloom.sources.pages import parse_responses
-from hourloom.streaming.batches import BatchTables
-from hourloom.streaming.logs import BatchLog
+from hourloom.streaming.batches import BatchTables, stream_logs
 from hourloom.warehouse import Warehouse
 
 Step = Callable[[DataFrame], DataFrame]
@@ -35,18 +35,27 @@ class Intake(NamedTuple):
     ledger: DataFrame
 
 
-def quarantine_log(warehouse: Warehouse, table: str) -> BatchLog:
+def quarantined(warehouse: Warehouse, table: str) -> DataFrame:
     """The responses for a table that were not good."""
-    return BatchLog(warehouse, f"{table}__quarantine")
+    return stream_logs(warehouse).read(f"{table}__quarantine")
 
 
 def _update_ledger(tables: BatchTables, name: str, arrivals: DataFrame, choose: Step) -> DataFrame:
+    """Judge the responses of the pulls that the batch adds to, and store the verdicts that are new or changed."""
     known = arrivals.withColumn("counted", F.lit(None).cast("boolean"))
-    if (previous := tables.previous(name)) is not None:
-        known = known.unionByName(previous.drop("counted").withColumnRenamed("counts", "counted"))
+    pulls, stored = arrivals.select("extract_no").distinct(), tables.stored(name)
+    if stored is not None:
+        known = known.unionByName(tables.stored(name, pulls).withColumnRenamed("counts", "counted"))
     known = keep_first(known, ["response"], [F.desc_nulls_last("counted")])
     chosen = choose(known).select("response", F.lit(True).alias("counts"))
-    return tables.replace(name, known.join(chosen, "response", "left").fillna({"counts": False}))
+    judged = tables.materialize(known.join(chosen, "response", "left").fillna({"counts": False}))
+
+    changed = judged.where(~F.col("counts").eqNullSafe(F.col("counted"))).drop("counted")
+    tables.replace_keys(name, changed.select("response"), changed)
+    if stored is None:
+        return judged
+    others = lookup_join(stored, judged.select("extract_no").distinct(), "extract_no", "left_anti")
+    return judged.unionByName(others.withColumn("counted", F.col("counts")))
 
 
 def take_in(batch: DataFrame, tables: BatchTables, table: str, unpack: Step, describe: Step, choose: Step) -> Intake:
@@ -55,19 +64,19 @@ def take_in(batch: DataFrame, tables: BatchTables, table: str, unpack: Step, des
     From good responses, `unpack` makes records and `describe` ledger rows, both with their `response`.
     From ledger rows, `choose` picks those that count.
     """
-    log, quarantine = BatchLog(tables.warehouse, f"{table}__records"), quarantine_log(tables.warehouse, table)
+    earlier = tables.logs.get(f"{table}__records")
     parsed = parse_responses(batch).withColumn("body", F.when(~F.col("good"), F.col("body"))).persist()
     good, bad = parsed.where("good").withColumn("response", F.col("seq")), parsed.where(~F.col("good"))
     writes = [
-        lambda: log.append(unpack(good), tables.batch_id),
+        lambda: tables.append(f"{table}__records", unpack(good)),
         lambda: _update_ledger(tables, f"{table}__pages", describe(good), choose),
-        lambda: quarantine.append(bad.select(*batch.columns), tables.batch_id),
+        lambda: tables.append(f"{table}__quarantine", bad.select(*batch.columns)),
     ]
     try:
         new, ledger, _ = run_concurrently(batch.sparkSession, writes)
     finally:
         parsed.unpersist()
-    return Intake(new, log.read_before(tables.batch_id, like=new), ledger)
+    return Intake(new, new.limit(0) if earlier is None else earlier, ledger)
 
 
 def is_overturned() -> Column:

@@ -11,7 +11,6 @@ from hourloom.entries.lookups import Lookups
 from hourloom.functions.numbers import total
 from hourloom.operators.joins import stack
 from hourloom.streaming.batches import BatchTables, for_each_batch
-from hourloom.streaming.logs import BatchLog
 from hourloom.warehouse import Warehouse
 
 
@@ -21,7 +20,7 @@ def quality_counters(raw: DataFrame, warehouse: Warehouse, table: str, lookups:
     The ids seen so far are an append-only log, in which a batch skips the pulls before its own.
     Nothing but the small counter table is rewritten.
     """
-    id_log = BatchLog(warehouse, f"{table}__ids")
+    id_log = f"{table}__ids"
     identified = F.col(ENTRY_KEY) != ""
     counters = {
         "entries": F.count("*"),
@@ -38,14 +37,14 @@ def quality_counters(raw: DataFrame, warehouse: Warehouse, table: str, lookups:
         facts = flatten(batch, ["extract_no", "billable"])
         ids = facts.where(identified).select("extract_no", ENTRY_KEY).distinct()
         oldest_pull = batch.select(F.min("extract_no")).scalar()
-        seen = id_log.read_before(tables.batch_id, like=ids).where(F.col("extract_no") >= oldest_pull)
-        first_copies = id_log.append(ids.join(seen, ids.columns, "left_anti"), tables.batch_id)
+        seen = tables.logged(id_log, like=ids).where(F.col("extract_no") >= oldest_pull)
+        first_copies = tables.append(id_log, ids.join(seen, ids.columns, "left_anti"))
 
         terms = [
             lookups.link(facts).groupBy("extract_no").agg(*[count.alias(name) for name, count in counters.items()]),
             first_copies.select("extract_no", F.lit(-1).alias("duplicates")),
         ]
-        if (published := tables.previous(table)) is not None:
+        if (published := tables.stored(table)) is not None:
             terms.append(published)
         tables.replace(table, stack(terms).groupBy("extract_no").agg(*[total(name).alias(name) for name in counters]))
 

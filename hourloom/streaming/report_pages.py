@@ -7,10 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hourloom.entries.facts import ENTRY_KEY, flatten, latest_sightings
 from hourloom.operators.dedupe import keep_first
-from hourloom.operators.joins import lookup_join
+from hourloom.operators.joins import lookup_join, stack
 from hourloom.sources import pages
 from hourloom.streaming.batches import BatchTables, for_each_batch
-from hourloom.streaming.entries import ORIGIN, outranking, replace_entries
+from hourloom.streaming.entries import ORIGIN, outranking
 from hourloom.streaming.page_ledger import is_overturned, records_of, take_in
 from hourloom.warehouse import Warehouse
 
@@ -33,13 +33,14 @@ def fact_table(responses: DataFrame, warehouse: Warehouse, table: str) -> DataSt
 
     def merge(batch: DataFrame, tables: BatchTables) -> None:
         contenders, earlier, ledger = take_in(batch, tables, table, _facts, _ledger_rows, _counting)
-        stored, overturned = tables.previous(table), ledger.where(is_overturned())
+        stored, overturned, withdrawn = tables.stored(table), ledger.where(is_overturned()), []
         if stored is not None and not overturned.isEmpty():
-            disputed = tables.materialize(records_of(earlier, overturned).select(ENTRY_KEY).distinct())
-            stored = stored.join(disputed, ENTRY_KEY, "left_anti")
+            disputed = tables.materialize(records_of(earlier, overturned).select(ENTRY_KEY).dropna().distinct())
+            stored, withdrawn = stored.join(disputed, ENTRY_KEY, "left_anti"), [disputed]
             contenders = contenders.unionByName(lookup_join(earlier, disputed, ENTRY_KEY, "left_semi"))
 
         counting = records_of(contenders.dropna(subset=ENTRY_KEY), ledger.where("counts")).drop("response")
-        tables.replace(table, replace_entries(stored, outranking(latest_sightings(counting), stored, tables)))
+        winners = tables.materialize(outranking(latest_sightings(counting), stored))
+        tables.replace_keys(table, stack([winners.select(ENTRY_KEY), *withdrawn]).distinct(), winners)
 
     return for_each_batch(responses, warehouse, table, merge)

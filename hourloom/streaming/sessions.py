@@ -10,40 +10,28 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hourloom.entries.facts import flatten
 from hourloom.operators.intervals import merge_into_sessions
-from hourloom.operators.joins import lookup_join
-from hourloom.operators.merge import replace_groups
 from hourloom.streaming.batches import BatchTables, for_each_batch
 from hourloom.warehouse import Warehouse
 
-_SALTS = 256
+_INTERVAL = ["user_id", "start_time", "end_time"]
 
 
-def _distinct_intervals(raw: DataFrame) -> DataFrame:
-    """Each user's intervals, the first time the stream sees them.
+def work_sessions(raw: DataFrame, warehouse: Warehouse, table: str, gap: timedelta) -> DataStreamWriter:
+    """Keep each user's sessions. New intervals are merged with stored sessions, so a late one can join two.
 
-    Spark's streaming deduplication shuffles every copy to one task. Doing it first per salt spreads
-    a flood of copies, and leaves at most one per salt for the second step.
+    A log of the intervals seen so far makes each count once.
     """
-    interval = ["user_id", "start_time", "end_time"]
-    return (
-        flatten(raw, ["seq"])
-        .where((F.col("user_id") != "") & (F.col("end_time") > F.col("start_time")))
-        .select(*interval, F.pmod(F.xxhash64("seq"), F.lit(_SALTS)).alias("salt"))
-        .dropDuplicates([*interval, "salt"])
-        .dropDuplicates(interval)
-        .select(*interval, F.lit(1).cast("bigint").alias("intervals"))
-    )
+    log = f"{table}__intervals"
 
+    def merge(batch: DataFrame, tables: BatchTables) -> None:
+        worked = flatten(batch).where((F.col("user_id") != "") & (F.col("end_time") > F.col("start_time")))
+        arrived = worked.select(_INTERVAL).distinct()
+        seen = tables.logged(log, like=arrived).join(arrived, _INTERVAL, "left_semi")
+        new = tables.append(log, arrived.join(seen, _INTERVAL, "left_anti"))
 
-def work_sessions(raw: DataFrame, warehouse: Warehouse, table: str, gap: timedelta) -> DataStreamWriter:
-    """Keep each user's sessions. New intervals are merged with stored sessions, so a late one can join two."""
+        users, intervals = new.select("user_id").distinct(), new.withColumn("intervals", F.lit(1).cast("bigint"))
+        if (stored := tables.stored(table, users)) is not None:
+            intervals = intervals.unionByName(stored)
+        tables.replace_keys(table, users, merge_into_sessions(intervals, "user_id", gap))
 
-    def merge(batch: DataFrame, tables: BatchTables) -> None:
-        # Stored at once: each use of the batch would run its stateful steps again.
-        intervals = tables.replace(f"{table}__arrivals", batch)
-        users = intervals.select("user_id").distinct()
-        if (stored := tables.previous(table)) is not None:
-            intervals = intervals.unionByName(lookup_join(stored, users, "user_id", "left_semi"))
-        tables.replace(table, replace_groups(stored, users, merge_into_sessions(intervals, "user_id", gap)))
-
-    return for_each_batch(_distinct_intervals(raw), warehouse, table, merge)
+    return for_each_batch(raw, warehouse, table, merge)

@@ -2,26 +2,39 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourloom.entries.lookups import Lookups, person_lookup, project_lookup
+from hourloom.functions.casts import field_for
+from hourloom.functions.columns import json_key
+from hourloom.functions.json import misfits, typed
 from hourloom.operators.dedupe import keep_latest
-from hourloom.operators.merge import refresh_rows, upsert_rows
-from hourloom.operators.schema import TypePolicy, keep_type, widen_type
-from hourloom.sources.inference import infer_schemas, reading_schema, with_documented_types
+from hourloom.operators.merge import refresh_rows
+from hourloom.operators.schema import TypeChangeError, TypePolicy, keep_type, same_values, widen_type
+from hourloom.sources.inference import infer_schemas, reading_schema, resolve_mixed
 from hourloom.sources.pages import collection_records, typed_fields
+from hourloom.sources.schemas import RECORD_KEY
 from hourloom.storage import materialize_by
-from hourloom.sync.tables import Load, staging_table
+from hourloom.sync.tables import Load, draft_upsert, staging_table
 from hourloom.warehouse import Warehouse
 
-RECORD_KEY = "id"
-
 # The staging column that holds a record's order of arrival. It is not copied to the target.
 ARRIVAL = "__arrival__"
 
 
+class TypeChange(NamedTuple):
+    """A column that arrived with another type than was stored, and its type afterwards."""
+
+    column: str
+    stored_type: str
+    arriving_type: str
+    new_type: str
+
+
 class CollectionBatches:
     """The records of landed planner pages, as one batch per endpoint and pull.
 
@@ -46,9 +59,6 @@ class CollectionBatches:
         records = self.all_records.where(F.col("endpoint") == endpoint)
         return records if extract_no is None else records.where(F.col("extract_no") == extract_no)
 
-    def documented_schema(self, endpoint: str, extract_no: int) -> StructType:
-        return with_documented_types(self.schemas[endpoint, extract_no], endpoint)
-
 
 def lookups_from_records(records: DataFrame) -> Lookups:
     """The lookups that the people and project records of one pull give."""
@@ -67,31 +77,66 @@ def staging_rows(records: DataFrame, schema: StructType, wrap: bool = False) ->
     return records.select(*typed_fields(F.col("record"), schema, wrap), F.col("seq").alias(ARRIVAL))
 
 
+def _nulled_values(records: DataFrame, inferred: StructType, schema: StructType, wrap: bool) -> dict[str, int]:
+    """Per column, the values that do not fit the type they are read as. Raises if that costs most records their id."""
+    doubtful = [field for field in schema if field.dataType != field_for(inferred, field.name).dataType]
+    if not doubtful:
+        return {}
+    record = F.col("record")
+    counts = [F.sum(misfits(record[json_key(field.name)], field.dataType, wrap)) for field in doubtful]
+    key = typed(record[RECORD_KEY], schema[RECORD_KEY].dataType) if RECORD_KEY in schema.names else F.lit(None)
+    keyed, *counts = records.agg(F.count(key), *counts).first()
+    nulled = {field.name: count for field, count in zip(doubtful, counts, strict=True) if count}
+    if nulled.get(RECORD_KEY, 0) > keyed:
+        raise TypeChangeError(
+            f"{nulled[RECORD_KEY]} ids do not fit the type {schema[RECORD_KEY].dataType.simpleString()}"
+        )
+    return nulled
+
+
+def _type_changes(stored: StructType, arriving: StructType, new: StructType) -> list[TypeChange]:
+    versions = [(field, field_for(arriving, field.name), new[field.name]) for field in stored]
+    return [
+        TypeChange(before.name, *(field.dataType.simpleString() for field in (before, batch, after)))
+        for before, batch, after in versions
+        if batch and not same_values(before.dataType, batch.dataType)
+    ]
+
+
 def prepare_collection(
     warehouse: Warehouse,
     table: str,
-    records: DataFrame,
-    schema: StructType,
+    batches: CollectionBatches,
+    endpoint: str,
+    extract_no: int,
     *,
     full_refresh: bool = False,
     policy: TypePolicy = keep_type,
 ) -> Load:
     """Stage one non-empty batch and write the table's next contents, ready to be committed.
 
-    Each id's newest record overwrites the stored row, even a newer one. `policy` says what happens
-    to a field that arrives with another type than the table has.
+    Each id's newest record overwrites the stored row, even a newer one. `policy` says what happens to a
+    field that arrives with another type than is stored or documented. The findings are those
+    `type_changes`, and the `nulled_values` per column. Under any policy, a batch fails if most of its ids
+    would become null.
     """
-    target = warehouse.get(table)
-    if target is not None:
-        schema = reading_schema(schema, target.schema, policy)
-    staging = warehouse.replace(staging_table(table), staging_rows(records, schema, wrap=policy is widen_type))
+    records, inferred = batches.records(endpoint, extract_no), batches.schemas[endpoint, extract_no]
+    target, widens = warehouse.get(table), policy is widen_type
+    stored = StructType() if target is None else target.schema
+    schema = reading_schema(resolve_mixed(records, inferred, policy) if widens else inferred, endpoint, stored, policy)
+    nulled = _nulled_values(records, inferred, schema, widens)
+    staging = warehouse.replace(staging_table(table), staging_rows(records, schema, widens))
 
     staged = warehouse.read(staging.table)
     if RECORD_KEY not in staged.columns:
         staged = staged.withColumn(RECORD_KEY, F.lit(None))
     batch = keep_latest(staged, RECORD_KEY, ARRIVAL).drop(ARRIVAL)
-    merged = refresh_rows(target, batch, policy) if full_refresh else upsert_rows(target, batch, RECORD_KEY, policy)
-    return Load(warehouse, table, staging.rows, warehouse.draft(table, merged))
+    if full_refresh:
+        draft = warehouse.draft(table, refresh_rows(target, batch, policy))
+    else:
+        draft = draft_upsert(warehouse, table, batch, RECORD_KEY, policy)
+    findings = {"nulled_values": nulled, "type_changes": _type_changes(stored, inferred, draft.schema)}
+    return Load(warehouse, table, staging.rows, draft, findings)
 
 
 def sync_collection(
@@ -106,7 +151,8 @@ def sync_collection(
     """Sync each of the endpoint's batches into the table, oldest first. Returns the records read."""
     records_read = 0
     for extract_no in batches.extracts(endpoint):
-        records, schema = batches.records(endpoint, extract_no), batches.documented_schema(endpoint, extract_no)
-        load = prepare_collection(warehouse, table, records, schema, full_refresh=full_refresh, policy=policy)
+        load = prepare_collection(
+            warehouse, table, batches, endpoint, extract_no, full_refresh=full_refresh, policy=policy
+        )
         records_read += load.commit().rows_processed
     return records_read

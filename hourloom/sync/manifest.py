@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Collection
 from contextlib import closing
 from dataclasses import dataclass, field
@@ -10,11 +11,12 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from hourloom.operators.schema import TypePolicy, keep_type
 from hourloom.session import run_concurrently
-from hourloom.sources.extracts import newest_extract
 from hourloom.sources.landing import Landing
+from hourloom.sources.outcomes import FailedPullError, first_failure
 from hourloom.sources.pages import report_entries
 from hourloom.sync.collections import CollectionBatches, lookups_from_records, prepare_collection
 from hourloom.sync.tables import Load, retire_tables
@@ -29,6 +31,11 @@ RETIRED_TABLES = ("plan_actuals",)
 # The `source_kind` of a manifest row for time entries. Any other value means the planner.
 TRACKER = "tracker"
 
+# Entries are linked through these collections, whether or not the manifest stores them.
+LOOKUP_ENDPOINTS = ("people", "projects")
+
+_SYNCED_PULL = "extract_no"
+
 
 @dataclass
 class RunReport:
@@ -40,7 +47,13 @@ class RunReport:
     def as_dict(self) -> dict[str, Any]:
         outcome = {"status": "error", "message": str(self.error)} if self.error else {"status": "ok"}
         per_table = {table: load.rows_processed for table, load in self.loads.items()}
-        return outcome | {"total_rows": sum(per_table.values()), "per_table": per_table}
+        outcome |= {"total_rows": sum(per_table.values()), "per_table": per_table}
+        nulled = {table: counts for table, load in self.loads.items() if (counts := load.findings.get("nulled_values"))}
+        return outcome | ({"nulled_values": nulled} if nulled else {})
+
+    @property
+    def stopped_by_failed_pull(self) -> bool:
+        return isinstance(self.error, FailedPullError)
 
     def raise_for_error(self) -> RunReport:
         if self.error:
@@ -48,6 +61,36 @@ class RunReport:
         return self
 
 
+def last_synced_pull(warehouse: Warehouse, table: str) -> float:
+    """The `extract_no` that the table's last write synced; less than any if it was no manifest run."""
+    return warehouse.notes(table).get(_SYNCED_PULL, -math.inf)
+
+
+def in_run_order(manifest: DataFrame) -> list[Row]:
+    return sorted(manifest.collect(), key=lambda spec: (spec.run_order, spec.table_name))
+
+
+class _NewestPull:
+    """The `responses` of a page table's last pull, its `number`, and its `failures` by endpoint."""
+
+    def __init__(self, pages: DataFrame):
+        self.number = pages.agg(F.max("extract_no")).first()[0]
+        self.responses = pages.where(F.col("extract_no") == self.number)
+        endpoint = F.col("endpoint") if "endpoint" in pages.columns else F.lit(TRACKER)
+        failed = self.responses.groupBy(endpoint).agg(first_failure(pages).alias("request")).dropna(subset="request")
+        self.failures = dict(failed.collect())
+
+
+def _failed_request(spec: Row, planner: _NewestPull, tracker: _NewestPull) -> str | None:
+    """A failed request that the table needs. Entries need their lookups too, if there are any entries."""
+    if spec.source_kind != TRACKER:
+        return planner.failures.get(spec.endpoint)
+    if tracker.failures:
+        return tracker.failures[TRACKER]
+    lookup = next(filter(None, map(planner.failures.get, LOOKUP_ENDPOINTS)), None)
+    return lookup if lookup and not report_entries(tracker.responses).isEmpty() else None
+
+
 def sync_manifest(
     manifest: DataFrame,
     collection_pages: DataFrame,
@@ -63,32 +106,44 @@ def sync_manifest(
 
     Tables are staged and merged side by side, but committed strictly in `run_order`. The first
     failure ends the run: earlier tables keep the new pull, and that table and later ones are as they
-    were. Running again is always safe. `before_commit` sees each load first, and can veto it by raising.
+    were. A table fails without being touched if the pull recorded a failed request that it needs. Running
+    again is always safe. `before_commit` sees each load first, and can veto it by raising.
     """
 
-    def prepare(batches: CollectionBatches, spec: Row) -> Load:
-        table = spec.table_name
-        if table in retired:
-            return Load(warehouse, table)
-        if spec.source_kind == TRACKER:
-            raw, lookups = report_entries(newest_extract(report_pages)), lookups_from_records(batches.all_records)
-            return prepare_entries(warehouse, table, raw, lookups, full_refresh=full_refresh)
-        if not batches.extracts(spec.endpoint):
+    def prepare(batches: CollectionBatches, planner: _NewestPull, tracker: _NewestPull, spec: Row) -> Load:
+        table, pull = spec.table_name, tracker if spec.source_kind == TRACKER else planner
+        if table in retired or (pull is planner and not batches.extracts(spec.endpoint)):
             return Load(warehouse, table)
-        records = batches.records(spec.endpoint)
-        schema = batches.documented_schema(spec.endpoint, *batches.extracts(spec.endpoint))
-        return prepare_collection(warehouse, table, records, schema, full_refresh=full_refresh, policy=policy)
-
-    report = RunReport()
+        if pull is tracker:
+            raw, lookups = report_entries(tracker.responses), lookups_from_records(batches.all_records)
+            load = prepare_entries(warehouse, table, raw, lookups, full_refresh=full_refresh)
+        else:
+            load = prepare_collection(
+                warehouse, table, batches, spec.endpoint, pull.number, full_refresh=full_refresh, policy=policy
+            )
+        if load.draft:
+            load.draft.notes[_SYNCED_PULL] = pull.number
+        return load
+
+    report, spark = RunReport(), warehouse.spark
     try:
         retire_tables(warehouse, retired)
-        specs = sorted(manifest.collect(), key=lambda spec: (spec.run_order, spec.table_name))
-        batches = CollectionBatches(newest_extract(collection_pages))
-        with closing(run_concurrently(warehouse.spark, [partial(prepare, batches, spec) for spec in specs])) as loads:
+        planner, tracker = run_concurrently(
+            spark, [partial(_NewestPull, rows) for rows in (collection_pages, report_pages)]
+        )
+        batches, steps, refusal = CollectionBatches(planner.responses), [], None
+        for spec in in_run_order(manifest):
+            if spec.table_name not in retired and (request := _failed_request(spec, planner, tracker)):
+                refusal = FailedPullError(spec.table_name, request)
+                break
+            steps.append(partial(prepare, batches, planner, tracker, spec))
+        with closing(run_concurrently(spark, steps)) as loads:
             for load in loads:
                 if before_commit:
                     before_commit(load)
                 report.loads[load.table] = load.commit()
+        if refusal:
+            raise refusal
     except Exception as error:
         log.error("the run stopped after %d tables: %s", len(report.loads), error)
         report.error = error
@@ -101,7 +156,7 @@ def sync_landing(
     landing: Landing, warehouse: Warehouse, landed: Callable[[DataFrame], DataFrame] | None = None, **options: Any
 ) -> RunReport:
     """`sync_manifest` on a landing folder. `landed` narrows its pages, to run as of an earlier pull."""
-    pages = [landing.responses(name) for name in ("collection_pages", "report_pages")]
+    pages = [landing.table(name) for name in ("collection_pages", "report_pages")]
     if landed:
         pages = map(landed, pages)
     return sync_manifest(landing.table("sync_manifest"), *pages, warehouse, **options)

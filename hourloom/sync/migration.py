@@ -6,56 +6,58 @@ fractions, anything to text, a single value to an array of one. A column never n
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.functions.columns import column
+from hourloom.operators.joins import stack
 from hourloom.operators.schema import widen_type
-from hourloom.session import run_concurrently, small_table
-from hourloom.sync.collections import CollectionBatches, prepare_collection
+from hourloom.session import small_table
+from hourloom.sources.schemas import LANDED_TABLES
+from hourloom.storage import materialize
+from hourloom.sync.manifest import TRACKER, last_synced_pull, sync_manifest
+from hourloom.sync.tables import Load
 from hourloom.warehouse import Warehouse
 
 _REPORT_COLUMNS = """
-    endpoint string, extract_no bigint, column_name string, stored_type string, arriving_type string,
+    table_name string, extract_no bigint, column_name string, stored_type string, arriving_type string,
     new_type string, migrated boolean, target_rows bigint, filled_rows bigint
 """
 
 
-def _changes_type(batches: CollectionBatches, endpoint: str) -> bool:
-    seen = {(f.name, f.dataType) for pull in batches.extracts(endpoint) for f in batches.schemas[endpoint, pull]}
-    return len(seen) > len(dict(seen))
-
+def _with_unlisted_collections(manifest: DataFrame, responses: DataFrame) -> DataFrame:
+    unlisted = responses.select("endpoint").dropna().distinct().join(manifest, "endpoint", "left_anti")
+    last = unlisted.withColumns({"table_name": F.col("endpoint"), "run_order": F.lit(2**63 - 1)})
+    return stack([manifest.where(~F.col("source_kind").eqNullSafe(TRACKER)), last])
 
-def _sync_and_report(warehouse: Warehouse, batches: CollectionBatches, endpoint: str) -> list[tuple]:
-    report = []
-    for extract_no in batches.extracts(endpoint):
-        schema = batches.schemas[endpoint, extract_no]
-        stored = dict(warehouse.read(endpoint).dtypes) if warehouse.exists(endpoint) else {}
-        arriving = {field.name: field.dataType.simpleString() for field in schema}
-        changed = [name for name in arriving if name in stored and stored[name] != arriving[name]]
 
-        records = batches.records(endpoint, extract_no)
-        load = prepare_collection(warehouse, endpoint, records, schema, policy=widen_type).commit()
-        if changed:
-            table = warehouse.read(endpoint)
-            now = dict(table.dtypes)
-            counts = table.agg(*[F.count(column(name)) for name in changed]).first()
-            for name, filled in zip(changed, counts, strict=True):
-                types = (stored[name], arriving[name], now[name])
-                report.append((endpoint, extract_no, name, *types, now[name] != stored[name], load.draft.rows, filled))
-    return report
+def _describe(load: Load, extract_no: int) -> list[tuple]:
+    changes = load.findings.get("type_changes")
+    if not changes:
+        return []
+    table = load.warehouse.read(load.table)
+    rows, *filled = table.agg(F.count("*"), *[F.count(column(change.column)) for change in changes]).first()
+    return [
+        (load.table, extract_no, *change, change.new_type != change.stored_type, rows, count)
+        for change, count in zip(changes, filled, strict=True)
+    ]
 
 
-def migrate_collections(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Sync every pull of each collection in which a field changes type, into a table of its name.
+def migrate_collections(manifest: DataFrame, responses: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Sync the landed pulls of the planner in turn, widening any column that cannot hold what arrives.
 
-    Returns one row per pull and column that arrived with another type than was stored: the three
-    types, whether the table was `migrated`, and its rows and non-null values afterwards.
+    A table skips the pulls before the last that it has. A collection that the manifest does not list
+    goes to a table of its own name. Returns one row per pull and column that arrived with another type
+    than was stored: the three types, whether the table was `migrated`, and its rows and non-null values then.
     """
-    batches = CollectionBatches(responses)
-    changing = [endpoint for endpoint in batches.endpoints() if _changes_type(batches, endpoint)]
-    syncs = [partial(_sync_and_report, warehouse, batches, endpoint) for endpoint in changing]
-    reports = run_concurrently(warehouse.spark, syncs)
-    return small_table(warehouse.spark, [row for report in reports for row in report], _REPORT_COLUMNS)
+    spark, manifest = warehouse.spark, materialize(_with_unlisted_collections(manifest, responses))
+    tables = [spec.table_name for spec in manifest.collect()]
+    no_report, described = small_table(spark, [], LANDED_TABLES["report_pages"]), []
+    for (extract_no,) in sorted(responses.select("extract_no").distinct().collect()):
+        due = [table for table in tables if last_synced_pull(warehouse, table) <= extract_no]
+        pages = responses.where(F.col("extract_no") == extract_no)
+        run = sync_manifest(
+            manifest.where(F.col("table_name").isin(due)), pages, no_report, warehouse, policy=widen_type
+        )
+        described += [row for load in run.raise_for_error().loads.values() for row in _describe(load, extract_no)]
+    return small_table(spark, described, _REPORT_COLUMNS)

@@ -1,19 +1,20 @@
-"""Landing one new pull of everything that a manifest needs."""
+"""Landing one new pull of everything that a manifest needs, and syncing it."""
 
 from __future__ import annotations
 
 from datetime import UTC, date, datetime
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from hourloom.session import small_table
+from hourloom.session import run_concurrently, small_table
 from hourloom.sources.landing import Landing
-from hourloom.sources.paging import Fetch, RetryPolicy, daily_slices, pull_collections, pull_report
-from hourloom.sync.manifest import RETIRED_TABLES, TRACKER
+from hourloom.sources.paging import Fetch, RetryPolicy, Source, daily_slices, pull_collections, pull_report
+from hourloom.sync.manifest import LOOKUP_ENDPOINTS, RETIRED_TABLES, TRACKER, RunReport, sync_manifest
+from hourloom.warehouse import Warehouse
 
-# Entries are linked through these collections, whether or not the manifest stores them.
-_LOOKUP_ENDPOINTS = ["people", "projects"]
+_CHAIN = "extract_no bigint, pulled_at timestamp, endpoint string, slice_no bigint, filters map<string, string>"
 
 
 def _next_extract(landing: Landing) -> int:
@@ -21,30 +22,65 @@ def _next_extract(landing: Landing) -> int:
     return max((rows.select(F.max("extract_no")).first()[0] or 0 for rows in landed), default=0) + 1
 
 
-def pull_manifest(
+def _collections(manifest: DataFrame) -> list[Row]:
+    return [
+        spec for spec in manifest.collect() if spec.source_kind != TRACKER and spec.table_name not in RETIRED_TABLES
+    ]
+
+
+def next_pull(
+    landing: Landing, planner: Fetch, tracker: Fetch, first_day: date | None = None, last_day: date | None = None
+) -> tuple[Source, Source]:
+    """What to ask the planner and the tracker for, as the landing folder's next extract.
+
+    The report is cut into days, and covers the trailing window unless days are given. A collection is
+    one chain of cursors, unless the manifest lists `slices` for it: sets of request parameters that
+    together cover it, and that are then fetched in parallel.
+    """
+    pull = _next_extract(landing), datetime.now(UTC)
+    slices = dict.fromkeys(LOOKUP_ENDPOINTS)
+    slices |= {spec.endpoint: spec.slices for spec in _collections(landing.table("sync_manifest"))}
+    chains = [(*pull, name, *numbered) for name, filters in slices.items() for numbered in enumerate(filters or [{}])]
+    days = daily_slices(
+        small_table(landing.spark, [pull], "extract_no bigint, pulled_at timestamp"), first_day, last_day
+    )
+    return Source(small_table(landing.spark, chains, _CHAIN), planner), Source(days, tracker)
+
+
+def pull_sources(
+    landing: Landing, planner: Source, tracker: Source, retry: RetryPolicy = RetryPolicy(), tasks: int | None = None
+) -> DataFrame:
+    """Land the responses of both services. Returns one row per chain and slice, with its `outcome` and counts."""
+    collections, report = run_concurrently(
+        landing.spark,
+        [
+            lambda: pull_collections(*planner, landing.path("collection_pages"), retry=retry, tasks=tasks),
+            lambda: pull_report(*tracker, landing.path("report_pages"), retry=retry, tasks=tasks),
+        ],
+    )
+    report = report.withColumns({"endpoint": F.lit("report"), "records": F.col("entries")})
+    return collections.union(report.select(*collections.columns))
+
+
+def pull_and_sync(
+    manifest: DataFrame,
+    planner: Source,
+    tracker: Source,
     landing: Landing,
-    planner: Fetch,
-    tracker: Fetch,
+    warehouse: Warehouse,
+    full_refresh: bool = False,
     *,
-    first_day: date | None = None,
-    last_day: date | None = None,
     retry: RetryPolicy = RetryPolicy(),
     tasks: int | None = None,
-) -> DataFrame:
-    """Pull the manifest's collections and the tracker's report into the landing folder, as its next extract.
+    **options: Any,
+) -> RunReport:
+    """Pull what the manifest needs into the landing folder, then `sync_manifest` with the `options`.
 
-    The report covers the trailing window unless days are given. Returns one row per collection and day
-    of the report, with its `outcome` and counts.
+    Nothing is written to the warehouse before the pull has ended, and the run stops at the first table
+    that needs a request which failed.
     """
-    this_pull = [(_next_extract(landing), datetime.now(UTC))]
-    pull = small_table(landing.spark, this_pull, "extract_no bigint, pulled_at timestamp")
-    specs = landing.table("sync_manifest").collect()
-    listed = [spec.endpoint for spec in specs if spec.source_kind != TRACKER and spec.table_name not in RETIRED_TABLES]
-    endpoint = F.explode(F.lit(sorted({*listed, *_LOOKUP_ENDPOINTS}))).alias("endpoint")
-
-    chains = pull.select("*", endpoint, F.lit(0).cast("bigint").alias("slice_no"))
-    slices = daily_slices(pull, first_day, last_day)
-    collections = pull_collections(chains, planner, landing.path("collection_pages"), retry=retry, tasks=tasks)
-    report = pull_report(slices, tracker, landing.path("report_pages"), retry=retry, tasks=tasks)
-    report = report.withColumns({"endpoint": F.lit("report"), "records": F.col("entries")})
-    return collections.union(report.select(*collections.columns))
+    needed = {*LOOKUP_ENDPOINTS, *(spec.endpoint for spec in _collections(manifest))}
+    chains = planner.chains.where(F.col("endpoint").isin(*needed))
+    pull_sources(landing, planner._replace(chains=chains), tracker, retry, tasks)
+    pages = landing.table("collection_pages"), landing.table("report_pages")
+    return sync_manifest(manifest, *pages, warehouse, full_refresh, **options)

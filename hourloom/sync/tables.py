@@ -7,13 +7,13 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql.types import StructType
 
 from hourloom.operators.dedupe import keep_latest, key_duplication
 from hourloom.operators.merge import upsert_rows
 from hourloom.operators.schema import TypePolicy, conform, evolve_type, keep_type, refuse_change
-from hourloom.warehouse import Draft, Warehouse
+from hourloom.warehouse import Draft, Part, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -39,10 +39,30 @@ class Load:
             log.info("%s: nothing to load", self.table)
         else:
             self.warehouse.publish(self.draft)
-            log.info("%s: processed %d rows, now holds %d", self.table, self.rows_processed, self.draft.rows)
+            counts = self.rows_processed, self.draft.rows, len(self.draft.kept)
+            log.info("%s: processed %d rows, wrote %d, and left %d files as they were", self.table, *counts)
         return self
 
 
+def draft_upsert(
+    warehouse: Warehouse,
+    table: str,
+    batch: DataFrame,
+    key: str,
+    policy: TypePolicy = refuse_change,
+    *,
+    unique: bool = False,
+    group_by: Column | None = None,
+) -> Draft:
+    """Write the result of `upsert_rows`. Unless the schema changes, only files with a batch key are redone."""
+    part = Part(warehouse.get(table), {})
+    if part.rows is not None:
+        stored = part.rows.schema
+        if evolve_type(stored, batch.schema, policy).simpleString() == stored.simpleString():
+            part = warehouse.part_with(table, conform(batch, StructType([stored[key]])))
+    return warehouse.draft(table, upsert_rows(part.rows, batch, key, policy, unique), part.other_files, group_by)
+
+
 def upsert_table(
     warehouse: Warehouse,
     table: str,
@@ -58,7 +78,9 @@ def upsert_table(
     `arrival` breaks ties between versions, and the columns in `unstored` are left out of the table.
     """
     winners = keep_latest(batch, key, arrival).drop(*unstored)
-    return warehouse.replace(table, upsert_rows(warehouse.get(table), winners, key, policy))
+    draft = draft_upsert(warehouse, table, winners, key, policy)
+    warehouse.publish(draft)
+    return draft
 
 
 def audit_key(table: str, rows: DataFrame, key: str) -> Row:

@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 from hourloom.entries.facts import ENTRY_KEY, current_facts, flatten
 from hourloom.entries.lookups import Lookups
 from hourloom.entries.profile import coverage_measures, profile_measures, reconcile
-from hourloom.functions.times import Period, utc_date
+from hourloom.functions.times import Period, month_start, utc_date
 from hourloom.operators.dedupe import keep_first, keep_latest
 from hourloom.operators.merge import refresh_rows, upsert_rows
 from hourloom.session import run_concurrently
-from hourloom.sync.tables import Load, audit_key, remove_duplicates, staging_table
-from hourloom.warehouse import Warehouse
+from hourloom.sync.tables import Load, audit_key, draft_upsert, remove_duplicates, staging_table
+from hourloom.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
+# Noted on a table that this sync wrote, whose keys the next run therefore need not count.
+_UNIQUE = "unique_entry_ids"
+
 # Among the findings, the plain names belong to the profile of the raw batch.
 _LOADED_HOURS = {"billable_hours": "fact_billable_hours", "non_billable_hours": "fact_non_billable_hours"}
 
@@ -38,14 +41,20 @@ def _report(table: str, findings: dict[str, Any]) -> None:
             log.warning("%s: %s", table, warning.format(**findings))
 
 
-def _merged(warehouse: Warehouse, table: str, staged: DataFrame, full_refresh: bool) -> DataFrame:
+def _draft_merge(warehouse: Warehouse, table: str, staged: DataFrame, full_refresh: bool) -> Draft:
+    """Each month has its own files, so a pull rewrites the months that its entries are or were in, and no others."""
     batch = keep_first(staged.dropna(subset=ENTRY_KEY), [ENTRY_KEY], ["seq"]).drop("seq")
-    target = warehouse.get(table)
+    target, month = warehouse.get(table), month_start("date")
+    unchecked = target is not None and ENTRY_KEY in target.columns and not warehouse.notes(table).get(_UNIQUE)
     if full_refresh:
-        return refresh_rows(target, batch)
-    if target is not None and ENTRY_KEY in target.columns and audit_key(table, target, ENTRY_KEY).duplicates:
-        target = keep_latest(target, ENTRY_KEY)
-    return upsert_rows(target, batch, ENTRY_KEY, unique=True)
+        draft = warehouse.draft(table, refresh_rows(target, batch), group_by=month)
+    elif unchecked and audit_key(table, target, ENTRY_KEY).duplicates:
+        merged = upsert_rows(keep_latest(target, ENTRY_KEY), batch, ENTRY_KEY, unique=True)
+        draft = warehouse.draft(table, merged, group_by=month)
+    else:
+        draft = draft_upsert(warehouse, table, batch, ENTRY_KEY, unique=True, group_by=month)
+    draft.notes[_UNIQUE] = True
+    return draft
 
 
 def prepare_facts(warehouse: Warehouse, table: str, facts: DataFrame, *, full_refresh: bool = False) -> Load:
@@ -67,7 +76,7 @@ def prepare_facts(warehouse: Warehouse, table: str, facts: DataFrame, *, full_re
         [
             staged.agg(*profile_measures(), *coverage_measures(F.lit(1))).first,
             reconcile(staged).withColumnsRenamed(_LOADED_HOURS).first,
-            lambda: warehouse.draft(table, _merged(warehouse, table, staged, full_refresh)),
+            lambda: _draft_merge(warehouse, table, staged, full_refresh),
         ],
     )
     findings = measured.asDict() | reconciled.asDict()

@@ -1,37 +1,59 @@
-"""Named Parquet tables that are replaced all at once or not at all.
+"""Named Parquet tables that change all at once or not at all.
 
 Spark cannot overwrite a Parquet folder that it is reading, and an overwrite that fails leaves the
 folder empty. So every write goes to a new folder, `<root>/<table>/<version>-<random>/data`, and
 counts only once an empty `_PUBLISHED` file stands beside it. Readers take the newest such folder.
+A merge writes only the files that it changes, and its `_contents.json` names the older ones that it keeps.
 Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from typing import Any
+import copy
+import json
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Any, NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hourloom.functions.columns import column, unused_name
+from hourloom.operators.joins import lookup_join
 from hourloom.storage import FileSystem, OwnFolder, scratch_folder, write_measured
 
 PUBLISHED = "_PUBLISHED"
 DROPPED = "_DROPPED"
+_CONTENTS = "_contents.json"
+
+# Once this many writes have left files under this size, the next merge rewrites those as larger ones.
+_SMALL_WRITES = 16
+_SMALL_FILE = 16 << 20
 
 
 @dataclass(frozen=True)
 class Draft:
-    """New contents of a table: fully written, but invisible until published."""
+    """New contents of a table: fully written, but invisible until published.
+
+    `rows` were written, beside the older files in `kept`. `notes` are stored with the version.
+    """
 
     table: str
     folder: OwnFolder
     schema: StructType
     rows: int
     measures: Mapping[str, Any]
+    kept: Mapping[str, int]
+    notes: dict[str, Any] = field(default_factory=dict)
+
+
+class Part(NamedTuple):
+    """The rows of some of a table's files, and the paths and sizes of its other files."""
+
+    rows: DataFrame | None
+    other_files: Mapping[str, int]
 
 
 class Warehouse:
@@ -48,15 +70,27 @@ class Warehouse:
         self._files = FileSystem(spark, self.root)
         self._inherited = inherited or {}
         self._written: dict[str, Draft] = {}
+        self._known_contents: dict[str, dict[str, Any]] = {}
+        self._step: str | None = None
+        self._this_attempt: set[str] = set()
+
+    def attempt(self, step: str) -> Warehouse:
+        """The warehouse for one attempt at a named step, which may have been begun or done before.
+
+        It does not see what earlier attempts left on top of a table, so the step counts once.
+        """
+        view = copy.copy(self)
+        view._step, view._this_attempt = step, set()
+        return view
 
     def get(self, table: str, before: int | None = None) -> DataFrame | None:
         """The table's rows, or None if it does not exist. `before` ignores that version and later ones."""
         folder = self._published(table, before)
         if folder is None:
             return self._inherited.get(table)
-        if folder in self._written:
-            return self.spark.read.schema(self._written[folder].schema).parquet(f"{folder}/data")
-        return None if self._files.exists(f"{folder}/{DROPPED}") else self.spark.read.parquet(f"{folder}/data")
+        if self._files.exists(f"{folder}/{DROPPED}"):
+            return None
+        return self._scan(table, [f"{_name(folder)}/data", *self._contents(folder)["kept"]], self._schema(folder))
 
     def read(self, table: str) -> DataFrame:
         rows = self.get(table)
@@ -74,27 +108,72 @@ class Warehouse:
 
     def count(self, table: str) -> int | None:
         """The number of rows stored, or None if the table does not exist."""
-        if own := self._written.get(self._published(table)):
+        if (own := self._written.get(self._published(table))) and not own.kept:
             return own.rows
         return self.read(table).count() if self.exists(table) else None
 
-    def draft(self, table: str, rows: DataFrame, version: int | None = None, **measures: Column) -> Draft:
-        """Write the table's next contents. `measures` are aggregates to compute along the way."""
-        folder = self._new_version(table, version)
-        values = write_measured(rows, f"{folder.path}/data", rows_written=F.count("*"), **measures)
-        return Draft(table, folder, rows.schema, values["rows_written"], values)
+    def notes(self, table: str) -> dict[str, Any]:
+        """What the table's last write noted, with the `step` that it was part of, if any."""
+        folder = self._published(table)
+        return self._contents(folder)["notes"] if folder else {}
+
+    def data_files(self, table: str) -> dict[str, int]:
+        """The sizes of the table's files here, by their paths within its folder."""
+        folder = self._published(table)
+        return self._files_of(folder) if folder else {}
+
+    def part_with(self, table: str, keys: DataFrame) -> Part:
+        """The files that hold any of the distinct `keys`. Only the key columns are read to find them."""
+        rows, files = self.get(table), self.data_files(table)
+        if not files:
+            return Part(rows, {})
+        file = unused_name("file", keys.columns)
+        located = rows.select(*map(column, keys.columns), rows.metadataColumn("_metadata")["file_path"].alias(file))
+        holders = lookup_join(located, keys, keys.columns, "left_semi").select(file).distinct()
+        names = {_file_identity(unquote(path)) for (path,) in holders.collect()}
+        touched = [path for path in files if _file_identity(path) in names]
+        others = {path: size for path, size in files.items() if _file_identity(path) not in names}
+        return Part(self._scan(table, touched, rows.schema) if touched else rows.limit(0), others)
+
+    def draft(
+        self,
+        table: str,
+        rows: DataFrame,
+        keeping: Mapping[str, int] | None = None,
+        group_by: Column | None = None,
+        **measures: Column,
+    ) -> Draft:
+        """Write the table's next contents: the rows, and the files in `keeping`, which have the same schema.
+
+        Rows that differ in `group_by` go to different files, so that later merges leave more files alone.
+        `measures` are aggregates of the rows to compute along the way.
+        """
+        folder = self._new_version(table)
+        values = write_measured(rows, f"{folder.path}/data", group_by, rows_written=F.count("*"), **measures)
+        kept = self._gather_small_files(table, folder.path, keeping or {}, rows.schema)
+        return Draft(table, folder, rows.schema, values["rows_written"], values, kept)
+
+    def drafted_rows(self, draft: Draft) -> DataFrame:
+        """The rows that the draft wrote, without those that it kept."""
+        return self._scan(draft.table, [f"{_name(draft.folder.path)}/data"], draft.schema)
 
     def publish(self, draft: Draft) -> None:
         """Make the draft the table's contents, unless a later version has overtaken it."""
-        current = self._published(draft.table)
-        if current is not None and _version(current) > _version(draft.folder.path):
+        folder, current = draft.folder.path, self._published(draft.table)
+        if current is not None and _version(current) > _version(folder):
             raise RuntimeError(f"{draft.table!r} already has the newer version {_version(current)}")
-        self._files.touch(f"{draft.folder.path}/{PUBLISHED}")
-        self._written[draft.folder.path] = draft
-
-    def replace(self, table: str, rows: DataFrame, version: int | None = None, **measures: Column) -> Draft:
+        notes = draft.notes | ({"step": self._step} if self._step else {})
+        contents = {"schema": draft.schema.jsonValue(), "kept": draft.kept, "notes": notes}
+        self._files.write_text(f"{folder}/{_CONTENTS}", json.dumps(contents))
+        self._files.touch(f"{folder}/{PUBLISHED}")
+        self._known_contents[folder], self._written[folder] = contents, draft
+        self._this_attempt.add(folder)
+
+    def replace(
+        self, table: str, rows: DataFrame, keeping: Mapping[str, int] | None = None, **measures: Column
+    ) -> Draft:
         """Create the table, or replace its rows and schema. A failure leaves it as it was."""
-        draft = self.draft(table, rows, version, **measures)
+        draft = self.draft(table, rows, keeping, **measures)
         self.publish(draft)
         return draft
 
@@ -128,23 +207,66 @@ class Warehouse:
             self.read(table).createOrReplaceTempView(f"`{table}`")
 
     def superseded(self, table: str) -> list[str]:
-        """The table's folders that retention rules may delete.
+        """The table's folders and files that retention rules may delete.
 
-        The version before the current one is not among them: running queries may still read it, and so
-        does a streaming batch that is repeated after a crash.
+        What the version before the current one needs is not among them: running queries may still read
+        it, and so does a step that is repeated after a crash.
         """
-        current = self._published(table)
-        previous = current and self._published(table, before=_version(current))
-        return [folder for folder in self._folders(table) if previous and folder < previous]
+        recent = self._recent(table, steps=2)
+        needed = {path for folder in recent for path in self._files_of(folder)}
+        paths = []
+        for folder in self._folders(table):
+            if len(recent) > 1 and folder < recent[-1]:
+                own = self._files_in(folder)
+                unneeded = [f"{self._table_folder(table)}/{path}" for path in own if path not in needed]
+                paths += [folder] if len(unneeded) == len(own) else unneeded
+        return paths
 
     def discard_own_versions(self, table: str, keep: int) -> None:
-        """Free the table's versions that this very object wrote, except the newest `keep` of them."""
-        own = [folder for folder, draft in list(self._written.items()) if draft.table == table]
-        kept = sorted(set(map(_version, own)))[-keep:]
-        for folder in own:
-            if _version(folder) not in kept:
+        """Free the table's versions that this very object wrote and that the newest `keep` do not need."""
+        recent = self._recent(table, keep)
+        needed = {
+            path.partition("/")[0] for folder in recent for path in (_name(folder), *self._contents(folder)["kept"])
+        }
+        for folder, draft in list(self._written.items()):
+            if draft.table == table and _name(folder) not in needed:
+                del self._known_contents[folder]
                 self._written.pop(folder).folder.remove()
 
+    def _scan(self, table: str, paths: Iterable[str], schema: StructType | None) -> DataFrame:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        parent = self._table_folder(table)
+        return reader.parquet(*[f"{parent}/{path}" for path in paths], recursiveFileLookup=True)
+
+    def _gather_small_files(
+        self, table: str, folder: str, files: Mapping[str, int], schema: StructType
+    ) -> dict[str, int]:
+        small = {path: size for path, size in files.items() if size < _SMALL_FILE}
+        if len({path.partition("/")[0] for path in small}) < _SMALL_WRITES:
+            return dict(files)
+        tasks = 1 + sum(small.values()) // (4 * _SMALL_FILE)
+        self._scan(table, small, schema).coalesce(tasks).write.parquet(f"{folder}/gathered")
+        return {path: size for path, size in files.items() if path not in small} | self._files_in(folder, "gathered/")
+
+    def _contents(self, folder: str) -> dict[str, Any]:
+        if folder not in self._known_contents:
+            path, contents = f"{folder}/{_CONTENTS}", {"schema": None, "kept": {}, "notes": {}}
+            if self._files.exists(path):
+                contents = json.loads(self._files.read_text(path))
+            self._known_contents[folder] = contents
+        return self._known_contents[folder]
+
+    def _schema(self, folder: str) -> StructType | None:
+        stored = self._contents(folder)["schema"]
+        return stored and StructType.fromJson(stored)
+
+    def _files_in(self, folder: str, part: str = "") -> dict[str, int]:
+        sizes = self._files.file_sizes(f"{folder}/{part}")
+        return {f"{_name(folder)}/{part}{path}": size for path, size in sizes.items() if path.endswith(".parquet")}
+
+    def _files_of(self, folder: str) -> dict[str, int]:
+        return self._files_in(folder, "data/") | self._contents(folder)["kept"]
+
     def _table_folder(self, table: str) -> str:
         return self._files.uri(f"{self.root}/{quote(table, safe='').replace('.', '%2E')}")
 
@@ -152,17 +274,40 @@ class Warehouse:
         parent = self._table_folder(table)
         return [f"{parent}/{name}" for name in self._files.children(parent) if name[0].isdigit()]
 
-    def _published(self, table: str, before: int | None = None) -> str | None:
+    def _history(self, table: str) -> Iterator[tuple[str, str]]:
+        """The published folders, newest first, each with its step. A write outside any is a step of its own."""
         for folder in reversed(self._folders(table)):
-            if (before is None or _version(folder) < before) and self._files.exists(f"{folder}/{PUBLISHED}"):
+            if self._files.exists(f"{folder}/{PUBLISHED}"):
+                yield folder, self._contents(folder)["notes"].get("step", folder)
+
+    def _recent(self, table: str, steps: int) -> list[str]:
+        folders, seen = [], set()
+        for folder, step in self._history(table):
+            seen.add(step)
+            if len(seen) > steps:
+                break
+            folders.append(folder)
+        return folders
+
+    def _published(self, table: str, before: int | None = None) -> str | None:
+        for folder, step in self._history(table):
+            if (before is None or _version(folder) < before) and (step != self._step or folder in self._this_attempt):
                 return folder
         return None
 
-    def _new_version(self, table: str, version: int | None = None) -> OwnFolder:
-        if version is None:
-            version = max(map(_version, self._folders(table)), default=-1) + 1
+    def _new_version(self, table: str) -> OwnFolder:
+        version = max(map(_version, self._folders(table)), default=-1) + 1
         return self._files.new_folder(self._table_folder(table), f"{version:010d}")
 
 
+def _name(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
+def _file_identity(path: str) -> tuple[str, ...]:
+    """A task gives its files in all groups the same name, so it takes the folder to tell them apart."""
+    return tuple(path.split("/")[-2:])
+
+
 def _version(folder: str) -> int:
-    return int(folder.rpartition("/")[2].partition("-")[0])
+    return int(_name(folder).partition("-")[0])

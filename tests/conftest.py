@@ -9,7 +9,7 @@ from tests.dirty_data import DirtyData
 from tests.support import write_landing
 
 settings.register_profile(
-    "spark", max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+    "spark", max_examples=25, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
 )
 settings.load_profile("spark")
 

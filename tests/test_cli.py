@@ -42,12 +42,13 @@ def test_sync_prints_its_report_and_fails_loudly(tmp_path, warehouse, capsys):
             sync_manifest=[{"table_name": "t", "run_order": 1, "endpoint": "things"}],
             collection_pages=[collection_page("things", [{"id": 1, "v": value}])],
         )
-        code = cli.main(["sync", "--landing", folder, "--warehouse", warehouse.root, "--on-type-change", "fail"])
+        code = cli.main(["sync", "--landing", folder, "--warehouse", warehouse.root])
         return code, json.loads(capsys.readouterr().out)
 
     assert sync("first", 1) == (0, {"status": "ok", "total_rows": 1, "per_table": {"t": 1}})
     code, report = sync("second", "text")
     assert (code, report["message"]) == (1, "v is stored as bigint but arrives as string")
+    assert (cli.main(["truncate", "--warehouse", warehouse.root, "t"]), warehouse.count("t")) == (0, 0)
 
 
 def test_pull_sends_headers_from_the_environment_and_reports_what_is_unfinished(tmp_path, monkeypatch, capsys):

@@ -12,16 +12,17 @@ from tests.support import differences, sample_data, sql_result
 
 
 @pytest.fixture(scope="module")
-def folders(dirty_landing, empty_landing):
-    return {"sample": sample_data("sf0.01"), "dirty": dirty_landing, "empty": empty_landing}
+def folder_of(dirty_landing, empty_landing):
+    made = {"dirty": dirty_landing, "empty": empty_landing}
+    return lambda data: made.get(data) or sample_data("sf0.01")
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
+def results(request, spark, folder_of):
     """The selected jobs, run a few at a time, since each mostly waits on small stages."""
 
     def run(job, data):
-        return JOBS[job](spark, folders[data]).toArrow()
+        return JOBS[job](spark, folder_of(data)).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
@@ -31,7 +32,7 @@ def results(request, spark, folders):
 
 @pytest.mark.parametrize("data", ["sample", "dirty", "empty"])
 @pytest.mark.parametrize("job", sql.names())
-def test_job_matches_its_sql(results, folders, job, data):
-    expected = sql_result(sql.statement(job), folders[data])
+def test_job_matches_its_sql(results, folder_of, job, data):
+    expected = sql_result(sql.statement(job), folder_of(data))
     assert differences(results[job, data].result(), expected) == ""
     assert expected.num_rows or data != "sample"

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from hourloom.plans.audits import schema_drift
 from hourloom.plans.ingest import evolve_schema, load_inferred_json, scan_cursor_pages, unpack_pages
 from hourloom.sources.inference import infer_schemas, with_documented_types
 from hourloom.sources.landing import Landing
@@ -108,6 +109,20 @@ def test_records_and_objects_without_fields_are_staged_and_can_gain_some(spark,
     assert fields == [("bare", 1), ("bare.y", 2), ("late", 1), ("late.x", 2)]
 
 
+def test_any_keys_mixed_values_and_long_integers_are_described(spark, tmp_path):
+    first = [{"owner": "x", "n": 1, "m": 1, "userId": 1}, {"m": {"k": [2, {"deep": None}]}}]
+    second = [{"owner": {"name": "y"}, "n": 10**19 + 1, "x": 9600.0, "userID": True, "userId": 2}]
+    pages = [collection_page("things", first), collection_page("things", second, extract_no=2)]
+    folder = write_landing(tmp_path, collection_pages=pages)
+    kinds = dict(rows_of(load_inferred_json(spark, folder), "column_name", "data_kind"))
+    assert kinds == {"n": "bigint", "owner": "struct", "userID": "boolean", "userId": "bigint", "x": "double"}
+    assert dict(rows_of(evolve_schema(spark, folder), "field_path", "added_in")) == {
+        **dict.fromkeys(["m", "m.k", "m.k.deep", "n", "owner", "userId"], 1),
+        **dict.fromkeys(["owner.name", "userID", "x"], 2),
+    }
+    assert rows_of(schema_drift(spark, folder).where("drift = 'retyped'"), "field_name") == [("owner",)]
+
+
 def test_unpacked_tables_keep_every_value_and_the_order_of_arrival(spark, dirty_landing, tmp_path):
     unpack_pages(spark, dirty_landing, str(tmp_path))
     pages, unpacked = Landing(spark, dirty_landing), Landing(spark, tmp_path)

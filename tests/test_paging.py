@@ -4,20 +4,25 @@ from __future__ import annotations
 
 import io
 import json
+from dataclasses import replace
 from datetime import date
 from urllib.error import HTTPError
 
 import pytest
 
+from hourloom.plans.audits import page_audit, pages_to_refetch
+from hourloom.plans.runs import pull_and_sync_dataset
 from hourloom.session import small_table
 from hourloom.sources.http import PlannerApi, TrackerApi
 from hourloom.sources.landing import Landing
 from hourloom.sources.pages import collection_record_texts
 from hourloom.sources.paging import Request, Response, RetryPolicy, daily_slices, pull_collections
-from hourloom.sources.recorded import NO_WAITING, record_service
+from hourloom.sources.recorded import NO_WAITING, recorded_planner
 from hourloom.sync.manifest import sync_landing
-from hourloom.sync.pull import pull_manifest
-from tests.support import PULLED_AT, collection_page, landed, rows_of
+from hourloom.sync.pull import next_pull, pull_and_sync, pull_sources
+from tests.support import PULLED_AT, collection_page, landed, report_page, rows_of, write_landing
+
+TWO_DAYS = date(2024, 3, 4), date(2024, 3, 5)
 
 
 def chains_for(spark, *endpoints):
@@ -61,17 +66,25 @@ def test_waits_double_up_to_a_limit_and_throttling_adds_a_pause():
     assert RetryPolicy().wait_after(0, 429) == 3
 
 
-def test_a_recorded_chain_is_played_back_across_files_and_row_groups(spark, tmp_path):
+def test_a_recorded_chain_is_played_back_in_any_order_of_landing(spark, tmp_path):
     def page(number):
         body = {"values": [{"filler": f"{number}." * 1500}], "nextCursor": str(number + 1) if number < 599 else None}
         return collection_page("long", [], body=json.dumps(body), request_cursor=str(number) if number else None)
 
     responses = landed(spark, "collection_pages", [page(number * 7 % 600) for number in range(600)])
-    chains, service = record_service(responses, ["extract_no", "endpoint", "slice_no"], "request_cursor", "cursor")
+    chains, service = recorded_planner(responses)
     outcomes = pull_collections(chains, service, str(tmp_path), retry=NO_WAITING)
     assert rows_of(outcomes, "outcome", "pages") == [("complete", 600)]
 
 
+@pytest.mark.parametrize(("attempts", "outcome"), [(2, "failed"), (7, "complete")])
+def test_playback_gives_as_many_attempts_as_the_retry_policy_allows(spark, tmp_path, attempts, outcome):
+    responses = [collection_page("people", [], status=status) for status in [500] * 6 + [200]]
+    source = recorded_planner(landed(spark, "collection_pages", responses))
+    outcomes = pull_collections(*source, str(tmp_path), retry=replace(NO_WAITING, attempts=attempts))
+    assert rows_of(outcomes, "outcome", "attempts") == [(outcome, attempts)]
+
+
 def test_the_trailing_window_is_cut_into_91_whole_days(spark):
     slices = rows_of(daily_slices(chains_for(spark, "report").drop("slice_no")), "slice_no", "range_start", "range_end")
     assert slices[0] == (0, "2024-04-01T00:00:00.000Z", "2024-04-01T23:59:59.999Z")
@@ -91,13 +104,82 @@ def test_pulls_land_as_successive_extracts_that_can_be_synced(spark, tmp_path, w
     (tmp_path / "sync_manifest.json").write_text(json.dumps(manifest))
     landing = Landing(spark, tmp_path)
     for _ in range(2):
-        outcomes = pull_manifest(landing, planner, tracker, first_day=date(2024, 3, 4), last_day=date(2024, 3, 5))
+        outcomes = pull_sources(landing, *next_pull(landing, planner, tracker, *TWO_DAYS))
     assert rows_of(outcomes, "endpoint") == [("people",), ("projects",), ("report",), ("report",)]
     sync_landing(landing, warehouse).raise_for_error()
     stored = rows_of(warehouse.read("time"), "entry_id", "description", "plan_person_id")
     assert stored == [("2024-03-04", "pull 2", 7), ("2024-03-05", "pull 2", 7)]
 
 
+def test_a_failed_pull_changes_nothing_and_shows_in_the_audits(spark, tmp_path, warehouse):
+    def run(failing):
+        def planner(request):
+            team = request.parameters.get("team", "1")
+            people = json.dumps({"values": [{"id": int(team), "email": f"{team}@x.test"}]})
+            return Response(500, "") if team in failing else Response(200, people)
+
+        def tracker(request):
+            day = request.parameters["range_start"][:10]
+            entries = json.dumps({"timeentries": [{"_id": day, "userEmail": "2@x.test"}]})
+            return Response(503, "") if day in failing else Response(200, entries)
+
+        sources = next_pull(landing, planner, tracker, *TWO_DAYS)
+        report = pull_and_sync(landing.table("sync_manifest"), *sources, landing, warehouse, True, retry=NO_WAITING)
+        return report.as_dict()
+
+    manifest = [
+        {"table_name": "time", "run_order": 1, "source_kind": "tracker"},
+        {"table_name": "people", "run_order": 2, "endpoint": "people", "slices": [{"team": "1"}, {"team": "2"}]},
+    ]
+    (tmp_path / "sync_manifest.json").write_text("\n".join(map(json.dumps, manifest)))
+    landing = Landing(spark, tmp_path)
+    assert run(failing=[]) == {"status": "ok", "total_rows": 4, "per_table": {"time": 2, "people": 2}}
+    files = {table: warehouse.data_files(table) for table in warehouse.tables()}
+
+    message = run(failing=["2"])["message"]
+    assert message == "time was not synced: the request for people (pull 2, slice 1, page 1) failed"
+    assert "the report (pull 3, slice 1, page 1)" in run(failing=["2024-03-05"])["message"]
+    assert sync_landing(landing, warehouse, full_refresh=True).as_dict()["status"] == "error"
+    assert {table: warehouse.data_files(table) for table in warehouse.tables()} == files
+    assert rows_of(warehouse.read("time"), "plan_person_id") == [(2,), (2,)]
+
+    losses = page_audit(spark, str(tmp_path)).where("lost_pages > 0")
+    assert rows_of(losses, "extract_no", "endpoint", "errors") == [(2, "people", 5), (3, "report", 5)]
+    assert rows_of(pages_to_refetch(spark, str(tmp_path))) == [(3, 1, 1, None)]
+
+
+def test_a_replayed_run_stops_at_the_first_table_with_a_failed_chain(spark, tmp_path):
+    def teams(extract_no):
+        return collection_page("teams", [], body='{"values": [{"id": 1}], "nextCursor": "lost"}', extract_no=extract_no)
+
+    kinds = {"people": None, "plan_actuals": None, "clients": None, "teams": None, "time": "tracker"}
+    folder = write_landing(
+        tmp_path,
+        sync_manifest=[
+            {"table_name": name, "run_order": order, "endpoint": name, "source_kind": kinds[name]}
+            for order, name in enumerate(kinds)
+        ],
+        collection_pages=[
+            *[collection_page("people", [], status=500)] * 6,
+            collection_page("people", [{"id": 1}, {"id": 2}, {}]),
+            collection_page("people", [{"id": 3}], extract_no=2),
+            teams(1),
+            teams(2),
+        ],
+        report_pages=[report_page([{"_id": "a"}], page_size=1), report_page([], extract_no=2)],
+    )
+    assert rows_of(pull_and_sync_dataset(spark, folder)) == [
+        (1, "clients", "synced", 0, None),
+        (1, "people", "synced", 3, 2),
+        (1, "teams", "synced", 1, 1),
+        (1, "time", "synced", 1, 1),
+        (2, "clients", "synced", 0, None),
+        (2, "people", "synced", 1, 1),
+        (2, "teams", "failed", None, 1),
+        (2, "time", "skipped", None, 1),
+    ]
+
+
 class Reply(io.BytesIO):
     status = 200
 

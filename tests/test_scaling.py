@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import re
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from hourloom.operators.date_ranges import greatest_covering
 from hourloom.operators.dedupe import keep_first, keep_latest
 from hourloom.operators.joins import lookup_join
 from hourloom.operators.merge import upsert_rows
 from hourloom.plans.catalog import JOBS
+from hourloom.sources import pages
+from hourloom.storage import materialize
 from tests.support import executed_plan, rows_of, settings, write_landing
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -51,6 +55,40 @@ def test_deduplicating_and_merging_shuffles_each_side_once(spark, hot_rows):
         assert final_plan(upsert_rows(target, batch, "key", unique=True)).count("Exchange hashpartitioning") == 2
 
 
+def test_report_bodies_are_read_and_parsed_once(spark, dirty_landing, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr(pages, "materialize", recording)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plans.append(final_plan(JOBS["scan_report_pages"](spark, dirty_landing)))
+    assert "".join(plans).count("parseJson(") == "".join(plans).count("body:string") == 1
+
+
+@pytest.mark.parametrize(("job", "tables"), [("first_per_key", 1), ("latest_per_key", 5)])
+def test_winners_and_their_copies_take_one_scan_and_one_shuffle(spark, dirty_landing, job, tables):
+    plan = final_plan(JOBS[job](spark, dirty_landing))
+    assert plan.count("FileScan") == plan.count("Exchange hashpartitioning") == tables
+
+
+def test_thousands_of_open_ranges_of_one_person_are_not_paired_with_their_dates(spark):
+    first = date(2000, 1, 1)
+    ranges = spark.range(3000).select(
+        (F.col("id") * 0).alias("person"),
+        F.date_add(F.lit(first), F.col("id").cast("int")).alias("startDate"),
+        F.when(F.col("id") % 3 == 0, F.lit(date.max)).otherwise(F.col("startDate")).alias("endDate"),
+        (F.col("id") % 1000).alias("value"),
+    )
+    days = ranges.select("person", F.col("startDate").alias("date"))
+    found = greatest_covering(ranges, days, ["person"], "value")
+    expected = [(first + timedelta(n), max(k % 1000 for k in [n, *range(0, n, 3)])) for n in range(3000)]
+    assert sorted((row.date, row.value) for row in found.collect()) == expected
+    assert not re.search(r"hashpartitioning\(person#\d+L?, \d+\)", final_plan(found))
+
+
 def test_a_report_reads_only_the_columns_and_pulls_that_it_needs(spark, dirty_landing):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = executed_plan(JOBS["person_project_hours"](spark, dirty_landing))

@@ -2,22 +2,36 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
+from hourloom.functions.columns import marked_name
+from hourloom.plans.streams import stream_quality_monitor, stream_sync_dataset
 from hourloom.sources.schemas import LANDED_TABLES
 from hourloom.streaming.batches import drain
 from hourloom.streaming.collections import collection_table
+from hourloom.streaming.dataset import PAGE_TABLES, DatasetStream, both_services
 from hourloom.streaming.entries import daily_project_totals, entry_sightings, entry_table, revised_entries
 from hourloom.streaming.inbox import read_inbox
-from hourloom.streaming.page_ledger import quarantine_log
+from hourloom.streaming.page_ledger import quarantined
 from hourloom.streaming.quality import quality_counters
 from hourloom.streaming.report_pages import fact_table
 from hourloom.streaming.sessions import work_sessions
+from hourloom.sync.time_entries import sync_entries
 from hourloom.warehouse import Warehouse
-from tests.support import arrow_table, collection_page, entry, lookups_of, report_page, rows_of
+from tests.support import (
+    PULLED_AT,
+    arrow_table,
+    collection_page,
+    entry,
+    landed,
+    lookups_of,
+    report_page,
+    rows_of,
+    write_landing,
+)
 
 
 class CrashingWarehouse(Warehouse):
@@ -108,7 +122,7 @@ def test_pages_are_withdrawn_and_reinstated_as_better_ones_arrive(feed, warehous
     assert seconds(deliver(page(1, 1, "c", extract_no=1), page(30, 2, "c", "d"), throttled)) == {"c": 30, "d": 30}
     assert seconds(deliver(page(20, 1, "x"))) == {"c": 1, "x": 20}
     assert seconds(deliver(page(10, 1, "a", "b"), page(20, 1, "x"))) == {"a": 10, "b": 10, "c": 30, "d": 30}
-    assert rows_of(quarantine_log(warehouse, "t").read(), "seq", "body") == [(99, throttled["body"])]
+    assert rows_of(quarantined(warehouse, "t"), "seq", "body") == [(99, throttled["body"])]
 
 
 def test_a_column_is_overwritten_only_by_pulls_that_have_it(feed):
@@ -118,3 +132,88 @@ def test_a_column_is_overwritten_only_by_pulls_that_have_it(feed):
     assert rows_of(table, "id", "desk", "floor") == [(1, "A", "3"), (3, None, "G")]
     table = deliver(collection_page("people", [{"id": 2, "desk": "B"}], 2, seq=21, extract_no=2))
     assert rows_of(table, "id", "desk") == [(1, None), (2, "B"), (3, None)]
+
+
+def test_streamed_keys_may_differ_only_in_case_and_ids_may_be_text(feed):
+    deliver = feed("collection_pages", collection_table, "people", "string")
+    table = deliver(collection_page("people", [{"id": "p1", "userID": "a", "userId": "b", "Desk": 1, "desk": "c"}]))
+    assert rows_of(table, "id", "userID", marked_name("userId"), "desk") == [("p1", "a", "b", "c")]
+
+
+def test_a_stream_takes_over_a_synced_table_and_a_small_batch_leaves_most_files_alone(spark, feed, warehouse):
+    lookups = lookups_of(spark, {}, {})
+    year = [entry(f"e{number}", 1, f"2023-{number % 12 + 1:02d}-05") for number in range(600)]
+    sync_entries(warehouse, "t", landed(spark, "time_entries", year), lookups)
+    deliver = feed("time_entries", entry_table, lookups)
+    deliver(entry("new", 1))
+    before = warehouse.data_files("t")
+    table = deliver(entry("e0", 9, "2023-07-01"))
+    assert len(before.keys() - warehouse.data_files("t").keys()) == 1 < len(before) - 10
+    assert rows_of(table.groupBy("duration_seconds").count()) == [(1, 600), (9, 1)]
+
+
+@pytest.mark.parametrize("layout", ["file", "folder"])
+def test_a_job_with_a_lasting_folder_takes_only_what_is_new(spark, tmp_path, layout):
+    folder, out_dir = write_landing(tmp_path / "landing", time_entries=[entry("a", 1), entry("b", 1)]), tmp_path / "out"
+    entries = tmp_path / "landing" / "time_entries.parquet"
+    if layout == "folder":
+        first_file = entries.rename(tmp_path / "0.parquet")
+        entries.mkdir()
+        first_file.rename(entries / "0.parquet")
+    assert rows_of(stream_quality_monitor(spark, folder, out_dir), "entries") == [(2,)]
+    if layout == "folder":
+        pq.write_table(arrow_table("time_entries", [entry("c", 1)]), entries / "1.parquet")
+    assert rows_of(stream_quality_monitor(spark, folder, out_dir), "entries") == [(3 if layout == "folder" else 2,)]
+
+
+MANIFEST = [
+    {"table_name": "plan_assignments", "run_order": 1, "endpoint": "assignments"},
+    {"table_name": "tracked_time", "run_order": 2, "source_kind": "tracker"},
+]
+
+
+def test_a_streamed_dataset_ends_as_syncing_each_pull_would(spark, tmp_path, warehouse):
+    def assignment(key, month):
+        return {"id": key, "updatedAt": f"2024-0{month}-01T00:00:00Z"}
+
+    folder = write_landing(
+        tmp_path / "landing",
+        sync_manifest=MANIFEST,
+        stored_assignments=[{"id": 1, "legacyCode": "x"}, {"id": 1, "legacyCode": "y"}, {}],
+        stored_entries=[{"entry_id": "a", "approval_state": "approved"}],
+        collection_pages=[
+            collection_page("assignments", [assignment(1, 5), assignment(2, 5)]),
+            collection_page("assignments", [assignment(1, 2)], extract_no=2),
+            collection_page("assignments", [assignment(1, 3)], 2, extract_no=2),
+            collection_page("people", [{"id": 7, "email": "a@x.test"}], extract_no=2),
+            collection_page("people", [{"id": 8, "email": "a@x.test"}], extract_no=3),
+        ],
+        report_pages=[
+            report_page([{"_id": name, "userEmail": "a@x.test"}], extract_no=n) for n, name in enumerate("cab", 1)
+        ],
+    )
+    assert rows_of(stream_sync_dataset(spark, folder, warehouse.root)) == [
+        ("plan_assignments", None, 1, None, None),
+        ("plan_assignments", "1", 2, datetime(2024, 3, 1, tzinfo=UTC), "y"),
+        ("plan_assignments", "2", 1, datetime(2024, 5, 1, tzinfo=UTC), None),
+        ("tracked_time", "a", 1, PULLED_AT, "approved"),
+        ("tracked_time", "b", 1, PULLED_AT, None),
+        ("tracked_time", "c", 1, PULLED_AT, None),
+    ]
+    assert rows_of(warehouse.read("tracked_time"), "entry_id", "plan_person_id") == [("a", 7), ("b", 8), ("c", None)]
+
+
+def test_a_flushed_pull_is_synced_anew_when_more_of_it_arrives_and_an_older_one_never(spark, tmp_path, warehouse):
+    for name in PAGE_TABLES:
+        (tmp_path / name).mkdir()
+
+    def deliver(*pages):
+        pq.write_table(arrow_table("report_pages", pages), tmp_path / "report_pages" / f"{pages[0]['seq']}.parquet")
+        stream = DatasetStream(landed(spark, "sync_manifest", MANIFEST), Warehouse(spark, warehouse.root))
+        inboxes = [read_inbox(spark, str(tmp_path / name), LANDED_TABLES[name]) for name in PAGE_TABLES]
+        drain(stream.writer(both_services(*inboxes)))
+        stream.flush()
+        return rows_of(warehouse.read("tracked_time"), "entry_id")
+
+    assert deliver(report_page([{"_id": "after the end"}], 2, seq=21, extract_no=2)) == [("after the end",)]
+    assert deliver(report_page([{"_id": "last"}], seq=20, extract_no=2), report_page([{"_id": "old"}])) == [("last",)]

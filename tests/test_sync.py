@@ -3,12 +3,11 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from hourloom.audits.stored_entries import with_deletions_marked
 from hourloom.entries.facts import flatten
-from hourloom.operators.schema import TypeChangeError, refuse_change
+from hourloom.functions.columns import json_key, marked_name
+from hourloom.operators.schema import TypeChangeError, refuse_change, widen_type
 from hourloom.session import small_table
 from hourloom.sources.landing import Landing
 from hourloom.sync.collections import CollectionBatches, sync_collection
@@ -17,17 +16,7 @@ from hourloom.sync.manifest import sync_landing
 from hourloom.sync.migration import migrate_collections
 from hourloom.sync.time_entries import backfill_entries, sync_entries
 from hourloom.warehouse import Warehouse
-from tests.support import (
-    PULLED_AT,
-    collection_page,
-    entry,
-    landed,
-    lookups_of,
-    report_page,
-    rows_of,
-    settings,
-    write_landing,
-)
+from tests.support import collection_page, entry, landed, lookups_of, report_page, rows_of, write_landing
 
 
 def pulls_of(spark, *pulls):
@@ -59,14 +48,41 @@ def test_records_without_any_id_are_counted_but_not_stored(warehouse):
     assert rows_of(warehouse.read("t"), "id", "a") == [(1, None)]
 
 
-def test_keys_that_differ_only_in_case_need_a_case_sensitive_session(spark, warehouse):
-    renamed = [{"id": 1, "userID": "a"}], [{"id": 1, "userId": "b"}]
-    with pytest.raises(AnalysisException):
-        sync_things(warehouse, *renamed)
-    assert rows_of(warehouse.read("t")) == [(1, "a")]
-    with settings(spark, {"spark.sql.caseSensitive": "true"}):
-        sync_things(warehouse, renamed[1])
-        assert rows_of(warehouse.read("t")) == [(1, "a", "b")]
+def test_keys_that_differ_only_in_case_get_columns_of_their_own(warehouse):
+    first = [{"id": 1, "ID": "x", "userId": "a", "more": {"k": 1, "K": 2}}]
+    sync_things(warehouse, first, [{"id": 2, "userID": "b", "userId": "c", "more": {"k": 3}}])
+    table = warehouse.read("t")
+    assert [json_key(name) for name in table.columns] == ["id", "ID", "more", "userId", "userID"]
+    small_k = marked_name("k")
+    assert rows_of(table) == [(1, "x", {"K": 2, small_k: 1}, "a", None), (2, None, {"K": None, small_k: 3}, "c", "b")]
+
+
+def test_text_ids_are_synced_and_never_become_null(warehouse):
+    sync_things(warehouse, [{"id": "a-1"}, {"id": "007"}], full_refresh=True, policy=refuse_change)
+    assert rows_of(warehouse.read("t")) == [("007",), ("a-1",)]
+    warehouse.replace("t", warehouse.spark.range(1))
+    with pytest.raises(TypeChangeError, match="1 ids do not fit the type bigint"):
+        sync_things(warehouse, [{"id": "a-1"}], full_refresh=True)
+    sync_things(warehouse, [{"id": "a-1"}, {"id": 0}], policy=widen_type)
+    assert rows_of(warehouse.read("t")) == [("0",), ("a-1",)]
+
+
+def test_every_policy_acts_on_documented_fields(spark, tmp_path):
+    records = [
+        {"id": 1, "roleId": "R-3", "projectId": [4], "tags": [{"id": "x"}, {"id": 2}]}, {"id": 2, "projectId": 5}
+    ]
+    manifest = [{"table_name": "t", "run_order": 1, "endpoint": "assignments"}]
+    folder = write_landing(tmp_path, sync_manifest=manifest, collection_pages=[collection_page("assignments", records)])
+    landing, warehouse = Landing(spark, folder), Warehouse(spark)
+
+    assert isinstance(sync_landing(landing, warehouse, policy=refuse_change).error, TypeChangeError)
+    assert warehouse.tables() == []
+    assert sync_landing(landing, warehouse).as_dict()["nulled_values"] == {
+        "t": {"projectId": 1, "roleId": 1, "tags": 1}
+    }
+    assert "nulled_values" not in sync_landing(landing, warehouse, policy=widen_type).raise_for_error().as_dict()
+    stored = rows_of(warehouse.read("t"), "roleId", "projectId", "tags.id")
+    assert stored == [(None, [5], None), ("R-3", [4], ["x", "2"])]
 
 
 def test_a_refused_type_change_leaves_the_table_alone(warehouse):
@@ -82,7 +98,8 @@ def test_migration_widens_columns_and_loses_no_value(spark, warehouse):
         [{"id": 2, "code": "B-8", "owner": [5, 6], "rate": 1.5, "due": "soon", "more": {"size": "L"}}],
         [{"id": 3, "code": 9, "owner": 7}, {"id": 4, "owner": None}],
     )
-    changes = rows_of(migrate_collections(responses, warehouse), "extract_no", "column_name", "new_type", "migrated")
+    report = migrate_collections(landed(spark, "sync_manifest", []), responses, warehouse)
+    changes = rows_of(report, "extract_no", "column_name", "new_type", "migrated")
     assert (2, "owner", "array<bigint>", True) in changes and (3, "code", "string", False) in changes
     assert rows_of(warehouse.read("things"), "id", "code", "owner", "rate", "due", "more") == [
         (1, "7", [5], 1.0, "2024-03-04", {"size": "1"}),
@@ -92,6 +109,26 @@ def test_migration_widens_columns_and_loses_no_value(spark, warehouse):
     ]
 
 
+def test_migration_widens_an_existing_table_under_its_manifest_name(spark, warehouse):
+    warehouse.replace("t", small_table(spark, [(1, 7)], "id bigint, code bigint"))
+    manifest = landed(spark, "sync_manifest", [{"table_name": "t", "run_order": 1, "endpoint": "things"}])
+    report = migrate_collections(manifest, pulls_of(spark, [{"id": 2, "code": "B-8"}]), warehouse)
+    assert rows_of(report) == [("t", 1, "code", "bigint", "string", "string", True, 2, 2)]
+    assert rows_of(warehouse.read("t")) == [(1, "7"), (2, "B-8")]
+
+
+def test_a_small_sync_rewrites_only_the_files_of_its_entries_and_a_moved_one_counts_once(spark, warehouse):
+    lookups = lookups_of(spark, {}, {})
+    year = [entry(f"e{number}", 1, f"2023-{number % 12 + 1:02d}-05") for number in range(600)]
+    sync_entries(warehouse, "t", landed(spark, "time_entries", year), lookups)
+    before, next_run = warehouse.data_files("t"), Warehouse(spark, warehouse.root)
+
+    load = sync_entries(next_run, "t", landed(spark, "time_entries", [entry("e0", 9, "2023-07-01")]), lookups)
+    assert load.draft.rows <= 50 and len(before.keys() - next_run.data_files("t").keys()) == 1
+    assert next_run.count("t") == 600
+    assert rows_of(next_run.read("t").where("entry_id = 'e0'"), "date", "duration_seconds") == [(date(2023, 7, 1), 9)]
+
+
 def test_an_entry_sync_reports_and_warns_but_loads(spark, warehouse, caplog):
     old = [("a", 1, "approved"), ("a", 2, "draft"), ("z", 3, None), (None, 4, None)]
     warehouse.replace("t", small_table(spark, old, "entry_id string, duration_seconds bigint, approval string"))
@@ -123,14 +160,6 @@ def test_a_backfill_takes_each_entrys_latest_state_within_the_days(spark, wareho
     assert rows_of(warehouse.read("t"), "entry_id", "duration_seconds") == [("kept", 2)]
 
 
-def test_a_deletion_mark_is_set_only_inside_the_window_and_lifted_on_return(spark):
-    stored = flatten(landed(spark, "time_entries", [entry("gone", 1), entry("here", 1), entry("old", 1, "2024-01-02")]))
-    marked = with_deletions_marked(stored, landed(spark, "time_entries", [entry("here", 1)]))
-    assert rows_of(marked, "entry_id", "deleted_at") == [("gone", PULLED_AT), ("here", None), ("old", None)]
-    again = with_deletions_marked(marked, landed(spark, "time_entries", [entry("here", 1), entry("gone", 1)]))
-    assert again.dropna(subset="deleted_at").isEmpty()
-
-
 @pytest.fixture
 def landing(spark, tmp_path):
     manifest = [

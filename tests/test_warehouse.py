@@ -131,3 +131,21 @@ def test_evolving_creates_an_empty_table_and_later_keeps_its_rows(spark, warehou
         evolve_table(warehouse, "t", StructType.fromDDL("tags array<struct<name: string>>"))
     assert warehouse.read("t").dtypes == [("id", "bigint"), ("tags", "array<struct<name:string>>")]
     assert (rows_of(warehouse.read("t")), writes(warehouse)) == ([(0, None)], 3)
+
+
+def test_retention_spares_the_files_that_later_versions_keep(spark, warehouse):
+    first = warehouse.replace("t", spark.range(4, numPartitions=2)).folder.path
+    for _ in range(3):
+        upsert_table(warehouse, "t", spark.range(1))
+    warehouse.discard_own_versions("t", keep=2)
+    (rewritten,) = warehouse.superseded("t")
+    assert rewritten.startswith(first) and rows_of(spark.read.parquet(rewritten)) == [(0,), (1,)]
+    assert rows_of(Warehouse(spark, warehouse.root).read("t")) == [(0,), (1,), (2,), (3,)]
+
+
+def test_the_small_files_of_many_writes_are_gathered(spark, warehouse):
+    for number in range(18):
+        warehouse.replace("t", spark.range(number, number + 1, numPartitions=1), warehouse.data_files("t"))
+        warehouse.discard_own_versions("t", keep=2)
+    assert len(warehouse.data_files("t")) == 3 and writes(warehouse) == 2
+    assert rows_of(warehouse.read("t")) == [(number,) for number in range(18)]
