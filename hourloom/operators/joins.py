@@ -21,8 +21,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     """
     keys = [on] if isinstance(on, str) else list(on)
     key_hash = unused_name("key_hash", rows.columns + lookup.columns)
+    schema = rows.schema.toNullable()
     left, right = (
-        side.withColumn(key_hash, F.xxhash64(*[column(k).cast(rows.schema[k].dataType) for k in keys]))
+        side.withColumn(key_hash, F.xxhash64(*[column(k).cast(schema[k].dataType) for k in keys]))
         for side in (rows, lookup)
     )
     joined = left.join(right, [*keys, key_hash], how)
