@@ -38,15 +38,20 @@ def _name_clues(rows: DataFrame) -> DataFrame:
     parts = F.col("parts")
     whole = F.array_join(parts, " ")
 
+    def with_letter_missing(part: Column) -> Column:
+        def name_without(at: Column) -> Column:
+            changed = F.array_append(F.array_remove(parts, part), F.overlay(part, F.lit(""), at, 1))
+            return F.array_join(F.sort_array(changed), " ")
+
+        return F.transform(F.sequence(F.lit(1), F.length(part) + 1), name_without)
+
     def with_initial(first: Column) -> Column:
         return F.transform(F.array_remove(parts, first), lambda other: F.concat(F.left(first, F.lit(1)), other))
 
     handle = F.array(F.regexp_replace(whole, "[0-9]", ""))
     values = {
         "name": F.array(whole),
-        "near_name": F.transform(
-            F.sequence(F.lit(1), F.length(whole) + 1), lambda at: F.overlay(whole, F.lit(""), at, 1)
-        ),
+        "near_name": F.flatten(F.transform(parts, with_letter_missing)),
         "short_name": F.when(F.size(parts) == 1, handle).otherwise(F.flatten(F.transform(parts, with_initial))),
         "name_part": parts,
     }
@@ -125,7 +130,8 @@ def _examples(evidence: DataFrame) -> DataFrame:
     Users whose email is right mostly have their name right too, and would teach nothing about near misses.
     """
     linked = evidence.dropna(subset="plan_person_id").withColumn("label", F.col("person_id") == F.col("plan_person_id"))
-    return linked.union(linked.withColumns({"name_share": F.lit(0.0), "name_rarity": F.lit(0.0)}))
+    spoilt = ("name_share", "name_rarity", "short_name_share", "short_name_rarity")
+    return linked.union(linked.withColumns(dict.fromkeys(spoilt, F.lit(0.0))))
 
 
 def _best(scored: DataFrame) -> DataFrame:
