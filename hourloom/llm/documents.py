@@ -17,6 +17,7 @@ from hourloom.functions.columns import column, unused_name
 SPACE = r"\x20\x09-\x0D"
 
 _LAST_ID = 2**63 - 1
+_KEY_FIELDS = ("id", "text_hash")
 
 
 def valid_text() -> Column:
@@ -42,10 +43,15 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]
     rows, the one whose other columns sort first stays. Repeats are dropped in each task before the
     shuffle, which the join then reuses, so the texts move once and no key is hot.
     """
-    key, rank, found = (unused_name(stem, docs.columns) for stem in ("key", "rank", "found"))
+    *key, rank, found = (unused_name(stem, docs.columns) for stem in (*_KEY_FIELDS, "rank", "found"))
+
+    def flat(identity: Column) -> list[Column]:
+        # Spark would cast struct keys to a common type for the join, and then shuffle the texts again.
+        return [identity[field].alias(name) for field, name in zip(_KEY_FIELDS, key, strict=True)]
+
     others = [column(name).cast("string") for name in docs.columns if name != "text"]
     first_row = F.row_number().over(Window.partitionBy(key).orderBy(*others))
-    distinct = docs.withColumn(key, document_key()).withColumn(rank, first_row).where(F.col(rank) == 1)
+    distinct = docs.select("*", *flat(document_key())).withColumn(rank, first_row).where(F.col(rank) == 1)
     details = F.struct(*[name for name in findings.columns if name != "key"])
-    packed = findings.select(F.col("key").alias(key), details.alias(found))
+    packed = findings.select(*flat(F.col("key")), details.alias(found))
     return distinct.join(packed, key, "left").select(*map(column, docs.columns), found), found

@@ -24,7 +24,7 @@ SYLLABLES = {
 
 # Names that the operators use for columns of their own.
 CLASHING = (
-    "key _key _rank _found _row _lines rank id text_hash place node check line number near numbers model ids bits "
+    "key _id _rank _found _row _lines rank id text_hash place node check line number near numbers model ids bits "
     "language rate copies domain word feature logits start length spans cut kept score a.b"
 ).split()
 
