@@ -7,18 +7,22 @@ All of it is DataFrame operations.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourloom.functions.columns import with_columns_once
-from hourloom.llm.documents import SPACE, document_key, with_findings
+from hourloom.llm.documents import document_key, with_findings
 from hourloom.llm.steps import save_step
 from hourloom.operators.joins import lookup_join, stack
 
 _PLACE = ("id", "text_hash", "number")
 _DIGEST = ("digest", "check")
-# Lengths are rounded down to twice this many characters, so that most lines have one pair of ends.
-_END_STEP = 8
+_BLANKS = " \t\v\f\r"
+# Lengths are rounded down to twice this many bytes, so that most lines have one pair of ends.
+_END_STEP = 16
+_MAX_CHARACTER_BYTES = 4
 _MIN_BLOCK = 32
 
 
@@ -26,15 +30,20 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _ends(line: Column, length: Column) -> Column:
-    """Hashes of nearly the first and the last half of a line. One edit leaves one of the two alone."""
+def _ends(line: Column) -> Column:
+    """Hashes of nearly the first and the last half of a line's bytes. One edit leaves one of the two alone.
+
+    A line whose halves would be shorter without one of its characters has those as well.
+    """
 
-    def halves(size: Column) -> Column:
-        half = F.floor(size / (2 * _END_STEP)).cast("int") * _END_STEP
-        return F.array(F.xxhash64(F.lit(0), F.left(line, half)), F.xxhash64(F.lit(1), F.right(line, half)))
+    def half(missing_characters: int) -> Column:
+        size = F.greatest(F.length(line) - missing_characters * _MAX_CHARACTER_BYTES, F.lit(0))
+        return F.floor(size / (2 * _END_STEP)).cast("int") * _END_STEP
 
-    on_edge = length % (2 * _END_STEP) == 0
-    return F.when(on_edge, F.concat(halves(length), halves(length - 1))).otherwise(halves(length))
+    def both(size: Column) -> Column:
+        return F.array(*[F.xxhash64(start, F.substring(line, start, size)) for start in (F.lit(1), -size)])
+
+    return F.when(half(1) == half(2), both(half(1))).otherwise(F.concat(both(half(1)), both(half(2))))
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
@@ -44,13 +53,13 @@ def _occurrences(docs: DataFrame) -> DataFrame:
         docs.select(document_key().alias("key"), "text")
         .select("key.*", "text")
         .select("id", "text_hash", F.posexplode(_lines()).alias("number", "line"))
-        .where(line.rlike(f"[^{SPACE}]"))
-        .withColumn("length", F.length(line))
+        .where(F.ltrim(line, F.lit(_BLANKS)) != "")
+        .withColumn("line", line.cast("binary"))
         .select(
             *_PLACE,
             F.xxhash64(line).alias("digest"),
-            F.xxhash64("length", line).alias("check"),
-            _ends(line, F.col("length")).alias("ends"),
+            F.xxhash64(F.length(line), line).alias("check"),
+            _ends(line).alias("ends"),
         )
     )
 
@@ -82,50 +91,72 @@ def _block_width(length: Column) -> Column:
     return F.greatest(F.ceil(F.sqrt(length)).cast("int"), F.lit(_MIN_BLOCK))
 
 
-def _block_hashes(length: Column, skipped: int) -> Column:
-    """Hashes of the numbered blocks of `line` after its first `skipped` characters, cut as for a text of `length`."""
+def _cut_into_blocks(text: Column, length: Column) -> Column:
+    """The start of a text in blocks, as many and as wide as one of `length` has."""
     width = _block_width(length)
-    blocks = F.sequence(F.lit(0), F.floor(length / width).cast("int"))
-    return F.transform(blocks, lambda n: F.xxhash64(n, F.substring("line", n * width + skipped + 1, width)))
+    blocks = F.regexp_extract_all(text, F.format_string("(?s).{0,%d}", width), 0)
+    return F.slice(blocks, 1, F.floor(length / width).cast("int") + 1)
+
+
+def _numbered_hashes(blocks: Column | str) -> Column:
+    return F.transform(blocks, lambda block, number: F.xxhash64(number, block))
+
+
+def _block_hashes() -> Column:
+    return _numbered_hashes(_cut_into_blocks(F.col("line"), F.col("length")))
 
 
 def _combined(hashes: Column) -> Column:
     return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda total, value: total.bitwiseXOR(value))
 
 
-def _last_deletion(texts: DataFrame) -> DataFrame:
-    """The hashes of the texts with one more character deleted, at any position below `limit`.
+def _blocks(texts: DataFrame) -> DataFrame:
+    """The blocks in which each text can lose one more character, below its `limit`.
 
     A text's hash combines the hashes of its blocks. A deletion leaves the blocks before it alone and shifts
-    those after it by one, so only its own block is hashed anew, and a long line does not take quadratic time.
+    those after it by one. So the `others` are hashed once per block, only its own `piece` is hashed per
+    deletion, and a long line does not take quadratic time.
     """
-    length, block, width, offset = (F.col(name) for name in ("length", "block", "width", "offset"))
-    hashed = with_columns_once(
+    length, width = F.col("length"), F.col("width")
+    cut = with_columns_once(
         texts.where(F.col("limit") > 0),
         width=_block_width(length - 1),
-        before=_block_hashes(length - 1, 0),
-        after=_block_hashes(length - 1, 1),
+        in_place=_cut_into_blocks(F.col("line"), length - 1),
+        shifted=_cut_into_blocks(F.substr("line", F.lit(2)), length - 1),
     )
+    hashed = with_columns_once(cut, before=_numbered_hashes("in_place"), after=_numbered_hashes("shifted"))
 
     def around(n: Column) -> Column:
         others = _combined(F.concat(F.slice("before", 1, n), F.slice("after", n + 2, F.size("after"))))
-        piece = F.substring("line", n * width + 1, width + 1)
+        piece = F.concat(F.left(F.col("in_place")[n], F.lit(1)), F.col("shifted")[n])
         return F.struct(n.alias("block"), others.alias("others"), piece.alias("piece"))
 
     blocks = F.transform(F.sequence(F.lit(0), F.floor((F.col("limit") - 1) / width).cast("int")), around)
-    offsets = F.sequence(F.lit(0), F.least(width, F.col("limit") - block * width) - 1)
-    return (
-        hashed.select("line_id", "cuts", "limit", width, F.inline(blocks))
-        .withColumn("offset", F.explode(offsets))
-        .select(
-            "line_id",
-            F.col("others").bitwiseXOR(F.xxhash64(block, _without(F.col("piece"), offset))).alias("variant"),
-            F.col("cuts").bitwiseXOR(block * width + offset + 1).alias("cuts"),
-        )
+    return hashed.select("line_id", "cuts", "limit", width, F.inline(blocks))
+
+
+def _contested(blocks: DataFrame, texts: DataFrame) -> DataFrame:
+    """The blocks around which another line is the same. A single edit can lie nowhere else."""
+    hashed = with_columns_once(texts, hashes=_block_hashes())
+    whole = hashed.select("line_id", "hashes", _combined(F.col("hashes")).alias("all"))
+    unedited = whole.select("line_id", F.explode(F.transform("hashes", lambda own: own.bitwiseXOR(F.col("all")))))
+    claims = blocks.select("line_id", "others").union(unedited).groupBy("others")
+    shared = claims.agg((F.min("line_id") != F.max("line_id")).alias("shared")).where("shared")
+    # Spark's size estimates ignore `explode`, so it must not pick a broadcast from them.
+    return lookup_join(blocks, shared.hint("merge"), "others", "left_semi")
+
+
+def _deletions(blocks: DataFrame) -> DataFrame:
+    start, offset = F.col("block") * F.col("width"), F.col("offset")
+    offsets = F.sequence(F.lit(0), F.least("width", F.col("limit") - start) - 1)
+    return blocks.withColumn("offset", F.explode(offsets)).select(
+        "line_id",
+        F.col("others").bitwiseXOR(F.xxhash64("block", _without(F.col("piece"), offset))).alias("variant"),
+        F.col("cuts").bitwiseXOR(start + offset + 1).alias("cuts"),
     )
 
 
-def deletion_variants(lines: DataFrame, max_edits: int) -> DataFrame:
+def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
     """Per `line_id`, the hash of every `variant` of its `line` with up to `max_edits` characters deleted.
 
     `cuts` stands for the positions deleted. They are taken from right to left, so each set comes once.
@@ -135,11 +166,42 @@ def deletion_variants(lines: DataFrame, max_edits: int) -> DataFrame:
     levels = [lines.select("line_id", "line", length.alias("length"), length.alias("limit"), no_cuts.alias("cuts"))]
     for _ in range(max_edits - 1):
         cut = F.col("cut")
-        shorter = levels[-1].where(F.col("limit") > 0).withColumn("cut", F.explode(F.sequence(F.lit(0), F.col("limit") - 1)))
+        shorter = levels[-1].where(F.col("limit") > 0).withColumn(
+            "cut", F.explode(F.sequence(F.lit(0), F.col("limit") - 1))
+        )
         changes = {"line": _without(F.col("line"), cut), "length": F.col("length") - 1, "limit": cut}
         levels.append(shorter.withColumns(changes | {"cuts": F.xxhash64("cuts", cut)}).drop("cut"))
-    whole = _combined(_block_hashes(F.col("length"), 0)).alias("variant")
-    return stack([*(level.select("line_id", whole, "cuts") for level in levels), _last_deletion(levels[-1])])
+    whole = _combined(_block_hashes()).alias("variant")
+    blocks = _blocks(levels[-1])
+    if max_edits == 1:
+        blocks = _contested(save_step(blocks), levels[0])
+    return stack([*(level.select("line_id", whole, "cuts") for level in levels), _deletions(blocks)])
+
+
+def _common_length(end: Callable[[str, Column], Column], most: Column) -> Column:
+    """By bisection, how many characters, up to `most`, `line` and `model` share at one end."""
+
+    def extend(found: Column, step: Column) -> Column:
+        size = found + step
+        return F.when((size <= most) & (end("line", size) == end("model", size)), size).otherwise(found)
+
+    return F.aggregate(F.lit([1 << bit for bit in range(30, -1, -1)]), F.lit(0), extend)
+
+
+def _within(pairs: DataFrame, max_edits: int) -> DataFrame:
+    """The pairs whose `line` and `model` are at most `max_edits` apart.
+
+    Spark's edit distance takes quadratic time even with a bound, so it is given only what lies between
+    their common ends. After a single edit, that is a character at most.
+    """
+    shorter = F.least(F.length("line"), F.length("model"))
+    measured = with_columns_once(pairs, shorter=shorter)
+    measured = with_columns_once(measured, head=_common_length(F.left, F.col("shorter")))
+    measured = with_columns_once(measured, tail=_common_length(F.right, F.col("shorter") - F.col("head")))
+    sizes = {name: F.length(name) - F.col("head") - F.col("tail") for name in ("line", "model")}
+    middles = [F.substring(name, F.col("head") + 1, size) for name, size in sizes.items()]
+    possible = (F.greatest(*sizes.values()) <= 1) | (max_edits > 1)
+    return measured.where(possible & (F.levenshtein(*middles, max_edits) >= 0))
 
 
 def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -151,7 +213,7 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     """
     variant = Window.partitionBy("variant")
     is_shared = F.min("line_id").over(variant) != F.max("line_id").over(variant)
-    shared = deletion_variants(lines, max_edits).withColumn("shared", is_shared).where("shared").drop("shared")
+    shared = _variants(lines, max_edits).withColumn("shared", is_shared).where("shared").drop("shared")
     shared = save_step(shared.join(lines.select("line_id", "place"), "line_id"))
 
     earliest = shared.groupBy("variant", "cuts").agg(F.min(F.struct("place", "line_id")).alias("model"))
@@ -165,7 +227,7 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     )
     models = lines.select(F.col("line_id").alias("model_id"), F.col("line").alias("model"))
     compared = pairs.join(lines, "line_id").join(models, "model_id")
-    return compared.where(F.levenshtein("line", "model", max_edits) >= 0).select("place").distinct()
+    return _within(compared, max_edits).select("place").distinct()
 
 
 def _removals(docs: DataFrame, max_edits: int) -> DataFrame:
@@ -190,8 +252,8 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, report: str = "li
     A line goes if any earlier line of the corpus, kept or not, is within `max_edits` insertions, deletions
     and substitutions of characters. Lines are ordered by document and then by number; a null id comes
     last, and equal ids are ordered by a hash of their texts. A line has its length to the power of
-    `max_edits` variants. With the default of 1, lines that share neither half with another line cannot
-    match and emit none.
+    `max_edits` variants. With the default of 1, those that cannot match are not made: the variants of
+    a line that shares neither half with another, and of a block around which no other line is the same.
 
     The struct `report`, which replaces a column of that name, has `n_exact_removed` and `n_near_removed`.
 
