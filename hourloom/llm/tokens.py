@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import os
-import re
+import string
 from array import array
-from collections.abc import Callable, Iterator
-from functools import cache
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -18,8 +17,9 @@ from tokenizers import Tokenizer
 
 from hourloom.llm.workers import slices
 
-# Latin letters, then nothing or a tail that starts with an ASCII character other than a letter.
-_LETTERS_AND_TAIL = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)((?:[\x00-@\[-`{-\x7f].*)?)", re.DOTALL)
+# Most words are Latin letters and then perhaps digits or punctuation, which start a token of their own.
+_LETTERS = "^[A-Za-zÀ-ÖØ-öø-ÿ]*$"
+_TAIL_CHARACTERS = string.digits + string.punctuation
 
 # Byte-level vocabularies spell the bytes that are not printable with the characters from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
@@ -37,6 +37,15 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _offsets(values: pa.Array) -> np.ndarray:
+    return np.frombuffer(values.buffers()[1], np.int32, len(values) + 1)
+
+
+def _cut(kind: pa.DataType, data: pa.Buffer, offsets: np.ndarray) -> pa.Array:
+    """The strings or bytes between successive offsets into `data`, which is not copied."""
+    return pa.Array.from_buffers(kind, len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), data])
+
+
 class Encoder:
     """Encodes texts inside a task, each as the bytes of its little-endian ids.
 
@@ -59,33 +68,36 @@ class Encoder:
                 yield rows, self._by_word(texts[rows])
             else:
                 yield rows, pa.array(map(self._whole, texts[rows].to_pylist()), pa.binary())
+            pa.default_memory_pool().release_unused()
 
     def _whole(self, text: str) -> bytes:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return array(self._code, encoding.ids).tobytes()
 
-    def _word_encoder(self) -> Callable[[str], bytes]:
-        tokenize, whole = self._tokenizer.model.tokenize, cache(self._whole)
-
-        @cache
-        def letters(run: str) -> bytes:
+    def _letters(self, runs: pa.Array) -> pa.Array:
+        """Runs of lower-case letters need no normalising or splitting, and go straight to the tokenizer's model."""
+        tokenize, ids, ends = self._tokenizer.model.tokenize, array(self._code), array("i", [0])
+        for run in runs.to_pylist():
             spelt = run if run.isascii() else run.encode().decode("latin-1").translate(_BYTE_SPELLING)
-            return array(self._code, [token.id for token in tokenize(spelt)]).tobytes()
-
-        def word_ids(word: str) -> bytes:
-            parts = _LETTERS_AND_TAIL.fullmatch(word)
-            return letters(parts[1].lower()) + whole(parts[2]) if parts else whole(word)
-
-        return word_ids
+            ids.fromlist([token.id for token in tokenize(spelt)] if run else [])
+            ends.append(len(ids))
+        return _cut(pa.binary(), pa.py_buffer(ids.tobytes()), np.array(ends) * ids.itemsize)
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        trimmed = pc.ascii_rtrim(words, _TAIL_CHARACTERS)
+        stems = pc.if_else(pc.match_substring_regex(trimmed, _LETTERS), trimmed, "")
+        cuts = np.repeat(_offsets(words), 2)[:-1]
+        cuts[1::2] += pc.binary_length(stems).to_numpy()
+        tails = pc.dictionary_encode(_cut(pa.string(), words.buffers()[2], cuts).take(np.arange(1, len(cuts), 2)))
+        stems = pc.dictionary_encode(pc.utf8_lower(stems))
+        tail_ids = pa.array(map(self._whole, tails.dictionary.to_pylist()), pa.binary()).take(tails.indices)
+        return pc.binary_join_element_wise(self._letters(stems.dictionary).take(stems.indices), tail_ids, b"")
 
     def _by_word(self, texts: pa.Array) -> pa.Array:
-        words = pc.ascii_split_whitespace(texts)
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         first_words, words = words.offsets.to_numpy(), pc.dictionary_encode(words.flatten())
-        distinct = (word for rows in slices(words.dictionary, 1 << 20) for word in words.dictionary[rows].to_pylist())
-        ids = pa.array(map(self._word_encoder(), distinct), pa.binary()).take(words.indices)
-        _, word_offsets, data = ids.buffers()
-        text_offsets = np.frombuffer(word_offsets, np.int32)[first_words]
-        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(text_offsets), data])
+        ids = self._words(words.dictionary).take(words.indices)
+        return _cut(pa.binary(), ids.buffers()[2], _offsets(ids)[first_words])
 
 
 class Vocabulary:

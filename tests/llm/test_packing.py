@@ -13,10 +13,14 @@ from hourloom.llm.packing import OpenWindows, Packing, Piece, assemble_sequences
 from hourloom.llm.tokens import Encoder
 from tests.llm.corpus import Writer, documents, tokenizer_file
 
-FRAGMENTS = ["Word", "été", "ÜBER", "İ", "ΟΔΟΣ", "'s", "'", ".", "!!", "7", " ", "\n", " ", "\x1c", "́", "<|endoftext|>"]
+FRAGMENTS = [
+    "Word", "été", "ÜBER", "İ", "ΟΔΟΣ", "'s", "'", ".", "!!", "7", " ", "\n", " ", "\x1c", "́", "<|endoftext|>"
+]
 WRITER = Writer(6)
 ROWS = [(number, WRITER.text(WRITER.random.randint(1, 70), "fr")) for number in range(400)]
-ROWS += [ROWS[0], (400, None), (401, ""), (None, "no id"), (402, WRITER.text(20_000)), (403, "a " * 127), (404, "a " * 128)]
+ROWS += [
+    ROWS[0], (400, None), (401, ""), (None, "no id"), (402, WRITER.text(20_000)), (403, "a " * 127), (404, "a " * 128)
+]
 PACKING = Packing(end_id=1, capacity=128, open_windows=16, merged_tasks=2)
 
 
@@ -24,6 +28,7 @@ PACKING = Packing(end_id=1, capacity=128, open_windows=16, merged_tasks=2)
 def test_the_encoder_gives_the_tokenizers_own_ids(name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encoder = Encoder(tokenizer.to_str(), "<u4")
+    assert len(list(encoder.encode(pa.array(["word " * 60_000] * 2)))) == (1 if name.startswith("word") else 2)
 
     @settings(max_examples=300)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), max_size=5))
