@@ -1,7 +1,7 @@
 """From banded signatures to classes of near copies, without listing the pairs of a bucket.
 
-Equal texts are one node. Each node of a bucket is first compared with the bucket's smallest node only,
-which settles any group of true copies with as many comparisons as it has members. A bucket that is still
+Equal texts are one node. Each node of a bucket is first compared with the bucket's most central node only,
+which settles a group of copies with as many comparisons as it has members. A bucket that is still
 divided after that holds texts that merely share a passage, and perhaps links that the first pass could
 not see. Its nodes go through an exact prefix-filter join (Xiao et al., 2008), in which common passages
 play no part. So every colliding pair that reaches the threshold ends in one class, and nothing is capped.
@@ -26,7 +26,8 @@ from hourloom.operators.joins import lookup_join
 LINKS_PER_TASK = 500_000
 
 # Keeps a similarity that equals the threshold from falling below it by rounding.
-_SLACK = 1e-9
+_SLACK = 1e-6
+_SKETCH_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -87,11 +88,21 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
 
 
 def _colliding(signed: DataFrame) -> DataFrame:
-    """The members of the buckets that hold different nodes: `bucket`, `node`, and the smallest node as `leader`."""
+    """The `bucket` and `node` of the members of buckets that hold different nodes.
+
+    A node's `centrality` is the size of all its buckets together. It is greatest for the original of many variants.
+    """
     entries = signed.select(F.explode("buckets").alias("bucket"), "node")
-    extremes = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    shared = save_step(extremes.where(F.col("leader") != F.col("last")).drop("last"))
-    return entries.join(shared, "bucket").distinct()
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), (F.min("node") != F.max("node")).alias("mixed"))
+    members = entries.join(save_step(buckets.where("mixed").drop("mixed")), "bucket").distinct()
+    return members.select("bucket", "node", F.sum("size").over(Window.partitionBy("node")).alias("centrality"))
+
+
+def _stars(members: DataFrame) -> DataFrame:
+    """Each member (`one`) with the most central member (`other`) of each of its buckets."""
+    leaders = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("other"))
+    pairs = lookup_join(members, leaders, "bucket", "inner").select(F.col("node").alias("one"), "other")
+    return pairs.where(F.col("one") != F.col("other")).distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -108,13 +119,26 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The nodes, with their component as `part`, of buckets whose followers are not all in one component."""
-    followers = members.where(F.col("node") != F.col("leader")).join(roots, "node", "left")
-    labelled = followers.select("bucket", "node", F.coalesce("root", "node").alias("part"))
-    divided = labelled.groupBy("bucket").agg((F.min("part") != F.max("part")).alias("divided")).where("divided")
+    """The nodes, with their component as `part`, of the divided buckets. One of just two has had its comparison."""
+    labelled = members.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("part"))
+    is_divided = (F.min("part") != F.max("part")) & (F.count("*") > 2)
+    divided = labelled.groupBy("bucket").agg(is_divided.alias("divided")).where("divided")
     return lookup_join(labelled, divided, "bucket", "left_semi").select("node", "part").distinct()
 
 
+def _sketch(shingles: str) -> Column:
+    """A bitmap in which every shingle flips one bit. Two sets differ in at least as many shingles as it in bits."""
+
+    def word(numbered: Column) -> Column:
+        own = F.filter(shingles, lambda shingle: shingle.bitwiseAND(_SKETCH_WORDS - 1) == numbered)
+        return F.aggregate(own, F.lit(0).cast("bigint"), lambda bits, shingle: bits.bitwiseXOR(bit(shingle)))
+
+    def bit(shingle: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(shingle, 58).cast("int"))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(_SKETCH_WORDS - 1)), word)
+
+
 def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
     """The rarest shingles of each set: so many that a similar set must have one of them too.
 
@@ -126,29 +150,37 @@ def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
     spanning = lookup_join(uses, spread.where("spans"), "shingle", "inner")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("uses"), "shingle")
     ranked = spanning.withColumn("left", F.row_number().over(commonest_first))
-    return ranked.where(F.col("left") >= threshold * F.col("size") - _SLACK).drop("uses", "spans")
+    rarest = ranked.where(F.col("left") >= threshold * F.col("size") - _SLACK).drop("uses", "spans")
+    return rarest.join(sets.select("node", _sketch("shingles").alias("sketch")), "node")
 
 
 def _prefix_pairs(prefixes: DataFrame, threshold: float) -> DataFrame:
     """The pairs from different parts that may reach the threshold; `other` is the smaller set.
 
-    A shingle first meets the other parts that have it and only then their nodes, so the members of
-    one large component are never paired with each other.
+    The `main` part of a shingle meets only the rest, so a large component is never paired with itself. Sizes,
+    positions and sketches rule a pair out inside the join, before it becomes a row.
     """
-    needed = threshold / (1 + threshold)
-
-    def other(name: str) -> Column:
-        return F.col(f"other_{name}")
-
-    smaller = prefixes.where(F.col("left") >= 2 * needed * F.col("size") - _SLACK).select(
-        "shingle", *[F.col(name).alias(f"other_{name}") for name in ("node", "part", "size", "left")]
+    needed, main = threshold / (1 + threshold), F.col("main")
+    parts = prefixes.groupBy("shingle", "part").count()
+    largest = parts.groupBy("shingle").agg(F.max(F.struct("count", "part"))["part"].alias("main"))
+    prefixes = lookup_join(prefixes, largest, "shingle", "inner").withColumn("main", main == F.col("part"))
+
+    details = F.struct("node", "part", "size", "left", "sketch")
+    indexed = prefixes.where(F.col("left") >= 2 * needed * F.col("size") - _SLACK)
+    sides = F.explode(F.array_distinct(F.array(F.lit(False), ~main))).alias("side")
+    probes = prefixes.select("shingle", sides, details.alias("one"))
+    pairs = probes.join(indexed.select("shingle", main.alias("side"), details.alias("other")), ["shingle", "side"])
+
+    one, other = F.col("one"), F.col("other")
+    sizes = one["size"] + other["size"]
+    differing = sum(F.bit_count(one["sketch"][n].bitwiseXOR(other["sketch"][n])) for n in range(_SKETCH_WORDS))
+    possible = (
+        (one["part"] != other["part"])
+        & ((one["size"] > other["size"]) | ((one["size"] == other["size"]) & (one["node"] > other["node"])))
+        & (F.least(one["left"], other["left"]) >= needed * sizes - _SLACK)
+        & (differing <= (1 - 2 * needed) * sizes + _SLACK)
     )
-    parts = smaller.select("shingle", "other_part").distinct()
-    probes = prefixes.join(parts, "shingle").where(F.col("part") != other("part"))
-    in_order = F.struct("size", "node") > F.struct(other("size").alias("size"), other("node").alias("node"))
-    possible = F.least("left", other("left")) >= needed * (F.col("size") + other("size")) - _SLACK
-    pairs = probes.join(smaller, ["shingle", "other_part"]).where(in_order & possible)
-    return pairs.select(F.col("node").alias("one"), other("node").alias("other")).distinct()
+    return pairs.where(possible).select(one["node"].alias("one"), other["node"].alias("other")).distinct()
 
 
 def _linked_nodes(signed: DataFrame, shingle_sets: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame:
@@ -158,9 +190,7 @@ def _linked_nodes(signed: DataFrame, shingle_sets: Callable[[DataFrame], DataFra
     examples = examples.groupBy("node").agg(F.min(F.struct("check", "place")).alias("example"))
     sets = save_step(shingle_sets(examples.select("node", "example.*")).select("node", "check", "shingles"))
 
-    stars = members.select(F.col("node").alias("one"), F.col("leader").alias("other")).where("one != other")
-    roots = components(_verified(stars.distinct(), sets, threshold))
-
+    roots = components(_verified(_stars(members), sets, threshold))
     unsettled = save_step(sets.join(_unsettled(members, roots), "node"))
     pairs = _prefix_pairs(save_step(_prefixes(unsettled, threshold)), threshold)
     roots = components(_verified(pairs, sets, threshold).union(roots.select("node", "root")))
