@@ -119,7 +119,9 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
 def _maximal_parts(turns: DataFrame) -> DataFrame:
     """The parts of the conversations that no other one continues, with their number of exact copies."""
     prefixes = save_step(_prefix_hashes(turns))
-    whole = prefixes.where("is_last").groupBy(_LANES).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    whole = prefixes.where("is_last").groupBy(_LANES).agg(
+        F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies")
+    )
     continued = prefixes.where(~F.col("is_last")).select(_LANES).distinct()
     maximal = whole.join(continued, _LANES, "left_anti").select("conv_id", "n_copies")
     return prefixes.select(_PART).distinct().join(maximal, "conv_id")
@@ -157,7 +159,9 @@ def format_conversations(log: DataFrame, template: ChatTemplate = ChatTemplate()
 
     def rendered(turn: Column) -> Column:
         trained = (turn["role"] == template.trained_role).alias("trained")
-        return F.struct(template.header(turn["role"]).alias("header"), template.body(turn["text"]).alias("body"), trained)
+        return F.struct(
+            template.header(turn["role"]).alias("header"), template.body(turn["text"]).alias("body"), trained
+        )
 
     lines = F.transform("turns", lambda turn: F.concat(turn["header"], turn["body"], F.lit("\n")))
     return parts.withColumn("turns", F.transform("turns", rendered)).select(

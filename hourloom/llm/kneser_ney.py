@@ -201,7 +201,9 @@ class KneserNey:
                 rows = self._with_joined_bits(rows, ids, model.cast("bigint"), name)
             return rows
         grams, arrays = self.grams, self._arrays
-        bits = F.arrow_udf(lambda sequences, chosen: SortedArrays(grams, *arrays.value).bits(sequences, chosen), "double")
+        bits = F.arrow_udf(
+            lambda sequences, chosen: SortedArrays(grams, *arrays.value).bits(sequences, chosen), "double"
+        )
         return rows.withColumns({name: bits(ids, model.cast("bigint")) for name, model in models.items()})
 
     def _with_joined_bits(self, rows: DataFrame, ids: Column, model: Column, name: str) -> DataFrame:
@@ -231,7 +233,8 @@ class KneserNey:
 
         for level in range(1, self.grams.order + 1):
             suffix = F.col("gram").bitwiseAND(self.grams.mask(level))
-            own, reserved, total = stored("mass", len(keys)), stored("mass", len(keys) + 1), stored("total", len(keys) + 1)
+            ngram, context = len(keys), len(keys) + 1
+            own, reserved, total = stored("mass", ngram), stored("mass", context), stored("total", context)
             keys += [_entry_key(F.lit(level), suffix), _entry_key(F.lit(-level), F.shiftright(suffix, self.grams.bits))]
             chance = (F.nvl(own, F.lit(0)) + F.nvl(reserved, F.lit(1)) * chance) / F.nvl(total, F.lit(1))
         probes = wanted.select("model", "gram", F.posexplode(F.array(*keys)).alias("slot", "hash"))

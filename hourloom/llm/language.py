@@ -152,7 +152,9 @@ def _learn_shard(shard: pa.Table, features: Features, state: np.ndarray, trainin
     return pa.table({"cell": cells, "pull": pulls[cells], "square": squares[cells], "loss": (cells == 0) * loss})
 
 
-def _passes(examples: DataFrame, size: int, model: LanguageModel, training: Training) -> Iterator[tuple[float, np.ndarray]]:
+def _passes(
+    examples: DataFrame, size: int, model: LanguageModel, training: Training
+) -> Iterator[tuple[float, np.ndarray]]:
     """After each pass over the examples, its mean loss and the weights."""
     shards = math.ceil(size / training.shard_examples)
     dealt = examples.withColumn("shard", F.pmod("turn", F.lit(shards))).groupBy("shard")

@@ -107,7 +107,9 @@ def _search_tile(visits: pa.Table, postings: pa.Table, k: int, rerank_share: flo
     distances = footrule_distances(_matrix(visits["query_order"]), _matrix(postings["order"]))
     shortlists = np.argsort(distances, axis=1, kind="stable")[:, : max(k + 1, math.ceil(rerank_share * len(ids)))]
     # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
-    scores = np.array([np.einsum("ij,j", vectors[rows], query) for rows, query in zip(shortlists, queries, strict=True)])
+    scores = np.array(
+        [np.einsum("ij,j", vectors[rows], query) for rows, query in zip(shortlists, queries, strict=True)]
+    )
 
     best = np.lexsort((shortlists, -scores))[:, : k + 1]
     found = ids[np.take_along_axis(shortlists, best, axis=1)]

@@ -100,7 +100,9 @@ def _batches(windows: Iterable[list[Piece]], numbers: Iterator[int], merger: int
         yield pa.record_batch(list(zip(*batch, strict=True)), schema=_PIECES)
 
 
-def _pack_partition(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, packing: Packing) -> Iterator[pa.RecordBatch]:
+def _pack_partition(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, packing: Packing
+) -> Iterator[pa.RecordBatch]:
     task, encoder = TaskContext.get().partitionId(), vocabulary.encoder("<u4")
     end = packing.end_id.to_bytes(_ID_BYTES, "little")
     pieces = (
@@ -140,7 +142,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing) -> Da
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
     placed = save_step(texts.mapInArrow(lambda batches: _pack_partition(batches, vocabulary, packing), schema))
     unfinished = F.col("merger").isNotNull()
-    merged = placed.where(unfinished).groupBy("merger").applyInArrow(lambda rows: _merge(rows, packing.capacity), schema)
+    merged = placed.where(unfinished).groupBy("merger").applyInArrow(
+        lambda rows: _merge(rows, packing.capacity), schema
+    )
     return placed.where(~unfinished).unionByName(merged).drop("merger")
 
 

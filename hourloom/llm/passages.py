@@ -26,7 +26,7 @@ _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
 @dataclass(frozen=True)
 class Repeats:
-    """Paragraphs (lines) repeat each other if their shingles of `shingle_words` have a Jaccard similarity of `threshold`.
+    """Paragraphs (lines) match if their shingles of `shingle_words` have a Jaccard similarity of `threshold`.
 
     A pair right at the threshold is found with the chance `recall`, using at most `max_bands` join keys
     per paragraph. Anything shorter than `min_words` is a stock phrase, not a passage, and stays.

@@ -73,7 +73,10 @@ def _language() -> Column:
 def _measure(docs: DataFrame, rules: QualityRules) -> DataFrame:
     """Per row: `key`, `language`, the statistics, `base_failed`, and the `bits` of its `n_bytes` symbols."""
     texts = docs.select(
-        document_key().alias("key"), _language().alias("language"), text_fold().alias("fold"), valid_text().alias("text")
+        document_key().alias("key"),
+        _language().alias("language"),
+        text_fold().alias("fold"),
+        valid_text().alias("text"),
     )
     grams, ids = Grams(rules.order, 256, "u1"), F.col("text").cast("binary")
     models = KneserNey(texts.select(F.xxhash64("language", "fold").alias("model"), ids.alias("ids")), grams)

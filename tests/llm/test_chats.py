@@ -40,8 +40,12 @@ def test_only_the_longest_snapshot_is_rendered(spark):
 
 def test_the_result_equals_its_sql_on_odd_rows(spark):
     rows = random_log()
-    rows += [*rows[:9], (None, 0, "user", "lost"), (90, None, None, None), (90, 0, "assistant", ""), (90, 0, "user", "tie")]
-    rows += [(91, -1, "user", "long " * 50_000), (91, 5000, "assistant", "late"), (92, 0, "use", "ra"), (93, 0, "user", "a")]
+    rows += [
+        *rows[:9], (None, 0, "user", "lost"), (90, None, None, None), (90, 0, "assistant", ""), (90, 0, "user", "tie")
+    ]
+    rows += [
+        (91, -1, "user", "long " * 50_000), (91, 5000, "assistant", "late"), (92, 0, "use", "ra"), (93, 0, "user", "a")
+    ]
     log = log_of(spark, rows)
     with duckdb.connect() as connection:
         connection.register("conversations", log.toArrow())

@@ -35,7 +35,9 @@ def test_odd_rows(spark, model):
     late = f"{WRITER.text(500)} {WRITER.text(50_000, 'de')}"
     rows = [(None, "schung"), (1, None), (2, ""), (3, "12 + 3 !"), (4, late), (4, late), (5, "中文")]
     predicted = rows_of(identify_languages(documents(spark, rows), model))
-    assert [row[:2] for row in predicted[:6]] == [(None, "de"), (1, "und"), (2, "und"), (3, "und"), (4, "de"), (4, "de")]
+    assert [row[:2] for row in predicted[:6]] == [
+        (None, "de"), (1, "und"), (2, "und"), (3, "und"), (4, "de"), (4, "de")
+    ]
     assert predicted[1][2] == 0 and predicted[6][1] in model.languages and predicted[6][2] < 0.9
 
 

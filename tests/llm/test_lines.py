@@ -50,12 +50,18 @@ def misspelt_texts(lengths, seed):
 def outcome(spark, rows, **options):
     result = remove_repeated_lines(documents(spark, rows), **options).collect()
     assert keeps_clashing_columns(result)
-    return [(row.text, *row.lines) for row in sorted(result, key=lambda row: (row.doc_id is None, row.doc_id, row.text))]
+    return [
+        (row.text, *row.lines) for row in sorted(result, key=lambda row: (row.doc_id is None, row.doc_id, row.text))
+    ]
 
 
 @pytest.mark.parametrize(
     ("edits", "lengths"),
-    [(0, [3, 40]), (1, [*range(1, 20), 31, 32, 33, 47, 48, 63, 64, 65, 96, 1024, 1025, 1090]), (2, [1, 2, 5, 16, 33, 34])],
+    [
+        (0, [3, 40]),
+        (1, [*range(1, 20), 31, 32, 33, 47, 48, 63, 64, 65, 96, 1024, 1025, 1090]),
+        (2, [1, 2, 5, 16, 33, 34]),
+    ],
 )
 def test_removals_are_those_of_comparing_all_pairs(spark, edits, lengths):
     texts = [*misspelt_texts(lengths, edits), "abcdefgh\nbacdefgh\nbcdefghi"]
@@ -64,7 +70,15 @@ def test_removals_are_those_of_comparing_all_pairs(spark, edits, lengths):
 
 def test_odd_rows(spark):
     long, rule = Writer().text(20_000), "=" * 3000
-    texts = [None, "", "first\n\n \nfirst\n", "\n \nfirst!\nlast", long, f"{long[:70_000]}#{long[70_000:]}", f"{rule}\n{rule}="]
+    texts = [
+        None,
+        "",
+        "first\n\n \nfirst\n",
+        "\n \nfirst!\nlast",
+        long,
+        f"{long[:70_000]}#{long[70_000:]}",
+        f"{rule}\n{rule}=",
+    ]
     rows = [*enumerate(texts), (3, texts[3]), (None, "last\nnew")]
     assert outcome(spark, rows) == brute_force([*texts, "last\nnew"], 1)
 

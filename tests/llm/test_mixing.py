@@ -13,7 +13,8 @@ WRITER = Writer(3)
 LANGS = ["en"] * 60 + ["de"] * 25 + ["fr"] * 15
 ROWS = [(number, WRITER.text(50 + number, lang)) for number, lang in enumerate(LANGS)]
 ROWS += [ROWS[0], (100, None), (101, ""), (None, f" {WRITER.text(30)}\n"), (102, WRITER.text(8000))]
-EXAMPLES = [(WRITER.text(300, lang), lang) for lang in ["en", "de", "fr"] * 4] + [(None, "es"), ("th", None), ("er", "?")]
+EXAMPLES = [(WRITER.text(300, lang), lang) for lang in ["en", "de", "fr"] * 4]
+EXAMPLES += [(None, "es"), ("th", None), ("er", "?")]
 MIXTURE = Mixture({"en": 2, "de": 1, "fr": 1, "es": 5})
 
 

@@ -63,11 +63,17 @@ def test_classes_are_those_of_comparing_all_pairs(spark):
 
 def test_links_that_miss_the_leader_of_a_crowded_bucket_are_found(spark):
     random = np.random.default_rng(0)
-    sets = [[*range(30), *random.choice(range(30, 60), random.integers(4, 14), replace=False).tolist()] for _ in range(90)]
+    sets = [
+        [*range(30), *random.choice(range(30, 60), random.integers(4, 14), replace=False).tolist()] for _ in range(90)
+    ]
     sets = [list(range(1000, 1040)), *sets]
     rows = [(number, number, 0, [7], shingles) for number, shingles in enumerate(sets)]
-    table = small_table(spark, rows, "place bigint, node bigint, check bigint, buckets array<bigint>, shingles array<bigint>")
-    classes = copy_classes(table.drop("shingles"), lambda wanted: wanted.join(table.select("place", "shingles"), "place"), 0.8)
+    table = small_table(
+        spark, rows, "place bigint, node bigint, check bigint, buckets array<bigint>, shingles array<bigint>"
+    )
+    classes = copy_classes(
+        table.drop("shingles"), lambda wanted: wanted.join(table.select("place", "shingles"), "place"), 0.8
+    )
 
     def similar(one, other):
         return 5 * len({*sets[one]} & {*sets[other]}) >= 4 * len({*sets[one], *sets[other]})

@@ -40,7 +40,9 @@ def test_recall_against_brute_force_with_unequal_lengths_and_a_hot_vector(spark)
 
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1, 0]), (0, [1, 0]), (3, [2, 1]), (2, [2, -1]), (1, [-1, 0]), (1, [5, 5])]
-    unusable = [(4, None), (5, [0, 0]), (6, [1, None]), (7, [math.nan, 1]), (8, [math.inf, 1]), (9, []), (10, [1, 1, 1])]
+    unusable = [
+        (4, None), (5, [0, 0]), (6, [1, None]), (7, [math.nan, 1]), (8, [math.inf, 1]), (9, []), (10, [1, 1, 1])
+    ]
     table = vectors_of(spark, [*usable, *unusable, (None, [1, 1])])
     found = PermutationIndex(table).search(table.where("vec_id = 0 OR vec_id > 3"), 20)
     assert rows_of(found) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -1.0)]

@@ -32,7 +32,8 @@ ROWS = [
 
 def corpus_folder(spark, folder, rows):
     tokenizer_file()
-    documents(spark, rows).withColumn("n_chars", F.length("text").cast("bigint")).write.parquet(f"{folder}/documents.parquet")
+    docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("bigint"))
+    docs.write.parquet(f"{folder}/documents.parquet")
     labels = [(doc_id, 1, 0) for doc_id, *_ in rows[:28]] + [(0, None, None), (None, 0, 0)]
     small_table(spark, labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)

@@ -78,7 +78,8 @@ def test_each_language_has_its_own_band(verdicts):
 
 
 def test_a_template_that_fills_many_documents_is_too_predictable(spark):
-    template = "Quick brown foxes jump past 12 lazy dogs, while 345 big zebras (mostly calm) graze by Mount Kivu at dusk today"
+    template = "Quick brown foxes jump past 12 lazy dogs, "
+    template += "while 345 big zebras (mostly calm) graze by Mount Kivu at dusk today"
     rows = [*CLEAN[::2], *((300 + number, f"{template} {number}") for number in range(16))]
     reasons = {row.doc_id: row.reason for row in assess_quality(documents(spark, rows)).collect()}
     assert {doc_id for doc_id, reason in reasons.items() if reason} == set(range(300, 316))
