@@ -15,8 +15,8 @@ from hourloom.llm.neighbours import PermutationIndex
 from hourloom.llm.packing import Packing, pack_documents
 from hourloom.llm.passages import remove_repeated_passages
 from hourloom.llm.quality import assess_quality
+from hourloom.llm.sieve import sieved_join
 from hourloom.llm.tokens import tokenizer_path
-from hourloom.operators.joins import lookup_join
 from hourloom.session import configure
 
 TOKENIZER = "word_bpe_49k.json"
@@ -35,7 +35,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def _with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The `text`, `lang`, `quality` and `toxic` of the labelled documents. The worst of several labels counts."""
     worst = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
-    return lookup_join(docs.select("doc_id", "text", "lang"), worst, "doc_id", "inner")
+    return sieved_join(docs.select("doc_id", "text", "lang"), worst, "doc_id")
 
 
 def domain_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
