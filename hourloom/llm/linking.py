@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourloom.llm.hashing import odd_constants
+from hourloom.llm.sieve import sieved_join
 from hourloom.llm.steps import save_counted_step, save_step
 from hourloom.operators.components import component_roots
 from hourloom.operators.joins import lookup_join
@@ -94,7 +95,7 @@ def _colliding(signed: DataFrame) -> DataFrame:
     """
     entries = signed.select(F.explode("buckets").alias("bucket"), "node")
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), (F.min("node") != F.max("node")).alias("mixed"))
-    members = entries.join(save_step(buckets.where("mixed").drop("mixed")), "bucket").distinct()
+    members = sieved_join(entries, save_step(buckets.where("mixed").drop("mixed")), "bucket").distinct()
     return members.select("bucket", "node", F.sum("size").over(Window.partitionBy("node")).alias("centrality"))
 
 

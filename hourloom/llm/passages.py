@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from hourloom.llm.documents import document_key, valid_text, with_findings
 from hourloom.llm.hashing import Shingler, fingerprint, folded_words, odd_constants, word_hashes
 from hourloom.llm.linking import Banding, copy_classes
+from hourloom.llm.sieve import sieved_join
 from hourloom.llm.steps import save_step
 from hourloom.llm.workers import batch_function
-from hourloom.operators.joins import lookup_join
 
 _SURVEY = """
     starts array<int>, ends array<int>, fingerprints array<bigint>, buckets array<bigint>,
@@ -117,7 +117,7 @@ def _repeated_runs(surveys: DataFrame, words: int) -> DataFrame:
     """The landmark runs that another document has too, in the columns of `_repeated_paragraphs`."""
     uses = surveys.select("key", F.inline(F.arrays_zip("run_starts", "runs")).alias("start", "run"))
     holders = uses.groupBy("run").agg(F.min("key.id").alias("first"), F.max("key.id").alias("last"))
-    shared = lookup_join(uses, holders.where(F.col("first") < F.col("last")), "run", "inner")
+    shared = sieved_join(uses, save_step(holders.where(F.col("first") < F.col("last"))), "run")
     earlier = F.col("first") < F.col("key.id")
     return shared.select("key", "start", (F.col("start") + words).alias("end"), earlier.alias("earlier"))
 
