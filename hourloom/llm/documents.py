@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourloom.functions.columns import column, unused_name
+from hourloom.llm.sieve import sieved
+from hourloom.llm.steps import save_step
 
 # The characters that separate words, for use inside a character class.
 SPACE = r"\x20\x09-\x0D"
@@ -55,3 +57,14 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]
     details = F.struct(*[name for name in findings.columns if name != "key"])
     packed = findings.select(*flat(F.col("key")), details.alias(found))
     return distinct.join(packed, key, "left").select(*map(column, docs.columns), found), found
+
+
+def with_texts(findings: DataFrame, docs: DataFrame) -> DataFrame:
+    """The findings, at most one per `key`, with their document's valid `text` in place of the key.
+
+    Most texts without a finding are dropped where they are read, and never shuffled.
+    """
+    findings = save_step(findings)
+    texts = docs.select("doc_id", "text", document_key()["id"].alias("id"))
+    rows, found = with_findings(sieved(texts, findings.select("key.id"), "id").drop("id"), findings)
+    return rows.where(F.col(found).isNotNull()).select(f"{found}.*", valid_text().alias("text"))

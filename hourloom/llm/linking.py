@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourloom.llm.hashing import odd_constants
-from hourloom.llm.sieve import sieved_join
+from hourloom.llm.sieve import sieved, sieved_join
 from hourloom.llm.steps import save_counted_step, save_step
 from hourloom.operators.components import component_roots
 from hourloom.operators.joins import lookup_join
@@ -187,8 +187,8 @@ def _prefix_pairs(prefixes: DataFrame, threshold: float) -> DataFrame:
 def _linked_nodes(signed: DataFrame, shingle_sets: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame:
     """The `node` and `check` of each text that has a near copy, with the `root` of its component."""
     members = save_step(_colliding(signed))
-    examples = lookup_join(signed, members.select("node").distinct(), "node", "left_semi")
-    examples = examples.groupBy("node").agg(F.min(F.struct("check", "place")).alias("example"))
+    examples = sieved(signed, members, "node").groupBy("node").agg(F.min(F.struct("check", "place")).alias("example"))
+    examples = examples.join(members.select("node").distinct(), "node", "left_semi")
     sets = save_step(shingle_sets(examples.select("node", "example.*")).select("node", "check", "shingles"))
 
     roots = components(_verified(_stars(members), sets, threshold))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.llm.darts import dart_signatures
-from hourloom.llm.documents import document_key, id_of, valid_text, with_findings
+from hourloom.llm.documents import document_key, id_of, valid_text, with_findings, with_texts
 from hourloom.llm.hashing import GOLDEN, Shingler, fan_out, fingerprint, folded_words
 from hourloom.llm.linking import Banding, copy_classes
 from hourloom.llm.steps import save_step
@@ -65,8 +65,8 @@ def _classes(docs: DataFrame, copies: NearCopies) -> DataFrame:
     occurrences = batch_function(lambda texts: (_occurrences(text, shingler) for text in texts), "array<bigint>")
 
     def shingle_sets(wanted: DataFrame) -> DataFrame:
-        texts, found = with_findings(docs.select("doc_id", "text"), wanted.withColumnRenamed("place", "key"))
-        return texts.where(F.col(found).isNotNull()).select(f"{found}.*", occurrences(valid_text()).alias("shingles"))
+        texts = with_texts(wanted.withColumnRenamed("place", "key"), docs)
+        return texts.withColumn("shingles", occurrences("text"))
 
     signed = docs.select(document_key().alias("place"), sign(valid_text()).alias("signature"))
     return copy_classes(save_step(signed.select("place", "signature.*")), shingle_sets, copies.threshold)

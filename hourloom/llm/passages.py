@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourloom.llm.documents import document_key, valid_text, with_findings
+from hourloom.llm.documents import document_key, valid_text, with_findings, with_texts
 from hourloom.llm.hashing import Shingler, fingerprint, folded_words, odd_constants, word_hashes
 from hourloom.llm.linking import Banding, copy_classes
 from hourloom.llm.sieve import sieved_join
@@ -106,8 +106,8 @@ def _repeated_paragraphs(docs: DataFrame, surveys: DataFrame, surveyor: _Surveyo
 
     def shingle_sets(wanted: DataFrame) -> DataFrame:
         paragraphs = F.collect_list(F.struct("node", "check", "place.start", "place.end")).alias("paragraphs")
-        texts, found = with_findings(docs.select("doc_id", "text"), wanted.groupBy("place.key").agg(paragraphs))
-        return texts.where(F.col(found).isNotNull()).select(F.inline(sets(valid_text(), f"{found}.paragraphs")))
+        texts = with_texts(wanted.groupBy("place.key").agg(paragraphs), docs)
+        return texts.select(F.inline(sets("text", "paragraphs")))
 
     classes = copy_classes(signed, shingle_sets, threshold).where(F.col("class_size") > 1)
     return classes.select("place.*", (F.col("first") < F.col("place")).alias("earlier"))

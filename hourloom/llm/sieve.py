@@ -12,12 +12,11 @@ from hourloom.operators.joins import lookup_join
 SIEVE_WORDS = 1 << 18
 
 
-def sieved_join(rows: DataFrame, lookup: DataFrame, key: str, words: int = SIEVE_WORDS) -> DataFrame:
-    """The inner join on an integer `key`, for a `lookup` that grows with the corpus. Null keys match nothing.
+def sieved(rows: DataFrame, lookup: DataFrame, key: str, words: int = SIEVE_WORDS) -> DataFrame:
+    """Every row whose integer `key` is in `lookup`, and a few others, without shuffling the rows.
 
     The lookup's keys are hashed into a bitmap of at most `words` 64-bit words, and only that is broadcast.
-    Rows whose bit is unset are dropped where they are read; the others go through an exact shuffle join.
-    The plan is the same at every size. A crowded bitmap lets more rows through, but changes no result.
+    Rows whose bit is unset are dropped where they are read. A crowded bitmap lets more rows through.
     """
     word, bits = (unused_name(stem, rows.columns) for stem in ("word", "bits"))
     hashed = F.xxhash64(column(key).cast("bigint"))
@@ -25,4 +24,12 @@ def sieved_join(rows: DataFrame, lookup: DataFrame, key: str, words: int = SIEVE
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
     sieve = lookup.groupBy(slot.alias(word)).agg(F.bit_or(bit).alias(bits))
     passed = rows.withColumn(word, slot).join(F.broadcast(sieve), word).where(F.getbit(bits, position) == 1)
-    return lookup_join(passed.drop(word, bits), lookup.hint("merge"), key, "inner")
+    return passed.drop(word, bits)
+
+
+def sieved_join(rows: DataFrame, lookup: DataFrame, key: str, words: int = SIEVE_WORDS) -> DataFrame:
+    """The inner join on an integer `key`, for a `lookup` that grows with the corpus. Null keys match nothing.
+
+    Only `sieved` rows go through the shuffle. The join is exact, and its plan is the same at every size.
+    """
+    return lookup_join(sieved(rows, lookup, key, words), lookup.hint("merge"), key, "inner")

@@ -4,8 +4,9 @@ from collections import Counter
 
 import pytest
 
+from hourloom.llm.documents import document_key, with_texts
 from hourloom.llm.sieve import SIEVE_WORDS, sieved_join
-from tests.llm.corpus import small_table
+from tests.llm.corpus import documents, small_table
 
 ROWS = [(key, f"row {key}", 0) for key in [*range(-200, 200), 6, 6, None]]
 LOOKUP = [(key, f"label {key}") for key in [*range(-300, 300, 3), 6, None]]
@@ -19,3 +20,9 @@ def test_it_is_the_inner_join_however_crowded_the_sieve(spark, lookup, words):
     expected = [(*row, label) for row in ROWS for key, label in lookup if key is not None and key == row[0]]
     assert joined.columns == ["id", "word", "bits", "label"]
     assert Counter(map(tuple, joined.collect())) == Counter(expected)
+
+
+def test_findings_get_the_text_of_their_own_document_once(spark):
+    docs = documents(spark, [(1, "a"), (1, "a"), (1, "other"), (2, None), (None, "b"), (3, "other")])
+    findings = docs.where("text IS DISTINCT FROM 'other'").select(document_key().alias("key"), "doc_id").distinct()
+    assert Counter(map(tuple, with_texts(findings, docs).collect())) == Counter([(1, "a"), (2, ""), (None, "b")])
