@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import pairwise
 
 import numpy as np
 import xxhash
@@ -18,6 +19,9 @@ _PRIMES = np.array(
 )
 _SPARK_SEED = 42
 
+# Masks that keep the first 0 to 8 bytes of a little-endian integer.
+_FIRST_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values, one to one."""
@@ -51,9 +55,42 @@ def word_hashes(words: Iterable[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
 
 
-def folded_words(text: str) -> np.ndarray:
-    """The hashes of a text's words in lower case. Words are separated by ASCII white space."""
-    return word_hashes(text.lower().encode().split())
+def word_bounds(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends. Words are separated by ASCII white space."""
+    data = np.frombuffer(b" %b " % raw, np.uint8)
+    spaces = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    edges = np.flatnonzero(spaces[1:] != spaces[:-1])
+    return edges[::2], edges[1::2]
+
+
+def _span_hashes(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each span's bytes. Up to 16 are read as two integers, so only longer spans take a call each."""
+    eight_from = np.ndarray(len(raw), "<u8", raw + bytes(8), strides=(1,))
+    sizes = ends - starts
+    hashes = mix((eight_from[starts] & _FIRST_BYTES.take(sizes, mode="clip")) + sizes.view(np.uint64) * GOLDEN)
+    long = np.flatnonzero(sizes > 8)
+    hashes[long] = mix(hashes[long] ^ eight_from[ends[long] - 8])
+    long = long[sizes[long] > 16]
+    hashes[long] = word_hashes(raw[a:b] for a, b in zip(starts[long].tolist(), ends[long].tolist(), strict=True))
+    return hashes
+
+
+class FoldedWords:
+    """The `hashes` of the lower-cased words of several texts, end to end.
+
+    Text i has the words from `text_bounds[i]` up to `text_bounds[i + 1]`; `line_bounds` does the same for lines.
+    """
+
+    def __init__(self, texts: Iterable[str]):
+        encoded = [text.lower().encode() for text in texts]
+        raw = b"\n".join([b"", *encoded, b""])
+        starts, ends = word_bounds(raw)
+        self.hashes = _span_hashes(raw, starts, ends)
+        self.text_bounds = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in encoded)]))
+        self.line_bounds = np.searchsorted(starts, np.flatnonzero(np.frombuffer(raw, np.uint8) == ord("\n")))
+
+    def by_text(self) -> list[np.ndarray]:
+        return [self.hashes[start:end] for start, end in pairwise(self.text_bounds.tolist())]
 
 
 def fingerprint(words: np.ndarray) -> np.ndarray:

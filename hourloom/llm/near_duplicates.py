@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hourloom.llm.darts import dart_signatures
 from hourloom.llm.documents import document_key, id_of, valid_text, with_findings, with_texts
-from hourloom.llm.hashing import GOLDEN, Shingler, fan_out, fingerprint, folded_words
+from hourloom.llm.hashing import GOLDEN, FoldedWords, Shingler, fan_out, fingerprint
 from hourloom.llm.linking import Banding, copy_classes
 from hourloom.llm.steps import save_step
 from hourloom.llm.workers import batch_function
@@ -39,7 +39,7 @@ class NearCopies:
 
 
 def _sign(texts: list[str], shingler: Shingler, banding: Banding) -> Iterator[tuple]:
-    words = [folded_words(text) for text in texts]
+    words = FoldedWords(texts).by_text()
     elements, counts = zip(*(np.unique(shingler.shingles(run), return_counts=True) for run in words), strict=True)
     sets = np.repeat(np.arange(len(texts)), [len(own) for own in elements])
     signatures = dart_signatures(sets, np.concatenate(elements), np.concatenate(counts).astype(float), banding.size)
@@ -47,11 +47,12 @@ def _sign(texts: list[str], shingler: Shingler, banding: Banding) -> Iterator[tu
         yield *fingerprint(run).tolist(), buckets
 
 
-def _occurrences(text: str, shingler: Shingler) -> np.ndarray:
+def _occurrences(texts: list[str], shingler: Shingler) -> Iterator[np.ndarray]:
     """One hash per use of a shingle. The plain Jaccard similarity of these is the weighted one of the counts."""
-    shingles, counts = np.unique(shingler.shingles(folded_words(text)), return_counts=True)
-    owners, numbers = fan_out(counts)
-    return (shingles[owners] + numbers.view(np.uint64) * GOLDEN).view(np.int64)
+    for words in FoldedWords(texts).by_text():
+        shingles, counts = np.unique(shingler.shingles(words), return_counts=True)
+        owners, numbers = fan_out(counts)
+        yield (shingles[owners] + numbers.view(np.uint64) * GOLDEN).view(np.int64)
 
 
 def _classes(docs: DataFrame, copies: NearCopies) -> DataFrame:
@@ -62,7 +63,7 @@ def _classes(docs: DataFrame, copies: NearCopies) -> DataFrame:
         size=1 << 20,
         row_cost=_BYTES_PER_SIGNATURE,
     )
-    occurrences = batch_function(lambda texts: (_occurrences(text, shingler) for text in texts), "array<bigint>")
+    occurrences = batch_function(lambda texts: _occurrences(texts, shingler), "array<bigint>", size=1 << 20)
 
     def shingle_sets(wanted: DataFrame) -> DataFrame:
         texts = with_texts(wanted.withColumnRenamed("place", "key"), docs)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.llm.documents import document_key, valid_text, with_findings, with_texts
-from hourloom.llm.hashing import Shingler, fingerprint, folded_words, odd_constants, word_hashes
+from hourloom.llm.hashing import FoldedWords, Shingler, fingerprint, odd_constants, word_bounds
 from hourloom.llm.linking import Banding, copy_classes
 from hourloom.llm.sieve import sieved_join
 from hourloom.llm.steps import save_step
@@ -20,8 +21,9 @@ _SURVEY = """
     starts array<int>, ends array<int>, fingerprints array<bigint>, buckets array<bigint>,
     run_starts array<int>, runs array<bigint>
 """
-_HASHES_AT_ONCE = 1 << 20
-_IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
+# Small enough for the arrays of one step to stay in the processor's cache.
+_BYTES_AT_ONCE = 1 << 17
+_HASHES_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -44,23 +46,25 @@ class Repeats:
 
 
 class _Surveyor:
-    """Reads a text once, for the MinHash buckets of its paragraphs and the hashes of its landmark runs."""
+    """Reads texts once, for the MinHash buckets of their paragraphs and the hashes of their landmark runs."""
 
     def __init__(self, repeats: Repeats):
         self.banding = Banding.tuned(repeats.threshold, repeats.recall, repeats.max_bands)
         self.shingler, self._runs = Shingler(repeats.shingle_words), Shingler(repeats.min_words)
         self._permutations = odd_constants(self.banding.size, stream=1).astype(np.uint32)
 
-    def __call__(self, text: str) -> tuple:
-        lines = [line.split() for line in text.lower().encode().split(b"\n")]
-        words = word_hashes(chain.from_iterable(lines))
-        sizes = np.array([len(line) for line in lines], np.int32)
-        long = sizes >= self._runs.width
-        ends = np.cumsum(sizes, dtype=np.int32)[long]
-        starts = ends - sizes[long]
+    def __call__(self, texts: list[str]) -> Iterator[tuple]:
+        folded, width = FoldedWords(texts), self._runs.width
+        words, lines = folded.hashes, folded.line_bounds.astype(np.int32)
+        long = np.diff(lines) >= width
+        starts, ends = lines[:-1][long], lines[1:][long]
         fingerprints = np.array([fingerprint(words[a:b]) for a, b in zip(starts, ends, strict=True)], np.int64)
-        buckets = self.banding.buckets(self._signatures(words, starts, ends))
-        return starts, ends, fingerprints.ravel(), buckets.ravel(), *self._landmarks(words)
+        buckets, runs = self.banding.buckets(self._signatures(words, starts, ends)), self._runs.runs(words)
+
+        paragraphs = pairwise(np.searchsorted(starts, folded.text_bounds).tolist())
+        for (first, end), (a, b) in zip(pairwise(folded.text_bounds.tolist()), paragraphs, strict=True):
+            landmarks = self._landmarks(runs[first : max(first, end - width + 1)])
+            yield starts[a:b] - first, ends[a:b] - first, fingerprints[a:b].ravel(), buckets[a:b].ravel(), *landmarks
 
     def _signatures(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         shingles = np.append(self.shingler.runs(words).astype(np.uint32), np.uint32(0))
@@ -72,10 +76,9 @@ class _Surveyor:
             signatures[:, first : first + step] = np.minimum.reduceat(permuted, bounds, axis=1)[:, ::2].T
         return signatures
 
-    def _landmarks(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _landmarks(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Winnowing (Schleimer et al., 2003): of every `min_words` successive runs, the one with the least hash."""
-        least = runs = self._runs.runs(words)
-        covered, wanted = 1, min(self._runs.width, len(runs))
+        least, covered, wanted = runs, 1, min(self._runs.width, len(runs))
         while covered < wanted:
             step = min(covered, wanted - covered)
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
@@ -95,14 +98,13 @@ def _repeated_paragraphs(docs: DataFrame, surveys: DataFrame, surveyor: _Surveyo
     )
 
     def read_sets(texts, wanted):
-        for text, paragraphs in zip(texts, wanted, strict=True):
-            words = folded_words(text)
+        for words, paragraphs in zip(FoldedWords(texts).by_text(), wanted, strict=True):
             yield [
                 (one["node"], one["check"], np.unique(shingler.runs(words[one["start"] : one["end"]])).view(np.int64))
                 for one in paragraphs
             ]
 
-    sets = batch_function(read_sets, "array<struct<node bigint, check bigint, shingles array<bigint>>>")
+    sets = batch_function(read_sets, "array<struct<node bigint, check bigint, shingles array<bigint>>>", _BYTES_AT_ONCE)
 
     def shingle_sets(wanted: DataFrame) -> DataFrame:
         paragraphs = F.collect_list(F.struct("node", "check", "place.start", "place.end")).alias("paragraphs")
@@ -137,8 +139,7 @@ def _cut(text: str | None, spans: list[dict] | None) -> tuple[str, list[tuple[in
     if not spans:
         return None
     raw, spans = text.encode(), _merged(spans)
-    edges = np.flatnonzero(np.diff(_IS_SPACE[np.frombuffer(raw, np.uint8)], prepend=True, append=True))
-    word_starts, word_ends = edges[::2], edges[1::2]
+    word_starts, word_ends = word_bounds(raw)
     kept, position = [], 0
     for start, end in spans:
         if start > 0:
@@ -166,7 +167,7 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats(), repo
     length are read whole. A null id comes last. Repeated rows are one document. An empty table gives no rows.
     """
     surveyor = _Surveyor(repeats)
-    survey = batch_function(lambda texts: map(surveyor, texts), _SURVEY)
+    survey = batch_function(surveyor, _SURVEY, _BYTES_AT_ONCE)
     surveys = docs.select(document_key().alias("key"), survey(valid_text()).alias("survey"))
     surveys = save_step(surveys.select("key", "survey.*"))
 
