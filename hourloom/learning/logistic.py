@@ -14,7 +14,7 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourloom.functions.numbers import or_zero
+from hourloom.functions.numbers import or_zero, total
 from hourloom.session import small_table
 from hourloom.storage import materialize_measured
 
@@ -24,22 +24,26 @@ _TOLERANCE = 1e-6
 _UNLIMITED = 2**31 - 1
 
 
-def fit_logistic(examples: DataFrame, penalty: float, positive_weights: int = 0) -> DataFrame:
+def fit_logistic(examples: DataFrame, penalty: float, positive_weights: int = 0, times: str | None = None) -> DataFrame:
     """Fit a `features` vector to a boolean `label`. The model is one row of `intercept` and `weights`.
 
     `penalty` pulls weights toward 0, and counts for less the more examples there are. Without examples
     of both labels there is nothing to tell apart, and the model gives their smoothed share. If
     every feature can only speak for the label, `positive_weights` is their number, and no weight falls below 0.
+    `times` names a column that says how many examples each row stands for.
     """
+    count = F.col(times) if times else F.lit(1)
     examples, counts = materialize_measured(
-        examples.select("features", F.col("label").cast("double")),
-        positives=F.count_if(F.col("label") == 1),
-        negatives=F.count_if(F.col("label") == 0),
+        examples.select("features", F.col("label").cast("double"), *([times] if times else [])),
+        positives=total(count, F.col("label") == 1),
+        negatives=total(count, F.col("label") == 0),
     )
     intercept, weights = math.log((counts["positives"] + 1) / (counts["negatives"] + 1)), []
     if counts["positives"] and counts["negatives"]:
         strength = penalty / sum(counts.values())
         learner = LogisticRegression(regParam=strength, standardization=False, tol=_TOLERANCE, maxIter=_UNLIMITED)
+        if times:
+            learner.setWeightCol(times)
         if positive_weights:
             learner.setLowerBoundsOnCoefficients(Matrices.dense(1, positive_weights, [0.0] * positive_weights))
         fitted = learner.fit(examples)
@@ -58,5 +62,5 @@ def with_probability(rows: DataFrame, model: DataFrame) -> DataFrame:
     def term(value: Column, place: Column) -> Column:
         return value * or_zero(F.get(weights, F.coalesce(F.get(vector["indices"], place), place)))
 
-    margin = F.aggregate(F.transform(vector["values"], term), F.lit(fitted.intercept), lambda total, x: total + x)
+    margin = F.aggregate(F.transform(vector["values"], term), F.lit(fitted.intercept), lambda so_far, x: so_far + x)
     return rows.withColumn("probability", 1 / (1 + F.exp(-margin)))

@@ -29,8 +29,10 @@ _FEATURES = [f"{kind}_{measure}" for kind in CLUE_KINDS for measure in ("share",
 _PENALTY = 0.5
 # Up to this many equally used names count in full. More are the sign of an account that several people share.
 _OWN_NAMES = 3
-# No project has this id. A key with it stands for a clue on its own.
-_ANY_PROJECT = 0
+# A clue that fits more people is joined in pairs with other such clues. That changes the work, not the result.
+_FEW_PEOPLE = 64
+# The users of one pair of clues are dealt to this many tasks.
+_SALTS = 8
 
 
 def _name_clues(rows: DataFrame) -> DataFrame:
@@ -77,36 +79,51 @@ def _shares(activity: DataFrame, field: str) -> DataFrame:
     return lookup_join(counted, totals, "user_id", "inner").select("user_id", field, share.alias("share"))
 
 
-def _keys(clues: DataFrame, named_projects: DataFrame, owner: str) -> DataFrame:
-    """The owner's clues on their own, and their name clues together with each `project`."""
-    alone = clues.select(owner, *_CLUE, F.lit(_ANY_PROJECT).cast("bigint").alias("project"))
-    return materialize(alone.unionByName(_name_clues(named_projects).distinct()))
+def _clue_pairs(clues: DataFrame, owner: str) -> DataFrame:
+    """A hash of each `pair` of an owner's clues."""
+    one, other = (clues.select(owner, F.xxhash64(*_CLUE).alias(name)) for name in ("one", "other"))
+    pairs = one.join(other, owner).where(F.col("one") < F.col("other"))
+    return pairs.select(owner, F.xxhash64("one", "other").alias("pair"))
 
 
-def _candidates(user_keys: DataFrame, person_keys: DataFrame) -> DataFrame:
-    """The pairs of `user_id` and `person_id` worth scoring. No key is left out, however many share it.
+def _candidates(weighed: DataFrame, holders: DataFrame, common: Column) -> DataFrame:
+    """Every `user_id` and `person_id` that share a clue, unless all that they share is one `common` clue."""
+    by_rare = lookup_join(weighed.where(~common), holders.where(~common).drop("fits"), _CLUE, "inner")
+    users = _clue_pairs(weighed.where(common), "user_id").withColumn("salt", F.pmod(F.hash("user_id"), F.lit(_SALTS)))
+    persons = _clue_pairs(holders.where(common), "person_id").withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    return stack([by_rare, users.join(persons, ["pair", "salt"])]).select("user_id", "person_id").distinct()
 
-    People who have only a bare clue in common with a user, or only that and the most crowded project, are
-    alike in it, so two of them stand for all. Anyone with another project in common is reached by its key.
-    """
-    key = [*_CLUE, "project"]
-    holders = person_keys.groupBy(key).agg(
-        F.count("*").alias("fits"), F.array(F.min("person_id"), F.max("person_id")).alias("examples")
+
+def _others(weighed: DataFrame, holders: DataFrame, shared: DataFrame) -> DataFrame:
+    """Per clue of a user, the `people` it fits who are not in `shared`, and the least `person_id` of them."""
+    key = ["user_id", *_CLUE]
+    reached = shared.groupBy(key).agg(F.collect_list("place").alias("taken"))
+    taken = F.coalesce("taken", F.array().cast("array<int>"))
+    first_free = F.array_min(F.array_except(F.sequence(F.lit(1), F.size(taken) + 1), taken))
+    rest = weighed.join(reached, key, "left").select(
+        *weighed.columns, first_free.alias("place"), (F.col("fits") - F.size(taken)).alias("people")
     )
-    bare = F.col("project") == _ANY_PROJECT
-    crowded_first = Window.partitionBy("user_id", *_CLUE, bare).orderBy(F.desc("fits"), "project")
-    hits = lookup_join(user_keys, holders, key, "inner").withColumn("crowded", F.row_number().over(crowded_first) == 1)
-    hits = materialize(hits)
-    some = hits.where("crowded").select("user_id", F.explode("examples").alias("person_id"))
-    every = hits.where(~F.col("crowded")).join(person_keys, key).select("user_id", "person_id")
-    return stack([some, every]).distinct()
+    return lookup_join(rest, holders.drop("fits"), [*_CLUE, "place"], "inner")
+
+
+def _shared_clues(user_clues: DataFrame, person_clues: DataFrame) -> DataFrame:
+    """Each clue that a user shares with a person, with the user's `share` and the number of people it `fits`.
+
+    People who share one common clue with a user and nothing else have the very same evidence, so the
+    first of them stands for that many `people`. Everyone else stands for themselves.
+    """
+    of_clue, common = Window.partitionBy(_CLUE), F.col("fits") > _FEW_PEOPLE
+    numbers = {"fits": F.count("*").over(of_clue), "place": F.row_number().over(of_clue.orderBy("person_id"))}
+    holders = materialize(person_clues.distinct().withColumns(numbers))
+    fits = holders.where(F.col("place") == 1).select(*_CLUE, "fits")
+    weighed = materialize(lookup_join(user_clues, fits, _CLUE, "inner"))
+    held = lookup_join(_candidates(weighed, holders, common), holders.drop("fits"), "person_id", "inner")
+    shared = materialize(held.join(weighed, ["user_id", *_CLUE]))
+    return stack([shared.withColumn("people", F.lit(1)), _others(weighed.where(common), holders, shared.where(common))])
 
 
-def _evidence(candidates: DataFrame, user_clues: DataFrame, person_clues: DataFrame) -> DataFrame:
+def _evidence(shared: DataFrame) -> DataFrame:
     """Per candidate and kind of clue: the user's share that fits, and the same divided by the people it fits."""
-    fits = person_clues.groupBy(_CLUE).agg(F.count("*").alias("fits"))
-    weighed = lookup_join(user_clues, fits, _CLUE, "inner")
-    shared = lookup_join(candidates, person_clues, "person_id", "inner").join(weighed, ["user_id", *_CLUE])
 
     def measure(kind: str, value: Column) -> Column:
         of_kind = F.col("kind") == kind
@@ -115,7 +132,7 @@ def _evidence(candidates: DataFrame, user_clues: DataFrame, person_clues: DataFr
 
     share = F.when(F.col("kind") == "project", F.col("share")).otherwise(F.least(F.col("share") * _OWN_NAMES, F.lit(1)))
     values = {"share": share, "rarity": share / F.col("fits")}
-    return shared.groupBy("user_id", "person_id").agg(
+    return shared.groupBy("user_id", "person_id", "people").agg(
         *[measure(kind, value).alias(f"{kind}_{name}") for kind in CLUE_KINDS for name, value in values.items()]
     )
 
@@ -131,13 +148,14 @@ def _examples(evidence: DataFrame) -> DataFrame:
     """
     linked = evidence.dropna(subset="plan_person_id").withColumn("label", F.col("person_id") == F.col("plan_person_id"))
     spoilt = ("name_share", "name_rarity", "short_name_share", "short_name_rarity")
-    return linked.union(linked.withColumns(dict.fromkeys(spoilt, F.lit(0.0))))
+    both = linked.union(linked.withColumns(dict.fromkeys(spoilt, F.lit(0.0))))
+    return both.groupBy("label", *_FEATURES).agg(F.sum("people").alias("people"))
 
 
 def _best(scored: DataFrame) -> DataFrame:
     """Each user's likeliest person. Candidates with the very same evidence share their probability."""
     alike = scored.groupBy("user_id", "probability", *_FEATURES).agg(
-        F.min("person_id").alias("person_id"), F.count("*").alias("alike")
+        F.min("person_id").alias("person_id"), F.sum("people").alias("alike")
     )
     order = [F.desc("probability"), F.desc("project_share"), F.desc("name_share"), "person_id"]
     return keep_first(alike, ["user_id"], order).withColumn("probability", F.col("probability") / F.col("alike"))
@@ -165,12 +183,11 @@ def propose_people(linked: DataFrame, people: DataFrame, assignments: DataFrame,
     names, known = _shares(activity, "name"), _most_used(_shares(activity, "plan_person_id"), "plan_person_id")
     user_clues = _clues(names, _shares(activity, "project"))
     user_clues = materialize(user_clues.groupBy("user_id", *_CLUE).agg(F.sum("share").alias("share")))
-    person_clues = materialize(_clues(persons, staffed.drop("name")))
-    worked_on = activity.select("user_id", "name", "project").dropna()
-    candidates = _candidates(_keys(user_clues, worked_on, "user_id"), _keys(person_clues, staffed, "person_id"))
-    evidence = materialize(lookup_join(_evidence(candidates, user_clues, person_clues), known, "user_id"))
+    shared = _shared_clues(user_clues, _clues(persons, staffed.drop("name")))
+    evidence = materialize(lookup_join(_evidence(shared), known, "user_id"))
 
-    model = fit_logistic(_with_features(_examples(evidence)), _PENALTY, positive_weights=len(_FEATURES))
+    examples = _with_features(_examples(evidence))
+    model = fit_logistic(examples, _PENALTY, positive_weights=len(_FEATURES), times="people")
     scored = with_probability(_with_features(evidence.where(F.col("plan_person_id").isNull())), model)
     best = _best(scored).where(F.col("probability") >= min_probability)
 

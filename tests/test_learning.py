@@ -147,6 +147,57 @@ def test_namesakes_are_told_apart_by_their_projects_and_by_any_of_a_users_names(
     assert proposed == [("ann", 3), ("either", None), ("renamed", 4)]
 
 
+def firm(spark, names, projects, unlinked):
+    """Entries, people and assignments. Each person from id 10 on has a linked user."""
+    people = landed(
+        spark, "people", [{"id": n, "firstName": first, "lastName": last} for n, (first, last) in names.items()]
+    )
+    assignments = landed(spark, "assignments", [{"personId": n, "projectId": p} for n in projects for p in projects[n]])
+    rows = [(f"u{n}", " ".join(names[n]), project, n) for n in names if n >= 10 for project in projects[n]]
+    rows += [(*row, None) for row in unlinked]
+    linked = small_table(spark, rows, "user_id string, user_name string, plan_project_id bigint, plan_person_id bigint")
+    return linked, people, assignments
+
+
+def test_the_only_person_who_fits_all_clues_is_found_on_a_middle_id(spark):
+    # The names are made up for the test.
+    names = {n: (first, "Lee") for n, first in enumerate(["Dan", "Adam", "Ann", "Amy", "Ian"], 1)}
+    names |= {n: (f"{chr(87 + n) * 3}first", f"Last{chr(97 + n % 4) * 2}") for n in range(10, 30)}
+    projects = {n: [7 if n < 10 else 20 + n % 5] for n in names}
+    proposals = propose_people(*firm(spark, names, projects, [("an", "An Lee", 7)]), 0.0)
+    assert rows_of(proposals, "user_id", "plan_person_id") == [("an", 3)]
+
+
+def test_proposals_among_common_names_and_crowded_projects_are_those_of_scoring_all_pairs(spark, monkeypatch):
+    # The names are made up for the test.
+    firsts, lasts = ["Ann", "Ann", "Amy", "Dan", "Ian"], ["Lee", "Lee", "Kim"]
+    names = {n: (firsts[n % 5], lasts[n % 3] if n % 7 else f"Rare{n}") for n in range(1, 220)}
+    projects = {n: [1 + n % 2, 10 + n % 31, *([3] if n % 11 < 6 else [])] for n in names}
+    unlinked = [(f"x{n}", " ".join(names[n])[n % 2 :], project) for n in range(100, 115) for project in projects[n]]
+    unlinked += [("surname", "Lee", None), ("one project", None, 3), ("two", None, 1), ("two", None, 3)]
+    tables = firm(spark, names, projects, unlinked)
+    found = propose_people(*tables, 0.0)
+
+    def all_pairs(user_clues, person_clues):
+        fits = person_clues.groupBy("kind", "clue").agg(F.count("*").alias("fits"))
+        pairs = user_clues.join(fits, ["kind", "clue"]).join(person_clues, ["kind", "clue"])
+        return pairs.withColumn("people", F.lit(1))
+
+    monkeypatch.setattr("hourloom.learning.people._shared_clues", all_pairs)
+    columns = ("user_id", "plan_person_id", "evidence", "probability")
+    found, expected = rows_of(found, *columns), rows_of(propose_people(*tables, 0.0), *columns)
+    assert [row[:3] for row in found] == [row[:3] for row in expected]
+    assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], rel=5e-3)
+
+
+def test_a_row_that_stands_for_several_examples_is_fitted_like_that_many_rows(spark):
+    rows = [([0.0], False, 9), ([0.0], True, 1), ([1.0], False, 2), ([1.0], True, 5)]
+    counted = small_table(spark, rows, "point array<double>, label boolean, n int")
+    counted = counted.withColumn("features", array_to_vector("point"))
+    repeated = counted.withColumn("n", F.explode(F.sequence(F.lit(1), "n")))
+    assert fit_logistic(counted, 0.5, times="n").first() == fit_logistic(repeated, 0.5).first()
+
+
 def test_the_logistic_fit_runs_until_its_gradient_vanishes(spark):
     random = np.random.default_rng(0)
     points = random.normal(size=(400, 12)) @ np.triu(np.ones((12, 12))) @ np.triu(np.ones((12, 12))) / 10
