@@ -16,10 +16,11 @@ from hourloom.llm.linking import Banding, copy_classes
 from hourloom.llm.sieve import sieved_join
 from hourloom.llm.steps import save_step
 from hourloom.llm.workers import batch_function
+from hourloom.operators.joins import lookup_join
 
 _SURVEY = """
     starts array<int>, ends array<int>, fingerprints array<bigint>, buckets array<bigint>,
-    run_starts array<int>, runs array<bigint>
+    stretch_starts array<int>, stretch_ends array<int>, seeds array<bigint>, stretches array<bigint>
 """
 # Small enough for the arrays of one step to stay in the processor's cache.
 _BYTES_AT_ONCE = 1 << 17
@@ -46,25 +47,28 @@ class Repeats:
 
 
 class _Surveyor:
-    """Reads texts once, for the MinHash buckets of their paragraphs and the hashes of their landmark runs."""
+    """Reads texts once, for the MinHash buckets of their paragraphs and the hashes of their stretches of runs."""
 
     def __init__(self, repeats: Repeats):
         self.banding = Banding.tuned(repeats.threshold, repeats.recall, repeats.max_bands)
-        self.shingler, self._runs = Shingler(repeats.shingle_words), Shingler(repeats.min_words)
+        self.shingler, self.long_shingler = Shingler(repeats.shingle_words), Shingler(repeats.min_words)
+        self._seeds = Shingler((repeats.min_words + 1) // 2)
         self._permutations = odd_constants(self.banding.size, stream=1).astype(np.uint32)
 
     def __call__(self, texts: list[str]) -> Iterator[tuple]:
-        folded, width = FoldedWords(texts), self._runs.width
+        folded, width = FoldedWords(texts), self.long_shingler.width
         words, lines = folded.hashes, folded.line_bounds.astype(np.int32)
         long = np.diff(lines) >= width
         starts, ends = lines[:-1][long], lines[1:][long]
         fingerprints = np.array([fingerprint(words[a:b]) for a, b in zip(starts, ends, strict=True)], np.int64)
-        buckets, runs = self.banding.buckets(self._signatures(words, starts, ends)), self._runs.runs(words)
+        buckets = self.banding.buckets(self._signatures(words, starts, ends))
+        runs, seeds = self.long_shingler.runs(words), self._seed_of_runs(words)
 
         paragraphs = pairwise(np.searchsorted(starts, folded.text_bounds).tolist())
         for (first, end), (a, b) in zip(pairwise(folded.text_bounds.tolist()), paragraphs, strict=True):
-            landmarks = self._landmarks(runs[first : max(first, end - width + 1)])
-            yield starts[a:b] - first, ends[a:b] - first, fingerprints[a:b].ravel(), buckets[a:b].ravel(), *landmarks
+            own = slice(first, max(first, end - width + 1))
+            stretches = self._stretches(runs[own], seeds[own])
+            yield starts[a:b] - first, ends[a:b] - first, fingerprints[a:b].ravel(), buckets[a:b].ravel(), *stretches
 
     def _signatures(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         shingles = np.append(self.shingler.runs(words).astype(np.uint32), np.uint32(0))
@@ -76,15 +80,22 @@ class _Surveyor:
             signatures[:, first : first + step] = np.minimum.reduceat(permuted, bounds, axis=1)[:, ::2].T
         return signatures
 
-    def _landmarks(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Winnowing (Schleimer et al., 2003): of every `min_words` successive runs, the one with the least hash."""
-        least, covered, wanted = runs, 1, min(self._runs.width, len(runs))
+    def _seed_of_runs(self, words: np.ndarray) -> np.ndarray:
+        """Winnowing (Schleimer et al., 2003): per run, the least hash of the shorter runs that lie wholly in it.
+
+        It depends on no word outside the run, so equal runs have equal seeds wherever they stand.
+        """
+        least, covered, wanted = self._seeds.runs(words), 1, self.long_shingler.width - self._seeds.width + 1
         while covered < wanted:
             step = min(covered, wanted - covered)
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        least = np.sort(least)
-        chosen = np.flatnonzero(least.take(np.searchsorted(least, runs), mode="clip") == runs)
-        return chosen.astype(np.int32), runs[chosen].view(np.int64)
+        return least
+
+    def _stretches(self, runs: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Successive runs of one seed form a stretch: the first word, end, seed and hash of each."""
+        starts = np.flatnonzero(np.diff(seeds, prepend=~seeds[:1])).astype(np.int32)
+        ends = np.flatnonzero(np.diff(seeds, append=~seeds[-1:])).astype(np.int32) + self.long_shingler.width
+        return starts, ends, seeds[starts].view(np.int64), np.add.reduceat(runs, starts).view(np.int64)
 
 
 def _repeated_paragraphs(docs: DataFrame, surveys: DataFrame, surveyor: _Surveyor, threshold: float) -> DataFrame:
@@ -115,13 +126,38 @@ def _repeated_paragraphs(docs: DataFrame, surveys: DataFrame, surveyor: _Surveyo
     return classes.select("place.*", (F.col("first") < F.col("place")).alias("earlier"))
 
 
-def _repeated_runs(surveys: DataFrame, words: int) -> DataFrame:
-    """The landmark runs that another document has too, in the columns of `_repeated_paragraphs`."""
-    uses = surveys.select("key", F.inline(F.arrays_zip("run_starts", "runs")).alias("start", "run"))
-    holders = uses.groupBy("run").agg(F.min("key.id").alias("first"), F.max("key.id").alias("last"))
-    shared = sieved_join(uses, save_step(holders.where(F.col("first") < F.col("last"))), "run")
-    earlier = F.col("first") < F.col("key.id")
-    return shared.select("key", "start", (F.col("start") + words).alias("end"), earlier.alias("earlier"))
+def _repeated_runs(docs: DataFrame, surveys: DataFrame, shingler: Shingler) -> DataFrame:
+    """Every run that another document has too, in the columns of `_repeated_paragraphs`.
+
+    Only a stretch whose seed is in two documents can hold one. Later copies of a whole stretch go at once.
+    Where the stretches of a seed differ, as at the ends of a passage, their first holders are compared run by run.
+    """
+    holders = F.min("key.id").alias("first"), F.max("key.id").alias("last")
+    shared, earlier = F.col("first") < F.col("last"), F.col("first") < F.col("key.id")
+
+    zipped = F.arrays_zip("stretch_starts", "stretch_ends", "seeds", "stretches")
+    uses = surveys.select("key", F.inline(zipped).alias("start", "end", "seed", "stretch"))
+    seeds = uses.groupBy("seed").agg(*holders, (F.min("stretch") < F.max("stretch")).alias("varies"))
+    seeded = save_step(sieved_join(uses, save_step(seeds.where(shared).select("seed", "varies")), "seed").drop("seed"))
+    stretches = save_step(lookup_join(seeded, seeded.groupBy("stretch").agg(*holders), "stretch").drop("stretch"))
+
+    def read_runs(texts, wanted):
+        for words, spans in zip(FoldedWords(texts).by_text(), map(_merged, wanted), strict=True):
+            starts = [np.arange(start, end - shingler.width + 1, dtype=np.int32) for start, end in spans]
+            hashes = [shingler.runs(words[start:end]) for start, end in spans]
+            yield np.concatenate(starts), np.concatenate(hashes).view(np.int64)
+
+    read = batch_function(read_runs, "starts array<int>, runs array<bigint>", _BYTES_AT_ONCE)
+    spans = F.collect_list(F.struct("start", "end")).alias("spans")
+    unsettled = stretches.where(F.col("varies") & ~earlier).groupBy("key").agg(spans)
+    texts = with_texts(unsettled.withColumn("holder", F.col("key")), docs)
+    hashed = save_step(texts.select(F.col("holder").alias("key"), read("text", "spans").alias("read")))
+    runs = hashed.select("key", F.inline(F.arrays_zip("read.starts", "read.runs")).alias("start", "run"))
+    runs = sieved_join(runs, save_step(runs.groupBy("run").agg(*holders).where(shared)), "run")
+
+    found = ("key", "start", "end", earlier.alias("earlier"))
+    single = runs.withColumn("end", F.col("start") + shingler.width)
+    return stretches.where(shared).select(*found).unionByName(single.select(*found))
 
 
 def _merged(spans: list[dict]) -> list[tuple[int, int]]:
@@ -156,9 +192,9 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats(), repo
 
     Paragraphs that share a MinHash band are verified by exact Jaccard similarity and clustered; all but
     the first of a cluster go, also within a document. A passage pasted into the middle of a paragraph
-    hardly changes that similarity, so an exact check follows: any run of twice `min_words` words that a
-    document of a smaller id has is cut too, but for fewer than `min_words` at each end. Case and the
-    kind of white space do not count.
+    hardly changes that similarity, so an exact check follows: every run of `min_words` words that a
+    document of a smaller id has is cut too, so a verbatim passage goes from its first word to its last.
+    Case and the kind of white space do not count.
 
     The struct `report`, which replaces a column of that name, has `has_repeat` (true for the first
     holder of a passage too), `n_removed_words`, and `removed`: the word ranges [start, end) of the old text.
@@ -172,8 +208,9 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats(), repo
     surveys = save_step(surveys.select("key", "survey.*"))
 
     paragraphs = _repeated_paragraphs(docs, surveys, surveyor, repeats.threshold)
+    runs = _repeated_runs(docs, surveys, surveyor.long_shingler)
     later = F.collect_list(F.when(F.col("earlier"), F.struct("start", "end"))).alias("spans")
-    spans = save_step(paragraphs.unionByName(_repeated_runs(surveys, repeats.min_words)).groupBy("key").agg(later))
+    spans = save_step(paragraphs.unionByName(runs).groupBy("key").agg(later))
 
     rows, found = with_findings(docs, spans)
     ranges = "array<struct<start int, end int>>"

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from collections import defaultdict
+
 import pytest
 
 from hourloom.llm.passages import remove_repeated_passages
@@ -51,8 +53,30 @@ def test_later_copies_and_near_copies_of_a_paragraph_go(result):
 def test_a_passage_inside_different_paragraphs_is_cut_and_nothing_around_it(result):
     for doc_id, (before, after) in list(HOSTS.items())[1:]:
         row = result[doc_id]
-        assert row.text.startswith(before) and row.text.endswith(after)
-        assert 25 <= row.passages.n_removed_words == len(TEXTS[doc_id].split()) - len(row.text.split())
+        assert (row.text, row.passages.n_removed_words, row.passages.removed) == (f"{before} {after}", 51, [(61, 112)])
+
+
+def test_exactly_the_words_in_runs_that_an_earlier_document_has_are_cut(spark):
+    writer = Writer(6)
+    source, texts = [*writer.words(500), *["ha"] * 40, *writer.words(500)], []
+    for number in range(60):
+        words = [f"own{number}x{place}" for place in range(40)]
+        for place in (40, 20, 0):
+            start = writer.random.randrange(len(source))
+            words[place:place] = source[start : start + writer.random.choice([0, 13, 24, 25, 26, 37, 48, 70])]
+        texts.append(words)
+    runs = [[tuple(words[start : start + 25]) for start in range(len(words) - 24)] for words in texts]
+    holders = defaultdict(set)
+    for number, own in enumerate(runs):
+        for run in own:
+            holders[run].add(number)
+
+    rows = sorted(remove_repeated_passages(documents(spark, enumerate(map(" ".join, texts)))).collect())
+    for row, words, own in zip(rows, texts, runs, strict=True):
+        cut = {start + step for start, run in enumerate(own) if min(holders[run]) < row.doc_id for step in range(25)}
+        assert row.text.split() == [word for place, word in enumerate(words) if place not in cut]
+        assert row.passages.n_removed_words == len(cut)
+        assert row.passages.has_repeat == any(len(holders[run]) > 1 for run in own)
 
 
 def test_an_empty_table_gives_no_rows(spark):
