@@ -7,6 +7,7 @@ All of it is DataFrame operations.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import count, product
@@ -33,13 +34,13 @@ _STEPS_PER_SAVE = 8
 class Mixture:
     """Target `weights` per domain, for a total of `tokens` words (by default, as many as the corpus has).
 
-    No document is drawn more than `max_rate` times on average. The fit ends when a step moves no
-    domain's total by `tolerance` of the corpus. `seed` chooses the draw.
+    A document is drawn as often as the targets need, unless a `max_rate` is given to bound its average.
+    The fit ends when a step moves no domain's total by `tolerance` of the corpus. `seed` chooses the draw.
     """
 
     weights: Mapping[str, float]
     tokens: int | None = None
-    max_rate: float = 4.0
+    max_rate: float = math.inf
     tolerance: float = 1e-4
     seed: int = 0
 

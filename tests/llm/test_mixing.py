@@ -61,6 +61,11 @@ def test_soft_members_meet_targets_that_need_rates_of_zero(spark):
     assert rates[0] == 0
 
 
+def test_a_small_domain_is_repeated_as_often_as_its_target_needs(spark):
+    rates = fitted(spark, [(98, [1.0, 0.0]), (2, [0.0, 1.0])], [0.8, 0.2])
+    assert sorted(rates) == pytest.approx([80 / 98, 10], abs=1e-3)
+
+
 def test_a_target_beyond_reach_is_met_as_nearly_as_the_bound_allows(spark):
     rates = fitted(spark, [(90, [1.0, 0.0]), (10, [0.0, 1.0])], [1, 1], tokens=90, max_rate=2)
     assert sorted(rates) == pytest.approx([0.5, 2], abs=1e-3)
