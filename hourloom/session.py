@@ -27,6 +27,12 @@ RUNTIME_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Unlike the legacy INT96 encoding, this one has statistics that later scans can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A stream's state grows with its input, so it lies on disk and each batch checkpoints only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
 }
 
 
@@ -42,6 +48,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start a session. Without `master`, the one given to `spark-submit` applies."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
         # Recording the Python call site of every column expression makes plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A run of many tables, or of many batches, would otherwise compile the same code again and again.
