@@ -27,15 +27,24 @@ def valid_text() -> Column:
     return F.make_valid_utf8(F.coalesce("text", F.lit("")))
 
 
+def sortable_id(name: str) -> Column:
+    """The named id as a bigint that is never null. A null id sorts last."""
+    return F.coalesce(F.col(name).cast("bigint"), F.lit(_LAST_ID))
+
+
+def nullable_id(name: str) -> Column:
+    """The reverse of `sortable_id`."""
+    return F.nullif(F.col(name), F.lit(_LAST_ID))
+
+
 def document_key() -> Column:
     """The identity of a row's document, as a struct of `id` and `text_hash` that sorts in document order."""
-    doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID))
-    return F.struct(doc_id.alias("id"), F.xxhash64("text").alias("text_hash"))
+    return F.struct(sortable_id("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
 
 
 def id_of(key: str) -> Column:
     """The `doc_id` in the named `document_key`."""
-    return F.nullif(F.col(f"{key}.id"), F.lit(_LAST_ID))
+    return nullable_id(f"{key}.id")
 
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from hourloom.llm.chats import format_conversations
 from hourloom.llm.cross_entropy import cross_entropy_difference
+from hourloom.llm.filter_audit import FilterAudit, text_filters
 from hourloom.llm.language import fit_languages, identify_languages
+from hourloom.llm.lexical_search import build_index, search
 from hourloom.llm.lines import remove_repeated_lines
 from hourloom.llm.mixing import Mixture, mixing_rates
 from hourloom.llm.near_duplicates import near_duplicate_classes
@@ -16,8 +18,11 @@ from hourloom.llm.packing import Packing, pack_documents
 from hourloom.llm.passages import remove_repeated_passages
 from hourloom.llm.quality import assess_quality
 from hourloom.llm.sieve import sieved_join
+from hourloom.llm.steps import save_step
 from hourloom.llm.tokens import tokenizer_path
+from hourloom.llm.warc import read_warc, resolve_revisits, write_warc
 from hourloom.session import configure
+from hourloom.storage import scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
 PACKING = Packing(end_id=1, capacity=2048)
@@ -26,6 +31,7 @@ MIXTURE = Mixture({"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2, NOISE: 0.0})
 
 NEIGHBOURS = 20
 QUERY_EVERY = 20
+MATCHES = 50
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -110,3 +116,26 @@ def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that are within one edit of an earlier line, and how many went."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeated_lines(docs).select("doc_id", "lines.*", "text")
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What four text filters and exact deduplication remove from each language, in each of their 120 orders."""
+    audit = FilterAudit(spark, text_filters(), copies="E")
+    audit.update(f"{folder}/documents.parquet", read_table(spark, folder, "labels"))
+    return audit.report()
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that match each benchmark item best, which are the likeliest to have leaked it."""
+    index = build_index(read_table(spark, folder, "documents"))
+    return search(index, read_table(spark, folder, "benchmark"), MATCHES)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the web pages, and measure each one's payload in the archives as they read back."""
+    archives = scratch_folder(spark, "warc")
+    write_warc(read_table(spark, folder, "pages"), archives)
+    measures = {"payload_bytes": F.length("payload").cast("bigint"), "payload_digest": F.sha1("payload")}
+    records = read_warc(spark, archives).withColumns(measures)
+    records = save_step(records.select("page_id", "record_type", "record_id", "refers_to_record", *measures))
+    return resolve_revisits(records, list(measures)).select("page_id", *measures, "record_type", "refers_to")

@@ -8,6 +8,8 @@ from collections import Counter
 from collections.abc import Callable, Hashable, Iterable
 from itertools import combinations
 
+import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,3 +81,10 @@ def smallest_linked(items: list[Hashable], linked: Callable[[Hashable, Hashable]
             low, high = sorted([first[one], first[other]])
             first = {item: low if number == high else number for item, number in first.items()}
     return {item: items[number] for item, number in first.items()}
+
+
+def sql_over(statement: str, **tables: pa.Table) -> pa.Table:
+    with duckdb.connect() as connection:
+        for name, table in tables.items():
+            connection.register(name, table)
+        return connection.sql(statement).to_arrow_table()
