@@ -6,6 +6,7 @@ part, mask and label, and all orders are worked out from those few rows.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Mapping
 from itertools import permutations
 
@@ -15,9 +16,16 @@ from pyspark.sql import functions as F
 from hourloom.llm.documents import SPACE, sortable_id, valid_text
 from hourloom.llm.retractions import CHANGES, COUNTER, counter_changes
 from hourloom.llm.steps import save_step
+from hourloom.llm.workers import batch_function
 from hourloom.session import configure
 from hourloom.storage import FileSystem, scratch_folder
 
+_COUNTS = ("words", "distinct_words", "code_points", "capitals", "markup")
+# The bytes that are counted, by a mark for their kind: capitals, markup, and those that continue a UTF-8 character.
+_COUNTED = {b"A": string.ascii_uppercase.encode(), b"#": b"#$%&*|", b"+": bytes(range(0x80, 0xC0))}
+_KINDS = bytes.maketrans(b"".join(_COUNTED.values()), b"".join(mark * len(kind) for mark, kind in _COUNTED.items()))
+_UNCOUNTED = bytes(range(256)).translate(None, b"".join(_COUNTED.values()))
+
 _FILE_BYTES_PER_GROUP = 1 << 20
 _FEWEST_GROUPS_PER_TASK = 4
 # By default a file stream passes over new files that are dated a week before the newest it has seen.
@@ -62,16 +70,20 @@ FROM fates GROUP BY part, filter_order, step, letter
 """
 
 
+def _counts(text: bytes) -> tuple[int, ...]:
+    words, kinds = text.split(), text.translate(_KINDS, _UNCOUNTED)
+    return len(words), len(set(words)), len(text) - kinds.count(b"+"), kinds.count(b"A"), kinds.count(b"#")
+
+
 def text_filters() -> dict[str, Column]:
     """When a text fails: A, under 200 words; B, under half of them distinct; C, over 3 % capitals; D, any markup."""
-    text = valid_text()
-    words = F.regexp_extract_all(text, F.lit(f"[^{SPACE}]+"), 0)
-    n_words, n_distinct = (F.size(values).cast("bigint") for values in (words, F.array_distinct(words)))
+    measure = batch_function(lambda texts: map(_counts, texts), ", ".join(f"{name} bigint" for name in _COUNTS))
+    counts = measure(valid_text().cast("binary"))
     return {
-        "A": n_words < 200,
-        "B": 100 * n_distinct < 50 * n_words,
-        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")).cast("bigint") > 3 * F.length(text).cast("bigint"),
-        "D": text.rlike("[#$%&*|]"),
+        "A": counts["words"] < 200,
+        "B": 100 * counts["distinct_words"] < 50 * counts["words"],
+        "C": 100 * counts["capitals"] > 3 * counts["code_points"],
+        "D": counts["markup"] > 0,
     }
 
 

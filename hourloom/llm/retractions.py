@@ -9,11 +9,11 @@ The state is keyed by groups of text digests. That spreads the cost of a call in
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -21,43 +21,64 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 COUNTER = ["part", "mask", "good", "toxic"]
 CHANGES = "part string, mask int, good boolean, toxic boolean, n bigint"
 
-_HOLDER = ["group", "digest", "id", *COUNTER]
+_DOCUMENTS = ["digest", "id", *COUNTER, "n"]
+_STATE = f"holders array<struct<digest binary, id bigint, {CHANGES}>>"
 
 
-def _summed(rows: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
-    return rows.groupby(keys, as_index=False, sort=False)["n"].sum()
+class _Holders:
+    """For each text, the smallest id and the counters of the rows that have it."""
 
+    def __init__(self, rows: Iterable[tuple] = ()):
+        self._ids, self._counters = {}, defaultdict(dict)
+        self.displace(rows)
 
-def _split_holders(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """The rows with the smallest id of their text, and the others."""
-    holds = rows["id"] == rows.groupby("digest", sort=False)["id"].transform("min")
-    return _summed(rows[holds], _HOLDER), rows[~holds]
+    def displace(self, rows: Iterable[tuple]) -> Counter:
+        """Take in rows of `_DOCUMENTS`. Returns, per counter, the new and the former rows that are now copies."""
+        copies = Counter()
+        for digest, number, *counter, n in rows:
+            digest, counter = bytes(digest), tuple(counter)
+            if number > self._ids.setdefault(digest, number):
+                copies[counter] += n
+                continue
+            if number < self._ids[digest]:
+                self._ids[digest] = number
+                copies.update(self._counters.pop(digest))
+            self._counters[digest][counter] = self._counters[digest].get(counter, 0) + n
+        return copies
 
+    def rows(self) -> list[tuple]:
+        texts = self._counters.items()
+        return [(digest, self._ids[digest], *counter, n) for digest, held in texts for counter, n in held.items()]
+
+
+def _rows(frame: pd.DataFrame) -> list[tuple]:
+    return list(zip(*[frame[name].tolist() for name in _DOCUMENTS], strict=True))
 
-def _combine(copy_bit: int, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Before the shuffle, cut copies that lie together down to counts, so that no text is a hot key."""
-    for rows in frames:
-        holders, copies = _split_holders(rows)
-        counts = _summed(copies.assign(digest=b"", id=0, mask=copies["mask"] | copy_bit), _HOLDER)
-        yield pd.concat([holders, counts]) if len(counts) else holders
 
+def _as_copy(counter: tuple, copy_bit: int) -> tuple:
+    part, mask, *labels = counter
+    return part, mask | copy_bit, *labels
 
-def _as_bytes(rows: pd.DataFrame) -> bytes:
-    table, sink = pa.Table.from_pandas(rows, preserve_index=False).replace_schema_metadata(), pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as writer:
-        writer.write_table(table)
-    return sink.getvalue().to_pybytes()
+
+def _combine(copy_bit: int, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Before the shuffle, cut copies that lie together down to counts without a digest, so that no text is hot."""
+    for frame in frames:
+        holders = _Holders()
+        copies = holders.displace(_rows(frame))
+        counts = [(b"", frame["id"].iat[0], *_as_copy(counter, copy_bit), n) for counter, n in copies.items()]
+        yield pd.DataFrame(holders.rows() + counts, columns=_DOCUMENTS)
 
 
 def _update(copy_bit: int, _key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    holders = pa.ipc.open_stream(state.get[0]).read_pandas(use_threads=False) if state.exists else None
-    for arrivals in frames:
-        contenders = arrivals[arrivals["mask"] & copy_bit == 0]
-        holders, displaced = _split_holders(pd.concat([holders, contenders], ignore_index=True))
-        moves = [displaced.assign(n=-displaced["n"]), displaced.assign(mask=displaced["mask"] | copy_bit)]
-        changes = _summed(pd.concat([arrivals, *moves]), COUNTER)
-        yield changes[changes["n"] != 0]
-    state.update((_as_bytes(holders),))
+    holders, changes = _Holders(state.get[0] if state.exists else ()), Counter()
+    for arrivals in map(_rows, frames):
+        for _, _, *counter, n in arrivals:
+            changes[tuple(counter)] += n
+        for counter, n in holders.displace(row for row in arrivals if row[0]).items():
+            changes[counter] -= n
+            changes[_as_copy(counter, copy_bit)] += n
+    state.update((holders.rows(),))
+    yield pd.DataFrame([(*counter, n) for counter, n in changes.items() if n], columns=[*COUNTER, "n"])
 
 
 def counter_changes(documents: DataFrame, copy_bit: int, groups: int) -> DataFrame:
@@ -66,12 +87,12 @@ def counter_changes(documents: DataFrame, copy_bit: int, groups: int) -> DataFra
     A document has an `id`, the `digest` of its text and the columns of `COUNTER`, none of them null. Its `mask`
     lacks the `copy_bit`. The number of `groups` must stay the same for as long as the stream's checkpoint does.
     """
-    rows = documents.withColumns({"group": F.pmod(F.xxhash64("digest"), F.lit(groups)), "n": F.lit(1).cast("bigint")})
-    rows = rows.select(*_HOLDER, "n")
+    rows = documents.withColumn("n", F.lit(1).cast("bigint")).select(_DOCUMENTS)
+    # Settled counts need no state, so any group can pass them on.
+    placing = F.when(F.length("digest") > 0, F.xxhash64("digest")).otherwise(F.xxhash64("id", *COUNTER))
     return (
         rows.mapInPandas(partial(_combine, copy_bit), rows.schema)
+        .withColumn("group", F.pmod(placing, F.lit(groups)))
         .groupBy("group")
-        .applyInPandasWithState(
-            partial(_update, copy_bit), CHANGES, "holders binary", "append", GroupStateTimeout.NoTimeout
-        )
+        .applyInPandasWithState(partial(_update, copy_bit), CHANGES, _STATE, "append", GroupStateTimeout.NoTimeout)
     )
