@@ -1,4 +1,4 @@
-"""The command line: pull the services, sync the warehouse, or run a named job."""
+"""The command line: pull the services, sync, check or query the warehouse, or run a named job."""
 
 from __future__ import annotations
 
@@ -7,21 +7,23 @@ import inspect
 import json
 import logging
 import os
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from hourloom.audits.deployment import inspect_tables
 from hourloom.functions.times import Period
 from hourloom.operators.schema import keep_type, refuse_change, widen_type
 from hourloom.plans.catalog import JOBS
 from hourloom.session import build_session
+from hourloom.sources.connector import Services, every, read_responses
 from hourloom.sources.http import PlannerApi, TrackerApi
 from hourloom.sources.landing import Landing
+from hourloom.streaming.polling import poll_services
 from hourloom.sync.manifest import RunReport, sync_landing
-from hourloom.sync.pull import next_pull, pull_and_sync, pull_sources
-from hourloom.sync.tables import truncate_table
+from hourloom.sync.pull import land_pull, needed_collections, next_pull, pull_and_sync
 from hourloom.warehouse import Warehouse
 
 TYPE_POLICIES = {"keep": keep_type, "widen": widen_type, "fail": refuse_change}
@@ -67,27 +69,56 @@ def _sync_options(args: argparse.Namespace) -> dict[str, Any]:
     return {"full_refresh": args.full_refresh, "policy": TYPE_POLICIES[args.on_type_change]}
 
 
-def _pull(spark: SparkSession, args: argparse.Namespace) -> int:
-    landing, tasks = Landing(spark, args.landing), args.parallel_requests
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, database=args.database)
+
+
+def _services(landing: Landing, args: argparse.Namespace) -> Services:
     planner = PlannerApi(args.planner_url, dict(args.planner_header), dict(args.planner_path))
     tracker = TrackerApi(args.tracker_url, dict(args.tracker_header))
-    sources = next_pull(landing, planner, tracker, args.first_day, args.last_day)
-    if args.warehouse:
-        manifest, warehouse = landing.table("sync_manifest"), Warehouse(spark, args.warehouse)
-        return _print_report(pull_and_sync(manifest, *sources, landing, warehouse, tasks=tasks, **_sync_options(args)))
-    outcomes = pull_sources(landing, *sources, tasks=tasks)
-    unfinished = [row.asDict() for row in outcomes.where("outcome != 'complete'").collect()]
+    collections = needed_collections(landing.table("sync_manifest"))
+    return Services(planner, tracker, collections, args.first_day, args.last_day, tasks=args.parallel_requests)
+
+
+def _pull(spark: SparkSession, args: argparse.Namespace) -> int:
+    landing, warehouse = Landing(spark, args.landing), _warehouse(spark, args) if args.warehouse else None
+    responses = read_responses(spark, _services(landing, args), next_pull(landing, warehouse))
+    if warehouse:
+        manifest = landing.table("sync_manifest")
+        return _print_report(pull_and_sync(manifest, responses, landing, warehouse, **_sync_options(args)))
+    unfinished = [row.asDict() for row in land_pull(responses, landing).where("outcome != 'complete'").collect()]
     print(json.dumps({"status": "error" if unfinished else "ok", "unfinished": unfinished}))
     return 1 if unfinished else 0
 
 
+def _poll(spark: SparkSession, args: argparse.Namespace) -> int:
+    landing, warehouse = Landing(spark, args.landing), _warehouse(spark, args)
+    schedule = every(timedelta(minutes=args.min_minutes), next_pull(landing, warehouse).extract_no)
+    manifest, policy = landing.table("sync_manifest"), TYPE_POLICIES[args.on_type_change]
+    status = poll_services(manifest, _services(landing, args), schedule, warehouse, policy=policy)
+    print(json.dumps(status))
+    return 0 if status["status"] == "ok" else 1
+
+
 def _sync(spark: SparkSession, args: argparse.Namespace) -> int:
-    landing, warehouse = Landing(spark, args.landing), Warehouse(spark, args.warehouse)
-    return _print_report(sync_landing(landing, warehouse, **_sync_options(args)))
+    return _print_report(sync_landing(Landing(spark, args.landing), _warehouse(spark, args), **_sync_options(args)))
 
 
 def _truncate(spark: SparkSession, args: argparse.Namespace) -> int:
-    truncate_table(Warehouse(spark, args.warehouse), args.table)
+    _warehouse(spark, args).truncate(args.table)
+    return 0
+
+
+def _check(spark: SparkSession, args: argparse.Namespace) -> int:
+    warehouse = _warehouse(spark, args)
+    print(json.dumps([row.asDict() for row in inspect_tables(warehouse, args.tables or warehouse.tables()).collect()]))
+    return 0
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
+    session = spark.newSession()
+    session.catalog.setCurrentDatabase(_warehouse(spark, args).database)
+    session.sql(args.query).show(truncate=False)
     return 0
 
 
@@ -105,31 +136,35 @@ def _parser() -> argparse.ArgumentParser:
     session.add_argument("--master", help="a Spark master URL; leave it out under spark-submit")
     common = argparse.ArgumentParser(add_help=False, parents=[session])
     common.add_argument("--landing", required=True, help="the folder of landed tables")
-    syncing = argparse.ArgumentParser(add_help=False, parents=[common])
+    typing = argparse.ArgumentParser(add_help=False, parents=[common])
+    typing.add_argument("--on-type-change", choices=TYPE_POLICIES, default="fail", help="default: %(default)s")
+    syncing = argparse.ArgumentParser(add_help=False, parents=[typing])
     syncing.add_argument("--full-refresh", action="store_true", help="replace all rows instead of merging")
-    syncing.add_argument("--on-type-change", choices=TYPE_POLICIES, default="fail", help="default: %(default)s")
+    fetching = argparse.ArgumentParser(add_help=False)
+    for service in ("planner", "tracker"):
+        fetching.add_argument(f"--{service}-url", required=True)
+        fetching.add_argument(f"--{service}-header", type=_header, action="append", default=[], metavar="NAME=ENV_VAR")
+    fetching.add_argument("--planner-path", type=_pair, action="append", default=[], metavar="ENDPOINT=PATH")
+    fetching.add_argument("--first-day", type=date.fromisoformat, help="default: 90 days before the last")
+    fetching.add_argument("--last-day", type=date.fromisoformat, help="default: today, in UTC")
+    fetching.add_argument("--parallel-requests", type=int, default=4, help="default: %(default)s")
     parser = argparse.ArgumentParser(prog="hourloom", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    pull = commands.add_parser("pull", parents=[syncing], help="land a new pull of both services")
-    pull.set_defaults(command=_pull)
-    pull.add_argument("--warehouse", help="then sync the pull into this folder of tables")
-    for service in ("planner", "tracker"):
-        pull.add_argument(f"--{service}-url", required=True)
-        pull.add_argument(f"--{service}-header", type=_header, action="append", default=[], metavar="NAME=ENV_VAR")
-    pull.add_argument("--planner-path", type=_pair, action="append", default=[], metavar="ENDPOINT=PATH")
-    pull.add_argument("--first-day", type=date.fromisoformat, help="default: 90 days before the last")
-    pull.add_argument("--last-day", type=date.fromisoformat, help="default: today, in UTC")
-    pull.add_argument("--parallel-requests", type=int, default=4, help="default: %(default)s")
-
-    sync = commands.add_parser("sync", parents=[syncing], help="sync the manifest's tables from the newest pull")
-    sync.set_defaults(command=_sync)
-    sync.add_argument("--warehouse", required=True, help="the folder of synced tables")
-
-    truncate = commands.add_parser("truncate", parents=[session], help="empty a table and keep its columns")
-    truncate.set_defaults(command=_truncate)
-    truncate.add_argument("--warehouse", required=True, help="the folder of synced tables")
-    truncate.add_argument("table")
+    def command(name: str, run: Callable, purpose: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
+        added.set_defaults(command=run)
+        added.add_argument("--warehouse", required=run is not _pull, help="the folder of synced tables")
+        added.add_argument("--database", help="the warehouse's name in SQL; it is remembered")
+        return added
+
+    command("pull", _pull, "land a new pull of both services, and sync it if a warehouse is given", syncing, fetching)
+    poll = command("poll", _poll, "make the pull that is due, merge what came whole and log the rest", typing, fetching)
+    poll.add_argument("--min-minutes", type=float, default=60, help="between two pulls; default: %(default)s")
+    command("sync", _sync, "sync the manifest's tables from the newest landed pull", syncing)
+    command("truncate", _truncate, "empty a table and keep its columns", session).add_argument("table")
+    command("check", _check, "show what tables exist and what they hold", session).add_argument("tables", nargs="*")
+    command("sql", _sql, "run a query on the warehouse's tables", session).add_argument("query")
 
     jobs = commands.add_parser("run", help="run a named job").add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():

@@ -83,6 +83,11 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def month_name(day: Column | str) -> Column:
+    """A date's month as 'YYYY-MM', or 'unknown' for no date."""
+    return F.coalesce(F.substring(as_column(day).cast("string"), 1, 7), F.lit("unknown"))
+
+
 def is_workday(day: Column | str) -> Column:
     """Whether the date is a Monday to Friday."""
     return F.weekday(day) < 5

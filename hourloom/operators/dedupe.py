@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from hourloom.functions.columns import column, unused_name
 from hourloom.functions.numbers import factor_text, or_zero, total
@@ -37,13 +38,14 @@ def newest_first(rows: DataFrame) -> list[Column]:
     return [F.desc_nulls_last(version)] if version else []
 
 
+def comparable(value: Column, data_type: DataType) -> Column:
+    """The value, or its text if Spark cannot sort or compare its type."""
+    return value.cast("string") if any(mark in data_type.simpleString() for mark in ("map<", "variant")) else value
+
+
 def sortable_columns(rows: DataFrame) -> list[Column]:
-    """Every column from left to right; those that Spark cannot sort stand in as their text."""
-    unsortable = ("map<", "variant")
-    return [
-        column(name).cast("string") if any(mark in type_name for mark in unsortable) else column(name)
-        for name, type_name in rows.dtypes
-    ]
+    """Every column from left to right, in a form that can be sorted."""
+    return [comparable(column(field.name), field.dataType) for field in rows.schema]
 
 
 def keep_latest(rows: DataFrame, key: str, arrival: str | None = None) -> DataFrame:

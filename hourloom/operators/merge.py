@@ -7,22 +7,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourloom.functions.columns import column, unused_name
+from hourloom.operators.dedupe import comparable
 from hourloom.operators.joins import lookup_join, stack
 from hourloom.operators.schema import TypePolicy, conform, evolve_type, refuse_change
 
 
 def upsert_rows(
-    target: DataFrame | None, batch: DataFrame, key: str, policy: TypePolicy = refuse_change, unique: bool = False
+    target: DataFrame | None,
+    batch: DataFrame,
+    key: str,
+    policy: TypePolicy = refuse_change,
+    *,
+    unique: bool = False,
+    buckets: int = 0,
+    changed: str | None = None,
 ) -> DataFrame:
     """Merge a batch with one row per non-null key into the target, which may be missing.
 
     Every target row with a batch key takes all of the batch's columns, nulls too, and keeps the
     columns that only the target has. Other target rows stay, repeated and keyless ones included.
-    New keys are inserted, and new columns are appended.
+    New keys are inserted, and new columns are appended. `changed` names a further column that says
+    whether the batch altered the row, and is null where the batch does not have its key.
 
-    If the target's keys are known to be `unique`, one full outer join does it, and reuses the shuffles
-    that made both sides unique. Such a join cannot split a hot key, so any other target gets a left
-    join for its own rows and an anti join for the new ones.
+    If the target is stored in `buckets` by the key, the batch is dealt to those and the target is not
+    shuffled at all. If its keys are known to be `unique`, the join reuses the shuffles that made both
+    sides so. Either is one full outer join, which cannot split a hot key, so any other target gets a
+    left join for its own rows and an anti join for the new ones.
     """
     if target is None:
         return batch
@@ -33,7 +43,9 @@ def upsert_rows(
         column(key), F.struct(*map(column, batch.columns)).alias(update)
     )
 
-    if unique:
+    if buckets:
+        parts = [target.join(updates.repartition(buckets, column(key)), [key], "full")]
+    elif unique:
         keyed = column(key).isNotNull()
         parts = [target.where(keyed).join(updates, [key], "full"), target.where(~keyed)]
     else:
@@ -45,7 +57,15 @@ def upsert_rows(
             return column(name)
         return F.when(F.col(update).isNotNull(), F.col(update)[name]).otherwise(column(name)).alias(name)
 
-    return stack(parts).select(*map(merged, schema.names))
+    def same(name: str) -> Column:
+        old, new = (comparable(value, schema[name].dataType) for value in (column(name), F.col(update)[name]))
+        return old.eqNullSafe(new)
+
+    columns = [merged(name) for name in schema.names]
+    if changed:
+        differs = F.array_contains(F.array(*map(same, batch.columns)), False)
+        columns.append(F.when(F.col(update).isNotNull(), differs).alias(changed))
+    return stack(parts).select(*columns)
 
 
 def refresh_rows(target: DataFrame | None, batch: DataFrame, policy: TypePolicy = refuse_change) -> DataFrame:

@@ -109,6 +109,11 @@ def evolve_type(
             return stored if stored.simpleString() == arriving.simpleString() else policy(path, stored, arriving)
 
 
+def only_appends(stored: T.StructType, evolved: T.StructType) -> bool:
+    """Whether a schema has the stored columns unchanged, and at most more after them."""
+    return evolved[: len(stored)].simpleString() == stored.simpleString()
+
+
 def same_values(stored: T.DataType, arriving: T.DataType) -> bool:
     """Whether two types agree wherever both have a typed field, whatever the fields' order."""
     disagreements = []

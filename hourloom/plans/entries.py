@@ -24,6 +24,7 @@ from hourloom.entries.profile import coverage, profile, reconcile, user_and_proj
 from hourloom.entries.validation import with_broken_rules
 from hourloom.functions.text import fold, strip
 from hourloom.functions.times import DayRange, range_end_text, range_start_text, utc_date
+from hourloom.layouts import ByColumn
 from hourloom.operators.dedupe import UPDATE_TIME_COLUMNS, version_column
 from hourloom.operators.joins import stack_named
 from hourloom.operators.numbering import paginate
@@ -170,8 +171,11 @@ def validate_entries(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Sort raw entries into an accepted and a quarantine table, and list each rule that was broken."""
     warehouse = Warehouse(spark, out_dir)
     checked = with_broken_rules(Landing(spark, data_dir).table("time_entries"))
-    is_broken = F.size("broken_rules") > 0
-    warehouse.replace_each(["accepted_entries", "quarantined_entries"], checked, is_broken.cast("int"))
+    verdict = F.when(F.size("broken_rules") > 0, "quarantined").otherwise("accepted")
+    warehouse.replace("checked_entries", checked.withColumn("verdict", verdict), ByColumn("verdict"))
+    for name in ("accepted", "quarantined"):
+        query = f"SELECT * EXCEPT (verdict) FROM {{source}} WHERE verdict = '{name}'"
+        warehouse.create_view(f"{name}_entries", "checked_entries", query)
     rule_name = F.explode("broken_rules").alias("rule_name")
     return warehouse.read("quarantined_entries").select("seq", rule_name, "extract_no", ENTRY_KEY)
 

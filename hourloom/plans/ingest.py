@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,9 @@ from hourloom.operators.schema import conform, field_paths, hold_objects
 from hourloom.session import run_concurrently, small_table
 from hourloom.sources import pages
 from hourloom.sources.inference import as_stored, resolve_mixed
-from hourloom.sources.landing import Landing
-from hourloom.sources.paging import pull_collections, pull_report
-from hourloom.sources.recorded import NO_WAITING, recorded_planner, recorded_tracker
+from hourloom.sources.landing import Landing, append_to
+from hourloom.sources.outcomes import chain_outcomes
+from hourloom.sources.replay import replay_collections, replay_report
 from hourloom.sources.schemas import COLLECTION_FIELDS, ENTRY_FIELDS, PLANNER_TABLES
 from hourloom.sources.unpack import typed_tables
 from hourloom.storage import scratch_folder
@@ -40,18 +41,23 @@ _STAGED_KINDS = {
 }
 
 
+def _landed_again(responses: DataFrame, chain: Sequence[str], table: str, out_dir: str | None) -> DataFrame:
+    folder = out_dir or scratch_folder(responses.sparkSession, "landing")
+    append_to(f"{folder}/{table}.json", responses.sortWithinPartitions(*chain, "page_no", "seq"))
+    return chain_outcomes(responses, chain)
+
+
 def fetch_collections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pull each planner collection again from its landed responses, and report how each chain ends."""
-    chains, service = recorded_planner(Landing(spark, data_dir).table("collection_pages"))
-    folder = out_dir or scratch_folder(spark, "landing")
-    return pull_collections(chains, service, f"{folder}/collection_pages.json", retry=NO_WAITING)
+    responses = replay_collections(Landing(spark, data_dir).table(pages.PLANNER_PAGES))
+    return _landed_again(responses, pages.COLLECTION_CHAIN, pages.PLANNER_PAGES, out_dir)
 
 
 def fetch_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pull the tracker's report again from its landed responses, and report how each slice ends."""
-    slices, service = recorded_tracker(Landing(spark, data_dir).table("report_pages"))
-    folder = out_dir or scratch_folder(spark, "landing")
-    return pull_report(slices, service, f"{folder}/report_pages.json", retry=NO_WAITING)
+    responses = replay_report(Landing(spark, data_dir).table(pages.TRACKER_PAGES))
+    chain = (*pages.REPORT_SLICE, "range_start", "range_end")
+    return _landed_again(responses, chain, pages.TRACKER_PAGES, out_dir).withColumnRenamed("records", "entries")
 
 
 def scan_cursor_pages(spark: SparkSession, data_dir: str) -> DataFrame:

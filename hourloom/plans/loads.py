@@ -20,9 +20,10 @@ from hourloom.sources.landing import Landing
 from hourloom.sources.outcomes import require_finished
 from hourloom.sources.pages import collection_records, report_entries
 from hourloom.sources.schemas import ASSIGNMENT_FIELDS
-from hourloom.storage import scratch_folder
+from hourloom.storage import materialize, scratch_folder
 from hourloom.sync.collections import CollectionBatches, lookups_from_records, sync_collection
 from hourloom.sync.export import export_by_month, read_export
+from hourloom.sync.history import sync_entry_history, sync_record_history
 from hourloom.sync.manifest import LOOKUP_ENDPOINTS
 from hourloom.sync.tables import remove_duplicates, staging_table, upsert_table
 from hourloom.sync.time_entries import backfill_entries, sync_entries
@@ -64,6 +65,18 @@ def sync_time_entries_full_refresh(spark: SparkSession, data_dir: str, out_dir:
     return _with_columns(warehouse.read(ENTRY_TABLE), FACT_SCHEMA)
 
 
+def sync_changed_months(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge each typed pull into an entry history that is stored by month, and show what it changed in each."""
+    landing, warehouse = Landing(spark, data_dir), Warehouse(spark, out_dir)
+    return sync_entry_history(warehouse, ENTRY_TABLE, landing.table("time_entries"), landing.lookups().materialized())
+
+
+def sync_changed_assignments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge each typed pull of assignments into a table that is stored by id range, and count what it changed."""
+    assignments = Landing(spark, data_dir).table("assignments")
+    return sync_record_history(Warehouse(spark, out_dir), ASSIGNMENT_TABLE, assignments)
+
+
 def backfill_time_entries(
     spark: SparkSession,
     data_dir: str,
@@ -74,12 +87,12 @@ def backfill_time_entries(
     """Reload days that the trailing sync no longer reaches, and show per day what the table then holds."""
     landing = Landing(spark, data_dir)
     warehouse = warehouse_with_stored_tables(landing, out_dir)
-    ids_before = warehouse.read(ENTRY_TABLE).select(ENTRY_KEY).distinct().withColumn("existed", F.lit(True))
+    ids_before = materialize(warehouse.read(ENTRY_TABLE).select(ENTRY_KEY, F.lit(True).alias("existed")).distinct())
     raw = landing.table("time_entries")
     load = backfill_entries(warehouse, ENTRY_TABLE, raw, landing.lookups(), start_date, end_date)
 
     table = conform(warehouse.read(ENTRY_TABLE), StructType.fromDDL(FACT_SCHEMA))
-    batch = warehouse.read(staging_table(ENTRY_TABLE)) if load.draft else table.limit(0)
+    batch = warehouse.read(staging_table(ENTRY_TABLE)) if load.merge else table.limit(0)
     loaded = batch.select(ENTRY_KEY).distinct().join(ids_before, ENTRY_KEY, "left").fillna({"existed": False})
     return (
         lookup_join(table, loaded, ENTRY_KEY)

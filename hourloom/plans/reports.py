@@ -10,7 +10,7 @@ from hourloom.entries.facts import flatten, starts_within
 from hourloom.entries.lookups import link_people
 from hourloom.entries.totals import sum_entries
 from hourloom.functions.times import DayRange, Period, month_start
-from hourloom.reports import activity, adherence, billing, capacity, estimates
+from hourloom.reports import activity, adherence, billing, capacity, estimates, headcount
 from hourloom.sources.extracts import last_pull_date
 from hourloom.sources.landing import Landing
 from hourloom.warehouse import Warehouse
@@ -148,6 +148,12 @@ def manager_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.time_per_reporting_line(logged, landing.current("people"))
 
 
+def headcount_turnover(spark: SparkSession, data_dir: str, period: Period = HALF_YEAR) -> DataFrame:
+    """Each team's monthly headcount, joiners, leavers and turnover, from the contracts."""
+    landing = Landing(spark, data_dir)
+    return headcount.monthly_headcount(landing.current("work_contracts"), landing.current("people"), period)
+
+
 def approx_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store small sketches of each pull, and estimate its and the overall distinct counts from them."""
     warehouse = Warehouse(spark, out_dir)

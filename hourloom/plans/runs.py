@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourloom.audits.deployment import inspect_tables
 from hourloom.entries.facts import ENTRY_KEY
 from hourloom.functions.numbers import total
 from hourloom.operators.joins import stack
 from hourloom.operators.totals import with_totals
-from hourloom.plans.tables import ASSIGNMENT_TABLE, warehouse_with_stored_tables
+from hourloom.plans.tables import ASSIGNMENT_TABLE, name_stored_tables, warehouse_with_stored_tables
 from hourloom.session import small_table
 from hourloom.sources.extracts import earlier_extracts, newest_extract, oldest_extract
 from hourloom.sources.landing import Landing
-from hourloom.sources.recorded import NO_WAITING, recorded_planner, recorded_tracker
+from hourloom.sources.pages import PAGE_TABLES
+from hourloom.sources.replay import replay_both
 from hourloom.sources.schemas import RECORD_KEY
-from hourloom.storage import scratch_folder
+from hourloom.storage import materialize, scratch_folder
 from hourloom.sync.manifest import RETIRED_TABLES, RunReport, in_run_order, sync_landing
 from hourloom.sync.migration import migrate_collections
 from hourloom.sync.pull import pull_and_sync
-from hourloom.sync.tables import STAGING_PREFIX, Load, staging_table
+from hourloom.sync.tables import Load, staging_table
 from hourloom.warehouse import Warehouse
 
 
@@ -33,30 +35,18 @@ def _live_tables(report: RunReport) -> list[str]:
     return [table for table in report.loads if table not in RETIRED_TABLES]
 
 
-def _targets(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The synced tables as they are now. Later runs do not change what these DataFrames read."""
-    return {table: warehouse.read(table) for table in warehouse.tables() if not table.startswith(STAGING_PREFIX)}
+def _keys(warehouse: Warehouse, tables: Iterable[str], stored_as: Callable[[str], str] = str) -> DataFrame:
+    """The distinct non-null keys of those of the tables that exist, as text."""
+    keys = [small_table(warehouse.spark, [], "table_name string, key string")]
+    for table in tables:
+        if (rows := warehouse.get(stored_as(table))) is not None:
+            key = next((F.col(name) for name in (RECORD_KEY, ENTRY_KEY) if name in rows.columns), F.lit(None))
+            keys.append(rows.select(F.lit(table), key.cast("string")).toDF(*keys[0].columns))
+    return stack(keys).dropna().distinct()
 
 
-def _compare_keys(spark: SparkSession, before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
-    """For all tables in one aggregation: the keys that are on both sides, and those only there before."""
-    keys = [small_table(spark, [], "table_name string, key string, is_after boolean")]
-    for is_after, tables in ((False, before), (True, after)):
-        for table, rows in tables.items():
-            key = next((F.col(name) for name in (RECORD_KEY, ENTRY_KEY) if name in rows.columns), F.lit(None))
-            keys.append(rows.select(F.lit(table), key.cast("string"), F.lit(is_after)).toDF(*keys[0].columns))
-    was, now = F.col("was"), F.col("now")
-    stored_before = F.col("key").isNotNull() & (was > 0)
-    return (
-        stack(keys)
-        .groupBy("table_name", "key")
-        .agg(F.count_if(~F.col("is_after")).alias("was"), F.count_if("is_after").alias("now"))
-        .groupBy("table_name")
-        .agg(
-            F.count_if(stored_before & (now > 0)).alias("updated_keys"),
-            F.count_if(stored_before & (now == 0)).alias("removed_keys"),
-        )
-    )
+def _with_key_count(sizes: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    return sizes.join(keys.groupBy("table_name").agg(F.count("*").alias(name)), "table_name", "left").fillna(0)
 
 
 def sync_dataset(
@@ -67,27 +57,45 @@ def sync_dataset(
     warehouse = warehouse_with_stored_tables(landing, out_dir)
     report = sync_landing(landing, warehouse, full_refresh=full_refresh).raise_for_error()
 
-    counts = [(table, load.rows_processed, warehouse.count(table)) for table, load in report.loads.items()]
+    stored = warehouse.counts(report.loads)
+    counts = [(table, load.rows_processed, stored[table]) for table, load in report.loads.items()]
     sums = [total("rows_processed").alias("rows_processed"), F.sum("target_rows").alias("target_rows")]
     per_table = small_table(spark, counts, "table_name string, rows_processed bigint, target_rows bigint")
     return with_totals(per_table, ["table_name"], sums).drop("depth")
 
 
+def deploy_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Name the stored tables, sync the oldest, the newest and again the oldest pull, and check by name each time."""
+    landing = Landing(spark, data_dir)
+    warehouse = warehouse_with_stored_tables(landing, out_dir)
+    listed = [spec.table_name for spec in in_run_order(landing.table("sync_manifest"))]
+
+    def check(run_no: int) -> DataFrame:
+        found = inspect_tables(warehouse, [*listed, *map(staging_table, RETIRED_TABLES)])
+        return found.select(F.lit(run_no).cast("bigint").alias("run_no"), "*")
+
+    name_stored_tables(warehouse)
+    checks = [check(0)]
+    for run_no, pull in enumerate((oldest_extract, None, oldest_extract), 1):
+        sync_landing(landing, warehouse, pull).raise_for_error()
+        checks.append(check(run_no))
+    return stack(checks)
+
+
 def sync_dataset_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the oldest pull into scratch tables, rebuild them from the newest, and show what the rebuild shed."""
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark)
-    sync_landing(landing, warehouse, oldest_extract).raise_for_error()
-    before = _targets(warehouse)
-    rows_before = {table: warehouse.count(table) for table in before}
+    tables = _live_tables(sync_landing(landing, warehouse, oldest_extract).raise_for_error())
+    keys_before, rows_before = materialize(_keys(warehouse, tables)), warehouse.counts(tables)
 
     sync_landing(landing, warehouse, full_refresh=True).raise_for_error()
-    after = _targets(warehouse)
+    rows_after = warehouse.counts(filter(warehouse.exists, tables))
     sizes = small_table(
         spark,
-        [(name, rows_before.get(name, 0), warehouse.count(name), len(rows.columns)) for name, rows in after.items()],
+        [(table, rows_before[table], rows, len(warehouse.read(table).columns)) for table, rows in rows_after.items()],
         "table_name string, rows_before bigint, rows_after bigint, column_count bigint",
     )
-    compared = sizes.join(_compare_keys(spark, before, after), "table_name", "left").fillna(0)
+    compared = _with_key_count(sizes, keys_before.subtract(_keys(warehouse, tables)), "removed_keys")
     return compared.select("table_name", "rows_before", "rows_after", "removed_keys", "column_count")
 
 
@@ -95,7 +103,7 @@ def sync_dataset_restart(spark: SparkSession, data_dir: str, stop_at: str = ASSI
     """A recovery drill: stop the newest pull's run just before one table commits, then run it again."""
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark)
     tables = _live_tables(sync_landing(landing, warehouse, earlier_extracts).raise_for_error())
-    before = _targets(warehouse)
+    keys_before = materialize(_keys(warehouse, tables))
 
     def stop(load: Load) -> None:
         if load.table == stop_at:
@@ -104,16 +112,16 @@ def sync_dataset_restart(spark: SparkSession, data_dir: str, stop_at: str = ASSI
     interrupted = sync_landing(landing, warehouse, before_commit=stop)
     if not isinstance(interrupted.error, RunStopped):
         interrupted.raise_for_error()
-    rows_at_stop = {table: warehouse.count(table) for table in tables}
+    rows_at_stop = warehouse.counts(tables)
 
-    restarted = sync_landing(landing, warehouse).raise_for_error()
-    staged = {table: warehouse.read(staging_table(table)) for table in before if restarted.loads[table].draft}
+    loads = sync_landing(landing, warehouse).raise_for_error().loads
+    staged = _keys(warehouse, [table for table in tables if loads[table].merge], staging_table)
     sizes = small_table(
         spark,
-        [(table, rows_at_stop[table], warehouse.count(table)) for table in tables],
+        [(table, rows_at_stop[table], rows) for table, rows in warehouse.counts(tables).items()],
         "table_name string, rows_at_stop bigint, rows_final bigint",
     )
-    return sizes.join(_compare_keys(spark, before, staged), "table_name", "left").fillna(0).drop("removed_keys")
+    return _with_key_count(sizes, keys_before.intersect(staged), "updated_keys")
 
 
 def pull_and_sync_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -123,16 +131,14 @@ def pull_and_sync_dataset(spark: SparkSession, data_dir: str, out_dir: str | Non
     tables = [spec.table_name for spec in in_run_order(manifest) if spec.table_name not in RETIRED_TABLES]
     outcomes = []
     for run_no, extract, first in ((1, oldest_extract, True), (2, newest_extract, False)):
-        planner = recorded_planner(extract(recording.table("collection_pages")), faultless=first)
-        tracker = recorded_tracker(extract(recording.table("report_pages")), faultless=first)
+        responses = replay_both(*[extract(recording.table(name)) for name in PAGE_TABLES], faultless=first)
         landing = Landing(spark, scratch_folder(spark, "landing"))
-        report = pull_and_sync(manifest, planner, tracker, landing, warehouse, full_refresh=not first, retry=NO_WAITING)
-        if not report.stopped_by_failed_pull:
-            report.raise_for_error()
-        for table in tables:
+        report = pull_and_sync(manifest, responses, landing, warehouse, full_refresh=not first)
+        report.raise_for_error(except_failed_pull=True)
+        for table, rows in warehouse.counts(tables).items():
             load = report.loads.get(table)
-            outcome = "synced" if load else "failed" if table == report.error.table else "skipped"
-            outcomes.append((run_no, table, outcome, load and load.rows_processed, warehouse.count(table)))
+            outcome = "synced" if load else "failed" if table in report.refused else "skipped"
+            outcomes.append((run_no, table, outcome, load and load.rows_processed, rows))
     columns = "run_no bigint, table_name string, outcome string, rows_processed bigint, target_rows bigint"
     return small_table(spark, outcomes, columns)
 

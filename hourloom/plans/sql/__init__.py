@@ -15,7 +15,14 @@ def names() -> list[str]:
     return sorted(name.removesuffix(".sql") for name in found if name.endswith(".sql") and not name.startswith("_"))
 
 
+def _text(name: str) -> str:
+    return files(__name__).joinpath(f"{name}.sql").read_text("utf-8")
+
+
+def with_terms(query: str) -> str:
+    return f"{_text('_terms')}\nSELECT * FROM (\n{query}\n)"
+
+
 def statement(name: str) -> str:
     """The complete query for a job, common terms included."""
-    terms, query = (files(__name__).joinpath(f"{part}.sql").read_text("utf-8") for part in ("_terms", name))
-    return f"{terms}\nSELECT * FROM (\n{query}\n)"
+    return with_terms(_text(name))

@@ -21,15 +21,22 @@ from hourloom.operators.schema import conform
 from hourloom.plans.tables import warehouse_with_stored_tables
 from hourloom.session import small_table
 from hourloom.sources.landing import Landing
+from hourloom.sources.pages import PAGE_TABLES, both_services
+from hourloom.sources.replay import replay_both
 from hourloom.sources.schemas import RECORD_KEY
+from hourloom.storage import FileSystem
+from hourloom.streaming.batches import drain
 from hourloom.streaming.collections import collection_table
-from hourloom.streaming.dataset import PAGE_TABLES, DatasetStream, both_services
+from hourloom.streaming.dataset import DatasetStream
 from hourloom.streaming.entries import ORIGIN, daily_project_totals, entry_sightings, entry_table, revised_entries
-from hourloom.streaming.inbox import catch_up, deliver
+from hourloom.streaming.inbox import read_landed, read_pulls
+from hourloom.streaming.polling import Poller
 from hourloom.streaming.quality import quality_counters
 from hourloom.streaming.report_pages import fact_table
+from hourloom.streaming.run_log import Failure
 from hourloom.streaming.sessions import work_sessions
-from hourloom.sync.manifest import TRACKER, last_synced_pull, sync_manifest
+from hourloom.sync.manifest import TRACKER, sync_manifest
+from hourloom.sync.tables import LAST_EXTRACT
 from hourloom.warehouse import Warehouse
 
 PERSON_SUMMARY = """
@@ -42,6 +49,8 @@ ENTRY_SUMMARY = """
     duration_hours is_billable billable_amount description updatedAt
 """.split()
 
+RUN_SUMMARY = "extract_no table_name slices failed_slices outcome rows_processed target_rows last_ok_extract".split()
+
 # Columns that only the earlier loader filled, and that merges must keep.
 _LEGACY_COLUMNS = ("approval_state", "legacyCode")
 
@@ -50,9 +59,7 @@ def _streamed(
     landing: Landing, landed: str, out_dir: str | None, job: Callable[..., DataStreamWriter], table: str, *options: Any
 ) -> DataFrame:
     warehouse = Warehouse(landing.spark, out_dir)
-    catch_up(
-        landing, landed, lambda rows: job(rows, warehouse, table, *options), f"{warehouse.root}/_deliveries/{table}"
-    )
+    drain(job(read_landed(landing, landed, f"{warehouse.root}/_notices/{table}"), warehouse, table, *options))
     return warehouse.read(table)
 
 
@@ -85,19 +92,28 @@ def stream_sync_dataset(spark: SparkSession, data_dir: str, out_dir: str | None
     responses = both_services(*pages)
     oldest = responses.agg(F.coalesce(F.min(pull), F.lit(0))).first()[0]
 
-    behind = manifest.where(
-        F.col("table_name").isin([name for name in keys if last_synced_pull(warehouse, name) < oldest])
-    )
-    sync_manifest(behind, *[rows.where(pull == oldest) for rows in pages], warehouse).raise_for_error()
+    stream = DatasetStream(manifest, warehouse)
+    if (resumed := stream.last_extract()) is None:
+        unsynced = F.col("table_name").isin([name for name in keys if LAST_EXTRACT not in warehouse.notes(name)])
+        first_pull = [rows.where(pull == oldest) for rows in pages]
+        first = sync_manifest(manifest.where(unsynced), *first_pull, warehouse, independently=True)
+        stream.run_log.failures += map(Failure._make, first.raise_for_error(except_failed_pull=True).refused.items())
 
-    # Each delivery brings the rest of one pull and half of the next.
-    delivery = pull - oldest + F.pmod(F.xxhash64("seq"), F.lit(2))
-    stream, folder = DatasetStream(manifest, warehouse), f"{warehouse.root}/_deliveries/dataset"
-    deliver(responses.where(pull > oldest), delivery, stream.writer, folder, landing.edition(*PAGE_TABLES))
-    stream.flush()
+    drain(stream.writer(read_pulls(responses.where(pull > oldest if resumed is None else pull >= resumed))))
+    # A single file is written at once, but a folder may still be receiving its last pull.
+    stream.flush(whole=not any(FileSystem(spark, path).is_folder(path) for path in map(landing.path, PAGE_TABLES)))
     return _stored_keys(warehouse, keys)
 
 
+def stream_poll_services(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Poll the landed responses as if they were the services: sync what each new pull got whole, and log failures."""
+    landing = Landing(spark, data_dir)
+    poller = Poller(landing.table("sync_manifest"), Warehouse(spark, out_dir))
+    done = (F.col("extract_no") <= F.lit(poller.run_log.last_extract())).eqNullSafe(True)
+    poller.catch_up(read_pulls(replay_both(*[landing.table(name).where(~done) for name in PAGE_TABLES])))
+    return poller.run_log.rows().select(RUN_SUMMARY)
+
+
 def stream_sync_time_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the linked entry table current as raw entries arrive, so that later corrections win."""
     landing = Landing(spark, data_dir)

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from hourloom.audits.pages import is_whole_report
 from hourloom.audits.stored_entries import Unit
+from hourloom.layouts import KeyRanges
 from hourloom.sources.landing import Landing
 from hourloom.sources.pages import report_entries
+from hourloom.sources.schemas import RECORD_KEY
+from hourloom.sync.tables import copy_table
+from hourloom.sync.time_entries import ENTRY_LAYOUT
 from hourloom.warehouse import Warehouse
 
 ENTRY_TABLE = "tracked_time"
@@ -20,6 +24,13 @@ def warehouse_with_stored_tables(landing: Landing, out_dir: str | None) -> Wareh
     return Warehouse(landing.spark, out_dir, stored)
 
 
+def name_stored_tables(warehouse: Warehouse) -> None:
+    """Copy the tables that the warehouse has only inherited so far into its database, as they are."""
+    for table, layout in ((ENTRY_TABLE, ENTRY_LAYOUT), (ASSIGNMENT_TABLE, KeyRanges(RECORD_KEY))):
+        if warehouse.exists(table) and not warehouse.holds(table):
+            copy_table(warehouse, table, warehouse.read(table), layout)
+
+
 def tracker_units(landing: Landing) -> list[Unit]:
     """The unit that lands typed entries, and the one that lands the tracker's responses."""
     paged = report_entries(landing.table("report_pages"))

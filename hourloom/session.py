@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Generator, Iterable
+from collections.abc import Callable, Generator, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,6 +29,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Unlike the legacy INT96 encoding, this one has statistics that later scans can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A filter on the pages of a service decides which of them are requested.
+    "spark.sql.python.filterPushdown.enabled": "true",
     # A stream's state grows with its input, so it lies on disk and each batch checkpoints only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,6 +50,17 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give one of the session's settings another value for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. Without `master`, the one given to `spark-submit` applies."""
     defaults = {
@@ -80,3 +95,7 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> Dat
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])

@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hourloom.functions.casts import field_for
 from hourloom.functions.columns import json_key
 from hourloom.functions.times import instant, iso_date
 from hourloom.operators.schema import EMPTY_OBJECT, FieldPath, TypePolicy, evolve_type, keep_type, struct_of, type_at
-from hourloom.sources.schemas import COLLECTION_FIELDS, COMMON_FIELDS, RECORD_KEY
+from hourloom.sources.schemas import COLLECTION_FIELDS, COMMON_FIELDS
 
 # Spark's names for the types of JSON values, and ours. `VARIANT` means that the values disagree.
 _KINDS = {
@@ -141,18 +140,8 @@ def resolve_mixed(records: DataFrame, inferred: T.StructType, policy: TypePolicy
     )
 
 
-def _documented(inferred: T.StructType, endpoint: str) -> T.StructType:
-    """The documented fields of a collection. If its ids are all text, or too large for a bigint, so is the key."""
-    types = {
-        field.name: field.dataType for field in T.StructType.fromDDL(COLLECTION_FIELDS.get(endpoint, COMMON_FIELDS))
-    }
-    key = field_for(inferred, RECORD_KEY)
-    match key and key.dataType:
-        case T.StringType() | T.DateType() | T.TimestampType():
-            types[RECORD_KEY] = T.StringType()
-        case T.DecimalType():
-            types[RECORD_KEY] = LARGE_INTEGER
-    return struct_of(types)
+def _documented(endpoint: str) -> T.StructType:
+    return T.StructType.fromDDL(COLLECTION_FIELDS.get(endpoint, COMMON_FIELDS))
 
 
 def with_documented_types(inferred: T.StructType, endpoint: str) -> T.StructType:
@@ -161,7 +150,7 @@ def with_documented_types(inferred: T.StructType, endpoint: str) -> T.StructType
     One stray value then cannot turn a whole column into text. Undocumented fields follow, nested
     ones included, and fields that the batch lacks are not added.
     """
-    return _fields_of(inferred, evolve_type(_documented(inferred, endpoint), inferred, _the_first))
+    return _fields_of(inferred, evolve_type(_documented(endpoint), inferred, _the_first))
 
 
 def reading_schema(inferred: T.StructType, endpoint: str, stored: T.StructType, policy: TypePolicy) -> T.StructType:
@@ -171,7 +160,7 @@ def reading_schema(inferred: T.StructType, endpoint: str, stored: T.StructType,
     it arrives as something else. A text column takes any value as text, except that under `keep_type` a
     field that is documented as text takes only text.
     """
-    documented = _documented(inferred, endpoint)
+    documented = _documented(endpoint)
 
     def choose(path: FieldPath, expected: T.DataType, arriving: T.DataType) -> T.DataType:
         chosen = policy(path, expected, arriving)

@@ -7,12 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from hourloom.entries.facts import current_facts
 from hourloom.entries.lookups import Lookups, link_people, link_projects, person_lookup, project_lookup
 from hourloom.entries.totals import sum_entries
+from hourloom.functions.times import INSTANT_FORMAT
 from hourloom.session import configure
 from hourloom.sources.extracts import current_rows, newest_extract
 from hourloom.sources.schemas import LANDED_TABLES, PLANNER_TABLES
 from hourloom.storage import FileSystem, format_of
 
 
+def append_to(path: str, rows: DataFrame) -> None:
+    """Add rows to the landed table at `path`."""
+    rows.write.save(path, format_of(path), mode="append", timestampFormat=INSTANT_FORMAT)
+
+
 class Landing:
     """Reads `<folder>/<table>.parquet`, a file or a folder, or else JSON lines in `<table>.json`."""
 
@@ -35,11 +41,6 @@ class Landing:
     def has(self, name: str) -> bool:
         return self._files.exists(self.path(name))
 
-    def edition(self, *names: str) -> str:
-        """A label for the present contents of the tables, which changes when they do."""
-        states = [(self._files.size(path), self._files.modified_at(path)) for path in map(self.path, names)]
-        return "-".join(f"{size:x}.{time:x}" for size, time in states)
-
     def newest(self, name: str) -> DataFrame:
         return newest_extract(self.table(name))
 

@@ -1,26 +1,41 @@
-"""Finding the requests that a pull recorded as failed, so that nothing is synced from half a pull."""
+"""How a pull's chains ended, and which requests failed, so that nothing is synced from half a pull."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FAILED = "failed"
+from hourloom.functions.numbers import total
+
+COMPLETE, FAILED, LOOP = "complete", "failed", "loop"
 
 
 class FailedPullError(RuntimeError):
-    """A table needs pages that its pull did not get."""
+    """Tables need pages that their pull did not get. `requests` has a failed request for each."""
+
+    def __init__(self, requests: Mapping[str, str]):
+        reasons = [f"{table} was not synced: the request for {request} failed" for table, request in requests.items()]
+        super().__init__("; ".join(reasons))
+        self.requests = requests
+
 
-    def __init__(self, table: str, request: str):
-        super().__init__(f"{table} was not synced: the request for {request} failed")
-        self.table = table
+def chain_outcomes(responses: DataFrame, chain: Sequence[str]) -> DataFrame:
+    """One row per chain of pulled responses: its `outcome`, and its answered `pages`, `attempts` and `records`."""
+    return responses.groupBy(*chain).agg(
+        F.max("chain_outcome").alias("outcome"),
+        F.count("records").alias("pages"),
+        F.sum("attempts").alias("attempts"),
+        total("records").alias("records"),
+    )
 
 
 def first_failure(responses: DataFrame) -> Column:
     """An aggregate that describes the first request on which a chain failed; null if none is recorded."""
     if "chain_outcome" not in responses.columns:
         return F.max(F.lit(None).cast("string"))
-    subject = F.col("endpoint") if "endpoint" in responses.columns else F.lit("the report")
+    subject = F.coalesce(*{"endpoint"} & set(responses.columns), F.lit("the report"))
     request = F.format_string("%s (pull %s, slice %s, page %s)", subject, "extract_no", "slice_no", "page_no")
     return F.min(F.when(F.col("chain_outcome") == FAILED, request))
 
@@ -29,4 +44,4 @@ def require_finished(table: str, *responses: DataFrame) -> None:
     """Raise if any of the responses, which `table` is to be synced from, ends a failed chain."""
     for rows in responses:
         if request := rows.agg(first_failure(rows)).first()[0]:
-            raise FailedPullError(table, request)
+            raise FailedPullError({table: request})

@@ -16,12 +16,15 @@ from hourloom.functions.columns import json_key, with_columns_once
 from hourloom.functions.json import is_complete_object, member, parse_document, typed
 from hourloom.functions.numbers import or_zero
 from hourloom.operators.dedupe import keep_first
-from hourloom.operators.joins import lookup_join
-from hourloom.sources.schemas import ENTRY_FIELDS
+from hourloom.operators.joins import lookup_join, stack_named
+from hourloom.operators.schema import conform
+from hourloom.sources.schemas import ENTRY_FIELDS, LANDED_TABLES
 from hourloom.storage import materialize
 
 HTTP_OK = 200
 
+PAGE_TABLES = PLANNER_PAGES, TRACKER_PAGES = "collection_pages", "report_pages"
+
 # Where each service puts a page's records, and where the planner puts its next cursor.
 REPORT_RECORDS = "timeentries"
 COLLECTION_RECORDS = "values"
@@ -36,6 +39,16 @@ COLLECTION_PAGE = (*COLLECTION_CHAIN, "page_no")
 ANY_RECORD = "map<string, variant>"
 
 
+def both_services(collection_pages: DataFrame, report_pages: DataFrame) -> DataFrame:
+    """The two page tables, or streams of them, as one, with each row's `page_table`."""
+    return stack_named({PLANNER_PAGES: collection_pages, TRACKER_PAGES: report_pages}, "page_table")
+
+
+def one_service(responses: DataFrame, page_table: str) -> DataFrame:
+    """The reverse of `both_services`."""
+    return conform(responses.where(F.col("page_table") == page_table), StructType.fromDDL(LANDED_TABLES[page_table]))
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add each response's parsed `document`, and whether the response is `good`."""
     document = F.when(F.col("status") == HTTP_OK, parse_document("body"))

@@ -1,49 +1,30 @@
-"""Pulling paged services from the executors.
+"""The paging rules of the two services, for one chain of pages.
 
-The work list is a DataFrame with one row per chain of pages: a collection, or a date range of the
-report. Chains run in parallel. Within one, each request depends on the answer before it, so its pages
-are fetched in turn and passed on as they come. The caller supplies the function that makes a request.
-Every attempt is landed, failed ones too, and the last of a chain records how the chain ended.
+Each request depends on the answer before it, so a chain's pages are fetched in turn and passed on as they
+come. The caller supplies the function that makes a request. Every attempt gives a row, failed ones too, and
+the last of a chain records how the chain ended.
 """
 
 from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from datetime import date
-from functools import partial
 from http import HTTPStatus
-from itertools import count, groupby
+from itertools import count
 from typing import Any, NamedTuple
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-import hourloom
-from hourloom.functions.numbers import total
-from hourloom.functions.times import INSTANT_FORMAT, DayRange, range_end_text, range_start_text, utc_date
-from hourloom.sources.outcomes import FAILED
-from hourloom.sources.pages import COLLECTION_CHAIN, COLLECTION_RECORDS, NEXT_CURSOR, REPORT_RECORDS, REPORT_SLICE
-from hourloom.sources.schemas import LANDED_TABLES
-from hourloom.storage import FileSystem, format_of
+from hourloom.sources.outcomes import COMPLETE, FAILED, LOOP
+from hourloom.sources.pages import COLLECTION_RECORDS, NEXT_CURSOR, REPORT_RECORDS
 
 # The records per page that each service is asked for by default.
 COLLECTION_PAGE_LIMIT = 200
 REPORT_PAGE_SIZE = 1000
 
-_LOG_COLUMNS = "attempts bigint, records bigint, reference bigint"
-_CHARACTERS_PER_BATCH = 16 << 20
-_CHARACTERS_PER_ROW = 1 << 10
-
 
 class Request(NamedTuple):
-    """One try at one page. `chain` is the row of the work list, and `attempt` counts from 0."""
+    """One try at one page. `chain` describes its pull and slice, and `attempt` counts from 0."""
 
     chain: Mapping[str, Any]
     parameters: Mapping[str, Any]
@@ -51,15 +32,11 @@ class Request(NamedTuple):
 
 
 class Response(NamedTuple):
-    """`status` is None after a timeout. `page_size` is for a service that overrules the size asked for.
-
-    `reference` is for a service that completes its responses later.
-    """
+    """`status` is None after a timeout. `page_size` is for a service that overrules the size asked for."""
 
     status: int | None
     body: str | None
     page_size: int | None = None
-    reference: int | None = None
 
 
 # Makes a request. It returns None if there is no response and trying again cannot bring one.
@@ -81,31 +58,6 @@ class RetryPolicy:
         return min(self.first_wait * 2**attempt, self.longest_wait) + extra
 
 
-class Service(NamedTuple):
-    """A service that answers from tables, and so needs more than a fetch function.
-
-    `brief` turns the work list into rows with a `briefing`. Inside a task, `connect` makes a chain's fetch
-    function from its briefings, in sorted order. `complete` finishes the responses before they land.
-    """
-
-    connect: Callable[[Iterator[Any]], Fetch]
-    brief: Callable[[DataFrame, RetryPolicy], DataFrame]
-    complete: Callable[[DataFrame], DataFrame]
-
-
-class Source(NamedTuple):
-    """A work list, and what answers its requests."""
-
-    chains: DataFrame
-    service: Fetch | Service
-
-
-def _as_service(fetch: Fetch | Service) -> Service:
-    if isinstance(fetch, Service):
-        return fetch
-    return Service(lambda _: fetch, lambda chains, _: chains.withColumn("briefing", F.lit(0)), lambda landed: landed)
-
-
 class _Answer(NamedTuple):
     """The responses to one request, and the last one's document if it was good."""
 
@@ -154,151 +106,34 @@ def _ask(fetch: Fetch, retry: RetryPolicy, chain: Mapping[str, Any], parameters:
     return _Answer(responses)
 
 
-def _follow_cursors(parameters: Mapping[str, Any], ask: Callable, chain: Mapping[str, Any]) -> Iterator[dict]:
+def follow_cursors(
+    fetch: Fetch, retry: RetryPolicy, chain: Mapping[str, Any], parameters: Mapping[str, Any]
+) -> Iterator[dict]:
+    """Ask for the `cursor` that each answer gives, even past an empty page, until there is none or one comes back."""
     cursor, requested, outcome = None, set(), None
     for page_no in count(1):
         requested.add(cursor)
-        answer = ask(chain, {**parameters, **dict(chain.get("filters") or ()), "cursor": cursor})
+        answer = _ask(fetch, retry, chain, {**parameters, "cursor": cursor})
         request = {"page_no": page_no, "request_cursor": cursor}
         cursor = (answer.document or {}).get(NEXT_CURSOR)
         if not cursor or not isinstance(cursor, str):
-            outcome = "complete"
+            outcome = COMPLETE
         elif cursor in requested:
-            outcome = "loop"
+            outcome = LOOP
         yield from answer.rows(request, answer.records(COLLECTION_RECORDS), outcome)
         if outcome:
             return
 
 
-def _count_pages(page_size: int, ask: Callable, chain: Mapping[str, Any]) -> Iterator[dict]:
+def count_pages(fetch: Fetch, retry: RetryPolicy, chain: Mapping[str, Any], page_size: int) -> Iterator[dict]:
+    """Ask for `page` 1, 2, 3 and so on of the chain's date range, up to the first short one."""
     dates = {name: chain[name] for name in ("range_start", "range_end")}
     for page_no in count(1):
-        answer = ask(chain, {**dates, "page": page_no, "page_size": page_size})
+        answer = _ask(fetch, retry, chain, {**dates, "page": page_no, "page_size": page_size})
         records = answer.records(REPORT_RECORDS)
         if records is not None and answer.responses[-1].page_size is not None:
             page_size = answer.responses[-1].page_size
-        outcome = "complete" if not records or records < page_size else None
+        outcome = COMPLETE if not records or records < page_size else None
         yield from answer.rows({"page_no": page_no, "page_size": page_size}, records, outcome)
         if outcome:
             return
-
-
-def _walk_chains(
-    walk: Callable, connect: Callable, retry: RetryPolicy, schema: pa.Schema, work: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    rows, characters = [], 0
-    briefed = ((row.pop("briefing"), row) for batch in work for row in batch.to_pylist())
-    for chain, own in groupby(briefed, lambda pair: pair[1]):
-        for row in walk(partial(_ask, connect(briefing for briefing, _ in own), retry), chain):
-            rows.append(chain | row)
-            characters += len(row.get("body") or "") + _CHARACTERS_PER_ROW
-            if characters >= _CHARACTERS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(rows, schema)
-                rows, characters = [], 0
-    yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def _land(responses: DataFrame, destination: str) -> DataFrame:
-    """Add the responses to a landed table, and return them as stored, so that no later action calls the service."""
-    spark = responses.sparkSession
-    files, file_format = FileSystem(spark, destination), format_of(destination)
-    before = set(files.children(destination))
-    responses.write.save(destination, file_format, mode="append", timestampFormat=INSTANT_FORMAT)
-    added = [name for name in files.children(destination) if name not in before and name.startswith("part-")]
-    return spark.read.load([f"{destination}/{name}" for name in added], file_format, responses.schema)
-
-
-def _pull(
-    source: Source,
-    chain_key: Sequence[str],
-    walk: Callable,
-    table: str,
-    destination: str,
-    retry: RetryPolicy,
-    tasks: int | None,
-) -> DataFrame:
-    """Walk every chain once, land its responses, and sum up how it went."""
-    chains, service = source.chains, _as_service(source.service)
-    landed = StructType.fromDDL(LANDED_TABLES[table])
-    extra = [chains.schema[name] for name in chain_key if name not in landed.names]
-    schema = StructType([*landed, *extra, *StructType.fromDDL(_LOG_COLUMNS)])
-    spread = service.brief(chains, retry).repartition(
-        tasks or chains.sparkSession.sparkContext.defaultParallelism, *chain_key
-    )
-    # The paging code travels with the task, so executors need not have the package installed.
-    cloudpickle.register_pickle_by_value(hourloom)
-    walker = partial(_walk_chains, walk, service.connect, retry, to_arrow_schema(schema))
-    responses = spread.sortWithinPartitions(*chain_key, "briefing").mapInArrow(walker, schema)
-    responses = service.complete(responses.withColumn("seq", F.monotonically_increasing_id()))
-    return (
-        _land(responses.select(*schema.names).drop("reference"), destination)
-        .groupBy(*chain_key)
-        .agg(
-            F.max("chain_outcome").alias("outcome"),
-            F.count("records").alias("pages"),
-            F.sum("attempts").alias("attempts"),
-            total("records").alias("records"),
-        )
-    )
-
-
-def pull_collections(
-    chains: DataFrame,
-    fetch: Fetch | Service,
-    destination: str,
-    *,
-    limit: int = COLLECTION_PAGE_LIMIT,
-    parameters: Mapping[str, Any] | None = None,
-    retry: RetryPolicy = RetryPolicy(),
-    tasks: int | None = None,
-) -> DataFrame:
-    """Follow each chain's cursors, and add its pages to the landed table at `destination`.
-
-    `chains` has `extract_no`, `pulled_at`, `endpoint` and `slice_no`. Each request carries `cursor`,
-    `limit`, any further `parameters`, and the chain's own `filters` if it has such a map. `tasks` caps how
-    many are under way at once. Returns a row per chain with its counts and `outcome`: 'complete',
-    'failed', or 'loop' if a cursor came back.
-    """
-    walk = partial(_follow_cursors, {"limit": limit, **(parameters or {})})
-    return _pull(Source(chains, fetch), COLLECTION_CHAIN, walk, "collection_pages", destination, retry, tasks)
-
-
-def pull_report(
-    slices: DataFrame,
-    fetch: Fetch | Service,
-    destination: str,
-    *,
-    page_size: int = REPORT_PAGE_SIZE,
-    retry: RetryPolicy = RetryPolicy(),
-    tasks: int | None = None,
-) -> DataFrame:
-    """Read each slice up to its first short page, and add them to the landed table at `destination`.
-
-    `slices` has `extract_no`, `pulled_at`, `slice_no`, `range_start` and `range_end`. Each request
-    carries that range, `page` and `page_size`. Returns a row per slice with its counts and its
-    `outcome`, 'complete' or 'failed'.
-    """
-    key, walk = (*REPORT_SLICE, "range_start", "range_end"), partial(_count_pages, page_size)
-    summary = _pull(Source(slices, fetch), key, walk, "report_pages", destination, retry, tasks)
-    return summary.withColumnRenamed("records", "entries")
-
-
-def with_trailing_range(slices: DataFrame) -> DataFrame:
-    """Let each slice ask for the whole trailing window that ends on the day of its `pulled_at`."""
-    first, last = DayRange.trailing(utc_date("pulled_at"))
-    return slices.withColumns({"range_start": range_start_text(first), "range_end": range_end_text(last)})
-
-
-def daily_slices(pulls: DataFrame, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
-    """Cut each pull into one slice per day, to be fetched in parallel.
-
-    The range ends on the day of `pulled_at` and spans the trailing window, unless its days are given.
-    """
-    first, last = DayRange.trailing(utc_date("pulled_at"), first_day, last_day)
-    days = pulls.select("*", F.posexplode(F.when(first <= last, F.sequence(first, last))).alias("slice_no", "day"))
-    return days.select(
-        *pulls.columns,
-        F.col("slice_no").cast("bigint"),
-        range_start_text(F.col("day")).alias("range_start"),
-        range_end_text(F.col("day")).alias("range_end"),
-    )

@@ -10,8 +10,6 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from hourloom.functions.columns import unused_name
-
 
 class FileSystem:
     """The file system that holds `root`, reached with the session's own Hadoop configuration."""
@@ -30,9 +28,6 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self._fs.getFileStatus(self._path(path)).isDirectory()
 
-    def modified_at(self, path: str) -> int:
-        return self._fs.getFileStatus(self._path(path)).getModificationTime()
-
     def size(self, path: str) -> int:
         """The bytes at or under the path."""
         return self._fs.getContentSummary(self._path(path)).getLength()
@@ -57,13 +52,9 @@ class FileSystem:
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
-    def touch(self, path: str) -> None:
-        """Create an empty file, which must not exist yet."""
-        self._fs.create(self._path(path), False).close()
-
-    def write_text(self, path: str, text: str) -> None:
-        """Create a small file, which must not exist yet."""
-        with closing(self._fs.create(self._path(path), False)) as stream:
+    def write_text(self, path: str, text: str, replace: bool = False) -> None:
+        """Write a small file, which must not exist yet unless it is to be replaced."""
+        with closing(self._fs.create(self._path(path), replace)) as stream:
             stream.write(text.encode())
 
     def read_text(self, path: str) -> str:
@@ -134,24 +125,11 @@ def brief_scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
         folder.remove()
 
 
-def write_measured(rows: DataFrame, path: str, group_by: Column | None = None, **measures: Column) -> dict[str, Any]:
-    """Write Parquet to a new path, in a folder per value of `group_by`, computing aggregates in the same pass."""
+def materialize_measured(rows: DataFrame, folder: str | None = None, **measures: Column) -> tuple[DataFrame, dict]:
+    """Like `materialize`, but also return aggregates of the rows, which are computed in the same pass."""
     observation = Observation()
-    observed = rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()])
-    if group_by is None:
-        observed.write.parquet(path)
-    else:
-        group = unused_name("group", rows.columns)
-        observed.withColumn(group, group_by).write.partitionBy(group).parquet(path)
-    return observation.get
-
-
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `materialize`, but also return aggregates of the rows."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    values = write_measured(rows, path, **measures)
-    return spark.read.schema(rows.schema).parquet(path), values
+    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]), folder)
+    return stored, observation.get
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:

@@ -1,98 +1,128 @@
-"""Applying micro-batches to warehouse tables exactly once."""
+"""Applying micro-batches to the warehouse so that each counts once, however often it is run.
+
+A batch writes in one of two ways. It merges into a synced table, which comes out the same when repeated. Or
+it fills its own partition of a log, which a second attempt overwrites and never reads. A table of results
+is a view of the latest row per key in such a log, so a batch writes only the rows that it changes.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from hourloom.layouts import ByColumn
+from hourloom.operators.dedupe import keep_first
 from hourloom.operators.joins import lookup_join
-from hourloom.operators.merge import replace_groups
-from hourloom.storage import FileSystem, brief_scratch_folder, materialize
-from hourloom.warehouse import Draft, Warehouse
-
+from hourloom.session import no_rows
+from hourloom.storage import FileSystem, brief_scratch_folder
+from hourloom.sync.tables import pull_notes
+from hourloom.warehouse import Warehouse
 
-def stream_logs(warehouse: Warehouse) -> Warehouse:
-    """Where the streams of a warehouse keep their append-only logs, apart from its tables."""
-    return Warehouse(warehouse.spark, f"{warehouse.root}/_logs")
+BATCH, REMOVED = "batch_no", "removed"
 
 
-def _publish(warehouse: Warehouse, draft: Draft) -> None:
-    warehouse.publish(draft)
-    warehouse.discard_own_versions(draft.table, keep=2)
+def log_table(name: str) -> str:
+    return f"_log__{name}"
 
 
 @dataclass(frozen=True)
-class BatchTables:
-    """The tables and logs as one attempt at a micro-batch sees them.
-
-    What an earlier attempt at the same batch wrote is hidden, so a batch that is run again after a crash
-    starts from the same state and nothing is counted twice.
-    """
+class MicroBatch:
+    """The warehouse and its logs as one attempt at a micro-batch sees them."""
 
     warehouse: Warehouse
-    logs: Warehouse
+    number: int
     scratch: str
 
     def materialize(self, rows: DataFrame) -> DataFrame:
-        """Compute rows once for use within this batch."""
-        return materialize(rows, self.scratch)
+        """Compute rows once for use within this batch, in the warehouse's session, which has adaptive execution."""
+        path = f"{self.scratch}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self.warehouse.spark.read.schema(rows.schema).parquet(path)
+
+    def stage(self, table: str, rows: DataFrame) -> tuple[DataFrame, int, dict[str, int]]:
+        """Materialize the rows for a synced table. Returns them, their number, and the notes to commit them with."""
+        seen = Observation()
+        rows = self.materialize(rows.observe(seen, F.count("*").alias("rows"), F.max("extract_no").alias("pull")))
+        return rows, seen.get["rows"], pull_notes(self.warehouse, table, seen.get["pull"])
+
+    def logged(self, log: str) -> DataFrame | None:
+        """The rows that earlier batches added to a log, with their `batch_no`; None if there is no such log yet."""
+        rows = self.warehouse.get(log_table(log))
+        return None if rows is None else rows.where(F.col(BATCH) < self.number)
 
-    def stored(self, table: str, keys: DataFrame | None = None) -> DataFrame | None:
-        """The table's rows, or those of the given distinct keys; None if there is no such table yet."""
-        rows = self.warehouse.get(table)
-        return rows if rows is None or keys is None else lookup_join(rows, keys, keys.columns, "left_semi")
+    def append(self, log: str, rows: DataFrame) -> DataFrame:
+        """Make the rows this batch's part of a log, and return them as stored."""
+        table, numbered = log_table(log), rows.withColumn(BATCH, F.lit(self.number).cast("bigint"))
+        if self.warehouse.exists(table):
+            self.warehouse.overwrite_partitions(table, numbered)
+        else:
+            self.warehouse.replace(table, numbered, ByColumn(BATCH))
+        return self.warehouse.read(table).where(F.col(BATCH) == self.number).drop(BATCH)
 
-    def publish(self, draft: Draft) -> None:
-        _publish(self.warehouse, draft)
 
-    def replace(self, table: str, rows: DataFrame, keeping: Mapping[str, int] | None = None) -> None:
-        self.publish(self.warehouse.draft(table, rows, keeping))
+@dataclass(frozen=True)
+class ChangeLog:
+    """A table with one row per `key`, kept as the log of its changes and read through a view of its name."""
 
-    def replace_keys(self, table: str, keys: DataFrame, rows: DataFrame) -> None:
-        """Put `rows` in place of all rows of the distinct, non-null keys. Files without them are left alone."""
-        part = self.warehouse.part_with(table, keys)
-        self.replace(table, replace_groups(part.rows, keys, rows), part.other_files)
+    table: str
+    key: Sequence[str]
 
-    def logged(self, log: str, like: DataFrame) -> DataFrame:
-        """The rows of a log so far; before its first batch, none, with the columns of `like`."""
-        rows = self.logs.get(log)
-        return like.limit(0) if rows is None else rows
+    def before(
+        self, batch: MicroBatch, like: DataFrame, narrowed: Callable[[DataFrame], DataFrame] = lambda log: log
+    ) -> DataFrame:
+        """The rows as the batch finds them, with the columns of `like`. `narrowed` picks the keys that matter."""
+        log = batch.logged(self.table)
+        if log is None:
+            return no_rows(batch.warehouse.spark, like.schema)
+        return keep_first(narrowed(log), self.key, [F.desc(BATCH)]).where(~F.col(REMOVED)).select(*like.columns)
 
-    def append(self, log: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a log, and return them as stored."""
-        draft = self.logs.draft(log, rows, self.logs.data_files(log))
-        _publish(self.logs, draft)
-        return self.logs.drafted_rows(draft)
+    def record(self, batch: MicroBatch, changed: DataFrame) -> None:
+        """Log one row for each key that changed. If it has a true `removed`, the key is deleted."""
+        batch.append(self.table, changed if REMOVED in changed.columns else changed.withColumn(REMOVED, F.lit(False)))
+        if not batch.warehouse.exists(self.table):
+            age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY {BATCH} DESC)"
+            latest = f"(SELECT *, {age} AS age FROM {{source}}) WHERE age = 1 AND NOT {REMOVED}"
+            query = f"SELECT * EXCEPT (age, {BATCH}, {REMOVED}) FROM {latest}"
+            batch.warehouse.create_view(self.table, log_table(self.table), query)
+
+
+def among(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Narrows a log to the rows that agree with one of the non-null `keys`."""
+    return lambda log: lookup_join(log, keys.distinct(), keys.columns, "left_semi")
 
 
 def for_each_batch(
     stream: DataFrame,
     warehouse: Warehouse,
     table: str,
-    apply: Callable[[DataFrame, BatchTables], None],
+    apply: Callable[[DataFrame, MicroBatch], None],
     takes_over: bool = False,
 ) -> DataStreamWriter:
     """A writer that maintains `table`. Its checkpoint lies in the warehouse, as the two belong together.
 
-    Unless the job `takes_over` existing tables, it refuses one that it did not build, whose ledgers it would lack.
+    Unless the job `takes_over` existing tables, it refuses one that it did not build, whose state it would lack.
     """
-    name, logs = f"stream-{quote(table, safe='')}", stream_logs(warehouse)
 
-    def apply_batch(rows: DataFrame, batch_id: int) -> None:
-        step = f"{name}/{batch_id}"
+    def apply_batch(rows: DataFrame, number: int) -> None:
         with brief_scratch_folder(warehouse.spark, "batch") as scratch:
-            apply(rows, BatchTables(warehouse.attempt(step), logs.attempt(step), scratch))
+            apply(rows, MicroBatch(warehouse, number, scratch))
 
-    checkpoint = f"{warehouse.root}/_checkpoints/{name}"
+    checkpoint = f"{warehouse.root}/_checkpoints/stream-{quote(table, safe='')}"
     if not takes_over and warehouse.exists(table) and not FileSystem(warehouse.spark, checkpoint).exists(checkpoint):
         raise ValueError(f"{table!r} exists without a checkpoint, so a stream would start it afresh")
-    return stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
+    return stream.writeStream.outputMode("update").foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
 
 
 def drain(writer: DataStreamWriter) -> None:
-    """Resume from the checkpoint, process all input that is available, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    """Resume from the checkpoint, run until there is no more input, and stop."""
+    query = writer.start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()

@@ -10,14 +10,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from hourloom.functions.columns import json_key
+from hourloom.layouts import KeyRanges
 from hourloom.operators.dedupe import UPDATE_TIME_COLUMNS, keep_first
 from hourloom.operators.joins import lookup_join
-from hourloom.operators.merge import replace_groups
 from hourloom.operators.schema import conform, evolve_type, widen_type
 from hourloom.sources import pages
 from hourloom.sources.inference import any_value_as_text, as_stored, infer_schemas, with_documented_types
-from hourloom.streaming.batches import BatchTables, for_each_batch
+from hourloom.streaming.batches import MicroBatch, for_each_batch
 from hourloom.streaming.page_ledger import is_overturned, records_of, take_in
+from hourloom.sync.merging import prepare_replacement
 from hourloom.warehouse import Warehouse
 
 
@@ -72,22 +73,19 @@ def collection_table(
     """
     key = f"id {id_type}"
 
-    def merge(batch: DataFrame, tables: BatchTables) -> None:
-        new, earlier, ledger = take_in(batch, tables, table, partial(_records, key), _ledger_rows, _counting)
+    def merge(arrived: DataFrame, batch: MicroBatch) -> None:
+        new, earlier, ledger = take_in(arrived, batch, table, partial(_records, key), _ledger_rows, _counting)
         # One row per pull, however large the pulls are.
-        pulls = F.broadcast(tables.materialize(_pull_columns(ledger)))
+        pulls = F.broadcast(batch.materialize(_pull_columns(ledger)))
         unsettled = ledger.join(pulls, "extract_no").where(is_overturned() | F.col("reshaped"))
-        touched = tables.materialize(new.unionByName(records_of(earlier, unsettled)).select("id").dropna().distinct())
+        touched = batch.materialize(new.unionByName(records_of(earlier, unsettled)).select("id").dropna().distinct())
         history = records_of(lookup_join(earlier.union(new), touched, "id", "left_semi"), ledger.where("counts"))
 
-        stored = tables.stored(table)
+        stored = warehouse.get(table)
         known = StructType.fromDDL(f"{key}, extract_no bigint") if stored is None else stored.schema
         schema = _widened(known, new, endpoint)
         rows = _merge_pulls(history, pulls, with_documented_types(any_value_as_text(schema), endpoint))
-        rows = conform(rows, schema)
-        if stored is None or schema.simpleString() == known.simpleString():
-            tables.replace_keys(table, touched, rows)
-        else:
-            tables.replace(table, replace_groups(conform(stored, schema), touched, rows))
+        rows, _, notes = batch.stage(table, conform(rows, schema))
+        prepare_replacement(warehouse, table, touched, rows, KeyRanges("id")).commit(**notes)
 
     return for_each_batch(responses.where(F.col("endpoint") == endpoint), warehouse, table, merge)

@@ -1,4 +1,4 @@
-"""Every table of a manifest, kept current from streams of both services' responses.
+"""Every table of a manifest, kept current from streams of both services' landed responses.
 
 The responses are logged as they come. A pull is synced, by the batch sync itself, once both services
 have moved on to a later one, so each pull is merged once and whole, and batch and streaming runs can
@@ -7,75 +7,145 @@ take turns on the same tables.
 
 from __future__ import annotations
 
+import math
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from hourloom.operators.joins import stack, stack_named
+from hourloom.functions.columns import column
+from hourloom.operators.joins import lookup_join
 from hourloom.operators.schema import conform
-from hourloom.sources.schemas import LANDED_TABLES
-from hourloom.streaming.batches import BatchTables, for_each_batch, stream_logs
-from hourloom.sync.manifest import last_synced_pull, sync_manifest
+from hourloom.sources.pages import PAGE_TABLES, one_service
+from hourloom.streaming.batches import MicroBatch, for_each_batch, log_table
+from hourloom.streaming.run_log import RunLog, slice_failures
+from hourloom.sync.manifest import sync_manifest
+from hourloom.sync.merging import prepare_replacement
+from hourloom.sync.tables import LAST_WHOLE_EXTRACT, Load, staging_table
 from hourloom.warehouse import Warehouse
 
-PAGE_TABLES = ("collection_pages", "report_pages")
-
 _RESPONSES = "dataset__responses"
-# One row per page table and pull, which is `pending` while it has responses that are not synced.
-_PULLS = "dataset__pulls"
+_EXISTED = "__existed__"
+
+
+class _Undo:
+    """What the keys of a pull were before it was merged, in case the rest of the pull takes some of them back."""
+
+    def __init__(self, warehouse: Warehouse, load: Load):
+        self._warehouse, self._load, self._log = warehouse, load, log_table(f"{load.table}__before")
+        self._key = load.merge.key
 
+    def _staged_keys(self) -> DataFrame:
+        staged = conform(self._warehouse.read(staging_table(self._load.table)), self._load.merge.schema)
+        return staged.select(column(self._key)).dropna().distinct()
 
-def both_services(collection_pages: DataFrame, report_pages: DataFrame) -> DataFrame:
-    """The two page tables, or streams of them, as one, with each row's `page_table`."""
-    return stack_named(dict(zip(PAGE_TABLES, (collection_pages, report_pages), strict=True)), "page_table")
+    def _saved(self) -> DataFrame | None:
+        of_this_pull = self._warehouse.notes(self._log).get("extract_no") == self._load.extract_no
+        return self._warehouse.read(self._log) if of_this_pull else None
+
+    def save(self) -> None:
+        """Before the commit, add the stored rows of the staged keys that are not saved yet."""
+        keys, saved, stored = self._staged_keys(), self._saved(), self._warehouse.get(self._load.table)
+        stored = conform(keys.limit(0) if stored is None else stored, self._load.merge.schema)
+        if saved is not None:
+            keys = keys.join(saved.select(column(self._key)).distinct(), [self._key], "left_anti")
+        known = lookup_join(stored, keys, self._key, "left_semi").withColumn(_EXISTED, F.lit(True))
+        rows = known.union(conform(keys, known.schema))
+        rows = rows if saved is None else rows.union(conform(saved, rows.schema))
+        self._warehouse.publish(self._warehouse.draft(self._log, rows), extract_no=self._load.extract_no)
+
+    def restore(self) -> None:
+        """After the commit, put back the saved rows of the keys that the pull no longer has."""
+        if (saved := self._saved()) is None:
+            return
+        withdrawn, table = lookup_join(saved, self._staged_keys(), self._key, "left_anti"), self._load.table
+        keys = conform(withdrawn, self._load.merge.schema).select(column(self._key)).distinct()
+        rows = conform(withdrawn.where(F.col(_EXISTED)), self._load.merge.schema)
+        prepare_replacement(self._warehouse, table, keys, rows, self._warehouse.layout(table)).commit()
 
 
 class DatasetStream:
-    """Syncs the manifest as responses arrive in the order of their pulls. `options` are those of `sync_manifest`."""
+    """Syncs the manifest as responses arrive in the order of their pulls. `options` are those of `sync_manifest`.
+
+    A table that needs a failed request skips that pull, and the others take it. Each pull's outcome, nulled
+    values included, goes to the `run_log`.
+    """
 
     def __init__(self, manifest: DataFrame, warehouse: Warehouse, **options: Any):
         self._manifest, self._warehouse, self._options = manifest, warehouse, options
-        self._tables = [spec.table_name for spec in manifest.collect()]
+        self._specs = manifest.collect()
+        self.run_log = RunLog(warehouse)
+
+    def last_extract(self) -> int | None:
+        """The last pull that the stream has begun to sync. It ignores the responses of earlier ones."""
+        return self._progress().get("extract_no")
 
     def writer(self, responses: DataFrame) -> DataStreamWriter:
         """A writer for a stream made by `both_services`."""
         return for_each_batch(responses, self._warehouse, "_dataset", self._take_in, takes_over=True)
 
-    def flush(self) -> None:
-        """While the stream is stopped, sync the last pulls too. Should more of one arrive, it is synced anew."""
-        logs = stream_logs(self._warehouse)
-        if logs.exists(_PULLS):
-            logs.replace(_PULLS, self._sync_pending(logs, logs.read(_PULLS), finished_only=False))
-
-    def _take_in(self, batch: DataFrame, tables: BatchTables) -> None:
-        arrived = tables.append(_RESPONSES, batch).select("page_table", "extract_no", F.lit(True).alias("pending"))
-        pulls = stack([arrived, tables.logged(_PULLS, like=arrived)]).groupBy("page_table", "extract_no")
-        pulls = tables.materialize(pulls.agg(F.max("pending").alias("pending")))
-        tables.logs.replace(_PULLS, self._sync_pending(tables.logs, pulls, finished_only=True))
-        tables.logs.discard_own_versions(_PULLS, keep=2)
-
-    def _sync_pending(self, logs: Warehouse, pulls: DataFrame, finished_only: bool) -> DataFrame:
-        """Sync pending pulls, oldest first, and return `pulls` as they stand afterwards."""
-        rows = pulls.collect()
-        pending = sorted({row.extract_no for row in rows if row.pending})
-        if finished_only:
-            pending = [n for n in pending if {row.page_table for row in rows if row.extract_no > n} == set(PAGE_TABLES)]
-        for extract_no in pending:
-            self._sync(logs.read(_RESPONSES).where(F.col("extract_no") == extract_no), extract_no)
-        return pulls.withColumn("pending", F.col("pending") & ~F.col("extract_no").isin(pending))
-
-    def _sync(self, responses: DataFrame, extract_no: int) -> None:
-        """Sync one pull into the tables that have no later one and did not get this one from a batch run."""
-        warehouse = self._warehouse.attempt(f"streamed-pull/{extract_no}")
-        due = [table for table in self._tables if last_synced_pull(warehouse, table) < extract_no]
-        pages = [
-            conform(responses.where(F.col("page_table") == name), StructType.fromDDL(LANDED_TABLES[name]))
-            for name in PAGE_TABLES
-        ]
-        run = sync_manifest(self._manifest.where(F.col("table_name").isin(due)), *pages, warehouse, **self._options)
+    def flush(self, whole: bool = False) -> None:
+        """While the stream is stopped, sync the last pulls too, and then raise if any table missed a pull of this run.
+
+        Should more of the last pull arrive, it is synced anew. Unless it is known to be `whole`, the rows that it
+        overwrites are saved until then.
+        """
+        if self._warehouse.exists(log_table(_RESPONSES)):
+            pending = self._pending(finished_only=False)
+            for extract_no, size in pending:
+                self._sync(extract_no, size, may_grow=not whole and extract_no == pending[-1][0])
+        self.run_log.raise_for_failures()
+
+    def _take_in(self, rows: DataFrame, batch: MicroBatch) -> None:
+        batch.append(_RESPONSES, rows)
+        for extract_no, size in self._pending(finished_only=True):
+            self._sync(extract_no, size, may_grow=False)
+
+    def _progress(self) -> dict[str, Any]:
+        """The last pull begun, the `tables` that were due for it, and the `size` it had if it was finished."""
+        return self._warehouse.notes(log_table(_RESPONSES))
+
+    def _pending(self, finished_only: bool) -> list[tuple[int, int]]:
+        """The pulls that have responses which were not synced, oldest first, each with its distinct responses."""
+        responses, progress = self._warehouse.read(log_table(_RESPONSES)), self._progress()
+        if progress:
+            responses = responses.where(F.col("extract_no") >= progress["extract_no"])
+        measures = F.count_distinct("page_table", "seq"), F.collect_set("page_table")
+        pulls = sorted(responses.groupBy("extract_no").agg(*measures).collect())
+
+        def finished(extract_no: int) -> bool:
+            return {name for later, _, names in pulls if later > extract_no for name in names} == set(PAGE_TABLES)
+
+        synced = progress.get("extract_no"), progress.get("size")
+        return [(n, size) for n, size, _ in pulls if (n, size) != synced and (finished(n) or not finished_only)]
+
+    def _due_tables(self, extract_no: int) -> list[str]:
+        """The tables that have no later pull and did not get this one from a batch run."""
+        if self.last_extract() == extract_no:
+            return self._progress()["tables"]
+        synced = {spec.table_name: self._warehouse.notes(spec.table_name) for spec in self._specs}
+        return [table for table, notes in synced.items() if notes.get(LAST_WHOLE_EXTRACT, -math.inf) < extract_no]
+
+    def _sync(self, extract_no: int, size: int, may_grow: bool) -> None:
+        warehouse, due = self._warehouse, self._due_tables(extract_no)
+        note = partial(warehouse.note, log_table(_RESPONSES))
+        note(extract_no=extract_no, tables=due, size=None)
+
+        def before_commit(load: Load) -> None:
+            if may_grow and load.merge:
+                _Undo(warehouse, load).save()
+
+        responses = warehouse.read(log_table(_RESPONSES)).where(F.col("extract_no") == extract_no)
+        manifest = self._manifest.where(F.col("table_name").isin(due))
+        pages = [one_service(responses, name) for name in PAGE_TABLES]
+        options = self._options | {"independently": True, "before_commit": before_commit}
+        run = sync_manifest(manifest, *pages, warehouse, **options)
         # Repeating cannot mend a pull that failed; the next one does.
-        if not run.stopped_by_failed_pull:
-            run.raise_for_error()
+        for load in run.raise_for_error(except_failed_pull=True).loads.values():
+            if load.merge:
+                _Undo(warehouse, load).restore()
+        specs = [spec for spec in self._specs if spec.table_name in due]
+        self.run_log.record(extract_no, specs, slice_failures(responses), run)
+        note(size=size)

@@ -2,126 +2,123 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hourloom.entries.facts import (
-    EDITABLE_FIELDS,
-    ENTRY_KEY,
-    current_facts,
-    first_arrivals,
-    flatten,
-    with_entry_id,
-)
+from hourloom.entries.facts import EDITABLE_FIELDS, ENTRY_KEY, current_facts, flatten
 from hourloom.entries.lookups import Lookups
 from hourloom.functions.numbers import total
-from hourloom.functions.times import month_start
 from hourloom.operators.joins import lookup_join
-from hourloom.streaming.batches import BatchTables, for_each_batch
-from hourloom.sync.tables import draft_upsert
+from hourloom.operators.schema import conform
+from hourloom.streaming.batches import REMOVED, ChangeLog, MicroBatch, among, for_each_batch
+from hourloom.streaming.state import ARRIVED_AT, FIRST_SEEN_AT, new_winners
+from hourloom.sync.merging import prepare_merge
+from hourloom.sync.tables import LAST_WHOLE_EXTRACT
+from hourloom.sync.time_entries import ENTRY_LAYOUT
 from hourloom.warehouse import Warehouse
 
 # Stored with each entry, to tell whether a row that arrives later outranks it.
 ORIGIN = ("extract_no", "seq")
 
+_DAY = ("project_id", "date")
+_COUNTED = (*_DAY, "duration_seconds", "is_billable")
+_SUMS = ("entries", "seconds", "billable_seconds")
 
-def outranking(arrivals: DataFrame, stored: DataFrame | None) -> DataFrame:
+
+def outranking(arrivals: DataFrame, stored: DataFrame | None, synced_pull: int | None = None) -> DataFrame:
     """Of one arrival per entry, those that are new, from a later pull, or earlier in the same pull.
 
-    A stored entry without an origin, as a batch sync leaves it, gives way to any arrival.
+    A batch sync stores no origins. No stored entry gives way to an arrival from before the `synced_pull`
+    that such a sync merged last, and one without an origin gives way to any other.
     """
-    if stored is None or not set(ORIGIN) <= set(stored.columns):
+    if stored is None:
         return arrivals
-    rivals = lookup_join(stored, arrivals.select(ENTRY_KEY), ENTRY_KEY, "left_semi")
-    origins = rivals.select(ENTRY_KEY, F.struct(*ORIGIN).alias("stored")).distinct()
+    origins = conform(stored, arrivals.select(ENTRY_KEY, *ORIGIN).schema)
+    rivals = lookup_join(origins, arrivals.select(ENTRY_KEY), ENTRY_KEY, "left_semi")
+    # After a crash in the middle of a move an entry can be stored twice. Beating the older copy gets that repaired.
+    oldest = rivals.groupBy(ENTRY_KEY).agg(F.min(F.struct(*ORIGIN)).alias("stored"))
     pull, stored_pull = F.col("extract_no"), F.col("stored.extract_no")
-    wins = stored_pull.isNull() | (pull > stored_pull) | ((pull == stored_pull) & (F.col("seq") < F.col("stored.seq")))
-    return arrivals.join(origins, ENTRY_KEY, "left").where(wins).select(*arrivals.columns)
+    beats = stored_pull.isNull() | (pull > stored_pull) | ((pull == stored_pull) & (F.col("seq") < F.col("stored.seq")))
+    wins = F.col("stored").isNull() | (beats & ~(pull < F.lit(synced_pull)).eqNullSafe(True))
+    return arrivals.join(oldest, ENTRY_KEY, "left").where(wins).select(*arrivals.columns)
 
 
 def entry_table(raw: DataFrame, warehouse: Warehouse, table: str, lookups: Lookups) -> DataStreamWriter:
     """Keep one linked fact per entry, from the last pull that had it. An existing table keeps its own columns."""
 
-    def merge(batch: DataFrame, tables: BatchTables) -> None:
-        winners = tables.materialize(lookups.link(outranking(current_facts(batch, ORIGIN), tables.stored(table))))
-        tables.publish(draft_upsert(tables.warehouse, table, winners, ENTRY_KEY, group_by=month_start("date")))
+    def merge(rows: DataFrame, batch: MicroBatch) -> None:
+        synced_pull = warehouse.notes(table).get(LAST_WHOLE_EXTRACT)
+        winners = outranking(current_facts(rows, ORIGIN), warehouse.get(table), synced_pull)
+        winners, size, notes = batch.stage(table, lookups.link(winners))
+        options = {"distinct": True, "compare": False, "batch_rows": size}
+        prepare_merge(warehouse, table, winners, ENTRY_LAYOUT, **options).commit(**notes)
 
     return for_each_batch(raw, warehouse, table, merge, takes_over=True)
 
 
 def _contribution(entries: DataFrame, sign: int) -> DataFrame:
     seconds = F.col("duration_seconds") * sign
-    return entries.select(
-        "project_id",
-        "date",
-        F.lit(sign).alias("entries"),
-        seconds.alias("seconds"),
-        F.when(F.col("is_billable"), seconds).alias("billable_seconds"),
-    )
+    terms = F.lit(sign), seconds, F.when(F.col("is_billable"), seconds)
+    return entries.select(*_DAY, *[term.alias(name) for term, name in zip(terms, _SUMS, strict=True)])
 
 
 def _summed(terms: DataFrame) -> DataFrame:
-    sums = [total(name).alias(name) for name in ("entries", "seconds", "billable_seconds")]
-    return terms.groupBy("project_id", "date").agg(*sums)
+    return terms.groupBy(*_DAY).agg(*[total(name).alias(name) for name in _SUMS])
 
 
 def daily_project_totals(raw: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWriter:
-    """Keep totals per project and date. A corrected entry is taken out of where it was counted before."""
-    ledger = f"{table}__entries"
-
-    def update(batch: DataFrame, tables: BatchTables) -> None:
-        columns = [ENTRY_KEY, *ORIGIN, "project_id", "date", "duration_seconds", "is_billable"]
-        winners = tables.materialize(outranking(current_facts(batch, ORIGIN).select(*columns), tables.stored(ledger)))
-        changes = _contribution(winners, +1)
-        if (outranked := tables.stored(ledger, winners.select(ENTRY_KEY))) is not None:
-            changes = changes.union(_contribution(outranked, -1))
-        changes = tables.materialize(_summed(changes))
-        tables.replace_keys(ledger, winners.select(ENTRY_KEY), winners)
-
-        projects = changes.select("project_id").distinct()
-        if (totals := tables.stored(table, projects)) is not None:
-            changes = _summed(changes.union(totals))
-        tables.replace_keys(table, projects, changes.where(F.col("entries") > 0))
-
-    return for_each_batch(raw, warehouse, table, update)
+    """Keep totals per project and date. A corrected entry is taken out of where it was counted before.
 
-
-def _where_changed(sightings: str, field: str) -> Column:
-    """The elements of a sorted array whose `field` differs from that of the one before."""
-    return F.filter(sightings, lambda sighting, i: ~sighting[field].eqNullSafe(F.get(sightings, i - 1)[field]))
+    The state store tells which entries have a new winner, and since when they are known. Only that stretch
+    of the log of counted entries is read, and only the entries and totals that really differ are written.
+    """
+    counted, totals = ChangeLog(f"{table}__entries", [ENTRY_KEY]), ChangeLog(table, _DAY)
+
+    def update(rows: DataFrame, batch: MicroBatch) -> None:
+        winners = batch.materialize(rows)
+        now, since = winners.select(ENTRY_KEY, *_COUNTED), winners.select(F.min(FIRST_SEEN_AT)).scalar()
+        own = among(winners.select(ENTRY_KEY))
+        before = counted.before(batch, now, lambda log: own(log.where(F.col(ARRIVED_AT) >= since)))
+        before = before.select(ENTRY_KEY, F.struct(*_COUNTED).alias("before"))
+        differs = ~F.col("before").eqNullSafe(F.struct(*_COUNTED))
+        changed = batch.materialize(winners.join(before, ENTRY_KEY, "left").where(differs))
+        counted.record(batch, changed.select(ENTRY_KEY, *_COUNTED, ARRIVED_AT))
+
+        taken_back = changed.dropna(subset="before").select("before.*")
+        steps = _summed(_contribution(changed, +1).union(_contribution(taken_back, -1)))
+        steps = steps.where(F.exists(F.array(*_SUMS), lambda step: step != 0))
+        stored = totals.before(batch, steps, among(steps.select("project_id")))
+        stored = stored.join(steps.select(F.struct(*_DAY).alias("day")), F.struct(*_DAY) == F.col("day"), "left_semi")
+        totals.record(batch, _summed(steps.union(stored)).withColumn(REMOVED, F.col("entries") == 0))
+
+    facts = flatten(raw, ORIGIN).select(ENTRY_KEY, *ORIGIN, *_COUNTED)
+    winners = new_winners(facts, [ENTRY_KEY], [-F.col("extract_no"), F.col("seq")])
+    return for_each_batch(winners, warehouse, table, update)
 
 
 def entry_sightings(raw: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWriter:
-    """Keep each entry's `history`: its editable fields as each pull first saw them, oldest first."""
-
-    def merge(batch: DataFrame, tables: BatchTables) -> None:
-        facts = flatten(first_arrivals(with_entry_id(batch).where(F.col(ENTRY_KEY) != "")), ORIGIN)
-        sighting = F.struct(*ORIGIN, F.struct(*EDITABLE_FIELDS).alias("state"))
-        histories = tables.materialize(facts.select(ENTRY_KEY, F.array(sighting).alias("history")))
-        seen = histories.select(ENTRY_KEY).distinct()
-        if (stored := tables.stored(table, seen)) is not None:
-            histories = histories.union(stored)
-        # Repeats are gone, so an entry brings at most two sightings per pull: one stored, one new.
-        merged = histories.groupBy(ENTRY_KEY).agg(F.sort_array(F.flatten(F.collect_list("history"))).alias("history"))
-        tables.replace_keys(table, seen, merged.withColumn("history", _where_changed("history", "extract_no")))
-
-    return for_each_batch(raw, warehouse, table, merge)
+    """Keep each entry's editable fields as each pull first saw them. A batch reads nothing but its keys' state."""
+    sightings = ChangeLog(table, [ENTRY_KEY, "extract_no"])
+    facts = flatten(raw, ORIGIN).where(F.col(ENTRY_KEY) != "").select(ENTRY_KEY, *ORIGIN, *EDITABLE_FIELDS)
+    firsts = new_winners(facts, sightings.key, [F.col("seq")]).select(*facts.columns)
+    return for_each_batch(firsts, warehouse, table, lambda rows, batch: sightings.record(batch, rows))
 
 
 def revised_entries(sightings: DataFrame) -> DataFrame:
     """From the table that `entry_sightings` keeps, the entries that changed after they were first pulled."""
-    first, last = F.element_at("history", 1), F.element_at("history", -1)
+    state = F.struct(*EDITABLE_FIELDS)
+    revised = state != F.lag(state).over(Window.partitionBy(ENTRY_KEY).orderBy("extract_no"))
     return (
-        sightings.withColumn("versions", _where_changed("history", "state"))
-        .where(F.size("versions") > 1)
-        .select(
-            ENTRY_KEY,
-            F.size("history").cast("bigint").alias("sightings"),
-            (F.size("versions") - 1).cast("bigint").alias("revisions"),
-            first["extract_no"].alias("first_extract"),
-            F.element_at("versions", -1)["extract_no"].alias("last_revised_in"),
-            first["state"]["duration_seconds"].alias("first_seconds"),
-            last["state"]["duration_seconds"].alias("last_seconds"),
+        sightings.withColumn("revised_in", F.when(revised, F.col("extract_no")))
+        .groupBy(ENTRY_KEY)
+        .agg(
+            F.count("*").alias("sightings"),
+            F.count("revised_in").alias("revisions"),
+            F.min("extract_no").alias("first_extract"),
+            F.max("revised_in").alias("last_revised_in"),
+            F.min_by("duration_seconds", "extract_no").alias("first_seconds"),
+            F.max_by("duration_seconds", "extract_no").alias("last_seconds"),
         )
+        .where(F.col("revisions") > 0)
     )

@@ -1,22 +1,26 @@
-"""Folders that landed files arrive in."""
+"""Landed tables as streams, read where they lie."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.datasource import InputPartition
 from pyspark.sql.types import StructType
 
+from hourloom.sources.data_source import Offset, PullStreamReader, load
 from hourloom.sources.landing import Landing
 from hourloom.storage import FileSystem, format_of
-from hourloom.streaming.batches import drain
 
-Job = Callable[[DataFrame], DataStreamWriter]
-
-DELIVERIES = 3
 BYTES_PER_BATCH = 64 << 30
+_FEWEST_BATCHES = 3
+
+_STRETCH = "extract_no bigint, after_seq bigint, seq bigint"
+_POSITION = itemgetter("extract_no", "seq")
 
 
 def read_inbox(
@@ -27,42 +31,73 @@ def read_inbox(
     return reader.format(format_of(inbox)).load(inbox)
 
 
-def deliver(rows: DataFrame, delivery: Column, job: Job, folder: str, edition: str) -> None:
-    """Feed rows to a streaming job in numbered deliveries, with a stop and a restart after each.
+def _pull_ends(landed: DataFrame) -> list[Offset]:
+    """Each pull's `extract_no` and last `seq`, oldest first."""
+    return [end.asDict() for end in sorted(landed.groupBy("extract_no").agg(F.max("seq").alias("seq")).collect())]
+
+
+def _after(offset: Offset, ends: Sequence[Offset]) -> list[Offset]:
+    return [end for end in ends if not offset or _POSITION(end) > _POSITION(offset)]
+
+
+def _stretch(start: Offset, end: Offset) -> dict[str, int | None]:
+    """The rows of the pull `end` that were not taken up to `start`."""
+    continued = start.get("extract_no") == end["extract_no"]
+    return {"extract_no": end["extract_no"], "after_seq": start["seq"] if continued else None, "seq": end["seq"]}
+
+
+def _rows_of(stretches: DataFrame, landed: DataFrame) -> DataFrame:
+    """Turns a stream of stretches, one small row per pull, into a stream of their rows."""
+    joined = landed.join(F.broadcast(stretches.withColumnRenamed("seq", "last_seq")), "extract_no")
+    taken = (F.col("seq") <= F.col("after_seq")).eqNullSafe(True)
+    return joined.where(~taken & (F.col("seq") <= F.col("last_seq"))).select(landed.columns)
+
+
+class _StretchReader(PullStreamReader):
+    def __init__(self, ends: Sequence[Offset]):
+        self._ends = ends
 
-    The deliveries are kept under `folder`. An `edition` of the rows that was delivered before is not
-    delivered again, and one that was interrupted is taken up where it stopped.
+    def following(self, offset: Offset) -> Offset | None:
+        return next(iter(_after(offset, self._ends)), None)
+
+    def work(self, start: Offset, end: Offset) -> Sequence[tuple]:
+        return [tuple(_stretch(start, end).values())]
+
+    def read(self, partition: InputPartition) -> Iterator[tuple]:
+        yield partition.value
+
+
+def read_pulls(landed: DataFrame) -> DataFrame:
+    """The rows that a landed table has now, as a stream of exactly one pull per micro-batch, oldest first.
+
+    The offset is the last `extract_no` and `seq` taken, so a later run goes on with what has landed since,
+    however the table's files were rewritten meanwhile. Spark reads the rows itself; nothing is copied.
     """
-    files = FileSystem(rows.sparkSession, folder)
-    waiting, inbox = f"{folder}/waiting-{edition}", f"{folder}/inbox"
-    if not files.exists(waiting):
-        dealt = f"{files.new_folder(folder, 'dealing').path}/rows"
-        rows.withColumn("delivery", F.format_string("%010d", delivery)).write.partitionBy("delivery").parquet(dealt)
-        if not any(name.startswith("delivery=") for name in files.children(dealt)):
-            # An empty table is delivered as one empty file, so that the job still creates its tables.
-            rows.write.parquet(f"{dealt}/delivery=0")
-        files.move(dealt, waiting)
-
-    files.make_folder(inbox)
-    writer = job(read_inbox(rows.sparkSession, inbox, rows.schema))
-    parts = [name for name in files.children(waiting) if name.startswith("delivery=")]
-    for name in parts:
-        files.move(f"{waiting}/{name}", f"{inbox}/{edition}-{name.partition('=')[2]}")
-        drain(writer)
-    if not parts:
-        drain(writer)
-
-
-def catch_up(landing: Landing, table: str, job: Job, folder: str) -> None:
-    """Run a streaming job over whatever it has not seen of a landed table, then stop.
-
-    A table that is a folder is streamed where it lies, in several batches if it has several files. Spark
-    cannot stream a single file, so its rows are dealt to deliveries under `folder`, out of order.
+    reader = _StretchReader(_pull_ends(landed))
+    return _rows_of(load(landed.sparkSession, reader, StructType.fromDDL(_STRETCH)), landed)
+
+
+def _announce(files: FileSystem, notices: str, ends: Sequence[Offset]) -> None:
+    """Write a few small files that between them list the stretches which no earlier one does."""
+    earlier = files.children(notices)
+    last = json.loads(files.read_text(f"{notices}/{earlier[-1]}"))[-1] if earlier else {}
+    new = [_stretch(last, end) for end in _after(last, ends)]
+    cuts = sorted({-(-len(new) * part // _FEWEST_BATCHES) for part in range(_FEWEST_BATCHES + 1)})
+    # Even an empty table gets a first batch, so that its job creates its tables.
+    batches = [new[start:end] for start, end in pairwise(cuts)] if new or earlier else [[]]
+    for number, stretches in enumerate(batches, len(earlier)):
+        files.write_text(f"{notices}/{number:010d}.json", json.dumps(stretches or [{}]))
+
+
+def read_landed(landing: Landing, table: str, notices: str) -> DataFrame:
+    """A landed table as a stream of several batches, for a job that takes rows in any order.
+
+    A folder is read file by file. A single file would be one batch, and never be read again once it has grown.
+    So its pulls are announced in the folder `notices`, and that is streamed.
     """
-    path, rows = landing.path(table), landing.table(table)
-    files = FileSystem(landing.spark, path)
+    spark, path, rows = landing.spark, landing.path(table), landing.table(table)
+    files = FileSystem(spark, path)
     if files.is_folder(path):
-        max_bytes = min(BYTES_PER_BATCH, 1 + files.size(path) // DELIVERIES)
-        drain(job(read_inbox(landing.spark, path, rows.schema, max_bytes)))
-    else:
-        deliver(rows, F.pmod(F.xxhash64("seq"), F.lit(DELIVERIES)), job, folder, landing.edition(table))
+        return read_inbox(spark, path, rows.schema, min(BYTES_PER_BATCH, 1 + files.size(path) // _FEWEST_BATCHES))
+    _announce(FileSystem(spark, notices), notices, _pull_ends(rows))
+    return _rows_of(spark.readStream.schema(_STRETCH).option("maxFilesPerTrigger", 1).json(notices), rows)

@@ -17,9 +17,11 @@ from hourloom.operators.dedupe import keep_first
 from hourloom.operators.joins import lookup_join
 from hourloom.session import run_concurrently
 from hourloom.sources.pages import parse_responses
-from hourloom.streaming.batches import BatchTables, stream_logs
+from hourloom.streaming.batches import BATCH, ChangeLog, MicroBatch, among, log_table
 from hourloom.warehouse import Warehouse
 
+RESPONSE = ["extract_no", "response"]
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -37,46 +39,41 @@ class Intake(NamedTuple):
 
 def quarantined(warehouse: Warehouse, table: str) -> DataFrame:
     """The responses for a table that were not good."""
-    return stream_logs(warehouse).read(f"{table}__quarantine")
+    return warehouse.read(log_table(f"{table}__quarantine")).drop(BATCH)
 
 
-def _update_ledger(tables: BatchTables, name: str, arrivals: DataFrame, choose: Step) -> DataFrame:
+def _update_ledger(batch: MicroBatch, ledger: ChangeLog, arrivals: DataFrame, choose: Step) -> DataFrame:
     """Judge the responses of the pulls that the batch adds to, and store the verdicts that are new or changed."""
-    known = arrivals.withColumn("counted", F.lit(None).cast("boolean"))
-    pulls, stored = arrivals.select("extract_no").distinct(), tables.stored(name)
-    if stored is not None:
-        known = known.unionByName(tables.stored(name, pulls).withColumnRenamed("counts", "counted"))
-    known = keep_first(known, ["response"], [F.desc_nulls_last("counted")])
-    chosen = choose(known).select("response", F.lit(True).alias("counts"))
-    judged = tables.materialize(known.join(chosen, "response", "left").fillna({"counts": False}))
-
-    changed = judged.where(~F.col("counts").eqNullSafe(F.col("counted"))).drop("counted")
-    tables.replace_keys(name, changed.select("response"), changed)
-    if stored is None:
-        return judged
-    others = lookup_join(stored, judged.select("extract_no").distinct(), "extract_no", "left_anti")
+    unjudged = batch.materialize(arrivals).withColumn("counts", F.lit(None).cast("boolean"))
+    pulls = unjudged.select("extract_no").distinct()
+    known = unjudged.union(ledger.before(batch, unjudged, among(pulls))).withColumnRenamed("counts", "counted")
+    known = keep_first(known, RESPONSE, [F.desc_nulls_last("counted")])
+    chosen = choose(known).select(*RESPONSE, F.lit(True).alias("counts"))
+    judged = batch.materialize(known.join(chosen, RESPONSE, "left").fillna({"counts": False}))
+
+    ledger.record(batch, judged.where(~F.col("counts").eqNullSafe(F.col("counted"))).drop("counted"))
+    others = ledger.before(batch, unjudged, lambda log: lookup_join(log, pulls, "extract_no", "left_anti"))
     return judged.unionByName(others.withColumn("counted", F.col("counts")))
 
 
-def take_in(batch: DataFrame, tables: BatchTables, table: str, unpack: Step, describe: Step, choose: Step) -> Intake:
+def take_in(rows: DataFrame, batch: MicroBatch, table: str, unpack: Step, describe: Step, choose: Step) -> Intake:
     """Parse a batch of responses once: quarantine the bad ones, and log and enter the good ones.
 
-    From good responses, `unpack` makes records and `describe` ledger rows, both with their `response`.
+    From good responses, `unpack` makes records and `describe` ledger rows, both with their `RESPONSE`.
     From ledger rows, `choose` picks those that count.
     """
-    earlier = tables.logs.get(f"{table}__records")
-    parsed = parse_responses(batch).withColumn("body", F.when(~F.col("good"), F.col("body"))).persist()
+    parsed = parse_responses(rows).withColumn("body", F.when(~F.col("good"), F.col("body"))).persist()
     good, bad = parsed.where("good").withColumn("response", F.col("seq")), parsed.where(~F.col("good"))
     writes = [
-        lambda: tables.append(f"{table}__records", unpack(good)),
-        lambda: _update_ledger(tables, f"{table}__pages", describe(good), choose),
-        lambda: tables.append(f"{table}__quarantine", bad.select(*batch.columns)),
+        lambda: batch.append(f"{table}__records", unpack(good)),
+        lambda: _update_ledger(batch, ChangeLog(f"{table}__pages", RESPONSE), describe(good), choose),
+        lambda: batch.append(f"{table}__quarantine", bad.select(*rows.columns)),
     ]
     try:
-        new, ledger, _ = run_concurrently(batch.sparkSession, writes)
+        new, ledger, _ = run_concurrently(rows.sparkSession, writes)
     finally:
         parsed.unpersist()
-    return Intake(new, new.limit(0) if earlier is None else earlier, ledger)
+    return Intake(new, batch.logged(f"{table}__records").drop(BATCH), ledger)
 
 
 def is_overturned() -> Column:
@@ -85,4 +82,4 @@ def is_overturned() -> Column:
 
 
 def records_of(records: DataFrame, responses: DataFrame) -> DataFrame:
-    return records.join(responses.select("response"), "response", "left_semi")
+    return records.join(responses.select(RESPONSE), RESPONSE, "left_semi").select(records.columns)

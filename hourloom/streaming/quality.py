@@ -10,42 +10,38 @@ from hourloom.entries.facts import ENTRY_KEY, flatten
 from hourloom.entries.lookups import Lookups
 from hourloom.functions.numbers import total
 from hourloom.operators.joins import stack
-from hourloom.streaming.batches import BatchTables, for_each_batch
+from hourloom.streaming.batches import ChangeLog, MicroBatch, among, for_each_batch
+from hourloom.streaming.state import new_winners
 from hourloom.warehouse import Warehouse
 
+_UNMATCHED = {"unmatched_people": "person_matched_by_email", "unmatched_projects": "project_matched_by_name"}
+
 
 def quality_counters(raw: DataFrame, warehouse: Warehouse, table: str, lookups: Lookups) -> DataStreamWriter:
-    """Keep one row of counters per pull, published after every batch.
-
-    The ids seen so far are an append-only log, in which a batch skips the pulls before its own.
-    Nothing but the small counter table is rewritten.
-    """
-    id_log = f"{table}__ids"
-    identified = F.col(ENTRY_KEY) != ""
-    counters = {
-        "entries": F.count("*"),
-        "seconds": total("duration_seconds"),
-        "missing_ids": F.count_if(~identified),
-        # Every row with an id counts here at first, and the first copy of each id is taken back below.
-        "duplicates": F.count_if(identified),
-        "missing_flags": F.count_if(F.col("billable").isNull()),
-        "unmatched_people": F.count_if(~F.col("person_matched_by_email")),
-        "unmatched_projects": F.count_if(~F.col("project_matched_by_name")),
+    """Keep one row of counters per pull, published after every batch. The ids seen so far are in the state store."""
+    counters, identified = ChangeLog(table, ["extract_no"]), F.col(ENTRY_KEY) != ""
+    terms = {
+        "entries": F.lit(1),
+        "seconds": F.col("duration_seconds"),
+        "missing_ids": ~identified,
+        # Every row with an id counts here at first, and the first copy of each id is taken back.
+        "duplicates": identified,
+        "missing_flags": F.col("billable").isNull(),
     }
-
-    def update(batch: DataFrame, tables: BatchTables) -> None:
-        facts = flatten(batch, ["extract_no", "billable"])
-        ids = facts.where(identified).select("extract_no", ENTRY_KEY).distinct()
-        oldest_pull = batch.select(F.min("extract_no")).scalar()
-        seen = tables.logged(id_log, like=ids).where(F.col("extract_no") >= oldest_pull)
-        first_copies = tables.append(id_log, ids.join(seen, ids.columns, "left_anti"))
-
-        terms = [
-            lookups.link(facts).groupBy("extract_no").agg(*[count.alias(name) for name, count in counters.items()]),
-            first_copies.select("extract_no", F.lit(-1).alias("duplicates")),
-        ]
-        if (published := tables.stored(table)) is not None:
-            terms.append(published)
-        tables.replace(table, stack(terms).groupBy("extract_no").agg(*[total(name).alias(name) for name in counters]))
-
-    return for_each_batch(raw, warehouse, table, update)
+    link_keys = ["extract_no", "user_email", "project_name"]
+
+    def summed(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.groupBy(keys).agg(*[total(name).alias(name) for name in rows.drop(*keys).columns])
+
+    def update(rows: DataFrame, batch: MicroBatch) -> None:
+        linked = lookups.link(batch.materialize(summed(rows, link_keys)))
+        unmatched = [F.when(~F.col(flag), F.col("entries")).alias(name) for name, flag in _UNMATCHED.items()]
+        steps = linked.select("extract_no", *terms, *unmatched)
+        stored = counters.before(batch, steps, among(steps.select("extract_no")))
+        counters.record(batch, summed(steps.union(stored), ["extract_no"]))
+
+    facts = flatten(raw, ["extract_no", "billable"])
+    ids = facts.where(identified).select("extract_no", ENTRY_KEY)
+    first_copies = new_winners(ids, ids.columns, []).select("extract_no", F.lit(-1).alias("duplicates"))
+    counted = facts.select(*link_keys, *[term.cast("bigint").alias(name) for name, term in terms.items()])
+    return for_each_batch(stack([counted, first_copies]), warehouse, table, update)

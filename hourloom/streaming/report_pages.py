@@ -9,9 +9,11 @@ from hourloom.entries.facts import ENTRY_KEY, flatten, latest_sightings
 from hourloom.operators.dedupe import keep_first
 from hourloom.operators.joins import lookup_join, stack
 from hourloom.sources import pages
-from hourloom.streaming.batches import BatchTables, for_each_batch
+from hourloom.streaming.batches import MicroBatch, for_each_batch
 from hourloom.streaming.entries import ORIGIN, outranking
 from hourloom.streaming.page_ledger import is_overturned, records_of, take_in
+from hourloom.sync.merging import prepare_replacement
+from hourloom.sync.time_entries import ENTRY_LAYOUT
 from hourloom.warehouse import Warehouse
 
 
@@ -31,16 +33,17 @@ def _counting(responses: DataFrame) -> DataFrame:
 def fact_table(responses: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWriter:
     """Keep one fact per entry: its first record in the last pull that had it."""
 
-    def merge(batch: DataFrame, tables: BatchTables) -> None:
-        contenders, earlier, ledger = take_in(batch, tables, table, _facts, _ledger_rows, _counting)
-        stored, overturned, withdrawn = tables.stored(table), ledger.where(is_overturned()), []
+    def merge(rows: DataFrame, batch: MicroBatch) -> None:
+        contenders, earlier, ledger = take_in(rows, batch, table, _facts, _ledger_rows, _counting)
+        stored, overturned, withdrawn = warehouse.get(table), ledger.where(is_overturned()), []
         if stored is not None and not overturned.isEmpty():
-            disputed = tables.materialize(records_of(earlier, overturned).select(ENTRY_KEY).dropna().distinct())
+            disputed = batch.materialize(records_of(earlier, overturned).select(ENTRY_KEY).dropna().distinct())
             stored, withdrawn = stored.join(disputed, ENTRY_KEY, "left_anti"), [disputed]
             contenders = contenders.unionByName(lookup_join(earlier, disputed, ENTRY_KEY, "left_semi"))
 
         counting = records_of(contenders.dropna(subset=ENTRY_KEY), ledger.where("counts")).drop("response")
-        winners = tables.materialize(outranking(latest_sightings(counting), stored))
-        tables.replace_keys(table, stack([winners.select(ENTRY_KEY), *withdrawn]).distinct(), winners)
+        winners, _, notes = batch.stage(table, outranking(latest_sightings(counting), stored))
+        keys = stack([winners.select(ENTRY_KEY), *withdrawn]).distinct()
+        prepare_replacement(warehouse, table, keys, winners, ENTRY_LAYOUT).commit(**notes)
 
     return for_each_batch(responses, warehouse, table, merge)

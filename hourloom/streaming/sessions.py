@@ -10,28 +10,24 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hourloom.entries.facts import flatten
 from hourloom.operators.intervals import merge_into_sessions
-from hourloom.streaming.batches import BatchTables, for_each_batch
+from hourloom.streaming.batches import REMOVED, ChangeLog, MicroBatch, among, for_each_batch
 from hourloom.warehouse import Warehouse
 
-_INTERVAL = ["user_id", "start_time", "end_time"]
-
 
 def work_sessions(raw: DataFrame, warehouse: Warehouse, table: str, gap: timedelta) -> DataStreamWriter:
     """Keep each user's sessions. New intervals are merged with stored sessions, so a late one can join two.
 
-    A log of the intervals seen so far makes each count once.
+    The state store lets each interval through once, and only the sessions that change are written.
     """
-    log = f"{table}__intervals"
-
-    def merge(batch: DataFrame, tables: BatchTables) -> None:
-        worked = flatten(batch).where((F.col("user_id") != "") & (F.col("end_time") > F.col("start_time")))
-        arrived = worked.select(_INTERVAL).distinct()
-        seen = tables.logged(log, like=arrived).join(arrived, _INTERVAL, "left_semi")
-        new = tables.append(log, arrived.join(seen, _INTERVAL, "left_anti"))
-
-        users, intervals = new.select("user_id").distinct(), new.withColumn("intervals", F.lit(1).cast("bigint"))
-        if (stored := tables.stored(table, users)) is not None:
-            intervals = intervals.unionByName(stored)
-        tables.replace_keys(table, users, merge_into_sessions(intervals, "user_id", gap))
-
-    return for_each_batch(raw, warehouse, table, merge)
+    sessions = ChangeLog(table, ["user_id", "start_time"])
+
+    def merge(rows: DataFrame, batch: MicroBatch) -> None:
+        new = batch.materialize(rows.withColumn("intervals", F.lit(1).cast("bigint")))
+        stored = sessions.before(batch, new, among(new.select("user_id")))
+        merged = merge_into_sessions(new.union(stored), "user_id", gap)
+        sizes = stored.select(*sessions.key, F.col("intervals").alias("before"))
+        compared = merged.join(sizes, list(sessions.key), "full").where(~F.col("before").eqNullSafe(F.col("intervals")))
+        sessions.record(batch, compared.select(*new.columns, F.col("intervals").isNull().alias(REMOVED)))
+
+    worked = flatten(raw).where((F.col("user_id") != "") & (F.col("end_time") > F.col("start_time")))
+    return for_each_batch(worked.select("user_id", "start_time", "end_time").dropDuplicates(), warehouse, table, merge)

@@ -11,15 +11,16 @@ from pyspark.sql.types import StructType
 from hourloom.entries.lookups import Lookups, person_lookup, project_lookup
 from hourloom.functions.casts import field_for
 from hourloom.functions.columns import json_key
-from hourloom.functions.json import misfits, typed
+from hourloom.functions.json import misfits
+from hourloom.layouts import KeyRanges
 from hourloom.operators.dedupe import keep_latest
-from hourloom.operators.merge import refresh_rows
-from hourloom.operators.schema import TypeChangeError, TypePolicy, keep_type, same_values, widen_type
+from hourloom.operators.schema import TypePolicy, keep_type, same_values, widen_type
 from hourloom.sources.inference import infer_schemas, reading_schema, resolve_mixed
 from hourloom.sources.pages import collection_records, typed_fields
 from hourloom.sources.schemas import RECORD_KEY
 from hourloom.storage import materialize_by
-from hourloom.sync.tables import Load, draft_upsert, staging_table
+from hourloom.sync.merging import prepare_merge, prepare_refresh
+from hourloom.sync.tables import Load, has_later_pull, staging_table
 from hourloom.warehouse import Warehouse
 
 # The staging column that holds a record's order of arrival. It is not copied to the target.
@@ -78,20 +79,13 @@ def staging_rows(records: DataFrame, schema: StructType, wrap: bool = False) ->
 
 
 def _nulled_values(records: DataFrame, inferred: StructType, schema: StructType, wrap: bool) -> dict[str, int]:
-    """Per column, the values that do not fit the type they are read as. Raises if that costs most records their id."""
+    """Per column, the values that do not fit the type they are read as."""
     doubtful = [field for field in schema if field.dataType != field_for(inferred, field.name).dataType]
     if not doubtful:
         return {}
     record = F.col("record")
     counts = [F.sum(misfits(record[json_key(field.name)], field.dataType, wrap)) for field in doubtful]
-    key = typed(record[RECORD_KEY], schema[RECORD_KEY].dataType) if RECORD_KEY in schema.names else F.lit(None)
-    keyed, *counts = records.agg(F.count(key), *counts).first()
-    nulled = {field.name: count for field, count in zip(doubtful, counts, strict=True) if count}
-    if nulled.get(RECORD_KEY, 0) > keyed:
-        raise TypeChangeError(
-            f"{nulled[RECORD_KEY]} ids do not fit the type {schema[RECORD_KEY].dataType.simpleString()}"
-        )
-    return nulled
+    return {field.name: count for field, count in zip(doubtful, records.agg(*counts).first(), strict=True) if count}
 
 
 def _type_changes(stored: StructType, arriving: StructType, new: StructType) -> list[TypeChange]:
@@ -113,13 +107,15 @@ def prepare_collection(
     full_refresh: bool = False,
     policy: TypePolicy = keep_type,
 ) -> Load:
-    """Stage one non-empty batch and write the table's next contents, ready to be committed.
+    """Stage one non-empty batch and work out its merge, unless the table has a later pull.
 
     Each id's newest record overwrites the stored row, even a newer one. `policy` says what happens to a
     field that arrives with another type than is stored or documented. The findings are those
-    `type_changes`, and the `nulled_values` per column. Under any policy, a batch fails if most of its ids
-    would become null.
+    `type_changes`, and the `nulled_values` per column. The id is no exception: under `keep_type` a record
+    with a wrongly typed id is counted there and dropped.
     """
+    if has_later_pull(warehouse, table, extract_no):
+        return Load(table)
     records, inferred = batches.records(endpoint, extract_no), batches.schemas[endpoint, extract_no]
     target, widens = warehouse.get(table), policy is widen_type
     stored = StructType() if target is None else target.schema
@@ -131,12 +127,10 @@ def prepare_collection(
     if RECORD_KEY not in staged.columns:
         staged = staged.withColumn(RECORD_KEY, F.lit(None))
     batch = keep_latest(staged, RECORD_KEY, ARRIVAL).drop(ARRIVAL)
-    if full_refresh:
-        draft = warehouse.draft(table, refresh_rows(target, batch, policy))
-    else:
-        draft = draft_upsert(warehouse, table, batch, RECORD_KEY, policy)
-    findings = {"nulled_values": nulled, "type_changes": _type_changes(stored, inferred, draft.schema)}
-    return Load(warehouse, table, staging.rows, draft, findings)
+    prepare = prepare_refresh if full_refresh else prepare_merge
+    merge = prepare(warehouse, table, batch, KeyRanges(RECORD_KEY), policy, batch_rows=staging.rows)
+    findings = {"nulled_values": nulled, "type_changes": _type_changes(stored, inferred, merge.schema)}
+    return Load(table, staging.rows, merge, extract_no, findings)
 
 
 def sync_collection(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourloom.entries.facts import FACT_SCHEMA
-from hourloom.functions.times import INSTANT_FORMAT
+from hourloom.functions.times import INSTANT_FORMAT, month_name
 from hourloom.storage import FileSystem
 
 _JSON_OPTIONS = {"timestampFormat": INSTANT_FORMAT, "timeZone": "UTC", "ignoreNullFields": "false"}
@@ -21,8 +21,8 @@ def export_by_month(facts: DataFrame, folder: str) -> None:
     """
     files = FileSystem(facts.sparkSession, folder)
     work = files.new_folder(f"{folder}/_history", "export").path
-    month = F.coalesce(F.substring(F.col("date").cast("string"), 1, 7), F.lit("unknown"))
-    classified = facts.withColumns({"entry_month": month, "billable": F.col("is_billable").eqNullSafe(True)})
+    billable = F.col("is_billable").eqNullSafe(True)
+    classified = facts.withColumns({"entry_month": month_name("date"), "billable": billable})
     classified.write.options(**_JSON_OPTIONS).partitionBy("entry_month", "billable").json(f"{work}/new")
 
     for name in files.children(f"{work}/new"):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Callable, Collection
 from contextlib import closing
 from dataclasses import dataclass, field
@@ -34,14 +33,16 @@ TRACKER = "tracker"
 # Entries are linked through these collections, whether or not the manifest stores them.
 LOOKUP_ENDPOINTS = ("people", "projects")
 
-_SYNCED_PULL = "extract_no"
-
 
 @dataclass
 class RunReport:
-    """The loads that were committed, by table and in order, and the error that stopped the run, if any."""
+    """The loads that were committed, by table and in order, and the run's first error, if any.
+
+    `refused` has the tables that were not synced for want of pages, each with the request that failed.
+    """
 
     loads: dict[str, Load] = field(default_factory=dict)
+    refused: dict[str, str] = field(default_factory=dict)
     error: Exception | None = None
 
     def as_dict(self) -> dict[str, Any]:
@@ -51,21 +52,12 @@ class RunReport:
         nulled = {table: counts for table, load in self.loads.items() if (counts := load.findings.get("nulled_values"))}
         return outcome | ({"nulled_values": nulled} if nulled else {})
 
-    @property
-    def stopped_by_failed_pull(self) -> bool:
-        return isinstance(self.error, FailedPullError)
-
-    def raise_for_error(self) -> RunReport:
-        if self.error:
+    def raise_for_error(self, *, except_failed_pull: bool = False) -> RunReport:
+        if self.error and not (except_failed_pull and isinstance(self.error, FailedPullError)):
             raise self.error
         return self
 
 
-def last_synced_pull(warehouse: Warehouse, table: str) -> float:
-    """The `extract_no` that the table's last write synced; less than any if it was no manifest run."""
-    return warehouse.notes(table).get(_SYNCED_PULL, -math.inf)
-
-
 def in_run_order(manifest: DataFrame) -> list[Row]:
     return sorted(manifest.collect(), key=lambda spec: (spec.run_order, spec.table_name))
 
@@ -81,14 +73,46 @@ class _NewestPull:
         self.failures = dict(failed.collect())
 
 
-def _failed_request(spec: Row, planner: _NewestPull, tracker: _NewestPull) -> str | None:
+class _PlannerPull(_NewestPull):
+    def __init__(self, pages: DataFrame):
+        super().__init__(pages)
+        self.batches = CollectionBatches(self.responses)
+
+
+class _TrackerPull(_NewestPull):
+    def __init__(self, pages: DataFrame):
+        super().__init__(pages)
+        self.entries = report_entries(self.responses)
+
+
+def _failed_request(spec: Row, planner: _PlannerPull, tracker: _TrackerPull) -> str | None:
     """A failed request that the table needs. Entries need their lookups too, if there are any entries."""
     if spec.source_kind != TRACKER:
         return planner.failures.get(spec.endpoint)
     if tracker.failures:
         return tracker.failures[TRACKER]
     lookup = next(filter(None, map(planner.failures.get, LOOKUP_ENDPOINTS)), None)
-    return lookup if lookup and not report_entries(tracker.responses).isEmpty() else None
+    return lookup if lookup and not tracker.entries.isEmpty() else None
+
+
+def _commit_in_order(
+    spark: SparkSession, steps: list[Callable[[], Load]], commit: Callable[[Load], Load], committed: dict[str, Load]
+) -> None:
+    """Prepare loads side by side and commit them in turn. After a failure, what was prepared in vain is freed."""
+    prepared = []
+
+    def run(step: Callable[[], Load]) -> Load:
+        prepared.append(load := step())
+        return load
+
+    try:
+        with closing(run_concurrently(spark, [partial(run, step) for step in steps])) as loads:
+            for load in loads:
+                committed[load.table] = commit(load)
+    finally:
+        for load in prepared:
+            if load.merge and load.table not in committed:
+                load.merge.discard()
 
 
 def sync_manifest(
@@ -101,51 +125,57 @@ def sync_manifest(
     retired: Collection[str] = RETIRED_TABLES,
     policy: TypePolicy = keep_type,
     before_commit: Callable[[Load], None] | None = None,
+    independently: bool = False,
 ) -> RunReport:
     """Drop the retired tables, then sync the manifest's tables from the newest landed pull.
 
-    Tables are staged and merged side by side, but committed strictly in `run_order`. The first
+    Tables are staged and compared side by side, but committed strictly in `run_order`. The first
     failure ends the run: earlier tables keep the new pull, and that table and later ones are as they
-    were. A table fails without being touched if the pull recorded a failed request that it needs. Running
-    again is always safe. `before_commit` sees each load first, and can veto it by raising.
+    were. A table fails without being touched if the pull recorded a failed request that it needs. Synced
+    `independently`, each table commits when it is ready, and a failed request holds up no other.
+
+    Running again is always safe, and no table takes a pull older than its last. `before_commit` sees each
+    load first, and can veto it by raising.
     """
 
-    def prepare(batches: CollectionBatches, planner: _NewestPull, tracker: _NewestPull, spec: Row) -> Load:
-        table, pull = spec.table_name, tracker if spec.source_kind == TRACKER else planner
-        if table in retired or (pull is planner and not batches.extracts(spec.endpoint)):
-            return Load(warehouse, table)
-        if pull is tracker:
-            raw, lookups = report_entries(tracker.responses), lookups_from_records(batches.all_records)
-            load = prepare_entries(warehouse, table, raw, lookups, full_refresh=full_refresh)
-        else:
-            load = prepare_collection(
-                warehouse, table, batches, spec.endpoint, pull.number, full_refresh=full_refresh, policy=policy
-            )
-        if load.draft:
-            load.draft.notes[_SYNCED_PULL] = pull.number
-        return load
+    def prepare(planner: _PlannerPull, tracker: _TrackerPull, spec: Row) -> Load:
+        table, batches = spec.table_name, planner.batches
+        if table not in retired and spec.source_kind == TRACKER:
+            lookups = lookups_from_records(batches.all_records)
+            return prepare_entries(warehouse, table, tracker.entries, lookups, full_refresh=full_refresh)
+        if table in retired or not batches.extracts(spec.endpoint):
+            return Load(table)
+        return prepare_collection(
+            warehouse, table, batches, spec.endpoint, planner.number, full_refresh=full_refresh, policy=policy
+        )
+
+    def commit(load: Load) -> Load:
+        if before_commit:
+            before_commit(load)
+        return load.commit()
 
     report, spark = RunReport(), warehouse.spark
     try:
         retire_tables(warehouse, retired)
-        planner, tracker = run_concurrently(
-            spark, [partial(_NewestPull, rows) for rows in (collection_pages, report_pages)]
-        )
-        batches, steps, refusal = CollectionBatches(planner.responses), [], None
-        for spec in in_run_order(manifest):
-            if spec.table_name not in retired and (request := _failed_request(spec, planner, tracker)):
-                refusal = FailedPullError(spec.table_name, request)
+        readings = {_PlannerPull: collection_pages, _TrackerPull: report_pages, in_run_order: manifest}
+        planner, tracker, specs = run_concurrently(spark, [partial(read, rows) for read, rows in readings.items()])
+        steps = []
+        for spec in specs:
+            if spec.table_name in retired or not (request := _failed_request(spec, planner, tracker)):
+                steps.append(partial(prepare, planner, tracker, spec))
+                continue
+            report.refused[spec.table_name] = request
+            if not independently:
                 break
-            steps.append(partial(prepare, batches, planner, tracker, spec))
-        with closing(run_concurrently(spark, steps)) as loads:
-            for load in loads:
-                if before_commit:
-                    before_commit(load)
-                report.loads[load.table] = load.commit()
-        if refusal:
-            raise refusal
+        if independently:
+            for load in run_concurrently(spark, [lambda step=step: commit(step()) for step in steps]):
+                report.loads[load.table] = load
+        else:
+            _commit_in_order(spark, steps, commit, report.loads)
+        if report.refused:
+            raise FailedPullError(report.refused)
     except Exception as error:
-        log.error("the run stopped after %d tables: %s", len(report.loads), error)
+        log.error("the run failed, with %d tables synced: %s", len(report.loads), error)
         report.error = error
     else:
         log.info("run finished: %s", report.as_dict())

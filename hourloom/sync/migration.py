@@ -15,7 +15,7 @@ from hourloom.operators.schema import widen_type
 from hourloom.session import small_table
 from hourloom.sources.schemas import LANDED_TABLES
 from hourloom.storage import materialize
-from hourloom.sync.manifest import TRACKER, last_synced_pull, sync_manifest
+from hourloom.sync.manifest import TRACKER, sync_manifest
 from hourloom.sync.tables import Load
 from hourloom.warehouse import Warehouse
 
@@ -35,7 +35,7 @@ def _describe(load: Load, extract_no: int) -> list[tuple]:
     changes = load.findings.get("type_changes")
     if not changes:
         return []
-    table = load.warehouse.read(load.table)
+    table = load.merge.warehouse.read(load.table)
     rows, *filled = table.agg(F.count("*"), *[F.count(column(change.column)) for change in changes]).first()
     return [
         (load.table, extract_no, *change, change.new_type != change.stored_type, rows, count)
@@ -51,13 +51,9 @@ def migrate_collections(manifest: DataFrame, responses: DataFrame, warehouse: Wa
     than was stored: the three types, whether the table was `migrated`, and its rows and non-null values then.
     """
     spark, manifest = warehouse.spark, materialize(_with_unlisted_collections(manifest, responses))
-    tables = [spec.table_name for spec in manifest.collect()]
     no_report, described = small_table(spark, [], LANDED_TABLES["report_pages"]), []
     for (extract_no,) in sorted(responses.select("extract_no").distinct().collect()):
-        due = [table for table in tables if last_synced_pull(warehouse, table) <= extract_no]
         pages = responses.where(F.col("extract_no") == extract_no)
-        run = sync_manifest(
-            manifest.where(F.col("table_name").isin(due)), pages, no_report, warehouse, policy=widen_type
-        )
+        run = sync_manifest(manifest, pages, no_report, warehouse, policy=widen_type)
         described += [row for load in run.raise_for_error().loads.values() for row in _describe(load, extract_no)]
     return small_table(spark, described, _REPORT_COLUMNS)

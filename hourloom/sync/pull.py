@@ -2,85 +2,61 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourloom.session import run_concurrently, small_table
-from hourloom.sources.landing import Landing
-from hourloom.sources.paging import Fetch, RetryPolicy, Source, daily_slices, pull_collections, pull_report
+from hourloom.session import run_concurrently
+from hourloom.sources.connector import Pull
+from hourloom.sources.landing import Landing, append_to
+from hourloom.sources.outcomes import chain_outcomes
+from hourloom.sources.pages import COLLECTION_CHAIN, PAGE_TABLES, one_service
+from hourloom.storage import materialize_by
 from hourloom.sync.manifest import LOOKUP_ENDPOINTS, RETIRED_TABLES, TRACKER, RunReport, sync_manifest
+from hourloom.sync.tables import LAST_EXTRACT
 from hourloom.warehouse import Warehouse
 
-_CHAIN = "extract_no bigint, pulled_at timestamp, endpoint string, slice_no bigint, filters map<string, string>"
 
+def next_pull(landing: Landing, warehouse: Warehouse | None = None) -> Pull:
+    """A pull that begins now, numbered after all that the landing folder or the warehouse has."""
+    landed = [landing.table(name).agg(F.max("extract_no")).first()[0] for name in PAGE_TABLES if landing.has(name)]
+    synced = [warehouse.notes(table).get(LAST_EXTRACT) for table in warehouse.tables()] if warehouse else []
+    return Pull(max(filter(None, landed + synced), default=0) + 1, datetime.now(UTC))
 
-def _next_extract(landing: Landing) -> int:
-    landed = [landing.table(name) for name in ("collection_pages", "report_pages") if landing.has(name)]
-    return max((rows.select(F.max("extract_no")).first()[0] or 0 for rows in landed), default=0) + 1
 
+def needed_collections(manifest: DataFrame) -> dict[str, list[dict[str, str]] | None]:
+    """The endpoints that the manifest's tables and the lookups need, each with the `slices` listed for it."""
+    specs = manifest.collect()
+    live = [spec for spec in specs if spec.source_kind != TRACKER and spec.table_name not in RETIRED_TABLES]
+    return dict.fromkeys(LOOKUP_ENDPOINTS) | {spec.endpoint: spec.slices for spec in live}
 
-def _collections(manifest: DataFrame) -> list[Row]:
-    return [
-        spec for spec in manifest.collect() if spec.source_kind != TRACKER and spec.table_name not in RETIRED_TABLES
-    ]
 
+def land_pull(responses: DataFrame, landing: Landing) -> DataFrame:
+    """Make the requests once, and only then add their responses to the landed tables.
 
-def next_pull(
-    landing: Landing, planner: Fetch, tracker: Fetch, first_day: date | None = None, last_day: date | None = None
-) -> tuple[Source, Source]:
-    """What to ask the planner and the tracker for, as the landing folder's next extract.
-
-    The report is cut into days, and covers the trailing window unless days are given. A collection is
-    one chain of cursors, unless the manifest lists `slices` for it: sets of request parameters that
-    together cover it, and that are then fetched in parallel.
+    Returns one row per chain, with its `outcome` and counts. The tracker's have the endpoint 'report'.
     """
-    pull = _next_extract(landing), datetime.now(UTC)
-    slices = dict.fromkeys(LOOKUP_ENDPOINTS)
-    slices |= {spec.endpoint: spec.slices for spec in _collections(landing.table("sync_manifest"))}
-    chains = [(*pull, name, *numbered) for name, filters in slices.items() for numbered in enumerate(filters or [{}])]
-    days = daily_slices(
-        small_table(landing.spark, [pull], "extract_no bigint, pulled_at timestamp"), first_day, last_day
-    )
-    return Source(small_table(landing.spark, chains, _CHAIN), planner), Source(days, tracker)
-
-
-def pull_sources(
-    landing: Landing, planner: Source, tracker: Source, retry: RetryPolicy = RetryPolicy(), tasks: int | None = None
-) -> DataFrame:
-    """Land the responses of both services. Returns one row per chain and slice, with its `outcome` and counts."""
-    collections, report = run_concurrently(
-        landing.spark,
-        [
-            lambda: pull_collections(*planner, landing.path("collection_pages"), retry=retry, tasks=tasks),
-            lambda: pull_report(*tracker, landing.path("report_pages"), retry=retry, tasks=tasks),
-        ],
-    )
-    report = report.withColumns({"endpoint": F.lit("report"), "records": F.col("entries")})
-    return collections.union(report.select(*collections.columns))
+    stored = materialize_by(responses, "page_table")
+    writes = [partial(append_to, landing.path(name), one_service(stored, name)) for name in PAGE_TABLES]
+    list(run_concurrently(landing.spark, writes))
+    return chain_outcomes(stored, COLLECTION_CHAIN).fillna({"endpoint": "report"})
 
 
 def pull_and_sync(
     manifest: DataFrame,
-    planner: Source,
-    tracker: Source,
+    responses: DataFrame,
     landing: Landing,
     warehouse: Warehouse,
     full_refresh: bool = False,
-    *,
-    retry: RetryPolicy = RetryPolicy(),
-    tasks: int | None = None,
     **options: Any,
 ) -> RunReport:
-    """Pull what the manifest needs into the landing folder, then `sync_manifest` with the `options`.
+    """Land the `read_responses` of a pull, then `sync_manifest` with the `options`.
 
     Nothing is written to the warehouse before the pull has ended, and the run stops at the first table
     that needs a request which failed.
     """
-    needed = {*LOOKUP_ENDPOINTS, *(spec.endpoint for spec in _collections(manifest))}
-    chains = planner.chains.where(F.col("endpoint").isin(*needed))
-    pull_sources(landing, planner._replace(chains=chains), tracker, retry, tasks)
-    pages = landing.table("collection_pages"), landing.table("report_pages")
-    return sync_manifest(manifest, *pages, warehouse, full_refresh, **options)
+    land_pull(responses, landing)
+    return sync_manifest(manifest, *map(landing.table, PAGE_TABLES), warehouse, full_refresh, **options)

@@ -7,60 +7,68 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import StructType
 
-from hourloom.operators.dedupe import keep_latest, key_duplication
-from hourloom.operators.merge import upsert_rows
-from hourloom.operators.schema import TypePolicy, conform, evolve_type, keep_type, refuse_change
-from hourloom.warehouse import Draft, Part, Warehouse
+from hourloom.layouts import KeyedLayout, KeyRanges
+from hourloom.operators.dedupe import keep_latest
+from hourloom.operators.schema import TypePolicy, conform, evolve_type, keep_type, only_appends, refuse_change
+from hourloom.sync.merging import Merge, audit_key, fitted_layout, prepare_merge
+from hourloom.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 STAGING_PREFIX = "_stg__"
 
+# The notes on a table for the latest pull that it has any rows of, and the latest that was merged as a whole.
+LAST_EXTRACT, LAST_WHOLE_EXTRACT = "last_extract", "last_whole_extract"
+
 
 def staging_table(table: str) -> str:
     return STAGING_PREFIX + table
 
 
+def has_later_pull(warehouse: Warehouse, table: str, extract_no: int) -> bool:
+    """Whether merging this pull would put old data over new."""
+    last = warehouse.notes(table).get(LAST_EXTRACT, extract_no)
+    if last > extract_no:
+        log.warning("%s: pull %d is passed over, since the table has pull %d", table, extract_no, last)
+    return last > extract_no
+
+
+def pull_notes(warehouse: Warehouse, table: str, extract_no: int | None) -> dict[str, int]:
+    """What to note on a table that takes some rows of a pull."""
+    if extract_no is None:
+        return {}
+    return {LAST_EXTRACT: max(extract_no, warehouse.notes(table).get(LAST_EXTRACT, extract_no))}
+
+
 @dataclass(frozen=True)
 class Load:
-    """A batch that is staged and merged, and takes effect on `commit`. An empty one has no `draft`."""
+    """A batch that is staged, and takes effect on `commit`. An empty or outdated one has no `merge`.
+
+    `extract_no` is the pull that the batch is the whole of, if any.
+    """
 
-    warehouse: Warehouse
     table: str
     rows_processed: int = 0
-    draft: Draft | None = None
+    merge: Merge | None = None
+    extract_no: int | None = None
     findings: Mapping[str, Any] = field(default_factory=dict)
 
     def commit(self) -> Load:
-        if self.draft is None:
+        if self.merge is None:
             log.info("%s: nothing to load", self.table)
-        else:
-            self.warehouse.publish(self.draft)
-            counts = self.rows_processed, self.draft.rows, len(self.draft.kept)
-            log.info("%s: processed %d rows, wrote %d, and left %d files as they were", self.table, *counts)
+            return self
+        noted = () if self.extract_no is None else (LAST_EXTRACT, LAST_WHOLE_EXTRACT)
+        self.merge.commit(**dict.fromkeys(noted, self.extract_no))
+        log.info("%s: processed %d rows and wrote %d", self.table, self.rows_processed, self.merge.rows_written)
         return self
 
 
-def draft_upsert(
-    warehouse: Warehouse,
-    table: str,
-    batch: DataFrame,
-    key: str,
-    policy: TypePolicy = refuse_change,
-    *,
-    unique: bool = False,
-    group_by: Column | None = None,
-) -> Draft:
-    """Write the result of `upsert_rows`. Unless the schema changes, only files with a batch key are redone."""
-    part = Part(warehouse.get(table), {})
-    if part.rows is not None:
-        stored = part.rows.schema
-        if evolve_type(stored, batch.schema, policy).simpleString() == stored.simpleString():
-            part = warehouse.part_with(table, conform(batch, StructType([stored[key]])))
-    return warehouse.draft(table, upsert_rows(part.rows, batch, key, policy, unique), part.other_files, group_by)
+def copy_table(warehouse: Warehouse, table: str, rows: DataFrame, layout: KeyedLayout) -> None:
+    """Store the rows as they are, repeated and null keys included, in a layout of the given kind that fits them."""
+    warehouse.replace(table, rows, fitted_layout(layout, audit_key(table, rows, layout.key)))
 
 
 def upsert_table(
@@ -72,23 +80,13 @@ def upsert_table(
     *,
     unstored: Iterable[str] = (),
     policy: TypePolicy = refuse_change,
-) -> Draft:
+) -> Merge:
     """Merge the newest version of each of the batch's keys into the table, creating it if need be.
 
     `arrival` breaks ties between versions, and the columns in `unstored` are left out of the table.
     """
     winners = keep_latest(batch, key, arrival).drop(*unstored)
-    draft = draft_upsert(warehouse, table, winners, key, policy)
-    warehouse.publish(draft)
-    return draft
-
-
-def audit_key(table: str, rows: DataFrame, key: str) -> Row:
-    """Measure and log how heavily the table's key is repeated."""
-    audit = key_duplication(rows, key).first()
-    level = logging.WARNING if audit.duplicates else logging.INFO
-    log.log(level, "%s: %d keyed rows, %d distinct keys (%s)", table, audit.total_rows, audit.unique_rows, audit.factor)
-    return audit
+    return prepare_merge(warehouse, table, winners, KeyRanges(key), policy).commit()
 
 
 def remove_duplicates(warehouse: Warehouse, table: str, key: str) -> Row | None:
@@ -106,21 +104,22 @@ def remove_duplicates(warehouse: Warehouse, table: str, key: str) -> Row | None:
 
 
 def evolve_table(warehouse: Warehouse, table: str, schema: StructType, policy: TypePolicy = keep_type) -> None:
-    """Make the table able to hold rows of `schema`: create it empty, or append the fields it lacks."""
+    """Make the table able to hold rows of `schema`: create it empty, or append the fields it lacks.
+
+    New columns change only the catalog. Parquet tables have no such statement for a nested field or a type,
+    so those rewrite the table.
+    """
     rows = warehouse.get(table)
+    stored = StructType() if rows is None else rows.schema
+    evolved = evolve_type(stored, schema, policy)
     if rows is None:
-        rows = warehouse.spark.range(0).drop("id")
-    evolved = evolve_type(rows.schema, schema, policy)
-    if evolved.simpleString() != rows.schema.simpleString():
+        warehouse.create(table, evolved)
+    elif warehouse.holds(table) and only_appends(stored, evolved):
+        warehouse.add_columns(table, evolved)
+    elif evolved.simpleString() != stored.simpleString():
         warehouse.replace(table, conform(rows, evolved))
 
 
-def truncate_table(warehouse: Warehouse, table: str) -> None:
-    """Remove all rows and keep the columns. A missing table stays missing."""
-    if warehouse.exists(table):
-        warehouse.replace(table, warehouse.read(table).limit(0))
-
-
 def retire_tables(warehouse: Warehouse, tables: Iterable[str]) -> list[str]:
     """Drop the tables and their staging tables. Returns those that existed."""
     dropped = [name for table in tables for name in (table, staging_table(table)) if warehouse.drop(name)]

@@ -12,17 +12,18 @@ from pyspark.sql import functions as F
 from hourloom.entries.facts import ENTRY_KEY, current_facts, flatten
 from hourloom.entries.lookups import Lookups
 from hourloom.entries.profile import coverage_measures, profile_measures, reconcile
-from hourloom.functions.times import Period, month_start, utc_date
-from hourloom.operators.dedupe import keep_first, keep_latest
-from hourloom.operators.merge import refresh_rows, upsert_rows
+from hourloom.functions.times import Period, utc_date
+from hourloom.layouts import Months
+from hourloom.operators.dedupe import keep_first
 from hourloom.session import run_concurrently
-from hourloom.sync.tables import Load, audit_key, draft_upsert, remove_duplicates, staging_table
-from hourloom.warehouse import Draft, Warehouse
+from hourloom.sync.merging import Merge, prepare_merge, prepare_refresh
+from hourloom.sync.tables import Load, has_later_pull, remove_duplicates, staging_table
+from hourloom.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Noted on a table that this sync wrote, whose keys the next run therefore need not count.
-_UNIQUE = "unique_entry_ids"
+# A pull covers the last three months or so, and leaves the rest of the history alone.
+ENTRY_LAYOUT = Months(ENTRY_KEY)
 
 # Among the findings, the plain names belong to the profile of the raw batch.
 _LOADED_HOURS = {"billable_hours": "fact_billable_hours", "non_billable_hours": "fact_non_billable_hours"}
@@ -41,54 +42,49 @@ def _report(table: str, findings: dict[str, Any]) -> None:
             log.warning("%s: %s", table, warning.format(**findings))
 
 
-def _draft_merge(warehouse: Warehouse, table: str, staged: DataFrame, full_refresh: bool) -> Draft:
-    """Each month has its own files, so a pull rewrites the months that its entries are or were in, and no others."""
-    batch = keep_first(staged.dropna(subset=ENTRY_KEY), [ENTRY_KEY], ["seq"]).drop("seq")
-    target, month = warehouse.get(table), month_start("date")
-    unchecked = target is not None and ENTRY_KEY in target.columns and not warehouse.notes(table).get(_UNIQUE)
+def _prepare_write(warehouse: Warehouse, table: str, staged: DataFrame, rows: int, full_refresh: bool) -> Merge:
+    batch = keep_first(staged.dropna(subset=ENTRY_KEY), [ENTRY_KEY], ["seq"]).drop("seq", "extract_no")
     if full_refresh:
-        draft = warehouse.draft(table, refresh_rows(target, batch), group_by=month)
-    elif unchecked and audit_key(table, target, ENTRY_KEY).duplicates:
-        merged = upsert_rows(keep_latest(target, ENTRY_KEY), batch, ENTRY_KEY, unique=True)
-        draft = warehouse.draft(table, merged, group_by=month)
-    else:
-        draft = draft_upsert(warehouse, table, batch, ENTRY_KEY, unique=True, group_by=month)
-    draft.notes[_UNIQUE] = True
-    return draft
+        return prepare_refresh(warehouse, table, batch, ENTRY_LAYOUT, batch_rows=rows)
+    return prepare_merge(warehouse, table, batch, ENTRY_LAYOUT, distinct=True, batch_rows=rows)
 
 
 def prepare_facts(warehouse: Warehouse, table: str, facts: DataFrame, *, full_refresh: bool = False) -> Load:
-    """Stage linked facts that have their `seq`, and write the table's next contents.
+    """Stage linked facts that have their `seq`, and work out their merge.
 
+    Facts that also have an `extract_no` are a pull, which is passed over if the table has a later one.
     Staging holds every copy of an id, and the first is merged. Duplicates that the table has gathered
     go in the same write. The batch's profile, match coverage and hour reconciliation are logged and
     returned as `findings`; none of them stops the load.
     """
-    staging = warehouse.draft(staging_table(table), facts)
-    if not staging.rows:
-        staging.folder.remove()
-        return Load(warehouse, table)
+    pull = F.max("extract_no" if "extract_no" in facts.columns else F.lit(None))
+    staging = warehouse.draft(staging_table(table), facts, pull=pull)
+    extract_no = staging.measures["pull"]
+    if not staging.rows or (extract_no is not None and has_later_pull(warehouse, table, extract_no)):
+        warehouse.discard(staging)
+        return Load(table)
     warehouse.publish(staging)
     staged = warehouse.read(staging.table)
 
-    measured, reconciled, draft = run_concurrently(
+    merge, measured, reconciled = run_concurrently(
         warehouse.spark,
         [
-            staged.agg(*profile_measures(), *coverage_measures(F.lit(1))).first,
-            reconcile(staged).withColumnsRenamed(_LOADED_HOURS).first,
-            lambda: _draft_merge(warehouse, table, staged, full_refresh),
+            lambda: _prepare_write(warehouse, table, staged, staging.rows, full_refresh),
+            lambda: staged.agg(*profile_measures(), *coverage_measures(F.lit(1))).first(),
+            lambda: reconcile(staged).withColumnsRenamed(_LOADED_HOURS).first(),
         ],
     )
     findings = measured.asDict() | reconciled.asDict()
     _report(table, findings)
-    return Load(warehouse, table, staging.rows - reconciled.dropped_rows, draft, findings)
+    return Load(table, staging.rows - reconciled.dropped_rows, merge, extract_no, findings)
 
 
 def prepare_entries(
     warehouse: Warehouse, table: str, raw: DataFrame, lookups: Lookups, *, full_refresh: bool = False
 ) -> Load:
     """Flatten and link one pull of raw entries, and prepare their load."""
-    return prepare_facts(warehouse, table, lookups.link(flatten(raw, ["seq"])), full_refresh=full_refresh)
+    facts = lookups.link(flatten(raw, ["seq", "extract_no"]))
+    return prepare_facts(warehouse, table, facts, full_refresh=full_refresh)
 
 
 def sync_entries(
@@ -107,6 +103,6 @@ def backfill_entries(
     """
     facts = current_facts(raw, ["seq"]).where(Period(start_date, end_date).contains(utc_date("start_time")))
     load = prepare_facts(warehouse, table, lookups.link(facts)).commit()
-    if load.draft is None:
+    if load.merge is None:
         remove_duplicates(warehouse, table, ENTRY_KEY)
     return load

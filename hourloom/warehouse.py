@@ -1,96 +1,107 @@
-"""Named Parquet tables that change all at once or not at all.
+"""The warehouse: a database of Parquet tables in Spark's catalog, which anyone can query by name.
 
-Spark cannot overwrite a Parquet folder that it is reading, and an overwrite that fails leaves the
-folder empty. So every write goes to a new folder, `<root>/<table>/<version>-<random>/data`, and
-counts only once an empty `_PUBLISHED` file stands beside it. Readers take the newest such folder.
-A merge writes only the files that it changes, and its `_contents.json` names the older ones that it keeps.
+Every change is one of Spark's own table statements. A table is replaced by writing its successor under
+another name first, and partitions are replaced by dynamic overwrite, so a write that fails changes nothing.
 Each table has one writer at a time.
+
+Without a metastore, Spark forgets its catalog when the application ends. So each table also has a small
+definition under `<root>/_tables`, from which the next application declares it again.
 """
 
 from __future__ import annotations
 
-import copy
+import hashlib
 import json
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
-from typing import Any, NamedTuple
-from urllib.parse import quote, unquote
-
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+import re
+import threading
+import uuid
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourloom.functions.columns import column, unused_name
-from hourloom.operators.joins import lookup_join
-from hourloom.storage import FileSystem, OwnFolder, scratch_folder, write_measured
+from hourloom.functions.columns import column
+from hourloom.layouts import Layout, layout_as_json, layout_from_json
+from hourloom.operators.joins import stack_named
+from hourloom.session import configure, no_rows, setting
+from hourloom.storage import FileSystem, scratch_folder
+
+log = logging.getLogger(__name__)
+
+_PLAIN_NAME = re.compile("[a-z_][a-z0-9_]{0,99}")
+_OVERWRITE_MODE = "partitionOverwriteMode"
+_VERBATIM_SQL = threading.Lock()
+
 
-PUBLISHED = "_PUBLISHED"
-DROPPED = "_DROPPED"
-_CONTENTS = "_contents.json"
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:12]
 
-# Once this many writes have left files under this size, the next merge rewrites those as larger ones.
-_SMALL_WRITES = 16
-_SMALL_FILE = 16 << 20
+
+def _catalog_name(name: str) -> str:
+    """Names come from the data, and the catalog takes only lower-case letters, digits and underscores."""
+    return name if _PLAIN_NAME.fullmatch(name) else f"t_{re.sub('[^a-z0-9]', '_', name.lower())[:80]}_{_digest(name)}"
 
 
 @dataclass(frozen=True)
 class Draft:
-    """New contents of a table: fully written, but invisible until published.
-
-    `rows` were written, beside the older files in `kept`. `notes` are stored with the version.
-    """
+    """A table's successor, fully written under a `name` of its own. It counts once it is published."""
 
     table: str
-    folder: OwnFolder
+    name: str
     schema: StructType
+    layout: Layout | None
     rows: int
     measures: Mapping[str, Any]
-    kept: Mapping[str, int]
-    notes: dict[str, Any] = field(default_factory=dict)
-
-
-class Part(NamedTuple):
-    """The rows of some of a table's files, and the paths and sizes of its other files."""
-
-    rows: DataFrame | None
-    other_files: Mapping[str, int]
 
 
 class Warehouse:
-    """The tables under one folder of shared storage.
+    """The tables of one catalog database, stored under one folder of shared storage.
 
-    `inherited` names tables that an earlier loader left elsewhere. They are read in place until
-    their first write here, so taking them over copies nothing and never changes the originals.
+    `inherited` names tables that an earlier loader left elsewhere. They are read in place until their first
+    write here, and the originals are never changed. Nor is a table in the database that someone else made.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, inherited: Mapping[str, DataFrame] | None = None):
-        """Open the warehouse at `root`, or a new one in scratch space."""
-        self.spark = spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        inherited: Mapping[str, DataFrame] | None = None,
+        database: str | None = None,
+    ):
+        """Open the warehouse at `root`, or a new one in scratch space. A `database` name, once given, is kept."""
+        self.spark = configure(spark)
         self.root = str(root) if root else scratch_folder(spark, "warehouse")
         self._files = FileSystem(spark, self.root)
+        self._uri = self._files.uri(self.root)
         self._inherited = inherited or {}
-        self._written: dict[str, Draft] = {}
-        self._known_contents: dict[str, dict[str, Any]] = {}
-        self._step: str | None = None
-        self._this_attempt: set[str] = set()
+        self.database = self._database_name(database)
+        self._home = self._open_database()
+        self._declare_defined_tables()
 
-    def attempt(self, step: str) -> Warehouse:
-        """The warehouse for one attempt at a named step, which may have been begun or done before.
+    def name(self, table: str) -> str:
+        """The table's name in SQL and for `spark.table`. There it shows its partition column too."""
+        return f"{self.database}.{_catalog_name(table)}"
 
-        It does not see what earlier attempts left on top of a table, so the step counts once.
-        """
-        view = copy.copy(self)
-        view._step, view._this_attempt = step, set()
-        return view
-
-    def get(self, table: str, before: int | None = None) -> DataFrame | None:
-        """The table's rows, or None if it does not exist. `before` ignores that version and later ones."""
-        folder = self._published(table, before)
-        if folder is None:
-            return self._inherited.get(table)
-        if self._files.exists(f"{folder}/{DROPPED}"):
-            return None
-        return self._scan(table, [f"{_name(folder)}/data", *self._contents(folder)["kept"]], self._schema(folder))
+    def holds(self, table: str) -> bool:
+        """Whether the table is in the database, and not just inherited."""
+        return self.spark.catalog.tableExists(self.name(table))
+
+    def exists(self, table: str) -> bool:
+        return self.holds(table) or self._inherits(table)
+
+    def tables(self) -> list[str]:
+        return sorted(filter(self.exists, {*self._inherited, *(known["table"] for known in self._definitions())}))
+
+    def get(self, table: str) -> DataFrame | None:
+        """The table's rows, or None if it does not exist. Read it again after a write."""
+        if not self.holds(table):
+            return self._inherited[table] if self._inherits(table) else None
+        rows, layout = self.spark.table(self.name(table)), layout_from_json(self._definition(table).get("layout"))
+        return layout.data_of(rows) if layout else rows
 
     def read(self, table: str) -> DataFrame:
         rows = self.get(table)
@@ -98,216 +109,205 @@ class Warehouse:
             raise LookupError(f"no table {table!r} in {self.root}")
         return rows
 
-    def exists(self, table: str) -> bool:
-        folder = self._published(table)
-        return table in self._inherited if folder is None else not self._files.exists(f"{folder}/{DROPPED}")
+    def count(self, table: str) -> int | None:
+        return self.counts([table])[table]
 
-    def tables(self) -> list[str]:
-        names = {unquote(name) for name in self._files.children(self.root)} | set(self._inherited)
-        return sorted(filter(self.exists, names))
+    def counts(self, tables: Iterable[str]) -> dict[str, int | None]:
+        """The rows stored in each table, counted in one job; None where it does not exist."""
+        found = {table: self.get(table) for table in tables}
+        present = {table: rows.select() for table, rows in found.items() if rows is not None}
+        counted = dict(stack_named(present, "name").groupBy("name").count().collect()) if present else {}
+        return {table: counted.get(table, 0) if table in present else None for table in found}
 
-    def count(self, table: str) -> int | None:
-        """The number of rows stored, or None if the table does not exist."""
-        if (own := self._written.get(self._published(table))) and not own.kept:
-            return own.rows
-        return self.read(table).count() if self.exists(table) else None
+    def layout(self, table: str) -> Layout | None:
+        described = self._definition(table).get("layout")
+        return layout_from_json(described) if described and self.holds(table) else None
 
     def notes(self, table: str) -> dict[str, Any]:
-        """What the table's last write noted, with the `step` that it was part of, if any."""
-        folder = self._published(table)
-        return self._contents(folder)["notes"] if folder else {}
-
-    def data_files(self, table: str) -> dict[str, int]:
-        """The sizes of the table's files here, by their paths within its folder."""
-        folder = self._published(table)
-        return self._files_of(folder) if folder else {}
-
-    def part_with(self, table: str, keys: DataFrame) -> Part:
-        """The files that hold any of the distinct `keys`. Only the key columns are read to find them."""
-        rows, files = self.get(table), self.data_files(table)
-        if not files:
-            return Part(rows, {})
-        file = unused_name("file", keys.columns)
-        located = rows.select(*map(column, keys.columns), rows.metadataColumn("_metadata")["file_path"].alias(file))
-        holders = lookup_join(located, keys, keys.columns, "left_semi").select(file).distinct()
-        names = {_file_identity(unquote(path)) for (path,) in holders.collect()}
-        touched = [path for path in files if _file_identity(path) in names]
-        others = {path: size for path, size in files.items() if _file_identity(path) not in names}
-        return Part(self._scan(table, touched, rows.schema) if touched else rows.limit(0), others)
-
-    def draft(
-        self,
-        table: str,
-        rows: DataFrame,
-        keeping: Mapping[str, int] | None = None,
-        group_by: Column | None = None,
-        **measures: Column,
-    ) -> Draft:
-        """Write the table's next contents: the rows, and the files in `keeping`, which have the same schema.
-
-        Rows that differ in `group_by` go to different files, so that later merges leave more files alone.
-        `measures` are aggregates of the rows to compute along the way.
-        """
-        folder = self._new_version(table)
-        values = write_measured(rows, f"{folder.path}/data", group_by, rows_written=F.count("*"), **measures)
-        kept = self._gather_small_files(table, folder.path, keeping or {}, rows.schema)
-        return Draft(table, folder, rows.schema, values["rows_written"], values, kept)
-
-    def drafted_rows(self, draft: Draft) -> DataFrame:
-        """The rows that the draft wrote, without those that it kept."""
-        return self._scan(draft.table, [f"{_name(draft.folder.path)}/data"], draft.schema)
-
-    def publish(self, draft: Draft) -> None:
-        """Make the draft the table's contents, unless a later version has overtaken it."""
-        folder, current = draft.folder.path, self._published(draft.table)
-        if current is not None and _version(current) > _version(folder):
-            raise RuntimeError(f"{draft.table!r} already has the newer version {_version(current)}")
-        notes = draft.notes | ({"step": self._step} if self._step else {})
-        contents = {"schema": draft.schema.jsonValue(), "kept": draft.kept, "notes": notes}
-        self._files.write_text(f"{folder}/{_CONTENTS}", json.dumps(contents))
-        self._files.touch(f"{folder}/{PUBLISHED}")
-        self._known_contents[folder], self._written[folder] = contents, draft
-        self._this_attempt.add(folder)
-
-    def replace(
-        self, table: str, rows: DataFrame, keeping: Mapping[str, int] | None = None, **measures: Column
-    ) -> Draft:
-        """Create the table, or replace its rows and schema. A failure leaves it as it was."""
-        draft = self.draft(table, rows, keeping, **measures)
+        """What writers have noted on the table. Notes outlast every write, until the table is dropped."""
+        notes = self._definition(table).get("notes")
+        return notes if notes and self.holds(table) else {}
+
+    def note(self, table: str, **notes: Any) -> None:
+        known = self._own_definition(table)
+        self._define(table, known | {"notes": known.get("notes", {}) | notes})
+
+    def create(self, table: str, schema: StructType, layout: Layout | None = None) -> None:
+        """Create the table empty, or replace it by an empty one. No data file is written."""
+        draft = Draft(table, f"draft_{uuid.uuid4().hex}", schema, layout, 0, {})
+        self._declare(draft.name, schema, layout)
+        self.publish(draft)
+
+    def draft(self, table: str, rows: DataFrame, layout: Layout | None = None, **measures: Column) -> Draft:
+        """Write the table's successor. `measures` are aggregates of the rows to compute along the way."""
+        name, observation = f"draft_{uuid.uuid4().hex}", Observation()
+        aggregates = [measure.alias(label) for label, measure in (measures | {"rows_written": F.count("*")}).items()]
+        writer = (layout.arranged(rows) if layout else rows).observe(observation, *aggregates).write
+        if layout:
+            writer = writer.partitionBy(layout.partition_column).option(_OVERWRITE_MODE, "dynamic")
+        if layout and layout.buckets:
+            writer = writer.bucketBy(layout.buckets, layout.key)
+        writer.saveAsTable(self.name(name), "parquet")
+        return Draft(table, name, rows.schema, layout, observation.get["rows_written"], observation.get)
+
+    def publish(self, draft: Draft, **notes: Any) -> None:
+        """Put the draft in the table's place, and add to its notes."""
+        self._own_definition(draft.table)
+        self._warn_of_kept_files(draft.table)
+        definition = {
+            "home": self._home,
+            "draft": draft.name,
+            "schema": draft.schema.jsonValue(),
+            "layout": layout_as_json(draft.layout),
+            "notes": self.notes(draft.table) | notes,
+        }
+        self._define(draft.table, definition)
+        self._swap_in(draft.name, draft.table, draft.layout)
+
+    def discard(self, draft: Draft) -> None:
+        """Free a draft, unless it was published."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(draft.name)}")
+
+    def replace(self, table: str, rows: DataFrame, layout: Layout | None = None, **measures: Column) -> Draft:
+        """Create the table, or replace its rows and schema. By default it keeps its layout, if the rows suit it."""
+        layout = layout or self.layout(table)
+        draft = self.draft(table, rows, layout if layout and layout.suits(rows) else None, **measures)
         self.publish(draft)
         return draft
 
-    def replace_each(self, tables: Sequence[str], rows: DataFrame, choice: Column) -> None:
-        """Replace several tables in one pass. `choice` is the index in `tables` that each row goes to."""
-        work = self._files.new_folder(f"{self.root}/_work", "split")
-        try:
-            rows.withColumn("choice", choice).write.partitionBy("choice").parquet(f"{work.path}/rows")
-            for index, table in enumerate(tables):
-                part, folder = f"{work.path}/rows/choice={index}", self._new_version(table).path
-                if self._files.exists(part):
-                    self._files.move(part, f"{folder}/data")
-                else:
-                    rows.limit(0).write.parquet(f"{folder}/data")
-                self._files.touch(f"{folder}/{PUBLISHED}")
-        finally:
-            work.remove()
+    def add_columns(self, table: str, schema: StructType) -> None:
+        """Append the columns of `schema` that the table lacks. Stored rows read as null there, and are not touched."""
+        known, stored = self._own_definition(table), self.read(table).schema
+        if added := StructType([field for field in schema.toNullable() if field.name not in stored.names]):
+            self._verbatim(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({added.toDDL()})")
+            self._define(table, known | {"schema": StructType([*stored, *added]).jsonValue()})
+
+    def overwrite_partitions(self, table: str, rows: DataFrame, emptied: Iterable[Any] = ()) -> None:
+        """Replace the partitions that the rows are labelled with, and remove the `emptied` ones.
+
+        The rows may be computed from the table itself. Spark moves them into place only once all are written.
+        """
+        self._own_definition(table)
+        name, partition = self.name(table), self.layout(table).partition_column
+        stored = self.spark.table(name)
+        # A micro-batch has a session of its own, and each session caches what it knows of a table.
+        rows.sparkSession.catalog.refreshTable(name)
+        rows.select(*map(column, stored.columns)).write.insertInto(name, overwrite=True)
+        for value in emptied:
+            nothing, chosen = no_rows(self.spark, stored.drop(partition).schema), f"PARTITION ({partition} = :value)"
+            self.spark.sql(f"INSERT OVERWRITE {name} {chosen} TABLE {{nothing}}", {"value": value}, nothing=nothing)
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {chosen}", {"value": value})
+        self.spark.catalog.refreshTable(name)
+
+    def create_view(self, table: str, source: str, query: str) -> None:
+        """Make `table` a view that stays current. In the `query`, `{source}` stands for the table of that name."""
+        self._own_definition(table)
+        self._declare_view(table, source, query)
+        self._define(table, {"source": source, "query": query})
+
+    def truncate(self, table: str) -> None:
+        """Remove all rows and keep the columns. A missing table stays missing."""
+        if self.holds(table) and self._own_definition(table).get("home") == self._home:
+            self.spark.sql(f"TRUNCATE TABLE {self.name(table)}")
+        elif self.exists(table):
+            self.create(table, self.read(table).schema, self.layout(table))
 
     def drop(self, table: str) -> bool:
-        """Drop the table by publishing a version that says so. Tells whether it existed."""
-        existed = self.exists(table)
+        """Drop the table, which frees its data if the catalog manages that. Tells whether it existed."""
+        existed, kind = self.exists(table), "VIEW" if "query" in self._own_definition(table) else "TABLE"
         if existed:
-            folder = self._new_version(table).path
-            for marker in (DROPPED, PUBLISHED):
-                self._files.touch(f"{folder}/{marker}")
+            self._warn_of_kept_files(table)
+            self.spark.sql(f"DROP {kind} IF EXISTS {self.name(table)}")
+            self._define(table, {})
         return existed
 
-    def register_views(self) -> None:
-        """Make the present contents of every table available to `spark.sql` under its name."""
-        for table in self.tables():
-            self.read(table).createOrReplaceTempView(f"`{table}`")
-
-    def superseded(self, table: str) -> list[str]:
-        """The table's folders and files that retention rules may delete.
-
-        What the version before the current one needs is not among them: running queries may still read
-        it, and so does a step that is repeated after a crash.
-        """
-        recent = self._recent(table, steps=2)
-        needed = {path for folder in recent for path in self._files_of(folder)}
-        paths = []
-        for folder in self._folders(table):
-            if len(recent) > 1 and folder < recent[-1]:
-                own = self._files_in(folder)
-                unneeded = [f"{self._table_folder(table)}/{path}" for path in own if path not in needed]
-                paths += [folder] if len(unneeded) == len(own) else unneeded
-        return paths
-
-    def discard_own_versions(self, table: str, keep: int) -> None:
-        """Free the table's versions that this very object wrote and that the newest `keep` do not need."""
-        recent = self._recent(table, keep)
-        needed = {
-            path.partition("/")[0] for folder in recent for path in (_name(folder), *self._contents(folder)["kept"])
-        }
-        for folder, draft in list(self._written.items()):
-            if draft.table == table and _name(folder) not in needed:
-                del self._known_contents[folder]
-                self._written.pop(folder).folder.remove()
-
-    def _scan(self, table: str, paths: Iterable[str], schema: StructType | None) -> DataFrame:
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        parent = self._table_folder(table)
-        return reader.parquet(*[f"{parent}/{path}" for path in paths], recursiveFileLookup=True)
-
-    def _gather_small_files(
-        self, table: str, folder: str, files: Mapping[str, int], schema: StructType
-    ) -> dict[str, int]:
-        small = {path: size for path, size in files.items() if size < _SMALL_FILE}
-        if len({path.partition("/")[0] for path in small}) < _SMALL_WRITES:
-            return dict(files)
-        tasks = 1 + sum(small.values()) // (4 * _SMALL_FILE)
-        self._scan(table, small, schema).coalesce(tasks).write.parquet(f"{folder}/gathered")
-        return {path: size for path, size in files.items() if path not in small} | self._files_in(folder, "gathered/")
-
-    def _contents(self, folder: str) -> dict[str, Any]:
-        if folder not in self._known_contents:
-            path, contents = f"{folder}/{_CONTENTS}", {"schema": None, "kept": {}, "notes": {}}
-            if self._files.exists(path):
-                contents = json.loads(self._files.read_text(path))
-            self._known_contents[folder] = contents
-        return self._known_contents[folder]
-
-    def _schema(self, folder: str) -> StructType | None:
-        stored = self._contents(folder)["schema"]
-        return stored and StructType.fromJson(stored)
-
-    def _files_in(self, folder: str, part: str = "") -> dict[str, int]:
-        sizes = self._files.file_sizes(f"{folder}/{part}")
-        return {f"{_name(folder)}/{part}{path}": size for path, size in sizes.items() if path.endswith(".parquet")}
-
-    def _files_of(self, folder: str) -> dict[str, int]:
-        return self._files_in(folder, "data/") | self._contents(folder)["kept"]
-
-    def _table_folder(self, table: str) -> str:
-        return self._files.uri(f"{self.root}/{quote(table, safe='').replace('.', '%2E')}")
-
-    def _folders(self, table: str) -> list[str]:
-        parent = self._table_folder(table)
-        return [f"{parent}/{name}" for name in self._files.children(parent) if name[0].isdigit()]
-
-    def _history(self, table: str) -> Iterator[tuple[str, str]]:
-        """The published folders, newest first, each with its step. A write outside any is a step of its own."""
-        for folder in reversed(self._folders(table)):
-            if self._files.exists(f"{folder}/{PUBLISHED}"):
-                yield folder, self._contents(folder)["notes"].get("step", folder)
-
-    def _recent(self, table: str, steps: int) -> list[str]:
-        folders, seen = [], set()
-        for folder, step in self._history(table):
-            seen.add(step)
-            if len(seen) > steps:
-                break
-            folders.append(folder)
-        return folders
-
-    def _published(self, table: str, before: int | None = None) -> str | None:
-        for folder, step in self._history(table):
-            if (before is None or _version(folder) < before) and (step != self._step or folder in self._this_attempt):
-                return folder
-        return None
-
-    def _new_version(self, table: str) -> OwnFolder:
-        version = max(map(_version, self._folders(table)), default=-1) + 1
-        return self._files.new_folder(self._table_folder(table), f"{version:010d}")
-
-
-def _name(path: str) -> str:
-    return path.rpartition("/")[2]
-
-
-def _file_identity(path: str) -> tuple[str, ...]:
-    """A task gives its files in all groups the same name, so it takes the folder to tell them apart."""
-    return tuple(path.split("/")[-2:])
-
-
-def _version(folder: str) -> int:
-    return int(_name(folder).partition("-")[0])
+    def _database_name(self, given: str | None) -> str:
+        path = f"{self.root}/_database"
+        if given and not self._files.exists(path):
+            self._files.write_text(path, given)
+        kept = self._files.read_text(path) if self._files.exists(path) else f"hourloom_{_digest(self._uri)}"
+        if given not in (None, kept):
+            raise ValueError(f"{self.root} is the database {kept!r}, not {given!r}")
+        return _catalog_name(kept)
+
+    def _open_database(self) -> str:
+        """Find or create the database, and return the name of its folder."""
+        if not self.spark.catalog.databaseExists(self.database):
+            places = {"root": self._uri, "folder": self._files.new_folder(self.root, "tables").path}
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} COMMENT :root LOCATION :folder", places)
+        found = self.spark.catalog.getDatabase(self.database)
+        if found.description != self._uri:
+            raise ValueError(f"the database {self.database!r} does not belong to {self.root}")
+        return found.locationUri.rpartition("/")[2]
+
+    def _declare_defined_tables(self) -> None:
+        """Declare what the catalog has forgotten, views last, and finish any publication that was interrupted."""
+        for known in sorted(self._definitions(), key=lambda known: "query" in known):
+            table, layout = known["table"], layout_from_json(known.get("layout"))
+            if "query" in known and not self.holds(table) and self.holds(known["source"]):
+                self._declare_view(table, known["source"], known["query"])
+            elif "draft" in known and self.holds(known["draft"]):
+                self._swap_in(known["draft"], table, layout)
+            elif "draft" in known and not self.holds(table):
+                folders = (f"{self._uri}/{known['home']}/{name}" for name in (known["draft"], _catalog_name(table)))
+                if folder := next(filter(self._files.exists, folders), None):
+                    self._declare(table, StructType.fromJson(known["schema"]), layout, folder)
+                    self._find_partitions(table, layout)
+
+    def _declare(self, table: str, schema: StructType, layout: Layout | None, folder: str | None = None) -> None:
+        clauses = []
+        if layout:
+            schema = layout.arranged(no_rows(self.spark, schema)).schema
+            clauses.append(f"OPTIONS ({_OVERWRITE_MODE} 'dynamic') PARTITIONED BY ({layout.partition_column})")
+        if layout and layout.buckets:
+            clauses.append(f"CLUSTERED BY (`{layout.key.replace('`', '``')}`) INTO {layout.buckets} BUCKETS")
+        if folder:
+            clauses.append("LOCATION :folder")
+        statement = f"CREATE TABLE {self.name(table)} ({schema.toNullable().toDDL()}) USING parquet {' '.join(clauses)}"
+        self._verbatim(statement, {"folder": folder} if folder else None)
+
+    def _declare_view(self, table: str, source: str, query: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(table)} AS {query.format(source=self.name(source))}")
+
+    def _swap_in(self, draft: str, table: str, layout: Layout | None) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        self.spark.sql(f"ALTER TABLE {self.name(draft)} RENAME TO {self.name(table)}")
+        self._find_partitions(table, layout)
+
+    def _find_partitions(self, table: str, layout: Layout | None) -> None:
+        if layout:
+            self.spark.sql(f"REPAIR TABLE {self.name(table)} SYNC PARTITIONS")
+
+    def _verbatim(self, statement: str, arguments: dict[str, str] | None = None) -> None:
+        """Run SQL with column names from the data, in which Spark must not expand `${...}`."""
+        with _VERBATIM_SQL, setting(self.spark, "spark.sql.variable.substitute", "false"):
+            self.spark.sql(statement, arguments)
+
+    def _warn_of_kept_files(self, table: str) -> None:
+        """A table that was declared again is external, so dropping or replacing it leaves its files."""
+        if (home := self._definition(table).get("home", self._home)) != self._home:
+            log.warning("%s: its files under %s/%s are no longer used, and are left in place", table, self.root, home)
+
+    def _inherits(self, table: str) -> bool:
+        return table in self._inherited and not self._definition(table)
+
+    def _definition_path(self, table: str) -> str:
+        return f"{self.root}/_tables/{_catalog_name(table)}.json"
+
+    def _definition(self, table: str) -> dict[str, Any]:
+        path = self._definition_path(table)
+        return json.loads(self._files.read_text(path)) if self._files.exists(path) else {}
+
+    def _own_definition(self, table: str) -> dict[str, Any]:
+        known = self._definition(table)
+        if not {"draft", "query"} & set(known) and self.holds(table):
+            raise PermissionError(f"{self.name(table)} was not made by this library, which therefore leaves it alone")
+        return known
+
+    def _definitions(self) -> list[dict[str, Any]]:
+        folder = f"{self.root}/_tables"
+        names = [name for name in self._files.children(folder) if name.endswith(".json")]
+        return [json.loads(self._files.read_text(f"{folder}/{name}")) for name in names]
+
+    def _define(self, table: str, definition: dict[str, Any]) -> None:
+        self._files.write_text(self._definition_path(table), json.dumps(definition | {"table": table}), replace=True)

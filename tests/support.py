@@ -20,9 +20,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hourloom.entries.lookups import Lookups, person_lookup, project_lookup
+from hourloom.sources.paging import RetryPolicy
 from hourloom.sources.schemas import LANDED_TABLES
+from hourloom.warehouse import Warehouse
 
 PULLED_AT = datetime(2024, 6, 30, 23, 30, tzinfo=UTC)
+NO_WAITING = RetryPolicy(first_wait=0, throttle_wait=0)
 
 STORED_TABLES = {
     "stored_entries": """
@@ -94,6 +97,11 @@ def _sortable(value: Any) -> Any:
     return repr(value) if isinstance(value, list | dict) else value
 
 
+def data_files(warehouse: Warehouse, *tables: str) -> set[str]:
+    """The files that the tables consist of. A file's name is never used twice."""
+    return {file for table in tables for file in warehouse.read(table).inputFiles()}
+
+
 def sql_result(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLES:

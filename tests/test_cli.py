@@ -48,6 +48,10 @@ def test_sync_prints_its_report_and_fails_loudly(tmp_path, warehouse, capsys):
     assert sync("first", 1) == (0, {"status": "ok", "total_rows": 1, "per_table": {"t": 1}})
     code, report = sync("second", "text")
     assert (code, report["message"]) == (1, "v is stored as bigint but arrives as string")
+    assert cli.main(["check", "--warehouse", warehouse.root, "t"]) == 0
+    assert [(row["stored_rows"], row["last_extract"]) for row in json.loads(capsys.readouterr().out)] == [(1, 1)]
+    assert cli.main(["sql", "--warehouse", warehouse.root, "SELECT v + 41 FROM t"]) == 0
+    assert "|42" in capsys.readouterr().out
     assert (cli.main(["truncate", "--warehouse", warehouse.root, "t"]), warehouse.count("t")) == (0, 0)
 
 
@@ -64,3 +68,8 @@ def test_pull_sends_headers_from_the_environment_and_reports_what_is_unfinished(
     options += " --first-day 2024-03-04 --last-day 2024-03-04"
     assert cli.main(["pull", "--landing", str(tmp_path), *options.split()]) == 1
     assert [chain["endpoint"] for chain in json.loads(capsys.readouterr().out)["unfinished"]] == ["report"]
+
+    (tmp_path / "sync_manifest.json").write_text('{"table_name": "time", "run_order": 1, "source_kind": "tracker"}')
+    assert cli.main(["poll", "--landing", str(tmp_path), "--warehouse", str(tmp_path / "w"), *options.split()]) == 1
+    failures = json.loads(capsys.readouterr().out)["failures"]
+    assert failures == [{"table": "time", "request": "the report (pull 2, slice 0, page 1)"}]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import io
 import json
-from dataclasses import replace
 from datetime import date
 from urllib.error import HTTPError
 
@@ -12,22 +11,27 @@ import pytest
 
 from hourloom.plans.audits import page_audit, pages_to_refetch
 from hourloom.plans.runs import pull_and_sync_dataset
-from hourloom.session import small_table
+from hourloom.sources.connector import Pull, Services, read_responses
 from hourloom.sources.http import PlannerApi, TrackerApi
 from hourloom.sources.landing import Landing
 from hourloom.sources.pages import collection_record_texts
-from hourloom.sources.paging import Request, Response, RetryPolicy, daily_slices, pull_collections
-from hourloom.sources.recorded import NO_WAITING, recorded_planner
+from hourloom.sources.paging import Request, Response, RetryPolicy
 from hourloom.sync.manifest import sync_landing
-from hourloom.sync.pull import next_pull, pull_and_sync, pull_sources
-from tests.support import PULLED_AT, collection_page, landed, report_page, rows_of, write_landing
+from hourloom.sync.pull import land_pull, needed_collections, next_pull, pull_and_sync
+from tests.support import NO_WAITING, PULLED_AT, collection_page, data_files, report_page, rows_of, write_landing
 
-TWO_DAYS = date(2024, 3, 4), date(2024, 3, 5)
+PULL = Pull(1, PULLED_AT)
 
 
-def chains_for(spark, *endpoints):
-    rows = [(1, PULLED_AT, endpoint, 0) for endpoint in endpoints]
-    return small_table(spark, rows, "extract_no bigint, pulled_at timestamp, endpoint string, slice_no bigint")
+def planner_responses(spark, fetch, endpoints, **options):
+    services = Services(fetch, None, dict.fromkeys(endpoints), **options)
+    return read_responses(spark, services, PULL).where("page_table = 'collection_pages'")
+
+
+def two_days_of(landing, planner, tracker):
+    collections = needed_collections(landing.table("sync_manifest"))
+    services = Services(planner, tracker, collections, date(2024, 3, 4), date(2024, 3, 5), retry=NO_WAITING)
+    return read_responses(landing.spark, services, next_pull(landing))
 
 
 def test_cursors_are_followed_past_an_empty_page_and_pages_land_in_order(spark, tmp_path):
@@ -36,10 +40,11 @@ def test_cursors_are_followed_past_an_empty_page_and_pages_land_in_order(spark,
         values = [] if cursor == "a" else [dict(request.parameters)]
         return Response(200, json.dumps({"values": values, "nextCursor": {None: "a", "a": "b", "b": ""}[cursor]}))
 
-    destination = f"{tmp_path}/collection_pages.json"
-    outcomes = pull_collections(chains_for(spark, "people"), fetch, destination, parameters={"archived": True})
+    (tmp_path / "collection_pages.json").mkdir()
+    landing = Landing(spark, tmp_path)
+    outcomes = land_pull(planner_responses(spark, fetch, ["people"], parameters={"archived": True}), landing)
     assert rows_of(outcomes, "outcome", "pages", "attempts", "records") == [("complete", 3, 3, 2)]
-    pages = Landing(spark, tmp_path).table("collection_pages")
+    pages = landing.table("collection_pages")
     assert [row[1:] for row in rows_of(pages, "seq", "page_no", "pulled_at")] == [(n, PULLED_AT) for n in (1, 2, 3)]
     sent = [json.loads(text) for _, text in rows_of(collection_record_texts(pages), "page_no", "record")]
     assert sent == [{"limit": 200, "archived": True, "cursor": cursor} for cursor in (None, "b")]
@@ -52,8 +57,8 @@ def test_retries_and_the_ways_a_chain_can_end(spark, tmp_path):
         return Response(statuses[endpoint][request.attempt], '{"nextCursor": "x"}' if endpoint == "looping" else "{}")
 
     retry = RetryPolicy(first_wait=0, throttle_wait=0, final_statuses=frozenset({401}))
-    chains = chains_for(spark, "denied", "down", "flaky", "looping")
-    assert rows_of(pull_collections(chains, fetch, str(tmp_path), retry=retry), "endpoint", "outcome", "attempts") == [
+    responses = planner_responses(spark, fetch, ["denied", "down", "flaky", "looping"], retry=retry)
+    assert rows_of(land_pull(responses, Landing(spark, tmp_path)), "endpoint", "outcome", "attempts") == [
         ("denied", "failed", 1),
         ("down", "failed", 5),
         ("flaky", "complete", 3),
@@ -61,34 +66,35 @@ def test_retries_and_the_ways_a_chain_can_end(spark, tmp_path):
     ]
 
 
-def test_waits_double_up_to_a_limit_and_throttling_adds_a_pause():
-    assert [RetryPolicy().wait_after(attempt, 500) for attempt in (0, 1, 2, 9)] == [1, 2, 4, 30]
-    assert RetryPolicy().wait_after(0, 429) == 3
-
-
-def test_a_recorded_chain_is_played_back_in_any_order_of_landing(spark, tmp_path):
-    def page(number):
-        body = {"values": [{"filler": f"{number}." * 1500}], "nextCursor": str(number + 1) if number < 599 else None}
-        return collection_page("long", [], body=json.dumps(body), request_cursor=str(number) if number else None)
+@pytest.mark.parametrize(
+    ("condition", "expected"),
+    [
+        ("day > DATE '2024-05-30' AND day <= '2024-06-01'", ["2024-05-31", "2024-06-01"]),
+        ("day IN (DATE '2024-04-01', DATE '2024-01-01') AND status = 200", ["2024-04-01"]),
+        ("endpoint = 'teams'", ["teams"]),
+        ("endpoint = 'unknown'", []),
+    ],
+)
+def test_a_filter_decides_what_the_fetch_function_is_asked_for(spark, tmp_path, condition, expected):
+    def fetch(request):
+        (tmp_path / (request.chain.get("endpoint") or request.parameters["range_start"][:10])).touch()
+        return Response(200, "{}")
 
-    responses = landed(spark, "collection_pages", [page(number * 7 % 600) for number in range(600)])
-    chains, service = recorded_planner(responses)
-    outcomes = pull_collections(chains, service, str(tmp_path), retry=NO_WAITING)
-    assert rows_of(outcomes, "outcome", "pages") == [("complete", 600)]
+    responses = read_responses(spark, Services(fetch, fetch, {"people": None, "teams": None}), PULL)
+    assert responses.where(condition).count() == len(expected)
+    assert sorted(path.name for path in tmp_path.iterdir()) == expected
 
 
-@pytest.mark.parametrize(("attempts", "outcome"), [(2, "failed"), (7, "complete")])
-def test_playback_gives_as_many_attempts_as_the_retry_policy_allows(spark, tmp_path, attempts, outcome):
-    responses = [collection_page("people", [], status=status) for status in [500] * 6 + [200]]
-    source = recorded_planner(landed(spark, "collection_pages", responses))
-    outcomes = pull_collections(*source, str(tmp_path), retry=replace(NO_WAITING, attempts=attempts))
-    assert rows_of(outcomes, "outcome", "attempts") == [(outcome, attempts)]
+def test_waits_double_up_to_a_limit_and_throttling_adds_a_pause():
+    assert [RetryPolicy().wait_after(attempt, 500) for attempt in (0, 1, 2, 9)] == [1, 2, 4, 30]
+    assert RetryPolicy().wait_after(0, 429) == 3
 
 
-def test_the_trailing_window_is_cut_into_91_whole_days(spark):
-    slices = rows_of(daily_slices(chains_for(spark, "report").drop("slice_no")), "slice_no", "range_start", "range_end")
-    assert slices[0] == (0, "2024-04-01T00:00:00.000Z", "2024-04-01T23:59:59.999Z")
-    assert slices[-1] == (90, "2024-06-30T00:00:00.000Z", "2024-06-30T23:59:59.999Z")
+def test_the_trailing_window_is_cut_into_91_whole_days_and_dealt_to_the_tasks(spark):
+    responses = read_responses(spark, Services(None, lambda request: Response(200, "{}"), {}, tasks=7), PULL)
+    slices = rows_of(responses.selectExpr("slice_no", "range_start", "range_end", "spark_partition_id()"))
+    assert slices[0] == (0, "2024-04-01T00:00:00.000Z", "2024-04-01T23:59:59.999Z", 0)
+    assert slices[-1] == (90, "2024-06-30T00:00:00.000Z", "2024-06-30T23:59:59.999Z", 6)
 
 
 def test_pulls_land_as_successive_extracts_that_can_be_synced(spark, tmp_path, warehouse):
@@ -104,7 +110,7 @@ def test_pulls_land_as_successive_extracts_that_can_be_synced(spark, tmp_path, w
     (tmp_path / "sync_manifest.json").write_text(json.dumps(manifest))
     landing = Landing(spark, tmp_path)
     for _ in range(2):
-        outcomes = pull_sources(landing, *next_pull(landing, planner, tracker, *TWO_DAYS))
+        outcomes = land_pull(two_days_of(landing, planner, tracker), landing)
     assert rows_of(outcomes, "endpoint") == [("people",), ("projects",), ("report",), ("report",)]
     sync_landing(landing, warehouse).raise_for_error()
     stored = rows_of(warehouse.read("time"), "entry_id", "description", "plan_person_id")
@@ -123,9 +129,8 @@ def test_a_failed_pull_changes_nothing_and_shows_in_the_audits(spark, tmp_path,
             entries = json.dumps({"timeentries": [{"_id": day, "userEmail": "2@x.test"}]})
             return Response(503, "") if day in failing else Response(200, entries)
 
-        sources = next_pull(landing, planner, tracker, *TWO_DAYS)
-        report = pull_and_sync(landing.table("sync_manifest"), *sources, landing, warehouse, True, retry=NO_WAITING)
-        return report.as_dict()
+        responses = two_days_of(landing, planner, tracker)
+        return pull_and_sync(landing.table("sync_manifest"), responses, landing, warehouse, True).as_dict()
 
     manifest = [
         {"table_name": "time", "run_order": 1, "source_kind": "tracker"},
@@ -134,13 +139,13 @@ def test_a_failed_pull_changes_nothing_and_shows_in_the_audits(spark, tmp_path,
     (tmp_path / "sync_manifest.json").write_text("\n".join(map(json.dumps, manifest)))
     landing = Landing(spark, tmp_path)
     assert run(failing=[]) == {"status": "ok", "total_rows": 4, "per_table": {"time": 2, "people": 2}}
-    files = {table: warehouse.data_files(table) for table in warehouse.tables()}
+    files = data_files(warehouse, *warehouse.tables())
 
     message = run(failing=["2"])["message"]
     assert message == "time was not synced: the request for people (pull 2, slice 1, page 1) failed"
     assert "the report (pull 3, slice 1, page 1)" in run(failing=["2024-03-05"])["message"]
     assert sync_landing(landing, warehouse, full_refresh=True).as_dict()["status"] == "error"
-    assert {table: warehouse.data_files(table) for table in warehouse.tables()} == files
+    assert data_files(warehouse, *warehouse.tables()) == files
     assert rows_of(warehouse.read("time"), "plan_person_id") == [(2,), (2,)]
 
     losses = page_audit(spark, str(tmp_path)).where("lost_pages > 0")

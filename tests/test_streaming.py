@@ -8,16 +8,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from hourloom.functions.columns import marked_name
+from hourloom.plans import loads
 from hourloom.plans.streams import stream_quality_monitor, stream_sync_dataset
+from hourloom.sources.outcomes import FailedPullError
+from hourloom.sources.pages import PAGE_TABLES, both_services
 from hourloom.sources.schemas import LANDED_TABLES
-from hourloom.streaming.batches import drain
+from hourloom.streaming.batches import drain, log_table
 from hourloom.streaming.collections import collection_table
-from hourloom.streaming.dataset import PAGE_TABLES, DatasetStream, both_services
+from hourloom.streaming.dataset import DatasetStream
 from hourloom.streaming.entries import daily_project_totals, entry_sightings, entry_table, revised_entries
-from hourloom.streaming.inbox import read_inbox
+from hourloom.streaming.inbox import read_inbox, read_pulls
 from hourloom.streaming.page_ledger import quarantined
 from hourloom.streaming.quality import quality_counters
 from hourloom.streaming.report_pages import fact_table
+from hourloom.streaming.run_log import RUN_LOG
 from hourloom.streaming.sessions import work_sessions
 from hourloom.sync.time_entries import sync_entries
 from hourloom.warehouse import Warehouse
@@ -25,6 +29,7 @@ from tests.support import (
     PULLED_AT,
     arrow_table,
     collection_page,
+    data_files,
     entry,
     landed,
     lookups_of,
@@ -35,14 +40,19 @@ from tests.support import (
 
 
 class CrashingWarehouse(Warehouse):
-    """Fails right after the job's table is published, before Spark has recorded the batch as done."""
+    """Fails right after the job's result is written, before Spark has recorded the batch as done."""
 
-    def publish(self, draft):
-        super().publish(draft)
-        if draft.table == "t":
+    def overwrite_partitions(self, table, *arguments):
+        super().overwrite_partitions(table, *arguments)
+        if table in ("t", log_table("t")):
             raise RuntimeError("crash")
 
 
+def rows_logged(warehouse, log):
+    """How many rows each batch added to a log."""
+    return dict(rows_of(warehouse.read(log_table(log)).groupBy("batch_no").count()))
+
+
 @pytest.fixture
 def feed(spark, tmp_path, warehouse):
     """Gives a function that lands one file, restarts the job from its checkpoint, and reads its table."""
@@ -83,6 +93,37 @@ def test_moved_time_is_taken_back_once_even_across_a_crash(feed):
     assert rows_of(deliver()) == [("", date(2024, 6, 4), 2, 75, 70)]
 
 
+def test_the_rows_written_follow_what_a_batch_changes_however_scattered_its_keys(feed, warehouse):
+    deliver = feed("time_entries", daily_project_totals)
+    history = [entry(f"e{number}", 1, projectId=f"p{number}") for number in range(2000)]
+    deliver(*history)
+    edited = [entry(f"e{number}", 5, projectId=f"p{number}") for number in range(0, 2000, 250)]
+    table = deliver(*[row | {"extract_no": 2} for row in edited + history])
+    assert rows_logged(warehouse, "t") == rows_logged(warehouse, "t__entries") == {0: 2000, 1: 8}
+    assert rows_of(table.groupBy("seconds").count()) == [(1, 1992), (5, 8)]
+
+
+def test_sightings_that_are_replayed_or_outranked_are_not_written_even_across_a_crash(feed, warehouse):
+    deliver = feed("time_entries", entry_sightings)
+    history = [entry(f"e{number}", 1, seq=number) for number in range(2000)]
+    deliver(*history)
+    with pytest.raises(Exception, match="crash"):
+        deliver(*history, entry("e7", 9, seq=5000), entry("e900", 2, extract_no=2), opened_as=CrashingWarehouse)
+    assert rows_of(revised_entries(deliver())) == [("e900", 2, 1, 1, 2, 1, 2)]
+    assert rows_logged(warehouse, "t") == {0: 2000, 1: 1}
+
+
+def test_a_stream_of_pulls_goes_on_from_its_offset_when_the_table_has_grown(spark, tmp_path):
+    def run(*pulls):
+        stream, batches = read_pulls(landed(spark, "time_entries", [{"extract_no": pull} for pull in pulls])), []
+        writer = stream.writeStream.foreachBatch(lambda rows, _: batches.append(rows_of(rows, "extract_no", "seq")))
+        drain(writer.option("checkpointLocation", str(tmp_path)))
+        return batches
+
+    assert run(7, 3, 7) == [[(3, 2)], [(7, 1), (7, 3)]]
+    assert run(7, 3, 7, 9, 7) == [[(7, 5)], [(9, 4)]]
+
+
 def test_counters_see_copies_in_other_batches_and_survive_a_crash(spark, feed):
     deliver = feed("time_entries", quality_counters, lookups_of(spark, {}, {}))
     counters = ("extract_no", "entries", "missing_ids", "duplicates")
@@ -146,9 +187,11 @@ def test_a_stream_takes_over_a_synced_table_and_a_small_batch_leaves_most_files_
     sync_entries(warehouse, "t", landed(spark, "time_entries", year), lookups)
     deliver = feed("time_entries", entry_table, lookups)
     deliver(entry("new", 1))
-    before = warehouse.data_files("t")
-    table = deliver(entry("e0", 9, "2023-07-01"))
-    assert len(before.keys() - warehouse.data_files("t").keys()) == 1 < len(before) - 10
+    before = data_files(warehouse, "t")
+    with pytest.raises(Exception, match="crash"):
+        deliver(entry("e0", 9, "2023-07-01"), entry("e1", 5, extract_no=0), opened_as=CrashingWarehouse)
+    table = deliver()
+    assert len(before - data_files(warehouse, "t")) == 2 < len(before) - 10
     assert rows_of(table.groupBy("duration_seconds").count()) == [(1, 600), (9, 1)]
 
 
@@ -163,7 +206,10 @@ def test_a_job_with_a_lasting_folder_takes_only_what_is_new(spark, tmp_path, lay
     assert rows_of(stream_quality_monitor(spark, folder, out_dir), "entries") == [(2,)]
     if layout == "folder":
         pq.write_table(arrow_table("time_entries", [entry("c", 1)]), entries / "1.parquet")
-    assert rows_of(stream_quality_monitor(spark, folder, out_dir), "entries") == [(3 if layout == "folder" else 2,)]
+    else:
+        pq.write_table(arrow_table("time_entries", [entry(name, 1) for name in "abc"]), entries)
+    for _ in range(2):
+        assert rows_of(stream_quality_monitor(spark, folder, out_dir), "entries") == [(3,)]
 
 
 MANIFEST = [
@@ -217,3 +263,42 @@ def test_a_flushed_pull_is_synced_anew_when_more_of_it_arrives_and_an_older_one_
 
     assert deliver(report_page([{"_id": "after the end"}], 2, seq=21, extract_no=2)) == [("after the end",)]
     assert deliver(report_page([{"_id": "last"}], seq=20, extract_no=2), report_page([{"_id": "old"}])) == [("last",)]
+
+
+def test_running_the_stream_again_changes_nothing_whatever_wrote_in_between(spark, tmp_path, warehouse):
+    folder = write_landing(
+        tmp_path / "landing",
+        sync_manifest=MANIFEST,
+        assignments=[{"id": 2}],
+        collection_pages=[collection_page("assignments", [{"id": 1, "note": str(n)}], extract_no=n) for n in (1, 2)],
+        report_pages=[report_page([entry("a", 100 * n)], extract_no=n) for n in (1, 2)],
+    )
+    stream_sync_dataset(spark, folder, warehouse.root)
+    repairs = loads.upsert, loads.relink_stored_entries, loads.mark_deleted_entries, loads.dedupe_table
+    for writer in (loads.sync_time_entries, loads.sync_entity, *repairs):
+        writer(spark, folder, warehouse.root)
+        files = data_files(warehouse, "tracked_time", "plan_assignments")
+        stream_sync_dataset(spark, folder, warehouse.root)
+        assert data_files(warehouse, "tracked_time", "plan_assignments") == files
+    assert rows_of(warehouse.read("tracked_time"), "duration_seconds") == [(200,)]
+    assert rows_of(warehouse.read("plan_assignments"), "id", "note") == [(1, "2"), (2, None)]
+
+
+def test_a_failed_pull_reaches_the_caller_and_the_log_and_holds_up_no_other_table(spark, tmp_path, warehouse):
+    folder = write_landing(
+        tmp_path / "landing",
+        sync_manifest=[{"table_name": name, "run_order": 1, "endpoint": name} for name in ("roles", "teams")],
+        collection_pages=[
+            collection_page("roles", [{"id": 1}]),
+            collection_page("teams", [{"id": 1, "rate": 100}]),
+            collection_page("roles", [{"id": 2}], extract_no=2),
+            collection_page("roles", [], 2, extract_no=2, status=500, chain_outcome="failed"),
+            collection_page("teams", [{"id": 2, "rate": 100.5}], extract_no=2),
+        ],
+    )
+    with pytest.raises(FailedPullError, match=r"roles \(pull 2, slice 0, page 2\)"):
+        stream_sync_dataset(spark, folder, warehouse.root)
+    assert rows_of(warehouse.read(RUN_LOG), "table_name", "outcome", "target_rows", "nulled_values") == [
+        ("roles", "failed", 1, []),
+        ("teams", "ok", 2, [("rate", 1)]),
+    ]

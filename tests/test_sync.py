@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from hourloom.entries.facts import flatten
 from hourloom.functions.columns import json_key, marked_name
 from hourloom.operators.schema import TypeChangeError, refuse_change, widen_type
+from hourloom.plans.runs import migrate_changed_types, migrate_retyped_fields
 from hourloom.session import small_table
 from hourloom.sources.landing import Landing
-from hourloom.sync.collections import CollectionBatches, sync_collection
+from hourloom.sync.collections import CollectionBatches, prepare_collection, sync_collection
 from hourloom.sync.export import export_by_month, read_export
 from hourloom.sync.manifest import sync_landing
 from hourloom.sync.migration import migrate_collections
+from hourloom.sync.tables import upsert_table
 from hourloom.sync.time_entries import backfill_entries, sync_entries
 from hourloom.warehouse import Warehouse
 from tests.support import collection_page, entry, landed, lookups_of, report_page, rows_of, write_landing
@@ -57,14 +59,29 @@ def test_keys_that_differ_only_in_case_get_columns_of_their_own(warehouse):
     assert rows_of(table) == [(1, "x", {"K": 2, small_k: 1}, "a", None), (2, None, {"K": None, small_k: 3}, "c", "b")]
 
 
-def test_text_ids_are_synced_and_never_become_null(warehouse):
-    sync_things(warehouse, [{"id": "a-1"}, {"id": "007"}], full_refresh=True, policy=refuse_change)
-    assert rows_of(warehouse.read("t")) == [("007",), ("a-1",)]
+@pytest.mark.parametrize("ids", [[1, "x"], [1, "x", "y"], ["x"]])
+def test_wrongly_typed_ids_are_dropped_and_counted_whatever_their_share(spark, warehouse, ids):
+    batches = CollectionBatches(pulls_of(spark, [{"id": value} for value in ids]))
+    load = prepare_collection(warehouse, "t", batches, "things", 1).commit()
+    assert rows_of(warehouse.read("t")) == [(1,)] * ids.count(1)
+    assert (load.rows_processed, load.findings["nulled_values"]) == (len(ids), {"id": len(ids) - ids.count(1)})
+
+
+def test_text_ids_fail_or_widen_the_key_if_the_policy_says_so(warehouse):
     warehouse.replace("t", warehouse.spark.range(1))
-    with pytest.raises(TypeChangeError, match="1 ids do not fit the type bigint"):
-        sync_things(warehouse, [{"id": "a-1"}], full_refresh=True)
+    with pytest.raises(TypeChangeError, match="id is stored as bigint but arrives as string"):
+        sync_things(warehouse, [{"id": "a-1"}], full_refresh=True, policy=refuse_change)
     sync_things(warehouse, [{"id": "a-1"}, {"id": 0}], policy=widen_type)
-    assert rows_of(warehouse.read("t")) == [("0",), ("a-1",)]
+    sync_things(warehouse, [{"id": "007"}])
+    assert rows_of(warehouse.read("t")) == [("0",), ("007",), ("a-1",)]
+
+
+def test_no_table_takes_a_pull_older_than_its_last_whatever_wrote_it_since(spark, warehouse):
+    sync_things(warehouse, [], [{"id": 1, "v": "new"}])
+    upsert_table(warehouse, "t", spark.range(2, 3))
+    warehouse.replace("t", warehouse.read("t").withColumn("repaired", F.lit(True)))
+    assert sync_things(warehouse, [{"id": 1, "v": "old"}], full_refresh=True) == 0
+    assert rows_of(warehouse.read("t")) == [(1, "new", True), (2, None, True)]
 
 
 def test_every_policy_acts_on_documented_fields(spark, tmp_path):
@@ -117,16 +134,24 @@ def test_migration_widens_an_existing_table_under_its_manifest_name(spark, wareh
     assert rows_of(warehouse.read("t")) == [(1, "7"), (2, "B-8")]
 
 
-def test_a_small_sync_rewrites_only_the_files_of_its_entries_and_a_moved_one_counts_once(spark, warehouse):
-    lookups = lookups_of(spark, {}, {})
-    year = [entry(f"e{number}", 1, f"2023-{number % 12 + 1:02d}-05") for number in range(600)]
-    sync_entries(warehouse, "t", landed(spark, "time_entries", year), lookups)
-    before, next_run = warehouse.data_files("t"), Warehouse(spark, warehouse.root)
-
-    load = sync_entries(next_run, "t", landed(spark, "time_entries", [entry("e0", 9, "2023-07-01")]), lookups)
-    assert load.draft.rows <= 50 and len(before.keys() - next_run.data_files("t").keys()) == 1
-    assert next_run.count("t") == 600
-    assert rows_of(next_run.read("t").where("entry_id = 'e0'"), "date", "duration_seconds") == [(date(2023, 7, 1), 9)]
+@pytest.mark.parametrize(
+    ("job", "pages"), [(migrate_changed_types, "collection_pages"), (migrate_retyped_fields, "upgraded_pages")]
+)
+def test_the_migration_jobs_carry_the_stored_assignments_through_a_retyped_id(spark, tmp_path, warehouse, job, pages):
+    pulls = [[{"id": 1, "minutesPerDay": 7.5}], [{"id": "2", "projectId": [8, 9]}, {"id": "A-3", "projectId": 8}]]
+    folder = write_landing(
+        tmp_path / "landing",
+        sync_manifest=[{"table_name": "plan_assignments", "run_order": 1, "endpoint": "assignments"}],
+        stored_assignments=[{"id": 1, "projectId": 4, "legacyCode": "x"}, {"id": 2, "minutesPerDay": 60}],
+        **{pages: [collection_page("assignments", records, extract_no=n) for n, records in enumerate(pulls, 1)]},
+    )
+    assert rows_of(job(spark, folder, warehouse.root), "extract_no", "column_name", "new_type") == [
+        (1, "minutesPerDay", "double"),
+        (2, "id", "string"),
+        (2, "projectId", "array<bigint>"),
+    ]
+    stored = rows_of(warehouse.read("plan_assignments"), "id", "projectId", "minutesPerDay", "legacyCode")
+    assert stored == [("1", [4], 7.5, "x"), ("2", [8, 9], 60.0, None), ("A-3", [8], None, None)]
 
 
 def test_an_entry_sync_reports_and_warns_but_loads(spark, warehouse, caplog):
@@ -145,7 +170,7 @@ def test_an_entry_sync_reports_and_warns_but_loads(spark, warehouse, caplog):
 def test_an_empty_or_failing_refresh_leaves_the_entries_alone(spark, warehouse):
     warehouse.replace("t", small_table(spark, [("a",), ("a",)], "entry_id string"))
     lookups = lookups_of(spark, {}, {})
-    assert sync_entries(warehouse, "t", landed(spark, "time_entries", []), lookups, full_refresh=True).draft is None
+    assert sync_entries(warehouse, "t", landed(spark, "time_entries", []), lookups, full_refresh=True).merge is None
     failing = landed(spark, "time_entries", [entry("b", 1)]).withColumn("userId", F.raise_error("boom").cast("string"))
     with pytest.raises(Exception, match="boom"):
         sync_entries(warehouse, "t", failing, lookups, full_refresh=True)
@@ -188,6 +213,7 @@ def test_a_stopped_run_keeps_earlier_tables_and_a_restart_ends_like_an_unbroken_
     assert (stopped["status"], stopped["message"], stopped["total_rows"]) == ("error", "out of quota", 2)
     assert [table for table in warehouse.tables() if not table.startswith("_")] == ["first"]
     assert warehouse.exists("_stg__time")
+    assert spark.sql(f"SHOW TABLES IN {warehouse.database} LIKE 'draft*'").isEmpty()
 
     restarted = sync_landing(landing, Warehouse(spark, warehouse.root)).as_dict()
     assert restarted["status"] == "ok"

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,33 +8,38 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hourloom.audits.deployment import inspect_tables
+from hourloom.layouts import ByColumn, KeyRanges
 from hourloom.operators.schema import TypeChangeError
 from hourloom.session import small_table
 from hourloom.storage import scratch_folder
-from hourloom.sync.tables import evolve_table, remove_duplicates, retire_tables, truncate_table, upsert_table
+from hourloom.sync.merging import prepare_replacement
+from hourloom.sync.tables import evolve_table, remove_duplicates, retire_tables, upsert_table
 from hourloom.warehouse import Warehouse
-from tests.support import rows_of
+from tests.support import data_files, rows_of
 
+PAIRS = KeyRanges("id", buckets=2, ranges=4, width=2)
 
-def writes(warehouse):
-    return len(list(Path(warehouse.root).rglob("data")))
 
+def files_under(warehouse):
+    return set(Path(warehouse.root).rglob("*.parquet"))
 
-def test_a_table_can_be_rewritten_from_itself_and_reopened(spark, warehouse):
-    warehouse.replace("t", spark.range(2))
-    before = warehouse.read("t")
-    warehouse.replace("t", before.withColumn("id", F.col("id") + 10))
 
-    reopened = Warehouse(spark, warehouse.root)
-    reopened.register_views()
-    assert rows_of(spark.sql("SELECT * FROM t")) == [(10,), (11,)]
-    assert rows_of(before) == [(0,), (1,)]
-    assert (reopened.count("t"), reopened.count("other")) == (2, None)
+def as_next_application(warehouse):
+    """The warehouse as an application without a metastore finds it: the same files, and an empty catalog."""
+    return Warehouse(warehouse.spark, shutil.copytree(warehouse.root, f"{warehouse.root} again"))
 
 
-def test_retention_spares_the_current_and_the_previous_version(spark, warehouse):
-    folders = [warehouse.replace("t", spark.range(size)).folder.path for size in range(3)]
-    assert (warehouse.superseded("t"), warehouse.superseded("other")) == (folders[:1], [])
+def test_a_table_is_read_by_name_in_plain_sql_and_stays_current(spark, tmp_path):
+    warehouse, query = Warehouse(spark, tmp_path, database="firm"), "SELECT count(*), sum(id) FROM firm.t"
+    warehouse.replace("t", spark.range(2))
+    warehouse.replace("t", warehouse.read("t").withColumn("id", F.col("id") + 10), PAIRS)
+    assert rows_of(spark.sql(query)) == [(2, 21)]
+    upsert_table(Warehouse(spark, tmp_path), "t", spark.range(3))
+    assert rows_of(spark.sql(query)) == rows_of(spark.newSession().sql(query)) == [(5, 24)]
+    assert warehouse.counts(["t", "other"]) == {"t": 5, "other": None}
+    with pytest.raises(ValueError, match="does not belong"):
+        Warehouse(spark, tmp_path / "elsewhere", database="firm")
 
 
 def test_a_write_that_fails_or_is_not_published_changes_nothing(spark, warehouse):
@@ -41,56 +47,112 @@ def test_a_write_that_fails_or_is_not_published_changes_nothing(spark, warehouse
     failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("boom")))
     with pytest.raises(Exception, match="boom"):
         warehouse.replace("t", failing)
-    warehouse.draft("t", spark.range(5))
+    files, draft = files_under(warehouse), warehouse.draft("t", spark.range(5))
     assert rows_of(Warehouse(spark, warehouse.root).read("t")) == [(0,)]
+    warehouse.discard(draft)
+    assert files_under(warehouse) <= files
 
 
-def test_an_outdated_draft_cannot_be_published(spark, warehouse):
-    slow = warehouse.draft("t", spark.range(1))
-    warehouse.replace("t", spark.range(2))
-    with pytest.raises(RuntimeError, match="newer version"):
-        warehouse.publish(slow)
+def test_the_next_application_finds_tables_views_columns_and_notes_and_merges_in_place(spark, warehouse):
+    warehouse.replace("t", spark.range(6), PAIRS)
+    warehouse.note("t", last_extract=3)
+    evolve_table(warehouse, "t", StructType().add("${system:user.name} a.b", "string"))
+    warehouse.create_view("large", "t", "SELECT id FROM {source} WHERE id > 3")
 
+    later = as_next_application(warehouse)
+    before = data_files(later, "t")
+    upsert_table(later, "t", spark.range(7, 8))
+    assert before < data_files(later, "t")
+    prepare_replacement(later, "t", spark.range(2), later.read("t").limit(0), PAIRS).commit()
 
-def test_odd_table_names_stay_inside_the_warehouse(spark, warehouse):
-    names = ["..", "../up", "a b/c*{d}", "_hidden"]
-    for name in names:
-        warehouse.replace(name, spark.range(1))
+    last = as_next_application(later)
+    assert rows_of(last.read("t"), "id") == [(2,), (3,), (4,), (5,), (7,)]
+    assert (last.read("t").columns, last.notes("t")) == (["id", "${system:user.name} a.b"], {"last_extract": 3})
+    assert rows_of(last.read("large")) == [(4,), (5,), (7,)]
+
+
+@pytest.mark.parametrize("statement", ["DROP TABLE", "ALTER TABLE"])
+def test_an_interrupted_publication_is_finished_on_opening(spark, warehouse, monkeypatch, statement):
+    def crashing(query, *arguments):
+        if query.startswith(statement):
+            raise RuntimeError("crash")
+        return spark.sql(query, *arguments)
+
+    warehouse.replace("t", spark.range(1))
+    draft = warehouse.draft("t", spark.range(3), PAIRS)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="crash"):
+        patch.setattr(warehouse, "spark", SimpleNamespace(sql=crashing, catalog=spark.catalog))
+        warehouse.publish(draft)
+    assert as_next_application(warehouse).count("t") == Warehouse(spark, warehouse.root).count("t") == 3
+
+
+def test_odd_table_names_stay_apart_and_inside_the_warehouse(spark, warehouse):
+    names = ["..", "../up", "a b/c*{d}", "_hidden", "Case", "case", "1e3", "x; DROP TABLE y"]
+    for size, name in enumerate(names):
+        warehouse.replace(name, spark.range(size, numPartitions=1))
     reopened = Warehouse(spark, warehouse.root)
-    assert {name: reopened.count(name) for name in reopened.tables()} == dict.fromkeys(names, 1)
+    assert reopened.counts(reopened.tables()) == {name: size for size, name in enumerate(names)}
     assert [path.name for path in Path(warehouse.root).parent.iterdir()] == ["warehouse"]
 
 
-def test_retiring_hides_a_table_and_its_staging_but_removes_no_file(spark, warehouse):
-    for name in ("old", "_stg__old", "kept"):
-        warehouse.replace(name, spark.range(1))
-    files = set(Path(warehouse.root).rglob("*.parquet"))
+def test_retiring_drops_a_table_and_its_staging_with_their_data_and_notes(spark, warehouse):
+    warehouse.replace("kept", spark.range(1))
+    files = files_under(warehouse)
+    for name in ("old", "_stg__old"):
+        warehouse.publish(warehouse.draft(name, spark.range(1)), last_extract=1)
     assert retire_tables(warehouse, ["old", "never_there"]) == ["old", "_stg__old"]
-    assert warehouse.tables() == ["kept"]
-    assert set(Path(warehouse.root).rglob("*.parquet")) == files
+    assert not spark.catalog.tableExists(warehouse.name("old")) and files_under(warehouse) == files
+    assert warehouse.tables() == as_next_application(warehouse).tables() == ["kept"]
+    warehouse.replace("old", spark.range(1))
+    assert warehouse.notes("old") == {}
+
+
+def test_truncating_frees_the_rows_and_keeps_columns_and_layout(spark, warehouse):
+    warehouse.replace("t", spark.range(5), PAIRS)
+    warehouse.truncate("t")
+    assert (files_under(warehouse), warehouse.read("t").columns, warehouse.layout("t")) == (set(), ["id"], PAIRS)
+    upsert_table(warehouse, "t", spark.range(2))
+    assert warehouse.count("t") == 2
 
 
-def test_an_inherited_table_is_read_in_place_until_written_or_dropped(spark):
-    warehouse = Warehouse(spark, None, {"a": spark.range(3), "b": spark.range(3)})
+def test_inherited_tables_are_read_in_place_and_their_files_never_touched(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "old"))
+    original = spark.read.parquet(str(tmp_path / "old"))
+    warehouse = Warehouse(spark, None, dict.fromkeys("abc", original))
     assert warehouse.count("a") == 3
-    truncate_table(warehouse, "a")
-    truncate_table(warehouse, "missing")
+    for table in ("a", "missing"):
+        warehouse.truncate(table)
     warehouse.drop("b")
-    assert (warehouse.tables(), warehouse.count("a"), warehouse.read("a").columns) == (["a"], 0, ["id"])
+    upsert_table(warehouse, "c", spark.range(4))
+    assert (warehouse.counts(warehouse.tables()), warehouse.read("a").columns) == ({"a": 0, "c": 4}, ["id"])
+    assert spark.read.parquet(str(tmp_path / "old")).count() == 3
 
 
-def test_only_versions_written_by_the_same_object_are_discarded(spark, warehouse):
-    warehouse.replace("t", spark.range(1))
-    later_run = Warehouse(spark, warehouse.root)
-    for size in (2, 3, 4):
-        later_run.replace("t", spark.range(size))
-    later_run.discard_own_versions("t", keep=1)
-    assert (later_run.get("t", before=3).count(), later_run.count("t")) == (1, 4)
+def test_files_that_the_catalog_no_longer_manages_stay_when_their_table_goes(spark, warehouse, caplog):
+    for table in "abc":
+        warehouse.replace(table, spark.range(2))
+    later = as_next_application(warehouse)
+    files = files_under(later)
+    later.drop("a")
+    later.truncate("b")
+    later.replace("c", spark.range(3))
+    assert files < files_under(later) and "left in place" in caplog.text
+    assert as_next_application(later).counts("abc") == {"a": None, "b": 0, "c": 3}
+
+
+def test_a_table_that_someone_else_made_is_left_alone(spark, warehouse):
+    spark.range(2).write.saveAsTable(warehouse.name("theirs"))
+    for change in (warehouse.drop, warehouse.truncate, lambda table: warehouse.replace(table, spark.range(1))):
+        with pytest.raises(PermissionError):
+            change("theirs")
+    assert warehouse.count("theirs") == 2
 
 
-def test_rows_are_dealt_to_several_tables_in_one_write(spark, warehouse):
-    warehouse.replace_each(["even", "odd", "none"], spark.range(5), F.col("id") % 2)
-    assert [rows_of(warehouse.read(name)) for name in ("even", "odd", "none")] == [[(0,), (2,), (4,)], [(1,), (3,)], []]
+def test_overwriting_a_partition_leaves_the_others(spark, warehouse):
+    warehouse.create("t", StructType.fromDDL("v string, run int"), ByColumn("run"))
+    for rows in ([("a", 1), ("b", 2)], [("c", 2)]):
+        warehouse.overwrite_partitions("t", small_table(spark, rows, "v string, run int"))
+    assert rows_of(warehouse.read("t")) == [("a", 1), ("c", 2)]
 
 
 def test_scratch_space_is_under_the_sessions_checkpoint_folder(spark):
@@ -108,12 +170,14 @@ def test_deduplication_rewrites_only_a_table_with_repeated_keys(spark, warehouse
     assert remove_duplicates(warehouse, "t", "id") is None
 
     warehouse.replace("t", small_table(spark, [(1,), (2,), (None,)], "id int"))
+    files = files_under(warehouse)
     assert remove_duplicates(warehouse, "t", "id").duplicates == 0
-    assert (warehouse.count("t"), writes(warehouse)) == (3, 1)
+    assert (warehouse.count("t"), files_under(warehouse)) == (3, files)
 
     warehouse.replace("t", small_table(spark, [(1,), (1,), (None,)], "id int"))
     assert remove_duplicates(warehouse, "t", "id").factor == "2.00x"
-    assert (rows_of(warehouse.read("t")), warehouse.tables()) == ([(1,)], ["t"])
+    assert rows_of(warehouse.read("t")) == [(1,)]
+    assert rows_of(spark.sql(f"SHOW TABLES IN {warehouse.database}"), "tableName") == [("t",)]
 
 
 def test_an_upsert_that_would_lose_values_fails_before_writing(spark, warehouse):
@@ -123,29 +187,28 @@ def test_an_upsert_that_would_lose_values_fails_before_writing(spark, warehouse)
     assert rows_of(warehouse.read("t")) == [(1, 5)]
 
 
-def test_evolving_creates_an_empty_table_and_later_keeps_its_rows(spark, warehouse):
+def test_creating_a_table_and_adding_columns_write_no_data_file(spark, warehouse):
     evolve_table(warehouse, "t", StructType.fromDDL("id bigint"))
-    assert warehouse.count("t") == 0
+    assert (warehouse.count("t"), files_under(warehouse)) == (0, set())
     upsert_table(warehouse, "t", spark.range(1))
+    files = files_under(warehouse)
     for _ in range(2):
-        evolve_table(warehouse, "t", StructType.fromDDL("tags array<struct<name: string>>"))
-    assert warehouse.read("t").dtypes == [("id", "bigint"), ("tags", "array<struct<name:string>>")]
-    assert (rows_of(warehouse.read("t")), writes(warehouse)) == ([(0, None)], 3)
-
-
-def test_retention_spares_the_files_that_later_versions_keep(spark, warehouse):
-    first = warehouse.replace("t", spark.range(4, numPartitions=2)).folder.path
-    for _ in range(3):
-        upsert_table(warehouse, "t", spark.range(1))
-    warehouse.discard_own_versions("t", keep=2)
-    (rewritten,) = warehouse.superseded("t")
-    assert rewritten.startswith(first) and rows_of(spark.read.parquet(rewritten)) == [(0,), (1,)]
-    assert rows_of(Warehouse(spark, warehouse.root).read("t")) == [(0,), (1,), (2,), (3,)]
-
-
-def test_the_small_files_of_many_writes_are_gathered(spark, warehouse):
-    for number in range(18):
-        warehouse.replace("t", spark.range(number, number + 1, numPartitions=1), warehouse.data_files("t"))
-        warehouse.discard_own_versions("t", keep=2)
-    assert len(warehouse.data_files("t")) == 3 and writes(warehouse) == 2
-    assert rows_of(warehouse.read("t")) == [(number,) for number in range(18)]
+        evolve_table(warehouse, "t", StructType.fromDDL("tags array<struct<name: string>>, untyped void"))
+    assert warehouse.read("t").dtypes == [("id", "bigint"), ("tags", "array<struct<name:string>>"), ("untyped", "void")]
+    assert (rows_of(warehouse.read("t")), files_under(warehouse)) == ([(0, None, None)], files)
+
+    evolve_table(warehouse, "t", StructType.fromDDL("tags array<struct<id: int>>, untyped date"))
+    assert warehouse.read("t").dtypes[1:] == [("tags", "array<struct<name:string,id:int>>"), ("untyped", "date")]
+    assert rows_of(warehouse.read("t")) == [(0, None, None)]
+
+
+def test_an_inspection_sees_only_what_has_a_name(spark):
+    warehouse = Warehouse(spark, None, {"inherited": spark.range(1)})
+    timed = spark.range(4).selectExpr("id", "id AS duration_seconds")
+    warehouse.publish(warehouse.draft("t", timed, PAIRS), last_extract=2)
+    warehouse.create("bare", StructType.fromDDL("b int, A int"))
+    assert rows_of(inspect_tables(warehouse, ["t", "bare", "inherited"])) == [
+        ("bare", True, 0, ["A", "b"], None, None),
+        ("inherited", False, None, None, None, None),
+        ("t", True, 4, ["duration_seconds", "id"], 6, 2),
+    ]
