@@ -27,7 +27,7 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, tokenizer_file:
 
     A null text is scored as the empty text, by its end alone, and a null id stays null. Texts of any
     length are scored whole. Repeated rows are each counted and get equal scores. An empty target gives a
-    uniform target model; an empty corpus gives no rows.
+    uniform target model; an empty corpus gives no rows. Other columns are ignored, whatever their names.
     """
     vocabulary = Vocabulary(docs.sparkSession, tokenizer_file)
     grams = Grams(order, vocabulary.size, "<u2" if vocabulary.size <= 1 << 16 else "<u4")
@@ -41,10 +41,10 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, tokenizer_file:
     wanted = encoded(target).select((fold + _TARGET).alias("model"), ids)
     models = KneserNey(background.select(fold.alias("model"), ids).unionByName(wanted), grams)
 
-    tokens = grams.count(ids)
-    return models.with_bits(background, ids, target_bits=_TARGET + 1 - fold, background_bits=1 - fold).select(
+    tokens, chosen = F.col("n_tokens"), {"target_bits": _TARGET + 1 - fold, "background_bits": 1 - fold}
+    return models.score(background.withColumn("n_tokens", grams.count(ids)), chosen).select(
         "doc_id",
-        tokens.alias("n_tokens"),
+        tokens,
         (F.col("target_bits") / tokens).alias("target_entropy"),
         (F.col("background_bits") / tokens).alias("background_entropy"),
         ((F.col("target_bits") - F.col("background_bits")) / tokens).alias("score"),

@@ -1,29 +1,40 @@
 """Interpolated modified Kneser-Ney language models (Chen and Goodman, 1998), counted by Spark.
 
 One table holds any number of models, told apart by a bigint `model`. Every n-gram of every sequence
-is counted, and none is pruned.
+is counted, and none is pruned. The models are stored as shards of sorted hash arrays, and texts are scored
+in blocks that ask each shard once for all their distinct n-grams (Brants et al., 2007). So neither the
+models nor the texts are broadcast or shuffled whole, and the plan is the same at every size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from hourloom.llm.hashing import spark_hash
-from hourloom.llm.steps import save_counted_step, save_step
+from hourloom.llm.steps import save_bucketed_step, save_counted_step, save_step
 from hourloom.llm.workers import slices
 from hourloom.operators.joins import lookup_join, stack
 
-# An entry takes 16 bytes, so at most 128 MB are broadcast.
-BROADCAST_ENTRIES = 8_000_000
+SHARD_NGRAMS = 1 << 18
 
-_SYMBOLS_AT_ONCE = 3_000_000
+_SYMBOLS_AT_ONCE = 2_000_000
+_BLOCK_BYTES = 16 << 20
+_QUESTIONS_PER_TASK = 1 << 20
+_SHARDS = "shard bigint, hash binary, mass binary, total binary"
+_BLOCKS = "block bigint, content binary, shard bigint, model bigint, n bigint, grams binary"
 
 
 @dataclass(frozen=True)
@@ -126,24 +137,38 @@ def _entry_key(level: Column, packed: Column) -> Column:
     return F.xxhash64(F.col("model"), level.cast("bigint"), packed)
 
 
-def _entries(counts: DataFrame, grams: Grams) -> DataFrame:
-    """For an n-gram, `mass` is its discounted count. For a context, it is the sum of discounts, out of `total`."""
+def _entries(counts: DataFrame, grams: Grams, shards: int) -> DataFrame:
+    """For an n-gram, `mass` is its discounted count. For a context, it is the sum of discounts, out of `total`.
+
+    The `shard` goes by the model and the last symbol of the context, and single symbols are in all. So an
+    n-gram lies together with everything that it backs off to.
+    """
     level, n = F.col("level"), F.col("n")
-    discounted = lookup_join(counts, _discounts(counts), ["model", "level"], "inner")
+    discounted = lookup_join(counts, save_step(_discounts(counts)), ["model", "level"], "inner")
     discount = F.element_at("discounts", F.least(n, F.lit(3)).cast("int"))
-    ngrams = discounted.select(
-        _entry_key(level, F.col("gram")).alias("hash"), (n - discount).alias("mass"), F.lit(0).alias("total")
+    home = F.pmod(F.xxhash64("model", F.shiftright("gram", grams.bits).bitwiseAND(grams.mask(1))), F.lit(shards))
+    homes = F.when(level > 1, F.array(home)).otherwise(F.sequence(F.lit(0), F.lit(shards - 1)))
+    placed = discounted.withColumn("shard", F.explode(homes))
+    ngrams = placed.select(
+        "shard", _entry_key(level, F.col("gram")).alias("hash"), (n - discount).alias("mass"), F.lit(0).alias("total")
     )
     context = _entry_key(-level, F.shiftright("gram", grams.bits)).alias("hash")
-    contexts = discounted.groupBy(context).agg(F.sum(discount).alias("mass"), F.sum(n).alias("total"))
-    return ngrams.unionByName(contexts).select("hash", F.col("mass").cast("float"), F.col("total").cast("float"))
+    contexts = placed.groupBy("shard", context).agg(F.sum(discount).alias("mass"), F.sum(n).alias("total"))
+    return ngrams.unionByName(contexts).withColumns({name: F.col(name).cast("float") for name in ("mass", "total")})
+
+
+def _sorted_shard(entries: pa.Table) -> pa.Table:
+    entries = entries.sort_by("hash")
+    arrays = {name: [entries[name].to_numpy().tobytes()] for name in ("hash", "mass", "total")}
+    return pa.table({"shard": entries["shard"][:1]} | arrays)
 
 
 class SortedArrays:
-    """The entries of the models as parallel arrays in hash order, searched by bisection."""
+    """The entries of a shard as parallel arrays in hash order, searched by bisection."""
 
-    def __init__(self, grams: Grams, hashes: np.ndarray, masses: np.ndarray, totals: np.ndarray):
-        self._grams, self._hashes, self._masses, self._totals = grams, hashes, masses, totals
+    def __init__(self, grams: Grams, shard: Mapping[str, bytes]):
+        self._grams, self._hashes = grams, np.frombuffer(shard["hash"], np.int64)
+        self._masses, self._totals = (np.frombuffer(shard[name], np.float32) for name in ("mass", "total"))
 
     def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the hashes are stored, and where."""
@@ -168,77 +193,120 @@ class SortedArrays:
         chances[known] = (own[known] + self._masses[slots] * chances[known]) / self._totals[slots]
         return chances, encoded.indices.to_numpy()
 
-    def bits(self, ids: pa.Array, models: pa.Array) -> pa.Array:
-        totals = np.zeros(len(ids))
-        for model, rows, packed, starts in self._grams.by_model(ids, models):
-            chances, places = self.probabilities(model, packed, self._grams.order)
-            totals[rows] = -np.add.reduceat(np.log2(chances)[places], starts)
-        return pa.array(totals)
+
+class Summary(NamedTuple):
+    """A `function` of a sequence's bytes that `returns` a value of the given type, to compute while it is scored."""
+
+    function: Callable[[bytes], object]
+    returns: str
+
+
+def _compressed(rows: pa.RecordBatch) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _questions(rows: pa.RecordBatch, grams: Grams, models: Sequence[str], shards: int) -> Iterator[dict]:
+    """Per model and shard, the distinct n-grams that a block needs the prices of."""
+    found = defaultdict(list)
+    for name in models:
+        for model, _, packed, _ in grams.by_model(rows["ids"], rows[name]):
+            found[model].append(pc.unique(packed))
+    for model, parts in found.items():
+        distinct = np.sort(pc.unique(pa.chunked_array(parts)).to_numpy())
+        homes = spark_hash(model, distinct >> grams.bits & grams.mask(1)) % shards
+        order = np.argsort(homes, kind="stable")
+        asked, starts = np.unique(homes[order], return_index=True)
+        for shard, own in zip(asked.tolist(), np.split(distinct[order], starts[1:]), strict=True):
+            yield {"shard": shard, "model": model, "n": len(own), "grams": own.tobytes()}
+
+
+def _cut_into_blocks(
+    grams: Grams, models: Sequence[str], shards: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    block = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        for rows in slices(batch["ids"], _BLOCK_BYTES):
+            parts = [{"content": _compressed(batch[rows])}, *_questions(batch[rows], grams, models, shards)]
+            yield pa.RecordBatch.from_pylist([{"block": block} | part for part in parts], schema)
+            block += 1
+        pa.default_memory_pool().release_unused()
+
+
+def _answer(grams: Grams, questions: pa.Table, shard: pa.Table) -> pa.Table:
+    arrays, prices = SortedArrays(grams, shard.to_pylist()[0] if len(shard) else defaultdict(bytes)), []
+    for model, packed in zip(questions["model"].to_pylist(), questions["grams"].to_pylist(), strict=True):
+        chances, places = arrays.probabilities(model, np.frombuffer(packed, np.int64), grams.order)
+        prices.append((-np.log2(chances)[places]).astype(np.float32).tobytes())
+    return questions.select(["block", "model", "grams"]).append_column("prices", pa.array(prices, pa.binary()))
+
+
+def _score_block(
+    grams: Grams, models: Sequence[str], summary: tuple | None, block: pa.Table, answers: pa.Table
+) -> pa.Table:
+    (rows,) = pa.ipc.open_stream(block["content"][0].as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False))
+    price_lists, scored = {}, dict(zip(rows.schema.names, rows.columns, strict=True))
+    for model in pc.unique(answers["model"]).to_pylist():
+        own = answers.filter(pc.equal(answers["model"], model)).to_pydict()
+        known, prices = np.frombuffer(b"".join(own["grams"]), np.int64), np.frombuffer(b"".join(own["prices"]), "f4")
+        order = np.argsort(known)
+        price_lists[model] = known[order], prices[order].astype(np.float64)
+    for name in models:
+        scored[name] = np.zeros(len(rows))
+        for model, places, packed, starts in grams.by_model(rows["ids"], rows[name]):
+            (known, prices), encoded = price_lists[model], pc.dictionary_encode(packed)
+            distinct_prices = prices[np.searchsorted(known, encoded.dictionary.to_numpy())]
+            scored[name][places] = np.add.reduceat(distinct_prices[encoded.indices.to_numpy()], starts)
+    sequences = scored.pop("ids")
+    if summary:
+        function, kind = summary
+        scored["summary"] = pa.array([function(sequence.as_py()) for sequence in sequences], kind)
+    pa.default_memory_pool().release_unused()
+    return pa.table(scored)
 
 
 class KneserNey:
-    """Models of the `ids` of `sequences`, one per `model`. A model without sequences is uniform.
+    """Models of the `ids` of `sequences`, one per `model`, in shards of about `shard_ngrams` n-grams.
 
-    Up to `broadcast_entries` n-grams and contexts, the models go to every task as sorted hash arrays
-    and scoring shuffles nothing. Larger ones stay a table that is joined. The scores are the same.
+    A model without sequences is uniform.
     """
 
-    def __init__(self, sequences: DataFrame, grams: Grams, broadcast_entries: int = BROADCAST_ENTRIES):
-        self.grams = grams
-        counts = save_step(_with_lower_orders(save_step(_count(sequences, grams)), grams))
-        self.entries, size = save_counted_step(_entries(counts, grams))
-        self._arrays = self._broadcast() if size["n_rows"] <= broadcast_entries else None
-
-    def _broadcast(self):
-        table = self.entries.toArrow()
-        order = np.argsort(table["hash"].to_numpy())
-        return self.entries.sparkSession.sparkContext.broadcast([values.to_numpy()[order] for values in table.columns])
-
-    def with_bits(self, rows: DataFrame, ids: Column, **models: Column) -> DataFrame:
-        """Add a column per keyword: the bits that the given model needs for the row's `ids` and their end."""
-        if self._arrays is None:
-            for name, model in models.items():
-                rows = self._with_joined_bits(rows, ids, model.cast("bigint"), name)
-            return rows
-        grams, arrays = self.grams, self._arrays
-        bits = F.arrow_udf(
-            lambda sequences, chosen: SortedArrays(grams, *arrays.value).bits(sequences, chosen), "double"
+    def __init__(self, sequences: DataFrame, grams: Grams, shard_ngrams: int = SHARD_NGRAMS):
+        counts, size = save_counted_step(_with_lower_orders(save_step(_count(sequences, grams)), grams))
+        self.grams, self.n_shards = grams, 1 + size["n_rows"] // shard_ngrams
+        entries = _entries(counts, grams, self.n_shards)
+        self.shards = save_step(entries.groupBy("shard").applyInArrow(lambda rows: _sorted_shard(rows), _SHARDS))
+
+    def score(self, rows: DataFrame, models: Mapping[str, Column], summary: Summary | None = None) -> DataFrame:
+        """Replace the `ids` of the rows by a column per name in `models`, and by their `summary` if there is one.
+
+        Each has the bits that the given model needs for the row's ids and their end.
+        """
+        grams, names, schema = self.grams, list(models), pa.schema(to_arrow_type(DataType.fromDDL(_BLOCKS)))
+        cut = partial(_cut_into_blocks, grams, names, self.n_shards, schema)
+        chosen = rows.withColumns({name: model.cast("bigint") for name, model in models.items()})
+        blocks = save_bucketed_step(chosen.mapInArrow(cut, _BLOCKS), "block")
+
+        result = chosen.drop("ids").withColumns({name: F.col(name).cast("double") for name in names})
+        if summary:
+            result = result.withColumn("summary", F.lit(None).cast(summary.returns))
+            summary = summary.function, to_arrow_type(result.schema["summary"].dataType)
+        contents = blocks.dropna(subset="content").select("block", "content").groupBy("block")
+        return contents.cogroup(self._answers(blocks.drop("content").dropna(subset="n")).groupBy("block")).applyInArrow(
+            lambda block, answers: _score_block(grams, names, summary, block, answers), result.schema
+        )
+
+    def _answers(self, questions: DataFrame) -> DataFrame:
+        """The `prices` in bits of the asked n-grams. Each shard is copied until a copy's questions fit one task."""
+        grams, asked = self.grams, questions.agg(F.sum("n")).first()[0] or 0
+        copies = 1 + asked // (self.n_shards * _QUESTIONS_PER_TASK)
+        dealt = questions.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies))).groupBy("shard", "copy")
+        shards = self.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        return dealt.cogroup(shards.groupBy("shard", "copy")).applyInArrow(
+            lambda own, shard: _answer(grams, own, shard), "block bigint, model bigint, grams binary, prices binary"
         )
-        return rows.withColumns({name: bits(ids, model.cast("bigint")) for name, model in models.items()})
-
-    def _with_joined_bits(self, rows: DataFrame, ids: Column, model: Column, name: str) -> DataFrame:
-        grams = self.grams
-
-        def on_partition(batches):
-            for batch in batches:
-                for row, sequence in enumerate(batch["ids"]):
-                    distinct, counts = np.unique(grams.of(sequence.as_py()), return_counts=True)
-                    owner = batch["sequence"].take(np.full(len(distinct), row))
-                    yield pa.record_batch({"sequence": owner, "gram": distinct, "n": counts})
-
-        identity = F.struct(model.alias("model"), F.unhex(F.md5(ids)).alias("digest"))
-        sequences = rows.select(identity.alias("sequence"), ids.alias("ids")).dropDuplicates(["sequence"])
-        uses = sequences.mapInArrow(on_partition, "sequence struct<model bigint, digest binary>, gram bigint, n bigint")
-        uses = save_step(uses.withColumn("model", F.col("sequence.model")))
-        priced = lookup_join(uses, self._prices(uses.select("model", "gram").distinct()), ["model", "gram"])
-        totals = priced.groupBy("sequence").agg(F.sum(F.col("n") * F.col("price")).alias(name))
-        return lookup_join(rows.withColumn("sequence", identity), totals, "sequence").drop("sequence")
-
-    def _prices(self, wanted: DataFrame) -> DataFrame:
-        """The `price` in bits of each wanted `model` and `gram`."""
-        keys, chance = [], F.lit(1 / (self.grams.symbols + 1))
-
-        def stored(field: str, slot: int) -> Column:
-            return F.max(F.when(F.col("slot") == slot, F.col(field))).cast("double")
-
-        for level in range(1, self.grams.order + 1):
-            suffix = F.col("gram").bitwiseAND(self.grams.mask(level))
-            ngram, context = len(keys), len(keys) + 1
-            own, reserved, total = stored("mass", ngram), stored("mass", context), stored("total", context)
-            keys += [_entry_key(F.lit(level), suffix), _entry_key(F.lit(-level), F.shiftright(suffix, self.grams.bits))]
-            chance = (F.nvl(own, F.lit(0)) + F.nvl(reserved, F.lit(1)) * chance) / F.nvl(total, F.lit(1))
-        probes = wanted.select("model", "gram", F.posexplode(F.array(*keys)).alias("slot", "hash"))
-        return lookup_join(probes, self.entries, "hash").groupBy("model", "gram").agg((-F.log2(chance)).alias("price"))
 
 
 def text_fold() -> Column:

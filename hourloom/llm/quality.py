@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from hourloom.functions.columns import unused_name
 from hourloom.llm.documents import document_key, id_of, valid_text
 from hourloom.llm.hashing import Shingler, word_hashes
-from hourloom.llm.kneser_ney import Grams, KneserNey, text_fold
+from hourloom.llm.kneser_ney import Grams, KneserNey, Summary, text_fold
 from hourloom.llm.steps import save_step
-from hourloom.llm.workers import batch_function
 from hourloom.operators.joins import lookup_join
 
 # Characters of markup and decoration, which prose rarely has.
@@ -37,9 +36,10 @@ class QualityRules:
 
     The models are of `order` bytes. A language's band reaches `fence` interquartile ranges beyond the
     quartiles of its bits per byte, and at least `min_margin` bits. It rejects outliers, not a fixed
-    share, so a clean corpus loses nothing. A language with fewer than `min_documents` that pass the base
-    rules has no band. A short text says little, so each is judged as if `prior_bytes` of its
-    language's median text came with it.
+    share, so a clean corpus loses nothing. Every language has a band. Its spread is shrunk towards that of
+    all languages as if by `prior_documents`, and its margin is the wider the more those outweigh its own
+    documents. A short text says little, so each is judged as if `prior_bytes` of its language's median
+    text came with it.
     """
 
     min_words: int = 20
@@ -47,12 +47,11 @@ class QualityRules:
     order: int = 4
     fence: float = 3.0
     min_margin: float = 0.1
-    min_documents: int = 30
+    prior_documents: int = 10
     prior_bytes: int = 300
 
 
-def _statistics(text: str) -> tuple[int, ...]:
-    raw = text.encode()
+def _statistics(raw: bytes) -> tuple[int, ...]:
     words = word_hashes(raw.split())
     lines = [line for line in raw.split(b"\n") if line.strip()]
     runs = _REPEATED_RUN.runs(words)
@@ -63,7 +62,7 @@ def _statistics(text: str) -> tuple[int, ...]:
         gaps = np.diff(np.flatnonzero(np.isin(runs, repeated)), append=len(words))
         repeat_words = int(np.minimum(gaps, _REPEATED_RUN.width).sum())
     spaces, symbols = (len(raw) - len(raw.translate(None, characters)) for characters in (_SPACES, _SYMBOLS))
-    return len(words), len(text) - spaces, symbols, len(lines) - len(set(lines)), repeat_words
+    return len(words), len(raw.decode()) - spaces, symbols, len(lines) - len(set(lines)), repeat_words
 
 
 def _language() -> Column:
@@ -76,16 +75,15 @@ def _measure(docs: DataFrame, rules: QualityRules) -> DataFrame:
         document_key().alias("key"),
         _language().alias("language"),
         text_fold().alias("fold"),
-        valid_text().alias("text"),
-    )
-    grams, ids = Grams(rules.order, 256, "u1"), F.col("text").cast("binary")
-    models = KneserNey(texts.select(F.xxhash64("language", "fold").alias("model"), ids.alias("ids")), grams)
-    statistics = batch_function(lambda batch: map(_statistics, batch), ", ".join(f"{n} bigint" for n in _STATISTICS))
-    measured = (
-        models.with_bits(texts, ids, bits=F.xxhash64("language", 1 - F.col("fold")))
-        .select("key", "language", "bits", grams.count(ids).alias("n_bytes"), statistics("text").alias("counts"))
-        .select("key", "language", "bits", "n_bytes", "counts.*")
+        valid_text().cast("binary").alias("ids"),
     )
+    grams = Grams(rules.order, 256, "u1")
+    models = KneserNey(texts.select(F.xxhash64("language", "fold").alias("model"), "ids"), grams)
+    measured = models.score(
+        texts.withColumn("n_bytes", grams.count(F.col("ids"))),
+        {"bits": F.xxhash64("language", 1 - F.col("fold"))},
+        Summary(_statistics, f"struct<{', '.join(f'{name} bigint' for name in _STATISTICS)}>"),
+    ).select("key", "language", "bits", "n_bytes", "summary.*")
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < rules.min_words) | (100 * repeats > rules.max_repeat_percent * words)
     return save_step(measured).withColumn("base_failed", failed)
@@ -107,14 +105,15 @@ def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     lower, median, upper = (
         F.min(F.when(F.col("share") >= share, F.col("step"))) / _STEPS_PER_BIT for share in (0.25, 0.5, 0.75)
     )
-    margin = F.greatest(rules.fence * (upper - lower), F.lit(rules.min_margin))
-    bands = histogram.groupBy("language").agg(
-        median.alias("median"),
-        (lower - margin).alias("lowest"),
-        (upper + margin).alias("highest"),
-        F.sum("count").alias("documents"),
-    )
-    return bands.where(F.col("documents") >= rules.min_documents)
+    quartiles = lower.alias("lower"), median.alias("median"), upper.alias("upper")
+    languages = save_step(histogram.groupBy("language").agg(*quartiles, F.sum("count").alias("documents")))
+
+    lower, upper, documents, prior = F.col("lower"), F.col("upper"), F.col("documents"), rules.prior_documents
+    steps = F.round((upper - lower) * _STEPS_PER_BIT).cast("bigint") * documents
+    pooled = languages.select(F.sum(steps) / F.sum(documents)).scalar()
+    spread = (steps + prior * pooled) / (documents + prior) / _STEPS_PER_BIT
+    margin = F.greatest(rules.fence * spread, F.lit(rules.min_margin)) * (1 + prior / documents)
+    return languages.select("language", "median", (lower - margin).alias("lowest"), (upper + margin).alias("highest"))
 
 
 def _judge(docs: DataFrame, rules: QualityRules) -> DataFrame:
@@ -143,7 +142,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
     A null or empty text has no words and fails. A null `lang` is a language of its own, and a null id
     stays null. Texts of any length are read whole. Repeated rows are each counted and each get the same
-    verdict. An empty table gives no rows.
+    verdict. Other columns are ignored, whatever their names. An empty table gives no rows.
     """
     return _judge(docs, rules).select(
         id_of("key").alias("doc_id"),

@@ -2,27 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourloom.session import configure
-from hourloom.storage import materialize, materialize_measured
+from hourloom.session import configure, setting
+from hourloom.storage import materialize, materialize_measured, scratch_folder
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = configure(spark).conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+def _freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    return setting(configure(spark), "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def save_step(rows: DataFrame) -> DataFrame:
@@ -40,6 +32,18 @@ def save_counted_step(rows: DataFrame, **measures: Column) -> tuple[DataFrame, d
         return materialize_measured(rows, n_rows=F.count("*"), **measures)
 
 
+def save_bucketed_step(rows: DataFrame, key: str) -> DataFrame:
+    """Like `save_step`, in buckets by `key`. Other rows are then brought to these, which are never shuffled."""
+    spark, table = rows.sparkSession, f"step_{uuid.uuid4().hex}"
+    with _freeing_shuffles(spark):
+        writer = rows.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+        writer.saveAsTable(table, "parquet", path=f"{scratch_folder(spark, 'step')}/rows")
+    stored = spark.table(table)
+    # The scan knows its buckets by now, and the files of an external table outlast it.
+    spark.sql(f"DROP TABLE {table}")
+    return stored
+
+
 def lot(*values: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on the values, so a retried task draws it again."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)

@@ -1,16 +1,19 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hourloom.llm import kneser_ney
 from hourloom.llm.hashing import spark_hash
 from hourloom.llm.kneser_ney import Grams, KneserNey
 from hourloom.session import small_table
 from tests.llm.corpus import Writer
+from tests.support import executed_plan
 
 EDGE = -1
 
@@ -59,20 +62,24 @@ def test_the_numpy_hash_is_sparks(spark):
     assert [row[0] for row in rows.select(F.xxhash64("a", "b", "c")).collect()] == list(spark_hash(7, -3, values))
 
 
-@pytest.mark.parametrize("broadcast_entries", [1_000_000, 0], ids=["sorted arrays", "joined table"])
-def test_scores_equal_the_textbook_models(spark, broadcast_entries):
+@pytest.mark.parametrize("part_size", [1_000_000, 40], ids=["one shard", "many shards, copies and blocks"])
+def test_scores_equal_the_textbook_models(spark, monkeypatch, part_size):
+    monkeypatch.setattr(kneser_ney, "_BLOCK_BYTES", 10 * part_size)
+    monkeypatch.setattr(kneser_ney, "_QUESTIONS_PER_TASK", part_size // 2)
     writer = Writer()
     corpora = {1: [writer.text(60).encode() for _ in range(9)], 2: [writer.text(40, "de").encode(), b""], 3: []}
     training = [(model, ids) for model, corpus in corpora.items() for ids in corpus]
-    models = KneserNey(small_table(spark, training, "model bigint, ids binary"), Grams(4, 256, "u1"), broadcast_entries)
+    models = KneserNey(small_table(spark, training, "model bigint, ids binary"), Grams(4, 256, "u1"), part_size)
     texts = [corpora[1][0], corpora[1][0], writer.text(30).encode(), b"\x00\xff unseen", b""]
     rows = small_table(spark, [(model, ids) for model in corpora for ids in texts], "model bigint, ids binary")
-    scored = models.with_bits(rows, F.col("ids"), bits=F.col("model")).collect()
+    scored = models.score(rows.withColumn("text", F.col("ids")), {"bits": F.col("model")})
+    assert not re.search(r"Exchange[^\n]*\n(?:[^\n]*\n){1,3}[^\n]*FileScan[^\n]*content#", executed_plan(scored))
+    scored = scored.collect()
 
     textbook = {model: TextbookModel(corpus, 4, 256) for model, corpus in corpora.items()}
     assert sum(textbook[1].probability((*b" th", last)) for last in range(EDGE, 256)) == pytest.approx(1)
     assert len(scored) == 15
-    assert np.allclose([row.bits for row in scored], [textbook[row.model].bits(row.ids) for row in scored])
+    assert np.allclose([row.bits for row in scored], [textbook[row.model].bits(row.text) for row in scored])
 
 
 def test_an_order_that_does_not_fit_an_integer_is_refused():

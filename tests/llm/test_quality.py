@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from hourloom.llm.quality import assess_quality
+from hourloom.llm.quality import QualityRules, assess_quality
 from tests.llm.corpus import Writer, documents
 
 WRITER = Writer(1)
@@ -74,7 +76,24 @@ def test_reasons(verdicts, case, reason):
 
 def test_each_language_has_its_own_band(verdicts):
     bands = {row.doc_id: (row.min_perplexity, row.max_perplexity) for row in verdicts}
-    assert bands[0] == bands[2] != bands[1] and bands[ODD["no language"][0]] == (None, None)
+    assert bands[0] == bands[2] != bands[1] and None not in bands[ODD["no language"][0]]
+
+
+def test_bands_follow_their_definition_and_reject_gibberish_in_a_language_of_any_size(spark):
+    sizes, rules = {"a": 1, "b": 2, "c": 5, "d": 8, "e": 29, "f": 30}, QualityRules(prior_bytes=0)
+    rows = [(WRITER.text(120, "fr"), lang) for lang, size in sizes.items() for _ in range(size - (size >= 8))]
+    rows = [(number, *row) for number, row in enumerate(rows + [(ODD["gibberish"][1], lang) for lang in "def"])]
+    verdicts = sorted(assess_quality(documents(spark, rows), rules).collect())
+    assert [row.reason for row in verdicts] == [None] * (len(rows) - 3) + ["high_perplexity"] * 3
+
+    rates = {lang: [math.log2(row.perplexity) for row in verdicts if rows[row.doc_id][2] == lang] for lang in sizes}
+    quartiles = {lang: np.quantile(own, [0.25, 0.75], method="inverted_cdf").round(3) for lang, own in rates.items()}
+    pooled = np.average([upper - lower for lower, upper in quartiles.values()], weights=list(sizes.values()))
+    for row in verdicts:
+        size, (lower, upper) = sizes[rows[row.doc_id][2]], quartiles[rows[row.doc_id][2]]
+        margin = max(3 * np.average([upper - lower, pooled], weights=[size, 10]), 0.1) * (1 + 10 / size)
+        assert (row.min_perplexity, row.max_perplexity) == pytest.approx((2 ** (lower - margin), 2 ** (upper + margin)))
+        assert row.kept == (row.min_perplexity <= row.perplexity <= row.max_perplexity)
 
 
 def test_a_template_that_fills_many_documents_is_too_predictable(spark):
