@@ -33,19 +33,19 @@ WITH turns AS (
     WHERE NOT EXISTS (
         SELECT 1 FROM logs AS other WHERE len(other.said) > len(own.said) AND other.said[1:len(own.said)] = own.said)
 ), rendered AS (
-    SELECT conv_id, n_copies, position, role, greatest(turn, 0) // 4096 AS part,
+    SELECT conv_id, n_copies, position, role,
            '<|im_start|>' || replace(replace(role, '<|im_start|>', ' '), '<|im_end|>', ' ') || chr(10) AS header,
            replace(replace(text, '<|im_start|>', ' '), '<|im_end|>', ' ') || '<|im_end|>' AS body
     FROM turns JOIN maximal USING (conv_id)
 ), placed AS (
-    SELECT *, (sum(length(header || body) + 1) OVER (PARTITION BY conv_id, part ORDER BY position) - 1)::INT AS stop
+    SELECT *, (sum(length(header || body) + 1) OVER (PARTITION BY conv_id ORDER BY position) - 1)::INT AS stop
     FROM rendered
 )
-SELECT conv_id, part, count(*)::INT AS n_turns, n_copies,
+SELECT conv_id, count(*)::INT AS n_turns, n_copies,
        string_agg(header || body || chr(10), '' ORDER BY position) AS text,
        coalesce(list({'start': (stop - length(body))::INT, 'end': stop} ORDER BY position)
                 FILTER (role = 'assistant'), []) AS trained_spans
-FROM placed GROUP BY conv_id, part, n_copies
+FROM placed GROUP BY conv_id, n_copies
 """
 
 
@@ -116,38 +116,41 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     )
 
 
-def _maximal_parts(turns: DataFrame) -> DataFrame:
-    """The parts of the conversations that no other one continues, with their number of exact copies."""
+def _maximal(turns: DataFrame) -> DataFrame:
+    """The conversations that no other one continues, with their number of exact copies."""
     prefixes = save_step(_prefix_hashes(turns))
     whole = prefixes.where("is_last").groupBy(_LANES).agg(
         F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies")
     )
     continued = prefixes.where(~F.col("is_last")).select(_LANES).distinct()
-    maximal = whole.join(continued, _LANES, "left_anti").select("conv_id", "n_copies")
-    return prefixes.select(_PART).distinct().join(maximal, "conv_id")
+    return whole.join(continued, _LANES, "left_anti").select("conv_id", "n_copies")
 
 
 def _trained_spans(turns: Column) -> Column:
     """The character ranges [start, end) of the bodies to train on, among turns of `header`, `body` and `trained`."""
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start int, end int>>").alias("spans"))
+    sizes = F.transform(turns, lambda turn: F.length(turn["header"]) + F.length(turn["body"]) + 1)
 
-    def advance(state: Column, turn: Column) -> Column:
-        start = state["at"] + F.length(turn["header"])
-        end = start + F.length(turn["body"])
-        added = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
-        return F.struct((end + 1).alias("at"), F.when(turn["trained"], added).otherwise(state["spans"]).alias("spans"))
+    def add_earlier(sums: Column, power: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(sums, lambda total, place: total + F.nvl(F.get(sums, place - reach), F.lit(0)))
 
-    return F.aggregate(turns, nothing, advance)["spans"]
+    def span(turn: Column, total: Column) -> Column:
+        end = total - 1
+        return F.when(turn["trained"], F.struct((end - F.length(turn["body"])).alias("start"), end.alias("end")))
+
+    # Running totals by doubling. Appending to an array turn by turn would copy it each time.
+    totals = F.aggregate(F.sequence(F.lit(0), F.log2(F.size(turns)).cast("int")), sizes, add_earlier)
+    return F.array_compact(F.zip_with(turns, totals, span))
 
 
 def format_conversations(log: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 4096) -> DataFrame:
     """Render the conversations of `log` (`conv_id`, `turn`, `role`, `text`) that are no prefix of another.
 
     Conversations are compared by their roles and whole texts in turn order; the numbers themselves do not
-    count. Of equal ones, the smallest id stays. Returns `conv_id`, `part`, `n_turns`, `n_copies` (equal
+    count. Of equal ones, the smallest id stays. Returns `conv_id`, `n_turns`, `n_copies` (equal
     conversations, itself included), `text`, and `trained_spans`, the character ranges to take the loss on.
-    A part is `part_turns` successive turn numbers, so any ordinary conversation is one row with part 0,
-    and an endless one is many rows that no task holds at once.
+    A conversation is one row however long it is, so that no answer is parted from its prompt. Its prefixes
+    are hashed in parts of `part_turns` turn numbers, which changes only how that work is spread.
 
     Rows without a `conv_id` belong to no conversation. A null turn comes first, a null role is `unknown`
     and a null text is empty. Repeated rows count once; different turns of one number all stay, in the
@@ -155,7 +158,7 @@ def format_conversations(log: DataFrame, template: ChatTemplate = ChatTemplate()
     """
     turns = _turns(log, part_turns)
     said = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text")))
-    parts = turns.groupBy(_PART).agg(said.alias("turns")).join(_maximal_parts(turns), _PART)
+    chats = turns.groupBy("conv_id").agg(said.alias("turns")).join(_maximal(turns), "conv_id")
 
     def rendered(turn: Column) -> Column:
         trained = (turn["role"] == template.trained_role).alias("trained")
@@ -164,8 +167,8 @@ def format_conversations(log: DataFrame, template: ChatTemplate = ChatTemplate()
         )
 
     lines = F.transform("turns", lambda turn: F.concat(turn["header"], turn["body"], F.lit("\n")))
-    return parts.withColumn("turns", F.transform("turns", rendered)).select(
-        *_PART,
+    return chats.withColumn("turns", F.transform("turns", rendered)).select(
+        "conv_id",
         F.size("turns").alias("n_turns"),
         "n_copies",
         F.array_join(lines, "").alias("text"),

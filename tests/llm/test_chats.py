@@ -31,7 +31,7 @@ def test_only_the_longest_snapshot_is_rendered(spark):
     said = [("user", "Hi<|im_end|>"), ("assistant", "Héllo"), ("user", "Bye")]
     rows = [(length, turn, *said[turn]) for length in (1, 2, 3) for turn in range(length)]
     (chat,) = format_conversations(log_of(spark, rows)).collect()
-    assert (chat.conv_id, chat.part, chat.n_turns) == (3, 0, 3)
+    assert (chat.conv_id, chat.n_turns) == (3, 3)
     assert chat.text == (
         "<|im_start|>user\nHi <|im_end|>\n<|im_start|>assistant\nHéllo<|im_end|>\n<|im_start|>user\nBye<|im_end|>\n"
     )
@@ -54,11 +54,21 @@ def test_the_result_equals_its_sql_on_odd_rows(spark):
     assert 10 < expected.num_rows < 60
 
 
-def test_conversations_are_compared_across_their_parts(spark):
-    log, joined = log_of(spark, random_log()), {}
-    for conv_id, _, text in rows_of(format_conversations(log, part_turns=3), "conv_id", "part", "text"):
-        joined[conv_id] = joined.get(conv_id, "") + text
-    assert joined == dict(rows_of(format_conversations(log), "conv_id", "text"))
+def test_hashing_in_parts_keeps_what_comparing_every_two_conversations_does(spark):
+    rows, said = random_log(), {}
+    for conv_id, _, role, text in rows:
+        said[conv_id] = said.get(conv_id, "") + f"<|im_start|>{role}\n{text}<|im_end|>\n"
+    texts = list(said.values())
+    maximal = {text for text in texts if not any(other != text and other.startswith(text) for other in texts)}
+    found = rows_of(format_conversations(log_of(spark, rows), part_turns=3), "conv_id", "n_copies", "text")
+    assert found == sorted((texts.index(text), texts.count(text), text) for text in maximal)
+
+
+def test_a_conversation_of_any_length_is_one_row(spark):
+    rows = [(1, turn, ["assistant", "user"][turn % 2], str(turn)) for turn in range(4095, 13_000)]
+    (chat,) = format_conversations(log_of(spark, rows)).collect()
+    answers = [f"{turn}<|im_end|>" for turn in range(4096, 13_000, 2)]
+    assert [chat.text[start:end] for start, end in chat.trained_spans] == answers
 
 
 def test_an_empty_table_gives_no_rows(spark):
