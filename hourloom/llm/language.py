@@ -1,7 +1,8 @@
 """Language identification by sparse multinomial logistic regression on TF-IDF character n-grams.
 
 The weights are learned by FTRL-Proximal (McMahan et al., 2013) with an elastic-net penalty. Shards of
-the examples learn side by side and are averaged after each pass (McDonald et al., 2010).
+the examples learn side by side and are averaged after each pass (McDonald et al., 2010). A language has
+weights only for the features of its own examples, so the sample bounds the model however many languages there are.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.llm.documents import valid_text
+from hourloom.llm.hashing import fan_out
 from hourloom.llm.steps import lot, save_counted_step
 from hourloom.llm.workers import batch_function, slices
 
 UNDETERMINED = "und"
 
-# Features times languages. It bounds what a task holds and what is broadcast, at 8 bytes each.
-_MAX_WEIGHTS = 1 << 25
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CALIBRATION_SHARE = 0.125
 _TEMPERATURES = np.geomspace(1 / 64, 16, 201)
@@ -81,33 +82,59 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=-1, keepdims=True)
 
 
+class Cells(NamedTuple):
+    """The pairs of feature and language that have a weight. Feature f has those from `bounds[f]` to `bounds[f + 1]`."""
+
+    bounds: np.ndarray
+    labels: np.ndarray
+    n_languages: int
+
+    def of(self, features: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cells of a text's features, and the feature's value at each."""
+        starts = self.bounds[features]
+        owners, places = fan_out(self.bounds[features + 1] - starts)
+        return starts[owners] + places, values[owners]
+
+    def logits(self, cells: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        return np.bincount(self.labels[cells], terms, self.n_languages).astype(np.float64, copy=False)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """`weights` has a row per feature and a column per language, and is mostly zero."""
+    """There is one of the `weights` for each of the `cells`, and the L1 penalty makes many of them zero."""
 
     languages: list[str]
     features: Features
+    cells: Cells
     weights: np.ndarray
     temperature: float = 1.0
 
     def logits(self, rows: DataFrame) -> Column:
         """The uncalibrated logits of the `text` of `rows`, per language; null if it has no letter."""
-        shared = rows.sparkSession.sparkContext.broadcast((self.features.idf, self.weights))
+        shared = rows.sparkSession.sparkContext.broadcast((self.features.idf, tuple(self.cells), self.weights))
         blank = replace(self.features, idf=None)
 
         def on_texts(texts):
-            idf, weights = shared.value
-            features = replace(blank, idf=idf)
+            idf, layout, weights = shared.value
+            features, cells = replace(blank, idf=idf), Cells(*layout)
             for text in texts:
-                if weights.size and any(map(str.isalpha, text)):
-                    present, values = features.vector(text)
-                    yield (values @ weights[present]).astype(np.float64)
+                if cells.n_languages and any(map(str.isalpha, text)):
+                    present, values = cells.of(*features.vector(text))
+                    yield cells.logits(present, values * weights[present])
                 else:
                     yield None
 
         return batch_function(on_texts, "array<double>")(valid_text())
 
 
+def _cells(examples: DataFrame, features: Features, n_languages: int) -> Cells:
+    present = batch_function(lambda texts: (features.counts(text)[0].astype(np.int32) for text in texts), "array<int>")
+    pairs = examples.select(F.explode(present("text")).alias("feature"), "label").distinct().toArrow()
+    pairs = pairs.sort_by([("feature", "ascending"), ("label", "ascending")])
+    bounds = np.searchsorted(pairs["feature"].to_numpy(), np.arange((1 << features.bits) + 1))
+    return Cells(bounds, pairs["label"].to_numpy(), n_languages)
+
+
 def _document_frequencies(examples: DataFrame, features: Features) -> np.ndarray:
     """In how many examples each feature occurs. A task counts into one array of fixed size."""
 
@@ -133,23 +160,23 @@ def _ftrl_weights(pulls: np.ndarray, squares: np.ndarray, training: Training) ->
     return -excess / ((training.smoothing + np.sqrt(squares)) / training.learning_rate + training.l2)
 
 
-def _learn_shard(shard: pa.Table, features: Features, state: np.ndarray, training: Training) -> pa.Table:
+def _learn_shard(shard: pa.Table, features: Features, cells: Cells, state: np.ndarray, training: Training) -> pa.Table:
     """One online pass from `state`. Returns how each `cell` changed; the loss rides on the first."""
     pulls, squares = state.copy()
     shard, loss = shard.sort_by([("turn", "ascending"), ("label", "ascending")]), 0.0
     for text, label in zip(shard["text"], shard["label"].to_pylist(), strict=True):
-        present, values = features.vector(text.as_py())
+        present, values = cells.of(*features.vector(text.as_py()))
         pull, square = pulls[present], squares[present]
         weights = _ftrl_weights(pull, square, training)
-        errors = _softmax(values @ weights)
+        errors = _softmax(cells.logits(present, values * weights))
         loss -= math.log(max(errors[label], 1e-30))
         errors[label] -= 1
-        gradient = np.outer(values, errors)
+        gradient = values * errors[cells.labels[present]]
         squares[present] = grown = square + gradient**2
         pulls[present] = pull + gradient - (np.sqrt(grown) - np.sqrt(square)) / training.learning_rate * weights
-    pulls, squares = (pulls - state[0]).ravel(), (squares - state[1]).ravel()
-    cells = np.union1d(np.flatnonzero(pulls), [0])
-    return pa.table({"cell": cells, "pull": pulls[cells], "square": squares[cells], "loss": (cells == 0) * loss})
+    pulls, squares = pulls - state[0], squares - state[1]
+    moved = np.union1d(np.flatnonzero(pulls), [0])
+    return pa.table({"cell": moved, "pull": pulls[moved], "square": squares[moved], "loss": (moved == 0) * loss})
 
 
 def _passes(
@@ -160,16 +187,17 @@ def _passes(
     dealt = examples.withColumn("shard", F.pmod("turn", F.lit(shards))).groupBy("shard")
     state, blank = np.zeros((2, *model.weights.shape), np.float32), replace(model.features, idf=None)
     while True:
-        shared = examples.sparkSession.sparkContext.broadcast((model.features.idf, state))
+        shared = examples.sparkSession.sparkContext.broadcast((model.features.idf, tuple(model.cells), state))
 
         def learn(shard):
-            return _learn_shard(shard, replace(blank, idf=shared.value[0]), shared.value[1], training)
+            idf, layout, start = shared.value
+            return _learn_shard(shard, replace(blank, idf=idf), Cells(*layout), start, training)
 
         changes = dealt.applyInArrow(learn, "cell bigint, pull float, square float, loss double")
         sums = changes.groupBy("cell").agg(*[F.sum(name).alias(name) for name in ("pull", "square", "loss")]).toArrow()
         shared.unpersist()
         for totals, name in zip(state, ("pull", "square"), strict=True):
-            totals.reshape(-1)[sums["cell"].to_numpy()] += sums[name].to_numpy() / shards
+            totals[sums["cell"].to_numpy()] += sums[name].to_numpy() / shards
         yield sums["loss"].to_numpy().sum() / size, _ftrl_weights(*state, training)
 
 
@@ -179,7 +207,7 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     As in Platt scaling, one error is assumed beyond those seen, so a flawless sample does not mean certainty.
     """
     size, languages = logits.shape
-    targets = (np.eye(languages)[labels] * (size + 1) + 1 / languages) / (size + 2)
+    targets = ((labels[:, None] == np.arange(languages)) * (size + 1) + 1 / languages) / (size + 2)
     losses = [-(targets * np.log(_softmax(logits / temperature) + 1e-300)).sum() for temperature in _TEMPERATURES]
     return float(_TEMPERATURES[np.argmin(losses)])
 
@@ -200,19 +228,15 @@ def fit_languages(examples: DataFrame, training: Training = Training()) -> Langu
     """
     usable = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.select(F.col("lang").cast("string"), valid_text().alias("text"))
-    most = _MAX_WEIGHTS >> training.feature_bits
-    sizes = dict(usable.groupBy("lang").count().orderBy("lang").limit(most + 1).collect())
-    if len(sizes) > most:
-        raise ValueError(f"more than {most} languages need fewer feature_bits than {training.feature_bits}")
+    sizes = dict(usable.groupBy("lang").count().orderBy("lang").collect())
 
     features = Features(training.longest_gram, training.feature_bits)
     frequencies = _document_frequencies(usable, features)
     idf = np.where(frequencies > 0, 1 + np.log((1 + sum(sizes.values())) / (1 + frequencies)), 0).astype(np.float32)
-    model = LanguageModel(list(sizes), replace(features, idf=idf), np.zeros((len(idf), len(sizes)), np.float32))
     if not sizes:
-        return model
+        return LanguageModel([], replace(features, idf=idf), Cells(np.zeros(0), np.zeros(0), 0), np.zeros(0))
 
-    label = (F.array_position(F.lit(model.languages), F.col("lang")) - 1).cast("int")
+    label = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
     available = F.lit([float(size) for size in sizes.values()])[label]
     sample = usable.where(lot("text") * available < training.max_examples / len(sizes))
     # A language with only a few examples can spare none.
@@ -221,6 +245,8 @@ def fit_languages(examples: DataFrame, training: Training = Training()) -> Langu
     sample = sample.withColumn("turn", F.xxhash64(F.lit("turn"), "text"))
     sample, counts = save_counted_step(sample, fitted=F.count_if(~F.col("spared")))
     fitted = sample.where(~F.col("spared")) if counts["fitted"] else sample
+    cells = _cells(fitted, features, len(sizes))
+    model = LanguageModel(list(sizes), replace(features, idf=idf), cells, np.zeros(len(cells.labels), np.float32))
 
     before = math.inf
     for loss, weights in _passes(fitted, counts["fitted"] or counts["n_rows"] or 1, model, training):
@@ -234,7 +260,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is `und` with score 0, as is every text if the model knows no
     language. A tie goes to the first language by name. Texts of any length are read whole. A null id
-    stays null, repeated rows are each answered, and an empty table gives no rows.
+    stays null, repeated rows are each answered, other columns are ignored, and an empty table gives no rows.
     """
     best = F.array_max("logits")
     languages = F.array(*map(F.lit, model.languages)).cast("array<string>")

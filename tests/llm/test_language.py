@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -28,7 +30,7 @@ def test_held_out_texts_are_identified_by_a_sparse_model(spark, model):
     assert [lang for _, lang, _ in predicted] == [lang for _, _, lang in rows]
     assert 0.9 < np.mean([score for _, _, score in predicted]) < 1
     assert model.languages == ["de", "en", "es", "fr"]
-    assert (model.weights[model.features.idf > 0] == 0).any()
+    assert (model.weights == 0).any() and len(model.weights) < 2 * np.count_nonzero(model.features.idf)
 
 
 def test_odd_rows(spark, model):
@@ -53,3 +55,25 @@ def test_empty_and_tiny_tables(spark, model):
     assert identify_languages(nothing, model).collect() == []
     assert rows_of(identify_languages(one, fit_languages(nothing))) == [(1, "und", 0)]
     assert rows_of(identify_languages(one, fit_languages(one))) == [(1, "en", 1)]
+
+
+def test_three_hundred_languages_fit(spark):
+    def text(language):
+        alphabet = [chr(0x4E00 + 4 * language + letter) for letter in range(4)]
+        return "".join(WRITER.random.choices([" ", *alphabet], k=60))
+
+    train, test = ([(number, text(number % 300), f"l{number % 300}") for number in range(size)] for size in (900, 300))
+    predicted = identify_languages(documents(spark, test), fit_languages(documents(spark, train)))
+    assert rows_of(predicted, "doc_id", "lang_pred") == [(number, lang) for number, _, lang in test]
+
+
+def test_scores_are_the_softmax_of_a_dense_product_and_a_tie_goes_to_the_first_name(spark, model):
+    dense = np.zeros((len(model.features.idf), len(model.languages)))
+    dense[np.repeat(np.arange(len(dense)), np.diff(model.cells.bounds)), model.cells.labels] = model.weights
+    rows = [(number, WRITER.text(2, lang) + " " + WRITER.text(2)) for number, lang in enumerate(LANGS * 3)]
+    for number, lang, score in rows_of(identify_languages(documents(spark, rows), model)):
+        present, values = model.features.vector(rows[number][1])
+        odds = np.exp(values @ dense[present] / model.temperature)
+        assert (lang, score) == (model.languages[odds.argmax()], pytest.approx(odds.max() / odds.sum(), rel=1e-4))
+    undecided = replace(model, weights=np.zeros_like(model.weights))
+    assert rows_of(identify_languages(documents(spark, rows[:1]), undecided)) == [(0, "de", 0.25)]
