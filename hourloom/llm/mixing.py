@@ -27,6 +27,7 @@ _SMOOTHING = 0.1
 _EVIDENCE_WORDS = 8
 # Limits how hard the fit pulls for a domain that has almost no tokens.
 _DAMPING = 1e-3
+_COPIES_PER_CHUNK = 64
 _STEPS_PER_SAVE = 8
 
 
@@ -158,14 +159,21 @@ def mixing_rates(docs: DataFrame, examples: DataFrame, mixture: Mixture) -> Data
     Examples with a null or unlisted domain are ignored. A domain without example words gives its weight
     to the others, and if no weight is left, every rate is 1. A null or empty text has no tokens and a
     uniform posterior; a null id stays null. Texts of any length are read whole. Repeated rows are one
-    document and give one row. An empty corpus gives no rows.
+    document and give one row. Other columns are ignored, whatever their names. An empty corpus gives no rows.
     """
     plan = _plan(docs, examples, mixture)
     return plan.select(id_of("key").alias("doc_id"), *plan.columns[1:])
 
 
 def mix(docs: DataFrame, examples: DataFrame, mixture: Mixture) -> DataFrame:
-    """The mixed corpus: each document with all its columns, as many times as `mixing_rates` says."""
-    rows, found = with_findings(docs, _plan(docs, examples, mixture).select("key", "copies"))
-    copies = F.array_repeat(F.lit(True), F.col(found)["copies"].cast("int"))
-    return rows.withColumn(found, F.explode(copies)).drop(found)
+    """The mixed corpus: each document with all its columns, as many times as `mixing_rates` says.
+
+    A document's first copies are made where it lies. Further ones are dealt to all tasks in chunks.
+    """
+    rows, found = with_findings(docs, save_step(_plan(docs, examples, mixture).select("key", "copies")))
+    rows, copies = rows.withColumn(found, F.col(found)["copies"]), F.col(found)
+    remaining = F.explode(F.sequence(copies - _COPIES_PER_CHUNK, F.lit(1), F.lit(-_COPIES_PER_CHUNK)))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    further = rows.where(copies > _COPIES_PER_CHUNK).withColumn(found, remaining).repartition(tasks, "doc_id", found)
+    chunk = F.array_repeat(F.lit(True), F.least(copies, F.lit(_COPIES_PER_CHUNK)).cast("int"))
+    return rows.union(further).withColumn(found, F.explode(chunk)).drop(found)

@@ -6,15 +6,17 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.llm.darts import dart_signatures
 from hourloom.llm.documents import document_key, id_of, valid_text, with_findings, with_texts
 from hourloom.llm.hashing import GOLDEN, FoldedWords, Shingler, fan_out, fingerprint
 from hourloom.llm.linking import Banding, copy_classes
+from hourloom.llm.sieve import sieved
 from hourloom.llm.steps import save_step
 from hourloom.llm.workers import batch_function
+from hourloom.operators.joins import lookup_join
 
 # Even the shortest text takes as many darts as a long one, about the work of this many bytes.
 _BYTES_PER_SIGNATURE = 8 << 10
@@ -81,7 +83,8 @@ def near_duplicate_classes(docs: DataFrame, copies: NearCopies = NearCopies()) -
     last, and equal ids are ordered by a hash of their texts.
 
     A text with fewer words than a shingle matches only the same words, so all null, empty and blank
-    texts are one class. Repeated rows are one document. An empty table gives no rows.
+    texts are one class. Repeated rows are one document, other columns are ignored, and an empty table
+    gives no rows.
     """
     return _classes(docs, copies).select(
         id_of("place").alias("doc_id"),
@@ -96,3 +99,23 @@ def drop_near_duplicates(docs: DataFrame, copies: NearCopies = NearCopies()) ->
     later = _classes(docs, copies).where(F.col("place") != F.col("first"))
     rows, found = with_findings(docs, later.select(F.col("place").alias("key"), "first"))
     return rows.where(F.col(found).isNull()).drop(found)
+
+
+def drop_remnants_of_copies(docs: DataFrame, uncut: DataFrame, copies: NearCopies = NearCopies()) -> DataFrame:
+    """Like `drop_near_duplicates`, for documents that have lost lines since they were as in `uncut`.
+
+    Cutting repeated lines leaves of a near copy just the lines that were edited, which no longer resemble
+    the original. So of the documents whose uncut texts are one class, too, only the first stays. A document
+    counts as cut from the text with its id if that has its first line. One without an id is judged as it is.
+    """
+    classes = near_duplicate_classes(uncut, copies).where(F.col("class_size") > 1)
+    classes = save_step(classes.groupBy("doc_id").agg(F.min("class_id").alias("class_id")))
+
+    def lines(texts: DataFrame, line: Column) -> DataFrame:
+        chosen = sieved(texts.select("doc_id", "text"), classes, "doc_id").select("doc_id", line.alias("line"))
+        return chosen.select(F.col("doc_id").cast("bigint"), F.xxhash64("line"))
+
+    remnants = lines(docs, F.substring_index("text", "\n", 1)).intersect(lines(uncut, F.explode(F.split("text", "\n"))))
+    members = save_step(classes.join(remnants, "doc_id", "left_semi"))
+    later = save_step(members.select("doc_id").subtract(members.groupBy("class_id").min("doc_id").drop("class_id")))
+    return lookup_join(drop_near_duplicates(docs, copies), later, "doc_id", "left_anti")

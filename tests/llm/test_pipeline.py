@@ -17,6 +17,7 @@ WRITER = Writer(8)
 LANGS = ["en", "en", "en", "en", "de", "fr", "es"] * 8
 CLEAN = [(number, f"{WRITER.text(90, lang)}\n{WRITER.text(90, lang)}", lang) for number, lang in enumerate(LANGS)]
 OWN_LINE = WRITER.text(60)
+MANY_LINES = "\n".join(WRITER.text(30) for _ in range(12))
 ROWS = [
     *CLEAN,
     CLEAN[3],
@@ -27,6 +28,9 @@ ROWS = [
     (104, WRITER.edited(CLEAN[2][1], 30, 130)),
     (105, WRITER.text(4000), None),
     (None, WRITER.text(80)),
+    (106, MANY_LINES),
+    (107, WRITER.edited(MANY_LINES, 100)),
+    (108, f"{WRITER.text(19)}\n{CLEAN[7][1].splitlines()[0]}\n{CLEAN[8][1].splitlines()[0]}"),
 ]
 
 
@@ -60,8 +64,8 @@ def ids(rows):
 
 def test_each_filter_drops_its_own_cases_and_nothing_else(stages):
     assert ids(ROWS) - ids(stages["quality_rules"]) == {100: 1, 101: 1}
-    assert ids(stages["quality_rules"]) - ids(stages["line_dedup"]) == {3: 1, 102: 1}
-    assert ids(stages["line_dedup"]) - ids(stages["near_dedup"]) == {104: 1}
+    assert ids(stages["quality_rules"]) - ids(stages["line_dedup"]) == {3: 1, 102: 1, 108: 1}
+    assert ids(stages["line_dedup"]) - ids(stages["near_dedup"]) == {104: 1, 107: 1}
     assert [(row.text, row.n_chars) for row in stages["near_dedup"] if row.doc_id == 103] == [(OWN_LINE, len(OWN_LINE))]
 
 
@@ -72,6 +76,12 @@ def test_mixing_favours_the_small_languages_and_every_copy_is_packed(stages):
     assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in stages["packing"])
 
 
+@pytest.mark.parametrize(("name", "expected"), [("line_dedup", 4), ("near_dedup", 3), ("mixing", 4), ("packing", 4)])
+def test_a_later_stage_takes_null_and_empty_texts_and_ids_that_the_corpus_gave_to_others(spark, folder, name, expected):
+    docs = documents(spark, [(100, None), (101, ""), (106, WRITER.text(40)), (107, WRITER.text(40))])
+    assert dict(corpus_pipeline.STAGES)[name](spark, docs, folder).count() == expected
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, [])).collect() == []
 
