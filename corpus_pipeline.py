@@ -15,9 +15,9 @@ from hourloom.functions.columns import unused_name
 from hourloom.llm.documents import SPACE
 from hourloom.llm.lines import remove_repeated_lines
 from hourloom.llm.mixing import mix
-from hourloom.llm.near_duplicates import drop_near_duplicates
+from hourloom.llm.near_duplicates import drop_remnants_of_copies
 from hourloom.llm.packing import pack_documents
-from hourloom.llm.quality import keep_quality
+from hourloom.llm.quality import QualityRules, keep_quality
 from hourloom.llm.queries import MIXTURE, PACKING, TOKENIZER, domain_examples, piece_digests, read_table
 from hourloom.llm.steps import save_step
 from hourloom.llm.tokens import tokenizer_path
@@ -34,19 +34,24 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that are within one edit of an earlier line, and bring `n_chars` up to date.
 
-    A document that loses every word goes; one that had none stays. Repeated rows become one.
+    A document goes if the cut leaves it fewer words than the quality rules ask for. One that loses no line
+    stays, even if it is null or empty. Repeated rows become one.
     """
     report = unused_name("lines", docs.columns)
     changed = F.col(report)["n_exact_removed"] + F.col(report)["n_near_removed"] > 0
-    rows = remove_repeated_lines(docs, report=report).where(~changed | F.col("text").rlike(f"[^{SPACE}]"))
+    long_enough = F.col("text").rlike(rf"\A(?:[{SPACE}]*+[^{SPACE}]++){{{QualityRules.min_words}}}")
+    rows = remove_repeated_lines(docs, report=report).where(~changed | long_enough)
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
     return rows.drop(report)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies. Texts without words are one group."""
-    return drop_near_duplicates(docs)
+    """Keep the first document of each group of near copies, as they are now or were before lines were cut.
+
+    Texts without words are one group.
+    """
+    return drop_remnants_of_copies(docs, read_table(spark, sf_dir, "documents"))
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
