@@ -2,27 +2,30 @@
 
 A vector is described by its nearest pivots, in order, and is posted in the inverted files of the first
 few. A query reads the files of its own nearest pivots, ranks their vectors by the footrule distance
-between the two orders, and computes exact inner products for the best of them.
+between the two orders, and computes exact inner products for the best of them. One limit on that distance
+holds across all files, and a vector counts only in the first file that the query finds it in.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourloom.llm.steps import bounded_sample, save_counted_step, save_step
 
+log = logging.getLogger(__name__)
+
 _HITS = pa.schema(
-    {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "probe": pa.int32(), "depth": pa.float64()}
+    {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "probe": pa.int32(), "footrule": pa.int32()}
 )
-_RERANK_SHARES = (1 / 32, 1 / 16, 1 / 8, 1 / 4, 1 / 2, 1.0)
-# The cost of a footrule distance, as a share of the cost of an exact score.
-_FOOTRULE_COST = 0.25
+_ANY_FOOTRULE = 1 << 16
 _ROWS_AT_ONCE = 1024
 
 
@@ -46,10 +49,10 @@ class IndexShape:
 
 @dataclass(frozen=True)
 class Effort:
-    """A query reads the files of `probes` pivots and scores the best `rerank_share` of each exactly."""
+    """A query reads the files of `probes` pivots and scores their vectors exactly up to a `footrule` distance."""
 
     probes: int
-    rerank_share: float
+    footrule: int
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -96,27 +99,34 @@ def footrule_distances(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return length * (length + 1) - 2 * shared
 
 
-def _search_tile(visits: pa.Table, postings: pa.Table, k: int, rerank_share: float) -> pa.Table:
-    """Each visiting query's best `k` in a part of a file. `depth` is the least share that would find the hit."""
+def _search_tile(
+    visits: pa.Table, postings: pa.Table, k: int, shape: IndexShape, footrule: int, scored: Accumulator
+) -> pa.Table:
+    """Each visiting query's best `k` in a part of a file, each with the least `footrule` limit that would find it."""
     if not len(visits) or not len(postings):
         return _HITS.empty_table()
     postings = postings.sort_by("vec_id")
     ids, vectors = postings["vec_id"].to_numpy(), _matrix(postings["embedding"]).astype(np.float64)
     query_ids, queries = visits["query_id"].to_numpy(), _matrix(visits["query"]).astype(np.float64)
-
-    distances = footrule_distances(_matrix(visits["query_order"]), _matrix(postings["order"]))
-    shortlists = np.argsort(distances, axis=1, kind="stable")[:, : max(k + 1, math.ceil(rerank_share * len(ids)))]
-    # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
-    scores = np.array(
-        [np.einsum("ij,j", vectors[rows], query) for rows, query in zip(shortlists, queries, strict=True)]
-    )
-
-    best = np.lexsort((shortlists, -scores))[:, : k + 1]
-    found = ids[np.take_along_axis(shortlists, best, axis=1)]
-    visit, place = np.nonzero(found != query_ids[:, None])
-    positions = best[visit, place]
-    depths = np.where(positions <= k, 0, (positions + 1) / len(ids))
-    columns = query_ids[visit], found[visit, place], scores[visit, positions], visits["probe"].to_numpy()[visit], depths
+    orders, read_before = _matrix(postings["order"]), visits["read_before"].combine_chunks()
+
+    read = np.zeros((len(visits), shape.max_pivots), bool)
+    read[read_before.value_parent_indices().to_numpy(), read_before.flatten().to_numpy()] = True
+    unseen = ~read[:, orders[:, : shape.postings]].any(axis=2) & (ids != query_ids[:, None])
+    distances = footrule_distances(_matrix(visits["query_order"]), orders).astype(np.int32)
+    hits = []
+    for visit, must_fill in enumerate(visits["must_fill"].to_pylist()):
+        rows, own = np.flatnonzero(unseen[visit]), distances[visit]
+        if must_fill:
+            own[rows[np.argsort(own[rows], kind="stable")[:k]]] = 0
+        rows = rows[own[rows] <= footrule]
+        # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
+        scores = np.einsum("ij,j", vectors[rows], queries[visit])
+        best = np.argsort(-scores, kind="stable")[:k]
+        hits.append((np.full(len(best), visit), rows[best], scores[best]))
+        scored.add(len(rows))
+    visit, row, score = map(np.concatenate, zip(*hits, strict=True))
+    columns = query_ids[visit], ids[row], score, visits["probe"].to_numpy()[visit], distances[visit, row]
     return pa.table(list(columns), schema=_HITS)
 
 
@@ -126,10 +136,13 @@ class PermutationIndex:
     Rows take no part, as vectors or as queries, if their id is null, or their embedding is null, zero,
     holds a null or non-finite value, or is not of the commonest length. Of rows with one id, the
     embedding that sorts first counts. Other columns are ignored. An empty table finds nothing.
+
+    `scored.value` counts the exact scores that searches have computed so far, their trials left aside.
     """
 
     def __init__(self, vectors: DataFrame, shape: IndexShape = IndexShape()):
         self.shape, self._spark = shape, vectors.sparkSession
+        self.scored = self._spark.sparkContext.accumulator(0)
         usable = save_step(_usable(vectors))
         lengths = usable.groupBy(F.size("embedding").alias("length")).count()
         self.dimension, self.size = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
@@ -164,15 +177,19 @@ class PermutationIndex:
         """One row per query and file to read. It reads so many that even the smallest files would hold `k` others."""
         enough = np.searchsorted(np.cumsum(np.sort(self._file_sizes)), (k + 1) * self.shape.postings) + 1
         probes = min(max(probes, int(enough)), len(self.pivots))
-        return save_step(self._with_order(queries, max(probes, self._prefix))).select(
+        ordered = save_step(self._with_order(queries, max(probes, self._prefix)))
+        return ordered.select("*", F.posexplode(F.slice("order", 1, probes)).alias("probe", "pivot")).select(
             F.col("vec_id").alias("query_id"),
             F.col("embedding").alias("query"),
             F.slice("order", 1, self._prefix).alias("query_order"),
-            F.posexplode(F.slice("order", 1, probes)).alias("probe", "pivot"),
+            "probe",
+            "pivot",
+            F.slice("order", 1, F.col("probe")).alias("read_before"),
+            (F.col("probe") < int(enough)).alias("must_fill"),
         )
 
-    def _hits(self, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
-        """Each query's best `k` with their `rank`, once for every file that they were found in."""
+    def _hits(self, queries: DataFrame, k: int, effort: Effort, scored: Accumulator) -> DataFrame:
+        """Each query's best `k` with their `rank`."""
         visits = self._visits(queries, k, effort.probes)
         cuts = np.maximum(1, np.ceil(self._file_sizes / self.shape.tile_vectors)).astype(np.int64)
         files = self._spark.createDataFrame(pa.table({"pivot": np.arange(len(cuts), dtype=np.int32), "columns": cuts}))
@@ -186,24 +203,26 @@ class PermutationIndex:
             return spread.toDF(*spread.columns).groupBy("pivot", "rows", "columns")
 
         tiles = tiled(visits, "query_id", "rows", "columns").cogroup(tiled(self.postings, "vec_id", "columns", "rows"))
-        share = effort.rerank_share
+        shape, footrule = self.shape, effort.footrule
         hits = tiles.applyInArrow(
-            lambda visiting, posted: _search_tile(visiting, posted, k, share),
-            "query_id bigint, vec_id bigint, score double, probe int, depth double",
+            lambda visiting, posted: _search_tile(visiting, posted, k, shape, footrule, scored),
+            "query_id bigint, vec_id bigint, score double, probe int, footrule int",
         )
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return hits.withColumn("rank", F.dense_rank().over(nearest_first)).where(F.col("rank") <= k)
+        return hits.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
 
     def _least_effort(self, trials: DataFrame, k: int, recall: float) -> Effort:
-        """Score the trial queries against every vector, and see how far a search must go to find their true best."""
-        truth = self._hits(trials, k, Effort(len(self.pivots), 1.0)).toArrow().to_pandas()
-        wanted = math.ceil(recall * truth.groupby(["query_id", "vec_id"]).ngroups)
-        efforts = []
-        for share in _RERANK_SHARES:
-            first_found = np.sort(truth[truth["depth"] <= share].groupby(["query_id", "vec_id"])["probe"].min())
-            if len(first_found) >= wanted:
-                efforts.append(Effort(int(first_found[:wanted].max(initial=0)) + 1, share))
-        return min(efforts, key=lambda effort: effort.probes * (_FOOTRULE_COST + effort.rerank_share))
+        """Score the trial queries against every vector, and see how far a search must go to find their true best.
+
+        Half of the neighbours that may be missed are left to unread files, and the rest to the footrule limit.
+        """
+        everything, uncounted = Effort(len(self.pivots), _ANY_FOOTRULE), self._spark.sparkContext.accumulator(0)
+        truth = self._hits(trials, k, everything, uncounted).toArrow()
+        probes, footrules = truth["probe"].to_numpy(), truth["footrule"].to_numpy()
+        last = np.sort(probes)[: math.ceil((1 + recall) / 2 * len(truth))].max(initial=0)
+        limit = np.sort(footrules[probes <= last])[: math.ceil(recall * len(truth))].max(initial=0)
+        log.info("a query reads %d of %d files, and scores up to a footrule of %d", last + 1, len(self.pivots), limit)
+        return Effort(int(last) + 1, int(limit))
 
     def search(self, queries: DataFrame, k: int, recall: float = 0.95, trial_queries: int = 128) -> DataFrame:
         """Each query's `k` nearest found, or all if there are fewer: `query_id`, `rank`, `vec_id`, `score`.
@@ -211,11 +230,11 @@ class PermutationIndex:
         `queries` has the columns of the indexed table; a query never finds its own id. The score is the
         inner product in double precision, and ties go to the smaller id.
 
-        How many files to read and how much of each to rerank is measured, not guessed: it is the least
-        effort that finds `recall` of the brute-force neighbours of up to `trial_queries` of the queries.
+        How many files to read and how far to rerank is measured, not guessed: it is just enough
+        effort to find `recall` of the brute-force neighbours of up to `trial_queries` of the queries.
         """
         if not self.size:
             return self._spark.range(0).selectExpr("id AS query_id", "int(id) AS rank", "id AS vec_id", "0D AS score")
         queries, size = save_counted_step(_usable(queries).where(F.size("embedding") == self.dimension))
         effort = self._least_effort(bounded_sample(queries, size["n_rows"], trial_queries, "vec_id"), k, recall)
-        return self._hits(queries, k, effort).select("query_id", "rank", "vec_id", "score").distinct()
+        return self._hits(queries, k, effort, self.scored).select("query_id", "rank", "vec_id", "score")

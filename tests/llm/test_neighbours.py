@@ -44,8 +44,10 @@ def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
         (4, None), (5, [0, 0]), (6, [1, None]), (7, [math.nan, 1]), (8, [math.inf, 1]), (9, []), (10, [1, 1, 1])
     ]
     table = vectors_of(spark, [*usable, *unusable, (None, [1, 1])])
-    found = PermutationIndex(table).search(table.where("vec_id = 0 OR vec_id > 3"), 20)
+    index = PermutationIndex(table)
+    found = index.search(table.where("vec_id = 0 OR vec_id > 3"), 20)
     assert rows_of(found) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -1.0)]
+    assert index.postings.count() == 8 and index.scored.value == 3
 
 
 def test_empty_tables_find_nothing(spark):
