@@ -14,7 +14,7 @@ from hourloom.llm.documents import document_key, id_of, valid_text, with_finding
 from hourloom.llm.hashing import GOLDEN, FoldedWords, Shingler, fan_out, fingerprint
 from hourloom.llm.linking import Banding, copy_classes
 from hourloom.llm.sieve import sieved
-from hourloom.llm.steps import save_step
+from hourloom.llm.steps import save_result, save_step
 from hourloom.llm.workers import batch_function
 from hourloom.operators.joins import lookup_join
 
@@ -108,14 +108,18 @@ def drop_remnants_of_copies(docs: DataFrame, uncut: DataFrame, copies: NearCopie
     the original. So of the documents whose uncut texts are one class, too, only the first stays. A document
     counts as cut from the text with its id if that has its first line. One without an id is judged as it is.
     """
-    classes = near_duplicate_classes(uncut, copies).where(F.col("class_size") > 1)
-    classes = save_step(classes.groupBy("doc_id").agg(F.min("class_id").alias("class_id")))
+
+    def uncut_classes() -> DataFrame:
+        copied = near_duplicate_classes(uncut, copies).where(F.col("class_size") > 1)
+        return copied.groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
 
     def lines(texts: DataFrame, line: Column) -> DataFrame:
         chosen = sieved(texts.select("doc_id", "text"), classes, "doc_id").select("doc_id", line.alias("line"))
         return chosen.select(F.col("doc_id").cast("bigint"), F.xxhash64("line"))
 
-    remnants = lines(docs, F.substring_index("text", "\n", 1)).intersect(lines(uncut, F.explode(F.split("text", "\n"))))
+    classes = save_result(docs.sparkSession, uncut_classes)
+    first_line, any_line = F.substring_index("text", "\n", 1), F.explode(F.split("text", "\n"))
+    remnants = lines(docs, first_line).intersect(lines(uncut, any_line))
     members = save_step(classes.join(remnants, "doc_id", "left_semi"))
     later = save_step(members.select("doc_id").subtract(members.groupBy("class_id").min("doc_id").drop("class_id")))
     return lookup_join(drop_near_duplicates(docs, copies), later, "doc_id", "left_anti")

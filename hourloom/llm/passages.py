@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourloom.functions.numbers import or_zero
 from hourloom.llm.documents import document_key, valid_text, with_findings, with_texts
 from hourloom.llm.hashing import FoldedWords, Shingler, fingerprint, odd_constants, word_bounds
 from hourloom.llm.linking import Banding, copy_classes
 from hourloom.llm.sieve import sieved_join
-from hourloom.llm.steps import save_step
+from hourloom.llm.steps import save_result, save_step
 from hourloom.llm.workers import batch_function
-from hourloom.operators.joins import lookup_join
+from hourloom.operators.joins import lookup_join, stack_named
 
 _SURVEY = """
     starts array<int>, ends array<int>, fingerprints array<bigint>, buckets array<bigint>,
@@ -132,12 +134,12 @@ def _repeated_runs(docs: DataFrame, surveys: DataFrame, shingler: Shingler) -> D
     Only a stretch whose seed is in two documents can hold one. Later copies of a whole stretch go at once.
     Where the stretches of a seed differ, as at the ends of a passage, their first holders are compared run by run.
     """
-    holders = F.min("key.id").alias("first"), F.max("key.id").alias("last")
-    shared, earlier = F.col("first") < F.col("last"), F.col("first") < F.col("key.id")
+    several = (F.min(F.xxhash64("key")) < F.max(F.xxhash64("key"))).alias("shared")
+    holders, shared, earlier = [F.min("key").alias("first"), several], F.col("shared"), F.col("first") < F.col("key")
 
     zipped = F.arrays_zip("stretch_starts", "stretch_ends", "seeds", "stretches")
     uses = surveys.select("key", F.inline(zipped).alias("start", "end", "seed", "stretch"))
-    seeds = uses.groupBy("seed").agg(*holders, (F.min("stretch") < F.max("stretch")).alias("varies"))
+    seeds = uses.groupBy("seed").agg(several, (F.min("stretch") < F.max("stretch")).alias("varies"))
     seeded = save_step(sieved_join(uses, save_step(seeds.where(shared).select("seed", "varies")), "seed").drop("seed"))
     stretches = save_step(lookup_join(seeded, seeded.groupBy("stretch").agg(*holders), "stretch").drop("stretch"))
 
@@ -170,11 +172,29 @@ def _merged(spans: list[dict]) -> list[tuple[int, int]]:
     return merged
 
 
-def _cut(text: str | None, spans: list[dict] | None) -> tuple[str, list[tuple[int, int]]] | None:
-    """The text without the spans of words, and the spans. Of the white space around a span, more lines win."""
-    if not spans:
+def _spans(docs: DataFrame, repeats: Repeats) -> DataFrame:
+    """Per document that has a repeat, its `paragraphs` and `runs` that came earlier elsewhere."""
+    spark, surveyor = docs.sparkSession, _Surveyor(repeats)
+    survey = batch_function(surveyor, _SURVEY, _BYTES_AT_ONCE)
+    surveys = docs.select(document_key().alias("key"), survey(valid_text()).alias("survey"))
+    surveys = save_step(surveys.select("key", "survey.*"))
+    found = {
+        "paragraphs": save_result(spark, lambda: _repeated_paragraphs(docs, surveys, surveyor, repeats.threshold)),
+        "runs": _repeated_runs(docs, surveys, surveyor.long_shingler),
+    }
+    later = F.when(F.col("earlier"), F.struct("start", "end"))
+    lists = [F.collect_list(F.when(F.col("step") == step, later)).alias(step) for step in found]
+    return stack_named(found, "step").groupBy("key").agg(*lists)
+
+
+def _cut(text: str | None, paragraphs: list[dict] | None, runs: list[dict] | None) -> tuple | None:
+    """The text without the spans of words, the spans, and the words of the paragraphs among them.
+
+    Of the white space around a span, more lines win.
+    """
+    if text is None:
         return None
-    raw, spans = text.encode(), _merged(spans)
+    raw, spans = text.encode(), _merged(paragraphs + runs)
     word_starts, word_ends = word_bounds(raw)
     kept, position = [], 0
     for start, end in spans:
@@ -184,7 +204,7 @@ def _cut(text: str | None, spans: list[dict] | None) -> tuple[str, list[tuple[in
             gaps = (raw[word_ends[word - 1] : word_starts[word]] for word in (start, end))
             kept.append(max(gaps, key=lambda gap: gap.count(b"\n")))
         position = word_starts[end] if end < len(word_starts) else len(raw)
-    return b"".join([*kept, raw[position:]]).decode(), spans
+    return b"".join([*kept, raw[position:]]).decode(), spans, sum(b - a for a, b in _merged(paragraphs))
 
 
 def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats(), report: str = "passages") -> DataFrame:
@@ -192,34 +212,28 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats(), repo
 
     Paragraphs that share a MinHash band are verified by exact Jaccard similarity and clustered; all but
     the first of a cluster go, also within a document. A passage pasted into the middle of a paragraph
-    hardly changes that similarity, so an exact check follows: every run of `min_words` words that a
-    document of a smaller id has is cut too, so a verbatim passage goes from its first word to its last.
+    hardly changes that similarity, so an exact check follows: every run of `min_words` words that an
+    earlier document has is cut too, so a verbatim passage goes from its first word to its last.
     Case and the kind of white space do not count.
 
     The struct `report`, which replaces a column of that name, has `has_repeat` (true for the first
     holder of a passage too), `n_removed_words`, and `removed`: the word ranges [start, end) of the old text.
+    Of those words, MinHash found `n_paragraph_words`, and only the exact check `n_run_words`.
 
     Null, empty and short texts stay as they are; a text that loses every word becomes empty. Texts of any
-    length are read whole. A null id comes last. Repeated rows are one document. An empty table gives no rows.
+    length are read whole. A null id comes last, and different texts with one id are ordered by their hashes.
+    Repeated rows are one document. An empty table gives no rows.
     """
-    surveyor = _Surveyor(repeats)
-    survey = batch_function(surveyor, _SURVEY, _BYTES_AT_ONCE)
-    surveys = docs.select(document_key().alias("key"), survey(valid_text()).alias("survey"))
-    surveys = save_step(surveys.select("key", "survey.*"))
-
-    paragraphs = _repeated_paragraphs(docs, surveys, surveyor, repeats.threshold)
-    runs = _repeated_runs(docs, surveys, surveyor.long_shingler)
-    later = F.collect_list(F.when(F.col("earlier"), F.struct("start", "end"))).alias("spans")
-    spans = save_step(paragraphs.unionByName(runs).groupBy("key").agg(later))
-
-    rows, found = with_findings(docs, spans)
+    rows, found = with_findings(docs, save_result(docs.sparkSession, lambda: _spans(docs, repeats)))
     ranges = "array<struct<start int, end int>>"
-    cut = batch_function(lambda texts, wanted: map(_cut, texts, wanted), f"text string, removed {ranges}")
-    spans = F.col(found)["spans"]
-    outcome = cut(F.when(F.size(spans) > 0, valid_text()), spans).alias("cut")
+    cut = batch_function(partial(map, _cut), f"text string, removed {ranges}, paragraph_words bigint")
+    spans = F.col(found)["paragraphs"], F.col(found)["runs"]
+    outcome = cut(F.when(F.size(F.concat(*spans)) > 0, valid_text()), *spans).alias("cut")
     rows = rows.withColumn(found, F.struct(F.col(found).isNotNull().alias("has_repeat"), outcome))
 
     removed = F.coalesce(f"{found}.cut.removed", F.array().cast(ranges))
     words = F.aggregate(removed, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
-    details = F.struct(f"{found}.has_repeat", words.alias("n_removed_words"), removed.alias("removed"))
+    in_paragraphs = or_zero(f"{found}.cut.paragraph_words")
+    counts = {"n_removed_words": words, "n_paragraph_words": in_paragraphs, "n_run_words": words - in_paragraphs}
+    details = F.struct(f"{found}.has_repeat", *[n.alias(name) for name, n in counts.items()], removed.alias("removed"))
     return rows.withColumns({"text": F.coalesce(f"{found}.cut.text", "text"), report: details}).drop(found)

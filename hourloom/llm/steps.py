@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from contextlib import AbstractContextManager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourloom.session import configure, setting
-from hourloom.storage import materialize, materialize_measured, scratch_folder
+from hourloom.storage import brief_scratch_folder, materialize, materialize_measured, scratch_folder
+
+# Where steps go that are needed only until some result is saved.
+_WORK_FOLDER: ContextVar[str | None] = ContextVar("work_folder", default=None)
 
 
 def _freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
@@ -23,13 +28,13 @@ def save_step(rows: DataFrame) -> DataFrame:
     Nothing can need the step's shuffle files after that, so Spark is told to free them at once.
     """
     with _freeing_shuffles(rows.sparkSession):
-        return materialize(rows)
+        return materialize(rows, _WORK_FOLDER.get())
 
 
 def save_counted_step(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `save_step`, but also return the given aggregates, and `n_rows`."""
     with _freeing_shuffles(rows.sparkSession):
-        return materialize_measured(rows, n_rows=F.count("*"), **measures)
+        return materialize_measured(rows, _WORK_FOLDER.get(), n_rows=F.count("*"), **measures)
 
 
 def save_bucketed_step(rows: DataFrame, key: str) -> DataFrame:
@@ -37,13 +42,24 @@ def save_bucketed_step(rows: DataFrame, key: str) -> DataFrame:
     spark, table = rows.sparkSession, f"step_{uuid.uuid4().hex}"
     with _freeing_shuffles(spark):
         writer = rows.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
-        writer.saveAsTable(table, "parquet", path=f"{scratch_folder(spark, 'step')}/rows")
+        writer.saveAsTable(table, "parquet", path=f"{_WORK_FOLDER.get() or scratch_folder(spark, 'step')}/{table}")
     stored = spark.table(table)
     # The scan knows its buckets by now, and the files of an external table outlast it.
     spark.sql(f"DROP TABLE {table}")
     return stored
 
 
+def save_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Save what `compute` returns, and free all the steps that it saved on the way."""
+    with brief_scratch_folder(spark, "work") as folder:
+        outer = _WORK_FOLDER.set(folder)
+        try:
+            rows = compute()
+        finally:
+            _WORK_FOLDER.reset(outer)
+        return save_step(rows)
+
+
 def lot(*values: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on the values, so a retried task draws it again."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)

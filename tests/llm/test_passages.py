@@ -5,7 +5,8 @@ from collections import defaultdict
 import pytest
 
 from hourloom.llm.passages import remove_repeated_passages
-from tests.llm.corpus import Writer, documents, keeps_clashing_columns
+from tests.llm.corpus import Writer, documents, keeps_clashing_columns, shingle_counts, smallest_linked
+from tests.support import rows_of
 
 WRITER = Writer(5)
 PARAGRAPH, SHORT, PASSAGE, OWN = WRITER.text(45), WRITER.text(10), WRITER.text(51), WRITER.text(30)
@@ -79,5 +80,29 @@ def test_exactly_the_words_in_runs_that_an_earlier_document_has_are_cut(spark):
         assert row.passages.has_repeat == any(len(holders[run]) > 1 for run in own)
 
 
+def test_paragraph_clusters_are_those_of_comparing_every_two_paragraphs(spark):
+    writer = Writer(9)
+    originals = [writer.text(120) for _ in range(8)]
+    texts = [writer.edited(text, *writer.random.sample(range(120), edits)) for edits in range(5) for text in originals]
+    shingles = [set(shingle_counts(text)) for text in texts]
+
+    def similar(one, other):
+        return len(shingles[one] & shingles[other]) >= 0.8 * len(shingles[one] | shingles[other])
+
+    first = smallest_linked(list(range(len(texts))), similar)
+    reports = dict(remove_repeated_passages(documents(spark, enumerate(texts))).select("doc_id", "passages").collect())
+    assert {number: report.n_paragraph_words for number, report in reports.items()} == {
+        number: 0 if first[number] == number else 120 for number in first
+    }
+    assert 8 < len(set(first.values())) < 32 and any(report.n_run_words for report in reports.values())
+
+
+def test_different_texts_with_one_id_or_none_are_compared_and_the_report_replaces_its_column(spark):
+    shared = {1: PASSAGE, None: OWN}
+    docs = documents(spark, [(key, f"{WRITER.text(60)} {n} {shared[key]} {n}") for key in shared for n in "ab"])
+    result = remove_repeated_passages(docs.withColumn("passages", docs.lang))
+    assert rows_of(result, "doc_id", "passages.n_run_words") == [(None, 0), (None, 30), (1, 0), (1, 51)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
