@@ -49,6 +49,14 @@ def test_the_mixed_corpus_has_the_planned_copies_under_any_partitioning(spark, r
     assert keeps_clashing_columns(mixed)
 
 
+def test_the_many_copies_of_a_rare_domains_document_are_made_by_several_tasks(spark):
+    rows, mixture = ROWS[:60] + ROWS[99:100], Mixture({"en": 1, "fr": 1}, tokens=200_000)
+    planned = dict(mixing_rates(documents(spark, rows), examples(spark), mixture).select("doc_id", "copies").collect())
+    made = mix(documents(spark, rows), examples(spark), mixture).selectExpr("doc_id", "spark_partition_id()").collect()
+    assert Counter(doc_id for doc_id, _ in made) == planned and planned[99] > 600
+    assert max(Counter(made).values()) < planned[99] / 2
+
+
 def fitted(spark, members, weights, **options):
     table = small_table(spark, members, "n_tokens bigint, posterior array<double>")
     return np.array([row.rate for row in fit_rates(table, weights, Mixture({"any": 1}, **options)).collect()])
@@ -61,6 +69,15 @@ def test_soft_members_meet_targets_that_need_rates_of_zero(spark):
     assert rates[0] == 0
 
 
+def test_rates_that_no_bound_holds_back_are_the_least_squares_solution_nearest_to_one(spark):
+    random = np.random.default_rng(0)
+    tokens, posteriors, weights = random.integers(5, 50, 40), random.dirichlet([1, 1, 1], 40), [0.4, 0.35, 0.25]
+    design = (posteriors * np.sqrt(tokens)[:, None]).T
+    shift = np.linalg.lstsq(design, np.multiply(weights, tokens.sum()) - tokens @ posteriors)[0]
+    rates = fitted(spark, list(zip(tokens.tolist(), posteriors.tolist(), strict=True)), weights)
+    assert np.sort(rates) == pytest.approx(np.sort(1 + shift / np.sqrt(tokens)), abs=2e-3)
+
+
 def test_a_small_domain_is_repeated_as_often_as_its_target_needs(spark):
     rates = fitted(spark, [(98, [1.0, 0.0]), (2, [0.0, 1.0])], [0.8, 0.2])
     assert sorted(rates) == pytest.approx([80 / 98, 10], abs=1e-3)

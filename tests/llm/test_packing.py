@@ -46,6 +46,28 @@ def test_pieces_go_where_they_fit_best_and_the_fullest_window_makes_room():
     assert [[piece.length for piece in held] for held in closed + windows.leftovers()] == [[7, 2], [6, 4], [10], [5]]
 
 
+@settings(max_examples=300)
+@given(st.lists(st.integers(1, 10)), st.integers(1, 4))
+def test_placement_equals_trying_every_window_and_ties_go_to_the_oldest(lengths, limit):
+    def fill(window):
+        return sum(lengths[number] for number in window)
+
+    unfinished, closed = [], []
+    for number, length in enumerate(lengths):
+        window = max((window for window in unfinished if fill(window) + length <= 10), key=fill, default=[])
+        if not window and length < 10 and len(unfinished) == limit:
+            closed.append(max(unfinished, key=fill))
+        unfinished += [] if window else [window]
+        window.append(number)
+        closed += [window] if fill(window) == 10 else []
+        unfinished = [window for window in unfinished if window not in closed]
+
+    windows = OpenWindows(10, limit)
+    placed = list(windows.place(Piece(number, 0, length, length, b"") for number, length in enumerate(lengths)))
+    assert [[piece.doc_id for piece in held] for held in placed] == closed
+    assert sorted([piece.doc_id for piece in held] for held in windows.leftovers()) == unfinished
+
+
 @pytest.fixture(scope="module")
 def pieces(spark):
     return pack_documents(documents(spark, ROWS, partitions=3), tokenizer_file(), PACKING).collect()
