@@ -8,6 +8,8 @@ table passes through every stage, texts of any length are read whole, and a null
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from hourloom.llm.near_duplicates import drop_remnants_of_copies
 from hourloom.llm.packing import pack_documents
 from hourloom.llm.quality import QualityRules, keep_quality
 from hourloom.llm.queries import MIXTURE, PACKING, TOKENIZER, domain_examples, piece_digests, read_table
-from hourloom.llm.steps import save_step
+from hourloom.llm.steps import save_result
 from hourloom.llm.tokens import tokenizer_path
 
 
@@ -80,5 +82,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each one's result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = save_step(stage(spark, docs, sf_dir))
+        docs = save_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
