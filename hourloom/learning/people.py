@@ -9,17 +9,18 @@ what each kind of clue is worth.
 from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.entries.lookups import is_plan_id
 from hourloom.functions.columns import names_where, with_columns_once
-from hourloom.functions.numbers import total
+from hourloom.functions.numbers import or_zero, total
 from hourloom.functions.text import unaccent
 from hourloom.learning.features import words
 from hourloom.learning.logistic import fit_logistic, with_probability
 from hourloom.operators.dedupe import keep_first
 from hourloom.operators.joins import lookup_join, stack
+from hourloom.operators.numbering import number_rows
 from hourloom.storage import materialize
 
 CLUE_KINDS = ("name", "near_name", "short_name", "name_part", "project")
@@ -29,7 +30,7 @@ _FEATURES = [f"{kind}_{measure}" for kind in CLUE_KINDS for measure in ("share",
 _PENALTY = 0.5
 # Up to this many equally used names count in full. More are the sign of an account that several people share.
 _OWN_NAMES = 3
-# A clue that fits more people is joined in pairs with other such clues. That changes the work, not the result.
+# A clue that fits more people is common, and leads to groups of people. That changes the work, not the result.
 _FEW_PEOPLE = 64
 # The users of one pair of clues are dealt to this many tasks.
 _SALTS = 8
@@ -86,40 +87,67 @@ def _clue_pairs(clues: DataFrame, owner: str) -> DataFrame:
     return pairs.select(owner, F.xxhash64("one", "other").alias("pair"))
 
 
-def _candidates(weighed: DataFrame, holders: DataFrame, common: Column) -> DataFrame:
-    """Every `user_id` and `person_id` that share a clue, unless all that they share is one `common` clue."""
-    by_rare = lookup_join(weighed.where(~common), holders.where(~common).drop("fits"), _CLUE, "inner")
-    users = _clue_pairs(weighed.where(common), "user_id").withColumn("salt", F.pmod(F.hash("user_id"), F.lit(_SALTS)))
-    persons = _clue_pairs(holders.where(common), "person_id").withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
-    return stack([by_rare, users.join(persons, ["pair", "salt"])]).select("user_id", "person_id").distinct()
+def _peer_groups(holders: DataFrame) -> DataFrame:
+    """Each `person_id` in the group of all who have the same clues: its `first` member, `size` and their `place`."""
+    digest = F.array(*[F.bit_xor(F.xxhash64(F.lit(lane), *_CLUE)) for lane in range(2)]).cast("string")
+    signed = holders.groupBy("person_id").agg(digest.alias("clues"))
+    groups = signed.groupBy("clues").agg(F.min("person_id").alias("first"), F.count("*").alias("size"))
+    members = lookup_join(signed, groups, "clues").drop("clues")
+    return materialize(number_rows(members, ["person_id"], "place", within=["first"]))
 
 
-def _others(weighed: DataFrame, holders: DataFrame, shared: DataFrame) -> DataFrame:
-    """Per clue of a user, the `people` it fits who are not in `shared`, and the least `person_id` of them."""
-    key = ["user_id", *_CLUE]
-    reached = shared.groupBy(key).agg(F.collect_list("place").alias("taken"))
-    taken = F.coalesce("taken", F.array().cast("array<int>"))
-    first_free = F.array_min(F.array_except(F.sequence(F.lit(1), F.size(taken) + 1), taken))
-    rest = weighed.join(reached, key, "left").select(
-        *weighed.columns, first_free.alias("place"), (F.col("fits") - F.size(taken)).alias("people")
-    )
-    return lookup_join(rest, holders.drop("fits"), [*_CLUE, "place"], "inner")
+def _sharing_two(user_clues: DataFrame, group_clues: DataFrame) -> DataFrame:
+    """Every `user_id` and group, by its `first` member, that share two or more clues."""
+    users = _clue_pairs(user_clues, "user_id").withColumn("salt", F.pmod(F.hash("user_id"), F.lit(_SALTS)))
+    groups = _clue_pairs(group_clues, "first").withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    return users.join(groups, ["pair", "salt"]).select("user_id", "first")
+
+
+def _first_free_place() -> Column:
+    taken = F.coalesce("taken", F.array().cast("array<bigint>"))
+    return F.array_min(F.array_except(F.sequence(F.lit(0), F.size(taken).cast("bigint")), taken)).alias("place")
+
+
+def _candidates(singled: DataFrame, met: DataFrame, members: DataFrame) -> DataFrame:
+    """The people `singled` out for each user, and the first of the other `people` of each group that the user `met`."""
+    key = ["user_id", "first"]
+    listed = singled.groupBy(key).agg(F.collect_list("place").alias("taken"), F.count("*").alias("listed"))
+    rest = met.join(listed, key, "left").select(*key, "listed", _first_free_place())
+    rest = lookup_join(rest, members, ["first", "place"], "inner")
+    rest = rest.withColumn("people", F.col("size") - or_zero("listed"))
+    return stack([singled.withColumn("people", F.lit(1)), rest]).select("user_id", "person_id", "people")
+
+
+def _others(user_clues: DataFrame, group_clues: DataFrame, met: DataFrame) -> DataFrame:
+    """Per clue of a user, the `people` it fits in the groups that the user has not `met`, and the first of them."""
+    key, measures = ["user_id", *_CLUE], [F.collect_list("place").alias("taken"), F.sum("size").alias("listed")]
+    reached = lookup_join(met, group_clues, "first", "inner").groupBy(key).agg(*measures)
+    people = (F.col("fits") - or_zero("listed")).alias("people")
+    rest = user_clues.join(reached, key, "left").select(*user_clues.columns, people, _first_free_place())
+    return lookup_join(rest, group_clues, [*_CLUE, "place"], "inner").withColumnRenamed("first", "person_id")
 
 
 def _shared_clues(user_clues: DataFrame, person_clues: DataFrame) -> DataFrame:
     """Each clue that a user shares with a person, with the user's `share` and the number of people it `fits`.
 
-    People who share one common clue with a user and nothing else have the very same evidence, so the
-    first of them stands for that many `people`. Everyone else stands for themselves.
+    Only those who share a rare clue with the user are listed one by one. The others who have the same common
+    clues have the very same evidence, and so do all who share just one; the first stands for that many `people`.
     """
-    of_clue, common = Window.partitionBy(_CLUE), F.col("fits") > _FEW_PEOPLE
-    numbers = {"fits": F.count("*").over(of_clue), "place": F.row_number().over(of_clue.orderBy("person_id"))}
-    holders = materialize(person_clues.distinct().withColumns(numbers))
-    fits = holders.where(F.col("place") == 1).select(*_CLUE, "fits")
+    person_clues, common = materialize(person_clues.distinct()), F.col("fits") > _FEW_PEOPLE
+    fits = materialize(person_clues.groupBy(_CLUE).agg(F.count("*").alias("fits")))
+    holders = lookup_join(person_clues, fits, _CLUE, "inner")
     weighed = materialize(lookup_join(user_clues, fits, _CLUE, "inner"))
-    held = lookup_join(_candidates(weighed, holders, common), holders.drop("fits"), "person_id", "inner")
-    shared = materialize(held.join(weighed, ["user_id", *_CLUE]))
-    return stack([shared.withColumn("people", F.lit(1)), _others(weighed.where(common), holders, shared.where(common))])
+
+    members = _peer_groups(holders.where(common))
+    firsts = holders.where(common).join(members.where(F.col("place") == 0), "person_id")
+    group_clues = materialize(number_rows(firsts.select(*_CLUE, "first", "size"), ["first"], "place", within=_CLUE))
+    singled = lookup_join(weighed.where(~common), holders.where(~common).drop("fits"), _CLUE, "inner")
+    singled = materialize(lookup_join(singled.select("user_id", "person_id").distinct(), members, "person_id"))
+    met = _sharing_two(weighed.where(common), group_clues).union(singled.select("user_id", "first").dropna())
+    met = materialize(met.distinct())
+
+    held = lookup_join(_candidates(singled, met, members), person_clues, "person_id", "inner")
+    return stack([held.join(weighed, ["user_id", *_CLUE]), _others(weighed.where(common), group_clues, met)])
 
 
 def _evidence(shared: DataFrame) -> DataFrame:

@@ -1,24 +1,29 @@
-"""Grouping users by how they log time."""
+"""Grouping users by how they log time.
+
+K-means is run as aggregations of whole numbers, from starts that are drawn by hashes of the users. So the
+clusters follow from the users alone, however many there are and however they are partitioned.
+"""
 
 from __future__ import annotations
 
-from functools import partial
+import json
+import math
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.functions.numbers import SECONDS_PER_DAY, SECONDS_PER_HOUR
 from hourloom.functions.times import is_workday
-from hourloom.session import run_concurrently
 from hourloom.storage import materialize_measured
 
 HABITS = ("entries_per_day", "mean_hours", "weekend_share", "billable_share")
 
-_SEEDS = (1, 2, 3)
-_USERS_PER_TASK = 250_000
-_FEWEST_TASKS = 4
+_STARTS = 3
+_TOLERANCE = 0.005
+_UNITS = 1_000_000
+
+# For each start, its centres.
+Centres = list[list[list[float]]]
 
 
 def logging_habits(facts: DataFrame) -> DataFrame:
@@ -41,14 +46,38 @@ def _standardized(name: str, mean: float, deviation: float) -> Column:
     return (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
 
 
-def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    # The default block solver fails where there are fewer distinct points than clusters.
-    return KMeans(k=clusters, seed=seed, initSteps=3, maxIter=100, tol=0.005, solver="row").fit(points)
-
-
-def _quality(model: KMeansModel) -> tuple[int, float]:
-    """More clusters in use first, then a lower cost. Rounding keeps float noise from breaking a tie."""
-    return sum(map(bool, model.summary.clusterSizes)), -float(f"{model.summary.trainingCost:.6g}")
+def _with_nearest(points: DataFrame, centres: Centres) -> DataFrame:
+    """Add the `cluster_no` of the nearest centre of the row's `start`, and the squared `distance` to it."""
+    own = F.from_json(F.lit(json.dumps(centres)), "array<array<array<double>>>")[F.col("start")]
+    distances = F.transform(own, lambda centre: sum((F.col("point")[i] - centre[i]) ** 2 for i in range(len(HABITS))))
+    nearest = {"distance": F.array_min("distances"), "cluster_no": F.array_position("distances", F.col("distance")) - 1}
+    return points.withColumn("distances", distances).withColumns(nearest)
+
+
+def _starting_centres(points: DataFrame, clusters: int) -> Centres:
+    """K-means++: each next centre is a user drawn in proportion to the squared distance from the centres so far."""
+    centres = [[] for _ in range(_STARTS)]
+    for number in range(clusters):
+        lot = (F.shiftrightunsigned(F.xxhash64("user_id", "start", F.lit(number)), 11) + 1) / float(1 << 53)
+        weight = F.nvl("distance", F.lit(1.0))
+        drawn = F.min_by("point", F.struct(-F.ln(lot) / weight, "user_id"))
+        for start, point in _with_nearest(points, centres).where(weight > 0).groupBy("start").agg(drawn).collect():
+            centres[start].append(point)
+    return centres
+
+
+def _best_centres(points: DataFrame, centres: Centres) -> list[list[float]]:
+    """Move the centres of all starts until they rest, and take those that use the most clusters at the least cost."""
+    sums = [F.sum(F.round(value * _UNITS).cast("bigint")) for value in [F.col("point")[i] for i in range(len(HABITS))]]
+    cost, moved = F.sum(F.round(F.col("distance") * _UNITS).cast("bigint")), math.inf
+    while moved > _TOLERANCE:
+        clusters = _with_nearest(points, centres).groupBy("start", "cluster_no").agg(F.count("*"), cost, *sums)
+        moved, costs = 0.0, [[] for _ in centres]
+        for start, number, size, own_cost, *totals in clusters.collect():
+            mean = [total / size / _UNITS for total in totals]
+            moved, centres[start][number] = max(moved, math.dist(mean, centres[start][number])), mean
+            costs[start].append(own_cost)
+    return centres[min(range(_STARTS), key=lambda start: (-len(costs[start]), sum(costs[start])))]
 
 
 def with_clusters(habits: DataFrame, clusters: int) -> DataFrame:
@@ -62,10 +91,7 @@ def with_clusters(habits: DataFrame, clusters: int) -> DataFrame:
     if not any(stats["deviations"]):
         return habits.withColumn("cluster_no", F.lit(0).cast("bigint"))
 
-    features = array_to_vector(F.array(*map(_standardized, HABITS, stats["means"], stats["deviations"])))
-    # The starting centres are drawn per partition, so the layout must follow from the data alone.
-    tasks = max(_FEWEST_TASKS, stats["users"] // _USERS_PER_TASK)
-    points = habits.repartition(tasks, "user_id").sortWithinPartitions("user_id").withColumn("features", features)
-    fits = [partial(_fit, points, clusters, seed) for seed in _SEEDS]
-    model = max(run_concurrently(habits.sparkSession, fits), key=_quality)
-    return model.transform(points).select(*habits.columns, F.col("prediction").cast("bigint").alias("cluster_no"))
+    points = habits.withColumn("point", F.array(*map(_standardized, HABITS, stats["means"], stats["deviations"])))
+    tried = points.withColumn("start", F.explode(F.lit(list(range(_STARTS)))))
+    centres = _best_centres(tried, _starting_centres(tried, clusters))
+    return _with_nearest(points.withColumn("start", F.lit(0)), [centres]).select(*habits.columns, "cluster_no")

@@ -8,9 +8,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from hourloom.entries.facts import current_facts
+from hourloom.entries.lookups import link_people, person_lookup
 from hourloom.learning.forecast import forecast_hours
 from hourloom.learning.logistic import fit_logistic
-from hourloom.learning.people import propose_people
+from hourloom.learning.people import _shared_clues, propose_people
 from hourloom.learning.work_patterns import HABITS, with_clusters
 from hourloom.plans import models
 from hourloom.plans.models import CUTOFF
@@ -190,6 +191,32 @@ def test_proposals_among_common_names_and_crowded_projects_are_those_of_scoring_
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], rel=5e-3)
 
 
+def test_candidates_grow_with_the_users_when_everyone_shares_two_projects(spark):
+    clue = "explode(array('all', 'hands', string(id))) AS clue"
+    for size in (500, 2000):
+        users = spark.range(size).selectExpr("string(id) AS user_id", "'project' AS kind", clue, "0.3 AS share")
+        people = spark.range(size).selectExpr("id AS person_id", "'project' AS kind", clue)
+        candidates = _shared_clues(users, people).select("user_id", "person_id", "people").distinct()
+        assert rows_of(candidates.groupBy("people").count()) == [(1, size), (size - 1, size)]
+
+
+def test_partner_users_whose_emails_are_hidden_are_mostly_matched_again_and_seldom_wrongly(spark, tmp_path):
+    # The smaller sample has too few users both to learn from and to hide.
+    landing = Landing(spark, sample_data("sf0.1"))
+    entries = landing.table("partner_entries")
+    linked = link_people(current_facts(entries), person_lookup(landing.newest("partner_people")))
+    truth = dict(rows_of(linked.dropna(subset="plan_person_id").groupBy("user_id").agg(F.mode("plan_person_id", True))))
+    hidden = sorted(filter(None, truth))[::3]
+    tables = {name: landing.table(name) for name in ("partner_people", "partner_assignments")}
+    email = F.when(~F.col("userId").isin(hidden), F.col("userEmail"))
+    tables["partner_entries"] = entries.withColumn("userEmail", email)
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    proposed = dict(rows_of(models.match_partner_people(spark, str(tmp_path)), "user_id", "plan_person_id"))
+    assert np.mean([proposed[user] == truth[user] for user in hidden]) >= 0.7
+    assert np.mean([proposed[user] not in (None, truth[user]) for user in hidden]) <= 0.1
+
+
 def test_a_row_that_stands_for_several_examples_is_fitted_like_that_many_rows(spark):
     rows = [([0.0], False, 9), ([0.0], True, 1), ([1.0], False, 2), ([1.0], True, 5)]
     counted = small_table(spark, rows, "point array<double>, label boolean, n int")
