@@ -6,8 +6,8 @@ from datetime import date
 
 import pytest
 
-from hourloom.plans import entries, links, reports
-from tests.support import entry, rows_of, write_landing
+from hourloom.plans import audits, entries, links, reports
+from tests.support import collection_page, entry, rows_of, write_landing
 
 JUNE = date(2024, 6, 1)
 MON, TUE, WED, THU, FRI = (date(2024, 6, day) for day in range(3, 8))
@@ -72,6 +72,74 @@ def test_the_part_time_days_are_overbooked(spark, firm):
     assert rows_of(reports.overbooked_periods(spark, firm)) == [(1, WED, THU, 2, 120, 300)]
 
 
+def test_time_before_and_after_the_assignment_is_unplanned(spark, firm):
+    assert rows_of(reports.unplanned_work(spark, firm)) == [(1, 10, 2, 9000, 7200, MON, date(2024, 6, 8), True)]
+
+
+@pytest.fixture(scope="module")
+def team(spark, tmp_path_factory):
+    names, july = ["Atlas", "Juno", "Mars", "Zeus"], date(2024, 7, 1)
+    return write_landing(
+        tmp_path_factory.mktemp("team"),
+        people=[{"id": 1, "email": "ann@x.test", "teamId": 5, "skills": [{"id": 8}, {"id": 8}]}],
+        projects=[{"id": number, "name": name} for number, name in enumerate(names, 10)],
+        work_contracts=[
+            days(date(2023, 5, 1), date(2023, 12, 31), 480, id=1),
+            days(date(2024, 5, 1), date(2024, 5, 20), 480, id=2),
+            days(date(2024, 5, 21), date(2024, 6, 10), 480, id=3),
+            days(date(2024, 6, 26), date(2024, 7, 3), 480, id=4),
+            days(date(2024, 6, 28), date(2024, 6, 29), 480, id=5),
+            days(date(2024, 6, 16), None, 480, id=6, personId=99),
+            days(date(2024, 3, 9), date(2024, 3, 1), 480, id=7),
+        ],
+        assignments=[
+            days(MON, FRI, 60, id=1, projectId=10, isBillable=False),
+            days(july, july, 600, id=2),
+            days(july, date(2024, 7, 2), 100, id=3),
+        ],
+        time_offs=[days(MON, TUE, None, id=1, kind="leave"), days(WED, WED, 60, id=2, kind="leave")],
+        time_entries=[
+            entry(name, seconds, str(day), userEmail="ann@x.test", projectName=name, billable=name == "Atlas")
+            for name, seconds, day in zip(names, [100, 200, 100, 600], [MON, MON, WED, THU], strict=True)
+        ],
+        collection_pages=[
+            collection_page("people", [{"desk": "A"}, {"desk": "B"}]),
+            collection_page("people", [{"desk": "A"}, {"desk": None}, {}, {}], extract_no=2),
+        ],
+    )
+
+
+def test_back_to_back_and_overlapping_contracts_are_one_stretch_of_employment(spark, team):
+    assert rows_of(reports.headcount_turnover(spark, team)) == [
+        (None, JUNE, 0, 1, 0, 1, 0.5, 0.0),
+        (5, date(2024, 1, 1), 1, 0, 1, 0, 0.0, None),
+        (5, date(2024, 5, 1), 0, 1, 0, 1, 1.0, 0.0),
+        (5, JUNE, 1, 1, 1, 1, 0.5, 2.0),
+    ]
+
+
+def test_a_teams_third_place_goes_to_the_smaller_id(spark, team):
+    top = rows_of(reports.top_projects_per_team(spark, team), "team_id", "project_rank", "project_name", "time_share")
+    assert top == [(5, 1, "Zeus", 0.6), (5, 2, "Juno", 0.2), (5, 3, "Atlas", 0.1)]
+
+
+def test_only_whole_days_off_conflict_with_work(spark, team):
+    assert rows_of(reports.work_during_time_off(spark, team)) == [(1, 1, "leave", 2, 1, 300, 100)]
+
+
+def test_an_overbooked_day_has_no_free_time_and_takes_none_from_the_others(spark, team):
+    assert rows_of(reports.skill_availability(spark, team)) == [(8, date(2024, 7, 1), 1, 0 + 380 + 480)]
+
+
+def test_time_billed_on_an_unbilled_assignment_is_a_conflict(spark, team):
+    assert rows_of(reports.billable_conflicts(spark, team)) == [(1, 10, True, 1, 100, MON, MON)]
+
+
+def test_a_field_that_empties_is_alarming(spark, team):
+    rates = rows_of(audits.field_fill_rates(spark, team), "extract_no", "fill_rate", "change", "alarming")
+    assert rates == [(1, 1.0, None, False), (2, 0.25, -0.75, True)]
+
+
 def test_a_repeated_tag_counts_once(spark, firm):
     assert rows_of(reports.tag_hours(spark, firm)) == [(None, JUNE, 3, 2, 9900, 7200), ("dev", JUNE, 1, 1, 3600, 3600)]
 
