@@ -157,6 +157,8 @@ def field_paths(data_type: T.DataType, parent: FieldPath = ()) -> Iterator[Field
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """The rows with exactly the given columns. What is missing or cannot be converted is null."""
+    if rows.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]:
+        return rows
     present = {json_key(field.name): field for field in rows.schema}
 
     def value(wanted: T.StructField) -> Column:

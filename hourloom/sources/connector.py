@@ -164,7 +164,7 @@ class _ScheduleReader(_ChainWalker, PullStreamReader):
         due = self._schedule(self._pull(offset))
         return due and {"extract_no": due.extract_no, "pulled_at": due.pulled_at.isoformat()}
 
-    def work(self, start: Offset, end: Offset) -> Sequence[list[Chain]]:
+    def work(self, end: Offset) -> Sequence[list[Chain]]:
         return self._dealt(self._services.chains(self._pull(end)))
 
 

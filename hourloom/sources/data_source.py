@@ -32,7 +32,7 @@ class PullStreamReader(DataSourceStreamReader):
         """The next pull, if there is one yet."""
 
     @abstractmethod
-    def work(self, start: Offset, end: Offset) -> Sequence[Any]:
+    def work(self, end: Offset) -> Sequence[Any]:
         """What each task has to read for the pull `end`."""
 
     def initialOffset(self) -> Offset:
@@ -44,7 +44,7 @@ class PullStreamReader(DataSourceStreamReader):
 
     def partitions(self, start: Offset, end: Offset) -> Sequence[InputPartition]:
         self._taken = end
-        return [] if start == end else [InputPartition(part) for part in self.work(start, end)]
+        return [] if start == end else [InputPartition(part) for part in self.work(end)]
 
 
 def load(spark: SparkSession, reader: DataSourceReader | DataSourceStreamReader, columns: StructType) -> DataFrame:

@@ -5,9 +5,8 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
-from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import InputPartition
 from pyspark.sql.types import StructType
@@ -19,8 +18,7 @@ from hourloom.storage import FileSystem, format_of
 BYTES_PER_BATCH = 64 << 30
 _FEWEST_BATCHES = 3
 
-_STRETCH = "extract_no bigint, after_seq bigint, seq bigint"
-_POSITION = itemgetter("extract_no", "seq")
+_STRETCH = "extract_no bigint, after_seq bigint, last_seq bigint"
 
 
 def read_inbox(
@@ -31,73 +29,64 @@ def read_inbox(
     return reader.format(format_of(inbox)).load(inbox)
 
 
-def _pull_ends(landed: DataFrame) -> list[Offset]:
-    """Each pull's `extract_no` and last `seq`, oldest first."""
-    return [end.asDict() for end in sorted(landed.groupBy("extract_no").agg(F.max("seq").alias("seq")).collect())]
+def _per_pull(landed: DataFrame, measure: Column) -> list[tuple[int, int]]:
+    return sorted(map(tuple, landed.groupBy("extract_no").agg(measure).collect()))
 
 
-def _after(offset: Offset, ends: Sequence[Offset]) -> list[Offset]:
-    return [end for end in ends if not offset or _POSITION(end) > _POSITION(offset)]
-
-
-def _stretch(start: Offset, end: Offset) -> dict[str, int | None]:
-    """The rows of the pull `end` that were not taken up to `start`."""
-    continued = start.get("extract_no") == end["extract_no"]
-    return {"extract_no": end["extract_no"], "after_seq": start["seq"] if continued else None, "seq": end["seq"]}
-
-
-def _rows_of(stretches: DataFrame, landed: DataFrame) -> DataFrame:
-    """Turns a stream of stretches, one small row per pull, into a stream of their rows."""
-    joined = landed.join(F.broadcast(stretches.withColumnRenamed("seq", "last_seq")), "extract_no")
-    taken = (F.col("seq") <= F.col("after_seq")).eqNullSafe(True)
-    return joined.where(~taken & (F.col("seq") <= F.col("last_seq"))).select(landed.columns)
-
-
-class _StretchReader(PullStreamReader):
-    def __init__(self, ends: Sequence[Offset]):
-        self._ends = ends
+class _PullNumbers(PullStreamReader):
+    def __init__(self, sizes: Sequence[tuple[int, int]]):
+        self._sizes = sizes
 
     def following(self, offset: Offset) -> Offset | None:
-        return next(iter(_after(offset, self._ends)), None)
+        later = (size for size in self._sizes if not offset or size > (offset["extract_no"], offset["rows"]))
+        return next(({"extract_no": extract_no, "rows": rows} for extract_no, rows in later), None)
 
-    def work(self, start: Offset, end: Offset) -> Sequence[tuple]:
-        return [tuple(_stretch(start, end).values())]
+    def work(self, end: Offset) -> Sequence[int]:
+        return [end["extract_no"]]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
-        yield partition.value
+        yield (partition.value,)
 
 
 def read_pulls(landed: DataFrame) -> DataFrame:
-    """The rows that a landed table has now, as a stream of exactly one pull per micro-batch, oldest first.
+    """The rows that a landed table has now, as a stream of one whole pull per micro-batch, oldest first.
 
-    The offset is the last `extract_no` and `seq` taken, so a later run goes on with what has landed since,
-    however the table's files were rewritten meanwhile. Spark reads the rows itself; nothing is copied.
+    A later run goes on after the last pull taken, or takes that again if it has grown since. The source only
+    counts off the pulls; Spark reads their rows itself, and nothing is copied.
     """
-    reader = _StretchReader(_pull_ends(landed))
-    return _rows_of(load(landed.sparkSession, reader, StructType.fromDDL(_STRETCH)), landed)
+    reader = _PullNumbers(_per_pull(landed, F.count("*")))
+    one_number = load(landed.sparkSession, reader, StructType.fromDDL("extract_no bigint"))
+    return landed.join(F.broadcast(one_number), "extract_no").select(landed.columns)
 
 
-def _announce(files: FileSystem, notices: str, ends: Sequence[Offset]) -> None:
-    """Write a few small files that between them list the stretches which no earlier one does."""
+def _announce(files: FileSystem, notices: str, ends: Sequence[tuple[int, int]]) -> None:
+    """Write a few small files that between them list the stretches of pulls which no earlier one does."""
     earlier = files.children(notices)
     last = json.loads(files.read_text(f"{notices}/{earlier[-1]}"))[-1] if earlier else {}
-    new = [_stretch(last, end) for end in _after(last, ends)]
+    done = last.get("extract_no"), last.get("last_seq")
+    new = [
+        {"extract_no": extract_no, "after_seq": done[1] if extract_no == done[0] else None, "last_seq": seq}
+        for extract_no, seq in ends
+        if not last or (extract_no, seq) > done
+    ]
     cuts = sorted({-(-len(new) * part // _FEWEST_BATCHES) for part in range(_FEWEST_BATCHES + 1)})
     # Even an empty table gets a first batch, so that its job creates its tables.
-    batches = [new[start:end] for start, end in pairwise(cuts)] if new or earlier else [[]]
+    batches = [new[start:end] for start, end in pairwise(cuts)] if new or earlier else [[{}]]
     for number, stretches in enumerate(batches, len(earlier)):
-        files.write_text(f"{notices}/{number:010d}.json", json.dumps(stretches or [{}]))
+        files.write_text(f"{notices}/{number:010d}.json", json.dumps(stretches))
 
 
 def read_landed(landing: Landing, table: str, notices: str) -> DataFrame:
-    """A landed table as a stream of several batches, for a job that takes rows in any order.
+    """A landed table as a stream of several batches, each row once, for a job that takes them in any order.
 
     A folder is read file by file. A single file would be one batch, and never be read again once it has grown.
-    So its pulls are announced in the folder `notices`, and that is streamed.
+    So its new rows are announced, by pull and `seq`, in the folder `notices`, and that is streamed.
     """
     spark, path, rows = landing.spark, landing.path(table), landing.table(table)
     files = FileSystem(spark, path)
     if files.is_folder(path):
         return read_inbox(spark, path, rows.schema, min(BYTES_PER_BATCH, 1 + files.size(path) // _FEWEST_BATCHES))
-    _announce(FileSystem(spark, notices), notices, _pull_ends(rows))
-    return _rows_of(spark.readStream.schema(_STRETCH).option("maxFilesPerTrigger", 1).json(notices), rows)
+    _announce(FileSystem(spark, notices), notices, _per_pull(rows, F.max("seq")))
+    stretches = spark.readStream.schema(_STRETCH).option("maxFilesPerTrigger", 1).json(notices)
+    announced = (F.col("seq") <= F.col("last_seq")) & ~(F.col("seq") <= F.col("after_seq")).eqNullSafe(True)
+    return rows.join(F.broadcast(stretches), "extract_no").where(announced).select(rows.columns)

@@ -11,7 +11,6 @@ from hourloom.entries.lookups import Lookups
 from hourloom.functions.numbers import total
 from hourloom.operators.joins import stack
 from hourloom.streaming.batches import ChangeLog, MicroBatch, among, for_each_batch
-from hourloom.streaming.state import new_winners
 from hourloom.warehouse import Warehouse
 
 _UNMATCHED = {"unmatched_people": "person_matched_by_email", "unmatched_projects": "project_matched_by_name"}
@@ -42,6 +41,6 @@ def quality_counters(raw: DataFrame, warehouse: Warehouse, table: str, lookups:
 
     facts = flatten(raw, ["extract_no", "billable"])
     ids = facts.where(identified).select("extract_no", ENTRY_KEY)
-    first_copies = new_winners(ids, ids.columns, []).select("extract_no", F.lit(-1).alias("duplicates"))
+    first_copies = ids.dropDuplicates().select("extract_no", F.lit(-1).alias("duplicates"))
     counted = facts.select(*link_keys, *[term.cast("bigint").alias(name) for name, term in terms.items()])
     return for_each_batch(stack([counted, first_copies]), warehouse, table, update)

@@ -157,9 +157,10 @@ def sync_manifest(
     report, spark = RunReport(), warehouse.spark
     try:
         retire_tables(warehouse, retired)
-        readings = {_PlannerPull: collection_pages, _TrackerPull: report_pages, in_run_order: manifest}
-        planner, tracker, specs = run_concurrently(spark, [partial(read, rows) for read, rows in readings.items()])
-        steps = []
+        specs, steps = in_run_order(manifest), []
+        report_pages = report_pages.where(F.lit(any(spec.source_kind == TRACKER for spec in specs)))
+        readings = partial(_PlannerPull, collection_pages), partial(_TrackerPull, report_pages)
+        planner, tracker = run_concurrently(spark, readings)
         for spec in specs:
             if spec.table_name in retired or not (request := _failed_request(spec, planner, tracker)):
                 steps.append(partial(prepare, planner, tracker, spec))

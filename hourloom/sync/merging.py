@@ -248,9 +248,11 @@ def prepare_replacement(
 ) -> Merge:
     """Put `rows` in place of all stored rows of the distinct, non-null `keys`, so a key without rows is deleted.
 
-    The table takes the schema of the rows.
+    The table takes the columns and types of the rows. Its other columns stay, and are null in the new rows.
     """
     target, stored_layout = warehouse.get(table), _stored_layout(warehouse, table, rows, layout.key)
+    if target is not None:
+        rows = conform(rows, evolve_type(target.schema, rows.schema, lambda _path, _stored, arriving: arriving))
 
     def whole() -> Merge:
         audit = None if target is None else audit_key(table, target, layout.key)

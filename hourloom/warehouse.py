@@ -16,6 +16,7 @@ import logging
 import re
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -35,6 +36,8 @@ log = logging.getLogger(__name__)
 _PLAIN_NAME = re.compile("[a-z_][a-z0-9_]{0,99}")
 _OVERWRITE_MODE = "partitionOverwriteMode"
 _VERBATIM_SQL = threading.Lock()
+# Keeps other threads from reading a definition that is half written.
+_TABLE_LOCKS = defaultdict(threading.RLock)
 
 
 def _digest(text: str) -> str:
@@ -130,7 +133,8 @@ class Warehouse:
 
     def note(self, table: str, **notes: Any) -> None:
         known = self._own_definition(table)
-        self._define(table, known | {"notes": known.get("notes", {}) | notes})
+        if (noted := known.get("notes", {}) | notes) != known.get("notes"):
+            self._define(table, known | {"notes": noted})
 
     def create(self, table: str, schema: StructType, layout: Layout | None = None) -> None:
         """Create the table empty, or replace it by an empty one. No data file is written."""
@@ -152,17 +156,18 @@ class Warehouse:
 
     def publish(self, draft: Draft, **notes: Any) -> None:
         """Put the draft in the table's place, and add to its notes."""
-        self._own_definition(draft.table)
-        self._warn_of_kept_files(draft.table)
-        definition = {
+        table, known = draft.table, self._own_definition(draft.table)
+        successor = {
             "home": self._home,
             "draft": draft.name,
             "schema": draft.schema.jsonValue(),
             "layout": layout_as_json(draft.layout),
-            "notes": self.notes(draft.table) | notes,
+            "notes": self.notes(table) | notes,
         }
-        self._define(draft.table, definition)
-        self._swap_in(draft.name, draft.table, draft.layout)
+        with _TABLE_LOCKS[self.name(table)]:
+            self._define(table, known | {"successor": successor})
+            self._remove_from_catalog(table, known)
+            self._succeed(table, successor)
 
     def discard(self, draft: Draft) -> None:
         """Free a draft, unless it was published."""
@@ -214,10 +219,9 @@ class Warehouse:
 
     def drop(self, table: str) -> bool:
         """Drop the table, which frees its data if the catalog manages that. Tells whether it existed."""
-        existed, kind = self.exists(table), "VIEW" if "query" in self._own_definition(table) else "TABLE"
+        existed = self.exists(table)
         if existed:
-            self._warn_of_kept_files(table)
-            self.spark.sql(f"DROP {kind} IF EXISTS {self.name(table)}")
+            self._remove_from_catalog(table, self._own_definition(table))
             self._define(table, {})
         return existed
 
@@ -241,18 +245,24 @@ class Warehouse:
         return found.locationUri.rpartition("/")[2]
 
     def _declare_defined_tables(self) -> None:
-        """Declare what the catalog has forgotten, views last, and finish any publication that was interrupted."""
-        for known in sorted(self._definitions(), key=lambda known: "query" in known):
-            table, layout = known["table"], layout_from_json(known.get("layout"))
-            if "query" in known and not self.holds(table) and self.holds(known["source"]):
-                self._declare_view(table, known["source"], known["query"])
-            elif "draft" in known and self.holds(known["draft"]):
-                self._swap_in(known["draft"], table, layout)
-            elif "draft" in known and not self.holds(table):
-                folders = (f"{self._uri}/{known['home']}/{name}" for name in (known["draft"], _catalog_name(table)))
-                if folder := next(filter(self._files.exists, folders), None):
-                    self._declare(table, StructType.fromJson(known["schema"]), layout, folder)
-                    self._find_partitions(table, layout)
+        """Declare what the catalog has forgotten, views last. This never drops anything."""
+        for table in [known["table"] for known in sorted(self._definitions(), key=lambda known: "query" in known)]:
+            with _TABLE_LOCKS[self.name(table)]:
+                successor = self._definition(table).get("successor")
+                # A publication that was interrupted is finished, unless the old table is still there.
+                if successor and not (self.holds(table) and self.holds(successor["draft"])):
+                    self._succeed(table, successor)
+                if not self.holds(table):
+                    self._declare_again(table, self._definition(table))
+
+    def _declare_again(self, table: str, known: dict[str, Any]) -> None:
+        if "query" in known and self.holds(known["source"]):
+            self._declare_view(table, known["source"], known["query"])
+        elif "draft" in known:
+            folders = (f"{self._uri}/{known['home']}/{name}" for name in (known["draft"], _catalog_name(table)))
+            if folder := next(filter(self._files.exists, folders), None):
+                self._declare(table, StructType.fromJson(known["schema"]), layout_from_json(known["layout"]), folder)
+                self._find_partitions(table, known)
 
     def _declare(self, table: str, schema: StructType, layout: Layout | None, folder: str | None = None) -> None:
         clauses = []
@@ -269,13 +279,14 @@ class Warehouse:
     def _declare_view(self, table: str, source: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(table)} AS {query.format(source=self.name(source))}")
 
-    def _swap_in(self, draft: str, table: str, layout: Layout | None) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self.spark.sql(f"ALTER TABLE {self.name(draft)} RENAME TO {self.name(table)}")
-        self._find_partitions(table, layout)
+    def _succeed(self, table: str, successor: dict[str, Any]) -> None:
+        if self.holds(successor["draft"]):
+            self.spark.sql(f"ALTER TABLE {self.name(successor['draft'])} RENAME TO {self.name(table)}")
+        self._find_partitions(table, successor)
+        self._define(table, successor)
 
-    def _find_partitions(self, table: str, layout: Layout | None) -> None:
-        if layout:
+    def _find_partitions(self, table: str, known: dict[str, Any]) -> None:
+        if known["layout"] and self.holds(table):
             self.spark.sql(f"REPAIR TABLE {self.name(table)} SYNC PARTITIONS")
 
     def _verbatim(self, statement: str, arguments: dict[str, str] | None = None) -> None:
@@ -283,10 +294,13 @@ class Warehouse:
         with _VERBATIM_SQL, setting(self.spark, "spark.sql.variable.substitute", "false"):
             self.spark.sql(statement, arguments)
 
-    def _warn_of_kept_files(self, table: str) -> None:
-        """A table that was declared again is external, so dropping or replacing it leaves its files."""
-        if (home := self._definition(table).get("home", self._home)) != self._home:
-            log.warning("%s: its files under %s/%s are no longer used, and are left in place", table, self.root, home)
+    def _remove_from_catalog(self, table: str, known: dict[str, Any]) -> None:
+        if not self.holds(table):
+            return
+        self.spark.sql(f"DROP {'VIEW' if 'query' in known else 'TABLE'} {self.name(table)}")
+        # A table that was declared again is external, and Spark leaves the files of those.
+        if (home := known.get("home", self._home)) != self._home:
+            log.info("%s: its files under %s/%s are no longer used, and are left in place", table, self.root, home)
 
     def _inherits(self, table: str) -> bool:
         return table in self._inherited and not self._definition(table)
@@ -296,7 +310,8 @@ class Warehouse:
 
     def _definition(self, table: str) -> dict[str, Any]:
         path = self._definition_path(table)
-        return json.loads(self._files.read_text(path)) if self._files.exists(path) else {}
+        with _TABLE_LOCKS[self.name(table)]:
+            return json.loads(self._files.read_text(path)) if self._files.exists(path) else {}
 
     def _own_definition(self, table: str) -> dict[str, Any]:
         known = self._definition(table)
@@ -305,9 +320,10 @@ class Warehouse:
         return known
 
     def _definitions(self) -> list[dict[str, Any]]:
-        folder = f"{self.root}/_tables"
-        names = [name for name in self._files.children(folder) if name.endswith(".json")]
-        return [json.loads(self._files.read_text(f"{folder}/{name}")) for name in names]
+        names = self._files.children(f"{self.root}/_tables")
+        return [self._definition(name.removesuffix(".json")) for name in names if name.endswith(".json")]
 
     def _define(self, table: str, definition: dict[str, Any]) -> None:
-        self._files.write_text(self._definition_path(table), json.dumps(definition | {"table": table}), replace=True)
+        with _TABLE_LOCKS[self.name(table)]:
+            text = json.dumps(definition | {"table": table})
+            self._files.write_text(self._definition_path(table), text, replace=True)

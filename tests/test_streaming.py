@@ -121,7 +121,7 @@ def test_a_stream_of_pulls_goes_on_from_its_offset_when_the_table_has_grown(spar
         return batches
 
     assert run(7, 3, 7) == [[(3, 2)], [(7, 1), (7, 3)]]
-    assert run(7, 3, 7, 9, 7) == [[(7, 5)], [(9, 4)]]
+    assert run(7, 3, 7, 9, 7) == [[(7, 1), (7, 3), (7, 5)], [(9, 4)]]
 
 
 def test_counters_see_copies_in_other_batches_and_survive_a_crash(spark, feed):

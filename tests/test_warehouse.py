@@ -71,8 +71,8 @@ def test_the_next_application_finds_tables_views_columns_and_notes_and_merges_in
     assert rows_of(last.read("large")) == [(4,), (5,), (7,)]
 
 
-@pytest.mark.parametrize("statement", ["DROP TABLE", "ALTER TABLE"])
-def test_an_interrupted_publication_is_finished_on_opening(spark, warehouse, monkeypatch, statement):
+@pytest.mark.parametrize(("statement", "rows"), [("DROP TABLE", 1), ("ALTER TABLE", 3), ("REPAIR TABLE", 3)])
+def test_an_interrupted_publication_leaves_the_old_or_the_new_table(spark, warehouse, monkeypatch, statement, rows):
     def crashing(query, *arguments):
         if query.startswith(statement):
             raise RuntimeError("crash")
@@ -83,7 +83,7 @@ def test_an_interrupted_publication_is_finished_on_opening(spark, warehouse, mon
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="crash"):
         patch.setattr(warehouse, "spark", SimpleNamespace(sql=crashing, catalog=spark.catalog))
         warehouse.publish(draft)
-    assert as_next_application(warehouse).count("t") == Warehouse(spark, warehouse.root).count("t") == 3
+    assert (as_next_application(warehouse).count("t"), Warehouse(spark, warehouse.root).count("t")) == (3, rows)
 
 
 def test_odd_table_names_stay_apart_and_inside_the_warehouse(spark, warehouse):
@@ -129,6 +129,7 @@ def test_inherited_tables_are_read_in_place_and_their_files_never_touched(spark,
 
 
 def test_files_that_the_catalog_no_longer_manages_stay_when_their_table_goes(spark, warehouse, caplog):
+    caplog.set_level("INFO", "hourloom")
     for table in "abc":
         warehouse.replace(table, spark.range(2))
     later = as_next_application(warehouse)
