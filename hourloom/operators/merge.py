@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,6 +15,13 @@ from hourloom.operators.joins import lookup_join, stack
 from hourloom.operators.schema import TypePolicy, conform, evolve_type, refuse_change
 
 
+class Precedence(NamedTuple):
+    """Whether an arriving row `beats` the stored one, given a struct of these `columns` of each, in that order."""
+
+    columns: Sequence[str]
+    beats: Callable[[Column, Column], Column]
+
+
 def upsert_rows(
     target: DataFrame | None,
     batch: DataFrame,
@@ -21,13 +31,15 @@ def upsert_rows(
     unique: bool = False,
     buckets: int = 0,
     changed: str | None = None,
+    precedence: Precedence | None = None,
 ) -> DataFrame:
     """Merge a batch with one row per non-null key into the target, which may be missing.
 
     Every target row with a batch key takes all of the batch's columns, nulls too, and keeps the
     columns that only the target has. Other target rows stay, repeated and keyless ones included.
     New keys are inserted, and new columns are appended. `changed` names a further column that says
-    whether the batch altered the row, and is null where the batch does not have its key.
+    whether the batch altered the row, and is null where the batch does not have its key. With a
+    `precedence`, a batch row that does not beat the stored one counts as absent.
 
     If the target is stored in `buckets` by the key, the batch is dealt to those and the target is not
     shuffled at all. If its keys are known to be `unique`, the join reuses the shuffles that made both
@@ -38,7 +50,9 @@ def upsert_rows(
         return batch
     schema = evolve_type(target.schema, batch.schema, policy)
     target = conform(target, schema)
-    update = unused_name("update", schema.names)
+    update, stored = (unused_name(stem, schema.names) for stem in ("update", "stored"))
+    if precedence:
+        target = target.withColumn(stored, F.struct(*map(column, precedence.columns)))
     updates = conform(batch, StructType([schema[name] for name in batch.columns])).select(
         column(key), F.struct(*map(column, batch.columns)).alias(update)
     )
@@ -52,6 +66,11 @@ def upsert_rows(
         stored_keys = target.select(column(key)).distinct()
         parts = [lookup_join(target, updates, key), updates.join(stored_keys, [key], "left_anti")]
 
+    paired = stack(parts)
+    if precedence:
+        applies = F.col(stored).isNull() | precedence.beats(F.col(update), F.col(stored))
+        paired = paired.withColumn(update, F.when(applies, F.col(update)))
+
     def merged(name: str) -> Column:
         if name == key or name not in batch.columns:
             return column(name)
@@ -65,7 +84,7 @@ def upsert_rows(
     if changed:
         differs = F.array_contains(F.array(*map(same, batch.columns)), False)
         columns.append(F.when(F.col(update).isNotNull(), differs).alias(changed))
-    return stack(parts).select(*columns)
+    return paired.select(*columns)
 
 
 def refresh_rows(target: DataFrame | None, batch: DataFrame, policy: TypePolicy = refuse_change) -> DataFrame:

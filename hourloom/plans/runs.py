@@ -57,7 +57,7 @@ def sync_dataset(
     warehouse = warehouse_with_stored_tables(landing, out_dir)
     report = sync_landing(landing, warehouse, full_refresh=full_refresh).raise_for_error()
 
-    stored = warehouse.counts(report.loads)
+    stored = report.stored_rows(warehouse, report.loads)
     counts = [(table, load.rows_processed, stored[table]) for table, load in report.loads.items()]
     sums = [total("rows_processed").alias("rows_processed"), F.sum("target_rows").alias("target_rows")]
     per_table = small_table(spark, counts, "table_name string, rows_processed bigint, target_rows bigint")

@@ -29,6 +29,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Unlike the legacy INT96 encoding, this one has statistics that later scans can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Registering a table's partitions would otherwise list all their files, for statistics that no plan uses.
+    "spark.sql.hive.gatherFastStats": "false",
     # A filter on the pages of a service decides which of them are requested.
     "spark.sql.python.filterPushdown.enabled": "true",
     # A stream's state grows with its input, so it lies on disk and each batch checkpoints only what it changed.

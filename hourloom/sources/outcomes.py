@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.functions.numbers import total
+from hourloom.operators.joins import stack
 
 COMPLETE, FAILED, LOOP = "complete", "failed", "loop"
 
@@ -42,6 +43,6 @@ def first_failure(responses: DataFrame) -> Column:
 
 def require_finished(table: str, *responses: DataFrame) -> None:
     """Raise if any of the responses, which `table` is to be synced from, ends a failed chain."""
-    for rows in responses:
-        if request := rows.agg(first_failure(rows)).first()[0]:
-            raise FailedPullError({table: request})
+    failures = stack(rows.agg(first_failure(rows).alias("request")) for rows in responses)
+    for (request,) in failures.dropna().collect():
+        raise FailedPullError({table: request})

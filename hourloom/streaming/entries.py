@@ -9,8 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from hourloom.entries.facts import EDITABLE_FIELDS, ENTRY_KEY, current_facts, flatten
 from hourloom.entries.lookups import Lookups
 from hourloom.functions.numbers import total
-from hourloom.operators.joins import lookup_join
-from hourloom.operators.schema import conform
+from hourloom.operators.merge import Precedence
 from hourloom.streaming.batches import REMOVED, ChangeLog, MicroBatch, among, for_each_batch
 from hourloom.streaming.state import ARRIVED_AT, FIRST_SEEN_AT, new_winners
 from hourloom.sync.merging import prepare_merge
@@ -26,33 +25,29 @@ _COUNTED = (*_DAY, "duration_seconds", "is_billable")
 _SUMS = ("entries", "seconds", "billable_seconds")
 
 
-def outranking(arrivals: DataFrame, stored: DataFrame | None, synced_pull: int | None = None) -> DataFrame:
-    """Of one arrival per entry, those that are new, from a later pull, or earlier in the same pull.
-
-    A batch sync stores no origins. No stored entry gives way to an arrival from before the `synced_pull`
-    that such a sync merged last, and one without an origin gives way to any other.
-    """
-    if stored is None:
-        return arrivals
-    origins = conform(stored, arrivals.select(ENTRY_KEY, *ORIGIN).schema)
-    rivals = lookup_join(origins, arrivals.select(ENTRY_KEY), ENTRY_KEY, "left_semi")
-    # After a crash in the middle of a move an entry can be stored twice. Beating the older copy gets that repaired.
-    oldest = rivals.groupBy(ENTRY_KEY).agg(F.min(F.struct(*ORIGIN)).alias("stored"))
-    pull, stored_pull = F.col("extract_no"), F.col("stored.extract_no")
-    beats = stored_pull.isNull() | (pull > stored_pull) | ((pull == stored_pull) & (F.col("seq") < F.col("stored.seq")))
-    wins = F.col("stored").isNull() | (beats & ~(pull < F.lit(synced_pull)).eqNullSafe(True))
-    return arrivals.join(oldest, ENTRY_KEY, "left").where(wins).select(*arrivals.columns)
+def outranks(arriving: Column, stored: Column) -> Column:
+    """Whether one `ORIGIN` is of a later pull than another, or earlier in the same pull."""
+    pull, stored_pull = arriving["extract_no"], stored["extract_no"]
+    return (pull > stored_pull) | ((pull == stored_pull) & (arriving["seq"] < stored["seq"]))
 
 
 def entry_table(raw: DataFrame, warehouse: Warehouse, table: str, lookups: Lookups) -> DataStreamWriter:
-    """Keep one linked fact per entry, from the last pull that had it. An existing table keeps its own columns."""
+    """Keep one linked fact per entry, from the last pull that had it. An existing table keeps its own columns.
+
+    A batch sync stores no origins. No stored entry gives way to an arrival from before the pull that such a
+    sync merged last, and one without an origin gives way to any other.
+    """
 
     def merge(rows: DataFrame, batch: MicroBatch) -> None:
-        synced_pull = warehouse.notes(table).get(LAST_WHOLE_EXTRACT)
-        winners = outranking(current_facts(rows, ORIGIN), warehouse.get(table), synced_pull)
-        winners, size, notes = batch.stage(table, lookups.link(winners))
-        options = {"distinct": True, "compare": False, "batch_rows": size}
-        prepare_merge(warehouse, table, winners, ENTRY_LAYOUT, **options).commit(**notes)
+        synced_pull = F.lit(warehouse.notes(table).get(LAST_WHOLE_EXTRACT))
+
+        def beats(arriving: Column, stored: Column) -> Column:
+            outdated = (arriving["extract_no"] < synced_pull).eqNullSafe(True)
+            return ~outdated & (stored["extract_no"].isNull() | outranks(arriving, stored))
+
+        arrivals, size, notes = batch.stage(table, lookups.link(current_facts(rows, ORIGIN)))
+        options = {"distinct": True, "precedence": Precedence(ORIGIN, beats), "batch_rows": size}
+        prepare_merge(warehouse, table, arrivals, ENTRY_LAYOUT, **options).commit(**notes)
 
     return for_each_batch(raw, warehouse, table, merge, takes_over=True)
 

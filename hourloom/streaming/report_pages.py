@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hourloom.entries.facts import ENTRY_KEY, flatten, latest_sightings
@@ -10,7 +11,7 @@ from hourloom.operators.dedupe import keep_first
 from hourloom.operators.joins import lookup_join, stack
 from hourloom.sources import pages
 from hourloom.streaming.batches import MicroBatch, for_each_batch
-from hourloom.streaming.entries import ORIGIN, outranking
+from hourloom.streaming.entries import ORIGIN, outranks
 from hourloom.streaming.page_ledger import is_overturned, records_of, take_in
 from hourloom.sync.merging import prepare_replacement
 from hourloom.sync.time_entries import ENTRY_LAYOUT
@@ -30,6 +31,16 @@ def _counting(responses: DataFrame) -> DataFrame:
     return firsts.join(pages.pages_past_the_end(firsts, firsts.where("short")), list(pages.REPORT_PAGE), "left_anti")
 
 
+def _outranking(arrivals: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Of one arrival per entry, those that are new or outrank what is stored."""
+    if stored is None:
+        return arrivals
+    # After a crash in the middle of a move an entry can be stored twice. Beating the older copy gets that repaired.
+    oldest = stored.groupBy(ENTRY_KEY).agg(F.min(F.struct(*ORIGIN)).alias("stored"))
+    wins = F.col("stored").isNull() | outranks(F.struct(*ORIGIN), F.col("stored"))
+    return arrivals.join(oldest, ENTRY_KEY, "left").where(wins).select(*arrivals.columns)
+
+
 def fact_table(responses: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWriter:
     """Keep one fact per entry: its first record in the last pull that had it."""
 
@@ -42,7 +53,7 @@ def fact_table(responses: DataFrame, warehouse: Warehouse, table: str) -> DataSt
             contenders = contenders.unionByName(lookup_join(earlier, disputed, ENTRY_KEY, "left_semi"))
 
         counting = records_of(contenders.dropna(subset=ENTRY_KEY), ledger.where("counts")).drop("response")
-        winners, _, notes = batch.stage(table, outranking(latest_sightings(counting), stored))
+        winners, _, notes = batch.stage(table, _outranking(latest_sightings(counting), stored))
         keys = stack([winners.select(ENTRY_KEY), *withdrawn]).distinct()
         prepare_replacement(warehouse, table, keys, winners, ENTRY_LAYOUT).commit(**notes)
 

@@ -59,7 +59,7 @@ class RunLog:
         earlier = self.rows().where((F.col("extract_no") < extract_no) & (F.col("outcome") == OK))
         last_ok = dict(earlier.groupBy("table_name").agg(F.max("extract_no")).collect())
         live = [spec for spec in specs if spec.table_name not in RETIRED_TABLES]
-        stored, rows = self._warehouse.counts(spec.table_name for spec in live), []
+        stored, rows = run.stored_rows(self._warehouse, [spec.table_name for spec in live]), []
         for spec in live:
             table, load = spec.table_name, run.loads.get(spec.table_name, Load(spec.table_name))
             source = (TRACKER_PAGES, None) if spec.source_kind == TRACKER else (PLANNER_PAGES, spec.endpoint)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -47,7 +48,15 @@ class CollectionBatches:
         records = collection_records(responses).select("extract_no", "seq", "record", "endpoint")
         # A folder cannot be named after empty text, and reads back as null.
         self.all_records = materialize_by(records, "endpoint").fillna({"endpoint": ""})
-        self.schemas = infer_schemas(self.all_records, ["endpoint", "extract_no"])
+        self._schemas, self._inferring = None, threading.Lock()
+
+    @property
+    def schemas(self) -> dict[tuple, StructType]:
+        """By endpoint and pull. They are inferred on first use, so work that needs only the records need not wait."""
+        with self._inferring:
+            if self._schemas is None:
+                self._schemas = infer_schemas(self.all_records, ["endpoint", "extract_no"])
+        return self._schemas
 
     def endpoints(self) -> list[str]:
         return sorted({endpoint for endpoint, _ in self.schemas})
@@ -80,7 +89,7 @@ def staging_rows(records: DataFrame, schema: StructType, wrap: bool = False) ->
 
 def _nulled_values(records: DataFrame, inferred: StructType, schema: StructType, wrap: bool) -> dict[str, int]:
     """Per column, the values that do not fit the type they are read as."""
-    doubtful = [field for field in schema if field.dataType != field_for(inferred, field.name).dataType]
+    doubtful = [field for field in schema if not same_values(field.dataType, field_for(inferred, field.name).dataType)]
     if not doubtful:
         return {}
     record = F.col("record")

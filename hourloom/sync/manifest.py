@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from contextlib import closing
 from dataclasses import dataclass, field
 from functools import partial
@@ -52,6 +52,12 @@ class RunReport:
         nulled = {table: counts for table, load in self.loads.items() if (counts := load.findings.get("nulled_values"))}
         return outcome | ({"nulled_values": nulled} if nulled else {})
 
+    def stored_rows(self, warehouse: Warehouse, tables: Iterable[str]) -> dict[str, int | None]:
+        """The rows of each table right after the run. One that was written whole was counted on the way."""
+        drafts = {table: load.merge and load.merge.draft for table, load in self.loads.items()}
+        known = {table: draft.rows for table, draft in drafts.items() if draft}
+        return known | warehouse.counts(table for table in tables if table not in known)
+
     def raise_for_error(self, *, except_failed_pull: bool = False) -> RunReport:
         if self.error and not (except_failed_pull and isinstance(self.error, FailedPullError)):
             raise self.error

@@ -24,7 +24,7 @@ from hourloom.functions.columns import column
 from hourloom.layouts import ROWS_PER_BUCKET, KeyedLayout, KeyRanges
 from hourloom.operators.dedupe import keep_latest, key_duplication
 from hourloom.operators.joins import lookup_join
-from hourloom.operators.merge import refresh_rows, replace_groups, upsert_rows
+from hourloom.operators.merge import Precedence, refresh_rows, replace_groups, upsert_rows
 from hourloom.operators.schema import TypePolicy, conform, evolve_type, only_appends, refuse_change
 from hourloom.session import run_concurrently
 from hourloom.warehouse import Draft, Warehouse
@@ -147,6 +147,7 @@ class _Upsert:
     layout: KeyedLayout
     policy: TypePolicy
     distinct: bool
+    precedence: Precedence | None
 
     def whole(self, target: DataFrame | None, batch_rows: int | None) -> Merge:
         key = self.layout.key
@@ -159,10 +160,11 @@ class _Upsert:
         )
         if audit and audit.duplicates and self.distinct:
             target, rows, audit = keep_latest(target, key), rows + audit.unique_rows, None
-        merged = upsert_rows(target, self.batch, key, self.policy, unique=not (audit and audit.duplicates))
+        unique = not (audit and audit.duplicates)
+        merged = upsert_rows(target, self.batch, key, self.policy, unique=unique, precedence=self.precedence)
         return _drafted(self.warehouse, self.table, merged, fitted_layout(self.layout, audit, rows))
 
-    def by_partition(self, target: DataFrame, schema: StructType, batch_rows: int | None, compare: bool) -> Merge:
+    def by_partition(self, target: DataFrame, schema: StructType, batch_rows: int | None) -> Merge:
         layout, stored = self.layout, self.warehouse.spark.table(self.warehouse.name(self.table))
         batch_rows = self.batch.count() if batch_rows is None else batch_rows
         buckets = 0 if layout.is_outgrown_by(batch_rows) else layout.buckets
@@ -176,11 +178,10 @@ class _Upsert:
         if repeats:
             return self.whole(target, batch_rows)
 
-        touched = {partition: part for partition, part in located.items() if part.rewritten or part.unchanged}
-        if compare or isinstance(layout, KeyRanges):
-            changes = _count_changes(self._merged(_within(stored, layout, touched), self.batch, buckets), layout)
-        else:
-            changes = {name: p._replace(edited=p.edited + p.unchanged, unchanged=0) for name, p in touched.items()}
+        changes = {partition: part for partition, part in located.items() if part.rewritten or part.unchanged}
+        # A row that wins by precedence differs in those columns, so locating it has told all there is to know.
+        if isinstance(layout, KeyRanges) or not self.precedence:
+            changes = _count_changes(self._merged(_within(stored, layout, changes), self.batch, buckets), layout)
         if layout.is_outgrown_by(sum(part.rows for part in (located | changes).values())):
             return replace(self.whole(target, batch_rows), changes=changes)
 
@@ -193,12 +194,14 @@ class _Upsert:
         return replace(merge, rows=merged if buckets else layout.arranged(merged))
 
     def _merged(self, stored: DataFrame, batch: DataFrame, buckets: int) -> DataFrame:
-        return upsert_rows(stored, batch, self.layout.key, self.policy, buckets=buckets, changed=_CHANGED)
+        options = {"buckets": buckets, "changed": _CHANGED, "precedence": self.precedence}
+        return upsert_rows(stored, batch, self.layout.key, self.policy, **options)
 
     def _locate(self, stored: DataFrame, schema: StructType, buckets: int) -> dict[Any, Changes]:
-        """The changes as far as they show in the columns that decide a row's place."""
+        """The changes as far as they show in the columns that decide a row's place and precedence."""
         layout = self.layout
-        placing = conform(self.batch, StructType([schema[name] for name in dict.fromkeys([layout.key, layout.source])]))
+        deciding = {layout.key, layout.source, *(self.precedence.columns if self.precedence else ())}
+        placing = conform(self.batch, StructType([field for field in schema if field.name in deciding]))
         if isinstance(layout, KeyRanges):
             return dict.fromkeys(_ranges_of(placing, layout), Changes(unchanged=1))
         narrow = stored.select(*map(column, placing.columns), layout.partition_column)
@@ -213,20 +216,19 @@ def prepare_merge(
     policy: TypePolicy = refuse_change,
     *,
     distinct: bool = False,
-    compare: bool = True,
+    precedence: Precedence | None = None,
     batch_rows: int | None = None,
 ) -> Merge:
     """Work out `upsert_rows` of a batch with one row per non-null key. Nothing changes before the commit.
 
     `layout` names the key, and is the kind of layout that the table gets if it has none by that key. With
     `distinct`, a table that repeats a key is first cut to the newest row per non-null key. A caller that knows
-    every row to be a change can save the `compare` step, and one that knows about how many `batch_rows` there
-    are saves counting them.
+    about how many `batch_rows` there are saves counting them.
     """
     target, stored_layout = warehouse.get(table), _stored_layout(warehouse, table, batch, layout.key)
-    upsert = _Upsert(warehouse, table, batch, stored_layout or layout, policy, distinct)
+    upsert = _Upsert(warehouse, table, batch, stored_layout or layout, policy, distinct, precedence)
     if stored_layout and only_appends(target.schema, schema := evolve_type(target.schema, batch.schema, policy)):
-        return upsert.by_partition(target, schema, batch_rows, compare)
+        return upsert.by_partition(target, schema, batch_rows)
     return upsert.whole(target, batch_rows)
 
 
