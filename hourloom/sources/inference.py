@@ -62,17 +62,21 @@ def profile_fields(records: DataFrame, batch_key: Sequence[str]) -> DataFrame:
     )
 
 
+def _collect_fields(fields: DataFrame) -> list[T.Row]:
+    found = fields.limit(_MAX_FIELDS + 1).collect()
+    if len(found) > _MAX_FIELDS:
+        raise ValueError(f"the records have more than {_MAX_FIELDS} different fields")
+    return found
+
+
 def infer_schemas(records: DataFrame, batch_key: Sequence[str]) -> dict[tuple, T.StructType]:
     """The schema of each non-empty batch, by the values of `batch_key` and in their order.
 
     A field with only nulls is `void`, and one whose values disagree is `variant`. Only one row per
     batch and field is collected.
     """
-    profile = profile_fields(records, batch_key).limit(_MAX_FIELDS + 1).collect()
-    if len(profile) > _MAX_FIELDS:
-        raise ValueError(f"the records have more than {_MAX_FIELDS} different fields")
     batches: dict[tuple, dict[str, T.DataType]] = {}
-    for row in profile:
+    for row in _collect_fields(profile_fields(records, batch_key)):
         fields = batches.setdefault(tuple(row[name] for name in batch_key), {})
         if row.field is not None:
             fields[row.field] = _column_type(row)
@@ -116,7 +120,7 @@ def _value_kinds(records: DataFrame, keys: Sequence[str]) -> Iterator[T.Row]:
     no_key = F.lit(None).cast("string").alias("key")
     elements = F.transform(value.try_cast("array<variant>"), lambda item: F.struct(no_key, item.alias("value")))
     level = records.select(F.explode("record")).where(F.col("key").isin(keys)).withColumn("path", F.array("key"))
-    while found := level.select("path", _kind(F.schema_of_variant(value)).alias("kind")).distinct().collect():
+    while found := _collect_fields(level.select("path", _kind(F.schema_of_variant(value)).alias("kind")).distinct()):
         yield from sorted(found, key=repr)
         level = level.select("path", F.inline(F.coalesce(members, elements)))
         level = level.withColumn("path", F.array_append("path", F.col("key")))

@@ -33,15 +33,8 @@ class FileSystem:
         return self._fs.getContentSummary(self._path(path)).getLength()
 
     def file_sizes(self, folder: str) -> dict[str, int]:
-        """The bytes of each file under a folder, by its path from there; none if the folder is missing."""
-        sizes = {}
-        for status in self._fs.listStatus(self._path(folder)) if self.exists(folder) else ():
-            name = status.getPath().getName()
-            if status.isDirectory():
-                sizes |= {f"{name}/{path}": size for path, size in self.file_sizes(f"{folder}/{name}").items()}
-            else:
-                sizes[name] = status.getLen()
-        return sizes
+        """The bytes of each file in a folder, by its name."""
+        return {status.getPath().getName(): status.getLen() for status in self._fs.listStatus(self._path(folder))}
 
     def children(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it is missing."""

@@ -3,20 +3,12 @@
 Every change is one of Spark's own table statements. A table is replaced by writing its successor under
 another name first, and partitions are replaced by dynamic overwrite, so a write that fails changes nothing.
 Each table has one writer at a time.
-
-Without a metastore, Spark forgets its catalog when the application ends. So each table also has a small
-definition under `<root>/_tables`, from which the next application declares it again.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
 import logging
-import re
-import threading
 import uuid
-from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -25,29 +17,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hourloom.database import OVERWRITE_MODE, Database, Definition
 from hourloom.functions.columns import column
 from hourloom.layouts import Layout, layout_as_json, layout_from_json
 from hourloom.operators.joins import stack_named
-from hourloom.session import configure, no_rows, setting
-from hourloom.storage import FileSystem, scratch_folder
+from hourloom.session import configure, no_rows
+from hourloom.storage import scratch_folder
 
 log = logging.getLogger(__name__)
 
-_PLAIN_NAME = re.compile("[a-z_][a-z0-9_]{0,99}")
-_OVERWRITE_MODE = "partitionOverwriteMode"
-_VERBATIM_SQL = threading.Lock()
-# Keeps other threads from reading a definition that is half written.
-_TABLE_LOCKS = defaultdict(threading.RLock)
-
-
-def _digest(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()[:12]
-
-
-def _catalog_name(name: str) -> str:
-    """Names come from the data, and the catalog takes only lower-case letters, digits and underscores."""
-    return name if _PLAIN_NAME.fullmatch(name) else f"t_{re.sub('[^a-z0-9]', '_', name.lower())[:80]}_{_digest(name)}"
-
 
 @dataclass(frozen=True)
 class Draft:
@@ -78,32 +56,34 @@ class Warehouse:
         """Open the warehouse at `root`, or a new one in scratch space. A `database` name, once given, is kept."""
         self.spark = configure(spark)
         self.root = str(root) if root else scratch_folder(spark, "warehouse")
-        self._files = FileSystem(spark, self.root)
-        self._uri = self._files.uri(self.root)
         self._inherited = inherited or {}
-        self.database = self._database_name(database)
-        self._home = self._open_database()
-        self._declare_defined_tables()
+        self._catalog = Database(spark, self.root, database)
+        self._catalog.definitions()
+
+    @property
+    def database(self) -> str:
+        return self._catalog.name
 
     def name(self, table: str) -> str:
         """The table's name in SQL and for `spark.table`. There it shows its partition column too."""
-        return f"{self.database}.{_catalog_name(table)}"
+        return self._catalog.qualified(table)
 
     def holds(self, table: str) -> bool:
         """Whether the table is in the database, and not just inherited."""
-        return self.spark.catalog.tableExists(self.name(table))
+        return self._held(table) is not None
 
     def exists(self, table: str) -> bool:
         return self.holds(table) or self._inherits(table)
 
     def tables(self) -> list[str]:
-        return sorted(filter(self.exists, {*self._inherited, *(known["table"] for known in self._definitions())}))
+        defined = (known["table"] for known in self._catalog.definitions())
+        return sorted(filter(self.exists, {*self._inherited, *defined}))
 
     def get(self, table: str) -> DataFrame | None:
         """The table's rows, or None if it does not exist. Read it again after a write."""
-        if not self.holds(table):
+        if (known := self._held(table)) is None:
             return self._inherited[table] if self._inherits(table) else None
-        rows, layout = self.spark.table(self.name(table)), layout_from_json(self._definition(table).get("layout"))
+        rows, layout = self.spark.table(self.name(table)), layout_from_json(known.get("layout"))
         return layout.data_of(rows) if layout else rows
 
     def read(self, table: str) -> DataFrame:
@@ -123,23 +103,21 @@ class Warehouse:
         return {table: counted.get(table, 0) if table in present else None for table in found}
 
     def layout(self, table: str) -> Layout | None:
-        described = self._definition(table).get("layout")
-        return layout_from_json(described) if described and self.holds(table) else None
+        return layout_from_json((self._held(table) or {}).get("layout"))
 
     def notes(self, table: str) -> dict[str, Any]:
         """What writers have noted on the table. Notes outlast every write, until the table is dropped."""
-        notes = self._definition(table).get("notes")
-        return notes if notes and self.holds(table) else {}
+        return (self._held(table) or {}).get("notes", {})
 
     def note(self, table: str, **notes: Any) -> None:
-        known = self._own_definition(table)
+        known = self._own(table)
         if (noted := known.get("notes", {}) | notes) != known.get("notes"):
-            self._define(table, known | {"notes": noted})
+            self._catalog.define(table, known | {"notes": noted})
 
     def create(self, table: str, schema: StructType, layout: Layout | None = None) -> None:
         """Create the table empty, or replace it by an empty one. No data file is written."""
         draft = Draft(table, f"draft_{uuid.uuid4().hex}", schema, layout, 0, {})
-        self._declare(draft.name, schema, layout)
+        self._catalog.create_table(draft.name, schema, layout)
         self.publish(draft)
 
     def draft(self, table: str, rows: DataFrame, layout: Layout | None = None, **measures: Column) -> Draft:
@@ -148,30 +126,30 @@ class Warehouse:
         aggregates = [measure.alias(label) for label, measure in (measures | {"rows_written": F.count("*")}).items()]
         writer = (layout.arranged(rows) if layout else rows).observe(observation, *aggregates).write
         if layout:
-            writer = writer.partitionBy(layout.partition_column).option(_OVERWRITE_MODE, "dynamic")
+            writer = writer.partitionBy(layout.partition_column).option(OVERWRITE_MODE, "dynamic")
         if layout and layout.buckets:
             writer = writer.bucketBy(layout.buckets, layout.key)
         writer.saveAsTable(self.name(name), "parquet")
-        return Draft(table, name, rows.schema, layout, observation.get["rows_written"], observation.get)
+        measured = observation.get
+        return Draft(table, name, rows.schema, layout, measured["rows_written"], measured)
 
     def publish(self, draft: Draft, **notes: Any) -> None:
         """Put the draft in the table's place, and add to its notes."""
-        table, known = draft.table, self._own_definition(draft.table)
+        known = self._own(draft.table)
         successor = {
-            "home": self._home,
+            "home": self._catalog.home,
             "draft": draft.name,
             "schema": draft.schema.jsonValue(),
             "layout": layout_as_json(draft.layout),
-            "notes": self.notes(table) | notes,
+            "notes": (known and self.notes(draft.table)) | notes,
         }
-        with _TABLE_LOCKS[self.name(table)]:
-            self._define(table, known | {"successor": successor})
-            self._remove_from_catalog(table, known)
-            self._succeed(table, successor)
+        self._catalog.swap(draft.table, known, successor)
+        self._mention_kept_files(known)
 
     def discard(self, draft: Draft) -> None:
         """Free a draft, unless it was published."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(draft.name)}")
+        if self._catalog.definition(draft.table).get("draft") != draft.name:
+            self._catalog.drop(draft.name)
 
     def replace(self, table: str, rows: DataFrame, layout: Layout | None = None, **measures: Column) -> Draft:
         """Create the table, or replace its rows and schema. By default it keeps its layout, if the rows suit it."""
@@ -182,19 +160,18 @@ class Warehouse:
 
     def add_columns(self, table: str, schema: StructType) -> None:
         """Append the columns of `schema` that the table lacks. Stored rows read as null there, and are not touched."""
-        known, stored = self._own_definition(table), self.read(table).schema
-        if added := StructType([field for field in schema.toNullable() if field.name not in stored.names]):
-            self._verbatim(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({added.toDDL()})")
-            self._define(table, known | {"schema": StructType([*stored, *added]).jsonValue()})
+        known = self._own(table)
+        if added := self._catalog.add_columns(table, schema):
+            widened = StructType([*StructType.fromJson(known["schema"]), *added])
+            self._catalog.define(table, known | {"schema": widened.jsonValue()})
 
     def overwrite_partitions(self, table: str, rows: DataFrame, emptied: Iterable[Any] = ()) -> None:
         """Replace the partitions that the rows are labelled with, and remove the `emptied` ones.
 
         The rows may be computed from the table itself. Spark moves them into place only once all are written.
         """
-        self._own_definition(table)
-        name, partition = self.name(table), self.layout(table).partition_column
-        stored = self.spark.table(name)
+        known, name = self._own(table), self.name(table)
+        stored, partition = self.spark.table(name), layout_from_json(known["layout"]).partition_column
         # A micro-batch has a session of its own, and each session caches what it knows of a table.
         rows.sparkSession.catalog.refreshTable(name)
         rows.select(*map(column, stored.columns)).write.insertInto(name, overwrite=True)
@@ -203,127 +180,45 @@ class Warehouse:
             self.spark.sql(f"INSERT OVERWRITE {name} {chosen} TABLE {{nothing}}", {"value": value}, nothing=nothing)
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {chosen}", {"value": value})
         self.spark.catalog.refreshTable(name)
+        self._catalog.define(table, known)
 
     def create_view(self, table: str, source: str, query: str) -> None:
         """Make `table` a view that stays current. In the `query`, `{source}` stands for the table of that name."""
-        self._own_definition(table)
-        self._declare_view(table, source, query)
-        self._define(table, {"source": source, "query": query})
+        self._own(table)
+        self._catalog.create_view(table, source, query)
+        self._catalog.define(table, {"source": source, "query": query})
 
     def truncate(self, table: str) -> None:
         """Remove all rows and keep the columns. A missing table stays missing."""
-        if self.holds(table) and self._own_definition(table).get("home") == self._home:
+        if self.holds(table) and (known := self._own(table)).get("home") == self._catalog.home:
             self.spark.sql(f"TRUNCATE TABLE {self.name(table)}")
+            self._catalog.define(table, known)
         elif self.exists(table):
             self.create(table, self.read(table).schema, self.layout(table))
 
     def drop(self, table: str) -> bool:
         """Drop the table, which frees its data if the catalog manages that. Tells whether it existed."""
-        existed = self.exists(table)
+        existed, known = self.exists(table), self._own(table)
         if existed:
-            self._remove_from_catalog(table, self._own_definition(table))
-            self._define(table, {})
+            self._catalog.drop(table, view="query" in known)
+            self._catalog.define(table, {})
+            self._mention_kept_files(known)
         return existed
 
-    def _database_name(self, given: str | None) -> str:
-        path = f"{self.root}/_database"
-        if given and not self._files.exists(path):
-            self._files.write_text(path, given)
-        kept = self._files.read_text(path) if self._files.exists(path) else f"hourloom_{_digest(self._uri)}"
-        if given not in (None, kept):
-            raise ValueError(f"{self.root} is the database {kept!r}, not {given!r}")
-        return _catalog_name(kept)
-
-    def _open_database(self) -> str:
-        """Find or create the database, and return the name of its folder."""
-        if not self.spark.catalog.databaseExists(self.database):
-            places = {"root": self._uri, "folder": self._files.new_folder(self.root, "tables").path}
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} COMMENT :root LOCATION :folder", places)
-        found = self.spark.catalog.getDatabase(self.database)
-        if found.description != self._uri:
-            raise ValueError(f"the database {self.database!r} does not belong to {self.root}")
-        return found.locationUri.rpartition("/")[2]
-
-    def _declare_defined_tables(self) -> None:
-        """Declare what the catalog has forgotten, views last. This never drops anything."""
-        for table in [known["table"] for known in sorted(self._definitions(), key=lambda known: "query" in known)]:
-            with _TABLE_LOCKS[self.name(table)]:
-                successor = self._definition(table).get("successor")
-                # A publication that was interrupted is finished, unless the old table is still there.
-                if successor and not (self.holds(table) and self.holds(successor["draft"])):
-                    self._succeed(table, successor)
-                if not self.holds(table):
-                    self._declare_again(table, self._definition(table))
-
-    def _declare_again(self, table: str, known: dict[str, Any]) -> None:
-        if "query" in known and self.holds(known["source"]):
-            self._declare_view(table, known["source"], known["query"])
-        elif "draft" in known:
-            folders = (f"{self._uri}/{known['home']}/{name}" for name in (known["draft"], _catalog_name(table)))
-            if folder := next(filter(self._files.exists, folders), None):
-                self._declare(table, StructType.fromJson(known["schema"]), layout_from_json(known["layout"]), folder)
-                self._find_partitions(table, known)
-
-    def _declare(self, table: str, schema: StructType, layout: Layout | None, folder: str | None = None) -> None:
-        clauses = []
-        if layout:
-            schema = layout.arranged(no_rows(self.spark, schema)).schema
-            clauses.append(f"OPTIONS ({_OVERWRITE_MODE} 'dynamic') PARTITIONED BY ({layout.partition_column})")
-        if layout and layout.buckets:
-            clauses.append(f"CLUSTERED BY (`{layout.key.replace('`', '``')}`) INTO {layout.buckets} BUCKETS")
-        if folder:
-            clauses.append("LOCATION :folder")
-        statement = f"CREATE TABLE {self.name(table)} ({schema.toNullable().toDDL()}) USING parquet {' '.join(clauses)}"
-        self._verbatim(statement, {"folder": folder} if folder else None)
-
-    def _declare_view(self, table: str, source: str, query: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(table)} AS {query.format(source=self.name(source))}")
-
-    def _succeed(self, table: str, successor: dict[str, Any]) -> None:
-        if self.holds(successor["draft"]):
-            self.spark.sql(f"ALTER TABLE {self.name(successor['draft'])} RENAME TO {self.name(table)}")
-        self._find_partitions(table, successor)
-        self._define(table, successor)
-
-    def _find_partitions(self, table: str, known: dict[str, Any]) -> None:
-        if known["layout"] and self.holds(table):
-            self.spark.sql(f"REPAIR TABLE {self.name(table)} SYNC PARTITIONS")
-
-    def _verbatim(self, statement: str, arguments: dict[str, str] | None = None) -> None:
-        """Run SQL with column names from the data, in which Spark must not expand `${...}`."""
-        with _VERBATIM_SQL, setting(self.spark, "spark.sql.variable.substitute", "false"):
-            self.spark.sql(statement, arguments)
-
-    def _remove_from_catalog(self, table: str, known: dict[str, Any]) -> None:
-        if not self.holds(table):
-            return
-        self.spark.sql(f"DROP {'VIEW' if 'query' in known else 'TABLE'} {self.name(table)}")
-        # A table that was declared again is external, and Spark leaves the files of those.
-        if (home := known.get("home", self._home)) != self._home:
-            log.info("%s: its files under %s/%s are no longer used, and are left in place", table, self.root, home)
+    def _held(self, table: str) -> Definition | None:
+        known = self._catalog.definition(table)
+        return known if self._catalog.lists(table) else None
 
     def _inherits(self, table: str) -> bool:
-        return table in self._inherited and not self._definition(table)
+        return table in self._inherited and not self._catalog.definition(table)
 
-    def _definition_path(self, table: str) -> str:
-        return f"{self.root}/_tables/{_catalog_name(table)}.json"
-
-    def _definition(self, table: str) -> dict[str, Any]:
-        path = self._definition_path(table)
-        with _TABLE_LOCKS[self.name(table)]:
-            return json.loads(self._files.read_text(path)) if self._files.exists(path) else {}
-
-    def _own_definition(self, table: str) -> dict[str, Any]:
-        known = self._definition(table)
-        if not {"draft", "query"} & set(known) and self.holds(table):
+    def _own(self, table: str) -> Definition:
+        known = self._catalog.definition(table)
+        if not {"home", "query"} & set(known) and self._catalog.lists(table):
             raise PermissionError(f"{self.name(table)} was not made by this library, which therefore leaves it alone")
         return known
 
-    def _definitions(self) -> list[dict[str, Any]]:
-        names = self._files.children(f"{self.root}/_tables")
-        return [self._definition(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-
-    def _define(self, table: str, definition: dict[str, Any]) -> None:
-        with _TABLE_LOCKS[self.name(table)]:
-            text = json.dumps(definition | {"table": table})
-            self._files.write_text(self._definition_path(table), text, replace=True)
+    def _mention_kept_files(self, dropped: Definition) -> None:
+        """A table that another application's catalog made is external here, and Spark leaves the files of those."""
+        if (home := dropped.get("home", self._catalog.home)) != self._catalog.home:
+            log.info("%s: its old files under %s/%s are left in place", dropped["table"], self.root, home)

@@ -73,17 +73,33 @@ def test_the_next_application_finds_tables_views_columns_and_notes_and_merges_in
 
 @pytest.mark.parametrize(("statement", "rows"), [("DROP TABLE", 1), ("ALTER TABLE", 3), ("REPAIR TABLE", 3)])
 def test_an_interrupted_publication_leaves_the_old_or_the_new_table(spark, warehouse, monkeypatch, statement, rows):
-    def crashing(query, *arguments):
+    def crashing(query, *arguments, run=spark.sql):
         if query.startswith(statement):
             raise RuntimeError("crash")
-        return spark.sql(query, *arguments)
+        return run(query, *arguments)
 
     warehouse.replace("t", spark.range(1))
     draft = warehouse.draft("t", spark.range(3), PAIRS)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="crash"):
-        patch.setattr(warehouse, "spark", SimpleNamespace(sql=crashing, catalog=spark.catalog))
+        patch.setattr(spark, "sql", crashing)
         warehouse.publish(draft)
-    assert (as_next_application(warehouse).count("t"), Warehouse(spark, warehouse.root).count("t")) == (3, rows)
+    assert as_next_application(warehouse).count("t") == 3
+    warehouse.discard(draft)
+    assert warehouse.count("t") == rows
+
+
+def test_two_applications_with_catalogs_of_their_own_can_take_turns(spark, warehouse, tmp_path):
+    warehouse.replace("t", spark.range(2), PAIRS)
+    # Under another path the same folder gets another database, as it would in another application.
+    (tmp_path / "link").symlink_to(warehouse.root)
+    other = Warehouse(spark, tmp_path / "link")
+    upsert_table(other, "t", spark.range(1, 3).withColumn("v", F.lit(1)))
+    upsert_table(warehouse, "t", spark.range(3, 4))
+    assert rows_of(other.read("t")) == rows_of(warehouse.read("t")) == [(0, None), (1, 1), (2, 1), (3, None)]
+    other.replace("t", spark.range(7))
+    assert warehouse.count("t") == 7
+    warehouse.drop("t")
+    assert not other.exists("t")
 
 
 def test_odd_table_names_stay_apart_and_inside_the_warehouse(spark, warehouse):
