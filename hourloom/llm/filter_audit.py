@@ -17,7 +17,7 @@ from hourloom.llm.documents import SPACE, sortable_id, valid_text
 from hourloom.llm.retractions import CHANGES, COUNTER, counter_changes
 from hourloom.llm.steps import save_step
 from hourloom.llm.workers import batch_function
-from hourloom.session import configure
+from hourloom.session import configure, setting
 from hourloom.storage import FileSystem, scratch_folder
 
 _COUNTS = ("words", "distinct_words", "code_points", "capitals", "markup")
@@ -135,7 +135,10 @@ class FilterAudit:
         verdicts = self._verdicts(reader.schema(schema).parquet(source), labels)
         changes = counter_changes(verdicts, 1 << len(self._filters), self._state_groups(size))
         writer = changes.writeStream.option("checkpointLocation", f"{self._folder}/checkpoint")
-        writer.trigger(availableNow=True).start(f"{self._folder}/changes", "parquet").awaitTermination()
+        # The filters look at one text at a time, so larger batches would only take memory from the state store.
+        with setting(self._spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m"):
+            query = writer.trigger(availableNow=True).start(f"{self._folder}/changes", "parquet")
+        query.awaitTermination()
 
     def changes(self) -> DataFrame:
         """Every change that a micro-batch made to a counter. A negative `n` takes documents back."""
