@@ -204,7 +204,7 @@ class _Upsert:
         placing = conform(self.batch, StructType([field for field in schema if field.name in deciding]))
         if isinstance(layout, KeyRanges):
             return dict.fromkeys(_ranges_of(placing, layout), Changes(unchanged=1))
-        narrow = stored.select(*map(column, placing.columns), layout.partition_column)
+        narrow = stored.select(*[column(name) for name in stored.columns if name in deciding], layout.partition_column)
         return _count_changes(self._merged(narrow, placing, buckets), layout)
 
 
