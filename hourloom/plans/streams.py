@@ -33,10 +33,8 @@ from hourloom.streaming.inbox import read_landed, read_pulls
 from hourloom.streaming.polling import Poller
 from hourloom.streaming.quality import quality_counters
 from hourloom.streaming.report_pages import fact_table
-from hourloom.streaming.run_log import Failure
 from hourloom.streaming.sessions import work_sessions
-from hourloom.sync.manifest import TRACKER, sync_manifest
-from hourloom.sync.tables import LAST_EXTRACT
+from hourloom.sync.manifest import TRACKER
 from hourloom.warehouse import Warehouse
 
 PERSON_SUMMARY = """
@@ -88,16 +86,12 @@ def stream_sync_dataset(spark: SparkSession, data_dir: str, out_dir: str | None
     landing = Landing(spark, data_dir)
     warehouse, manifest = warehouse_with_stored_tables(landing, out_dir), landing.table("sync_manifest")
     keys = {spec.table_name: ENTRY_KEY if spec.source_kind == TRACKER else RECORD_KEY for spec in manifest.collect()}
-    pages, pull = [landing.table(name) for name in PAGE_TABLES], F.col("extract_no")
-    responses = both_services(*pages)
+    responses, pull = both_services(*map(landing.table, PAGE_TABLES)), F.col("extract_no")
     oldest = responses.agg(F.coalesce(F.min(pull), F.lit(0))).first()[0]
 
     stream = DatasetStream(manifest, warehouse)
     if (resumed := stream.last_extract()) is None:
-        unsynced = F.col("table_name").isin([name for name in keys if LAST_EXTRACT not in warehouse.notes(name)])
-        first_pull = [rows.where(pull == oldest) for rows in pages]
-        first = sync_manifest(manifest.where(unsynced), *first_pull, warehouse, independently=True)
-        stream.run_log.failures += map(Failure._make, first.raise_for_error(except_failed_pull=True).refused.items())
+        stream.load_first(responses.where(pull == oldest), oldest)
 
     drain(stream.writer(read_pulls(responses.where(pull > oldest if resumed is None else pull >= resumed))))
     # A single file is written at once, but a folder may still be receiving its last pull.

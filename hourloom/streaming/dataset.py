@@ -21,9 +21,9 @@ from hourloom.operators.schema import conform
 from hourloom.sources.pages import PAGE_TABLES, one_service
 from hourloom.streaming.batches import MicroBatch, for_each_batch, log_table
 from hourloom.streaming.run_log import RunLog, slice_failures
-from hourloom.sync.manifest import sync_manifest
+from hourloom.sync.manifest import RunReport, sync_manifest
 from hourloom.sync.merging import prepare_replacement
-from hourloom.sync.tables import LAST_WHOLE_EXTRACT, Load, staging_table
+from hourloom.sync.tables import LAST_EXTRACT, LAST_WHOLE_EXTRACT, Load, staging_table
 from hourloom.warehouse import Warehouse
 
 _RESPONSES = "dataset__responses"
@@ -82,6 +82,12 @@ class DatasetStream:
         """The last pull that the stream has begun to sync. It ignores the responses of earlier ones."""
         return self._progress().get("extract_no")
 
+    def load_first(self, responses: DataFrame, extract_no: int) -> None:
+        """Before the stream starts, sync one whole pull in a batch run, into the tables that have had none."""
+        tables = [spec.table_name for spec in self._specs]
+        if unsynced := [table for table in tables if LAST_EXTRACT not in self._warehouse.notes(table)]:
+            self._run(responses, extract_no, unsynced)
+
     def writer(self, responses: DataFrame) -> DataStreamWriter:
         """A writer for a stream made by `both_services`."""
         return for_each_batch(responses, self._warehouse, "_dataset", self._take_in, takes_over=True)
@@ -138,14 +144,17 @@ class DatasetStream:
                 _Undo(warehouse, load).save()
 
         responses = warehouse.read(log_table(_RESPONSES)).where(F.col("extract_no") == extract_no)
-        manifest = self._manifest.where(F.col("table_name").isin(due))
-        pages = [one_service(responses, name) for name in PAGE_TABLES]
-        options = self._options | {"independently": True, "before_commit": before_commit}
-        run = sync_manifest(manifest, *pages, warehouse, **options)
-        # Repeating cannot mend a pull that failed; the next one does.
-        for load in run.raise_for_error(except_failed_pull=True).loads.values():
+        for load in self._run(responses, extract_no, due, before_commit=before_commit).loads.values():
             if load.merge:
                 _Undo(warehouse, load).restore()
-        specs = [spec for spec in self._specs if spec.table_name in due]
-        self.run_log.record(extract_no, specs, slice_failures(responses), run)
         note(size=size)
+
+    def _run(self, responses: DataFrame, extract_no: int, tables: list[str], **options: Any) -> RunReport:
+        manifest = self._manifest.where(F.col("table_name").isin(tables))
+        pages = [one_service(responses, name) for name in PAGE_TABLES]
+        run = sync_manifest(manifest, *pages, self._warehouse, independently=True, **self._options, **options)
+        # Repeating cannot mend a pull that failed; the next one does.
+        run.raise_for_error(except_failed_pull=True)
+        specs = [spec for spec in self._specs if spec.table_name in tables]
+        self.run_log.record(extract_no, specs, slice_failures(responses), run)
+        return run

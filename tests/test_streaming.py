@@ -298,7 +298,9 @@ def test_a_failed_pull_reaches_the_caller_and_the_log_and_holds_up_no_other_tabl
     )
     with pytest.raises(FailedPullError, match=r"roles \(pull 2, slice 0, page 2\)"):
         stream_sync_dataset(spark, folder, warehouse.root)
-    assert rows_of(warehouse.read(RUN_LOG), "table_name", "outcome", "target_rows", "nulled_values") == [
-        ("roles", "failed", 1, []),
-        ("teams", "ok", 2, [("rate", 1)]),
+    assert rows_of(warehouse.read(RUN_LOG), "extract_no", "table_name", "outcome", "target_rows", "nulled_values") == [
+        (1, "roles", "ok", 1, []),
+        (1, "teams", "ok", 1, []),
+        (2, "roles", "failed", 1, []),
+        (2, "teams", "ok", 2, [("rate", 1)]),
     ]
