@@ -114,17 +114,19 @@ def _search_tile(
     read[read_before.value_parent_indices().to_numpy(), read_before.flatten().to_numpy()] = True
     unseen = ~read[:, orders[:, : shape.postings]].any(axis=2) & (ids != query_ids[:, None])
     distances = footrule_distances(_matrix(visits["query_order"]), orders).astype(np.int32)
-    hits = []
-    for visit, must_fill in enumerate(visits["must_fill"].to_pylist()):
-        rows, own = np.flatnonzero(unseen[visit]), distances[visit]
-        if must_fill:
-            own[rows[np.argsort(own[rows], kind="stable")[:k]]] = 0
-        rows = rows[own[rows] <= footrule]
+    for visit in np.flatnonzero(visits["must_fill"].to_numpy()):
+        rows = np.flatnonzero(unseen[visit])
+        distances[visit, rows[np.argsort(distances[visit, rows], kind="stable")[:k]]] = 0
+    chosen, hits = unseen & (distances <= footrule), []
+    if not chosen.any():
+        return _HITS.empty_table()
+    scored.add(int(chosen.sum()))
+    for visit in np.flatnonzero(chosen.any(axis=1)).tolist():
+        (rows,) = chosen[visit].nonzero()
         # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
         scores = np.einsum("ij,j", vectors[rows], queries[visit])
-        best = np.argsort(-scores, kind="stable")[:k]
-        hits.append((np.full(len(best), visit), rows[best], scores[best]))
-        scored.add(len(rows))
+        best = (-scores).argsort(kind="stable")[:k]
+        hits.append(([visit] * len(best), rows[best], scores[best]))
     visit, row, score = map(np.concatenate, zip(*hits, strict=True))
     columns = query_ids[visit], ids[row], score, visits["probe"].to_numpy()[visit], distances[visit, row]
     return pa.table(list(columns), schema=_HITS)
