@@ -72,6 +72,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A run of many tables, or of many batches, would otherwise compile the same code again and again.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # No job adds classes to its session. A class loader per session would make each stream compile all
+        # its code again, and make the compiler ask the driver for every name that it tries.
+        "spark.sql.artifact.isolation.enabled": "false",
+        # Adaptive execution describes the whole plan to its listeners again after every stage.
+        "spark.sql.ui.explainMode": "simple",
     }
     builder = SparkSession.builder.appName("hourloom").config(map=defaults | (settings or {}))
     if master:
