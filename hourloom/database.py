@@ -2,7 +2,8 @@
 
 Spark's built-in catalog is private to one application and ends with it. So each table has a small
 definition under `<root>/_tables`: its columns, layout and notes. An application that finds a definition
-new or changed brings its own catalog in line with it.
+new or changed brings its own catalog in line with it. A definition is written twice, one copy after the
+other, so that one of them is whole at any moment.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import uuid
 from collections import defaultdict
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -81,8 +83,10 @@ class Database:
     def define(self, table: str, definition: Definition) -> None:
         """Record what this application has made of the table."""
         text = json.dumps(definition | {"table": table, "change": uuid.uuid4().hex, "writer": self.home})
+        main, spare = self._copies(table)
         with _LOCKS[self._key(table)]:
-            self._files.write_text(self._path(table), text, replace=True)
+            for path in (main, spare) if self._if_whole(main) is None else (spare, main):
+                self._files.overwrite_text(path, text)
             if "successor" not in definition:
                 _FOLLOWED[self._key(table)] = json.loads(text)
 
@@ -189,8 +193,17 @@ class Database:
     def _key(self, table: str) -> tuple[str, str]:
         return self.home, _catalog_name(table)
 
-    def _path(self, table: str) -> str:
-        return f"{self._root}/_tables/{_catalog_name(table)}.json"
+    def _copies(self, table: str) -> tuple[str, str]:
+        stem = f"{self._root}/_tables/{_catalog_name(table)}"
+        return f"{stem}.json", f"{stem}.spare"
+
+    def _if_whole(self, path: str) -> Definition | None:
+        try:
+            return json.loads(self._files.read_text(path)) if self._files.exists(path) else {}
+        except (ValueError, Py4JJavaError):
+            return None
 
     def _read(self, table: str) -> Definition:
-        return json.loads(self._files.read_text(self._path(table))) if self._files.exists(self._path(table)) else {}
+        main, spare = self._copies(table)
+        known = self._if_whole(main)
+        return json.loads(self._files.read_text(spare)) if known is None else known

@@ -37,17 +37,26 @@ class FileSystem:
         return {status.getPath().getName(): status.getLen() for status in self._fs.listStatus(self._path(folder))}
 
     def children(self, folder: str) -> list[str]:
-        """The sorted names in a folder; none if it is missing."""
+        """The sorted names in a folder, without hidden ones; none if it is missing."""
         if not self.exists(folder):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+        return sorted(name for name in names if not name.startswith("."))
 
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
-    def write_text(self, path: str, text: str, replace: bool = False) -> None:
-        """Write a small file, which must not exist yet unless it is to be replaced."""
-        with closing(self._fs.create(self._path(path), replace)) as stream:
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small file that does not exist yet. It gets its name only once it is whole."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        unfinished = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+        self.overwrite_text(unfinished, text)
+        self.move(unfinished, path)
+
+    def overwrite_text(self, path: str, text: str) -> None:
+        """Write a small file in place. A reader, or a crash, can find it half written."""
+        with closing(self._fs.create(self._path(path), True)) as stream:
             stream.write(text.encode())
 
     def read_text(self, path: str) -> str:

@@ -73,10 +73,11 @@ class Merge:
             self.warehouse.publish(self.draft, **notes)
             return self
         self.warehouse.add_columns(self.table, self.schema)
-        if self.rows is not None:
+        if self.rows is None:
+            self.warehouse.note(self.table, **notes)
+        else:
             emptied = [partition for partition, changes in self.changes.items() if not changes.rows]
-            self.warehouse.overwrite_partitions(self.table, self.rows, emptied)
-        self.warehouse.note(self.table, **notes)
+            self.warehouse.overwrite_partitions(self.table, self.rows, emptied, **notes)
         return self
 
     def discard(self) -> None:

@@ -165,8 +165,8 @@ class Warehouse:
             widened = StructType([*StructType.fromJson(known["schema"]), *added])
             self._catalog.define(table, known | {"schema": widened.jsonValue()})
 
-    def overwrite_partitions(self, table: str, rows: DataFrame, emptied: Iterable[Any] = ()) -> None:
-        """Replace the partitions that the rows are labelled with, and remove the `emptied` ones.
+    def overwrite_partitions(self, table: str, rows: DataFrame, emptied: Iterable[Any] = (), **notes: Any) -> None:
+        """Replace the partitions that the rows are labelled with, remove the `emptied` ones, and add to the notes.
 
         The rows may be computed from the table itself. Spark moves them into place only once all are written.
         """
@@ -180,7 +180,7 @@ class Warehouse:
             self.spark.sql(f"INSERT OVERWRITE {name} {chosen} TABLE {{nothing}}", {"value": value}, nothing=nothing)
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {chosen}", {"value": value})
         self.spark.catalog.refreshTable(name)
-        self._catalog.define(table, known)
+        self._catalog.define(table, known | {"notes": known["notes"] | notes})
 
     def create_view(self, table: str, source: str, query: str) -> None:
         """Make `table` a view that stays current. In the `query`, `{source}` stands for the table of that name."""

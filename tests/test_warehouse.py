@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import shutil
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,7 +14,7 @@ from hourloom.audits.deployment import inspect_tables
 from hourloom.layouts import ByColumn, KeyRanges
 from hourloom.operators.schema import TypeChangeError
 from hourloom.session import small_table
-from hourloom.storage import scratch_folder
+from hourloom.storage import FileSystem, scratch_folder
 from hourloom.sync.merging import prepare_replacement
 from hourloom.sync.tables import evolve_table, remove_duplicates, retire_tables, upsert_table
 from hourloom.warehouse import Warehouse
@@ -30,6 +32,22 @@ def as_next_application(warehouse):
     return Warehouse(warehouse.spark, shutil.copytree(warehouse.root, f"{warehouse.root} again"))
 
 
+@contextmanager
+def dying_in_write(monkeypatch, number):
+    """A made-up crash, which leaves half of the small file that is written at the given turn."""
+    turns, write = count(1), FileSystem.overwrite_text
+
+    def dying(files, path, text):
+        dies = next(turns) == number
+        write(files, path, text[: len(text) // 2] if dies else text)
+        if dies:
+            raise RuntimeError("crash")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="crash"):
+        patch.setattr(FileSystem, "overwrite_text", dying)
+        yield
+
+
 def test_a_table_is_read_by_name_in_plain_sql_and_stays_current(spark, tmp_path):
     warehouse, query = Warehouse(spark, tmp_path, database="firm"), "SELECT count(*), sum(id) FROM firm.t"
     warehouse.replace("t", spark.range(2))
@@ -88,6 +106,31 @@ def test_an_interrupted_publication_leaves_the_old_or_the_new_table(spark, wareh
     assert warehouse.count("t") == rows
 
 
+def test_crashes_while_a_definition_is_written_leave_the_old_or_the_new_one(spark, warehouse, monkeypatch):
+    warehouse.publish(warehouse.draft("t", spark.range(3)), pull=0)
+    for pull, (write, surviving) in enumerate([(1, 0), (2, 2), (1, 2), (2, 4), (1, 4)], 1):
+        with dying_in_write(monkeypatch, write):
+            warehouse.note("t", pull=pull)
+        assert warehouse.notes("t") == {"pull": surviving}
+
+    warehouse.note("t", pull=9)
+    # Made-up damage that the file's checksum does not cover.
+    Path(warehouse.root, "_tables", "t.json").write_text('{"ho')
+    later = as_next_application(warehouse)
+    assert (later.tables(), later.count("t"), later.notes("t")) == (["t"], 3, {"pull": 9})
+
+
+def test_a_new_small_file_appears_whole_or_not_at_all(spark, tmp_path, monkeypatch):
+    files, path = FileSystem(spark, str(tmp_path)), f"{tmp_path}/notice"
+    with dying_in_write(monkeypatch, 1):
+        files.write_text(path, "first")
+    assert files.children(str(tmp_path)) == []
+    files.write_text(path, "second")
+    with pytest.raises(FileExistsError):
+        files.write_text(path, "third")
+    assert (files.children(str(tmp_path)), files.read_text(path)) == (["notice"], "second")
+
+
 def test_two_applications_with_catalogs_of_their_own_can_take_turns(spark, warehouse, tmp_path):
     warehouse.replace("t", spark.range(2), PAIRS)
     # Under another path the same folder gets another database, as it would in another application.
