@@ -8,6 +8,7 @@ One that is built `per` some columns, such as the pull, matches only rows that a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hourloom.functions.text import fold, strip
 from hourloom.operators.joins import lookup_join
+from hourloom.session import run_concurrently
 from hourloom.storage import materialize
 
 
@@ -68,8 +70,8 @@ class Lookups(NamedTuple):
     projects: DataFrame
 
     def materialized(self) -> Lookups:
-        """The lookups computed once, for a job that links many batches."""
-        return Lookups(materialize(self.people), materialize(self.projects))
+        """The lookups computed once and side by side, so that a plan which links entries knows their size."""
+        return Lookups(*run_concurrently(self.people.sparkSession, [partial(materialize, lookup) for lookup in self]))
 
     def link(self, facts: DataFrame, clean: bool = False) -> DataFrame:
         """Set both planner ids and both match flags, adding the columns where they are missing."""

@@ -15,6 +15,7 @@ from hourloom.functions.numbers import total
 from hourloom.operators.joins import lookup_join
 from hourloom.operators.schema import conform, evolve_type
 from hourloom.plans.tables import ASSIGNMENT_TABLE, ENTRY_TABLE, tracker_units, warehouse_with_stored_tables
+from hourloom.session import run_concurrently
 from hourloom.sources.extracts import earlier_extracts, newest_extract
 from hourloom.sources.landing import Landing
 from hourloom.sources.outcomes import require_finished
@@ -53,7 +54,11 @@ def sync_time_entries(spark: SparkSession, data_dir: str, out_dir: str | None =
     planner = landing.newest("collection_pages").where(F.col("endpoint").isin(*LOOKUP_ENDPOINTS))
     tracker = landing.newest("report_pages")
     require_finished(ENTRY_TABLE, tracker, planner)
-    sync_entries(warehouse, ENTRY_TABLE, report_entries(tracker), lookups_from_records(collection_records(planner)))
+    raw, lookups = run_concurrently(
+        spark,
+        [lambda: report_entries(tracker), lambda: lookups_from_records(collection_records(planner)).materialized()],
+    )
+    sync_entries(warehouse, ENTRY_TABLE, raw, lookups)
     return _with_columns(warehouse.read(ENTRY_TABLE), FACT_SCHEMA)
 
 

@@ -32,9 +32,14 @@ def chain_outcomes(responses: DataFrame, chain: Sequence[str]) -> DataFrame:
     )
 
 
+def has_outcomes(responses: DataFrame) -> bool:
+    """Whether the loader that landed these responses recorded how their chains ended."""
+    return "chain_outcome" in responses.columns
+
+
 def first_failure(responses: DataFrame) -> Column:
     """An aggregate that describes the first request on which a chain failed; null if none is recorded."""
-    if "chain_outcome" not in responses.columns:
+    if not has_outcomes(responses):
         return F.max(F.lit(None).cast("string"))
     subject = F.coalesce(*{"endpoint"} & set(responses.columns), F.lit("the report"))
     request = F.format_string("%s (pull %s, slice %s, page %s)", subject, "extract_no", "slice_no", "page_no")
@@ -43,6 +48,6 @@ def first_failure(responses: DataFrame) -> Column:
 
 def require_finished(table: str, *responses: DataFrame) -> None:
     """Raise if any of the responses, which `table` is to be synced from, ends a failed chain."""
-    failures = stack(rows.agg(first_failure(rows).alias("request")) for rows in responses)
-    for (request,) in failures.dropna().collect():
+    failures = [rows.agg(first_failure(rows).alias("request")) for rows in responses if has_outcomes(rows)]
+    for (request,) in stack(failures).dropna().collect() if failures else ():
         raise FailedPullError({table: request})

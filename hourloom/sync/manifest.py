@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hourloom.operators.schema import TypePolicy, keep_type
 from hourloom.session import run_concurrently
 from hourloom.sources.landing import Landing
-from hourloom.sources.outcomes import FailedPullError, first_failure
+from hourloom.sources.outcomes import FailedPullError, first_failure, has_outcomes
 from hourloom.sources.pages import report_entries
 from hourloom.sync.collections import CollectionBatches, lookups_from_records, prepare_collection
 from hourloom.sync.tables import Load, retire_tables
@@ -76,7 +76,7 @@ class _NewestPull:
         self.responses = pages.where(F.col("extract_no") == self.number)
         endpoint = F.col("endpoint") if "endpoint" in pages.columns else F.lit(TRACKER)
         failed = self.responses.groupBy(endpoint).agg(first_failure(pages).alias("request")).dropna(subset="request")
-        self.failures = dict(failed.collect())
+        self.failures = dict(failed.collect()) if has_outcomes(pages) else {}
 
 
 class _PlannerPull(_NewestPull):
