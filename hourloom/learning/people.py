@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hourloom.entries.lookups import is_plan_id
 from hourloom.functions.columns import names_where, with_columns_once
-from hourloom.functions.numbers import or_zero, total
+from hourloom.functions.numbers import total
 from hourloom.functions.text import unaccent
 from hourloom.learning.features import words
 from hourloom.learning.logistic import fit_logistic, with_probability
@@ -96,34 +96,59 @@ def _peer_groups(holders: DataFrame) -> DataFrame:
     return materialize(number_rows(members, ["person_id"], "place", within=["first"]))
 
 
+def _narrow_and_wide(clues: DataFrame, owner: str, other_side: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The clues, split by their owner. A wide owner has more pairs of clues than those have holders opposite."""
+    clues, holders = clues.select(owner, *_CLUE), other_side.groupBy(_CLUE).agg(F.count("*").alias("holders"))
+    wide = F.count("*") * (F.count("*") - 1) > 2 * F.sum("holders")
+    owners = lookup_join(clues, holders, _CLUE, "inner").groupBy(owner).agg(wide.alias("wide"))
+    marked = materialize(lookup_join(clues, owners, owner, "inner"))
+    return marked.where(~F.col("wide")).drop("wide"), marked.where("wide").drop("wide")
+
+
 def _sharing_two(user_clues: DataFrame, group_clues: DataFrame) -> DataFrame:
-    """Every `user_id` and group, by its `first` member, that share two or more clues."""
-    users = _clue_pairs(user_clues, "user_id").withColumn("salt", F.pmod(F.hash("user_id"), F.lit(_SALTS)))
-    groups = _clue_pairs(group_clues, "first").withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
-    return users.join(groups, ["pair", "salt"]).select("user_id", "first")
+    """Every `user_id` and group, by its `first` member, that share two or more clues.
+
+    Most meet on a pair of clues. For an account that is on nearly every project, it is cheaper to follow
+    each clue and count the meetings, so no one's work exceeds the size of the other side.
+    """
+    users, wide_users = _narrow_and_wide(user_clues, "user_id", group_clues)
+    groups, wide_groups = _narrow_and_wide(group_clues, "first", user_clues)
+    user_pairs = _clue_pairs(users, "user_id").withColumn("salt", F.pmod(F.hash("user_id"), F.lit(_SALTS)))
+    group_pairs = _clue_pairs(groups, "first").withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    sides = (group_clues, wide_users), (users, wide_groups)
+    meetings = stack(lookup_join(many, wide, _CLUE, "inner") for many, wide in sides)
+    counted = meetings.groupBy("user_id", "first").count().where(F.col("count") > 1)
+    return stack([user_pairs.join(group_pairs, ["pair", "salt"]), counted]).select("user_id", "first")
+
 
+def _first_free_places(keys: DataFrame, taken: DataFrame) -> DataFrame:
+    """For each of the distinct `keys`, the least `place` that is not `taken`, and the takers' `size` as `listed`.
 
-def _first_free_place() -> Column:
-    taken = F.coalesce("taken", F.array().cast("array<bigint>"))
-    return F.array_min(F.array_except(F.sequence(F.lit(0), F.size(taken).cast("bigint")), taken)).alias("place")
+    A gap can only open at 0 or right after a taken place, so sums find it and no key's places are gathered.
+    """
+    key, place = keys.columns, F.col("place")
+    marks = [
+        keys.withColumns({"place": F.lit(0).cast("bigint"), "opens": F.lit(1)}),
+        taken.select(*key, (place + 1).alias("place"), F.lit(1).alias("opens")),
+        taken.select(*key, place, F.lit(-1).alias("opens"), "size"),
+    ]
+    places = stack(marks).groupBy(*key, place).agg(F.sum("opens").alias("opens"), F.sum("size").alias("size"))
+    first_gap = F.min(F.when(F.col("opens") > 0, place))
+    return places.groupBy(key).agg(first_gap.alias("place"), total("size").alias("listed"))
 
 
 def _candidates(singled: DataFrame, met: DataFrame, members: DataFrame) -> DataFrame:
     """The people `singled` out for each user, and the first of the other `people` of each group that the user `met`."""
-    key = ["user_id", "first"]
-    listed = singled.groupBy(key).agg(F.collect_list("place").alias("taken"), F.count("*").alias("listed"))
-    rest = met.join(listed, key, "left").select(*key, "listed", _first_free_place())
-    rest = lookup_join(rest, members, ["first", "place"], "inner")
-    rest = rest.withColumn("people", F.col("size") - or_zero("listed"))
+    free = _first_free_places(met, singled.dropna(subset="first").withColumn("size", F.lit(1)))
+    rest = lookup_join(free, members, ["first", "place"], "inner").withColumn("people", F.col("size") - F.col("listed"))
     return stack([singled.withColumn("people", F.lit(1)), rest]).select("user_id", "person_id", "people")
 
 
 def _others(user_clues: DataFrame, group_clues: DataFrame, met: DataFrame) -> DataFrame:
     """Per clue of a user, the `people` it fits in the groups that the user has not `met`, and the first of them."""
-    key, measures = ["user_id", *_CLUE], [F.collect_list("place").alias("taken"), F.sum("size").alias("listed")]
-    reached = lookup_join(met, group_clues, "first", "inner").groupBy(key).agg(*measures)
-    people = (F.col("fits") - or_zero("listed")).alias("people")
-    rest = user_clues.join(reached, key, "left").select(*user_clues.columns, people, _first_free_place())
+    key, people = ["user_id", *_CLUE], (F.col("fits") - F.col("listed")).alias("people")
+    free = _first_free_places(user_clues.select(key), lookup_join(met, group_clues, "first", "inner"))
+    rest = user_clues.join(free, key).select(*user_clues.columns, people, "place")
     return lookup_join(rest, group_clues, [*_CLUE, "place"], "inner").withColumnRenamed("first", "person_id")
 
 

@@ -11,7 +11,7 @@ from hourloom.entries.facts import current_facts
 from hourloom.entries.lookups import link_people, person_lookup
 from hourloom.learning.forecast import forecast_hours
 from hourloom.learning.logistic import fit_logistic
-from hourloom.learning.people import _shared_clues, propose_people
+from hourloom.learning.people import _clue_pairs, _shared_clues, _sharing_two, propose_people
 from hourloom.learning.work_patterns import HABITS, with_clusters
 from hourloom.plans import models
 from hourloom.plans.models import CUTOFF
@@ -200,6 +200,25 @@ def test_candidates_grow_with_the_users_when_everyone_shares_two_projects(spark)
         assert rows_of(candidates.groupBy("people").count()) == [(1, size), (size - 1, size)]
 
 
+def test_an_account_or_a_person_on_every_project_loses_no_partner_and_is_not_squared(spark, monkeypatch):
+    def clues(owners, name):
+        rows = [(owner, "project", str(project)) for owner, projects in owners.items() for project in projects]
+        return small_table(spark, rows, f"{name} bigint, kind string, clue string")
+
+    def counted_pairs(*arguments):
+        pairs = _clue_pairs(*arguments)
+        sizes.append(pairs.count())
+        return pairs
+
+    users = {n: {0, n, n + 1} for n in range(1, 300)} | {-1: set(range(2000)), -2: {7}}
+    groups = {n: {n % 2, n + 1, n + 2} for n in range(1, 300)} | {-1: set(range(1, 2000)), -2: {5, 9999}}
+    sizes = []
+    monkeypatch.setattr("hourloom.learning.people._clue_pairs", counted_pairs)
+    found = rows_of(_sharing_two(clues(users, "user_id"), clues(groups, "first")).distinct())
+    assert found == sorted((user, group) for user in users for group in groups if len(users[user] & groups[group]) > 1)
+    assert sizes == [3 * 299, 3 * 299 + 1]
+
+
 def test_partner_users_whose_emails_are_hidden_are_mostly_matched_again_and_seldom_wrongly(spark, tmp_path):
     # The smaller sample has too few users both to learn from and to hide.
     landing = Landing(spark, sample_data("sf0.1"))
