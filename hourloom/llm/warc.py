@@ -168,22 +168,33 @@ def write_warc(
         work.remove()
 
 
+def _take_record(pending: bytearray) -> tuple[bytes, bytes] | None:
+    """Cut the first record off the bytes and return its header and block; None while it is incomplete."""
+    header = bytes(pending[: max(pending.find(_BLANK_LINE), 0)])
+    if not (stated := _BLOCK_LENGTH.search(header)):
+        return None
+    start = len(header) + len(_BLANK_LINE)
+    end = start + int(stated[1])
+    if len(pending) < end + len(_BLANK_LINE):
+        return None
+    block = bytes(pending[start:end])
+    del pending[: end + len(_BLANK_LINE)]
+    return header, block
+
+
 def _split_records(archive: memoryview) -> Iterator[dict]:
-    """Each record's place, header and payload. Other writers may spread a record over several frames."""
-    frames = unpack_frames(archive)
-    for start, end, record in frames:
-        while True:
-            header, blank_line, rest = record.partition(_BLANK_LINE)
-            stated = _BLOCK_LENGTH.search(header) if blank_line else None
-            if stated and len(rest) >= int(stated[1]) + len(_BLANK_LINE):
-                break
-            _, end, more = next(frames, (None, None, None))
-            if more is None:
-                raise ValueError(f"the record at byte {start} is incomplete")
-            record += more
-        block = rest[: int(stated[1])]
-        payload = block.partition(_BLANK_LINE)[2] if _HOLDS_HTTP.search(header) else block
-        yield {"offset": start, "length": end - start, "header": header.decode(errors="replace"), "payload": payload}
+    """Each record's header and payload, and the place of its frames. Other writers may cut frames anywhere."""
+    pending, offset = bytearray(), 0
+    for start, end, content in unpack_frames(archive):
+        offset = offset if pending else start
+        pending += content
+        while record := _take_record(pending):
+            header, block = record
+            payload = block.partition(_BLANK_LINE)[2] if _HOLDS_HTTP.search(header) else block
+            place, offset = {"offset": offset, "length": end - offset}, start
+            yield place | {"header": header.decode(errors="replace"), "payload": payload}
+    if pending.strip():
+        raise ValueError(f"the record at byte {offset} is incomplete")
 
 
 def _split_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import zstandard
@@ -20,34 +20,42 @@ _RUN_LENGTH_BLOCK = 1
 # The trainer refuses fewer samples than this.
 _FEWEST_SAMPLES = 8
 _SMALLEST_DICTIONARY = 1024
+# The trainer sees this much of a longer record, so that one huge page neither fills memory nor crowds out the rest.
+_SAMPLE_BYTES = 128 << 10
+# The records that wait for their dictionary take at most this many times the bytes that it is built from.
+_WAITING_FACTOR = 16
 
 
 def skippable_frame(content: bytes = b"", magic: int = _SKIPPABLE[0]) -> bytes:
     return struct.pack(_SKIPPABLE_HEADER, magic, len(content)) + content
 
 
-def _take(items: Iterator[bytes], size: int) -> list[bytes]:
+def _take(items: Iterator[bytes], size: int, size_of: Callable[[bytes], int] = len) -> list[bytes]:
     """The next items, up to the one with which they reach `size` bytes."""
     taken = []
     for item in items:
         taken.append(item)
-        size -= len(item)
+        size -= size_of(item)
         if size <= 0:
             break
     return taken
 
 
+def _training_share(record: bytes) -> int:
+    return max(min(len(record), _SAMPLE_BYTES), len(record) // _WAITING_FACTOR)
+
+
 def _train(records: list[bytes], most_bytes: int, level: int) -> zstandard.ZstdCompressionDict:
-    size = max(_SMALLEST_DICTIONARY, min(most_bytes, sum(map(len, records)) // 32))
-    samples = records * -(-_FEWEST_SAMPLES // len(records))
-    return zstandard.train_dictionary(size, samples, k=512, d=8, level=level)
+    samples = [record[:_SAMPLE_BYTES] for record in records]
+    size = max(_SMALLEST_DICTIONARY, min(most_bytes, sum(map(len, samples)) // 32))
+    return zstandard.train_dictionary(size, samples * -(-_FEWEST_SAMPLES // len(samples)), k=512, d=8, level=level)
 
 
 def pack_archives(
     records: Iterator[bytes], archive_bytes: int, training_bytes: int, dictionary_bytes: int, level: int
 ) -> Iterator[bytes]:
     """Files of about `archive_bytes`. Each builds its dictionary from the first `training_bytes` of its records."""
-    while first := _take(records, training_bytes):
+    while first := _take(records, training_bytes, _training_share):
         dictionary = _train(first, dictionary_bytes, level)
         compress = zstandard.ZstdCompressor(level, dictionary, write_checksum=True).compress
         stored = zstandard.ZstdCompressor(level, write_checksum=True).compress(dictionary.as_bytes())

@@ -4,6 +4,7 @@ import hashlib
 import io
 import re
 import struct
+from dataclasses import astuple
 from datetime import UTC, datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -130,6 +131,30 @@ def test_archives_of_other_writers_may_lack_a_dictionary_and_split_records(spark
     assert rows_of(read_warc(spark, str(tmp_path)), "record_type", "payload") == [("resource", b"hello")] * 2
 
 
+def test_no_record_is_lost_where_a_frame_holds_several_and_a_missing_end_is_an_error(spark, tmp_path):
+    payloads = [b"%d\r\n\r\n" % number * number for number in range(30)]
+    plain = b"".join(b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(body), body) for body in payloads)
+    for size in (7, 300, len(plain)):
+        frames = [zstandard.compress(plain[start : start + size]) for start in range(0, len(plain), size)]
+        (tmp_path / f"{size}.warc.zst").write_bytes(b"".join(frames))
+    assert rows_of(read_warc(spark, str(tmp_path)), "payload") == sorted((body,) for body in payloads * 3)
+
+    # The damage is made up for the test.
+    (tmp_path / "short.warc.zst").write_bytes(zstandard.compress(plain[:-9]))
+    with pytest.raises(Exception, match="is incomplete"):
+        read_warc(spark, str(tmp_path)).collect()
+
+
+def test_a_huge_first_page_is_stored_whole_and_leaves_the_dictionary_to_the_others():
+    huge = " ".join(map(str, range(500_000))).encode()
+    records = [huge, *(html.encode() for _, _, html in PAGES[:200])]
+    (archive,) = pack_archives(iter(records), *astuple(Compression()))
+    frames = list(unpack_frames(memoryview(archive)))
+    assert [content for _, _, content in frames] == records
+    without = sum(len(zstandard.compress(record)) for record in records[1:])
+    assert 2 * sum(end - start for start, end, _ in frames[1:]) < without
+
+
 @pytest.mark.parametrize("data", ["sample", "odd", "empty"])
 def test_the_round_trip_of_a_table_matches_its_sql(spark, tmp_path, data):
     folder = sample_data("sf0.01") if data == "sample" else str(tmp_path)
