@@ -8,6 +8,7 @@ Best Position Algorithm, and the best of those are the best of all.
 from __future__ import annotations
 
 import re
+import secrets
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -131,12 +132,15 @@ def _invert_partition(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> It
 def build_index(docs: DataFrame, shard_bytes: int = 12 << 20) -> DataFrame:
     """The inverted lists of all terms of `docs` (`doc_id`, `text`), in shards of about `shard_bytes` of text.
 
-    The result is stored, and can be saved and searched any number of times. Each row of `docs` is a document,
-    repeated or not. One whose text is null or has no term takes no part, and texts of any length are read
-    whole. Other columns are ignored, whatever their names.
+    The result is stored, and can be saved and searched any number of times. It is one `segment`, and holds no
+    statistics of the corpus. So the index of later documents can be appended, and ranks as if all were built at once.
+
+    Each row of `docs` is a document, repeated or not. One whose text is null or has no term takes no part, and
+    texts of any length are read whole. Other columns are ignored, whatever their names.
     """
     texts = docs.select(sortable_id("doc_id").alias("id"), valid_text().cast("binary").alias("text"))
-    return save_step(texts.mapInArrow(partial(_invert_partition, shard_bytes), _LISTS))
+    lists = texts.mapInArrow(partial(_invert_partition, shard_bytes), _LISTS)
+    return save_step(lists.withColumn("segment", F.lit(secrets.randbits(63)).cast("bigint")))
 
 
 def _terms() -> Column:
@@ -188,7 +192,7 @@ def search(index: DataFrame, queries: DataFrame, k: int, scoring: Bm25 = Bm25(),
     weighted = save_step(asked.join(counted.select("term", weight.alias("weight")), "term"))
     candidates = (
         lookup_join(index.drop("occurrences"), weighted, "term", "inner")
-        .groupBy("shard", "block")
+        .groupBy("segment", "shard", "block")
         .applyInArrow(
             lambda rows: _search_shard(scoring, n_documents, n_terms, k, rows), "item bigint, id bigint, score bigint"
         )

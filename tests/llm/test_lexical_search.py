@@ -94,6 +94,13 @@ def test_any_sharding_gives_the_brute_force_ranking(spark, shard_bytes, block_si
     assert Counter(rows_of(found)) == Counter(brute_force(ROWS, QUERIES, k))
 
 
+def test_an_index_that_grew_by_appending_ranks_like_one_built_at_once(spark, tmp_path):
+    for arrival in range(3):
+        build_index(documents(spark, ROWS[arrival::3])).write.parquet(str(tmp_path), "append")
+    found = search(spark.read.parquet(str(tmp_path)), queries_of(spark, QUERIES), 20)
+    assert Counter(rows_of(found)) == Counter(brute_force(ROWS, QUERIES, 20))
+
+
 def test_a_term_of_every_document_weighs_nothing_and_its_lists_stay_short(spark):
     docs = spark.range(70_000, numPartitions=1).selectExpr("id AS doc_id", "concat('a w', id) AS text")
     index = build_index(docs)
