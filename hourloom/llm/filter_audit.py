@@ -91,20 +91,38 @@ class FilterAudit:
     """An audit of `filters`, which are failure conditions by letter, and of one more that removes exact copies.
 
     Its state and counters lie in `folder`, or in scratch space. With the same folder and filters, a later
-    `update` takes only the files that are new, and one that was interrupted goes on where it stopped.
+    `update` takes only the files that are new, and one that was interrupted goes on where it stopped. Other
+    letters, or another order of them, are refused, since they would give the stored masks another meaning.
+
+    The state's layout is fixed by the first update. For a corpus that will grow a lot, give its `final_bytes`.
     """
 
-    def __init__(self, spark: SparkSession, filters: Mapping[str, Column], copies: str, folder: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        filters: Mapping[str, Column],
+        copies: str,
+        folder: str | None = None,
+        final_bytes: int = 0,
+    ):
         self._spark, self._filters, self._letters = configure(spark), filters, [*filters, copies]
-        self._folder = folder or scratch_folder(spark, "filter-audit")
+        self._folder, self._final_bytes = folder or scratch_folder(spark, "filter-audit"), final_bytes
+        if copies in filters or not all(len(letter) == 1 and letter.isalnum() for letter in self._letters):
+            raise ValueError(f"each filter needs a letter of its own, but they are named {self._letters}")
+        if (known := self._first_choice("letters", "".join(self._letters))) != "".join(self._letters):
+            raise ValueError(f"{self._folder} holds an audit of the filters {known}, in that order")
+
+    def _first_choice(self, name: str, value: str) -> str:
+        """A setting as the first run in this folder chose it."""
+        files, path = FileSystem(self._spark, self._folder), f"{self._folder}/{name}"
+        if not files.exists(path):
+            files.write_text(path, value)
+        return files.read_text(path)
 
     def _state_groups(self, corpus_bytes: int) -> int:
-        """The first update sizes the state's groups by the corpus, and later ones keep to that."""
-        files, path = FileSystem(self._spark, self._folder), f"{self._folder}/state_groups"
-        if not files.exists(path):
-            tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-            files.write_text(path, str(max(tasks * _FEWEST_GROUPS_PER_TASK, corpus_bytes // _FILE_BYTES_PER_GROUP)))
-        return int(files.read_text(path))
+        fewest = int(self._spark.conf.get("spark.sql.shuffle.partitions")) * _FEWEST_GROUPS_PER_TASK
+        groups = max(fewest, max(corpus_bytes, self._final_bytes) // _FILE_BYTES_PER_GROUP)
+        return int(self._first_choice("state_groups", str(groups)))
 
     def _verdicts(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
         bits = [fails.eqNullSafe(True).cast("int") * (1 << place) for place, fails in enumerate(self._filters.values())]

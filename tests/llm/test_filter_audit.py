@@ -5,6 +5,7 @@ from itertools import permutations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from hourloom.llm.filter_audit import FILTER_ORDERS_SQL, FilterAudit, text_filters
@@ -101,6 +102,21 @@ def test_a_smaller_id_in_a_later_run_takes_the_holder_back_once_even_after_a_cra
     assert update() == after
 
 
+@pytest.mark.parametrize(("letters", "copies"), [("BA", "C"), ("A", "C"), ("AB", "B"), (["A", "B,"], "C")])
+def test_letters_that_would_misread_the_stored_masks_are_refused(spark, tmp_path, letters, copies):
+    FilterAudit(spark, dict.fromkeys("AB", F.lit(True)), "C", str(tmp_path))
+    with pytest.raises(ValueError, match="filter"):
+        FilterAudit(spark, dict.fromkeys(letters, F.lit(True)), copies, str(tmp_path))
+
+
+def test_the_state_is_laid_out_for_the_size_that_the_corpus_will_reach(spark, tmp_path):
+    corpus = land(tmp_path / "corpus", [(number, str(number % 100), "en") for number in range(150)])
+    audit = FilterAudit(spark, {}, "C", str(tmp_path / "audit"), final_bytes=100 << 40)
+    audit.update(corpus, labels_of(spark))
+    assert rows_of(audit.report(), "kept", "removed") == [(100, 50)]
+    assert audit.changes().where("mask = 0").count() == 100
+
+
 def test_a_third_of_the_rows_may_share_one_text(spark, tmp_path):
     docs = spark.range(90_000, numPartitions=3)
     docs = docs.selectExpr("90000 - id AS doc_id", "if(id % 3 = 0, 'hot', string(id)) AS text", "'en' AS lang")
