@@ -19,6 +19,7 @@ from hourloom.llm.steps import save_step
 from hourloom.llm.zstd_frames import pack_archives, skippable_frame, unpack_frames
 from hourloom.operators.dedupe import keep_first
 from hourloom.operators.joins import lookup_join
+from hourloom.session import setting
 from hourloom.storage import FileSystem
 
 SUFFIX = ".warc.zst"
@@ -160,7 +161,10 @@ def write_warc(
     try:
         # Spark's text writer copies a value's bytes as they are, on any file system and once per task however
         # often that is retried. It insists on a line end, so it gets an empty frame that every reader skips.
-        archives.write.option("maxRecordsPerFile", 1).text(f"{work.path}/new", lineSep=skippable_frame().decode())
+        writer = archives.write.options(maxRecordsPerFile=1, lineSep=skippable_frame().decode())
+        # Records are compressed one by one, so larger batches would only be more memory to fill and copy.
+        with setting(pages.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "2m"):
+            writer.text(f"{work.path}/new")
         for name, size in files.file_sizes(f"{work.path}/new").items():
             if name.startswith("part-") and size:
                 files.move(f"{work.path}/new/{name}", f"{folder}/{name.removesuffix('.txt')}{SUFFIX}")
