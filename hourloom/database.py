@@ -25,6 +25,7 @@ from hourloom.session import no_rows, setting
 from hourloom.storage import FileSystem
 
 # A table has the `home` folder and the `draft` name that it was written under, a `schema`, a `layout` and `notes`.
+# While partitions are being replaced, it also names that `unfinished` merge.
 # A view has a `source` and a `query`. A table that was dropped has none of these.
 Definition = dict[str, Any]
 

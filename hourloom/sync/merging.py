@@ -71,13 +71,12 @@ class Merge:
     def commit(self, **notes: Any) -> Merge:
         if self.draft:
             self.warehouse.publish(self.draft, **notes)
-            return self
-        self.warehouse.add_columns(self.table, self.schema)
-        if self.rows is None:
+        elif self.rows is None:
+            self.warehouse.add_columns(self.table, self.schema)
             self.warehouse.note(self.table, **notes)
         else:
-            emptied = [partition for partition, changes in self.changes.items() if not changes.rows]
-            self.warehouse.overwrite_partitions(self.table, self.rows, emptied, **notes)
+            sizes = {partition: part.rows for partition, part in self.changes.items() if part.rewritten}
+            self.warehouse.merge_partitions(self.table, self.rows, sizes, **notes)
         return self
 
     def discard(self) -> None:
@@ -190,7 +189,7 @@ class _Upsert:
         merge = Merge(self.warehouse, self.table, layout.key, schema, changes)
         if not rewritten:
             return merge
-        merged = self._merged(_within(stored, layout, rewritten), self.batch, buckets)
+        merged = self._merged(_within(stored, layout, rewritten), self.batch, buckets).drop(_CHANGED)
         merged = _within(layout.labelled(merged), layout, rewritten)
         return replace(merge, rows=merged if buckets else layout.arranged(merged))
 
@@ -226,6 +225,7 @@ def prepare_merge(
     `distinct`, a table that repeats a key is first cut to the newest row per non-null key. A caller that knows
     about how many `batch_rows` there are saves counting them.
     """
+    warehouse.finish_merge(table)
     target, stored_layout = warehouse.get(table), _stored_layout(warehouse, table, batch, layout.key)
     upsert = _Upsert(warehouse, table, batch, stored_layout or layout, policy, distinct, precedence)
     if stored_layout and only_appends(target.schema, schema := evolve_type(target.schema, batch.schema, policy)):
@@ -253,6 +253,7 @@ def prepare_replacement(
 
     The table takes the columns and types of the rows. Its other columns stay, and are null in the new rows.
     """
+    warehouse.finish_merge(table)
     target, stored_layout = warehouse.get(table), _stored_layout(warehouse, table, rows, layout.key)
     if target is not None:
         rows = conform(rows, evolve_type(target.schema, rows.schema, lambda _path, _stored, arriving: arriving))

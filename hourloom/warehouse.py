@@ -2,7 +2,7 @@
 
 Every change is one of Spark's own table statements. A table is replaced by writing its successor under
 another name first, and partitions are replaced by dynamic overwrite, so a write that fails changes nothing.
-Each table has one writer at a time.
+One that stops while Spark moves its files into place is finished later. Each table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -22,10 +22,12 @@ from hourloom.functions.columns import column
 from hourloom.layouts import Layout, layout_as_json, layout_from_json
 from hourloom.operators.joins import stack_named
 from hourloom.session import configure, no_rows
-from hourloom.storage import scratch_folder
+from hourloom.storage import FileSystem, scratch_folder
 
 log = logging.getLogger(__name__)
 
+_SAVED_ROWS = "_merges"
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -56,7 +58,7 @@ class Warehouse:
         """Open the warehouse at `root`, or a new one in scratch space. A `database` name, once given, is kept."""
         self.spark = configure(spark)
         self.root = str(root) if root else scratch_folder(spark, "warehouse")
-        self._inherited = inherited or {}
+        self._lasting, self._inherited = bool(root), inherited or {}
         self._catalog = Database(spark, self.root, database)
         self._catalog.definitions()
 
@@ -84,6 +86,9 @@ class Warehouse:
         if (known := self._held(table)) is None:
             return self._inherited[table] if self._inherits(table) else None
         rows, layout = self.spark.table(self.name(table)), layout_from_json(known.get("layout"))
+        if merge := known.get("unfinished"):
+            untouched = rows.where(~F.col(layout.partition_column).isin(merge["partitions"]))
+            rows = untouched.union(self._saved_rows(table, merge))
         return layout.data_of(rows) if layout else rows
 
     def read(self, table: str) -> DataFrame:
@@ -182,6 +187,37 @@ class Warehouse:
         self.spark.catalog.refreshTable(name)
         self._catalog.define(table, known | {"notes": known["notes"] | notes})
 
+    def merge_partitions(self, table: str, rows: DataFrame, sizes: Mapping[Any, int], **notes: Any) -> None:
+        """Overwrite the partitions that are to have these `sizes` with rows made from them, which may have new columns.
+
+        Spark deletes a partition before it moves the new one in, and no later batch brings such rows back. So a
+        lasting warehouse saves them first. From then on the merge counts, and `finish_merge` can always redo it.
+        One in scratch space ends with its application, and is spared the second write.
+        """
+        schema, emptied = self.layout(table).data_of(rows).schema, [name for name, size in sizes.items() if not size]
+        if not self._lasting:
+            self.add_columns(table, schema)
+            self.overwrite_partitions(table, rows, emptied, **notes)
+            return
+        saved = FileSystem(self.spark, self.root).new_folder(f"{self.root}/{_SAVED_ROWS}", "rows")
+        try:
+            rows.write.parquet(saved.path, "append")
+            self.add_columns(table, schema)
+        except Exception:
+            saved.remove()
+            raise
+        known = self._own(table)
+        merge = {"folder": saved.path.rpartition("/")[2], "partitions": list(sizes), "emptied": emptied}
+        self._catalog.define(table, known | {"unfinished": merge, "notes": known["notes"] | notes})
+        self.finish_merge(table)
+        saved.remove()
+
+    def finish_merge(self, table: str) -> None:
+        """Put the saved rows of the table's last merge in place, if they are not yet. Only its writer may call this."""
+        if merge := self._catalog.definition(table).get("unfinished"):
+            self.overwrite_partitions(table, self._saved_rows(table, merge), merge["emptied"])
+            self._catalog.define(table, self._own(table) | {"unfinished": None})
+
     def create_view(self, table: str, source: str, query: str) -> None:
         """Make `table` a view that stays current. In the `query`, `{source}` stands for the table of that name."""
         self._own(table)
@@ -190,6 +226,7 @@ class Warehouse:
 
     def truncate(self, table: str) -> None:
         """Remove all rows and keep the columns. A missing table stays missing."""
+        self.finish_merge(table)
         if self.holds(table) and (known := self._own(table)).get("home") == self._catalog.home:
             self.spark.sql(f"TRUNCATE TABLE {self.name(table)}")
             self._catalog.define(table, known)
@@ -209,6 +246,10 @@ class Warehouse:
         known = self._catalog.definition(table)
         return known if self._catalog.lists(table) else None
 
+    def _saved_rows(self, table: str, merge: Mapping[str, Any]) -> DataFrame:
+        reader = self.spark.read.schema(self.spark.table(self.name(table)).schema)
+        return reader.parquet(f"{self.root}/{_SAVED_ROWS}/{merge['folder']}")
+
     def _inherits(self, table: str) -> bool:
         return table in self._inherited and not self._catalog.definition(table)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import shutil
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -102,6 +103,11 @@ def data_files(warehouse: Warehouse, *tables: str) -> set[str]:
     return {file for table in tables for file in warehouse.read(table).inputFiles()}
 
 
+def as_next_application(warehouse: Warehouse) -> Warehouse:
+    """The warehouse as an application without a metastore finds it: the same files, and an empty catalog."""
+    return Warehouse(warehouse.spark, shutil.copytree(warehouse.root, f"{warehouse.root} again"))
+
+
 def sql_result(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLES:

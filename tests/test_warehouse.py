@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import shutil
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -18,7 +17,7 @@ from hourloom.storage import FileSystem, scratch_folder
 from hourloom.sync.merging import prepare_replacement
 from hourloom.sync.tables import evolve_table, remove_duplicates, retire_tables, upsert_table
 from hourloom.warehouse import Warehouse
-from tests.support import data_files, rows_of
+from tests.support import as_next_application, data_files, rows_of
 
 PAIRS = KeyRanges("id", buckets=2, ranges=4, width=2)
 
@@ -27,11 +26,6 @@ def files_under(warehouse):
     return set(Path(warehouse.root).rglob("*.parquet"))
 
 
-def as_next_application(warehouse):
-    """The warehouse as an application without a metastore finds it: the same files, and an empty catalog."""
-    return Warehouse(warehouse.spark, shutil.copytree(warehouse.root, f"{warehouse.root} again"))
-
-
 @contextmanager
 def dying_in_write(monkeypatch, number):
     """A made-up crash, which leaves half of the small file that is written at the given turn."""
