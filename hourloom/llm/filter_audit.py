@@ -26,6 +26,8 @@ _COUNTED = {b"A": string.ascii_uppercase.encode(), b"#": b"#$%&*|", b"+": bytes(
 _KINDS = bytes.maketrans(b"".join(_COUNTED.values()), b"".join(mark * len(kind) for mark, kind in _COUNTED.items()))
 _UNCOUNTED = bytes(range(256)).translate(None, b"".join(_COUNTED.values()))
 
+# The state knows a text by this much of its SHA-256. MD5 would not do: a crawl holds texts that collide under it.
+_DIGEST_BYTES = 16
 _FILE_BYTES_PER_GROUP = 1 << 20
 _FEWEST_GROUPS_PER_TASK = 4
 # By default a file stream passes over new files that are dated a week before the newest it has seen.
@@ -128,7 +130,7 @@ class FilterAudit:
         bits = [fails.eqNullSafe(True).cast("int") * (1 << place) for place, fails in enumerate(self._filters.values())]
         judged = docs.select(
             sortable_id("doc_id").alias("id"),
-            F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("digest"),
+            F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).substr(1, _DIGEST_BYTES).alias("digest"),
             F.make_valid_utf8(F.coalesce("lang", F.lit(""))).alias("part"),
             sum(bits, F.lit(0)).alias("mask"),
         )

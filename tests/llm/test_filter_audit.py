@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
 from itertools import permutations
 
@@ -126,6 +127,15 @@ def test_a_third_of_the_rows_may_share_one_text(spark, tmp_path):
     assert rows_of(audit.report(), "kept", "removed") == [(60_001, 29_999)]
 
 
+def test_different_texts_with_one_md5_are_no_copies(spark, tmp_path):
+    # A published collision, in which the texts differ by one letter.
+    texts = [f"TEXTCOLLBYfGiJUETHQ4h{letter}cKSMd5zYpgqf1YRDhkmxHkhPWptrkoyz28wnI9V0aHeAuaKnak" for letter in "AEE"]
+    assert len({hashlib.md5(text.encode()).digest() for text in texts}) == 1
+    audit = FilterAudit(spark, {}, "C")
+    audit.update(land(tmp_path / "corpus", list(enumerate(texts))), labels_of(spark))
+    assert rows_of(audit.report(), "kept", "removed") == [(2, 1)]
+
+
 def test_an_empty_corpus_has_no_parts(spark, tmp_path):
     audit = FilterAudit(spark, text_filters(), "E")
     audit.update(land(tmp_path / "corpus", []), labels_of(spark))
