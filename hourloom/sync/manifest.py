@@ -140,8 +140,8 @@ def sync_manifest(
     were. A table fails without being touched if the pull recorded a failed request that it needs. Synced
     `independently`, each table commits when it is ready, and a failed request holds up no other.
 
-    Running again is always safe, and no table takes a pull older than its last. `before_commit` sees each
-    load first, and can veto it by raising.
+    Running again is always safe, and no table takes a pull older than its last. Merges that an earlier run left
+    unfinished are finished whatever the pull brings. `before_commit` sees each load first, and can veto it by raising.
     """
 
     def prepare(planner: _PlannerPull, tracker: _TrackerPull, spec: Row) -> Load:
@@ -164,6 +164,8 @@ def sync_manifest(
     try:
         retire_tables(warehouse, retired)
         specs, steps = in_run_order(manifest), []
+        for spec in specs:
+            warehouse.finish_merge(spec.table_name)
         report_pages = report_pages.where(F.lit(any(spec.source_kind == TRACKER for spec in specs)))
         readings = partial(_PlannerPull, collection_pages), partial(_TrackerPull, report_pages)
         planner, tracker = run_concurrently(spark, readings)

@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourloom.layouts import KeyRanges
+from hourloom.sources.pages import PAGE_TABLES
+from hourloom.sync.manifest import sync_manifest
 from hourloom.sync.merging import prepare_merge, prepare_replacement
 from hourloom.sync.tables import evolve_table, upsert_table
 from hourloom.sync.time_entries import prepare_entries, sync_entries
@@ -70,6 +72,13 @@ def test_the_next_merge_restores_partitions_that_it_does_not_touch_itself(spark,
     assert by_name(crashed, "id", "v") == MERGED[:5]
 
 
+def test_the_next_run_finishes_the_merge_even_if_its_pull_is_empty(spark, crashed):
+    manifest = landed(spark, "sync_manifest", [{"table_name": "t", "run_order": 1, "endpoint": "things"}])
+    later = as_next_application(crashed)
+    sync_manifest(manifest, *[landed(spark, name, []) for name in PAGE_TABLES], later).raise_for_error()
+    assert by_name(later, "id", "v") == MERGED
+
+
 def test_a_rewrite_keeps_the_saved_rows_and_truncating_does_not_bring_them_back(crashed):
     later = as_next_application(crashed)
     later.replace("t", later.read("t").where("id != 1"))
