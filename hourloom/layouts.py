@@ -18,9 +18,13 @@ from hourloom.functions.columns import column, unused_name
 from hourloom.functions.numbers import quotient
 from hourloom.functions.times import month_name
 
-# One task merges one bucket, so a bucket should not have more rows to rewrite than this.
-ROWS_PER_BUCKET = 2_000_000
+# One task sorts and joins one bucket's rows of all partitions, so this bounds its memory at any size of table.
+ROWS_PER_BUCKET = 500_000
 
+# An entry is several times as wide as a planner record, and one batch can change every month.
+_ENTRIES_PER_BUCKET = 125_000
+# Spark refuses a table of more than 100,000 buckets.
+_MOST_BUCKETS = 1 << 16
 _FEWEST_BUCKETS = 4
 _FEWEST_ROWS_PER_BUCKET = 8192
 _MOST_RANGES = 64
@@ -33,7 +37,8 @@ def _parts(rows: int, rows_per_part: int) -> int:
 
 
 def _buckets(rows: int, rows_per_bucket: int) -> int:
-    return max(_parts(rows, rows_per_bucket), min(_FEWEST_BUCKETS, _parts(rows, _FEWEST_ROWS_PER_BUCKET)))
+    fewest = min(_FEWEST_BUCKETS, _parts(rows, _FEWEST_ROWS_PER_BUCKET))
+    return max(fewest, min(_MOST_BUCKETS, _parts(rows, rows_per_bucket)))
 
 
 @dataclass(frozen=True)
@@ -111,8 +116,7 @@ class Months(KeyedLayout):
         return month_name(self.source)
 
     def sized_for(self, rows: int) -> Self:
-        # Of most months a merge reads nothing but the key.
-        return replace(self, buckets=_buckets(rows, 4 * ROWS_PER_BUCKET))
+        return replace(self, buckets=_buckets(rows, _ENTRIES_PER_BUCKET))
 
 
 @dataclass(frozen=True)

@@ -39,7 +39,7 @@ def upsert_rows(
     columns that only the target has. Other target rows stay, repeated and keyless ones included.
     New keys are inserted, and new columns are appended. `changed` names a further column that says
     whether the batch altered the row, and is null where the batch does not have its key. With a
-    `precedence`, a batch row that does not beat the stored one counts as absent.
+    `precedence`, a batch row that does not beat the stored one leaves it unaltered.
 
     If the target is stored in `buckets` by the key, the batch is dealt to those and the target is not
     shuffled at all. If its keys are known to be `unique`, the join reuses the shuffles that made both
@@ -50,7 +50,7 @@ def upsert_rows(
         return batch
     schema = evolve_type(target.schema, batch.schema, policy)
     target = conform(target, schema)
-    update, stored = (unused_name(stem, schema.names) for stem in ("update", "stored"))
+    update, stored, arrived = (unused_name(stem, schema.names) for stem in ("update", "stored", "arrived"))
     if precedence:
         target = target.withColumn(stored, F.struct(*map(column, precedence.columns)))
     updates = conform(batch, StructType([schema[name] for name in batch.columns])).select(
@@ -66,7 +66,7 @@ def upsert_rows(
         stored_keys = target.select(column(key)).distinct()
         parts = [lookup_join(target, updates, key), updates.join(stored_keys, [key], "left_anti")]
 
-    paired = stack(parts)
+    paired = stack(parts).withColumn(arrived, F.col(update).isNotNull())
     if precedence:
         applies = F.col(stored).isNull() | precedence.beats(F.col(update), F.col(stored))
         paired = paired.withColumn(update, F.when(applies, F.col(update)))
@@ -83,7 +83,7 @@ def upsert_rows(
     columns = [merged(name) for name in schema.names]
     if changed:
         differs = F.array_contains(F.array(*map(same, batch.columns)), False)
-        columns.append(F.when(F.col(update).isNotNull(), differs).alias(changed))
+        columns.append(F.when(F.col(arrived), F.col(update).isNotNull() & differs).alias(changed))
     return paired.select(*columns)
 
 

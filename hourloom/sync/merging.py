@@ -189,7 +189,9 @@ class _Upsert:
         merge = Merge(self.warehouse, self.table, layout.key, schema, changes)
         if not rewritten:
             return merge
-        merged = self._merged(_within(stored, layout, rewritten), self.batch, buckets).drop(_CHANGED)
+        # A row that loses by precedence would pass for a new one, unless it meets the winner wherever that lies.
+        compared = _within(stored, layout, changes if self.precedence else rewritten)
+        merged = self._merged(compared, self.batch, buckets).drop(_CHANGED)
         merged = _within(layout.labelled(merged), layout, rewritten)
         return replace(merge, rows=merged if buckets else layout.arranged(merged))
 

@@ -13,12 +13,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hourloom.layouts import KeyRanges
+from hourloom.operators.merge import Precedence
 from hourloom.session import small_table
 from hourloom.sync import merging
 from hourloom.sync.history import sync_entry_history
 from hourloom.sync.merging import Changes, prepare_merge
 from hourloom.sync.tables import copy_table, upsert_table
-from hourloom.sync.time_entries import prepare_entries, sync_entries
+from hourloom.sync.time_entries import ENTRY_LAYOUT, prepare_entries, sync_entries
 from tests.support import data_files, entry, executed_plan, landed, lookups_of, rows_of, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
@@ -110,6 +111,29 @@ def test_a_table_is_laid_out_anew_once_it_has_outgrown_its_layout(spark, warehou
     assert (warehouse.layout("t"), warehouse.count("t")) == (KeyRanges("id", buckets=4, ranges=8), 100_000)
 
 
+@pytest.mark.parametrize("rows", [600_000, 6_000_000, 36_000_000, 1_000_000_000])
+@pytest.mark.parametrize(("kind", "most"), [(ENTRY_LAYOUT, 250_000), (KeyRanges("id"), 1_000_000)])
+def test_the_rows_that_one_task_merges_do_not_grow_with_the_table(kind, most, rows):
+    layout = kind.sized_for(rows)
+    assert not layout.is_outgrown_by(2 * rows)
+    assert layout.is_outgrown_by(most * layout.buckets + 1)
+
+
+def test_an_outranked_row_is_not_inserted_when_the_winner_lies_in_a_month_that_stays(spark, warehouse):
+    newer = Precedence(["version"], lambda arriving, stored: arriving["version"] > stored["version"])
+    january, february = date(2024, 1, 9), date(2024, 2, 9)
+
+    def merge(*rows):
+        batch = small_table(spark, rows, "entry_id string, date date, version int")
+        prepare_merge(warehouse, "t", batch, ENTRY_LAYOUT, precedence=newer).commit()
+        return data_files(warehouse, "t")
+
+    before = merge(("moved", february, 2))
+    after = merge(("moved", january, 1), ("new", january, 1))
+    assert rows_of(warehouse.read("t")) == [("moved", february, 2), ("new", january, 1)]
+    assert before < after
+
+
 def test_a_table_with_a_hot_key_has_no_buckets_so_that_the_key_can_be_split(spark, warehouse, monkeypatch):
     monkeypatch.setattr(merging, "ROWS_PER_BUCKET", 1000)
     hot = spark.range(20_000).selectExpr("if(id % 10 > 0, 0, id) AS id", "xxhash64(id) AS filler")
