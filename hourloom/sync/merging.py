@@ -160,9 +160,13 @@ class _Upsert:
         )
         if audit and audit.duplicates and self.distinct:
             target, rows, audit = keep_latest(target, key), rows + audit.unique_rows, None
-        unique = not (audit and audit.duplicates)
-        merged = upsert_rows(target, self.batch, key, self.policy, unique=unique, precedence=self.precedence)
-        return _drafted(self.warehouse, self.table, merged, fitted_layout(self.layout, audit, rows))
+        layout = fitted_layout(self.layout, audit, rows)
+        options = {"unique": not (audit and audit.duplicates), "precedence": self.precedence}
+        # Spark would join in the buckets that the table has, however large the batch that outgrows them.
+        if 0 < self.layout.buckets < layout.buckets and self.warehouse.layout(self.table) == self.layout:
+            target, options["buckets"] = target.repartition(layout.buckets, column(key)), layout.buckets
+        merged = upsert_rows(target, self.batch, key, self.policy, **options)
+        return _drafted(self.warehouse, self.table, merged, layout)
 
     def by_partition(self, target: DataFrame, schema: StructType, batch_rows: int | None) -> Merge:
         layout, stored = self.layout, self.warehouse.spark.table(self.warehouse.name(self.table))

@@ -12,7 +12,7 @@ from hypothesis import settings as examples
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from hourloom.layouts import KeyRanges
+from hourloom.layouts import KeyRanges, Months
 from hourloom.operators.merge import Precedence
 from hourloom.session import small_table
 from hourloom.sync import merging
@@ -119,6 +119,21 @@ def test_the_rows_that_one_task_merges_do_not_grow_with_the_table(kind, most, ro
     assert layout.is_outgrown_by(most * layout.buckets + 1)
 
 
+def test_a_batch_that_outgrows_the_buckets_is_not_joined_in_them(spark, warehouse, monkeypatch):
+    entries = spark.range(600_000).selectExpr("string(id) AS entry_id", "DATE '2024-01-09' AS date")
+    warehouse.replace("t", entries.limit(10), Months("entry_id", buckets=2))
+    draft, rows_per_task = warehouse.draft, []
+
+    def recording(table, rows, layout):
+        rows_per_task.extend(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+        return draft(table, rows, layout)
+
+    monkeypatch.setattr(warehouse, "draft", recording)
+    prepare_merge(warehouse, "t", entries, ENTRY_LAYOUT).commit()
+    assert max(rows_per_task) < 125_000
+    assert sum(rows_per_task) == warehouse.read("t").distinct().count() == 600_000
+
+
 def test_an_outranked_row_is_not_inserted_when_the_winner_lies_in_a_month_that_stays(spark, warehouse):
     newer = Precedence(["version"], lambda arriving, stored: arriving["version"] > stored["version"])
     january, february = date(2024, 1, 9), date(2024, 2, 9)
