@@ -10,7 +10,8 @@ from hourloom.functions.numbers import SECONDS_PER_DAY, or_zero
 from hourloom.functions.text import is_blank
 from hourloom.functions.times import MICROS_PER_SECOND, instant
 from hourloom.operators.dedupe import first_of_repeats
-from hourloom.operators.joins import lookup_join
+from hourloom.operators.joins import sparse_lookup_join
+from hourloom.storage import materialize
 
 
 def _broken_rules() -> dict[str, Column]:
@@ -31,9 +32,12 @@ def _broken_rules() -> dict[str, Column]:
 
 
 def with_broken_rules(raw: DataFrame) -> DataFrame:
-    """Every raw entry with its `entry_id` and the names of its `broken_rules`, none if it is sound."""
+    """Every raw entry with its `entry_id` and the names of its `broken_rules`, none if it is sound.
+
+    Repeats are found from the ids alone, and hardly any entry whose id is not repeated is shuffled.
+    """
     key = ["extract_no", ENTRY_KEY]
     entries = with_entry_id(raw)
-    repeats = first_of_repeats(entries.where(~is_blank(ENTRY_KEY)), key, "seq")
+    repeats = materialize(first_of_repeats(entries.where(~is_blank(ENTRY_KEY)), key, "seq"))
     names = F.array_compact(F.array(*[F.when(broken, name) for name, broken in _broken_rules().items()]))
-    return lookup_join(entries, repeats, key).select(*entries.columns, names.alias("broken_rules"))
+    return sparse_lookup_join(entries, repeats, key).select(*entries.columns, names.alias("broken_rules"))

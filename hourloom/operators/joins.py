@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from hourloom.functions.columns import column, unused_name
 
+# The most 64-bit words in a bitmap of keys. Each is a row of two integers, so this is 8 MB of data.
+BITMAP_WORDS = 1 << 19
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, of which one key may hold a large share, to a table with few rows per key.
@@ -31,6 +34,26 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return joined.select(*map(column, rows.columns + added))
 
 
+def sparse_lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], words: int = BITMAP_WORDS) -> DataFrame:
+    """A left `lookup_join` for wide rows of which few match, with a lookup that may be too large to broadcast.
+
+    Each of the lookup's keys sets three bits in a bitmap of at most `words` words, and only that is broadcast.
+    A row that lacks one of its bits has no match, and is never shuffled. The others are joined exactly, so a
+    crowded bitmap costs time and changes no result. Both sides are read twice, and should be stored tables.
+    """
+    word, bits = (unused_name(stem, rows.columns) for stem in ("word", "bits"))
+    schema = rows.schema.toNullable()
+    hashed = F.xxhash64(*[column(key).cast(schema[key].dataType) for key in keys])
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    slot, own = F.pmod(hashed, F.lit(words)), first.bitwiseOR(second).bitwiseOR(third)
+    bitmap = lookup.groupBy(slot.alias(word)).agg(F.bit_or(own).alias(bits))
+    probed = rows.withColumn(word, slot).join(F.broadcast(bitmap), word, "left")
+    may_match = F.coalesce(bits, F.lit(0)).bitwiseAND(own) == own
+    doubtful, unmatched = (probed.where(side).drop(word, bits) for side in (may_match, ~may_match))
+    return stack([lookup_join(doubtful, lookup, keys), unmatched])
+
+
 def stack(batches: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more batches, aligned by column name; what a batch lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), batches)

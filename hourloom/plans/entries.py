@@ -28,6 +28,7 @@ from hourloom.layouts import ByColumn
 from hourloom.operators.dedupe import UPDATE_TIME_COLUMNS, version_column
 from hourloom.operators.joins import stack_named
 from hourloom.operators.numbering import paginate
+from hourloom.session import setting
 from hourloom.sources.landing import Landing
 from hourloom.sources.pages import report_entries
 from hourloom.sources.paging import REPORT_PAGE_SIZE
@@ -172,7 +173,9 @@ def validate_entries(spark: SparkSession, data_dir: str, out_dir: str | None = N
     warehouse = Warehouse(spark, out_dir)
     checked = with_broken_rules(Landing(spark, data_dir).table("time_entries"))
     verdict = F.when(F.size("broken_rules") > 0, "quarantined").otherwise("accepted")
-    warehouse.replace("checked_entries", checked.withColumn("verdict", verdict), ByColumn("verdict"))
+    # With room for more open files than there are verdicts, a task writes its entries without sorting them first.
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "3"):
+        warehouse.replace("checked_entries", checked.withColumn("verdict", verdict), ByColumn("verdict"))
     for name in ("accepted", "quarantined"):
         query = f"SELECT * EXCEPT (verdict) FROM {{source}} WHERE verdict = '{name}'"
         warehouse.create_view(f"{name}_entries", "checked_entries", query)

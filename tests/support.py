@@ -148,3 +148,21 @@ def executed_plan(frame: DataFrame) -> str:
     """The physical plan after running it, with the choices that adaptive execution made."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def plan_measures(frame: DataFrame, measure: str) -> list[int]:
+    """Run the plan, and return the named measure of each of its steps that has one."""
+
+    def below(step: Any) -> Iterator[int]:
+        kind, children = step.getClass().getSimpleName(), step.children()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from below(step.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from below(step.plan())
+        elif step.metrics().contains(measure):
+            yield step.metrics().apply(measure).value()
+        for number in range(children.size()):
+            yield from below(children.apply(number))
+
+    frame.collect()
+    return list(below(frame._jdf.queryExecution().executedPlan()))

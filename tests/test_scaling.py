@@ -8,14 +8,15 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from hourloom.entries.validation import with_broken_rules
 from hourloom.operators.date_ranges import greatest_covering
 from hourloom.operators.dedupe import keep_first, keep_latest
-from hourloom.operators.joins import lookup_join
+from hourloom.operators.joins import lookup_join, sparse_lookup_join
 from hourloom.operators.merge import upsert_rows
 from hourloom.plans.catalog import JOBS
 from hourloom.sources import pages
 from hourloom.storage import materialize
-from tests.support import executed_plan, rows_of, settings, write_landing
+from tests.support import entry, executed_plan, landed, plan_measures, rows_of, settings, write_landing
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SKEW_AT_SMALL_SIZES = NO_BROADCAST | {
@@ -55,6 +56,25 @@ def test_deduplicating_and_merging_shuffles_each_side_once(spark, hot_rows):
         assert final_plan(upsert_rows(target, batch, "key", unique=True)).count("Exchange hashpartitioning") == 2
 
 
+def test_validation_shuffles_the_repeated_entries_and_not_the_rest(spark):
+    entries = [entry(f"e{number % 1980}", 60, description="x" * 1000) for number in range(2000)]
+    with settings(spark, NO_BROADCAST):
+        checked = with_broken_rules(materialize(landed(spark, "time_entries", entries)))
+        assert sum(plan_measures(checked, "shuffleRecordsWritten")) < 200
+    assert checked.count() == 2000
+    repeated = checked.where(F.array_contains("broken_rules", "repeated_id"))
+    assert rows_of(repeated, "seq") == [(seq,) for seq in range(1981, 2001)]
+
+
+@pytest.mark.parametrize("words", [1, 16, 4096])
+def test_a_sparse_lookup_is_exact_however_crowded_its_bitmap(spark, words):
+    rows = spark.range(3000).selectExpr("id AS _word", "nullif(id % 1000, 7) AS key")
+    lookup = spark.range(0, 1200, 7).selectExpr("int(nullif(id, 14)) AS key", "id AS found")
+    for some in (lookup, lookup.limit(0)):
+        expected = rows.join(some, "key", "left").select("_word", "key", "found")
+        assert rows_of(sparse_lookup_join(rows, some, ["key"], words)) == rows_of(expected)
+
+
 def test_report_bodies_are_read_and_parsed_once(spark, dirty_landing, monkeypatch):
     plans = []
 
