@@ -141,13 +141,13 @@ def _candidates(singled: DataFrame, met: DataFrame, members: DataFrame) -> DataF
     """The people `singled` out for each user, and the first of the other `people` of each group that the user `met`."""
     free = _first_free_places(met, singled.dropna(subset="first").withColumn("size", F.lit(1)))
     rest = lookup_join(free, members, ["first", "place"], "inner").withColumn("people", F.col("size") - F.col("listed"))
-    return stack([singled.withColumn("people", F.lit(1)), rest]).select("user_id", "person_id", "people")
+    return stack([singled.withColumn("people", F.lit(1)), rest]).select("user_id", "first", "person_id", "people")
 
 
-def _others(user_clues: DataFrame, group_clues: DataFrame, met: DataFrame) -> DataFrame:
-    """Per clue of a user, the `people` it fits in the groups that the user has not `met`, and the first of them."""
+def _others(user_clues: DataFrame, group_clues: DataFrame, met_clues: DataFrame) -> DataFrame:
+    """Per clue of a user, the `people` it fits in the groups that `met_clues` does not list, and the first of them."""
     key, people = ["user_id", *_CLUE], (F.col("fits") - F.col("listed")).alias("people")
-    free = _first_free_places(user_clues.select(key), lookup_join(met, group_clues, "first", "inner"))
+    free = _first_free_places(user_clues.select(key), met_clues)
     rest = user_clues.join(free, key).select(*user_clues.columns, people, "place")
     return lookup_join(rest, group_clues, [*_CLUE, "place"], "inner").withColumnRenamed("first", "person_id")
 
@@ -157,6 +157,7 @@ def _shared_clues(user_clues: DataFrame, person_clues: DataFrame) -> DataFrame:
 
     Only those who share a rare clue with the user are listed one by one. The others who have the same common
     clues have the very same evidence, and so do all who share just one; the first stands for that many `people`.
+    Rare clues are found from the clue and common ones once per group, so no candidate brings along all their clues.
     """
     person_clues, common = materialize(person_clues.distinct()), F.col("fits") > _FEW_PEOPLE
     fits = materialize(person_clues.groupBy(_CLUE).agg(F.count("*").alias("fits")))
@@ -166,13 +167,15 @@ def _shared_clues(user_clues: DataFrame, person_clues: DataFrame) -> DataFrame:
     members = _peer_groups(holders.where(common))
     firsts = holders.where(common).join(members.where(F.col("place") == 0), "person_id")
     group_clues = materialize(number_rows(firsts.select(*_CLUE, "first", "size"), ["first"], "place", within=_CLUE))
-    singled = lookup_join(weighed.where(~common), holders.where(~common).drop("fits"), _CLUE, "inner")
-    singled = materialize(lookup_join(singled.select("user_id", "person_id").distinct(), members, "person_id"))
+    rare = lookup_join(weighed.where(~common), holders.where(~common).drop("fits"), _CLUE, "inner")
+    singled = materialize(lookup_join(rare.select("user_id", "person_id").distinct(), members, "person_id"))
     met = _sharing_two(weighed.where(common), group_clues).union(singled.select("user_id", "first").dropna())
     met = materialize(met.distinct())
 
-    held = lookup_join(_candidates(singled, met, members), person_clues, "person_id", "inner")
-    return stack([held.join(weighed, ["user_id", *_CLUE]), _others(weighed.where(common), group_clues, met)])
+    met_clues = lookup_join(met, group_clues, "first", "inner").join(weighed.where(common), ["user_id", *_CLUE])
+    met_clues, meeting = materialize(met_clues), ["user_id", "first"]
+    held = _candidates(singled, met, members).join(met_clues, meeting).drop("first", "size", "place")
+    return stack([rare.withColumn("people", F.lit(1)), held, _others(weighed.where(common), group_clues, met_clues)])
 
 
 def _evidence(shared: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from hourloom.plans import models
 from hourloom.plans.models import CUTOFF
 from hourloom.session import small_table
 from hourloom.sources.landing import Landing
-from tests.support import entry, landed, rows_of, sample_data, settings, write_landing
+from tests.support import entry, landed, plan_measures, rows_of, sample_data, settings, write_landing
 
 OTHER_LAYOUT = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -281,3 +281,16 @@ def test_a_model_job_repeats_itself_under_another_partitioning_and_takes_empty_i
     with settings(spark, OTHER_LAYOUT):
         assert rows_of(job(spark, sample_data("sf0.001"))) == first != []
     assert job(spark, empty_landing).isEmpty()
+
+
+def test_candidates_are_not_shuffled_with_the_clues_that_they_do_not_share(spark):
+    people, own_clues = 40, 30
+    clues = [(n, "name_part", clue) for n in range(people) for clue in ("kim", *(f"{n}.{k}" for k in range(own_clues)))]
+    person_clues = small_table(spark, clues, "person_id bigint, kind string, clue string")
+    user_clues = person_clues.withColumnRenamed("person_id", "user_id").withColumn("share", F.lit(1))
+    expected = [(user, person, "kim", people, 1) for user in range(people) for person in range(people)]
+    expected += [(n, n, clue, 1, 1) for n, _, clue in clues if clue != "kim"]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shared = _shared_clues(user_clues, person_clues)
+        assert max(plan_measures(shared, "shuffleRecordsWritten")) <= len(expected)
+    assert rows_of(shared, "user_id", "person_id", "clue", "fits", "people") == sorted(expected)
