@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourloom.llm.documents import valid_text
 from hourloom.llm.kneser_ney import Grams, KneserNey, text_fold
-from hourloom.llm.steps import save_step
+from hourloom.llm.steps import brief_step, save_step
 from hourloom.llm.tokens import Vocabulary
 
 # The background models of the two folds are numbered 0 and 1, and the target models follow.
@@ -38,8 +38,9 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, tokenizer_file:
         return vocabulary.encode(texts, grams.id_type)
 
     background = save_step(encoded(docs, "doc_id"))
-    wanted = encoded(target).select((fold + _TARGET).alias("model"), ids)
-    models = KneserNey(background.select(fold.alias("model"), ids).unionByName(wanted), grams)
+    # A task that both encoded and counted would need two Python workers at once, and the memory of both.
+    with brief_step(encoded(target).select((fold + _TARGET).alias("model"), ids)) as wanted:
+        models = KneserNey(background.select(fold.alias("model"), ids).unionByName(wanted), grams)
 
     tokens, chosen = F.col("n_tokens"), {"target_bits": _TARGET + 1 - fold, "background_bits": 1 - fold}
     return models.score(background.withColumn("n_tokens", grams.count(ids)), chosen).select(

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
@@ -31,6 +31,15 @@ def save_step(rows: DataFrame) -> DataFrame:
         return materialize(rows, _WORK_FOLDER.get())
 
 
+@contextmanager
+def brief_step(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `save_step`, but the rows are freed at the end of the block."""
+    with brief_scratch_folder(rows.sparkSession, "step") as folder:
+        with _freeing_shuffles(rows.sparkSession):
+            stored = materialize(rows, folder)
+        yield stored
+
+
 def save_counted_step(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `save_step`, but also return the given aggregates, and `n_rows`."""
     with _freeing_shuffles(rows.sparkSession):

@@ -5,6 +5,7 @@ from tokenizers import Tokenizer
 
 from hourloom.llm.cross_entropy import cross_entropy_difference
 from hourloom.llm.kneser_ney import text_fold
+from hourloom.storage import materialize
 from tests.llm.corpus import Writer, documents, tokenizer_file
 from tests.llm.test_kneser_ney import TextbookModel
 
@@ -39,6 +40,18 @@ def test_unseen_documents_like_the_target_score_lowest(scores):
     assert max(score[number] for number in range(20, 40, 2)) < min(score[number] for number in range(1, 40, 2))
 
 
+def test_no_step_runs_two_python_workers_in_one_task(spark, monkeypatch):
+    workers = []
+
+    def recording(rows, folder):
+        workers.append(rows._jdf.queryExecution().executedPlan().toString().count("InArrow"))
+        return materialize(rows, folder)
+
+    monkeypatch.setattr("hourloom.llm.steps.materialize", recording)
+    cross_entropy_difference(documents(spark, ROWS[:4]), documents(spark, ROWS[:2]), tokenizer_file())
+    assert max(workers) == 1
+
+
 def test_empty_tables(spark):
     nothing = documents(spark, [])
     assert cross_entropy_difference(nothing, nothing, tokenizer_file()).collect() == []
